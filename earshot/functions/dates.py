@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _OLDER_THAN_ANY_DATE = 2**31 - 1
 
 
+def day_literal(day: datetime.date) -> Column:
+    """A Python date as a constant, passed as text so that the JVM's own calendar and zone stay out of it."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def strict_date(text: str) -> Column:
     """The date in a text column if it is a real one written exactly ``yyyy-MM-dd``, otherwise null."""
     return F.when(F.col(text).rlike(_ISO_DATE), F.col(text).try_cast("date"))

@@ -15,13 +15,13 @@ def patterns_in(patterns: Mapping[str, str], text: str = "review_text") -> Colum
     """The sorted names of the patterns found in the lower-cased text; ``\\s`` is any Unicode white space."""
     tests = []
     for name, pattern in sorted(patterns.items()):
-        # Substring searches rule out most texts at a fraction of the cost of the regular expression.
-        hinted = " OR ".join(f"contains(lowered, {sql_string(hint)})" for hint in required_fragments(pattern))
-        matched = f"({hinted}) AND lowered RLIKE {sql_string('(?U)' + pattern)}"
+        # Byte searches rule out most texts at a fraction of the cost of the regular expression.
+        hinted = " OR ".join(f"contains(bytes, binary({sql_string(hint)}))" for hint in required_fragments(pattern))
+        matched = f"({hinted}) AND string(bytes) RLIKE {sql_string('(?U)' + pattern)}"
         tests.append(f"CASE WHEN {matched} THEN {sql_string(name)} END")
     found = f"array_compact(array({', '.join([*tests, 'string(NULL)'])}))"
     # The one-element array gives the lower-cased text a name, so that it is computed only once.
-    return F.expr(f"transform(array(lower({text})), lowered -> {found})[0]")
+    return F.expr(f"transform(array(binary(lower({text}))), bytes -> {found})[0]")
 
 
 def required_fragments(pattern: str) -> list[str]:

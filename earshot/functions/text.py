@@ -12,12 +12,12 @@ from earshot.functions.literals import sql_string, sql_strings
 
 SPACE = r"\p{IsWhite_Space}"
 
-# English endings that are cut off a word, and the marks that separate words as white space does.
-CONTRACTIONS = ("n't", "'s", "'m", "'d", "'re", "'ve", "'ll")
+# The marks that separate words as white space does.
 SEPARATORS = '?!,;:()[]{}"…—@#$%&*<>|'
 
 _BREAKS = SPACE + re.escape(SEPARATORS)
-_CONTRACTION = rf"(?:{'|'.join(CONTRACTIONS)})(?![\p{{L}}\p{{N}}])"
+# The English endings that are cut off a word.
+_CONTRACTION = r"(?:n't|'(?:s|m|d|re|ve|ll))(?![\p{L}\p{N}])"
 _CANNOT = rf"cannot(?<![^{_BREAKS}]cannot)(?=\.*+(?![^{_BREAKS}]))"
 # Consumes one piece of text, and captures it if it is three or more letters and any full stops.
 _WORD = rf"(\p{{L}}{{3,}}+)\.*+(?: |[{_BREAKS}]|\z)|[^{_BREAKS}]++ ?"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +84,10 @@ def complaint_costs(reviews: DataFrame, patterns: Mapping[str, str], penalty: fl
         place = terms.index(equation.pain_point)
         together[place], stars[place] = equation.together, equation.stars
 
-    fitted = []
+    coefficients = stars
     if equations:
         coefficients = np.linalg.solve(together + np.diag([0.0] + [penalty] * len(names)), stars)
-        fitted = list(zip(terms, map(int, together[0]), coefficients.tolist()))
-    return reviews.sparkSession.createDataFrame(fitted, "pain_point string, review_count bigint, stars double")
+    fitted = pa.table(
+        {"pain_point": pa.array(terms, pa.string()), "review_count": together[0].astype(np.int64), "stars": coefficients}
+    )
+    return reviews.sparkSession.createDataFrame(fitted).where(F.lit(bool(equations)))

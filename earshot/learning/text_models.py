@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import day_literal
 from earshot.functions.text import bigrams
 from earshot.operators.cleaning import DEFAULTS
 from earshot.sources.scratch import checkpoint
@@ -87,7 +88,7 @@ def label_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _trains(cutoff: date) -> Column:
-    return F.isnotnull("stars") & F.isnotnull("review_date") & (F.col("review_date") < cutoff)
+    return F.isnotnull("stars") & F.isnotnull("review_date") & (F.col("review_date") < day_literal(cutoff))
 
 
 def _featured(reviews: DataFrame, *kept: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.dates import age, strict_date
+from earshot.functions.dates import age, day_literal, strict_date
 from earshot.operators.ordering import numbered, top
 
 # What a missing value is replaced with.
@@ -55,7 +55,7 @@ def repaired(copies: DataFrame, run_date: date) -> DataFrame:
     out of range, for analyses that must not mistake the default for an opinion.
     """
     rated = copies.where(has_text()).selectExpr("*", "if(rating BETWEEN 1 AND 5, rating, NULL) AS stars")
-    return with_defaults(rated, F.lit(run_date))
+    return with_defaults(rated, day_literal(run_date))
 
 
 def kept_reviews(raw: DataFrame, run_date: date) -> DataFrame:
@@ -66,5 +66,5 @@ def kept_reviews(raw: DataFrame, run_date: date) -> DataFrame:
 def clean_reviews(raw: DataFrame, run_date: date) -> DataFrame:
     """The kept reviews with ``row_rank``, which numbers each product's reviews from the newest."""
     kept = kept_reviews(raw, run_date).selectExpr(*schemas.KEPT_REVIEWS.names)
-    like = with_defaults(raw, F.lit(run_date))
+    like = with_defaults(raw, day_literal(run_date))
     return numbered(kept, "row_rank", recency(), within=["product_name"], like=like)

@@ -10,6 +10,7 @@ is costly. Their ``order`` must be total within a group and is ascending, nulls
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -87,22 +88,23 @@ def _sliced(rows: DataFrame, order: Order, within: Sequence[str], like: DataFram
     key = _key([*within, *order])
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = like.sample(step / slice_rows, seed=1).select(*within, key.alias("_key"))
-    cut_count, cut_json = (
+    cuts = json.loads(
         sample.withColumn("_nth", F.row_number().over(_window(["_key"], within)))
         .where(F.col("_nth") % step == 0)
-        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_key"))))
-        .first()
+        .agg(F.to_json(F.sort_array(F.collect_list("_key"))))
+        .first()[0]
     )
-    if not cut_count:
+    if not cuts:
         return None
 
-    cuts = F.from_json(F.lit(cut_json), ArrayType(sample.schema["_key"].dataType))
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return rows.withColumn("_slice", F.aggregate(strides, F.lit(0), advance))
+    # A binary search, unrolled into one projection per halving so that it compiles to straight code.
+    cuts_type = ArrayType(sample.schema["_key"].dataType)
+    rows = rows.withColumns({"_key": key, "_slice": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        probes = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type)
+        passed = F.when(F.get(probes, F.col("_slice")) <= F.col("_key"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
+    return rows.drop("_key")
 
 
 def _with_carry(

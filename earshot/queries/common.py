@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot import schemas
 from earshot.concurrency import concurrently
 from earshot.operators.cleaning import clean_reviews, kept_reviews
 from earshot.operators.scoring import score, unscored
@@ -36,12 +37,17 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def scored_store(inputs: Inputs, with_campaigns: bool = False) -> Store:
-    """A new store that holds the scored reviews, cleaned and scored in one write."""
+def scored_store(inputs: Inputs, ranked: bool = True, with_campaigns: bool = False) -> Store:
+    """A new store with the reviews, cleaned and scored in one write; ``row_rank`` only if ``ranked``."""
     store = new_store(inputs.spark)
-    writes = [lambda: store.write("cleaned_reviews", ranked_and_scored(inputs))]
-    if with_campaigns:
-        writes.append(lambda: store.write("campaigns", inputs.campaigns))
+
+    def write_reviews() -> None:
+        unranked = [*schemas.KEPT_REVIEWS.names, *schemas.SENTIMENT.names]
+        store.write("cleaned_reviews", ranked_and_scored(inputs) if ranked else scored(inputs).selectExpr(*unranked))
+
+    def write_campaigns() -> None:
+        store.write("campaigns", inputs.campaigns)
+
     with store.transaction():
-        concurrently(inputs.spark, writes)
+        concurrently(inputs.spark, [write_reviews, write_campaigns] if with_campaigns else [write_reviews])
     return store

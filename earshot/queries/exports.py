@@ -44,7 +44,7 @@ def export_campaigns_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_voice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five voice tables as labelled CSV sections, and report on each."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs)
+    store = scored_store(inputs, ranked=False)
     stages.voice(store, inputs)
     edition = exports.voice_csv(store, new_folder(spark, "export"))
     return control_totals({name: edition.read(name.upper()) for name in VOICE_TABLES}).selectExpr(

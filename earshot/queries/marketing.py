@@ -13,7 +13,7 @@ from earshot.sources.inputs import Inputs
 
 def campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store review volume and its change, sentiment and funnel rates per campaign and product."""
-    store = scored_store(Inputs(spark, data_dir), with_campaigns=True)
+    store = scored_store(Inputs(spark, data_dir), ranked=False, with_campaigns=True)
     stages.analytics(store)
     return store.read("campaign_metrics")
 

@@ -36,7 +36,7 @@ def etl_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Da
 def voice_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five voice tables from stored scored reviews, and report on them."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs)
+    store = scored_store(inputs, ranked=False)
     stages.voice(store, inputs)
     return reports.store_summary(store, reports.VOICE_TABLES)
 
@@ -85,7 +85,7 @@ def upsert_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a merge, score only the reviews without scores and patch them into the stored table."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs)
+    store = scored_store(inputs, ranked=False)
     deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
     deliveries.score_pending(store, inputs.lexicon)
     return deliveries.reviews_with_origin(store).select("origin", "id", "review_id", *schemas.SENTIMENT.names)
@@ -94,7 +94,7 @@ def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored campaign metrics up to date after a delivery of new, edited and late reviews."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, with_campaigns=True)
+    store = scored_store(inputs, ranked=False, with_campaigns=True)
     stages.analytics(store)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     return store.read("campaign_metrics")
@@ -103,7 +103,7 @@ def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored themes up to date after a delivery, without searching unchanged reviews again."""
     inputs = Inputs(spark, data_dir)
-    store, keywords = scored_store(inputs), inputs.theme_keywords
+    store, keywords = scored_store(inputs, ranked=False), inputs.theme_keywords
     stages.write_themes(store, theme_tallies(store.read("cleaned_reviews"), keywords), keywords)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     themes = store.read("review_themes").join(store.read("previous_mentions"), "theme", "left")

@@ -3,7 +3,8 @@
 WITH split AS (
     -- A run of endings goes as a whole, except that an ending stays if the letter n follows it.
     SELECT id, string_split_regex(
-        regexp_replace(lower(review_text),
+        -- Unicode lower-cases the dotted capital I to two code points, which lower() here does not.
+        regexp_replace(lower(replace(review_text, 'İ', 'i' || chr(775))),
             '(?:n''t|''(?:s|m|d|re|ve|ll))(?:''(?:s|m|d|re|ve|ll))*($|[^\p{L}\p{N}])', ' \1', 'g'),
         '[\t-\r\x85\p{Z}?!,;:()\[\]{}"…—@#$%&*<>|]') AS pieces
     FROM clean_reviews),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +27,7 @@ class Inputs:
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """Read the declared columns of a table; a missing or mistyped column is an error."""
-        if not self._folder.exists(f"{name}.parquet") and self._folder.exists(f"{name}.csv"):
-            return CSV.read(self.spark, self._folder.child(f"{name}.csv"), schema)
-        frame = self.spark.read.parquet(self._folder.child(f"{name}.parquet"))
+        frame = self._read(name, schema, self.spark.read)
         check_schema(name, frame.schema, schema)
         return frame if frame.columns == schema.names else frame.select(*schema.names)
 
@@ -94,12 +92,17 @@ class Inputs:
         """The union of all stop word lists."""
         return {word for word, _ in self._word_list("stop_words", schemas.STOP_WORDS)}
 
+    def _read(self, name: str, schema: StructType, parquet: DataFrameReader) -> DataFrame:
+        if not self._folder.exists(f"{name}.parquet") and self._folder.exists(f"{name}.csv"):
+            return CSV.read(self.spark, self._folder.child(f"{name}.csv"), schema)
+        return parquet.parquet(self._folder.child(f"{name}.parquet"))
+
     def _word_list(self, name: str, schema: StructType) -> list[Row]:
-        rows = self.table(name, schema).take(MAX_WORD_LIST_ROWS + 1)
+        rows = self._read(name, schema, self.spark.read.schema(schema)).take(MAX_WORD_LIST_ROWS + 1)
         if len(rows) > MAX_WORD_LIST_ROWS:
             raise SchemaError(f"{name}: a word list may hold at most {MAX_WORD_LIST_ROWS} rows")
         if any(None in tuple(row) for row in rows):
-            raise SchemaError(f"{name}: a word list may not hold nulls")
+            raise SchemaError(f"{name}: every row needs a value in {', '.join(schema.names)}")
         return sorted(rows)
 
 

@@ -97,7 +97,8 @@ class Store:
             entry = self._entry(table)
             if entry.setdefault("key", list(key)) != list(key):
                 raise ValueError(f"{table} is kept by {entry['key']}, not by {list(key)}")
-            rows = self.read(table).limit(0).unionByName(rows, allowMissingColumns=True)
+            stored_columns = self._scan(entry["rows"], StructType.fromJson(entry["schema"])).limit(0)
+            rows = stored_columns.unionByName(rows, allowMissingColumns=True)
             changes = rows.withColumn("_gone", F.lit(False))
             if gone is not None:
                 changes = changes.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)

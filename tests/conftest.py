@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
-from earshot.operators import joins, ordering
+from earshot.plans.runs import run
+from earshot.queries.common import RUN_DATE
 from earshot.session import build_session
+from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
+from tests import odd_tables
 from tests.support import Expected
 
 
@@ -39,14 +43,41 @@ def sample(sample_dir) -> Expected:
     return Expected(sample_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def odd(odd_dir) -> Expected:
+    return Expected(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_inputs(spark, odd_dir) -> Inputs:
+    return Inputs(spark, odd_dir)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(scope="session")
+def finished_store(spark, odd_inputs, tmp_path_factory) -> Store:
+    """The store of a full run on the odd tables. Tests that change it take ``copied_store``."""
+    finished = Store(spark, str(tmp_path_factory.mktemp("finished")))
+    run(odd_inputs, finished, RUN_DATE)
+    return finished
+
+
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Make a few rows take the paths meant for very large data: sliced windows and salted joins."""
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+def copied_store(finished_store, store) -> Store:
+    shutil.copytree(finished_store.root, store.root)
+    return store
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request) -> tuple[str, Expected]:
+    """Each folder of input tables in turn, with its expected results."""
+    return request.getfixturevalue(f"{request.param}_dir"), request.getfixturevalue(request.param)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earshot.operators import joins, ordering
 from earshot.queries import definitions
 
 
@@ -34,6 +38,16 @@ class Expected:
         return self._database.sql(statement).to_arrow_table().to_pylist()
 
 
+@contextmanager
+def treated_as_huge() -> Iterator[None]:
+    """Make a few rows take the paths meant for very large data: sliced windows and salted joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_SLICE_ROWS", 3)
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(joins, "ROWS_PER_SALT", 2)
+        yield
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

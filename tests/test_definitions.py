@@ -1,16 +1,74 @@
 """Every query whose result is fully determined returns what its SQL statement says."""
 
+from __future__ import annotations
+
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from earshot.queries import definitions
 from earshot.queries.catalog import all_queries
-from tests.support import assert_same_rows
+from tests import odd_tables
+from tests.support import Expected, assert_same_rows, rows_of, treated_as_huge
+
+QUERIES = all_queries()
+DEFINED = [name for name in QUERIES if name in definitions.names()]
+
+
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests that use a fixture, several at a time to fill the cores."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    far_from_utc = spark.newSession()
+    far_from_utc.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    with treated_as_huge():
+        return run_selected(request, far_from_utc, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.SCHEMAS, []))
 
-DEFINED = [name for name in all_queries() if name in definitions.names()]
+
+@pytest.fixture(scope="module")
+def empty(empty_dir) -> Expected:
+    return Expected(empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample(on_sample, sample, name):
+    assert sample.rows(name)
+    assert_same_rows(on_sample[name].result(), sample.rows(name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(spark, sample_dir, sample, name):
-    expected = sample.rows(name)
-    assert expected
-    assert_same_rows(all_queries()[name](spark, sample_dir), expected)
+def test_on_odd_rows_with_sliced_windows_and_salted_joins(on_odd_rows, odd, name):
+    assert_same_rows(on_odd_rows[name].result(), odd.rows(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty_tables, empty, name):
+    rows = on_empty_tables[name].result()
+    if name in DEFINED:
+        assert_same_rows(rows, empty.rows(name))
+    else:
+        assert not any(value for row in rows for value in row.values())
+
+
+def test_a_full_definition_needs_only_the_input_tables(odd, odd_dir):
+    assert_same_rows(Expected(odd_dir).sql(definitions.definition("full_run")), odd.rows("full_run"))
