@@ -33,6 +33,8 @@ class Csv:
         lists = _lists(schema)
         flat = schemas.columns(**{f.name: schemas.TEXT if f.name in lists else f.dataType for f in schema})
         reader = spark.read.options(**self.DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        # Left unset, this option defaults to NUL, which the parser then drops from quoted texts.
+        reader = reader.option("charToEscapeQuoteEscaping", '"')
         decoded = {name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in lists.items()}
         return reader.schema(flat).csv(path).withColumns(decoded)
 
