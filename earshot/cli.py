@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from earshot import schemas
 from earshot.operators.browsing import Filters
 from earshot.plans import deliveries, exports, intake, runs
+from earshot.plans.panels import PANELS, Panels
 from earshot.queries.catalog import all_queries
 from earshot.session import build_session
 from earshot.sources.inputs import Inputs
@@ -83,6 +84,12 @@ def export(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"edition": edition.path, "sections": list(edition.sections)}
 
 
+def show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a panel of the dashboard from a store."""
+    panels = Panels(Store(spark, options.store), _filters(options), options.term, options.page)
+    getattr(panels, options.panel)().show(options.rows, truncate=60)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query from the raw tables, and show its first rows or write all of them as Parquet."""
     result = all_queries()[options.name](spark, options.input)
@@ -138,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", required=True, help="folder that receives a new edition")
     _add_filters(sub)
 
+    sub = add(show, "store")
+    sub.add_argument("panel", choices=PANELS)
+    sub.add_argument("--term", default="", help="text to search for")
+    sub.add_argument("--page", type=int, default=0)
+    sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    _add_filters(sub)
+
     sub = add(query, "input")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     sub.add_argument("--output", help="a new folder for the result")

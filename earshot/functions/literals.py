@@ -1,11 +1,14 @@
-"""Word lists as SQL constants. One expression text is far cheaper to build than a column per entry."""
+"""Python values as constants of a plan. One SQL text is far cheaper to build than a column per entry."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def sql_string(value: str) -> str:
@@ -22,3 +25,10 @@ def looked_up(mapping: Mapping[str, str], key: str) -> Column:
     """The text that ``mapping`` holds for the column ``key``, or null."""
     entries = sql_strings(part for entry in mapping.items() for part in entry)
     return F.expr(f"try_element_at(cast(map({entries}) AS map<string, string>), {key})")
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. They go through Arrow, so reading them needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

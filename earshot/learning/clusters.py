@@ -21,7 +21,7 @@ def product_clusters(aspect_table: DataFrame, aspects: Collection[str], count: i
     A profile has the product's mean sentiment for every aspect, and 0 where it has none. There are
     ``count`` clusters, none empty, or one per distinct profile if there are fewer of those.
     """
-    coordinates = [f"coalesce(max(if(aspect = {sql_string(name)}, avg_compound, NULL)), 0D)" for name in sorted(aspects)]
+    coordinates = [f"sum(if(aspect = {sql_string(name)}, avg_compound, 0D))" for name in sorted(aspects)]
     products = checkpoint(
         aspect_table.groupBy("product_name").agg(
             F.expr("int(count(*)) AS aspect_count"),
@@ -49,7 +49,8 @@ def _assign(products: DataFrame, count: int) -> DataFrame:
     points = products.withColumn("features", array_to_vector("profile"))
     # K-means can end with an empty cluster; another start then gives a full set.
     for seed in range(MAX_ATTEMPTS):
-        model = KMeans(k=count, seed=seed, initSteps=2 + seed, maxIter=100, tol=2e-3, predictionCol="cluster_no").fit(points)
+        learner = KMeans(k=count, seed=seed, initSteps=2 + seed, maxIter=100, tol=2e-3, predictionCol="cluster_no")
+        model = learner.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model.transform(points).drop("features")
     raise RuntimeError(f"no start of k-means gave {count} clusters")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import sql_string
+from earshot.functions.literals import small_table, sql_string
 from earshot.functions.patterns import patterns_in
 from earshot.learning.equations import solve
 from earshot.operators.cleaning import is_named
@@ -84,10 +83,8 @@ def complaint_costs(reviews: DataFrame, patterns: Mapping[str, str], penalty: fl
         place = terms.index(equation.pain_point)
         together[place], stars[place] = equation.together, equation.stars
 
-    coefficients = stars
+    fitted = []
     if equations:
         coefficients = np.linalg.solve(together + np.diag([0.0] + [penalty] * len(names)), stars)
-    fitted = pa.table(
-        {"pain_point": pa.array(terms, pa.string()), "review_count": together[0].astype(np.int64), "stars": coefficients}
-    )
-    return reviews.sparkSession.createDataFrame(fitted).where(F.lit(bool(equations)))
+        fitted = list(zip(terms, map(int, together[0]), coefficients))
+    return small_table(reviews.sparkSession, fitted, "pain_point string, review_count bigint, stars double")

@@ -1,47 +1,75 @@
 """Learning stars and sentiment from review texts.
 
-Both models train on the rated reviews dated before a cut-off and are judged on the rest, as they would
-be in use. Features are hashed, so there is no vocabulary to collect.
+One naive Bayes model over hashed words serves both. It is fitted by counting, in a single pass and with
+no vocabulary to collect, on the rated reviews dated before a cut-off, and is judged on the rest.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import day_literal
-from earshot.functions.text import bigrams
+from earshot.functions.valence import Lexicon
 from earshot.operators.cleaning import DEFAULTS
+from earshot.operators.scoring import score
 from earshot.sources.scratch import checkpoint
 
+STARS = range(1, 6)
 FEATURE_COUNT = 1 << 16
-# Words with their apostrophes, emoticons and single symbols such as emoji. Short words like 'not' matter.
-_TERM = r"[\p{L}']+|[:;]-?[()/]|\p{So}"
-_RATING_LABELS = ("Negative", "Neutral", "Positive")
-
-
-def predict_ratings(reviews: DataFrame, cutoff: date, penalty: float = 30.0) -> DataFrame:
-    """A predicted rating for every review that was not trained on: 'test' if it has stars, else 'missing'."""
-    featured = checkpoint(_featured(reviews.withColumn("trains", _trains(cutoff)), "id", "stars", "trains"))
-    training, others = featured.where("trains"), featured.where("NOT trains")
-    size = training.count()
-    if size:
-        learner = LinearRegression(
-            labelCol="stars", solver="l-bfgs", standardization=False, regParam=penalty / size, maxIter=30
-        )
-        others = learner.fit(training).transform(others)
-    else:
-        others = others.withColumn("prediction", F.lit(float(DEFAULTS["rating"])))
-    return others.selectExpr(
+SMOOTHING = 0.1
+# The words of a text are not independent, so naive Bayes is too sure of itself, the more so the longer
+# the text. Log-likelihoods are divided by this factor times the square root of the number of words.
+TEMPERING = 0.6
+
+# A word, joined to the next if it denies it; an emoticon; or a single symbol such as an emoji.
+_TERM = r"[\p{L}'’]++(?:(?<=n't|n’t|not|never) \p{L}+)?|[:;]-?[()/]|\p{So}"
+
+
+def star_chances(reviews: DataFrame, cutoff: date) -> DataFrame:
+    """The reviews that are not trained on, with ``chance1`` to ``chance5`` of each number of stars.
+
+    Without training reviews, the default rating is certain.
+    """
+    trains = F.isnotnull("stars") & F.isnotnull("review_date") & (F.col("review_date") < day_literal(cutoff))
+    texts = checkpoint(reviews.select("id", "review_text", "stars", trains.alias("trains")))
+    seen = sorted(texts.where("trains").agg(F.collect_set("stars")).first()[0])
+    kept = ["id", "review_text", "stars"]
+    if not seen:
+        certain = [f"double({stars == DEFAULTS['rating']}) AS chance{stars}" for stars in STARS]
+        return texts.selectExpr(*kept, *certain)
+
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    terms = F.regexp_extract_all(F.lower("review_text"), F.lit(_TERM), 0)
+    featured = hasher.transform(texts.withColumn("terms", terms))
+    training = featured.where("trains").withColumn("label", F.array_position(F.lit(seen), F.col("stars")) - 1)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(training)
+
+    temperature = f"greatest(1D, {TEMPERING}D * sqrt(size(terms)))"
+    odds = F.expr(f"transform(evidence, own -> exp((own - array_max(evidence)) / {temperature}))")
+    total = " + ".join(f"odds[{place}]" for place in range(len(seen)))
+    chances = {stars: f"odds[{place}] / ({total})" for place, stars in enumerate(seen)}
+    return (
+        model.transform(featured.where("NOT trains"))
+        .withColumn("evidence", vector_to_array("rawPrediction"))
+        .withColumn("odds", odds)
+        .selectExpr(*kept, *[f"{chances.get(stars, '0D')} AS chance{stars}" for stars in STARS])
+    )
+
+
+def predict_ratings(reviews: DataFrame, cutoff: date) -> DataFrame:
+    """The expected rating of every review that is not trained on: 'test' if it has stars, else 'missing'."""
+    expected = " + ".join(f"{stars} * chance{stars}" for stars in STARS)
+    return star_chances(reviews, cutoff).selectExpr(
         "id",
         "if(stars IS NULL, 'missing', 'test') AS usage",
         "stars AS actual_rating",
-        "least(greatest(prediction, 1D), 5D) AS predicted_rating",
+        f"round({expected}, 4) AS predicted_rating",
     )
 
 
@@ -54,45 +82,23 @@ def rating_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def predict_labels(reviews: DataFrame, cutoff: date, penalty: float = 10.0) -> DataFrame:
-    """For each held-out rated review: the label of its stars, of the lexicon, and of a trained classifier."""
-    rated = reviews.where("stars IS NOT NULL").withColumns(
-        {"trains": _trains(cutoff), "label": F.expr("signum(stars - 3) + 1")}
-    )
-    featured = checkpoint(_featured(rated, "id", "label", "trains", "sentiment_label"))
-    training, others = featured.where("trains"), featured.where("NOT trains")
-    size, lowest, highest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
-    if lowest != highest:
-        learner = LogisticRegression(
-            family="multinomial", standardization=False, regParam=penalty / size, maxIter=20
-        )
-        others = learner.fit(training).transform(others)
-    else:
-        others = others.withColumn("prediction", F.lit(lowest if size else _RATING_LABELS.index("Neutral")))
-    names = F.lit(list(_RATING_LABELS))
-    return others.select(
+def predict_labels(reviews: DataFrame, cutoff: date, lexicon: Lexicon) -> DataFrame:
+    """For each held-out rated review: the label of its stars, of the lexicon, and of the model."""
+    held_out = star_chances(reviews.where("stars IS NOT NULL"), cutoff)
+    return score(held_out, lexicon).selectExpr(
         "id",
-        names[F.col("label").cast("int")].alias("rating_label"),
-        F.col("sentiment_label").alias("lexicon_label"),
-        names[F.col("prediction").cast("int")].alias("predicted_label"),
+        "CASE WHEN stars > 3 THEN 'Positive' WHEN stars < 3 THEN 'Negative' ELSE 'Neutral' END AS rating_label",
+        "sentiment_label AS lexicon_label",
+        """CASE WHEN chance3 >= greatest(chance1 + chance2, chance4 + chance5) THEN 'Neutral'
+                WHEN chance1 + chance2 > chance4 + chance5 THEN 'Negative'
+                ELSE 'Positive' END AS predicted_label""",
     )
 
 
 def label_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row with the shares of held-out reviews on which classifier and lexicon agree with the stars."""
+    """One row with the shares of held-out reviews on which model and lexicon agree with the stars."""
     return predictions.selectExpr(
         "count(*) AS held_out",
         "avg(int(predicted_label = rating_label)) AS model_accuracy",
         "avg(int(lexicon_label = rating_label)) AS lexicon_accuracy",
     )
-
-
-def _trains(cutoff: date) -> Column:
-    return F.isnotnull("stars") & F.isnotnull("review_date") & (F.col("review_date") < day_literal(cutoff))
-
-
-def _featured(reviews: DataFrame, *kept: str) -> DataFrame:
-    tokens = reviews.withColumn("tokens", F.regexp_extract_all(F.lower("review_text"), F.lit(_TERM), 0))
-    terms = tokens.select(*kept, F.concat("tokens", bigrams()).alias("terms"))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-    return hasher.transform(terms).drop("terms")

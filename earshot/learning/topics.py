@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import sql_string
+from earshot.functions.literals import small_table, sql_string
 from earshot.functions.numbers import mean_score, percent
 from earshot.functions.text import words
 from earshot.operators.tallies import tally
@@ -43,7 +43,7 @@ def discover_topics(
     common = spread.where(F.col("count") >= min_reviews).orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in common.take(vocabulary_size)]
     if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], TOPICS_SCHEMA)
+        return small_table(reviews.sparkSession, [], TOPICS_SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
     documents = counter.transform(texts)

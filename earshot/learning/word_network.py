@@ -12,6 +12,7 @@ from earshot.functions.text import sentences, words
 from earshot.learning.equations import solve
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.joins import join_lookup
+from earshot.operators.keywords import each_token
 from earshot.operators.ordering import top
 from earshot.sources.scratch import checkpoint
 
@@ -21,12 +22,13 @@ def neighbour_counts(texts: DataFrame, reach: int = 1) -> DataFrame:
 
     Each pair appears in both orders.
     """
-    ahead = [
-        f"""transform(slice(tokens, {distance + 1}, size(tokens)),
-                      (word, i) -> struct(least(word, tokens[i]) AS a, greatest(word, tokens[i]) AS b))"""
-        for distance in range(1, reach + 1)
-    ]
-    pairs = texts.selectExpr(f"inline(concat({', '.join(ahead)}))").where("a != b").groupBy("a", "b").count()
+    pairs = (
+        each_token(texts)
+        .selectExpr("word", f"explode(slice(tokens, at + 2, {reach})) AS other")
+        .where("word != other")
+        .groupBy(F.expr("least(word, other) AS a"), F.expr("greatest(word, other) AS b"))
+        .count()
+    )
     return pairs.selectExpr("stack(2, a, b, b, a) AS (word, other)", "count AS weight")
 
 
@@ -59,50 +61,45 @@ def suggest_aspect_keywords(
     aspects: AspectKeywords,
     stop_words: Collection[str],
     per_aspect: int = 10,
-    reach: int = 3,
-    min_pairings: int = 3,
+    reach: int = 4,
+    min_share: float = 1e-4,
 ) -> DataFrame:
     """For each aspect, the words that no aspect catches yet and that are used most like its own.
 
-    A word's usage is a vector over its neighbours within a sentence, an aspect's is the sum of those of
-    the words that it catches, and ``similarity`` is their cosine. Words are compared with these few sums
-    and never with each other. ``evidence`` is the shared neighbour that adds most to the similarity.
+    A word's usage is its distribution of neighbours within a sentence. Each neighbour points to the
+    aspects in proportion to how much their known keywords use it, and ``similarity``, from 0 to 1, is how
+    much of a word's usage points to one aspect. So words are never compared with each other. A word is
+    proposed for its closest aspect only, and only if it has ``min_share`` of all pairings, which keeps
+    out typing slips and names. ``evidence`` is the neighbour that speaks most for it.
     """
     texts = reviews.select(F.explode(sentences()).alias("sentence"))
-    counts = neighbour_counts(texts.select(words(stop_words, "sentence").alias("tokens")), reach)
-    usage = checkpoint(_usage_vectors(checkpoint(counts), min_pairings).withColumn("caught_by", groups_in(aspects, "word")))
-
-    centres = checkpoint(
-        usage.selectExpr("explode(caught_by) AS aspect", "other", "strength")
-        .groupBy("aspect", "other")
-        .agg(F.sum("strength").alias("pull"))
+    counts = checkpoint(neighbour_counts(texts.select(words(stop_words, "sentence").alias("tokens")), reach))
+    overall = counts.agg(F.sum("weight")).first()[0] or 0
+    vocabulary = checkpoint(
+        counts.groupBy("word")
+        .agg(F.sum("weight").alias("pairings"))
+        .where(F.col("pairings") >= min_share * overall)
+        .withColumn("caught_by", groups_in(aspects, "word"))
+    )
+    usage = join_lookup(counts, vocabulary, ["word"], ["other"], "inner")
+
+    pointers = checkpoint(
+        usage.selectExpr("other", "weight", "explode(caught_by) AS aspect")
+        .groupBy("other", "aspect")
+        .agg(F.sum("weight").alias("uses"))
+        .groupBy("other")
+        .agg(F.expr("collect_list(struct(aspect, uses)) AS by_aspect"), F.sum("uses").alias("all_uses"))
     )
-    lengths = centres.groupBy("aspect").agg(F.expr("sqrt(sum(pull * pull)) AS length"))
-    by_neighbour = centres.groupBy("other").agg(F.expr("collect_list(struct(aspect, pull)) AS pulls"))
     similar = (
-        join_lookup(usage.where("size(caught_by) = 0"), checkpoint(by_neighbour), ["other"], ["word"], "inner")
-        .selectExpr("word", "other", "strength", "inline(pulls)")
-        .groupBy("aspect", F.col("word").alias("keyword"))
+        join_lookup(usage.where("size(caught_by) = 0"), pointers, ["other"], ["word"], "inner")
+        .selectExpr("*", "inline(by_aspect)")
+        .selectExpr("aspect", "word AS keyword", "other", "weight / pairings * uses / all_uses AS support")
+        .groupBy("keyword", "aspect")
         .agg(
-            F.expr("sum(strength * pull) AS overlap"),
-            F.expr("max_by(other, struct(round(strength * pull, 9), other)) AS evidence"),
+            F.expr("round(sum(support), 6) AS similarity"),
+            F.expr("max_by(other, struct(support, other)) AS evidence"),
         )
     )
-    similar = similar.join(F.broadcast(lengths), "aspect").withColumn("similarity", F.expr("round(overlap / length, 6)"))
-    suggestions = top(similar, per_aspect, [F.desc("similarity"), "keyword"], within=["aspect"])
+    closest = top(similar, 1, [F.desc("similarity"), "aspect"], within=["keyword"])
+    suggestions = top(closest, per_aspect, [F.desc("similarity"), "keyword"], within=["aspect"])
     return suggestions.select("aspect", "position", "keyword", "similarity", "evidence")
-
-
-def _usage_vectors(counts: DataFrame, min_pairings: int) -> DataFrame:
-    """Each word's neighbours with their ``strength``: positive mutual information, scaled to length 1."""
-    totals = checkpoint(counts.groupBy("word").agg(F.sum("weight").alias("word_total")))
-    overall = totals.agg(F.sum("word_total")).first()[0] or 1
-    pairs = counts.where(F.col("weight") >= min_pairings)
-    pairs = join_lookup(pairs, totals, ["word"], ["other"])
-    pairs = join_lookup(pairs, totals.toDF("other", "other_total"), ["other"], ["word"])
-    attracted = pairs.selectExpr(
-        "word", "other", f"ln(weight / word_total * {overall} / other_total) AS information"
-    ).where("information > 0")
-    lengths = attracted.groupBy("word").agg(F.expr("sqrt(sum(information * information)) AS length"))
-    scaled = join_lookup(attracted, checkpoint(lengths), ["word"], ["other"])
-    return scaled.selectExpr("word", "other", "information / length AS strength")

@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import strict_date
+from earshot.functions.numbers import percent
 from earshot.operators.campaigns import running_periods
 from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import top
@@ -62,6 +64,31 @@ def attribute_with_spill(
     )
 
 
+def attribution_audit(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How far the campaign ids that reviews arrive with can be trusted: a count per channel and finding."""
+    plans = campaigns.select(
+        "campaign_id",
+        F.lit(True).alias("known"),
+        F.col("product_category").alias("advertised"),
+        strict_date("start_date").alias("starts"),
+        strict_date("end_date").alias("ends"),
+    )
+    finding = """
+        CASE WHEN campaign_id IS NULL THEN 'uncredited'
+             WHEN known IS NULL THEN 'unknown_campaign'
+             WHEN review_date IS NULL THEN 'undated'
+             WHEN (review_date BETWEEN starts AND ends) IS NOT TRUE THEN 'not_running'
+             WHEN product_category = advertised THEN 'consistent'
+             ELSE 'other_category' END AS finding"""
+    of_source = F.sum("review_count").over(Window.partitionBy("source"))
+    return (
+        join_lookup(reviews, plans, ["campaign_id"], spread_by=["id"])
+        .groupBy("source", F.expr(finding))
+        .agg(F.count("*").alias("review_count"))
+        .withColumn("share_pct", percent("review_count", of_source))
+    )
+
+
 def _with_day(reviews: DataFrame) -> DataFrame:
     return checkpoint(reviews.withColumn("day", F.unix_date("review_date")))
 

@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.functions.dates import age, season
 from earshot.functions.literals import sql_string
 from earshot.functions.text import preview
@@ -63,12 +64,12 @@ def search_reviews(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
     return _hits(reviews, _searchable(), terms)
 
 
-def explore(reviews: DataFrame, terms: Sequence[str], shown: Sequence[str], count: int = 100) -> DataFrame:
+def explore(reviews: DataFrame, terms: Sequence[str], count: int = 100) -> DataFrame:
     """The first hits of each term in all fields and field names, in list order, with ``total_hits``."""
-    fields = [name for name in reviews.columns if name not in ("id", "row_rank")]
-    as_json = F.lower(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
-    needed = dict.fromkeys(["term", "review_date", "product_name", "review_id", *shown])
-    hits = checkpoint(_hits(reviews, as_json, terms).select(*needed))
+    record = F.struct(*[name for name in schemas.SCORED_REVIEWS.names if name != "id"], "season")
+    as_json = F.lower(F.to_json(record, {"ignoreNullFields": "false"}))
+    shown = ["id", "review_date", "customer_name", "product_name", "sentiment_label"]
+    hits = checkpoint(_hits(with_season(reviews), as_json, terms).select("term", "review_id", *shown))
     totals = hits.groupBy("term").agg(F.count("*").alias("total_hits"))
     first_hits = top(hits, count, list_order(), within=["term"])
     return first_hits.join(totals, "term").select("term", "position", "total_hits", *shown)

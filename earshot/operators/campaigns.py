@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.dates import strict_date
+from earshot.functions.dates import season, strict_date
 from earshot.functions.labels import segment
 from earshot.functions.numbers import mean_score, percent
 from earshot.functions.text import without_years
@@ -190,6 +190,30 @@ def campaign_lift(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_spend_fit(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Whether each category advertises in the seasons in which its customers write reviews.
+
+    Rates are pooled over the campaigns that report both of their counters. Refunds, entered as negative
+    spend, are left out.
+    """
+    key = ["product_category", "season"]
+    pooled = {"ctr": ("clicks", "impressions"), "conversion_rate": ("conversions", "clicks")}
+    rates = [
+        percent(F.sum(F.when(F.isnotnull(b), F.col(a))), F.sum(F.when(F.isnotnull(a), F.col(b))), 1).alias(name)
+        for name, (a, b) in pooled.items()
+    ]
+    effort = campaigns.dropna(subset=key).groupBy(*key).agg(
+        F.count("*").alias("campaigns"), F.expr("sum(greatest(spend, 0)) AS spend"), *rates
+    )
+    demand = reviews.groupBy("product_category", season().alias("season")).agg(F.count("*").alias("reviews"))
+    category = Window.partitionBy("product_category")
+    shares = {
+        f"{name}_share_pct": F.try_divide(100 * F.col(name), F.sum(name).over(category))
+        for name in ("spend", "reviews")
+    }
+    return effort.join(demand, key, "full").fillna(0, ["campaigns", "spend", "reviews"]).withColumns(shares)
+
+
 def _described(campaigns: DataFrame) -> DataFrame:
     return campaigns.select(
         "campaign_id", "campaign_name", "product_category", "season", click_through_rate(), conversion_rate()

@@ -61,6 +61,25 @@ def filtered_figures(reviews: DataFrame, selections: Mapping[str, Filters]) -> D
     return figures.fillna(0)
 
 
+def chart_series(reviews: DataFrame) -> DataFrame:
+    """The points of the product, month and season charts from one pass, for when the filters change."""
+    axes = {"product": F.col("product_name"), "month": F.expr("left(string(review_date), 7)"), "season": season()}
+    return (
+        reviews.withColumns(axes)
+        .unpivot(["sentiment_compound", "sentiment_label"], list(axes), "chart", "point")
+        .groupBy("chart", "point")
+        .agg(*tally())
+        .select(
+            "chart",
+            "point",
+            F.col("reviews").alias("review_count"),
+            percent("positives", "reviews", 1).alias("positive_pct"),
+            percent("negatives", "reviews", 1).alias("negative_pct"),
+            mean_score(digits=3).alias("avg_sentiment"),
+        )
+    )
+
+
 def facet_cube(reviews: DataFrame) -> DataFrame:
     """The figures for every combination of the five filters, null standing for any value.
 

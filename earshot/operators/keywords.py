@@ -13,20 +13,42 @@ from earshot.functions.literals import sql_strings
 from earshot.functions.numbers import exact, mean_score, score_units
 from earshot.functions.text import bigrams, words
 from earshot.operators.ordering import top
+from earshot.operators.tallies import added_up
 from earshot.sources.scratch import checkpoint
 
+_COUNTS = ("frequency", "reviews", "units")
+_AS_WORD_AND_PAIR = "stack(2, 0, word, 1, word || ' ' || following) AS (is_bigram, keyword)"
+
 
 def with_tokens(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add ``tokens``, the meaningful words in order, and ``bigrams``, each two neighbours among them."""
     return reviews.withColumn("tokens", words(stop_words)).withColumn("bigrams", bigrams())
 
 
+def occurrences(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """One row per meaningful ``word`` of each review, with the ``following`` one or null."""
+    tokenised = reviews.select(words(stop_words).alias("tokens"))
+    return each_token(tokenised).selectExpr("word", "get(tokens, at + 1) AS following")
+
+
+def each_token(rows: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """One row per element of an array column, as ``word``, with its index ``at``."""
+    # Ahead of an inner explode the optimiser filters out empty arrays, which would tokenise twice.
+    return rows.selectExpr("*", f"posexplode_outer({tokens}) AS (at, word)").where("at IS NOT NULL")
+
+
 def keyword_frequency(
     reviews: DataFrame, stop_words: Collection[str], top_words: int = 80, top_pairs: int = 40
 ) -> DataFrame:
     """The most frequent words, with the mean sentiment of the reviews that hold them, and word pairs."""
-    counts = _term_counts(with_tokens(reviews, stop_words), "concat(tokens, bigrams)")
-    counts = counts.withColumn("is_bigram", _is_pair().cast("int"))
+    following = F.expr("if(at + 1 < length, listed[at + 1], NULL) AS following")
+    counts = (
+        _word_counts(reviews, stop_words, following)
+        .selectExpr(_AS_WORD_AND_PAIR, *_COUNTS)
+        .where("keyword IS NOT NULL")
+        .groupBy("is_bigram", "keyword")
+        .agg(*added_up(_COUNTS))
+    )
     leaders = top(counts, max(top_words, top_pairs), [F.desc("frequency"), "keyword"], within=["is_bigram"])
     return leaders.where(f"position <= if(is_bigram = 1, {top_pairs}, {top_words})").select(
         "keyword",
@@ -39,10 +61,10 @@ def keyword_frequency(
 
 def product_keywords(reviews: DataFrame, stop_words: Collection[str], per_product: int = 10) -> DataFrame:
     """Each product's most frequent words, with the mean sentiment of its reviews that hold them."""
-    counts = _term_counts(with_tokens(reviews, stop_words), "tokens", "product_name")
-    return top(counts, per_product, [F.desc("frequency"), "keyword"], within=["product_name"]).select(
+    counts = _word_counts(reviews, stop_words, "product_name")
+    return top(counts, per_product, [F.desc("frequency"), "word"], within=["product_name"]).select(
         "product_name",
-        "keyword",
+        F.col("word").alias("keyword"),
         "position",
         "frequency",
         F.col("reviews").alias("review_count"),
@@ -52,13 +74,12 @@ def product_keywords(reviews: DataFrame, stop_words: Collection[str], per_produc
 
 def vocabulary_stats(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row with the exact numbers of different words and word pairs, and of their occurrences."""
-    terms = with_tokens(reviews, stop_words).selectExpr("explode(concat(tokens, bigrams)) AS keyword")
-    counts = terms.groupBy("keyword").count().withColumn("pair", _is_pair())
-    return counts.selectExpr(
-        "count_if(NOT pair) AS distinct_unigrams",
-        "count_if(pair) AS distinct_bigrams",
-        "sum(count) FILTER (WHERE NOT pair) AS total_unigrams",
-        "sum(count) FILTER (WHERE pair) AS total_bigrams",
+    pairs = occurrences(reviews, stop_words).groupBy("word", "following").count()
+    return pairs.selectExpr(
+        "count(DISTINCT word) AS distinct_unigrams",
+        "count(following) AS distinct_bigrams",
+        "sum(count) AS total_unigrams",
+        "sum(if(following IS NULL, 0, count)) AS total_bigrams",
     ).fillna(0)
 
 
@@ -70,9 +91,11 @@ def dominant_keywords(reviews: DataFrame, stop_words: Collection[str], error: fl
     """
     # A frequent-items sketch that tracks n items errs by less than 3.5 / n, here under half of ``error``.
     reported, tracked = math.ceil(1 / error), math.ceil(8 / error)
-    terms = with_tokens(reviews, stop_words).selectExpr("explode(concat(tokens, bigrams)) AS keyword")
     return (
-        terms.groupBy(_is_pair().cast("int").alias("is_bigram"))
+        occurrences(reviews, stop_words)
+        .selectExpr(_AS_WORD_AND_PAIR)
+        .where("keyword IS NOT NULL")
+        .groupBy("is_bigram")
         .agg(
             F.expr(f"approx_top_k(keyword, {reported}, {tracked}) AS leaders"),
             F.count("*").alias("total_occurrences"),
@@ -111,23 +134,25 @@ def lexicon_candidates(
     )
 
 
-def _is_pair() -> Column:
-    return F.col("keyword").contains(" ")
-
+def _word_counts(reviews: DataFrame, stop_words: Collection[str], by: Column | str) -> DataFrame:
+    """Per ``word`` and ``by``: its ``frequency``, and the number and score units of the reviews that hold it.
 
-def _term_counts(tokenised: DataFrame, terms: str, *by: str) -> DataFrame:
-    """Per ``keyword``: its occurrences in the array ``terms`` and, for a word, the reviews that hold it.
-
-    A review's distinct words are listed ahead of its terms, so one grouping makes both counts without
-    a shuffle by review.
+    A review's distinct words are ``listed`` again after its ``length`` tokens, so one grouping makes both
+    counts without a shuffle by review.
     """
+    listed = reviews.withColumn("tokens", words(stop_words)).withColumns(
+        {
+            "units": score_units(),
+            "length": F.size("tokens"),
+            "listed": F.concat("tokens", F.array_distinct("tokens")),
+        }
+    )
     return (
-        tokenised.withColumns({"units": score_units(), "held": F.array_distinct("tokens")})
-        .selectExpr(*by, "units", "size(held) AS held", f"posexplode(concat(held, {terms})) AS (at, keyword)")
-        .groupBy(*by, "keyword")
+        each_token(listed, "listed")
+        .groupBy("word", by)
         .agg(
-            F.expr("count_if(at >= held) AS frequency"),
-            F.expr("count_if(at < held) AS reviews"),
-            F.expr("sum(if(at < held, units, 0)) AS units"),
+            F.expr("count_if(at < length) AS frequency"),
+            F.expr("count_if(at >= length) AS reviews"),
+            F.expr("sum(if(at >= length, units, 0)) AS units"),
         )
     )

@@ -51,3 +51,27 @@ def phrase_effects(
         {"word_compound": F.col("sentiment_compound"), "word_label": F.col("sentiment_label")}
     )
     return score(by_word, lexicon, phrases=phrases)
+
+
+def label_changes(reviews: DataFrame, updates: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The cleaned ``updates`` by their label and that of the review they replace, null for a new review.
+
+    Of the existing reviews, only the replaced ones are scored.
+    """
+    earlier = reviews.selectExpr("review_id", "review_text AS old_text")
+    paired = score(updates.select("review_id", "review_text").join(earlier, "review_id", "left"), lexicon, "old_text")
+    before = paired.selectExpr(
+        "review_text",
+        "review_text = old_text AS same_text",
+        "if(old_text IS NULL, NULL, sentiment_label) AS old_label",
+        "if(old_text IS NULL, NULL, sentiment_compound) AS old_compound",
+    )
+    return (
+        score(before, lexicon)
+        .groupBy("old_label", F.col("sentiment_label").alias("new_label"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_if("same_text").alias("unchanged_texts"),
+            F.expr("avg(sentiment_compound - old_compound) AS avg_shift"),
+        )
+    )

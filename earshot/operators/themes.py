@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import month_label, month_number
-from earshot.functions.literals import looked_up
+from earshot.functions.literals import looked_up, small_table
 from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent
 from earshot.operators.tallies import added_up, tally
-from earshot.sources.scratch import checkpoint, written
+from earshot.sources.scratch import written
 
 
 def leading_product() -> Column:
@@ -90,8 +90,7 @@ def frequent_theme_sets(
     total, plural = baskets.selectExpr("count(*)", "count_if(size(items) > 1)").first()
     needed = max(min_reviews, math.ceil(Fraction(str(min_share)) * total), 1)
     if plural < needed:
-        schema = "themes array<string>, review_count bigint, avg_sentiment double"
-        return reviews.sparkSession.createDataFrame([], schema)
+        return small_table(reviews.sparkSession, [], "themes array<string>, review_count bigint, avg_sentiment double")
 
     baskets = baskets.where("size(items) > 1")
     found = FPGrowth(minSupport=(needed - 0.5) / plural).fit(baskets).freqItemsets.where("size(items) > 1")

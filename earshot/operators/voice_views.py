@@ -59,12 +59,13 @@ def aspect_matrix(aspects: DataFrame, width: int = 7) -> DataFrame:
 def love_hate_lists(aspects: DataFrame, count: int = 5, quote_length: int = 180) -> DataFrame:
     """The best and the worst product aspects that have a quote. The worst run in exactly reverse order."""
     loved = F.col("avg_compound") > 0
+    sample = F.when(loved, F.col("sample_positive")).otherwise(F.col("sample_negative"))
     quoted = aspects.where("avg_compound != 0").select(
         F.when(loved, "love").otherwise("hate").alias("list_name"),
         "product_name",
         "aspect",
         "avg_compound",
-        F.substring(F.when(loved, F.col("sample_positive")).otherwise(F.col("sample_negative")), 1, quote_length).alias("quote"),
+        F.substring(sample, 1, quote_length).alias("quote"),
     )
     name = F.struct("product_name", "aspect")
     order = [F.abs("avg_compound").desc(), F.when(loved, name), name.desc()]

@@ -42,8 +42,8 @@ def scored_store(inputs: Inputs, ranked: bool = True, with_campaigns: bool = Fal
     store = new_store(inputs.spark)
 
     def write_reviews() -> None:
-        unranked = [*schemas.KEPT_REVIEWS.names, *schemas.SENTIMENT.names]
-        store.write("cleaned_reviews", ranked_and_scored(inputs) if ranked else scored(inputs).selectExpr(*unranked))
+        reviews = ranked_and_scored(inputs) if ranked else scored(inputs).select(schemas.SCORED_REVIEWS.names)
+        store.write("cleaned_reviews", reviews)
 
     def write_campaigns() -> None:
         store.write("campaigns", inputs.campaigns)

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot import schemas
 from earshot.operators import browsing, dashboard, pains, segments, themes, voice_views
 from earshot.operators.browsing import Filters
 from earshot.operators.tallies import added_up
@@ -48,6 +47,13 @@ def filtered_kpis(
     return dashboard.filtered_figures(scored(Inputs(spark, data_dir)), selections)
 
 
+def filtered_charts(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(source="Web Shop")
+) -> DataFrame:
+    """The product, month and season charts for one choice of the filters."""
+    return dashboard.chart_series(scored(Inputs(spark, data_dir)).where(filters.condition()))
+
+
 def facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for every combination of the five filters, so that no client needs all reviews."""
     return dashboard.facet_cube(scored(Inputs(spark, data_dir)))
@@ -77,9 +83,7 @@ def explorer_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("CLUB", "winter", "2025-02-1", "sentiment_")
 ) -> DataFrame:
     """Search all fields of the reviews, and preview the first 100 hits with the full hit count."""
-    reviews = scored(Inputs(spark, data_dir)).select(*schemas.KEPT_REVIEWS.names, *schemas.SENTIMENT.names)
-    shown = ["id", "review_date", "customer_name", "product_name", "sentiment_label"]
-    return browsing.explore(browsing.with_season(reviews), terms, shown)
+    return browsing.explore(scored(Inputs(spark, data_dir)), terms)
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

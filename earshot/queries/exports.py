@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from earshot.functions.literals import sql_strings
+from earshot.functions.literals import small_table, sql_strings
 from earshot.operators.browsing import Filters
 from earshot.operators.tallies import stacked
 from earshot.plans import exports, stages
@@ -61,14 +60,12 @@ def export_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scored_store(inputs, with_campaigns=True)
     stages.voice(store, inputs)
     edition = exports.tables_csv(store, new_folder(spark, "export"))
-    outcomes = [
-        edition.read(name).selectExpr("'exported' AS status", "count(*) AS row_count")
-        if name in edition.sections
-        else spark.sql("SELECT 'skipped' AS status, bigint(NULL) AS row_count")
-        for name in exports.EXPORTED_TABLES
+    exported = [
+        edition.read(name).selectExpr(f"'{name}' AS table_name", "'exported' AS status", "count(*) AS row_count")
+        for name in edition.sections
     ]
-    named = zip(exports.EXPORTED_TABLES, outcomes)
-    return stacked([outcome.select(F.lit(name).alias("table_name"), "*") for name, outcome in named])
+    skipped = [(name, "skipped") for name in exports.EXPORTED_TABLES if name not in edition.sections]
+    return stacked([*exported, small_table(spark, skipped, "table_name string, status string")])
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,15 @@ def attribute_campaigns_spill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution in which a campaign of another category claims a review with a repeatable 30% chance."""
     inputs = Inputs(spark, data_dir)
     return attribution.attribute_with_spill(cleaned(inputs), inputs.campaigns)
+
+
+def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how many reviews name a campaign that exists, was running and fits their category."""
+    inputs = Inputs(spark, data_dir)
+    return attribution.attribution_audit(cleaned(inputs), inputs.campaigns)
+
+
+def seasonal_spend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's campaign spend and rates by season, against that season's share of its reviews."""
+    inputs = Inputs(spark, data_dir)
+    return campaigns.seasonal_spend_fit(cleaned(inputs), inputs.campaigns)

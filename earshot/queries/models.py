@@ -39,7 +39,8 @@ def predict_missing_ratings(spark: SparkSession, data_dir: str, cutoff: date = T
 
 def learned_sentiment(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """A classifier trained on stars against the lexicon, on later reviews; both accuracies are logged."""
-    predictions = checkpoint(text_models.predict_labels(scored(Inputs(spark, data_dir)), cutoff))
+    inputs = Inputs(spark, data_dir)
+    predictions = checkpoint(text_models.predict_labels(cleaned(inputs), cutoff, inputs.lexicon))
     log.info("sentiment model: %s", text_models.label_accuracy(predictions).first().asDict())
     return predictions
 

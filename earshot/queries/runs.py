@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.functions.literals import looked_up
+from earshot.functions.literals import small_table
 from earshot.operators.themes import theme_tallies
 from earshot.plans import deliveries, reports, stages
 from earshot.plans.runs import ETL_RUN, FINAL_STAGE, run
@@ -64,14 +64,9 @@ def resume_full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     with suppress(Outage):
         run(inputs, StoreWithOutage(spark, store.root, "keyword_frequency"), run_date)
     finished = run(inputs, store, run_date, resume=True)
-    attempts = {table: str(finished[stage]["attempt"]) for table, stage in FINAL_STAGE.items()}
-    return reports.store_summary(store).select(
-        "table_name",
-        looked_up(FINAL_STAGE, "table_name").alias("stage"),
-        looked_up(attempts, "table_name").cast("int").alias("attempt"),
-        "row_count",
-        "control_total",
-    )
+    writers = [(table, stage, finished[stage]["attempt"]) for table, stage in FINAL_STAGE.items()]
+    record = small_table(spark, writers, "table_name string, stage string, attempt int")
+    return record.join(reports.store_summary(store), "table_name")
 
 
 def upsert_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

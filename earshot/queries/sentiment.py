@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.operators import ratings, scoring, trends
+from earshot.operators import ratings, scoring, trends, word_lists
+from earshot.operators.cleaning import kept_reviews
 from earshot.plans import stages
 from earshot.queries.common import RUN_DATE, cleaned, new_store, ranked_and_scored, scored
 from earshot.sources.inputs import Inputs
@@ -54,3 +55,15 @@ def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each product's scores, to tell divisive products from merely average ones."""
     return ratings.sentiment_quantiles(scored(Inputs(spark, data_dir)))
+
+
+def opinion_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of the lexicon drive the scores, and how often negation turns them around."""
+    inputs = Inputs(spark, data_dir)
+    return word_lists.opinion_word_impact(cleaned(inputs), inputs.lexicon)
+
+
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a later delivery: how many reviews it would add, and how its edits would move their labels."""
+    inputs = Inputs(spark, data_dir)
+    return scoring.label_changes(cleaned(inputs), kept_reviews(inputs.review_updates, RUN_DATE), inputs.lexicon)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import aspects, keywords, pains, segments, themes
+from earshot.operators import aspects, keywords, pains, segments, themes, word_lists
 from earshot.queries.common import cleaned, scored
 from earshot.sources.inputs import Inputs
 
@@ -127,3 +127,11 @@ def tag_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.tag_reviews(
         scored(inputs), inputs.theme_keywords, inputs.aspect_keywords, inputs.pain_patterns
     )
+
+
+def word_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of every keyword and pain pattern, to find the dead and the misleading ones."""
+    inputs = Inputs(spark, data_dir)
+    return word_lists.word_list_coverage(
+        scored(inputs), inputs.theme_keywords, inputs.aspect_keywords, inputs.pain_patterns
+    )

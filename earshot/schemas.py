@@ -81,7 +81,8 @@ SENTIMENT = columns(
     sentiment_neu=DOUBLE,
     sentiment_label=TEXT,
 )
-CLEANED_REVIEWS = columns(KEPT_REVIEWS, SENTIMENT, row_rank=LONG)
+SCORED_REVIEWS = columns(KEPT_REVIEWS, SENTIMENT)
+CLEANED_REVIEWS = columns(SCORED_REVIEWS, row_rank=LONG)
 CAMPAIGN_METRICS = columns(
     campaign_id=TEXT,
     product_name=TEXT,

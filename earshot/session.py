@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text work costs far more per byte than a shuffle, so small partitions still deserve a core each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run compiles several hundred plan fragments, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,7 +21,7 @@ SCHEMA = schemas.columns(first=schemas.TEXT, number=schemas.INT, names=schemas.T
 
 def awkward_rows():
     dice = random.Random(5)
-    parts = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NULL", "a", "😀", "﻿", " ", "\0"]
+    parts = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NULL", "a", "😀", "\ufeff", "\u2028", "\0"]
 
     def text():
         return "".join(dice.choices(parts, k=dice.randint(1, 4))) if dice.random() < 0.9 else None
@@ -54,8 +54,9 @@ def test_awkward_texts_read_back_unchanged(spark, tmp_path, file_format):
 def test_an_edition_replaces_the_last_only_when_it_is_complete(spark, tmp_path):
     folder = str(tmp_path)
     publish(spark, folder, CSV, {"a": spark.range(1), "b": spark.range(1)})
+    failing = spark.range(1).where(F.isnull(F.raise_error("lost disk")))
     with pytest.raises(Exception, match="lost disk"):
-        publish(spark, folder, CSV, {"a": spark.range(2), "b": spark.range(1).where(F.isnull(F.raise_error("lost disk")))})
+        publish(spark, folder, CSV, {"a": spark.range(2), "b": failing})
     assert current_edition(spark, folder, CSV).read("a").count() == 1
     publish(spark, folder, CSV, {"a": spark.range(3)})
     current = current_edition(spark, folder, CSV)

@@ -45,13 +45,13 @@ def test_words_follow_the_rule_step_by_step(spark):
         pieces = [part for piece in pieces for part in (["can", "not"] if piece == "cannot" else [piece])]
         return [piece for piece in pieces if len(piece) > 2 and piece.isalpha() and piece not in ("the", "not")]
 
-    parts = ["Cannot", "the", "boot", "é", "𝐚", "n't", "'s", "'LL", "’s", ".", " ", " ", "\n", " ", "—", "&", "-", "7"]
-    texts = random_texts(parts)
+    pieces = ["Cannot", "the", "boot", "é", "𝐚", "n't", "'s", "'LL", "’s", "7"]
+    texts = random_texts([*pieces, ".", " ", " ", "\n", "\u00a0", "—", "&", "-"])
     assert evaluate(spark, words({"the", "not"}), texts) == [expected(text) for text in texts]
 
 
 def test_sentences_end_at_white_space_after_a_mark(spark):
-    texts = random_texts(["a", "😀", ".", "!", "?", " ", "\r\n", "　", "。"])
+    texts = random_texts(["a", "😀", ".", "!", "?", " ", "\r\n", "\u3000", "。"])
     assert evaluate(spark, sentences(), texts) == [re.split(r"(?<=[.!?])\s+", text) for text in texts]
 
 
@@ -70,7 +70,7 @@ def test_keywords_overlap_but_never_span_two_texts(spark):
 
 def test_patterns_may_use_any_syntax(spark):
     patterns = {"count": r"\d{2}|^a", "optional": "ab?(a|c)?", "spaced": r"b\s+(a|c)|cc"}
-    texts = random_texts(["a", "B", "c", "1", " ", " "])
+    texts = random_texts(["a", "B", "c", "1", " ", "\u00a0"])
     assert evaluate(spark, patterns_in(patterns), texts) == [
         [name for name, pattern in patterns.items() if re.search(pattern, text.lower())] for text in texts
     ]

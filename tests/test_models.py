@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from earshot.learning import clusters, forecast, text_models, topics, word_network
 from earshot.queries import models
-from earshot.queries.common import cleaned, scored
+from earshot.queries.common import cleaned
 from earshot.sources.inputs import Inputs
+from tests.odd_tables import LEXICON
 from tests.support import by_key, treated_as_huge
 
+predict_labels = partial(text_models.predict_labels, lexicon=LEXICON)
+
 
 def rated_reviews(expected) -> list[dict]:
     stars = {row["id"] for row in expected.sql("SELECT id FROM raw_reviews WHERE rating BETWEEN 1 AND 5")}
@@ -59,7 +63,8 @@ def exact_centrality(expected) -> dict[str, tuple]:
 
 
 def test_centrality_is_the_fixed_point(spark, sample_dir, sample):
-    assert {row[0]: row[1:] for row in models.keyword_centrality(spark, sample_dir).collect()} == exact_centrality(sample)
+    found = models.keyword_centrality(spark, sample_dir).collect()
+    assert {row[0]: row[1:] for row in found} == exact_centrality(sample)
 
 
 def test_centrality_without_broadcasts(spark, odd_dir, odd):
@@ -102,22 +107,24 @@ def test_learned_labels_beat_the_commonest_label(spark, sample_dir, sample):
 
 @pytest.mark.parametrize(
     ("predict", "column"),
-    [(text_models.predict_ratings, "predicted_rating"), (text_models.predict_labels, "predicted_label")],
+    [(text_models.predict_ratings, "predicted_rating"), (predict_labels, "predicted_label")],
 )
 def test_predictions_depend_only_on_the_text_and_the_training_reviews(odd_inputs, predict, column):
-    reviews, cutoff = scored(odd_inputs).checkpoint(), models.TRAINING_CUTOFF
-    flipped = reviews.withColumn("stars", F.when(F.col("review_date") < cutoff, F.col("stars")).otherwise(6 - F.col("stars")))
+    reviews, cutoff = cleaned(odd_inputs).checkpoint(), models.TRAINING_CUTOFF
+    flipped = reviews.withColumn("stars", F.expr(f"if(review_date < '{cutoff}', stars, 6 - stars)"))
     found = by_key(predict(reviews, cutoff), "id", column)
     assert by_key(predict(flipped, cutoff), "id", column) == pytest.approx(found)
     texts = by_key(reviews, "id", "review_text")
     assert len({(texts[id_], value) for id_, value in found.items()}) == len({texts[id_] for id_ in found})
 
 
-@pytest.mark.parametrize(("cutoff", "rating", "label"), [(date(1, 1, 1), 3, "Neutral"), (date(2025, 7, 1), 5, "Positive")])
+@pytest.mark.parametrize(
+    ("cutoff", "rating", "label"), [(date(1, 1, 1), 3, "Neutral"), (date(2025, 7, 1), 5, "Positive")]
+)
 def test_models_cope_with_no_or_uniform_training_stars(odd_inputs, cutoff, rating, label):
-    reviews = scored(odd_inputs).withColumn("stars", F.lit(5))
+    reviews = cleaned(odd_inputs).withColumn("stars", F.lit(5))
     assert set(by_key(text_models.predict_ratings(reviews, cutoff), "id", "predicted_rating").values()) == {rating}
-    assert set(by_key(text_models.predict_labels(reviews, cutoff), "id", "predicted_label").values()) == {label}
+    assert set(by_key(predict_labels(reviews, cutoff), "id", "predicted_label").values()) == {label}
 
 
 def test_clusters_are_stable(spark, sample_dir, sample):
@@ -137,10 +144,10 @@ def test_clusters_are_stable(spark, sample_dir, sample):
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_equal_profiles_share_a_cluster_and_none_is_empty(spark, distinct):
     scores = [0.5] * 200 + [0.5 + n / 1e4 for n in range(distinct)]
-    table = spark.createDataFrame(
-        [(f"{score} {n}", "heft", score) for n, score in enumerate(scores)], "product_name string, aspect string, avg_compound double"
-    )
-    found = {(row.product_name.split()[0], row.cluster_no) for row in clusters.product_clusters(table, ["heft", "fit"]).collect()}
+    rows = [(f"{score} {n}", "heft", score) for n, score in enumerate(scores)]
+    table = spark.createDataFrame(rows, "product_name string, aspect string, avg_compound double")
+    clustered = clusters.product_clusters(table, ["heft", "fit"]).collect()
+    found = {(row.product_name.split()[0], row.cluster_no) for row in clustered}
     assert len(found) == distinct and {number for _, number in found} == set(range(min(distinct, 5)))
 
 

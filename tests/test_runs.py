@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import cli, schemas
+from earshot.operators.browsing import Filters
 from earshot.operators.campaigns import campaign_metrics
 from earshot.operators.themes import review_themes
 from earshot.plans import deliveries, intake, stages
+from earshot.plans.panels import Panels
 from earshot.plans.runs import ETL_RUN, run
 from earshot.queries.common import RUN_DATE
 from earshot.queries.runs import Outage, StoreWithOutage
@@ -34,6 +36,37 @@ def test_a_run_reports_each_stage(finished_store, odd):
     assert counts["analytics"] == {"campaign_metrics": len(odd.rows("campaign_metrics"))}
 
 
+@pytest.mark.parametrize(
+    ("panel", "definition"),
+    [
+        ("headline", "dashboard_kpis"),
+        ("options", "facet_options"),
+        ("charts", "filtered_charts"),
+        ("campaigns", "campaign_performance"),
+        ("top_campaigns", "top_campaigns"),
+        ("voice_headline", "voice_kpis"),
+        ("theme_cloud", "theme_cloud"),
+        ("aspect_matrix", "aspect_matrix"),
+        ("love_hate_lists", "love_hate_lists"),
+        ("pain_insights", "pain_insights"),
+    ],
+)
+def test_panels_from_the_store_equal_those_from_raw_input(finished_store, odd, panel, definition):
+    panels = Panels(finished_store, Filters(source="Web Shop"))
+    assert_same_rows(getattr(panels, panel)(), odd.rows(definition))
+
+
+def test_panels_follow_the_filters_the_term_and_the_page(finished_store, odd):
+    def expected(definition, column, value):
+        return [row for row in odd.rows(definition) if row[column] == value]
+
+    last_page = Panels(finished_store, Filters(sentiment_label="Negative"), "price", page=10**9)
+    assert_same_rows(last_page.reviews(), expected("review_page", "requested_page", 10**9))
+    assert_same_rows(Panels(finished_store, term="CLUB").explorer(), expected("explorer_search", "term", "CLUB"))
+    (figures,) = rows_of(Panels(finished_store, Filters(sentiment_label="Negative", season="Fall")).figures())
+    assert [{"selection": "fall_negative", **figures}] == expected("filtered_kpis", "selection", "fall_negative")
+
+
 def test_a_resumed_run_skips_finished_stages_and_ignores_half_written_ones(spark, odd_inputs, store):
     with pytest.raises(Outage):
         run(odd_inputs, StoreWithOutage(spark, store.root, "campaign_metrics"), RUN_DATE, ETL_RUN)

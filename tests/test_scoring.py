@@ -35,7 +35,7 @@ WORD_RULES = {
     "not very good": [(GOOD + 0.293) * -0.74],
     "very not good": [GOOD * -0.74 - 0.293 * 0.95],
     "good BUT bad but good": [GOOD / 2, BAD * 1.5, GOOD * 1.5],
-    "good bad　good": [GOOD, BAD, GOOD],
+    "good\u00a0bad\u3000good": [GOOD, BAD, GOOD],
     "it is not": [],
     "good again": [GOOD],
 }
