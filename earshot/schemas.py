@@ -149,12 +149,18 @@ class SchemaError(ValueError):
 
 
 def check_schema(table: str, actual: T.StructType, declared: T.StructType) -> None:
-    """Fail unless every declared column is present with its type. Further columns are allowed."""
-    found = {field.name: field.dataType.simpleString() for field in actual}
+    """Fail unless every declared column is present with its type.
+
+    Further columns are allowed, and so is either kind of timestamp, which Parquet writers mark unreliably.
+    """
+    found, wanted = (
+        {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in schema}
+        for schema in (actual, declared)
+    )
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in wanted.items()
+        if found.get(name) != kind
     ]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")

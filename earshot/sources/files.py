@@ -21,6 +21,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def last(self, pattern: str) -> str | None:
         """The relative path that matches the glob ``pattern`` and sorts last, or None."""
         matches = self._fs.globStatus(self._locate(pattern))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,13 +28,13 @@ class Inputs:
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """Read the declared columns of a table; a missing or mistyped column is an error."""
-        frame = self._read(name, schema, self.spark.read)
-        check_schema(name, frame.schema, schema)
-        return frame if frame.columns == schema.names else frame.select(*schema.names)
+        if self._folder.exists(f"{name}.parquet"):
+            self._check_files(name, schema)
+        return self._read(name, schema)
 
     def stream(self, name: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
         """Read a Parquet table as a stream that picks up files as they are added to it."""
-        self.table(name, schema)
+        self._check_files(name, schema)
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a glob, which the file source accepts for a single file too.
         return reader.parquet(self._folder.child(f"{{{name}.parquet}}"))
@@ -92,13 +93,21 @@ class Inputs:
         """The union of all stop word lists."""
         return {word for word, _ in self._word_list("stop_words", schemas.STOP_WORDS)}
 
-    def _read(self, name: str, schema: StructType, parquet: DataFrameReader) -> DataFrame:
+    def _check_files(self, name: str, schema: StructType) -> None:
+        try:
+            check_schema(name, self.spark.read.parquet(self._folder.child(f"{name}.parquet")).schema, schema)
+        except AnalysisException as error:
+            folder_is_still_empty = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not folder_is_still_empty:
+                raise
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         if not self._folder.exists(f"{name}.parquet") and self._folder.exists(f"{name}.csv"):
             return CSV.read(self.spark, self._folder.child(f"{name}.csv"), schema)
-        return parquet.parquet(self._folder.child(f"{name}.parquet"))
+        return self.spark.read.schema(schema).parquet(self._folder.child(f"{name}.parquet"))
 
     def _word_list(self, name: str, schema: StructType) -> list[Row]:
-        rows = self._read(name, schema, self.spark.read.schema(schema)).take(MAX_WORD_LIST_ROWS + 1)
+        rows = self._read(name, schema).take(MAX_WORD_LIST_ROWS + 1)
         if len(rows) > MAX_WORD_LIST_ROWS:
             raise SchemaError(f"{name}: a word list may hold at most {MAX_WORD_LIST_ROWS} rows")
         if any(None in tuple(row) for row in rows):

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +22,33 @@ from pyspark.sql.types import BooleanType, StructType
 from earshot import schemas
 from earshot.sources.files import Folder
 
-# Readers apply a table's change sets on the fly; at this many, the table is rewritten without them.
-MAX_CHANGE_SETS = 16
+# When appends or merges have left this many folders in a table, the newest ones are combined.
+MAX_FOLDERS = 16
+
+# A changed row carries the number of its merge, and whether that merge deleted it.
+_CHANGE_COLUMNS = schemas.columns(_merge=schemas.INT, _gone=BooleanType())
+
+
+@dataclass
+class _Table:
+    """Folders of ``rows``, overridden by ``key`` by the folders of ``changes``, oldest first."""
+
+    schema: dict[str, Any]
+    rows: list[str]
+    changes: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _Manifest:
+    number: int = 0
+    tables: dict[str, _Table] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def table(self, name: str) -> _Table:
+        if name not in self.tables:
+            raise LookupError(f"the store has no table {name}")
+        return self.tables[name]
 
 
 class Store:
@@ -32,7 +58,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._draft: dict[str, Any] | None = None
+        self._draft: _Manifest | None = None
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -40,121 +66,138 @@ class Store:
         if self._draft is not None:
             yield
             return
-        self._draft = self._manifest()
+        draft = self._draft = self._manifest()
         try:
             yield
-            self._draft["number"] += 1
-            self._folder.create_text(f"_manifests/{self._draft['number']:010d}.json", json.dumps(self._draft))
+            draft.number += 1
+            self._folder.create_text(f"_manifests/{draft.number:010d}.json", json.dumps(asdict(draft)))
         finally:
             self._draft = None
 
     def tables(self) -> list[str]:
-        return sorted(self._manifest()["tables"])
+        return sorted(self._manifest().tables)
 
-    def has(self, table: str) -> bool:
-        return table in self._manifest()["tables"]
+    def has(self, name: str) -> bool:
+        return name in self._manifest().tables
 
-    def folders(self, table: str) -> list[str]:
-        """The folders, relative to the root, that hold the table now. Every write changes this list."""
-        entry = self._entry(table)
-        return entry["rows"] + entry["changes"]
+    def folders(self, name: str) -> list[str]:
+        """The folders, relative to the root, that hold a table now. Every write changes this list."""
+        table = self._manifest().table(name)
+        return table.rows + table.changes
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
-        return self._assemble(self._entry(table))
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later writes do not affect the returned frame."""
+        return self._current_rows(self._manifest().table(name))
 
-    def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
+    def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables as of one moment, even while another job is writing."""
         manifest = self._manifest()
-        return {table: self._assemble(self._entry(table, manifest)) for table in tables}
+        return {name: self._current_rows(manifest.table(name)) for name in names}
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table."""
         with self.transaction():
-            entry = {"schema": rows.schema.jsonValue(), "rows": [self._save(table, rows)], "changes": []}
-            self._draft["tables"][table] = entry
+            self._draft.tables[name] = _Table(rows.schema.jsonValue(), [self._save(name, rows)])
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never merged into, creating it if need be."""
         with self.transaction():
-            if not self.has(table):
-                self.write(table, rows)
-            elif self._entry(table)["changes"]:
-                raise ValueError(f"{table} is kept by key; merge into it instead")
-            else:
-                self._entry(table)["rows"].append(self._save(table, rows))
-
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None) -> None:
+            if not self.has(name):
+                self.write(name, rows)
+                return
+            table = self._draft.table(name)
+            if table.key:
+                raise ValueError(f"{name} is kept by key; merge into it instead")
+            table.rows.append(self._save(name, rows))
+            if len(table.rows) >= MAX_FOLDERS:
+                start = self._worth_combining(table.rows)
+                table.rows[start:] = [self._save(name, self._scan(table, table.rows[start:]))]
+
+    def merge(self, name: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None) -> None:
         """Replace or insert ``rows`` and delete the rows with a key in ``gone``, writing only those.
 
         ``key`` holds column names or SQL expressions, and null equals null. A key may occur only once
         in ``rows`` and ``gone`` together. Columns that only one side has are null on the other.
         """
         with self.transaction():
-            if not self.has(table):
-                self.write(table, rows)
+            if not self.has(name):
+                self.write(name, rows)
                 return
-            entry = self._entry(table)
-            if entry.setdefault("key", list(key)) != list(key):
-                raise ValueError(f"{table} is kept by {entry['key']}, not by {list(key)}")
-            stored_columns = self._scan(entry["rows"], StructType.fromJson(entry["schema"])).limit(0)
-            rows = stored_columns.unionByName(rows, allowMissingColumns=True)
+            table = self._draft.table(name)
+            if table.key not in ([], list(key)):
+                raise ValueError(f"{name} is kept by {table.key}, not by {list(key)}")
+            rows = self._scan(table, table.rows).limit(0).unionByName(rows, allowMissingColumns=True)
             changes = rows.withColumn("_gone", F.lit(False))
             if gone is not None:
                 changes = changes.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-            folder = self._save(table, changes.withColumn("_set", F.lit(len(entry["changes"]))))
-            entry.update(schema=rows.schema.jsonValue(), changes=[*entry["changes"], folder])
-            if len(entry["changes"]) >= MAX_CHANGE_SETS:
-                self.compact(table)
+            table.changes.append(self._save(name, changes.withColumn("_merge", F.lit(len(table.changes)))))
+            table.schema, table.key = rows.schema.jsonValue(), list(key)
+            if len(table.changes) >= MAX_FOLDERS:
+                self._combine_changes(name, table)
 
-    def compact(self, table: str) -> None:
+    def compact(self, name: str) -> None:
         """Rewrite a table as one folder, which makes it cheaper to read."""
-        self.write(table, self.read(table))
+        with self.transaction():
+            self.write(name, self.read(name))
 
     def clear(self) -> None:
         """Start again without tables or notes."""
         with self.transaction():
-            self._draft.update(tables={}, notes={})
+            self._draft.tables, self._draft.notes = {}, {}
 
     def note(self, name: str, default: Any = None) -> Any:
         """A JSON value that a job has recorded, such as its progress."""
-        return self._manifest()["notes"].get(name, default)
+        return self._manifest().notes.get(name, default)
 
     def record(self, name: str, value: Any) -> None:
         with self.transaction():
-            self._draft["notes"][name] = value
+            self._draft.notes[name] = value
 
-    def _manifest(self) -> dict[str, Any]:
+    def _manifest(self) -> _Manifest:
         if self._draft is not None:
             return self._draft
         newest = self._folder.last("_manifests/*.json")
         if newest is None:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._folder.read_text(newest))
-
-    def _entry(self, table: str, manifest: dict[str, Any] | None = None) -> dict[str, Any]:
-        entry = (manifest or self._manifest())["tables"].get(table)
-        if entry is None:
-            raise LookupError(f"the store at {self.root} has no table {table}")
-        return entry
-
-    def _assemble(self, entry: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(entry["rows"], schema)
-        if not entry["changes"]:
+            return _Manifest()
+        saved = json.loads(self._folder.read_text(newest))
+        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
+        return _Manifest(saved["number"], tables, saved["notes"])
+
+    def _current_rows(self, table: _Table) -> DataFrame:
+        rows = self._scan(table, table.rows)
+        if not table.changes:
             return rows
-        key = [F.expr(part) for part in entry["key"]]
-        changes = self._scan(entry["changes"], schemas.columns(schema, _set=schemas.INT, _gone=BooleanType()))
-        changed = changes.select(*[part.alias(f"_key{i}") for i, part in enumerate(key)])
-        untouched = rows.join(changed, [k.eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(key)], "anti")
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_set")))
-        latest = changes.withColumn("_age", age).where("_age = 1 AND NOT _gone")
-        return untouched.unionByName(latest.drop("_set", "_gone", "_age"))
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        keys = {f"_key{i}": F.expr(part) for i, part in enumerate(table.key)}
+        changed = self._scan(table, table.changes).withColumns(keys).select(*keys)
+        untouched = rows.join(changed, [part.eqNullSafe(F.col(alias)) for alias, part in keys.items()], "anti")
+        return untouched.unionByName(self._last_changes(table, table.changes).where("NOT _gone").drop("_gone"))
+
+    def _last_changes(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*map(F.expr, table.key)).orderBy(F.desc("_merge")))
+        changes = self._scan(table, folders, _CHANGE_COLUMNS)
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age", "_merge")
+
+    def _combine_changes(self, name: str, table: _Table) -> None:
+        start = self._worth_combining(table.rows + table.changes) - len(table.rows)
+        if start < 0:
+            self.compact(name)
+        else:
+            combined = self._last_changes(table, table.changes[start:]).withColumn("_merge", F.lit(start))
+            table.changes[start:] = [self._save(name, combined)]
+
+    def _worth_combining(self, folders: Sequence[str]) -> int:
+        """Where the newest folders of similar size begin, so that a large one is not rewritten for a few rows."""
+        sizes = [self._folder.size(folder) for folder in folders]
+        start = len(sizes) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return start
+
+    def _scan(self, table: _Table, folders: Sequence[str], *extra: StructType) -> DataFrame:
+        schema = schemas.columns(StructType.fromJson(table.schema), *extra)
         return self.spark.read.schema(schema).parquet(*map(self._folder.child, folders))
 
-    def _save(self, table: str, rows: DataFrame) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def _save(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._folder.child(folder))
         return folder

@@ -1,6 +1,7 @@
 """The store, and reading inputs under their declared schemas."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from earshot import schemas
 from earshot.schemas import SchemaError
@@ -31,7 +32,7 @@ def test_a_transaction_is_all_or_nothing(spark, store):
 
 
 def test_merges_replace_insert_and_delete_across_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     store.merge("t", pairs(spark, a=1, b=1, none=1), ["k"])
     first = store.read("t")
     store.merge("t", pairs(spark, c=2, none=2), ["k"], gone=pairs(spark, a=0))
@@ -43,6 +44,21 @@ def test_merges_replace_insert_and_delete_across_compactions(spark, store, monke
     assert first.count() == 3
 
 
+def test_small_writes_are_combined_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    large = spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v")
+    store.write("merged", large)
+    store.write("appended", large)
+    first = store.folders("merged") + store.folders("appended")
+    for step in range(1, 5):
+        store.merge("merged", pairs(spark, k0=step), ["k"], gone=pairs(spark, **{f"k{step}": 0}))
+        store.append("appended", pairs(spark, new=step))
+    assert [store.folders(name)[0] for name in ("merged", "appended")] == first
+    assert len(store.folders("merged")) == 3 and len(store.folders("appended")) == 2
+    assert tuple(store.read("merged").selectExpr("count(*)", "sum(v)").first()) == (49_996, 4)
+    assert tuple(store.read("appended").selectExpr("count(*)", "sum(v)").first()) == (50_004, 10)
+
+
 def test_a_second_writer_fails_instead_of_losing_changes(spark, store):
     with pytest.raises(FileExistsError), store.transaction():
         Store(spark, store.root).record("winner", "second")
@@ -61,6 +77,14 @@ def test_missing_and_mistyped_columns_are_reported(spark, tmp_path):
         Inputs(spark, str(tmp_path)).table("campaigns", schemas.CAMPAIGNS)
 
 
+def test_a_folder_without_files_is_an_empty_table_but_a_missing_one_is_an_error(spark, tmp_path):
+    (tmp_path / "review_feed.parquet").mkdir()
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.review_feed.isEmpty() and inputs.stream("review_feed", schemas.REVIEW_FEED).isStreaming
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        inputs.stream("events", schemas.EVENTS)
+
+
 def test_word_lists_can_be_csv_and_are_checked(spark, tmp_path, monkeypatch):
     (tmp_path / "lexicon.csv").write_text('token,kind,weight\ngood,word,1.9\n""":)""",word,2\n')
     (tmp_path / "pain_actions.csv").write_text("pain_point,recommended_action\nleaks,\n")
