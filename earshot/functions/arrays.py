@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,11 @@ def once(value: Column) -> Column:
 def each_and_null(tags: Column) -> Column:
     """One row per tag and one with null, so that a single grouping counts every tag and the total."""
     return F.explode(F.array_prepend(tags, F.lit(None).cast("string")))
+
+
+def each_element(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element of an array column, as ``name``, with its index ``at``.
+
+    Ahead of an inner explode of a column the optimiser filters out empty arrays, computing them twice.
+    """
+    return rows.selectExpr("*", f"posexplode_outer({array}) AS (at, {name})").where("at IS NOT NULL")

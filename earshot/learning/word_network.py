@@ -7,12 +7,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import each_element
 from earshot.functions.mentions import groups_in
 from earshot.functions.text import sentences, words
 from earshot.learning.equations import solve
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.joins import join_lookup
-from earshot.operators.keywords import each_token
 from earshot.operators.ordering import top
 from earshot.sources.scratch import checkpoint
 
@@ -23,7 +23,7 @@ def neighbour_counts(texts: DataFrame, reach: int = 1) -> DataFrame:
     Each pair appears in both orders.
     """
     pairs = (
-        each_token(texts)
+        each_element(texts, "tokens", "word")
         .selectExpr("word", f"explode(slice(tokens, at + 2, {reach})) AS other")
         .where("word != other")
         .groupBy(F.expr("least(word, other) AS a"), F.expr("greatest(word, other) AS b"))

@@ -12,7 +12,7 @@ from earshot.functions.mentions import groups_in
 from earshot.functions.numbers import mean_score
 from earshot.functions.text import sentences
 from earshot.functions.valence import Lexicon
-from earshot.operators.cleaning import recency
+from earshot.operators.cleaning import quotable
 from earshot.operators.joins import join_lookup
 from earshot.operators.scoring import score
 from earshot.operators.tallies import added_up, tally
@@ -32,11 +32,10 @@ def aspect_sentiment(
     """Mentions by polarity and mean sentiment per product and aspect, with the newest quote of each side."""
 
     def newest_quote(label: str) -> Column:
-        candidate = F.struct(*recency(), F.substring("review_text", 1, quote_length).alias("quote"))
-        return F.min(F.when(F.col("sentiment_label") == label, candidate))["quote"]
+        return F.expr(f"min(quotable) FILTER (WHERE sentiment_label = '{label}')")["quote"]
 
     return (
-        aspect_mentions(reviews, aspects)
+        aspect_mentions(reviews.withColumn("quotable", quotable(quote_length)), aspects)
         .groupBy("product_name", "aspect")
         .agg(
             *tally(),

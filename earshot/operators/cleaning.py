@@ -37,6 +37,11 @@ def recency() -> list[Column]:
     return [age(), F.col("review_id")]
 
 
+def quotable(length: int) -> Column:
+    """A struct with the start of the text as ``quote``, whose minimum is that of a product's newest review."""
+    return F.struct(*recency(), F.substring("review_text", 1, length).alias("quote"))
+
+
 def first_copies(raw: DataFrame) -> DataFrame:
     """The row with the lowest ``id`` of each ``review_id``; all null ids form one group."""
     return top(raw, 1, ["id"], within=["review_id"]).drop("position")
@@ -63,8 +68,12 @@ def kept_reviews(raw: DataFrame, run_date: date) -> DataFrame:
     return repaired(first_copies(raw), run_date)
 
 
+def with_row_rank(reviews: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``row_rank``, which numbers each product's reviews from the newest; see ``numbered`` for ``like``."""
+    return numbered(reviews, "row_rank", recency(), within=["product_name"], like=like)
+
+
 def clean_reviews(raw: DataFrame, run_date: date) -> DataFrame:
-    """The kept reviews with ``row_rank``, which numbers each product's reviews from the newest."""
+    """The kept reviews with their ``row_rank``."""
     kept = kept_reviews(raw, run_date).selectExpr(*schemas.KEPT_REVIEWS.names)
-    like = with_defaults(raw, day_literal(run_date))
-    return numbered(kept, "row_rank", recency(), within=["product_name"], like=like)
+    return with_row_rank(kept, like=with_defaults(raw, day_literal(run_date)))

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import each_and_null
+from earshot.functions.arrays import each_and_null, each_element
 from earshot.functions.literals import sql_strings
 from earshot.functions.numbers import exact, mean_score, score_units
 from earshot.functions.text import bigrams, words
@@ -28,13 +28,7 @@ def with_tokens(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
 def occurrences(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per meaningful ``word`` of each review, with the ``following`` one or null."""
     tokenised = reviews.select(words(stop_words).alias("tokens"))
-    return each_token(tokenised).selectExpr("word", "get(tokens, at + 1) AS following")
-
-
-def each_token(rows: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """One row per element of an array column, as ``word``, with its index ``at``."""
-    # Ahead of an inner explode the optimiser filters out empty arrays, which would tokenise twice.
-    return rows.selectExpr("*", f"posexplode_outer({tokens}) AS (at, word)").where("at IS NOT NULL")
+    return each_element(tokenised, "tokens", "word").selectExpr("word", "get(tokens, at + 1) AS following")
 
 
 def keyword_frequency(
@@ -148,7 +142,7 @@ def _word_counts(reviews: DataFrame, stop_words: Collection[str], by: Column | s
         }
     )
     return (
-        each_token(listed, "listed")
+        each_element(listed, "listed", "word")
         .groupBy("word", by)
         .agg(
             F.expr("count_if(at < length) AS frequency"),

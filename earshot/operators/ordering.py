@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# A group is cut if it holds more than its share of this many tasks, or more than this many rows.
+MIN_PARALLELISM = 8
+MAX_UNCUT_ROWS = 1_000_000
+
 MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
@@ -80,25 +84,14 @@ def _key(parts: Order) -> Column:
 
 def _sliced(rows: DataFrame, order: Order, within: Sequence[str], like: DataFrame) -> DataFrame | None:
     """Add ``_slice``, the number of cut points up to the row; None if no group is large enough to cut."""
-    total = like.count()
-    slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES)
-    if total <= slice_rows:
-        return None
-
     key = _key([*within, *order])
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = like.sample(step / slice_rows, seed=1).select(*within, key.alias("_key"))
-    cuts = json.loads(
-        sample.withColumn("_nth", F.row_number().over(_window(["_key"], within)))
-        .where(F.col("_nth") % step == 0)
-        .agg(F.to_json(F.sort_array(F.collect_list("_key"))))
-        .first()[0]
-    )
+    keys = like.select(*within, key.alias("_key"))
+    cuts = _cut_points(keys, within)
     if not cuts:
         return None
 
     # A binary search, unrolled into one projection per halving so that it compiles to straight code.
-    cuts_type = ArrayType(sample.schema["_key"].dataType)
+    cuts_type = ArrayType(keys.schema["_key"].dataType)
     rows = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         probes = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type)
@@ -107,6 +100,27 @@ def _sliced(rows: DataFrame, order: Order, within: Sequence[str], like: DataFram
     return rows.drop("_key")
 
 
+def _cut_points(keys: DataFrame, within: Sequence[str]) -> list[dict]:
+    """About ``MAX_SLICES`` keys at most, in order, from the groups that would outweigh a shuffle partition."""
+    total = keys.count()
+    slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES)
+    if total <= slice_rows:
+        return []
+
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = min(total / max(partitions, MIN_PARALLELISM), MAX_UNCUT_ROWS)
+    step = min(SAMPLES_PER_SLICE, slice_rows)
+    fraction = step / slice_rows
+    cuts = (
+        keys.sample(fraction, seed=1)
+        .withColumn("_nth", F.row_number().over(_window(["_key"], within)))
+        .withColumn("_group_rows", F.count("*").over(Window.partitionBy(*within)) / fraction)
+        .where(f"_nth % {step} = 0 AND _group_rows > {large}")
+        .agg(F.to_json(F.sort_array(F.collect_list("_key"))))
+    )
+    return json.loads(cuts.first()[0])
+
+
 def _with_carry(
     sliced: DataFrame, within: Sequence[str], summary: Column, carry: Callable[[WindowSpec], Column]
 ) -> DataFrame:

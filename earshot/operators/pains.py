@@ -13,11 +13,13 @@ from earshot.functions.literals import looked_up
 from earshot.functions.numbers import exact, mean_score, percent
 from earshot.functions.patterns import patterns_in
 from earshot.functions.text import bigrams, words
-from earshot.operators.cleaning import recency
+from earshot.operators.cleaning import quotable
 from earshot.operators.ordering import top
 from earshot.operators.tallies import added_up, tally
 from earshot.operators.themes import leading_product
 
+# A complaint with fewer reports is not a pain point.
+MIN_REPORTS = 2
 # The advice for a pain point that has no action of its own.
 DEFAULT_ACTION = "Review and address in next campaign cycle"
 
@@ -48,15 +50,14 @@ def pain_points(
     reviews: DataFrame,
     patterns: Mapping[str, str],
     actions: Mapping[str, str],
-    min_reports: int = 2,
+    min_reports: int = MIN_REPORTS,
     quote_length: int = 250,
 ) -> DataFrame:
     """Each complaint's frequency, severity, most affected product, a quote and the action to take."""
-    quotable = F.struct(*recency(), F.substring("review_text", 1, quote_length).alias("quote"))
     by_product = (
         reviews.withColumn("pain_point", F.explode(reported_pains(patterns)))
         .groupBy("pain_point", "product_name")
-        .agg(*tally(), F.min(quotable)["quote"].alias("quote"))
+        .agg(*tally(), F.min(quotable(quote_length))["quote"].alias("quote"))
     )
     return (
         by_product.groupBy("pain_point")
@@ -78,7 +79,7 @@ def product_pain_points(
     patterns: Mapping[str, str],
     actions: Mapping[str, str],
     per_product: int = 3,
-    min_reports: int = 2,
+    min_reports: int = MIN_REPORTS,
 ) -> DataFrame:
     """Each product's leading complaints, with their share of all its reviews."""
     frequent = (

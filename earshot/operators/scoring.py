@@ -34,8 +34,8 @@ def score(
 
 def unscored(cleaned: DataFrame) -> DataFrame:
     """Cleaned reviews in the layout of the stored table, with null in the sentiment columns."""
-    blanks = {field.name: F.lit(None).cast(field.dataType) for field in schemas.SENTIMENT}
-    return cleaned.withColumns(blanks).select(*schemas.CLEANED_REVIEWS.names)
+    blank = cleaned.withColumns({field.name: F.lit(None).cast(field.dataType) for field in schemas.SENTIMENT})
+    return blank.selectExpr(*[name for name in schemas.CLEANED_REVIEWS.names if name in blank.columns])
 
 
 def token_valences(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import each_element
 from earshot.functions.literals import sql_string
 from earshot.functions.numbers import UNITS_PER_POINT
 
@@ -58,6 +59,12 @@ def tally_each(reviews: DataFrame, name: str, conditions: Mapping[str, Column])
     return totals.select(F.inline_outer("tallies"))
 
 
+def tally_tags(reviews: DataFrame, tags: Mapping[str, Column]) -> DataFrame:
+    """One tally per ``kind`` and ``tag``, given each kind's array of a review's tags, in a single pass."""
+    listed = reviews.withColumns(tags).unpivot(["sentiment_compound", "sentiment_label"], list(tags), "kind", "tags")
+    return each_element(listed, "tags", "tag").groupBy("kind", "tag").agg(*tally())
+
+
 def stacked(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

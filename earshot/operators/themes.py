@@ -18,6 +18,9 @@ from earshot.functions.numbers import mean_score, percent
 from earshot.operators.tallies import added_up, tally
 from earshot.sources.scratch import written
 
+# A keyword with fewer mentions is not a theme.
+MIN_MENTIONS = 3
+
 
 def leading_product() -> Column:
     """Over tallies by product: the product with the most reviews, ties to the smallest name."""
@@ -32,7 +35,7 @@ def theme_tallies(
     return mentions.groupBy("theme", *by).agg(*tally())
 
 
-def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_mentions: int = 3) -> DataFrame:
+def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """The theme table, from ``theme_tallies`` by product."""
     return (
         tallies.where("theme IS NOT NULL")
@@ -49,7 +52,7 @@ def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_men
     )
 
 
-def review_themes(reviews: DataFrame, keywords: Mapping[str, str], min_mentions: int = 3) -> DataFrame:
+def review_themes(reviews: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """Mentions, mean sentiment and the leading product of each keyword; a review counts once."""
     return themes_from_tallies(theme_tallies(reviews, keywords), keywords, min_mentions)
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.labels import band
+from earshot.functions.labels import band, segment
 from earshot.functions.literals import sql_strings
+from earshot.functions.mentions import keywords_in
 from earshot.functions.numbers import percent
 from earshot.functions.text import capitalised
 from earshot.operators.ordering import top
-from earshot.operators.tallies import side_by_side
+from earshot.operators.pains import MIN_REPORTS, reported_pains
+from earshot.operators.tallies import side_by_side, tally_tags
+from earshot.operators.themes import MIN_MENTIONS
+from earshot.sources.scratch import checkpoint
 
 # How far from zero a mean sentiment must be to show as good or bad.
 THEME_MARGIN = 0.1
@@ -104,5 +110,21 @@ def voice_headline(themes: DataFrame, pains: DataFrame, segments: DataFrame) ->
     return side_by_side(top_theme, top_pain, *shares).fillna("-").fillna(0)
 
 
+def voice_headline_of_reviews(reviews: DataFrame, keywords: Collection[str], patterns: Mapping[str, str]) -> DataFrame:
+    """``voice_headline`` without stored voice tables: one pass counts just the tags that it needs."""
+    tags = {"theme": keywords_in(keywords), "pain": reported_pains(patterns), "segment": F.array(segment())}
+    counts = checkpoint(tally_tags(reviews, tags).select("kind", "tag", "reviews"))
+
+    def of_kind(kind: str, at_least: int, *names: str) -> DataFrame:
+        return counts.where((F.col("kind") == kind) & (F.col("reviews") >= at_least)).drop("kind").toDF(*names)
+
+    share = percent("customer_count", F.expr("sum(customer_count) OVER ()"), 1)
+    return voice_headline(
+        of_kind("theme", MIN_MENTIONS, "theme", "mention_count"),
+        of_kind("pain", MIN_REPORTS, "pain_point", "frequency"),
+        of_kind("segment", 1, "segment_name", "customer_count").withColumn("pct_of_total", share),
+    )
+
+
 def _band(score: str, margin: float) -> Column:
     return band(F.col(score) > margin, F.col(score) < -margin).alias("band")

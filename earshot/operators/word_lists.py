@@ -14,7 +14,7 @@ from earshot.functions.patterns import patterns_in
 from earshot.functions.valence import Lexicon
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.scoring import token_valences
-from earshot.operators.tallies import tally
+from earshot.operators.tallies import tally_tags
 
 
 def word_list_coverage(
@@ -27,13 +27,7 @@ def word_list_coverage(
     """
     aspect_keywords = {keyword for keywords in aspects.values() for keyword in keywords}
     found = {"keyword": keywords_in({*themes, *aspect_keywords}), "pattern": patterns_in(patterns)}
-    matched = (
-        reviews.withColumns(found)
-        .unpivot(["sentiment_compound", "sentiment_label"], list(found), "kind", "entries")
-        .withColumn("entry", F.explode("entries"))
-        .groupBy("kind", "entry")
-        .agg(*tally())
-    )
+    matched = tally_tags(reviews, found).withColumnRenamed("tag", "entry")
     entries = [
         *(("theme_keywords", "keyword", entry) for entry in themes),
         *(("aspect_keywords", "keyword", entry) for entry in aspect_keywords),

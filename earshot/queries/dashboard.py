@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import browsing, dashboard, pains, segments, themes, voice_views
+from earshot.operators import browsing, dashboard, voice_views
 from earshot.operators.browsing import Filters
-from earshot.operators.tallies import added_up
 from earshot.queries import voice
 from earshot.queries.common import cleaned, scored
 from earshot.sources.inputs import Inputs
@@ -126,11 +125,4 @@ def pain_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def voice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voice tab's headline: top theme, top pain point, and the promoter and detractor shares."""
     inputs = Inputs(spark, data_dir)
-    reviews = checkpoint(scored(inputs).drop("customer_name", "product_category", "source", "campaign_id"))
-    tallies = checkpoint(segments.segment_tallies(reviews, inputs.theme_keywords))
-    by_product = tallies.groupBy("theme", "product_name").agg(*added_up())
-    return voice_views.voice_headline(
-        themes.themes_from_tallies(by_product, inputs.theme_keywords),
-        pains.pain_points(reviews, inputs.pain_patterns, actions={}),
-        segments.segments_from_tallies(tallies),
-    )
+    return voice_views.voice_headline_of_reviews(scored(inputs), inputs.theme_keywords, inputs.pain_patterns)

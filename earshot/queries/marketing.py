@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.operators import attribution, campaigns
+from earshot.operators.scoring import unscored
 from earshot.plans import stages
 from earshot.queries.common import cleaned, scored, scored_store
 from earshot.sources.inputs import Inputs
@@ -21,8 +21,7 @@ def campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three metric rows with the highest click-through rate. No text needs scoring for these."""
     inputs = Inputs(spark, data_dir)
-    reviews = cleaned(inputs).withColumns({"sentiment_compound": F.lit(0.0), "sentiment_label": F.lit("")})
-    return campaigns.top_campaigns(campaigns.campaign_metrics(reviews, inputs.campaigns))
+    return campaigns.top_campaigns(campaigns.campaign_metrics(unscored(cleaned(inputs)), inputs.campaigns))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:

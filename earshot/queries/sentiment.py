@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
 from earshot.operators import ratings, scoring, trends, word_lists
-from earshot.operators.cleaning import kept_reviews
+from earshot.operators.cleaning import kept_reviews, with_row_rank
 from earshot.plans import stages
-from earshot.queries.common import RUN_DATE, cleaned, new_store, ranked_and_scored, scored
+from earshot.queries.common import RUN_DATE, cleaned, new_store, scored
 from earshot.sources.inputs import Inputs
+from earshot.sources.scratch import checkpoint
 
 
 def token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def score_reviews_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each product's sentiment over its last seven reviews."""
-    return trends.trailing_sentiment(ranked_and_scored(Inputs(spark, data_dir)))
+    needed = ["id", "review_id", "product_name", "review_date", "sentiment_compound"]
+    return trends.trailing_sentiment(with_row_rank(checkpoint(scored(Inputs(spark, data_dir)).select(needed))))
 
 
 def rolling_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
