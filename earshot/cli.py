@@ -21,7 +21,7 @@ from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
 from earshot.streaming.jobs import JOBS, start_job
 
-EXPORTS = ("reviews", "reviews-json", "filtered", "campaigns", "voice", "tables", "dashboard")
+EXPORTS = ("reviews", "reviews-json", "filtered", "campaigns", "voice", "tables", "archive", "dashboard")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,8 +77,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> dict:
             edition = exports.campaigns_csv(store.read("campaigns"), folder)
         case "voice":
             edition = exports.voice_csv(store, folder)
-        case "tables":
-            edition = exports.tables_csv(store, folder)
+        case "tables" | "archive":
+            edition = exports.tables_csv(store, folder, gzip=options.kind == "archive")
         case _:
             edition = exports.dashboard_bundle(store, folder)
     return {"edition": edition.path, "sections": list(edition.sections)}

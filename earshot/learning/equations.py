@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import fits_broadcast, hot_keys, salted_join
+from earshot.operators.joins import Salting, fits_broadcast
 from earshot.operators.tallies import added_up, stacked
 from earshot.sources.scratch import checkpoint, loop_checkpoint
 
+_FIXED = ("node", "diagonal", "tolerance")
+
 
 def solve(nodes: DataFrame, links: DataFrame, max_steps: int = 500) -> DataFrame:
     """Solve a symmetric positive definite system, and return each ``node`` with its ``solution``.
@@ -20,44 +25,56 @@ def solve(nodes: DataFrame, links: DataFrame, max_steps: int = 500) -> DataFrame
     The method is diagonally preconditioned conjugate gradients in the form of Chronopoulos and Gear
     (1989), which takes one pass over the links and three collected numbers per step.
     """
-    fixed = ["node", "diagonal", "tolerance"]
     state = checkpoint(
-        nodes.selectExpr(*fixed, "0D AS solution", "target AS residual", "0D AS direction", "0D AS effect")
+        nodes.selectExpr(*_FIXED, "0D AS solution", "target AS residual", "0D AS direction", "0D AS effect")
     )
-    hot = None if fits_broadcast(state.select("node", "residual")) else hot_keys(links, ["other"])
-
     last_size = stride = None
-    for step in range(max_steps):
-        state = loop_checkpoint(_with_product(state, links, hot), step)
-        size, curvature, worst = state.selectExpr(
-            "sum(residual * residual / diagonal)",
-            "sum(product * residual / diagonal)",
-            "max(abs(residual) / tolerance)",
-        ).first()
-        if worst is None or worst <= 1:
-            return state.select("node", "solution")
-
-        carried = size / last_size if step else 0.0
-        stride = size / (curvature - carried * size / stride) if step else size / curvature
-        last_size = size
-        direction = f"(residual / diagonal + {carried!r}D * direction)"
-        effect = f"(product + {carried!r}D * effect)"
-        state = state.selectExpr(
-            *fixed,
-            f"solution + {stride!r}D * {direction} AS solution",
-            f"residual - {stride!r}D * {effect} AS residual",
-            f"{direction} AS direction",
-            f"{effect} AS effect",
-        )
+    with _joiner(links, broadcast=fits_broadcast(state.select("node", "residual"))) as join_links:
+        for step in range(max_steps):
+            state = loop_checkpoint(_with_product(state, join_links), step)
+            size, curvature, worst = state.selectExpr(
+                "sum(residual * residual / diagonal)",
+                "sum(product * residual / diagonal)",
+                "max(abs(residual) / tolerance)",
+            ).first()
+            if worst is None or worst <= 1:
+                return state.select("node", "solution")
+            carried = size / last_size if step else 0.0
+            stride = size / (curvature - carried * size / stride) if step else size / curvature
+            state, last_size = _advanced(state, carried, stride), size
     raise RuntimeError(f"the system was not solved to its tolerance in {max_steps} steps")
 
 
-def _with_product(state: DataFrame, links: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add ``product``, the matrix times the preconditioned residual; without ``hot`` that is broadcast."""
+@contextmanager
+def _joiner(links: DataFrame, broadcast: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A way to join the links to one value per ``other`` again and again without shuffling them again."""
+    if broadcast:
+        yield lambda values: links.join(F.broadcast(values), "other")
+        return
+    salting = Salting(links, ["other"])
+    placed = salting.spread(links, ["node"]).repartition(*salting.key).sortWithinPartitions(*salting.key).persist()
+    try:
+        yield lambda values: placed.join(salting.copy(values).hint("merge"), salting.key)
+    finally:
+        placed.unpersist()
+
+
+def _with_product(state: DataFrame, join_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``product``, the matrix times the preconditioned residual."""
+    own = state.selectExpr("*", "residual AS product")
     scaled = state.selectExpr("node AS other", "residual / diagonal AS scaled")
-    if hot is None:
-        pulled = links.join(F.broadcast(scaled), "other")
-    else:
-        pulled = salted_join(links, scaled, ["other"], ["node"], hot, "inner")
-    terms = [state.selectExpr("*", "residual AS product"), pulled.selectExpr("node", "weight * scaled AS product")]
-    return stacked(terms).groupBy("node").agg(*added_up(terms[0].columns[1:]))
+    pulled = join_links(scaled).selectExpr("node", "weight * scaled AS product")
+    return stacked([own, pulled]).groupBy("node").agg(*added_up(own.columns[1:]))
+
+
+def _advanced(state: DataFrame, carried: float, stride: float) -> DataFrame:
+    """Move ``stride`` along a new direction, into which a share of the last one is ``carried``."""
+    direction = f"(residual / diagonal + {carried!r}D * direction)"
+    effect = f"(product + {carried!r}D * effect)"
+    return state.selectExpr(
+        *_FIXED,
+        f"solution + {stride!r}D * {direction} AS solution",
+        f"residual - {stride!r}D * {effect} AS residual",
+        f"{direction} AS direction",
+        f"{effect} AS effect",
+    )

@@ -10,16 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import small_table, sql_string
+from earshot.functions.literals import small_table
 from earshot.functions.numbers import mean_score, percent
 from earshot.functions.text import words
 from earshot.operators.tallies import tally
 from earshot.sources.scratch import checkpoint
 
-TOPICS_SCHEMA = (
-    "topic_no int, top_words array<string>, review_count bigint, share_pct double, "
-    "avg_sentiment double, negative_pct double"
-)
+MIN_BATCH_REVIEWS = 1000
 
 
 def discover_topics(
@@ -42,29 +39,26 @@ def discover_topics(
     spread = texts.selectExpr("explode(array_distinct(tokens)) AS word").groupBy("word").count()
     common = spread.where(F.col("count") >= min_reviews).orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in common.take(vocabulary_size)]
-    if not vocabulary:
-        return small_table(reviews.sparkSession, [], TOPICS_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    documents = counter.transform(texts)
-    batch_share = min(1.0, max(1 / updates, 2000 / texts.count()))
-    learner = LDA(k=count, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = learner.fit(documents)
+    leading_words, topic = [], F.lit(None).cast("int")
+    if vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+        documents = counter.transform(texts)
+        batch_share = min(1.0, max(1 / updates, MIN_BATCH_REVIEWS / texts.count()))
+        model = LDA(k=count, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(documents)
+        described = model.describeTopics(words_shown).collect()
+        leading_words = [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in described]
+        texts = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
+        topic = F.expr("if(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, NULL)")
 
-    tallies = (
-        model.transform(documents)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .groupBy(F.expr("if(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic"))
-        .agg(*tally())
-    )
-    spelled = f"transform(termIndices, term -> split({sql_string(' '.join(vocabulary))}, ' ')[term])"
+    tallies = checkpoint(texts.groupBy(topic.alias("topic_no")).agg(*tally()))
     return (
-        model.describeTopics(words_shown)
-        .join(checkpoint(tallies), "topic", "left")
+        small_table(reviews.sparkSession, leading_words, "topic_no int, top_words array<string>")
+        .join(tallies, "topic_no", "left")
         .fillna(0)
         .select(
-            F.col("topic").alias("topic_no"),
-            F.expr(spelled).alias("top_words"),
+            "topic_no",
+            "top_words",
             F.col("reviews").alias("review_count"),
             percent("reviews", F.expr("sum(reviews) OVER ()")).alias("share_pct"),
             mean_score().alias("avg_sentiment"),

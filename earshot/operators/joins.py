@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -26,7 +26,8 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, hot_keys(rows, on), how)
+    salting = Salting(rows, on)
+    return salting.spread(rows, spread_by).join(salting.copy(lookup), salting.key, how).drop("_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -40,23 +41,28 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.selectExpr(f"sum({' + '.join(terms)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The heaviest keys and the number of ``_salts`` each needs; any other key is at most as heavy."""
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    heavy = rows.groupBy(*on).agg(F.count("*").alias("_rows"), salts.alias("_salts")).where("_salts > 1")
-    heaviest = heavy.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return checkpoint(heaviest.select(F.xxhash64(*on).alias("_hot"), "_salts").dropDuplicates(["_hot"]))
+class Salting:
+    """Prepares both sides of a shuffle join on ``key``, so that no hot key of ``rows`` lands in one task.
 
+    Only the ``MAX_HOT_KEYS`` heaviest keys, null included, are salted; any other has a smaller share of
+    the rows than one in that many.
+    """
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], hot: DataFrame, how: str
-) -> DataFrame:
-    """A shuffle join in which each of the ``hot_keys``, null included, gets one lookup row per salt."""
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.key = [*on, "_salt"]
+        self._fingerprint = F.xxhash64(*on)
+        counts = rows.groupBy(self._fingerprint.alias("_hot")).count().where(F.col("count") > ROWS_PER_SALT)
+        salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts"
+        self._hot = checkpoint(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_hot", salts))
+
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts, chosen by the columns ``by``."""
+        return self._salted(rows, F.pmod(F.hash(*by), "_salts"))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot"), "left").fillna({"_salts": 1})
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(lookup, F.expr("explode(sequence(0, _salts - 1))"))
 
-    spread = with_salts(rows).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
-    copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    joined = spread.drop("_hot", "_salts").join(copied.drop("_hot", "_salts"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(self._hot), self._fingerprint == F.col("_hot"), "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hot", "_salts")

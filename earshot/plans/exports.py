@@ -17,8 +17,9 @@ from earshot.operators.dashboard import headline_figures
 from earshot.operators.tallies import stacked
 from earshot.operators.voice_views import pain_order, theme_order
 from earshot.plans.reports import VOICE_TABLES
+from earshot.plans.totals import is_current
 from earshot.sources.editions import Edition, publish
-from earshot.sources.formats import CSV, JSON
+from earshot.sources.formats import CSV, JSON, Csv
 from earshot.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -74,17 +75,20 @@ def voice_csv(store: Store, folder: str) -> Edition:
     return publish(store.spark, folder, CSV, {name.upper(): rows for name, rows in tables.items()})
 
 
-def tables_csv(store: Store, folder: str, tables: Sequence[str] = EXPORTED_TABLES) -> Edition:
+def tables_csv(store: Store, folder: str, tables: Sequence[str] = EXPORTED_TABLES, gzip: bool = False) -> Edition:
     """One section per table. A table that the store does not have yet is skipped; other errors are not."""
     stored = store.tables()
     missing = [name for name in tables if name not in stored]
     if missing:
         log.warning("not in the store, so not exported: %s", ", ".join(missing))
-    return publish(store.spark, folder, CSV, store.read_all([name for name in tables if name in stored]))
+    present = store.read_all([name for name in tables if name in stored])
+    return publish(store.spark, folder, Csv("gzip") if gzip else CSV, present)
 
 
 def dashboard_bundle(store: Store, folder: str, theme_count: int = 50) -> Edition:
-    """The seven ordered JSON sections behind the dashboard, all from the same state of the store."""
+    """The seven ordered JSON sections behind the dashboard, which all reflect the same reviews."""
+    if not is_current(store, "voice_tables"):
+        raise ValueError("the reviews have changed since the voice tables were built; run the voice stage first")
     tables = store.read_all(
         ["cleaned_reviews", "campaigns", "review_themes", "aspect_sentiment", "pain_points", "customer_segments"]
     )

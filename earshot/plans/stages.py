@@ -68,6 +68,7 @@ def voice(store: Store, lists: Inputs) -> None:
 
     with store.transaction():
         concurrently(store.spark, [write_themes_and_segments, write_aspects, write_pain_points, write_keywords])
+        mark_current(store, "voice_tables")
 
 
 def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str, str]) -> None:

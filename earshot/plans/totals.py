@@ -28,14 +28,14 @@ def merge_tallies(store: Store, table: str, tallies: DataFrame, key: Sequence[st
     store.merge(table, tallies.where("reviews > 0"), key, gone=tallies.where("reviews = 0"))
 
 
-def mark_current(store: Store, table: str, words: Collection[str] = ()) -> None:
-    """Record that ``table`` reflects the reviews as they are stored now, and the word list ``words``."""
-    store.record(f"{table}_basis", _basis(store, words))
+def mark_current(store: Store, result: str, words: Collection[str] = ()) -> None:
+    """Record that ``result`` reflects the reviews as they are stored now, and the word list ``words``."""
+    store.record(f"{result}_basis", _basis(store, words))
 
 
-def is_current(store: Store, table: str, words: Collection[str] = ()) -> bool:
+def is_current(store: Store, result: str, words: Collection[str] = ()) -> bool:
     """Whether neither the stored reviews nor the word list has changed since ``mark_current``."""
-    return store.note(f"{table}_basis") == _basis(store, words)
+    return store.note(f"{result}_basis") == _basis(store, words)
 
 
 def _basis(store: Store, words: Collection[str]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -9,9 +11,12 @@ from pyspark.sql.types import ArrayType, StructType
 from earshot import schemas
 
 
+@dataclass(frozen=True)
 class Csv:
     """RFC 4180 CSV with a header: quotes are doubled, lists are JSON arrays, null and '' are empty fields."""
 
+    compression: str = "none"
+
     # A fixed line separator keeps CRLF inside a quoted text from being normalised.
     DIALECT = {
         "header": True,
@@ -26,7 +31,8 @@ class Csv:
 
     def write(self, frame: DataFrame, path: str) -> None:
         flat = frame.withColumns({name: F.to_json(name) for name in _lists(frame.schema)})
-        flat.write.options(**self.DIALECT, emptyValue="", maxRecordsPerFile=self.RECORDS_PER_FILE).csv(path)
+        writer = flat.write.options(**self.DIALECT, emptyValue="", maxRecordsPerFile=self.RECORDS_PER_FILE)
+        writer.csv(path, compression=self.compression)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read under ``schema``; a header or value that does not fit it is an error."""

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,6 +60,8 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._draft: _Manifest | None = None
+        # A manifest never changes once written, so only finding the newest one needs the file system.
+        self._manifest_text = lru_cache(maxsize=1)(self._folder.read_text)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -159,7 +162,7 @@ class Store:
         newest = self._folder.last("_manifests/*.json")
         if newest is None:
             return _Manifest()
-        saved = json.loads(self._folder.read_text(newest))
+        saved = json.loads(self._manifest_text(newest))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
         return _Manifest(saved["number"], tables, saved["notes"])
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import cli, schemas
-from earshot.plans import exports
+from earshot.plans import deliveries, exports
 from earshot.plans.reports import VOICE_TABLES
+from earshot.queries.common import RUN_DATE
 from earshot.sources.editions import current_edition, publish
 from earshot.sources.formats import CSV, JSON
 from earshot.sources.store import Store
@@ -76,12 +77,29 @@ def test_the_bundle_keeps_its_order_across_files(spark, finished_store, odd, tmp
     assert_same_rows(exports.bundle_contents(bundle), odd.rows("dashboard_bundle"))
 
 
+def test_the_bundle_refuses_voice_tables_that_lag_behind_the_reviews(copied_store, odd_inputs, tmp_path):
+    deliveries.merge_delivery(copied_store, odd_inputs.review_updates, "later", RUN_DATE)
+    with pytest.raises(ValueError, match="run the voice stage first"):
+        exports.dashboard_bundle(copied_store, str(tmp_path / "out"))
+
+
 def test_voice_sections_read_back_as_their_tables(finished_store, tmp_path):
     edition = exports.voice_csv(finished_store, str(tmp_path))
     for table in VOICE_TABLES:
         assert_same_rows(edition.read(table.upper()), finished_store.read(table).replace("", None))
 
 
+def test_an_archive_is_compressed_and_only_a_missing_table_is_skipped(copied_store, tmp_path):
+    edition = exports.tables_csv(copied_store, str(tmp_path / "out"), ["pain_points", "absent"], gzip=True)
+    assert list(edition.sections) == ["pain_points"] and list(Path(edition.path).glob("*/part-*.csv.gz"))
+    assert_same_rows(edition.read("pain_points"), copied_store.read("pain_points"))
+
+    for damaged in Path(copied_store.root, "pain_points").glob("*/part-*"):
+        damaged.write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        exports.tables_csv(copied_store, str(tmp_path / "out"), ["pain_points"])
+
+
 def test_filters_reach_the_export_from_the_command_line(finished_store, odd, tmp_path, capsys):
     chosen = ["--rating", "5", "--source", "Web Shop"]
     cli.main(["export", "filtered", "--store", finished_store.root, "--output", str(tmp_path), *chosen])
