@@ -1 +1 @@
-"""Column expressions. All are built-in Spark expressions, so no row ever leaves the JVM."""
+"""Column expressions. ``valence`` and ``mentions`` are Arrow functions; all others are built-in expressions."""

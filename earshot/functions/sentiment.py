@@ -54,18 +54,18 @@ def emphasis(text: str) -> Column:
     )
 
 
-def scores() -> dict[str, Column]:
-    """The compound score, from -1 to 1, and the positive, negative and neutral shares.
-
-    They are computed from the fields of ``valence_sums`` and a column ``_emphasis``.
-    """
+def compound() -> Column:
+    """The overall score, from -1 to 1, out of the fields of ``valence_sums`` and a column ``_emphasis``."""
     stressed = "((_valence + signum(_valence) * _emphasis) / 1e9)"
-    compound = f"round({stressed} / sqrt({stressed} * {stressed} + {NORMALISATION}), 4)"
+    return F.expr(f"round({stressed} / sqrt({stressed} * {stressed} + {NORMALISATION}), 4)")
+
+
+def shares() -> dict[str, Column]:
+    """The positive, negative and neutral shares of a text, out of the same columns."""
     weights = {
         "sentiment_pos": "_positive + if(_positive > _negative, _emphasis, 0D)",
         "sentiment_neg": "_negative + if(_negative > _positive, _emphasis, 0D)",
         "sentiment_neu": "_neutral",
     }
     whole = f"greatest({' + '.join(weights.values())}, 1D)"
-    shares = {name: F.expr(f"floor(({part}) * 1e3 / {whole} + 0.5D) / 1e3") for name, part in weights.items()}
-    return {"sentiment_compound": F.expr(compound), **shares}
+    return {name: F.expr(f"floor(({part}) * 1e3 / {whole} + 0.5D) / 1e3") for name, part in weights.items()}

@@ -1,8 +1,8 @@
 """The valence of each opinion word in a text, by the rules of Hutto and Gilbert (ICWSM 2014).
 
-This is the one step that leaves the JVM. Every token needs a lexicon lookup and a view of its
-neighbours. Spark's array functions have no hashed lookup, and exploding the tokens for a join would
-shuffle every word, so the step runs as an Arrow function over whole batches, without a loop over rows.
+Every token needs a lexicon lookup and a view of its neighbours. Spark's array functions have no hashed
+lookup, and tokens exploded for a join would have to be shuffled back to their reviews, so the step runs
+as an Arrow function over whole batches, without a loop over rows.
 """
 
 from __future__ import annotations

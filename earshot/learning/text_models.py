@@ -28,7 +28,7 @@ SMOOTHING = 0.1
 TEMPERING = 0.6
 
 # A word, joined to the next if it denies it; an emoticon; or a single symbol such as an emoji.
-_TERM = r"[\p{L}'’]++(?:(?<=n't|n’t|not|never) \p{L}+)?|[:;]-?[()/]|\p{So}"
+_TERM = r"(\p{L}+(?:(?:['’]t|(?<=not)|(?<=never)) \p{L}+)?|[:;]-?[()/]|\p{So})[ .,]*"
 
 
 def star_chances(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -45,7 +45,7 @@ def star_chances(reviews: DataFrame, cutoff: date) -> DataFrame:
         return texts.selectExpr(*kept, *certain)
 
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-    terms = F.regexp_extract_all(F.lower("review_text"), F.lit(_TERM), 0)
+    terms = F.regexp_extract_all(F.lower("review_text"), F.lit(_TERM), 1)
     featured = hasher.transform(texts.withColumn("terms", terms))
     training = featured.where("trains").withColumn("label", F.array_position(F.lit(seen), F.col("stars")) - 1)
     model = NaiveBayes(smoothing=SMOOTHING).fit(training)

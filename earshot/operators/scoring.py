@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.functions import sentiment
+from earshot.functions.arrays import once
 from earshot.functions.labels import sentiment_label
 from earshot.functions.valence import Lexicon, Phrases, opinion_words, valence_sums
 
@@ -22,12 +23,12 @@ def score(
     With ``phrases``, such as ``SET_PHRASES``, idioms and other set phrases override their single words.
     """
     added = [name for name in schemas.SENTIMENT.names if name not in rows.columns]
-    # Behind a generator, the text is not scored a second time for a filter on the result.
+    # Behind generators, nothing is computed a second time for a filter on the result.
     sums = F.inline(F.array(valence_sums(text, lexicon, phrases)))
     return (
         rows.select("*", sums, sentiment.emphasis(text).alias("_emphasis"))
-        .withColumns(sentiment.scores())
-        .withColumn("sentiment_label", sentiment_label())
+        .withColumn("sentiment_compound", once(sentiment.compound()))
+        .withColumns({**sentiment.shares(), "sentiment_label": sentiment_label()})
         .selectExpr(*rows.columns, *added)
     )
 
