@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key has a large share of all rows."""
+"""Lookup joins that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ MAX_HOT_KEYS = 2_000
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to a ``lookup`` that has one or a few rows per key; ``how`` is left, inner, semi or anti.
 
     The lookup is measured first, so it should be stored or checkpointed. It is broadcast if it is small.
     Otherwise the rows of each hot key are spread over many tasks by their ``spread_by`` columns.

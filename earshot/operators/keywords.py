@@ -16,6 +16,9 @@ from earshot.operators.ordering import top
 from earshot.operators.tallies import added_up
 from earshot.sources.scratch import checkpoint
 
+# Sketches are merged in two steps, this many tasks' at a time, so that no task receives them all.
+SKETCHES_PER_MERGE = 512
+
 _COUNTS = ("frequency", "reviews", "units")
 _AS_WORD_AND_PAIR = "stack(2, 0, word, 1, word || ' ' || following) AS (is_bigram, keyword)"
 
@@ -89,10 +92,13 @@ def dominant_keywords(reviews: DataFrame, stop_words: Collection[str], error: fl
         occurrences(reviews, stop_words)
         .selectExpr(_AS_WORD_AND_PAIR)
         .where("keyword IS NOT NULL")
+        .withColumn("task_group", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .groupBy("is_bigram", "task_group")
+        .agg(F.expr(f"approx_top_k_accumulate(keyword, {tracked}) AS sketch"), F.count("*").alias("seen"))
         .groupBy("is_bigram")
         .agg(
-            F.expr(f"approx_top_k(keyword, {reported}, {tracked}) AS leaders"),
-            F.count("*").alias("total_occurrences"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS leaders"),
+            F.sum("seen").alias("total_occurrences"),
         )
         .select(F.inline("leaders").alias("keyword", "estimated_frequency"), "is_bigram", "total_occurrences")
         .where(F.col("estimated_frequency") >= 1.5 * error * F.col("total_occurrences"))

@@ -15,8 +15,9 @@ from earshot.functions.dates import month_label, month_number
 from earshot.functions.literals import looked_up, small_table
 from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent
+from earshot.operators.joins import join_lookup
 from earshot.operators.tallies import added_up, tally
-from earshot.sources.scratch import written
+from earshot.sources.scratch import checkpoint
 
 # A keyword with fewer mentions is not a theme.
 MIN_MENTIONS = 3
@@ -87,9 +88,7 @@ def frequent_theme_sets(
     FP-growth finds the sets. Their sentiment is then summed over the distinct combinations of keywords
     that reviews have, and a set is only tested against those that hold its rarest keyword.
     """
-    baskets = written(
-        reviews.select(keywords_in(keywords).alias("items"), "sentiment_compound", "sentiment_label")
-    )
+    baskets = checkpoint(reviews.select(keywords_in(keywords).alias("items"), "sentiment_compound", "sentiment_label"))
     total, plural = baskets.selectExpr("count(*)", "count_if(size(items) > 1)").first()
     needed = max(min_reviews, math.ceil(Fraction(str(min_share)) * total), 1)
     if plural < needed:
@@ -97,12 +96,11 @@ def frequent_theme_sets(
 
     baskets = baskets.where("size(items) > 1")
     found = FPGrowth(minSupport=(needed - 0.5) / plural).fit(baskets).freqItemsets.where("size(items) > 1")
-    # FP-growth lists the rarest item of a set first. Both sides are stored, so Spark knows whether the
-    # sets can be broadcast and otherwise splits the partitions of common keywords.
-    sets = written(found.selectExpr("sort_array(items) AS themes", "items[0] AS keyword"))
+    # FP-growth lists the rarest item of a set first.
+    sets = checkpoint(found.selectExpr("sort_array(items) AS themes", "items[0] AS keyword"))
     combinations = baskets.groupBy("items").agg(*tally()).withColumn("keyword", F.explode("items"))
     return (
-        combinations.join(sets, "keyword")
+        join_lookup(combinations, sets, ["keyword"], ["items"], "inner")
         .where("forall(themes, theme -> array_contains(items, theme))")
         .groupBy("themes")
         .agg(*added_up())

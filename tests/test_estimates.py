@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from earshot.operators import keywords
 from earshot.operators.attribution import attribute_with_spill
 from earshot.queries import intake, marketing, sentiment, voice
 from earshot.queries.common import cleaned
@@ -25,7 +26,8 @@ def test_load_counts(spark, tables):
         assert list(found[channel][1:]) == pytest.approx(distinct, rel=0.05, abs=0.5)
 
 
-def test_dominant_keywords(spark, tables):
+def test_dominant_keywords(spark, tables, monkeypatch):
+    monkeypatch.setattr(keywords, "SKETCHES_PER_MERGE", 2)
     data_dir, expected = tables
     found = voice.approx_top_keywords(spark, data_dir).collect()
     for is_bigram, column in enumerate(["tokens", "bigrams"]):
