@@ -46,6 +46,15 @@ def deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"applied": deliveries.take_in_delivery(store, updates, options.name, options.run_date, inputs)}
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Rewrite the tables that deliveries or streams have changed, which makes them cheaper to read."""
+    store = Store(spark, options.store)
+    scattered = [name for name in store.tables() if len(store.folders(name)) > 1]
+    for name in scattered:
+        store.compact(name)
+    return {"compacted": scattered}
+
+
 def validate(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Split raw reviews into accepted and quarantined rows, and count the violations."""
     inputs = Inputs(spark, options.input)
@@ -133,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", help="identifies the delivery, so that it is applied only once")
     sub.add_argument("--table", default="review_updates", help="the input table that holds it")
 
+    add(compact, "store")
     add(validate, "input", "store")
     add(ingest, "input", "store")
 

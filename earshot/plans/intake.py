@@ -6,11 +6,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.concurrency import concurrently
+from earshot.functions.dates import utc_day_number
 from earshot.operators.feed import parse_messages, rejected_messages
+from earshot.operators.joins import within_span
 from earshot.operators.quality import violation_counts, with_violations
 from earshot.sources.scratch import checkpoint
 from earshot.sources.store import Store
@@ -52,27 +53,25 @@ def new_messages(store: Store, feed: DataFrame) -> DataFrame:
 
     All of them are entered in ``seen_messages``, and those that break the schema in ``rejected_messages``.
     """
-    parsed = checkpoint(parse_messages(unseen(store, "seen_messages", feed, ["message_id"], "received_at")))
+    dated = feed.withColumn("day", utc_day_number("received_at"))
+    parsed = checkpoint(parse_messages(unseen(store, "seen_messages", dated, ["message_id"])))
     concurrently(
         store.spark,
         [
-            lambda: store.append("seen_messages", parsed.select("message_id", "received_at")),
+            lambda: store.append("seen_messages", parsed.select("message_id", "day")),
             lambda: store.append("rejected_messages", rejected_messages(parsed)),
         ],
     )
     return parsed
 
 
-def unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+def unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key`` that is in ``rows`` but not in ``table``.
 
-    Copies of a row share its ``time``, so only the part of the table within the rows' time span is read.
+    Copies of a row share its ``day`` number, so only the days that the rows span are read from the table.
     """
     distinct = rows.dropDuplicates(list(key))
     if not store.has(table):
         return distinct
-    earliest, latest = rows.select(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    span = [F.lit(bound).cast(rows.schema[time].dataType) for bound in (earliest, latest)]
-    margin = F.expr("INTERVAL 1 DAY")
-    seen = store.read(table).where(F.col(time).between(span[0] - margin, span[1] + margin))
+    seen = within_span(store.read(table), rows, "day")
     return distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in key], "anti")

@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from earshot.operators.joins import having_keys, within_span
 from earshot.operators.tallies import MEASURES, added_up
 from earshot.sources.store import Store
 
@@ -15,11 +16,15 @@ from earshot.sources.store import Store
 def accumulated(
     store: Store, table: str, change: DataFrame, key: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The stored totals plus ``change``, for just the keys in ``change``, which is read twice."""
+    """The stored totals plus ``change``, for just the keys in ``change``, which is read several times.
+
+    If the key has a ``day`` number, only those days are read.
+    """
     change = change.select(*key, *measures)
     if not store.has(table):
         return change
-    earlier = store.read(table).join(change, list(key), "semi").select(*key, *measures)
+    stored = within_span(store.read(table), change, "day") if "day" in key else store.read(table)
+    earlier = having_keys(stored, change, key).select(*key, *measures)
     return earlier.unionByName(change).groupBy(*key).agg(*added_up(measures))
 
 
@@ -39,4 +44,4 @@ def is_current(store: Store, result: str, words: Collection[str] = ()) -> bool:
 
 
 def _basis(store: Store, words: Collection[str]) -> str:
-    return hashlib.sha256(json.dumps([store.folders("cleaned_reviews"), sorted(words)]).encode()).hexdigest()
+    return hashlib.sha256(json.dumps([store.revision("cleaned_reviews"), sorted(words)]).encode()).hexdigest()

@@ -36,6 +36,7 @@ class _Table:
 
     schema: dict[str, Any]
     rows: list[str]
+    revision: str
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -84,10 +85,14 @@ class Store:
         return name in self._manifest().tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders, relative to the root, that hold a table now. Every write changes this list."""
+        """The folders, relative to the root, that hold a table now."""
         table = self._manifest().table(name)
         return table.rows + table.changes
 
+    def revision(self, name: str) -> str:
+        """A token that changes with every write, append and merge, but not with compaction."""
+        return self._manifest().table(name).revision
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later writes do not affect the returned frame."""
         return self._current_rows(self._manifest().table(name))
@@ -100,7 +105,8 @@ class Store:
     def write(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table."""
         with self.transaction():
-            self._draft.tables[name] = _Table(rows.schema.jsonValue(), [self._save(name, rows)])
+            folder = self._save(name, rows)
+            self._draft.tables[name] = _Table(rows.schema.jsonValue(), [folder], revision=folder)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never merged into, creating it if need be."""
@@ -111,7 +117,8 @@ class Store:
             table = self._draft.table(name)
             if table.key:
                 raise ValueError(f"{name} is kept by key; merge into it instead")
-            table.rows.append(self._save(name, rows))
+            table.revision = self._save(name, rows)
+            table.rows.append(table.revision)
             if len(table.rows) >= MAX_FOLDERS:
                 start = self._worth_combining(table.rows)
                 table.rows[start:] = [self._save(name, self._scan(table, table.rows[start:]))]
@@ -133,7 +140,8 @@ class Store:
             changes = rows.withColumn("_gone", F.lit(False))
             if gone is not None:
                 changes = changes.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-            table.changes.append(self._save(name, changes.withColumn("_merge", F.lit(len(table.changes)))))
+            table.revision = self._save(name, changes.withColumn("_merge", F.lit(len(table.changes))))
+            table.changes.append(table.revision)
             table.schema, table.key = rows.schema.jsonValue(), list(key)
             if len(table.changes) >= MAX_FOLDERS:
                 self._combine_changes(name, table)
@@ -141,7 +149,8 @@ class Store:
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder, which makes it cheaper to read."""
         with self.transaction():
-            self.write(name, self.read(name))
+            table = self._draft.table(name)
+            table.rows, table.changes = [self._save(name, self._current_rows(table))], []
 
     def clear(self) -> None:
         """Start again without tables or notes."""

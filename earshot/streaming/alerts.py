@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.concurrency import concurrently
+from earshot.functions.dates import utc_day_number
 from earshot.functions.numbers import mean_score, score_units
 from earshot.functions.valence import Lexicon
 from earshot.operators.pains import recommended_action, reported_pains, severity
@@ -39,14 +40,15 @@ def fold_pain_alerts(
         .withColumn("window_start", F.window("received_at", window, slide)["start"])
         .groupBy(*key)
         .agg(*tally())
+        .withColumn("day", utc_day_number("window_start"))
     )
-    totals = accumulated(store, "pain_windows", change, key)
+    totals = checkpoint(accumulated(store, "pain_windows", change, ["day", *key]))
     alerts = totals.where(F.col("reviews") >= min_reports).select(
         *key, F.col("reviews").alias("frequency"), severity(), recommended_action(actions)
     )
     concurrently(
         store.spark,
-        [lambda: store.merge("pain_windows", totals, key), lambda: store.merge("pain_alerts", alerts, key)],
+        [lambda: store.merge("pain_windows", totals, ["day", *key]), lambda: store.merge("pain_alerts", alerts, key)],
     )
 
 
@@ -73,13 +75,9 @@ def fold_negative_bursts(
     )
     nearby = slots.limit(0)
     if store.has("negative_runs"):
-        reach = slots.groupBy(F.col("product_name").alias("product")).agg(
-            (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
-        )
-        within_reach = F.expr("product_name = product AND last_at >= since AND first_at <= until")
-        nearby = checkpoint(store.read("negative_runs").join(reach, within_reach, "semi"))
+        nearby = checkpoint(_within_reach(store.read("negative_runs"), slots, gap))
 
-    runs = checkpoint(_joined_runs(slots.unionByName(nearby), gap))
+    runs = checkpoint(_joined_runs(slots.unionByName(nearby), gap).withColumn("last_day", utc_day_number("last_at")))
     superseded = nearby.select(*key).subtract(runs.select(*key))
     bursts = runs.where(F.col("messages") >= min_messages).select(
         *key, "last_at", "messages", mean_score(count="messages").alias("avg_sentiment")
@@ -93,6 +91,16 @@ def fold_negative_bursts(
     )
 
 
+def _within_reach(runs: DataFrame, slots: DataFrame, gap: Column) -> DataFrame:
+    """The stored runs that new slots could extend. Runs that ended on earlier days are not even read."""
+    reach = slots.groupBy(F.col("product_name").alias("product")).agg(
+        (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
+    )
+    recent = runs.where(F.col("last_day") >= F.lit(reach.agg(F.min(utc_day_number("since"))).first()[0]))
+    overlapping = F.expr("product_name = product AND last_at >= since AND first_at <= until")
+    return recent.join(reach, overlapping, "semi").drop("last_day")
+
+
 def _joined_runs(runs: DataFrame, gap: Column) -> DataFrame:
     """Join each product's runs that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("product_name").orderBy("first_at", "last_at")

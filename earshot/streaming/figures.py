@@ -54,7 +54,8 @@ def fold_campaign_figures(store: Store, batch: DataFrame, lexicon: Lexicon, camp
 def fold_funnel_rates(store: Store, batch: DataFrame) -> None:
     """Keep weekly click-through and conversion rates in ``weekly_funnel``. Equal events count once."""
     usable = batch.where(F.isnotnull("ts") & F.col("event_type").isin(*FUNNEL_STEPS))
-    events = checkpoint(unseen(store, "funnel_events", usable, batch.columns, "ts"))
+    dated = usable.withColumn("day", F.unix_date(F.col("ts").cast("date")))
+    events = checkpoint(unseen(store, "funnel_events", dated, dated.columns))
     store.append("funnel_events", events)
 
     key = ["week_start"]

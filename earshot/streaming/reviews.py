@@ -12,6 +12,7 @@ from earshot.concurrency import concurrently
 from earshot.functions.valence import Lexicon
 from earshot.operators.cleaning import first_copies, has_text, repaired
 from earshot.operators.feed import scored_messages
+from earshot.operators.joins import having_keys
 from earshot.operators.scoring import score
 from earshot.plans.intake import new_messages
 from earshot.sources.scratch import checkpoint
@@ -41,7 +42,7 @@ def fold_raw_reviews(store: Store, batch: DataFrame, lexicon: Lexicon, run_date:
     """
     leading = first_copies(batch)
     if store.has("first_ids"):
-        known = store.read("first_ids").selectExpr("review_id AS known_review", "id AS known_id")
+        known = having_keys(store.read("first_ids"), batch, ["review_id"]).toDF("known_review", "known_id")
         leading = leading.join(known, F.expr("review_id <=> known_review AND known_id <= id"), "anti")
     leading = checkpoint(leading)
     kept = score(repaired(leading, run_date).select(*schemas.KEPT_REVIEWS.names), lexicon)
@@ -75,7 +76,7 @@ def fold_latest_versions(store: Store, batch: DataFrame, lexicon: Lexicon) -> tu
     earlier = arrived.limit(0)
     if store.has("latest_reviews"):
         arrived = checkpoint(_latest(arrived))
-        earlier = checkpoint(store.read("latest_reviews").join(arrived, "review_id", "semi"))
+        earlier = checkpoint(having_keys(store.read("latest_reviews"), arrived, ["review_id"]))
     current = checkpoint(_latest(arrived.unionByName(earlier)))
     store.merge("latest_reviews", current, ["review_id"])
     return current, earlier

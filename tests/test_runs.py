@@ -150,6 +150,13 @@ def test_accepted_and_quarantined_rows_make_up_the_input(store, odd_inputs, odd)
     assert len(counts) == 7 and all(counts.values())
 
 
+def test_looking_for_redeliveries_reads_only_the_days_of_the_batch(store, odd_inputs, capsys):
+    intake.ingest_feed(store, odd_inputs.review_feed)
+    batch = odd_inputs.review_feed.withColumn("day", F.lit(7))
+    intake.unseen(store, "seen_messages", batch, ["message_id"]).explain("formatted")
+    assert "GreaterThanOrEqual(day,7), LessThanOrEqual(day,7)" in capsys.readouterr().out
+
+
 def test_ingesting_again_adds_no_message_twice(store, odd_inputs, odd):
     feed = odd_inputs.review_feed
     intake.ingest_feed(store, feed.where("message_id < 200"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from earshot import schemas
+from earshot import cli, schemas
 from earshot.schemas import SchemaError
 from earshot.sources import inputs as inputs_module
 from earshot.sources import store as store_module
@@ -44,6 +44,16 @@ def test_merges_replace_insert_and_delete_across_compactions(spark, store, monke
     assert first.count() == 3
 
 
+def test_compaction_keeps_the_revision(spark, store):
+    store.write("t", pairs(spark, a=1))
+    written = store.revision("t")
+    store.merge("t", pairs(spark, a=2), ["k"])
+    merged = store.revision("t")
+    cli.main(["compact", "--store", store.root])
+    assert written != merged == store.revision("t")
+    assert len(store.folders("t")) == 1 and contents(store) == [("a", 2)]
+
+
 def test_small_writes_are_combined_without_rewriting_a_large_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     large = spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v")
