@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.functions.valence import DENIAL, PLAIN, Phrases
+from earshot.functions.valence import DENIAL, PLAIN, Lexicon, Phrases
 
 # The published constants of the method.
 BOOST = 0.293
@@ -13,6 +13,19 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 NORMALISATION = 15
 
+# Common English modifiers, for a lexicon that lists only opinion words.
+STRENGTHENERS = """absolutely amazingly awfully completely considerably decidedly deeply enormously entirely especially
+    exceptionally extremely fully greatly highly hugely incredibly intensely more most particularly purely quite really
+    remarkably so substantially thoroughly totally tremendously unbelievably unusually utterly very"""
+DAMPENERS = "almost barely hardly kinda less little marginally occasionally partly scarcely slightly somewhat sorta"
+NEGATIONS = """aint arent cannot cant couldnt despite didnt doesnt dont hadnt hasnt havent isnt neither never none nope
+    nor not nothing nowhere rarely seldom shouldnt wasnt werent without wont wouldnt"""
+MODIFIERS: Lexicon = {
+    **dict.fromkeys(STRENGTHENERS.split(), ("booster", BOOST)),
+    **dict.fromkeys(DAMPENERS.split(), ("booster", -BOOST)),
+    **dict.fromkeys(NEGATIONS.split(), DENIAL),
+}
+
 # The method's set phrases, each with the entries that replace those of its tokens.
 SET_PHRASES: Phrases = {
     # Idioms, whose meaning is not that of their words.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.sentiment import MODIFIERS
 from earshot.schemas import SchemaError, check_schema
 from earshot.sources.files import Folder
 from earshot.sources.formats import CSV
@@ -61,9 +62,17 @@ class Inputs:
 
     @cached_property
     def lexicon(self) -> dict[str, tuple[str, float]]:
-        """Token to its kind and weight."""
-        rows = self._word_list("lexicon", schemas.LEXICON)
-        return {token: (kind, weight) for token, kind, weight in rows}
+        """Token to its kind and weight.
+
+        A ``lexicon.txt`` in the form in which lexicons are usually published, a token and its valence per
+        line with tabs between, takes the place of the table and is given the common English modifiers.
+        """
+        if self._folder.exists("lexicon.txt"):
+            reader = self.spark.read.schema("token string, weight double").options(sep="\t", quote="")
+            lines = reader.csv(self._folder.child("lexicon.txt"))
+            words = {token.lower(): ("word", weight) for token, weight in _collected("lexicon", lines)}
+            return {**words, **MODIFIERS}
+        return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon", schemas.LEXICON)}
 
     @cached_property
     def theme_keywords(self) -> dict[str, str]:
@@ -107,12 +116,16 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(self._folder.child(f"{name}.parquet"))
 
     def _word_list(self, name: str, schema: StructType) -> list[Row]:
-        rows = self._read(name, schema).take(MAX_WORD_LIST_ROWS + 1)
-        if len(rows) > MAX_WORD_LIST_ROWS:
-            raise SchemaError(f"{name}: a word list may hold at most {MAX_WORD_LIST_ROWS} rows")
-        if any(None in tuple(row) for row in rows):
-            raise SchemaError(f"{name}: every row needs a value in {', '.join(schema.names)}")
-        return sorted(rows)
+        return _collected(name, self._read(name, schema))
+
+
+def _collected(name: str, word_list: DataFrame) -> list[Row]:
+    rows = word_list.take(MAX_WORD_LIST_ROWS + 1)
+    if len(rows) > MAX_WORD_LIST_ROWS:
+        raise SchemaError(f"{name}: a word list may hold at most {MAX_WORD_LIST_ROWS} rows")
+    if any(None in tuple(row) for row in rows):
+        raise SchemaError(f"{name}: every row needs a value in {', '.join(word_list.columns)}")
+    return sorted(rows)
 
 
 def check_key(table: str, frame: DataFrame, key: str) -> None:

@@ -1,15 +1,17 @@
 """Each scoring rule on a text that isolates it, with the valence worked out by hand."""
 
 import math
+import random
 
 import pytest
 
 from earshot.functions.labels import segment, sentiment_label
 from earshot.functions.sentiment import SET_PHRASES
 from earshot.operators.scoring import score, token_valences
-from earshot.queries.sentiment import score_reviews_idioms
+from earshot.queries import sentiment
+from tests import odd_tables
 from tests.odd_tables import LEXICON
-from tests.support import by_key
+from tests.support import Expected, assert_same_rows, by_key
 
 GOOD, BAD = 1.9, -1.9
 
@@ -87,6 +89,24 @@ def test_scores(spark):
     assert {row[0]: tuple(row[1:]) for row in score(texts, LEXICON).collect()} == expected
 
 
+def test_random_texts_score_as_the_statement_says(spark, tmp_path):
+    dice = random.Random(11)
+    pieces = [*LEXICON, "but", "isn't", "n't", "xx", "a", "É", "42", "...", "ß", "😀"]
+    marks = ["", "", "", "", "!", "?", ",", '"', "-", "(", "…"]
+    spaces = [" "] * 8 + ["", "\n", "\t ", "\u00a0", "\u2003", "\u0085", "\u200b"]
+
+    def piece():
+        case = dice.choice([str.lower, str.lower, str.upper, str.title])
+        return dice.choice(marks) + case(dice.choice(pieces)) + dice.choice(marks) + dice.choice(spaces)
+
+    texts = ["".join(piece() for _ in range(dice.randrange(1, 10))) for _ in range(20_000)]
+    raw = [{"id": number, "review_id": str(number), "review_text": text} for number, text in enumerate(texts)]
+    data_dir = odd_tables.write(tmp_path, {**odd_tables.build(), "raw_reviews": raw})
+    expected = Expected(data_dir)
+    assert_same_rows(sentiment.token_valences(spark, data_dir), expected.rows("token_valences"))
+    assert_same_rows(sentiment.score_reviews(spark, data_dir), expected.rows("score_reviews"))
+
+
 def test_thresholds_include_their_edges(spark):
     rows = [(0.05, 4), (0.0499, 5), (-0.05, 5), (-0.0499, 3), (0.9, 2), (None, 3)]
     frame = spark.createDataFrame(rows, "sentiment_compound double, rating int")
@@ -101,7 +121,7 @@ def test_thresholds_include_their_edges(spark):
 
 
 def test_set_phrases_change_only_reviews_that_hold_one(spark, sample_dir, sample):
-    result = score_reviews_idioms(spark, sample_dir).checkpoint()
+    result = sentiment.score_reviews_idioms(spark, sample_dir).checkpoint()
     plain = {row["id"]: row["sentiment_compound"] for row in sample.rows("score_reviews")}
     assert by_key(result, "id", "word_compound") == plain
     changed = [row.review_text.lower() for row in result.where("word_compound != sentiment_compound").collect()]

@@ -104,3 +104,10 @@ def test_word_lists_can_be_csv_and_are_checked(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(inputs_module, "MAX_WORD_LIST_ROWS", 1)
     with pytest.raises(SchemaError, match="at most 1 rows"):
         assert Inputs(spark, str(tmp_path)).lexicon
+
+
+def test_a_published_lexicon_gets_the_common_modifiers(spark, tmp_path):
+    (tmp_path / "lexicon.txt").write_text('good\t1.9\t0.9\t[2, 1, 3]\n:D\t2.3\n"-"\t-0.5\n')
+    lexicon = Inputs(spark, str(tmp_path)).lexicon
+    assert [lexicon[token] for token in ("good", ":d", '"-"')] == [("word", 1.9), ("word", 2.3), ("word", -0.5)]
+    assert [lexicon[token][0] for token in ("very", "not")] == ["booster", "negation"]
