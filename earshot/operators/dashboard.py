@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import fields
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import SEASONS, month_label, month_number, season
 from earshot.functions.labels import LABELS, band
 from earshot.functions.numbers import mean_score, percent
@@ -83,12 +85,20 @@ def chart_series(reviews: DataFrame) -> DataFrame:
 def facet_cube(reviews: DataFrame) -> DataFrame:
     """The figures for every combination of the five filters, null standing for any value.
 
-    Reviews are tallied at the finest grain first, so it is tallies that the cube multiplies by 32.
+    Reviews are tallied per product and over all products first. Only those tallies are multiplied by
+    the 16 subsets of the other filters.
     """
     facets = [field.name for field in fields(Filters)]
-    finest = with_season(reviews).groupBy(*facets).agg(*tally())
+    others = [name for name in facets if name != "product_name"]
+    subsets = [["product_name", *chosen] for size in range(len(facets)) for chosen in combinations(others, size)]
+    finest = (
+        with_season(reviews)
+        .withColumn("product_name", each_and_null(F.array("product_name")))
+        .groupBy(*facets)
+        .agg(*tally())
+    )
     return (
-        finest.cube(*facets)
+        finest.groupingSets(subsets, *facets)
         .agg(*added_up())
         .select(
             *facets,

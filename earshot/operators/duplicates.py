@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.concurrency import concurrently
 from earshot.operators.joins import join_lookup
 from earshot.sources.scratch import checkpoint, loop_checkpoint
 
@@ -39,15 +41,10 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     rows = checkpoint(
         raw.select("id", F.expr("nullif(review_id, '') AS code"), F.when(complete, content_digest()).alias("content"))
     )
+    keys = ("code", "content")
     tied = rows
-    for key in ("code", "content"):
-        shared = (
-            rows.where(F.isnotnull(key))
-            .groupBy(key)
-            .agg(F.min("id").alias(f"first_by_{key}"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        tied = join_lookup(tied, checkpoint(shared.drop("copies")), [key], spread_by=["id"])
+    for key, firsts in zip(keys, concurrently(raw.sparkSession, [partial(_first_ids, rows, key) for key in keys])):
+        tied = join_lookup(tied, firsts, [key], spread_by=["id"])
     tied = checkpoint(
         tied.selectExpr(
             "id",
@@ -63,6 +60,12 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     return sized.selectExpr("id", "group_id", "coalesce(count, 1) AS group_size")
 
 
+def _first_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The lowest id of each value of ``key`` that several rows share."""
+    groups = rows.where(F.isnotnull(key)).groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    return checkpoint(groups.where("copies > 1").selectExpr(key, f"first AS first_by_{key}"))
+
+
 def lowest_connected(links: DataFrame) -> DataFrame:
     """Connected components of links from a ``node`` to a lower ``parent``.
 

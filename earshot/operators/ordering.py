@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# A group is cut if it holds more than its share of this many tasks, or more than this many rows.
+# A group is cut if it outweighs an average shuffle partition, of at least this many, or exceeds this size.
 MIN_PARALLELISM = 8
 MAX_UNCUT_ROWS = 1_000_000
 
+# Slices grow with the data, so the sample and the cut points stay bounded.
 MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32

@@ -130,6 +130,6 @@ def _collected(name: str, word_list: DataFrame) -> list[Row]:
 
 def check_key(table: str, frame: DataFrame, key: str) -> None:
     """Fail if ``key`` is null in any row or has the same value in two."""
-    offender = frame.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    offender = frame.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).orderBy(key).first()
     if offender is not None:
         raise SchemaError(f"{table}: {key} must be unique and never null, but {offender[key]!r} is not")

@@ -1,11 +1,12 @@
 """Cleaning and campaign metrics on rows small enough to follow by eye."""
 
+import random
 from datetime import date
 
 from earshot import schemas
 from earshot.operators.campaigns import campaign_metrics
 from earshot.operators.cleaning import clean_reviews
-from earshot.operators.duplicates import duplicate_groups
+from earshot.operators.duplicates import duplicate_groups, lowest_connected
 from earshot.operators.quality import cleaning_report
 from tests.support import frame_of
 
@@ -75,6 +76,23 @@ def test_volume_change_skips_idle_campaigns_but_not_unknown_ones(spark):
     ]
 
 
+def test_components_of_a_random_graph_equal_those_of_union_find(spark):
+    dice = random.Random(4)
+    links = [tuple(sorted(dice.sample(range(3000), 2), reverse=True)) for _ in range(1800)]
+    parents = list(range(3000))
+
+    def root(node):
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for ends in links:
+        lower, higher = sorted(map(root, ends))
+        parents[higher] = lower
+    found = lowest_connected(spark.createDataFrame(links, "node long, parent long")).collect()
+    assert sorted(map(tuple, found)) == [(node, root(node)) for node in range(3000) if root(node) != node]
+
+
 def test_long_chains_of_reposts_form_one_group(spark):
     def chain(name, ids):
         return [(id_, f"{name}{n // 2}", "Ann", "A", f"{name} text {(n + 1) // 2}") for n, id_ in enumerate(ids)]

@@ -1,7 +1,9 @@
 """Sketches and random draws stay within their stated error of the exact answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -26,19 +28,33 @@ def test_load_counts(spark, tables):
         assert list(found[channel][1:]) == pytest.approx(distinct, rel=0.05, abs=0.5)
 
 
-def test_dominant_keywords(spark, tables, monkeypatch):
-    monkeypatch.setattr(keywords, "SKETCHES_PER_MERGE", 2)
-    data_dir, expected = tables
-    found = voice.approx_top_keywords(spark, data_dir).collect()
-    for is_bigram, column in enumerate(["tokens", "bigrams"]):
-        exact = Counter(term for row in expected.rows("review_tokens") for term in row[column])
+def assert_dominant(found, words: Counter, pairs: Counter) -> None:
+    for is_bigram, exact in enumerate([words, pairs]):
         total, reported = exact.total(), [row for row in found if row.is_bigram == is_bigram]
-        assert {row.keyword for row in reported} >= {term for term in exact if exact[term] > 0.002 * total}
+        assert {row.keyword for row in reported} >= {term for term in exact if exact[term] > 0.002 * total} > set()
         for row in reported:
             assert row.total_occurrences == total and exact[row.keyword] >= 0.001 * total
             assert abs(row.estimated_frequency - exact[row.keyword]) <= 0.001 * total
 
 
+def test_dominant_keywords(spark, tables):
+    data_dir, expected = tables
+    reviews = expected.rows("review_tokens")
+    words, pairs = (Counter(term for row in reviews for term in row[column]) for column in ("tokens", "bigrams"))
+    assert_dominant(voice.approx_top_keywords(spark, data_dir).collect(), words, pairs)
+
+
+def test_dominant_keywords_of_a_vocabulary_far_larger_than_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "SKETCHES_PER_MERGE", 2)
+    dice = random.Random(6)
+    vocabulary = ["".join(dice.choices("bcdfghjklm", k=8)) for _ in range(200_000)]
+    stream = dice.choices(vocabulary, [1 / rank for rank in range(1, 200_001)], k=600_000)
+    texts = [stream[at : at + 100] for at in range(0, len(stream), 100)]
+    reviews = spark.createDataFrame([(" ".join(text),) for text in texts], "review_text string").repartition(6)
+    pairs = Counter(" ".join(pair) for text in texts for pair in pairwise(text))
+    assert_dominant(keywords.dominant_keywords(reviews, ()).collect(), Counter(stream), pairs)
+
+
 def test_sentiment_quantiles(spark, tables):
     data_dir, expected = tables
     scores = defaultdict(list)
