@@ -163,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_filters(sub)
 
     sub = add(query, "input")
-    sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "queries:\n" + "\n".join(f"  {name:28}{function.__doc__}" for name, function in all_queries().items())
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     sub.add_argument("--output", help="a new folder for the result")
     return parser

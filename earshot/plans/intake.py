@@ -41,6 +41,7 @@ def ingest_feed(store: Store, feed: DataFrame) -> None:
     ``feed_reviews`` has the columns of raw reviews, with the message id as ``id``, and ``received_at``.
     """
     with store.transaction():
+        claim(store, "feed_reviews")
         parsed = new_messages(store, feed)
         accepted = parsed.where("status = 'ok'").selectExpr(
             "message_id AS id", *schemas.REVIEW_MESSAGE.names, "received_at"
@@ -48,6 +49,15 @@ def ingest_feed(store: Store, feed: DataFrame) -> None:
         store.append("feed_reviews", accepted)
 
 
+def claim(store: Store, job: str) -> None:
+    """Reserve a store's record of seen rows for one job. A second job would skip all that the first has seen."""
+    owner = store.note("fed_by")
+    if owner is None:
+        store.record("fed_by", job)
+    elif owner != job:
+        raise ValueError(f"the store at {store.root} is fed by {owner}; give {job} a store of its own")
+
+
 def new_messages(store: Store, feed: DataFrame) -> DataFrame:
     """The messages that the store has not seen, parsed. Call this inside the transaction that uses them.
 

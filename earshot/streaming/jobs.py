@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot import schemas
+from earshot.plans.intake import claim
 from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
 from earshot.streaming import alerts, figures, reviews
@@ -58,4 +59,5 @@ def start_job(
             fold = figures.fold_funnel_rates
         case _:
             raise ValueError(f"unknown streaming job {job!r}; choose from {JOBS}")
+    claim(store, job)
     return start(inputs.stream(table, schema, files_per_batch), store, fold, interval)
