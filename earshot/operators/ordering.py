@@ -41,10 +41,18 @@ def top(rows: DataFrame, count: int, order: Order, within: Sequence[str] = ()) -
 
 
 def numbered(
-    rows: DataFrame, name: str, order: Order, within: Sequence[str] = (), like: DataFrame | None = None
+    rows: DataFrame,
+    name: str,
+    order: Order,
+    within: Sequence[str] = (),
+    like: DataFrame | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1. ``like`` is a cheaper frame with about the same keys, to sample."""
-    sliced = _sliced(rows, order, within, rows if like is None else like)
+    """Number each group's rows from 1.
+
+    ``like`` is a cheaper frame with about the same keys, to sample. ``slice_rows`` replaces ``MIN_SLICE_ROWS``.
+    """
+    sliced = _sliced(rows, order, within, rows if like is None else like, slice_rows)
     if sliced is None:
         return rows.withColumn(name, F.row_number().over(_window(order, within)).cast("long"))
     return (
@@ -83,11 +91,13 @@ def _key(parts: Order) -> Column:
     return F.struct(*[column.alias(f"k{i}") for i, column in enumerate(columns)])
 
 
-def _sliced(rows: DataFrame, order: Order, within: Sequence[str], like: DataFrame) -> DataFrame | None:
+def _sliced(
+    rows: DataFrame, order: Order, within: Sequence[str], like: DataFrame, slice_rows: int | None = None
+) -> DataFrame | None:
     """Add ``_slice``, the number of cut points up to the row; None if no group is large enough to cut."""
     key = _key([*within, *order])
     keys = like.select(*within, key.alias("_key"))
-    cuts = _cut_points(keys, within)
+    cuts = _cut_points(keys, within, slice_rows or MIN_SLICE_ROWS)
     if not cuts:
         return None
 
@@ -101,10 +111,10 @@ def _sliced(rows: DataFrame, order: Order, within: Sequence[str], like: DataFram
     return rows.drop("_key")
 
 
-def _cut_points(keys: DataFrame, within: Sequence[str]) -> list[dict]:
+def _cut_points(keys: DataFrame, within: Sequence[str], min_slice_rows: int) -> list[dict]:
     """About ``MAX_SLICES`` keys at most, in order, from the groups that would outweigh a shuffle partition."""
     total = keys.count()
-    slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES)
+    slice_rows = max(min_slice_rows, total // MAX_SLICES)
     if total <= slice_rows:
         return []
 
