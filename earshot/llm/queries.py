@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, packing, pii, secret_scan
+from earshot.llm import decontamination, jaccard, packing, pii, quality, secret_scan, sharding, toxicity
 from earshot.llm.spans import span_report
 
 
@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_components(docs, shingle_words=4, min_percent=85).drop("n_rows")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -30,6 +36,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal row counts, clustered by language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    sharded = sharding.hilbert_shards(described, 8, ["lang", "source", "size"], tie_breakers=["text_crc32", "doc_id"])
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies among unpadded sequences of at most 1,024 tokens."""
     pieces = packing.decompose(read_table(spark, data_dir, "documents"), max_length=1024, end_id=0)
@@ -42,7 +60,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(found, [recogniser.kind for recogniser in pii.CORE_RECOGNISERS])
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
+    report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"), report=report)
+    too_short, repetitive = (rule.rejects({name: F.col(name) for name in report}) for rule in quality.BASE_RULES)
+    return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
+
+
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passwords, access keys and tokens in each document."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     return span_report(found, [rule.kind for rule in secret_scan.CORE_RULES])
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~toxicity.is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the labelled examples that say so. Held-out labels are not used."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "evidence")

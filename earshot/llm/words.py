@@ -42,16 +42,16 @@ class Words:
         self._bytes = data.tobytes().translate(folding) + b" " * 8
         self._edges = np.flatnonzero(np.diff(np.frombuffer(self._bytes, np.uint8) != _SPACE, prepend=False))
         self._starts = self._edges[::2].copy()
-        self.lengths = self._edges[1::2] - self._starts
+        self._lengths = self._edges[1::2] - self._starts
+        self._eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
         self.offsets = np.searchsorted(self._starts, bounds)
         self.counts = np.diff(self.offsets)
         self.text = owners_of(self.counts)
         self.left = self.offsets[1:][self.text] - np.arange(len(self.text))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first ``max_bytes``, read eight bytes at a time."""
-        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, read eight bytes at a time."""
+        eights, lengths = self._eights, self._lengths
         sums = mixed(eights[self._starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _GOLDEN
 
         long = np.flatnonzero(lengths > 8)
@@ -62,6 +62,11 @@ class Words:
             sums[long] += np.add.reduceat(mixed(mixed(parts) + skip.view(np.uint64)), offsets_of(further)[:-1])
         return sums
 
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words that have ``size`` bytes, at most eight, and a hash of those bytes."""
+        positions = np.flatnonzero(self._lengths >= size)
+        return positions, mixed(self._eights[self._starts[positions]] & _LOW_BYTES[size])
+
     def grams(self, size: int) -> np.ndarray:
         """At each word, a signed hash of the ``size`` words from there, or of as many as its text has left."""
         hashes = self.hashes()
