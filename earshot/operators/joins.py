@@ -17,14 +17,20 @@ MAX_HOT_KEYS = 2_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one or a few rows per key; ``how`` is left, inner, semi or anti.
 
     The lookup is measured first, so it should be stored or checkpointed. It is broadcast if it is small.
     Otherwise the rows of each hot key are spread over many tasks by their ``spread_by`` columns.
+    ``small`` saves the measuring: it is what ``fits_broadcast`` said of the table that the lookup is part of.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
     salting = Salting(rows, on)
     return salting.spread(rows, spread_by).join(salting.copy(lookup), salting.key, how).drop("_salt")
