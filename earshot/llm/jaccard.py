@@ -19,16 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.concurrency import concurrently
 from earshot.llm.columns import id_and_text, restored, set_aside
-from earshot.llm.token_groups import probe_groups, shingled, similar
+from earshot.llm.token_groups import contracted, probe_groups, shingled, similar
 from earshot.operators.duplicates import lowest_connected
-from earshot.operators.joins import join_lookup
+from earshot.operators.joins import fits_broadcast, join_lookup
 from earshot.sources.scratch import written
 
 # A group weighs about this many tokens, each member counting a few more so that small sets cannot crowd it.
 GROUP_WEIGHT = 1 << 17
 MEMBER_WEIGHT = 128
 
+LINKS_PER_TASK = 1_000_000
+
 # The tiers of a family. The core links with the hub. The fringe has so many tokens of its own that it can link
 # only with smaller sets, and so never with another fringe. The rim is the rest.
 CORE, RIM, FRINGE = range(3)
@@ -54,13 +57,14 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, min_percent:
         .agg(F.max(F.struct("n", "high", "low")).alias("set"), F.count("*").alias("n_rows"))
         .select("doc_id", "set.*", "n_rows")
     )
-    sets = written(
-        documents.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "high", "low").agg(F.min("doc_id").alias("node"))
-    )
-    candidates = _by_rarity(_not_alone(texts, sets, shingle_words, min_percent), min_percent)
-    lowest = lowest_connected(_links(candidates, min_percent))
-
-    placed = join_lookup(documents, sets, ["n", "high", "low"], spread_by=["doc_id"])
+    sets = _sets_with_company(texts, documents, shingle_words, min_percent)
+    small = fits_broadcast(sets)
+    undecided = sets.where("NOT alone").selectExpr("node AS doc_id", "high AS wanted")
+    whole = shingled(join_lookup(texts, undecided, ["doc_id"], ["text"], "inner", small), shingle_words)
+    whole = written(whole.where("high = wanted").select("doc_id", "n", "tokens").dropDuplicates(["doc_id"]))
+    lowest = _components(_links(_by_rarity(whole, min_percent), min_percent))
+
+    placed = join_lookup(documents, sets, ["n", "high", "low"], spread_by=["doc_id"], small=small)
     return join_lookup(placed, lowest, ["node"], spread_by=["doc_id"]).selectExpr(
         "doc_id", "n AS n_shingles", "nvl2(doc_id, coalesce(parent, node, doc_id), NULL) AS component_id", "n_rows"
     )
@@ -85,26 +89,31 @@ def _slack(percent: int) -> Column:
     return F.expr(f"n * {100 - percent} div 100")
 
 
-def _not_alone(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``tokens`` of the sets that are not proven to miss the union of all other sets by more than their slack.
+def _sets_with_company(texts: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The distinct sets, known by their lowest id as ``node``, that have copies or are not proven ``alone``.
 
-    Any tokens that nobody else has serve as proof, so it is enough to shuffle a hash range twice the slack wide.
-    A set that this range cannot rule out goes on with all its tokens.
+    A set is alone if it has more tokens outside the union of all other sets than its slack. Any such tokens serve
+    as proof, so it is enough to shuffle a range of hashes twice the slack wide. A set that this range cannot rule
+    out goes on with all its tokens.
     """
-    cells = shingled(texts, shingle_words, share=2 * (100 - percent) / 100)
-    own = (
-        cells.select("high", F.explode("tokens").alias("token"))
+    own_tokens = (
+        shingled(texts.select("text"), shingle_words, share=2 * (100 - percent) / 100)
+        .select("high", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.min("high").alias("high"), F.max("high").alias("last"))
         .where("high = last")
         .groupBy("high")
         .count()
     )
-    undecided = sets.join(own, "high", "left").where(F.zeroifnull("count") <= _slack(percent))
-    undecided = written(undecided.selectExpr("node AS doc_id", "high"))
-    wanted = join_lookup(texts, undecided.select("doc_id"), ["doc_id"], ["text"], "semi")
-    whole = join_lookup(shingled(wanted, shingle_words), undecided, ["doc_id", "high"], ["low"], "semi")
-    return written(whole.select("doc_id", "n", "tokens").dropDuplicates(["doc_id"]))
+    return written(
+        documents.where("n > 0 AND doc_id IS NOT NULL")
+        .groupBy("n", "high", "low")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .join(own_tokens, "high", "left")
+        .withColumn("alone", F.zeroifnull("count") > _slack(percent))
+        .where("copies > 1 OR NOT alone")
+        .drop("count", "copies")
+    )
 
 
 def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
@@ -132,27 +141,31 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links from a ``node`` to a lower ``parent`` that connect exactly what all similar pairs would."""
+    """Links between a ``node`` and a ``parent`` that connect exactly what all similar pairs would."""
     hub = F.max_by(F.struct("doc_id", "n", "tokens"), F.struct("fit", F.bitwise_not("doc_id")))
     hubs = written(sets.groupBy("family").agg(hub.alias("hub")))
     tier = (
         F.when(_similar_sets(F.struct("n", "tokens"), F.col("hub"), percent), CORE)
-        .when(similar(F.size("tokens"), F.col("n"), F.col("n"), percent), RIM)
+        .when(similar(F.size("tokens").cast("long"), F.col("n"), F.col("n"), percent), RIM)
         .otherwise(FRINGE)
     )
-    members = join_lookup(sets, hubs, ["family"], spread_by=["doc_id"])
-    members = written(members.select("doc_id", "n", "tokens", "probes", F.struct("family", tier.alias("tier")).alias("kin")))
-    weight = F.sum(F.size("tokens") + MEMBER_WEIGHT)
-    tiers = written(members.groupBy("kin").agg(F.min("doc_id").alias("parent"), weight.alias("weight")))
-    members = join_lookup(members, tiers, ["kin"], spread_by=["doc_id"])
-
-    neighbours = _neighbours(members, hubs, percent)
-    tiles = _tiles(neighbours.where("NOT joined"), _groups(members, percent))
-    cores = members.where(f"kin.tier = {CORE} AND doc_id != parent").select(F.col("doc_id").alias("node"), "parent")
-    bridges = neighbours.where("joined").selectExpr(
-        "greatest(asking.parent, asked.parent) AS node", "least(asking.parent, asked.parent) AS parent"
+    kin = F.struct(F.col("hub.doc_id").alias("hub"), tier.alias("tier")).alias("kin")
+    members = written(join_lookup(sets, hubs, ["family"], ["doc_id"]).select("doc_id", "n", "tokens", "probes", kin))
+
+    # No member of a tier is smaller than ``smallest``, and none can link with a set larger than ``reach``.
+    tiers = members.groupBy("kin").agg(
+        F.sum(F.size("tokens") + MEMBER_WEIGHT).alias("weight"),
+        F.min("n").alias("smallest"),
+        F.expr(f"max(size(tokens) * {100 + percent}L div {percent} - n) AS reach"),
+    )
+    placed = join_lookup(members, written(tiers), ["kin"], spread_by=["doc_id"])
+    neighbours, groups = concurrently(
+        sets.sparkSession, [lambda: _neighbours(placed, hubs, percent), lambda: _groups(placed)]
     )
-    return written(cores.union(bridges).union(probe_groups(tiles, percent)))
+
+    cores = members.where(f"kin.tier = {CORE} AND doc_id != kin.hub").selectExpr("doc_id AS node", "kin.hub AS parent")
+    bridges = neighbours.where("joined").selectExpr("asking.kin.hub AS node", "asked.kin.hub AS parent")
+    return written(cores.union(bridges).union(probe_groups(_tiles(neighbours.where("NOT joined"), groups), percent)))
 
 
 def _similar_sets(one: Column, other: Column, percent: int) -> Column:
@@ -160,54 +173,55 @@ def _similar_sets(one: Column, other: Column, percent: int) -> Column:
 
 
 def _neighbours(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of tiers that share a probe token, the lighter one ``asking``.
+    """The pairs of tiers that share a probe token and whose sizes allow a link, the lighter one ``asking``.
 
     Two cores whose hubs link are ``joined`` by that alone.
     """
-    side = F.struct("weight", "kin", "parent").alias("side")
-    matrix = members.select(side, F.expr("explode(slice(tokens, 1, probes)) AS token")).distinct()
+    tier = F.struct("weight", "kin", "smallest", "reach").alias("tier")
+    matrix = members.select(tier, F.expr("explode(slice(tokens, 1, probes)) AS token")).distinct()
     pairs = (
-        matrix.withColumnRenamed("side", "asking")
-        .join(matrix.withColumnRenamed("side", "asked"), "token")
+        matrix.withColumnRenamed("tier", "asking")
+        .join(matrix.withColumnRenamed("tier", "asked"), "token")
         .where(f"asking < asked OR asking = asked AND asked.kin.tier = {RIM}")
         .where(f"asking.kin.tier != {FRINGE} OR asked.kin.tier != {FRINGE}")
+        .where("asking.smallest <= asked.reach AND asked.smallest <= asking.reach")
         .select("asking", "asked")
         .distinct()
     )
-    pairs = written(pairs)
     for side in ("asking", "asked"):
-        pairs = pairs.withColumn("family", F.col(side).kin.family)
-        pairs = join_lookup(pairs, hubs, ["family"], ["asking", "asked"]).withColumnRenamed("hub", f"{side}_hub")
+        pairs = pairs.join(hubs.selectExpr(f"hub AS {side}_hub"), F.expr(f"{side}.kin.hub = {side}_hub.doc_id"))
     both_cores = F.expr(f"asking.kin.tier = {CORE} AND asked.kin.tier = {CORE}")
     joined = both_cores & _similar_sets(F.col("asking_hub"), F.col("asked_hub"), percent)
     return written(pairs.select("asking", "asked", joined.alias("joined")))
 
 
-def _groups(members: DataFrame, percent: int) -> DataFrame:
-    """Each tier in groups of bounded weight: their ``members``, token ``union`` and range of sizes.
-
-    No member is smaller than ``smallest``, and none can link with a set larger than ``reach``.
-    """
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / GROUP_WEIGHT))
-    groups = members.groupBy("kin", part.alias("part")).agg(
-        F.collect_list(F.struct("doc_id", "n", "tokens")).alias("members"),
-        F.min("n").alias("smallest"),
-        F.expr(f"max(size(tokens) * {100 + percent}L div {percent} - n) AS reach"),
-    )
+def _groups(members: DataFrame) -> DataFrame:
+    """Each tier as groups of bounded weight, numbered by ``part``, with their ``members`` and token ``union``."""
+    part = F.pmod(F.xxhash64("doc_id"), _parts("weight")).alias("part")
+    groups = members.groupBy("kin", part).agg(F.collect_list(F.struct("doc_id", "n", "tokens")).alias("members"))
     return written(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens")))))
 
 
+def _parts(weight: str) -> Column:
+    return F.ceil(F.col(weight) / GROUP_WEIGHT)
+
+
 def _tiles(neighbours: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per asking group, as ``queries``, and asked group whose sizes allow a link."""
+    """One row per group of an asking tier, as ``queries``, and group of the asked tier."""
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return groups.selectExpr(f"kin AS {name}", f"part AS {name}_part", *columns)
+    def each_group(side: str) -> list[Column]:
+        return [F.col(f"{side}.kin"), F.explode(F.sequence(F.lit(0), _parts(f"{side}.weight") - 1)).alias("part")]
 
-    tiles = (
-        neighbours.selectExpr("asking.kin AS asking", "asked.kin AS asked")
-        .join(side("asking", "smallest AS asking_smallest", "reach AS asking_reach"), "asking")
-        .join(side("asked", "smallest", "reach"), "asked")
-        .where("asking_smallest <= reach AND smallest <= asking_reach")
-    )
-    tiles = tiles.join(side("asking", "members AS queries"), ["asking", "asking_part"])
-    return tiles.join(side("asked", "members", "`union`"), ["asked", "asked_part"])
+    asking = neighbours.select("asked", *each_group("asking")).join(groups, ["kin", "part"])
+    return asking.select(F.col("members").alias("queries"), *each_group("asked")).join(groups, ["kin", "part"])
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` but the lowest of its component, with that one as ``parent``.
+
+    Every task first resolves its own bounded share of the links, which leaves few passes over all of them.
+    """
+    tasks = links.count() // LINKS_PER_TASK + 1
+    if tasks == 1:
+        return written(contracted(links.coalesce(1)))
+    return lowest_connected(contracted(links.repartitionByRange(tasks, "parent", "node")))

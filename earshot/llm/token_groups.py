@@ -1,4 +1,4 @@
-"""The Arrow steps of the Jaccard join: shingle sets, and probing one token group with another's members."""
+"""The Arrow steps of the Jaccard join: shingle sets, probing a token group, and thinning out links."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from earshot.llm.words import AT_WHITE_SPACE, Words, mixed
 
 COLUMNS_PER_PRODUCT = 2_048
 
+_LINKS = "node long, parent long"
+_NO_LINKS = np.empty((2, 0), np.int64)
+
 
 def similar(overlap, one_size, other_size, percent: int):
     """Whether the Jaccard similarity reaches ``percent``, in whole numbers; for arrays and columns alike."""
@@ -21,7 +24,7 @@ def similar(overlap, one_size, other_size, percent: int):
 
 
 def shingled(texts: DataFrame, size: int, share: float = 1.0) -> DataFrame:
-    """Each text's number ``n`` of distinct shingles, a 128-bit digest (``high``, ``low``) of them, and ``tokens``.
+    """Replace ``text`` by its number ``n`` of distinct shingles, their digest (``high``, ``low``) and ``tokens``.
 
     Tokens are the 64-bit hashes of the shingles, as far as they lie in the lowest ``share`` of all hashes.
     """
@@ -37,9 +40,20 @@ def shingled(texts: DataFrame, size: int, share: float = 1.0) -> DataFrame:
             )
             wanted = tokens <= highest
             listed = lists(tokens[wanted], np.bincount(text[wanted], minlength=len(batch)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n": counts, "high": high, "low": low, "tokens": listed})
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            yield pa.record_batch({**others, "n": counts, "high": high, "low": low, "tokens": listed})
+
+    carried = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(shingle, f"{carried}, n long, high long, low long, tokens array<long>")
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """Replace the links of each partition by links from each ``node`` to the lowest that it reaches there."""
 
-    return texts.mapInArrow(shingle, "doc_id long, n long, high long, low long, tokens array<long>")
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _stars([np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches])
+
+    return links.mapInArrow(contract, _LINKS)
 
 
 def probe_groups(tiles: DataFrame, percent: int) -> DataFrame:
@@ -50,13 +64,14 @@ def probe_groups(tiles: DataFrame, percent: int) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
-            for queries, members, union in zip(batch["queries"], batch["members"], batch["union"]):
-                found.append(_links(_Sets(queries.values), _Sets(members.values), union.values.to_numpy(), percent))
-            node, parent = np.concatenate(found, axis=1)
-            yield pa.record_batch({"node": node[node != parent], "parent": parent[node != parent]})
+            yield _stars(
+                [
+                    _links(_Sets(queries.values), _Sets(members.values), union.values.to_numpy(), percent)
+                    for queries, members, union in zip(*batch.columns)
+                ]
+            )
 
-    return tiles.select("queries", "members", "union").mapInArrow(probe, "node long, parent long")
+    return tiles.select("queries", "members", "union").mapInArrow(probe, _LINKS)
 
 
 def _distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +99,7 @@ def _links(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> n
     bound = np.bincount(queries.owner[in_union], minlength=len(queries.ids))
     qualifies = similar(bound, queries.sizes, np.maximum(members.sizes.min(), bound), percent)
     if not qualifies.any():
-        return np.empty((2, 0), np.int64)
+        return _NO_LINKS
 
     cells = in_union & qualifies[queries.owner]
     row = (np.cumsum(qualifies) - 1)[queries.owner[cells]]
@@ -96,7 +111,15 @@ def _links(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> n
     ):
         overlap += (asked @ held.T).astype(np.int64)
     linked = similar(overlap, queries.sizes[qualifies, None], members.sizes, percent)
-    return _stars(linked, queries.ids[qualifies], members.ids)
+
+    # Every query is tied to its first partner. That partner stands in for it towards all the query's others.
+    asking = np.flatnonzero(linked.any(axis=1))
+    first = linked[asking].argmax(axis=1)
+    order = np.argsort(first)
+    runs = run_starts(first[order])
+    run, other = np.nonzero(np.logical_or.reduceat(linked[asking[order]], runs))
+    ends = np.append(queries.ids[qualifies][asking], members.ids[other])
+    return np.stack([ends, members.ids[np.append(first, first[order][runs][run])]])
 
 
 def _incidence(row: np.ndarray, column: np.ndarray, rows: int, columns: int) -> Iterator[np.ndarray]:
@@ -110,13 +133,14 @@ def _incidence(row: np.ndarray, column: np.ndarray, rows: int, columns: int) ->
         yield block
 
 
-def _stars(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
-    """All ids, above the lowest id that each reaches through the matrix ``linked``."""
-    none = np.iinfo(np.int64).max
-    by_row, by_column = row_ids, column_ids
-    while True:
-        by_column = np.minimum(by_column, np.where(linked, by_row[:, None], none).min(axis=0))
-        lower = np.minimum(by_row, np.where(linked, by_column, none).min(axis=1))
-        if np.array_equal(lower, by_row):
-            return np.stack([np.append(row_ids, column_ids), np.append(by_row, by_column)])
-        by_row = lower
+def _stars(links: list[np.ndarray]) -> pa.RecordBatch:
+    """Connected components of links given as two rows of ids, by hooking roots and jumping pointers."""
+    ids, ends = np.unique(np.concatenate([_NO_LINKS, *links], axis=1), return_inverse=True)
+    ends, root = ends.reshape(2, ends.size // 2), np.arange(len(ids))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        ends = root[ends]
+    moved = ids[root] != ids
+    return pa.record_batch({"node": ids[moved], "parent": ids[root][moved]})
