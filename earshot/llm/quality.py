@@ -20,6 +20,7 @@ from earshot.sources.scratch import written
 
 SAMPLE_ROWS = 2_000
 REPEAT_WINDOW = 3
+FEW_REPEATS = 48
 
 # Timings below this are noise.
 MIN_SECONDS = 0.01
@@ -40,28 +41,43 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
 
 
 def _repeat_words(text: Column) -> Column:
-    """The words inside windows that occur more than once. Sorting the windows brings equal ones together."""
+    """The words inside windows that occur more than once, windows being compared by 64-bit hashes."""
 
-    def sorted_windows(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    def window_hashes(words: Column) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+        return F.transform(firsts, lambda word, at: F.xxhash64(word, *[words[at + n] for n in range(1, REPEAT_WINDOW)]))
 
-        def window(_: Column, at: Column) -> Column:
-            parts = [words[at + step] for step in range(REPEAT_WINDOW)]
-            return F.struct(F.xxhash64(*parts).alias("hash"), at.alias("at"))
+    def covered(starts: Column) -> Column:
+        fresh = F.transform(starts, lambda at, place: F.least(F.get(starts, place + 1) - at, F.lit(REPEAT_WINDOW)))
+        return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
 
-        return F.sort_array(F.transform(starts, window))
+    return let(let(let(_words(text), window_hashes), _places_of_repeats), covered)
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return (window.hash == F.get(windows, place - 1).hash) | (window.hash == F.get(windows, place + 1).hash)
 
-        return F.sort_array(F.filter(windows, has_twin).at)
+def _places_of_repeats(values: Column) -> Column:
+    """The sorted indexes of the values that occur more than once.
 
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, place: F.least(F.get(starts, place + 1) - at, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
+    A few such values are looked up. For many that would take quadratic time, so values are sorted with their index.
+    """
+
+    def looked_up(repeats: Column) -> Column:
+        return F.array_compact(F.transform(values, lambda value, at: F.when(F.array_contains(repeats, value), at)))
+
+    def with_twin(pairs: Column) -> Column:
+        def has_twin(pair: Column, place: Column) -> Column:
+            return (pair.value == F.get(pairs, place - 1).value) | (pair.value == F.get(pairs, place + 1).value)
+
+        return F.sort_array(F.filter(pairs, has_twin).at)
+
+    def places(repeats: Column) -> Column:
+        pairs = F.sort_array(F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
+        few = F.when(F.size(repeats) == 0, F.array()).when(F.size(repeats) <= FEW_REPEATS, looked_up(repeats))
+        return few.otherwise(let(pairs, with_twin))
+
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1)))
 
-    return let(let(let(_words(text), sorted_windows), repeated), covered)
+    return let(let(F.sort_array(values), repeated), places)
 
 
 # What a rule can ask about a text. Words are split at ASCII white space; only lines with a word count.
