@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from earshot.llm.batches import bounded, lists, offsets_of, owners_of, run_starts
 from earshot.llm.words import AT_WHITE_SPACE, Words, mixed
@@ -43,8 +44,8 @@ def shingled(texts: DataFrame, size: int, share: float = 1.0) -> DataFrame:
             others = {name: batch[name] for name in batch.column_names if name != "text"}
             yield pa.record_batch({**others, "n": counts, "high": high, "low": low, "tokens": listed})
 
-    carried = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(shingle, f"{carried}, n long, high long, low long, tokens array<long>")
+    added = StructType.fromDDL("n long, high long, low long, tokens array<long>")
+    return texts.mapInArrow(shingle, StructType([*texts.drop("text").schema, *added]))
 
 
 def contracted(links: DataFrame) -> DataFrame:
