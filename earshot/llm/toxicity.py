@@ -30,7 +30,7 @@ THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Every vote includes a clean one of this weight, so that a few distant examples decide nothing.
-DOUBT = 0.25
+DOUBT = 1.0
 
 # Keeps the calibration finite when all votes are equal.
 RIDGE = 1e-3
@@ -52,8 +52,8 @@ class Settings:
     max_examples: int = 40_000
     max_postings: int = 2_000_000
     max_terms: int = 50_000
-    min_lift: float = 5.0
-    min_significance: float = 15.0
+    min_lift: float = 20.0
+    min_significance: float = 20.0
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
