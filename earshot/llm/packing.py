@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.batches import bounded, offsets_of, owners_of
 from earshot.llm.columns import id_and_text
-from earshot.llm.tokens import ID, Encoder
+from earshot.llm.tokens import ID, Encoder, Vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -26,7 +26,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # A bucket is numbered in this many independent lanes, so that the fullest one is still spread over all tasks.
 LANES = 1 << 16
 
-# Larger slices repeat more of their words, which are then looked up only once.
+# Larger slices repeat more of their words, which are then merged only once.
 SLICE_BYTES = 4 << 20
 
 
@@ -49,12 +49,11 @@ def decompose(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
     path = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(Vocabulary.parse(path.read_text(encoding="utf-8"))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = Encoder(Vocabulary(*vocabulary.value))
         for batch in bounded(batches, SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 

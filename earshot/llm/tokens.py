@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import re
+from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+import tiktoken
+from tokenizers import Tokenizer
 
-from earshot.llm.batches import joined, offsets_of
+from earshot.llm.batches import joined
 
 ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
-WORDS_PER_CALL = 1_024
+MAX_WORD_BYTES = 256
+
+# How a byte-level tokenizer splits a text before it merges.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A noncharacter, which keeps words apart when many are merged in one call.
+_GAP, _GAP_ID = "\U0010ffff", 2**31 - 1
 
 _LETTER, _STOP, _SOLID = 1, 2, 4
 
@@ -27,64 +36,97 @@ _BYTE_KINDS = bytes(
 )
 
 
+class Vocabulary(NamedTuple):
+    """A tokenizer's JSON ``definition`` and ``added`` tokens, and its merge ``ranks`` if it is plain byte-level BPE."""
+
+    definition: str
+    added: dict[str, int]
+    ranks: dict[bytes, int] | None
+
+    @staticmethod
+    def parse(definition: str) -> Vocabulary:
+        settings = json.loads(Tokenizer.from_str(definition).to_str())
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        return Vocabulary(definition, added, _merge_ranks(settings["model"]) if _keeps_words_apart(settings) else None)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the start of a word or the stop after it. Texts are cut there, and
-    each distinct word is encoded once and remembered. Any other tokenizer is given the texts whole.
+    Byte-level BPE never merges across the start of a word or the stop after it. Texts are cut there, and each
+    distinct word of a batch is merged once, by ``tiktoken`` with the same ranks, which tracks no offsets. Very long
+    words, and whole texts for any other kind of tokenizer, go to ``tokenizers`` itself.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between the texts. Null has no ids."""
         data, bounds = joined(texts)
-        is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_cuts(data) if self._vocabulary.ranks else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         parts = parts.dictionary_encode()
-        ids, part_offsets = joined(self._encoded(parts.dictionary).take(parts.indices))
+        encode = self._words if self._vocabulary.ranks else self._one_by_one
+        ids, part_offsets = joined(encode(parts.dictionary).take(parts.indices))
         return ids.view(ID), part_offsets[np.searchsorted(cuts, bounds)] // ID.itemsize
 
-    def _encoded(self, distinct: pa.Array) -> pa.Array:
-        known = self._known
-        if len(known) > MAX_REMEMBERED_WORDS or not self._by_word:
-            known.clear()
-        parts = distinct.to_numpy(zero_copy_only=False).tolist()
-        missing = [part for part in parts if part not in known]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            some = missing[first : first + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID).tobytes()
-            offsets = offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(some))) * ID.itemsize
-            known.update(zip(some, [ids[start:end] for start, end in pairwise(offsets.tolist())]))
-        encoded = pa.array([known[part] for part in parts], pa.large_binary())
-        for part in missing:
-            if len(part) > MAX_REMEMBERED_LENGTH:
-                del known[part]
-        return encoded
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    def _words(self, words: pa.Array) -> pa.Array:
+        unusual = pc.or_(pc.greater(pc.binary_length(words), MAX_WORD_BYTES), pc.match_substring(words, _GAP))
+        text = joined(pc.if_else(unusual, "", words), _GAP.encode())[0].tobytes().decode()
+        ids = self._merger.encode_to_numpy(text, allowed_special="all")
+        ends = np.flatnonzero(ids == _GAP_ID) - np.arange(len(words))
+        buffers = [None, pa.py_buffer(np.append(0, ends) * ID.itemsize), pa.py_buffer(ids[ids != _GAP_ID].astype(ID))]
+        merged = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        return pc.replace_with_mask(merged, unusual, self._one_by_one(words.filter(unusual)))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array([np.array(ids, ID).tobytes() for ids in encoded], pa.large_binary())
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        special = {**self._vocabulary.added, _GAP: _GAP_ID}
+        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=self._vocabulary.ranks, special_tokens=special)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _keeps_words_apart(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
+        settings["normalizer"] is None
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]))
         and not any(
-            token.lstrip or token.rstrip or token.single_word or re.search(r"[ .,\n]", token.content)
-            for token in tokenizer.get_added_tokens_decoder().values()
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[ .,\n]", token["content"])
+            for token in settings["added_tokens"]
         )
+        and not any(b.startswith(a) for a, b in pairwise(sorted(token["content"] for token in settings["added_tokens"])))
     )
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if all single bytes have one and the ids rise in the order of the merges."""
+    # Printable bytes stand for themselves in the vocabulary, and the others for the code points from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_byte = {256 + place: byte for place, byte in enumerate(hidden)}
+    singles = [chr(code) for code in [*range(256), *to_byte] if code not in hidden]
+    merged, ids = ["".join(pair) for pair in model["merges"]], model["vocab"]
+    if not all(token in ids for token in singles + merged) or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {token.translate(to_byte).encode("latin-1"): ids[token] for token in singles + merged}
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Marks each space that precedes a solid character, and each stop that follows a letter."""
     kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
