@@ -5,6 +5,8 @@ Results hold counts and digests in place of texts, so that runs can be compared
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(query: str) -> str:
+    """The SQL, in DuckDB's dialect, that says what ``near_duplicates`` or ``benchmark_overlap`` returns."""
+    return (resources.files("earshot.llm") / "sql" / f"{query}.sql").read_text(encoding="utf-8").strip()
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those linked by sharing 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
