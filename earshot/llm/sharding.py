@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from earshot.concurrency import concurrently
+from earshot.functions.arrays import once
 from earshot.llm.columns import restored, set_aside
 from earshot.operators.ordering import numbered
 from earshot.sources.scratch import written
@@ -85,7 +86,8 @@ def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFra
     rows = rows.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {shift})"))
-    return rows
+    # The optimiser would copy all these steps into one another to trace a filter or join key back to the axes.
+    return rows.withColumn("curve_index", once(F.col("curve_index")))
 
 
 def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
@@ -97,8 +99,9 @@ def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
         return F.lit(0)
     places = [max(1, -(-step * total // cells)) for step in range(1, cells)]
     ranked = numbered(values, "place", ["value", "draw"], slice_rows=SLICE_ROWS)
-    at = dict(ranked.where(f"place IN ({', '.join(map(str, places))})").select("place", "value").collect())
-    cuts = F.lit([at[place] for place in places]).cast(ArrayType(values.schema["value"].dataType))
+    found = ranked.where(f"place IN ({', '.join(map(str, places))})").selectExpr("place", "to_json(struct(value))")
+    at = dict(found.collect())
+    cuts = F.from_json(F.lit(f"[{','.join(at[place] for place in places)}]"), ArrayType(values.drop("draw").schema)).value
     strides = F.lit([1 << bit for bit in reversed(range(bits))])
 
     def cuts_passed(passes: Callable[[Column, Column], Column]) -> Column:
