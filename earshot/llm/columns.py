@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_lookup
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often a lambda in ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
-    """The running sums, or maxima, of an array by doubling: n log n steps, where appending takes n squared."""
-
-    def widened(values: Column, level: Column) -> Column:
-        def with_earlier(own: Column, at: Column) -> Column:
-            return F.coalesce(combine(F.get(values, at - F.call_function("shiftleft", F.lit(1), level)), own), own)
+def let(body: str, **values: str) -> str:
+    """SQL for ``body``, in which each name stands for its value, computed once. Later values can use earlier ones.
 
-        return F.transform(values, with_earlier)
+    Nested lambdas are written as SQL text, which is far cheaper to build than a tree of columns.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
-    def scanned(values: Column) -> Column:
-        last_level = F.length(F.bin(F.greatest(F.size(values) - 1, F.lit(0)))) - 1
-        return F.aggregate(F.sequence(F.lit(0), last_level), values, widened)
 
-    return let(numbers.cast("array<long>"), scanned)
+def running(numbers: str, combine: str = "earlier + own") -> str:
+    """SQL for the running sums, or maxima, of an array, by doubling: n log n steps where appending takes n squared."""
+    widened = combine.replace("earlier", "get(so_far, place - shiftleft(1, level))")
+    return let(
+        f"""aggregate(
+                sequence(0, length(bin(greatest(size(terms) - 1, 0))) - 1), terms,
+                (so_far, level) -> transform(so_far, (own, place) -> coalesce({widened}, own)))""",
+        terms=f"cast({numbers} AS array<long>)",
+    )
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ around a span raise or lower its score.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.literals import sql_string
 from earshot.llm.columns import let, running
-from earshot.llm.spans import redact_spans
+from earshot.llm.spans import redacted
 
 CONTEXT_CHARS = 40
 SUPPORT = 0.35
@@ -24,70 +25,43 @@ MIN_SCORE = 0.5
 # Words that announce a number which identifies a thing rather than a person.
 IMPERSONAL_WORDS = ("order", "invoice", "serial", "sku", "isbn", "version", "build", "tracking")
 
-_FIELDS = ("kind", "start", "end", "score")
-
 
 @dataclass(frozen=True)
 class Recogniser:
     """How to find one ``kind`` of data.
 
     ``pattern`` is a Java regular expression. It is tried only on texts that match the cheaper ``trigger``.
-    Matches that fail ``valid`` are dropped; the others start from ``score``, which ``context`` words raise.
+    A ``match`` that fails the SQL condition ``valid`` is dropped; the others start from ``score``, which
+    ``context`` words raise.
     """
 
     kind: str
     pattern: str
     score: float
     context: Sequence[str]
-    valid: Callable[[Column], Column] | None = None
+    valid: str = "true"
     trigger: str = "[0-9]"
 
 
-def passes_luhn(number: Column) -> Column:
-    """Whether a string of digits has a right Luhn check digit."""
-
-    def weighed(digit: Column, at: Column) -> Column:
-        value = F.ascii(digit) - ord("0")
-        return F.when(at % 2 == 0, value).when(value < 5, 2 * value).otherwise(2 * value - 9)
-
-    terms = F.transform(F.split(F.reverse(number), ""), weighed)
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
-
-
-def passes_mod_97(account: Column) -> Column:
-    """Whether an IBAN without spaces leaves 1 modulo 97, its first four characters moved to the end (ISO 7064)."""
-
-    def fold(rest: Column, character: Column) -> Column:
-        code = F.ascii(character)
-        return F.when(code >= ord("A"), rest * 100 + code - ord("A") + 10).otherwise(rest * 10 + code - ord("0")) % 97
-
-    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
-    return F.aggregate(F.split(rotated, ""), F.lit(0), fold) == 1
-
-
-def _digits(match: Column) -> Column:
-    return F.regexp_replace(match, "[^0-9]", "")
-
-
-def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
-
-
-def _is_address(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
-
+def passes_luhn(digits: str) -> str:
+    """SQL for whether a string of digits has a right Luhn check digit."""
+    term = "if(place % 2 = 0, int(digit), 2 * int(digit) - if(digit > '4', 9, 0))"
+    terms = f"transform(split(reverse({digits}), ''), (digit, place) -> {term})"
+    return f"aggregate({terms}, 0, (total, term) -> total + term) % 10 = 0"
 
-def _is_phone(match: Column) -> Column:
-    return F.length(_digits(match)).between(10, 15)
 
+def passes_mod_97(account: str) -> str:
+    """SQL for whether an IBAN without spaces leaves 1 modulo 97, its first four characters moved to the end."""
+    appended = "rest * if(symbol >= 'A', 100, 10) + int(conv(symbol, 36, 10))"
+    return f"aggregate(split(substr({account}, 5) || left({account}, 4), ''), 0, (rest, symbol) -> ({appended}) % 97) = 1"
 
-def _is_iban(match: Column) -> Column:
-    return passes_mod_97(F.replace(match, F.lit(" ")))
-
-
-def _is_issued_ssn(match: Column) -> Column:
-    return ~match.rlike("^(000|666|9)|-00-|-0000")
 
+_DIGITS = "regexp_replace(match, '[^0-9]', '')"
+_IS_ADDRESS = "forall(split(match, '[.]'), part -> try_cast(part AS int) <= 255)"
+_IS_CARD = f"length({_DIGITS}) IN (14, 15, 16, 17, 18, 19) AND {passes_luhn(_DIGITS)}"
+_IS_PHONE = f"length({_DIGITS}) IN (10, 11, 12, 13, 14, 15)"
+_IS_IBAN = passes_mod_97("replace(match, ' ')")
+_IS_ISSUED_SSN = "match NOT RLIKE '^(000|666|9)|-00-|-0000'"
 
 # The length of an IBAN in the European countries that use one.
 _IBAN_COUNTRIES = {
@@ -118,16 +92,16 @@ CORE_RECOGNISERS = (
         ("email", "mail", "contact"),
         trigger="@",
     ),
-    Recogniser("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, ("ip", "host", "client"), _is_address),
-    Recogniser("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "debit", "visa", "payment"), _is_card),
-    Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _is_phone),
+    Recogniser("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, ("ip", "host", "client"), _IS_ADDRESS),
+    Recogniser("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "debit", "visa", "payment"), _IS_CARD),
+    Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _IS_PHONE),
 )
 
 # Those that start below MIN_SCORE count only beside one of their context words.
 FURTHER_RECOGNISERS = (
-    Recogniser("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN})\b", 0.9, ("iban", "account", "bank"), _is_iban),
+    Recogniser("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN})\b", 0.9, ("iban", "account", "bank"), _IS_IBAN),
     Recogniser(
-        "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.4, ("ssn", "social security"), _is_issued_ssn
+        "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.4, ("ssn", "social security"), _IS_ISSUED_SSN
     ),
     Recogniser(
         "local_phone",
@@ -140,77 +114,60 @@ FURTHER_RECOGNISERS = (
 RECOGNISERS = CORE_RECOGNISERS + FURTHER_RECOGNISERS
 
 
-def personal_spans(
-    text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
-) -> Column:
+def personal_spans(recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE) -> Column:
     """The findings in ``text`` as an array of ``kind``, ``start``, ``end`` and ``score``, by start and then kind.
 
     Positions count code points from 0, the end exclusive. The matches of one kind are leftmost and do not
     overlap, and one that fails its validator is not tried again in part. A null or empty text has none.
     """
-    triggered: dict[str, list[Column]] = {}
+    triggered: dict[str, list[str]] = {}
     for rank, recogniser in enumerate(recognisers):
-        triggered.setdefault(recogniser.trigger, []).append(_scored_matches(text, recogniser, rank))
-    found = [F.when(text.rlike(trigger), F.concat(*each)).otherwise(F.array()) for trigger, each in triggered.items()]
-    likely = F.sort_array(F.filter(F.concat(*found), lambda span: span.score >= min_score))
-    return F.transform(likely, lambda span: F.struct(*[span[name].alias(name) for name in _FIELDS]))
+        triggered.setdefault(recogniser.trigger, []).append(_scored_matches(recogniser, rank))
+    found = " || ".join(
+        f"if(text RLIKE {sql_string(trigger)}, {' || '.join(each)}, array())" for trigger, each in triggered.items()
+    )
+    return F.expr(
+        f"""transform(
+                sort_array(filter({found}, span -> span.score >= {min_score}D)),
+                span -> struct(span.kind AS kind, span.start AS start, span.end AS `end`, span.score AS score))"""
+    )
 
 
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Every row of ``docs`` with the ``personal_spans`` of its text as ``spans``, replacing a column of that name."""
-    return docs.withColumn("spans", personal_spans(F.col("text"), recognisers, min_score))
+    return docs.withColumn("spans", personal_spans(recognisers, min_score))
 
 
 def redact_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The same rows and columns, with each finding in ``text`` replaced by its kind, such as ``[EMAIL]``.
-
-    A text without findings, null included, stays as it is.
-    """
-    text = F.col("text")
-    return docs.withColumn("text", redact_spans(text, personal_spans(text, recognisers, min_score)))
+    """The same rows and columns, with each finding in ``text`` replaced by its kind, such as ``[EMAIL]``."""
+    return redacted(docs, personal_spans(recognisers, min_score))
 
 
-def _scored_matches(text: Column, recogniser: Recogniser, rank: int) -> Column:
-    """One span per match; its score is null if the validator rejects it.
+def _scored_matches(recogniser: Recogniser, rank: int) -> str:
+    """SQL for one span per match; its score is null if the validator rejects it.
 
     No built-in gives the positions of all matches, so they are summed from the lengths of matches and gaps.
     """
-
-    def spans(matches: Column, gaps: Column, ends: Column) -> Column:
-        def span(match: Column, at: Column) -> Column:
-            score = _score(recogniser, gaps[at], gaps[at + 1])
-            return F.struct(
-                (ends[at] - F.length(match)).alias("start"),
-                F.lit(rank).alias("rank"),
-                ends[at].alias("end"),
-                F.lit(recogniser.kind).alias("kind"),
-                (F.when(recogniser.valid(match), score) if recogniser.valid else score).alias("score"),
-            )
-
-        return F.transform(matches, span)
-
-    def located(matches: Column, gaps: Column) -> Column:
-        strides = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return let(running(strides), lambda ends: spans(matches, gaps, ends))
-
-    def if_any(matches: Column) -> Column:
-        found = let(F.split(text, recogniser.pattern), lambda gaps: located(matches, gaps))
-        return F.when(F.size(matches) > 0, found).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
-
-
-def _score(recogniser: Recogniser, before: Column, after: Column) -> Column:
-    def adjusted(nearby: Column) -> Column:
-        def mentions(words: Sequence[str]) -> Column:
-            return nearby.rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b").cast("int") if words else F.lit(0)
-
-        return recogniser.score + SUPPORT * mentions(recogniser.context) - DOUBT * mentions(IMPERSONAL_WORDS)
-
-    reach = F.lit(CONTEXT_CHARS)
-    nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
-    return F.round(F.least(let(nearby, adjusted), F.lit(1.0)), 2)
+    pattern = sql_string(recogniser.pattern)
+    spans = let(
+        f"""transform(matches, (match, at) -> struct(
+                ends[at] - length(match) AS start, {rank} AS rank, ends[at] AS `end`,
+                {sql_string(recogniser.kind)} AS kind, if({recogniser.valid}, {_score(recogniser)}, NULL) AS score))""",
+        gaps=f"split(text, {pattern})",
+        ends=running("transform(matches, (match, at) -> length(gaps[at]) + length(match))"),
+    )
+    return let(f"if(size(matches) > 0, {spans}, array())", matches=f"regexp_extract_all(text, {pattern}, 0)")
+
+
+def _score(recogniser: Recogniser) -> str:
+    def mentions(words: Sequence[str]) -> str:
+        pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
+        return f"int(nearby RLIKE {sql_string(pattern)})" if words else "0"
+
+    adjusted = f"{recogniser.score} + {SUPPORT} * {mentions(recogniser.context)} - {DOUBT} * {mentions(IMPERSONAL_WORDS)}"
+    nearby = f"right(gaps[at], {CONTEXT_CHARS}) || ' ' || left(gaps[at + 1], {CONTEXT_CHARS})"
+    return let(f"least(double({adjusted}), 1D)", nearby=nearby)

@@ -8,13 +8,14 @@ The order changes the work, and never which documents are kept.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import once
+from earshot.functions.literals import sql_string
 from earshot.llm.columns import let, restored, set_aside
 from earshot.sources.scratch import written
 
@@ -25,94 +26,72 @@ FEW_REPEATS = 48
 # Timings below this are noise.
 MIN_SECONDS = 0.01
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = r"\x20\x09-\x0D"
+_WORD = sql_string(f"[^{_SPACE}]+")
+_WORDS = f"regexp_extract_all(text, {_WORD}, 0)"
+_LINES = f"filter(split(text, '\\n'), line -> line RLIKE {_WORD})"
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _matches(pattern: str) -> str:
+    return f"regexp_count(text, {sql_string(pattern)})"
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+def _repeat_words() -> str:
+    """SQL for the words inside windows that occur more than once, windows being compared by 64-bit hashes.
 
-
-def _matches(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.regexp_count(text, F.lit(pattern))
-
-
-def _repeat_words(text: Column) -> Column:
-    """The words inside windows that occur more than once, windows being compared by 64-bit hashes."""
-
-    def window_hashes(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-        return F.transform(firsts, lambda word, at: F.xxhash64(word, *[words[at + n] for n in range(1, REPEAT_WINDOW)]))
-
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, place: F.least(F.get(starts, place + 1) - at, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
-
-    return let(let(let(_words(text), window_hashes), _places_of_repeats), covered)
-
-
-def _places_of_repeats(values: Column) -> Column:
-    """The sorted indexes of the values that occur more than once.
-
-    A few such values are looked up. For many that would take quadratic time, so values are sorted with their index.
+    A few repeated windows are looked up. For many that would take quadratic time, so windows are sorted instead.
     """
-
-    def looked_up(repeats: Column) -> Column:
-        return F.array_compact(F.transform(values, lambda value, at: F.when(F.array_contains(repeats, value), at)))
-
-    def with_twin(pairs: Column) -> Column:
-        def has_twin(pair: Column, place: Column) -> Column:
-            return (pair.value == F.get(pairs, place - 1).value) | (pair.value == F.get(pairs, place + 1).value)
-
-        return F.sort_array(F.filter(pairs, has_twin).at)
-
-    def places(repeats: Column) -> Column:
-        pairs = F.sort_array(F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
-        few = F.when(F.size(repeats) == 0, F.array()).when(F.size(repeats) <= FEW_REPEATS, looked_up(repeats))
-        return few.otherwise(let(pairs, with_twin))
-
-    def repeated(ordered: Column) -> Column:
-        return F.array_distinct(F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1)))
-
-    return let(let(F.sort_array(values), repeated), places)
+    window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
+    looked_up = "filter(sequence(0, size(hashes) - 1), at -> array_contains(repeats, hashes[at]))"
+    sorted_out = let(
+        "sort_array(filter(pairs, (pair, n) -> pair.hash IN (get(pairs, n - 1).hash, get(pairs, n + 1).hash)).at)",
+        pairs="sort_array(transform(hashes, (hash, at) -> struct(hash AS hash, at AS at)))",
+    )
+    fresh_words = f"transform(starts, (at, n) -> least(get(starts, n + 1) - at, {REPEAT_WINDOW}))"
+    return let(
+        f"aggregate({fresh_words}, 0, (total, fresh) -> total + fresh)",
+        words=_WORDS,
+        hashes=f"transform(slice(words, {REPEAT_WINDOW}, size(words)), (last, at) -> xxhash64({window}))",
+        ordered="sort_array(hashes)",
+        repeats="array_distinct(filter(ordered, (hash, n) -> hash = get(ordered, n + 1)))",
+        starts=f"""CASE WHEN size(repeats) = 0 THEN array()
+                        WHEN size(repeats) <= {FEW_REPEATS} THEN {looked_up} ELSE {sorted_out} END""",
+    )
 
 
-# What a rule can ask about a text. Words are split at ASCII white space; only lines with a word count.
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": lambda text: F.size(_words(text)),
-    "word_chars": lambda text: F.length(F.array_join(_words(text), "")),
+# What a rule can ask about a text, in SQL. Words are split at ASCII white space; only lines with a word count.
+MEASURES = {
+    "n_words": f"size({_WORDS})",
+    "word_chars": f"length(array_join({_WORDS}, ''))",
     "n_symbols": _matches("[#*$%&|<>]"),
-    "n_dup_lines": lambda text: let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-    "n_repeat_words": _repeat_words,
-    "n_lines": lambda text: F.size(_lines(text)),
+    "n_dup_lines": let("size(lines) - size(array_distinct(lines))", lines=_LINES),
+    "n_repeat_words": _repeat_words(),
+    "n_lines": f"size({_LINES})",
     "n_capitals": _matches(r"\p{Lu}"),
-    "n_letterless_words": _matches(r"(?:^|[\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?![^\x20\x09-\x0D])"),
+    "n_letterless_words": _matches(rf"(?:^|[{_SPACE}])[^{_SPACE}\p{{L}}]++(?![^{_SPACE}])"),
 }
 
 
 class Rule(NamedTuple):
-    """``rejects`` turns the ``MEASURES`` of a text, by name, into a condition."""
+    """``rejects`` is a SQL condition, in which the name of one of the ``MEASURES`` in braces stands for it."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: str
 
 
 BASE_RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 50),
-    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
+    Rule("too_short", "{n_words} < 50"),
+    Rule("repeated_phrases", "100 * {n_repeat_words} > 50 * {n_words}"),
 )
 
 # After the filters of Rae et al., "Scaling Language Models" (2021), as far as they hold in any spaced language.
 RULES = (
     *BASE_RULES,
-    Rule("symbols", lambda m: 100 * m["n_symbols"] > 10 * m["n_words"]),
-    Rule("word_length", lambda m: ~m["word_chars"].between(3 * m["n_words"], 12 * m["n_words"])),
-    Rule("repeated_lines", lambda m: (m["n_dup_lines"] > 1) & (100 * m["n_dup_lines"] > 40 * m["n_lines"])),
-    Rule("shouting", lambda m: 100 * m["n_capitals"] > 40 * m["word_chars"]),
-    Rule("few_letters", lambda m: 100 * m["n_letterless_words"] > 20 * m["n_words"]),
+    Rule("symbols", "100 * {n_symbols} > 10 * {n_words}"),
+    Rule("word_length", "{word_chars} < 3 * {n_words} OR {word_chars} > 12 * {n_words}"),
+    Rule("repeated_lines", "{n_dup_lines} > 1 AND 100 * {n_dup_lines} > 40 * {n_lines}"),
+    Rule("shouting", "100 * {n_capitals} > 40 * {word_chars}"),
+    Rule("few_letters", "100 * {n_letterless_words} > 20 * {n_words}"),
 )
 
 
@@ -129,17 +108,16 @@ def plan_cascade(
 ) -> list[Step]:
     """Order ``rules`` by trying them on about ``sample_rows`` documents. Measures in ``report`` cost nothing extra."""
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    measured, measures = _measured(docs.select("text").sample(share, seed=1), report)
-    sample = written(measured.drop("row"))
-    verdicts = [F.coalesce(rule.rejects(measures), F.lit(False)) for rule in rules]
-    outcomes = sample.groupBy(F.array(*verdicts)).count().collect()
+    sample = written(_measured(docs.select("text").sample(share, seed=1), report).drop("row"))
+    verdicts = [rejection(rule, report) for rule in rules]
+    outcomes = sample.groupBy(F.array(*map(F.expr, verdicts))).count().collect()
 
-    def seconds(condition: Column) -> float:
+    def seconds(condition: str) -> float:
         started = time.perf_counter()
-        sample.agg(F.count_if(condition), F.max(F.octet_length("text"))).collect()
+        sample.selectExpr(f"count_if({condition})", "max(octet_length(text))").collect()
         return time.perf_counter() - started
 
-    reading = min(seconds(F.lit(True)) for _ in range(2))
+    reading = min(seconds("true") for _ in range(2))
     costs = [max(seconds(verdict) - reading, MIN_SECONDS) for verdict in verdicts]
     return order_rules(rules, costs, outcomes)
 
@@ -167,11 +145,9 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     A null text is measured as an empty one, all zeros. Long texts are measured whole, and repeated rows each on
     their own. The added columns replace any of the same name.
     """
-    measured, measures = _measured(docs, report)
-    first = reduce(
-        lambda earlier, rule: earlier.when(rule.rejects(measures), rule.name), rules, F.when(F.lit(False), "")
-    )
-    judged = measured.withColumn("rejected_by", first).withColumn("kept", F.isnull("rejected_by"))
+    verdicts = [f"if({rejection(rule, report)}, {sql_string(rule.name)}, NULL)" for rule in rules]
+    first = F.expr(f"coalesce({', '.join([*verdicts, 'string(NULL)'])})")
+    judged = _measured(docs, report).withColumn("rejected_by", once(first)).withColumn("kept", F.isnull("rejected_by"))
     return restored(judged, *report, "rejected_by", "kept")
 
 
@@ -183,9 +159,12 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequen
     return apply_cascade(docs, [step.rule for step in plan_cascade(docs, rules, report)], report)
 
 
-def _measured(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows with the reported measures as columns, and all measures: those columns, or else expressions."""
-    measures = {name: measure(F.col("text")).cast("long") for name, measure in MEASURES.items()}
-    rows = set_aside(docs, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.select("*", *[measures[name].alias(name) for name in report])
-    return rows, measures | {name: F.col(name) for name in report}
+def rejection(rule: Rule, report: Sequence[str] = ()) -> str:
+    """SQL for whether ``rule`` rejects ``text``, given that the measures in ``report`` are columns beside it."""
+    measures = {name: name if name in report else f"bigint({sql})" for name, sql in MEASURES.items()}
+    return f"coalesce({rule.rejects.format(**measures)}, false)"
+
+
+def _measured(docs: DataFrame, report: Sequence[str]) -> DataFrame:
+    rows = set_aside(docs, F.expr("coalesce(string(text), '') AS text"))
+    return rows.selectExpr("*", *[f"bigint({MEASURES[name]}) AS {name}" for name in report])

@@ -71,8 +71,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), report=report)
-    too_short, repetitive = (rule.rejects({name: F.col(name) for name in report}) for rule in quality.BASE_RULES)
-    return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
+    base_failed = " OR ".join(quality.rejection(rule, report) for rule in quality.BASE_RULES)
+    return judged.selectExpr("doc_id", *report, f"{base_failed} AS base_failed", "kept")
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

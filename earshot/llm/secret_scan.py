@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.automaton import BOUNDARY, compile_patterns
 from earshot.llm.batches import bounded, joined, lists
-from earshot.llm.spans import redact_spans
+from earshot.llm.spans import redacted
 
 
 class Rule(NamedTuple):
@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by its kind, such as ``[ACCESS]``."""
-    return docs.withColumn("text", redact_spans(F.col("text"), secret_spans("text", rules)))
+    return redacted(docs, secret_spans("text", rules))
 
 
 class _Scanner:

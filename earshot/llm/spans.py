@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import let, running
+from earshot.functions.literals import sql_strings
+from earshot.llm.columns import let, restored, running, set_aside
 
 
 def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -17,43 +17,37 @@ def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     It has a count ``n_<kind>`` for each of ``kinds``, the digest ``base_sha256`` of their spans, and all ``spans``,
     both written as ``kind:start:end`` and joined by commas.
     """
-
-    def of(*wanted: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*wanted))
-
-    return found.select(
+    core = f"filter(spans, span -> span.kind IN ({sql_strings(kinds)}))"
+    return found.selectExpr(
         "doc_id",
-        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(_listed(of(*kinds)), 256).alias("base_sha256"),
-        _listed(F.col("spans")).alias("spans"),
+        *[f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds],
+        f"sha2({_listed(core)}, 256) AS base_sha256",
+        f"{_listed('spans')} AS spans",
     )
 
 
-def redact_spans(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by ``[KIND]``. Spans that overlap go together, under the first one's kind."""
-
-    def rewritten(found: Column, reach: Column, wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
-
-        def up_to(span: Column, at: Column) -> Column:
-            covered = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= covered, F.concat(between(covered, span.start), label))
+def redacted(docs: DataFrame, spans: Column) -> DataFrame:
+    """The same rows and columns, with each of the ``spans`` in ``text`` replaced by ``[KIND]``.
 
-        return F.concat(F.array_join(F.transform(found, up_to), ""), between(F.element_at(reach, -1), F.length(text)))
-
-    # In UTF-32 a position is an offset, whereas every substring of UTF-8 counts from the start of the text.
-    def unless_clean(found: Column) -> Column:
-        changed = let(
-            running(found.end, F.greatest),
-            lambda reach: let(F.encode(text, "UTF-32"), lambda wide: rewritten(found, reach, wide)),
-        )
-        return F.when(F.size(found) > 0, changed).otherwise(text)
+    Spans that overlap go together, under the first one's kind. A text without spans, null included, stays as it is.
+    """
 
-    return let(spans, unless_clean)
+    # In UTF-32 a position is an offset, whereas every substring of UTF-8 counts from the start of the text. The
+    # byte order mark keeps the decoder from dropping one that belongs to the text.
+    def between(start: str, end: str) -> str:
+        return f"decode(X'0000FEFF' || substr(wide, int(4 * {start} + 1), int(4 * ({end} - {start}))), 'UTF-32')"
+
+    covered = "coalesce(get(reach, at - 1), 0)"
+    up_to_span = f"if(span.start >= {covered}, {between(covered, 'span.start')} || '[' || upper(span.kind) || ']', NULL)"
+    rewritten = let(
+        f"array_join(transform(spans, (span, at) -> {up_to_span}), '') || {between('array_max(reach)', 'length(text)')}",
+        reach=running("spans.end", "greatest(earlier, own)"),
+        wide="encode(text, 'UTF-32')",
+    )
+    found = set_aside(docs, "text", spans.alias("spans"))
+    text = F.expr(f"if(size(spans) > 0, {rewritten}, text)")
+    return restored(found.select(F.col("row").withField("text", text).alias("row")))
 
 
-def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+def _listed(spans: str) -> str:
+    return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"

@@ -36,14 +36,11 @@ _FIELD = re.compile(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 
 
-def payload_digest(payload: Column | str) -> Column:
-    """The SHA-1 of a payload in the base 32 of RFC 4648, as archives state it."""
-
-    def in_base_32(digest: Column) -> Column:
-        parts = [F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
-        return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-
-    return let(F.sha1(payload), in_base_32)
+def payload_digest(payload: str) -> Column:
+    """The SHA-1 of a column in the base 32 of RFC 4648, as archives state it."""
+    parts = " || ".join(f"lpad(conv(substr(digest, {start}, 10), 16, 32), 8, '0')" for start in (1, 11, 21, 31))
+    letters = f"translate({parts}, '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
+    return F.expr(let(letters, digest=f"sha1({payload})"))
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:

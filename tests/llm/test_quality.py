@@ -4,8 +4,6 @@ import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from earshot.llm import quality, queries
 from earshot.llm.quality import Rule
 from tests.llm.corpus import assert_no_python, in_order, prose, table, tuples, with_odd_rows
@@ -51,7 +49,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 
 def test_rules_are_ordered_by_rejections_per_cost_among_the_rows_left():
-    rules = [Rule(name, None) for name in ("costly", "twin", "cheap", "idle")]
+    rules = [Rule(name, "false") for name in ("costly", "twin", "cheap", "idle")]
     outcomes = [([True, True, True, False], 30), ([True, False, False, False], 35), ([False] * 4, 35)]
     steps = quality.order_rules(rules, [10.0, 1.5, 1.0, 0.1], outcomes)
     assert [(step.rule.name, step.rejection) for step in steps] == [("cheap", 0.3), ("costly", 0.5), ("idle", 0), ("twin", 0)]
@@ -64,7 +62,7 @@ def test_the_sample_moves_a_rule_that_rejects_ahead_of_one_that_does_not(spark):
 
 
 def test_a_rejected_document_meets_no_later_rule(spark):
-    trap = Rule("trap", lambda m: F.raise_error(m["n_lines"].cast("string")).cast("boolean"))
+    trap = Rule("trap", "boolean(raise_error(string({n_lines})))")
     judged = quality.apply_cascade(table(spark, [(1, "short"), (2, None)]), [quality.BASE_RULES[0], trap])
     assert tuples(judged, "rejected_by") == [("too_short",)] * 2
 
