@@ -5,60 +5,58 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import small_table
 from earshot.functions.numbers import mean_score, percent
 from earshot.functions.text import words
+from earshot.operators.ordering import top
 from earshot.operators.tallies import tally
 from earshot.sources.scratch import checkpoint
 
-MIN_BATCH_REVIEWS = 1000
-
 
 def discover_topics(
     reviews: DataFrame,
     ignored_words: Collection[str],
     count: int = 12,
     words_shown: int = 8,
-    vocabulary_size: int = 5000,
-    min_reviews: int = 3,
-    updates: int = 20,
+    features: int = 1 << 15,
+    passes: int = 15,
     seed: int = 1,
 ) -> DataFrame:
     """Latent Dirichlet allocation: each topic's leading words, and the share and sentiment of its reviews.
 
-    The model sees about every review once, in ``updates`` mini-batches; a small corpus is gone through
-    several times. Every review with a word of the vocabulary then counts for its strongest topic. Pass
-    the opinion words in ``ignored_words`` along with the stop words to get subjects rather than moods.
+    Every word is hashed into one of ``features``, and each of the ``passes`` learns from every review. A review
+    counts for its strongest topic, and one without any word for a null topic. Leading words are those that many of
+    a topic's reviews use and few others do. Pass the opinion words in ``ignored_words`` along with the stop words
+    to get subjects rather than moods.
     """
     texts = checkpoint(reviews.select(words(ignored_words).alias("tokens"), "sentiment_compound", "sentiment_label"))
-    spread = texts.selectExpr("explode(array_distinct(tokens)) AS word").groupBy("word").count()
-    common = spread.where(F.col("count") >= min_reviews).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(vocabulary_size)]
-
-    leading_words, topic = [], F.lit(None).cast("int")
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-        documents = counter.transform(texts)
-        batch_share = min(1.0, max(1 / updates, MIN_BATCH_REVIEWS / texts.count()))
-        model = LDA(k=count, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(documents)
-        described = model.describeTopics(words_shown).collect()
-        leading_words = [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in described]
-        texts = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-        topic = F.expr("if(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, NULL)")
+    assigned = texts.withColumn("topic_no", F.lit(None).cast("int"))
+    if not texts.where("size(tokens) > 0").isEmpty():
+        documents = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features").transform(texts)
+        # With the whole corpus in each pass there is no noise to average out, so the step size hardly decays.
+        learner = LDA(k=count, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=seed)
+        mixes = learner.fit(documents).transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
+        strongest = "if(size(tokens) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic_no"
+        assigned = checkpoint(mixes.selectExpr(*texts.columns, strongest))
 
-    tallies = checkpoint(texts.groupBy(topic.alias("topic_no")).agg(*tally()))
+    uses = assigned.selectExpr("topic_no", "explode(array_distinct(tokens)) AS word").groupBy("topic_no", "word").count()
+    uses = uses.withColumn("weight", F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word"))))
+    leading_words = (
+        top(uses, words_shown, [F.desc("weight"), "word"], within=["topic_no"])
+        .groupBy("topic_no")
+        .agg(F.expr("sort_array(collect_list(struct(position, word))).word AS top_words"))
+    )
     return (
-        small_table(reviews.sparkSession, leading_words, "topic_no int, top_words array<string>")
-        .join(tallies, "topic_no", "left")
-        .fillna(0)
+        assigned.groupBy("topic_no")
+        .agg(*tally())
+        .join(leading_words, "topic_no", "left")
         .select(
             "topic_no",
-            "top_words",
+            F.coalesce("top_words", F.array()).alias("top_words"),
             F.col("reviews").alias("review_count"),
             percent("reviews", F.expr("sum(reviews) OVER ()")).alias("share_pct"),
             mean_score().alias("avg_sentiment"),

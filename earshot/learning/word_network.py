@@ -62,39 +62,48 @@ def suggest_aspect_keywords(
     stop_words: Collection[str],
     per_aspect: int = 10,
     reach: int = 4,
-    min_share: float = 1e-4,
+    min_pairings: int = 25,
 ) -> DataFrame:
     """For each aspect, the words that no aspect catches yet and that are used most like its own.
 
     A word's usage is its distribution of neighbours within a sentence. Each neighbour points to the
     aspects in proportion to how much their known keywords use it, and ``similarity``, from 0 to 1, is how
     much of a word's usage points to one aspect. So words are never compared with each other. A word is
-    proposed for its closest aspect only, and only if it has ``min_share`` of all pairings, which keeps
-    out typing slips and names. ``evidence`` is the neighbour that speaks most for it.
+    proposed for its closest aspect only, and only if it has ``min_pairings`` with neighbours; as many blank ones
+    are added to its usage, so that thin evidence counts for less. Every known keyword takes part, however rare.
+    One that is not a single plain word has its whole sentence as neighbours. ``evidence`` is the neighbour that
+    speaks most for a word.
     """
+    phrases = {
+        aspect: [one for one in keywords if not one.isalpha() or len(one) < 3 or one in stop_words]
+        for aspect, keywords in aspects.items()
+    }
     texts = reviews.select(F.explode(sentences()).alias("sentence"))
-    counts = checkpoint(neighbour_counts(texts.select(words(stop_words, "sentence").alias("tokens")), reach))
-    overall = counts.agg(F.sum("weight")).first()[0] or 0
+    texts = checkpoint(
+        texts.select(words(stop_words, "sentence").alias("tokens"), groups_in(phrases, "sentence").alias("caught_by"))
+    )
+    counts = checkpoint(neighbour_counts(texts, reach))
     vocabulary = checkpoint(
-        counts.groupBy("word")
-        .agg(F.sum("weight").alias("pairings"))
-        .where(F.col("pairings") >= min_share * overall)
-        .withColumn("caught_by", groups_in(aspects, "word"))
+        counts.groupBy("word").agg(F.sum("weight").alias("pairings")).withColumn("caught_by", groups_in(aspects, "word"))
     )
     usage = join_lookup(counts, vocabulary, ["word"], ["other"], "inner")
+    phrase_usage = texts.selectExpr("explode(tokens) AS other", "1L AS weight", "caught_by")
+    candidates = usage.where(f"size(caught_by) = 0 AND pairings >= {min_pairings}")
 
     pointers = checkpoint(
-        usage.selectExpr("other", "weight", "explode(caught_by) AS aspect")
+        usage.select(*phrase_usage.columns)
+        .union(phrase_usage)
+        .selectExpr("other", "weight", "explode(caught_by) AS aspect")
         .groupBy("other", "aspect")
         .agg(F.sum("weight").alias("uses"))
         .groupBy("other")
         .agg(F.expr("collect_list(struct(aspect, uses)) AS by_aspect"), F.sum("uses").alias("all_uses"))
     )
     similar = (
-        join_lookup(usage.where("size(caught_by) = 0"), pointers, ["other"], ["word"], "inner")
+        join_lookup(candidates, pointers, ["other"], ["word"], "inner")
         .selectExpr("*", "inline(by_aspect)")
-        .selectExpr("aspect", "word AS keyword", "other", "weight / pairings * uses / all_uses AS support")
-        .groupBy("keyword", "aspect")
+        .withColumn("support", F.expr(f"weight / (pairings + {min_pairings}) * uses / all_uses"))
+        .groupBy(F.col("word").alias("keyword"), "aspect")
         .agg(
             F.expr("round(sum(support), 6) AS similarity"),
             F.expr("max_by(other, struct(support, other)) AS evidence"),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.functions.literals import small_table
 from earshot.learning import clusters, forecast, text_models, topics, word_network
 from earshot.queries import models
 from earshot.queries.common import cleaned
@@ -167,6 +168,7 @@ def test_the_forecast_beats_the_last_month_and_ignores_the_future(spark, sample_
     assert sorted(row[:3] for row in blind) == sorted(row[:3] for row in found)
 
 
+SCORED_TEXTS = "review_text string, sentiment_compound double, sentiment_label string"
 SUBJECTS = {
     "weather": ["rain", "sleet", "drizzle", "puddle", "soaked"],
     "dispatch": ["parcel", "courier", "tracking", "postage", "depot"],
@@ -180,20 +182,36 @@ def planted(spark):
     moods = {"weather": (-0.5, "Negative"), "dispatch": (0.5, "Positive")}
     subjects = ["weather"] * 100 + ["dispatch"] * 300
     rows = [(" the ".join(dice.choices(SUBJECTS[subject], k=6)), *moods[subject]) for subject in subjects]
-    return spark.createDataFrame(
-        [*rows, ("42", 0.0, "Neutral")], "review_text string, sentiment_compound double, sentiment_label string"
-    )
+    return small_table(spark, [*rows, ("42", 0.0, "Neutral")], SCORED_TEXTS)
 
 
-def test_topics_recover_planted_subjects(planted):
+def test_topics_recover_planted_subjects_and_account_for_every_review(planted):
     found = topics.discover_topics(planted, {"the"}, count=2, words_shown=5).collect()
-    assert {frozenset(row.top_words): (row.share_pct, row.avg_sentiment) for row in found} == {
-        frozenset(SUBJECTS["weather"]): (25, -0.5),
-        frozenset(SUBJECTS["dispatch"]): (75, 0.5),
+    assert {frozenset(row.top_words): (row.review_count, row.avg_sentiment) for row in found} == {
+        frozenset(SUBJECTS["weather"]): (100, -0.5),
+        frozenset(SUBJECTS["dispatch"]): (300, 0.5),
+        frozenset(): (1, 0),
     }
+    assert [row.share_pct for row in found if row.topic_no is None] == [pytest.approx(100 / 401)]
+
+
+def test_a_rare_subject_is_found_among_thousands_of_commoner_words(spark):
+    common = " ".join(f"x{number}x" for number in range(5_200)).translate(str.maketrans("0123456789", "abcdefghij"))
+    rows = [(common, 0.5, "Positive")] * 6 + [(" ".join(SUBJECTS["weather"]), -0.5, "Negative")] * 4
+    found = topics.discover_topics(small_table(spark, rows, SCORED_TEXTS).coalesce(2), set()).collect()
+    assert [(row.top_words, row.review_count) for row in found if row.avg_sentiment < 0] == [(sorted(SUBJECTS["weather"]), 4)]
 
 
-def test_suggestions_recover_planted_keywords(planted):
+@pytest.mark.parametrize("unrelated", [0, 300_000])
+def test_suggestions_recover_planted_keywords_among_any_number_of_other_reviews(spark, planted, unrelated):
+    others = spark.range(unrelated).selectExpr("'lovely colour and sturdy handle overall' AS review_text")
     known = {subject: keywords[:2] for subject, keywords in SUBJECTS.items()}
-    found = word_network.suggest_aspect_keywords(planted, known, {"the"}).collect()
+    found = word_network.suggest_aspect_keywords(planted.select("review_text").union(others), known, {"the"}).collect()
     assert {(row.aspect, row.keyword) for row in found} == {(s, word) for s in SUBJECTS for word in SUBJECTS[s][2:]}
+
+
+def test_a_rare_phrase_seeds_its_aspect(spark, planted):
+    seed = spark.sql("SELECT 'It got 100% wet in the rain' AS review_text")
+    reviews = planted.select("review_text").union(seed)
+    found = word_network.suggest_aspect_keywords(reviews, {"weather": ["100% wet"]}, {"the"}).collect()
+    assert {row.keyword for row in found} == set(SUBJECTS["weather"])
