@@ -36,25 +36,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run all stages, or the named ones, from an input folder into a store."""
     inputs, store = Inputs(spark, options.input), Store(spark, options.store)
-    return runs.run(inputs, store, options.run_date, options.stages, options.resume)
+    run_date = options.run_date or (options.resume and runs.recorded_run_date(store)) or date.today()
+    return runs.run(inputs, store, run_date, options.stages, options.resume)
 
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Merge a later delivery into a store, score it, and refresh campaign metrics and themes."""
+    """Merge a later delivery into a store, score it, and refresh campaign metrics and voice tables."""
     inputs, store = Inputs(spark, options.input), Store(spark, options.store)
     updates = inputs.table(options.table, schemas.RAW_REVIEWS)
     return {"applied": deliveries.take_in_delivery(store, updates, options.name, options.run_date, inputs)}
 
 
-def compact(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Rewrite the tables that deliveries or streams have changed, which makes them cheaper to read."""
-    store = Store(spark, options.store)
-    scattered = [name for name in store.tables() if len(store.folders(name)) > 1]
-    for name in scattered:
-        store.compact(name)
-    return {"compacted": scattered}
-
-
 def validate(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Split raw reviews into accepted and quarantined rows, and count the violations."""
     inputs = Inputs(spark, options.input)
@@ -95,7 +87,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a panel of the dashboard from a store."""
-    panels = Panels(Store(spark, options.store), _filters(options), options.term, options.page)
+    products = Inputs(spark, options.input).products if options.input else None
+    panels = Panels(Store(spark, options.store), _filters(options), options.term, options.page, options.focal, products)
     getattr(panels, options.panel)().show(options.rows, truncate=60)
 
 
@@ -134,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = add(run, "input", "store", "run-date")
+    sub.set_defaults(run_date=None)
     sub.add_argument("--stages", nargs="+", choices=runs.FULL_RUN, default=runs.FULL_RUN)
     sub.add_argument("--etl", dest="stages", action="store_const", const=runs.ETL_RUN, help="skip text work")
     sub.add_argument("--resume", action="store_true", help="skip the stages that have finished")
@@ -142,7 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", help="identifies the delivery, so that it is applied only once")
     sub.add_argument("--table", default="review_updates", help="the input table that holds it")
 
-    add(compact, "store")
     add(validate, "input", "store")
     add(ingest, "input", "store")
 
@@ -159,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("panel", choices=PANELS)
     sub.add_argument("--term", default="", help="text to search for")
     sub.add_argument("--page", type=int, default=0)
+    sub.add_argument("--focal", default="", help="part of the names of the products that the monthly chart follows")
+    sub.add_argument("--input", help="folder with the catalogue, whose brands the product chart leaves out")
     sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
     _add_filters(sub)
 

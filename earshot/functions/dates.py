@@ -48,10 +48,10 @@ def month_label(number: str = "month") -> Column:
     return F.expr(f"lpad(string({number} div 12), 4, '0') || '-' || lpad(string({number} % 12 + 1), 2, '0')")
 
 
-def utc_day_number(timestamp: str) -> Column:
-    """The day on which a timestamp falls in UTC, counted from 1970."""
-    return F.expr(f"int(floor(unix_seconds({timestamp}) / 86400))")
+def utc_day_number(timestamp: str) -> str:
+    """SQL for the day on which a timestamp falls in UTC, counted from 1970."""
+    return f"int(floor(unix_seconds({timestamp}) / 86400))"
 
 
 def utc_day(timestamp: str) -> Column:
-    return F.date_from_unix_date(utc_day_number(timestamp))
+    return F.expr(f"date_from_unix_date({utc_day_number(timestamp)})")

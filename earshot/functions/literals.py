@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -22,9 +23,8 @@ def sql_strings(values: Iterable[str]) -> str:
 
 
 def looked_up(mapping: Mapping[str, str], key: str) -> Column:
-    """The text that ``mapping`` holds for the column ``key``, or null."""
-    entries = sql_strings(part for entry in mapping.items() for part in entry)
-    return F.expr(f"try_element_at(cast(map({entries}) AS map<string, string>), {key})")
+    """The text that ``mapping`` holds for the column ``key``, or null. The mapping is one constant of the plan."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -90,9 +90,17 @@ class _Tokens(NamedTuple):
         return at - (np.cumsum(self.counts) - self.counts)[self.row[at]]
 
 
+def _split_at_white_space(texts: pa.Array) -> pa.Array:
+    """Arrow's fast splitter also splits at U+001C to U+001F, so it serves only texts without them."""
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    if (data >> 2 == 0x1C >> 2).any():
+        return pc.split_pattern_regex(texts, r"[\t-\r\x85\p{Z}]+")
+    return pc.utf8_split_whitespace(texts)
+
+
 def _tokenise(texts: pa.Array) -> _Tokens:
     """Split at white space, drop single characters, and strip outer punctuation except from emoticons."""
-    split = pc.utf8_split_whitespace(texts)
+    split = _split_at_white_space(texts)
     pieces = split.flatten().dictionary_encode()
     cores = pc.utf8_trim(pieces.dictionary, string.punctuation)
     forms = pc.if_else(pc.greater_equal(pc.utf8_length(cores), 3), cores, pieces.dictionary)

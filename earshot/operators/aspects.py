@@ -14,7 +14,7 @@ from earshot.functions.text import sentences
 from earshot.functions.valence import Lexicon
 from earshot.operators.cleaning import quotable
 from earshot.operators.joins import join_lookup
-from earshot.operators.scoring import score
+from earshot.operators.scoring import score, tagged
 from earshot.operators.tallies import added_up, tally
 from earshot.sources.scratch import checkpoint
 
@@ -27,15 +27,24 @@ def aspect_mentions(reviews: DataFrame, aspects: AspectKeywords) -> DataFrame:
 
 
 def aspect_sentiment(
-    reviews: DataFrame, aspects: AspectKeywords, min_mentions: int = 2, quote_length: int = 200
+    reviews: DataFrame,
+    aspects: AspectKeywords,
+    min_mentions: int = 2,
+    quote_length: int = 200,
+    lexicon: Lexicon | None = None,
 ) -> DataFrame:
-    """Mentions by polarity and mean sentiment per product and aspect, with the newest quote of each side."""
+    """Mentions by polarity and mean sentiment per product and aspect, with the newest quote of each side.
+
+    Reviews that are not scored yet need a ``lexicon``.
+    """
 
     def newest_quote(label: str) -> Column:
         return F.expr(f"min(quotable) FILTER (WHERE sentiment_label = '{label}')")["quote"]
 
     return (
-        aspect_mentions(reviews.withColumn("quotable", quotable(quote_length)), aspects)
+        tagged(reviews, {"aspects": groups_in(aspects)}, lexicon)
+        .withColumn("quotable", quotable(reviews, quote_length))
+        .withColumn("aspect", F.explode("aspects"))
         .groupBy("product_name", "aspect")
         .agg(
             *tally(),

@@ -194,7 +194,7 @@ def seasonal_spend_fit(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Whether each category advertises in the seasons in which its customers write reviews.
 
     Rates are pooled over the campaigns that report both of their counters. Refunds, entered as negative
-    spend, are left out.
+    spend, are left out. Campaigns without a category or season, and undated reviews, count under a null one.
     """
     key = ["product_category", "season"]
     pooled = {"ctr": ("clicks", "impressions"), "conversion_rate": ("conversions", "clicks")}
@@ -202,16 +202,20 @@ def seasonal_spend_fit(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
         percent(F.sum(F.when(F.isnotnull(b), F.col(a))), F.sum(F.when(F.isnotnull(a), F.col(b))), 1).alias(name)
         for name, (a, b) in pooled.items()
     ]
-    effort = campaigns.dropna(subset=key).groupBy(*key).agg(
-        F.count("*").alias("campaigns"), F.expr("sum(greatest(spend, 0)) AS spend"), *rates
+    dated_season = F.when(F.isnotnull("review_date"), season()).alias("season")
+    demand = reviews.groupBy("product_category", dated_season).count()
+    totals = stacked([campaigns, demand]).groupBy(*key).agg(
+        F.count("campaign_id").alias("campaigns"),
+        F.expr("sum(greatest(spend, 0)) AS spend"),
+        *rates,
+        F.expr("coalesce(sum(count), 0) AS reviews"),
     )
-    demand = reviews.groupBy("product_category", season().alias("season")).agg(F.count("*").alias("reviews"))
     category = Window.partitionBy("product_category")
     shares = {
         f"{name}_share_pct": F.try_divide(100 * F.col(name), F.sum(name).over(category))
         for name in ("spend", "reviews")
     }
-    return effort.join(demand, key, "full").fillna(0, ["campaigns", "spend", "reviews"]).withColumns(shares)
+    return totals.withColumns(shares)
 
 
 def _described(campaigns: DataFrame) -> DataFrame:

@@ -37,9 +37,13 @@ def recency() -> list[Column]:
     return [age(), F.col("review_id")]
 
 
-def quotable(length: int) -> Column:
-    """A struct with the start of the text as ``quote``, whose minimum is that of a product's newest review."""
-    return F.struct(*recency(), F.substring("review_text", 1, length).alias("quote"))
+def quotable(reviews: DataFrame, length: int) -> Column:
+    """A struct with the start of the text as ``quote``, whose minimum is that of a product's lowest ``row_rank``.
+
+    Deliveries bring ranks of their own, and a delivered review wins a tie. Without any, ranks are just recency.
+    """
+    merged = [F.col("row_rank"), F.isnull("delivery")] if "delivery" in reviews.columns else []
+    return F.struct(*merged, *recency(), F.substring("review_text", 1, length).alias("quote"))
 
 
 def first_copies(raw: DataFrame) -> DataFrame:

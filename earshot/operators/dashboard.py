@@ -17,7 +17,7 @@ from earshot.operators.browsing import Filters, with_season
 from earshot.operators.campaigns import click_through_rate, conversion_rate
 from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import numbered
-from earshot.operators.tallies import added_up, side_by_side, tally, tally_each
+from earshot.operators.tallies import added_up, side_by_side, stacked, tally, tally_each
 from earshot.sources.scratch import checkpoint
 
 # A season is good above this mean sentiment, and bad at or below zero.
@@ -63,23 +63,18 @@ def filtered_figures(reviews: DataFrame, selections: Mapping[str, Filters]) -> D
     return figures.fillna(0)
 
 
-def chart_series(reviews: DataFrame) -> DataFrame:
-    """The points of the product, month and season charts from one pass, for when the filters change."""
-    axes = {"product": F.col("product_name"), "month": F.expr("left(string(review_date), 7)"), "season": season()}
-    return (
-        reviews.withColumns(axes)
-        .unpivot(["sentiment_compound", "sentiment_label"], list(axes), "chart", "point")
-        .groupBy("chart", "point")
-        .agg(*tally())
-        .select(
-            "chart",
-            "point",
-            F.col("reviews").alias("review_count"),
-            percent("positives", "reviews", 1).alias("positive_pct"),
-            percent("negatives", "reviews", 1).alias("negative_pct"),
-            mean_score(digits=3).alias("avg_sentiment"),
-        )
-    )
+def chart_series(reviews: DataFrame, products: DataFrame, focal: str) -> DataFrame:
+    """The rows of ``product_sentiment``, ``monthly_volume`` and ``seasonal_sentiment``, for when the filters change.
+
+    ``chart`` is 'product', 'month' or 'season'; a column that a chart lacks is null in its rows.
+    """
+    chosen = checkpoint(reviews.select("product_name", "review_date", "sentiment_compound", "sentiment_label"))
+    charts = {
+        "product": product_sentiment(chosen, products),
+        "month": monthly_volume(chosen, focal),
+        "season": seasonal_sentiment(chosen),
+    }
+    return stacked([points.select(F.lit(name).alias("chart"), "*") for name, points in charts.items()])
 
 
 def facet_cube(reviews: DataFrame) -> DataFrame:

@@ -46,12 +46,6 @@ def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, same, "semi")
 
 
-def within_span(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose number in ``column`` lies in the range of ``wanted``'s, so that Parquet skips the rest."""
-    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame, measured row by row, takes at most ``BROADCAST_BYTES`` as a hash table."""
     terms = [str(32 + 16 * len(frame.columns))]

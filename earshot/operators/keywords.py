@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_and_null, each_element
-from earshot.functions.literals import sql_strings
+from earshot.functions.literals import small_table
 from earshot.functions.numbers import exact, mean_score, score_units
 from earshot.functions.text import bigrams, words
 from earshot.operators.ordering import top
@@ -19,7 +19,7 @@ from earshot.sources.scratch import checkpoint
 # Sketches are merged in two steps, this many tasks' at a time, so that no task receives them all.
 SKETCHES_PER_MERGE = 512
 
-_COUNTS = ("frequency", "reviews", "units")
+KEYWORD_COUNTS = ("frequency", "reviews", "units")
 _AS_WORD_AND_PAIR = "stack(2, 0, word, 1, word || ' ' || following) AS (is_bigram, keyword)"
 
 
@@ -34,18 +34,27 @@ def occurrences(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return each_element(tokenised, "tokens", "word").selectExpr("word", "get(tokens, at + 1) AS following")
 
 
-def keyword_frequency(
-    reviews: DataFrame, stop_words: Collection[str], top_words: int = 80, top_pairs: int = 40
-) -> DataFrame:
-    """The most frequent words, with the mean sentiment of the reviews that hold them, and word pairs."""
+def keyword_tallies(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The additive ``KEYWORD_COUNTS`` of every ``keyword``, word or word pair."""
     following = F.expr("if(at + 1 < length, listed[at + 1], NULL) AS following")
-    counts = (
+    return (
         _word_counts(reviews, stop_words, following)
-        .selectExpr(_AS_WORD_AND_PAIR, *_COUNTS)
+        .selectExpr(_AS_WORD_AND_PAIR, *KEYWORD_COUNTS)
         .where("keyword IS NOT NULL")
         .groupBy("is_bigram", "keyword")
-        .agg(*added_up(_COUNTS))
+        .agg(*added_up(KEYWORD_COUNTS))
     )
+
+
+def keyword_frequency(
+    reviews: DataFrame, stop_words: Collection[str], top_words: int = 80, top_pairs: int = 40
+) -> DataFrame:
+    """The most frequent words, with the mean sentiment of the reviews that hold them, and word pairs."""
+    return keywords_from_tallies(keyword_tallies(reviews, stop_words), top_words, top_pairs)
+
+
+def keywords_from_tallies(counts: DataFrame, top_words: int = 80, top_pairs: int = 40) -> DataFrame:
+    """The keyword table, from ``keyword_tallies``."""
     leaders = top(counts, max(top_words, top_pairs), [F.desc("frequency"), "keyword"], within=["is_bigram"])
     return leaders.where(f"position <= if(is_bigram = 1, {top_pairs}, {top_words})").select(
         "keyword",
@@ -128,7 +137,8 @@ def lexicon_candidates(
     for_high = exact(F.expr("high_reviews + 1")) * (all_low + 2)
     for_low = exact(F.expr("low_reviews + 1")) * (all_high + 2)
     return (
-        counts.where(f"token NOT IN ({sql_strings(['', *sorted(known_tokens)])})")
+        counts.where("token IS NOT NULL")
+        .join(small_table(reviews.sparkSession, zip(known_tokens), "token string"), "token", "anti")
         .where((for_high >= for_low * min_odds) | (for_low >= for_high * min_odds))
         .withColumn("polarity", F.log(for_high.cast("double") / for_low.cast("double")))
     )

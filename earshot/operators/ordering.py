@@ -32,10 +32,16 @@ Order = Sequence[Column | str]
 def top(rows: DataFrame, count: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of each group, numbered as ``position``; ``order`` may be descending.
 
-    Spark applies this limit in every task before the shuffle, so the size of a group does not matter.
+    Spark applies a small limit in every task before the shuffle, so the size of a group does not matter. A
+    larger one is first applied to as many parts of each group as there are shuffle partitions.
     """
+    settings = rows.sparkSession.conf
     if not within:
         rows = rows.orderBy(*order).limit(count)
+    elif count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+        in_part = F.row_number().over(Window.partitionBy(*within, part).orderBy(*order))
+        rows = rows.withColumn("position", in_part).where(f"position <= {count}")
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {count}")
 

@@ -57,7 +57,7 @@ def pain_points(
     by_product = (
         reviews.withColumn("pain_point", F.explode(reported_pains(patterns)))
         .groupBy("pain_point", "product_name")
-        .agg(*tally(), F.min(quotable(quote_length))["quote"].alias("quote"))
+        .agg(*tally(), F.min(quotable(reviews, quote_length))["quote"].alias("quote"))
     )
     return (
         by_product.groupBy("pain_point")

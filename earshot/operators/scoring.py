@@ -5,7 +5,9 @@ Scoring is a narrow transformation: it needs no join, shuffle or row key, and wo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
@@ -16,23 +18,35 @@ from earshot.functions.valence import Lexicon, Phrases, opinion_words, valence_s
 
 
 def score(
-    rows: DataFrame, lexicon: Lexicon, text: str = "review_text", phrases: Phrases | None = None
+    rows: DataFrame,
+    lexicon: Lexicon,
+    text: str = "review_text",
+    phrases: Phrases | None = None,
+    tags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the five sentiment columns, or fill them in place if ``rows`` already has them.
 
-    With ``phrases``, such as ``SET_PHRASES``, idioms and other set phrases override their single words.
+    With ``phrases``, such as ``SET_PHRASES``, idioms and other set phrases override their single words. ``tags``
+    are further new columns to compute in the same step, so that a text goes to Python only once.
     """
+    tags = tags or {}
     added = [name for name in schemas.SENTIMENT.names if name not in rows.columns]
+    found = F.struct(valence_sums(text, lexicon, phrases).alias("_sums"), *[tags[name].alias(name) for name in tags])
     # Behind generators, nothing is computed a second time for a filter on the result.
-    sums = F.inline(F.array(valence_sums(text, lexicon, phrases)))
     return (
-        rows.select("*", sums, sentiment.emphasis(text).alias("_emphasis"))
+        rows.select("*", F.inline(F.array(found)))
+        .select("*", "_sums.*", sentiment.emphasis(text).alias("_emphasis"))
         .withColumn("sentiment_compound", once(sentiment.compound()))
         .withColumns({**sentiment.shares(), "sentiment_label": sentiment_label()})
-        .selectExpr(*rows.columns, *added)
+        .selectExpr(*rows.columns, *added, *tags)
     )
 
 
+def tagged(reviews: DataFrame, tags: Mapping[str, Column], lexicon: Lexicon | None) -> DataFrame:
+    """Scored reviews with the new columns ``tags``. Given a ``lexicon``, the reviews are scored in the same step."""
+    return reviews.withColumns(dict(tags)) if lexicon is None else score(reviews, lexicon, tags=tags)
+
+
 def unscored(cleaned: DataFrame) -> DataFrame:
     """Cleaned reviews in the layout of the stored table, with null in the sentiment columns."""
     blank = cleaned.withColumns({field.name: F.lit(None).cast(field.dataType) for field in schemas.SENTIMENT})

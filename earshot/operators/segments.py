@@ -12,10 +12,13 @@ from earshot.functions.dates import month_label, month_number
 from earshot.functions.labels import segment
 from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent, ratio
+from earshot.functions.valence import Lexicon
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.cleaning import is_named
+from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import top, with_previous
-from earshot.operators.pains import reported_pains
+from earshot.operators.pains import recommended_action, reported_pains
+from earshot.operators.scoring import tagged
 from earshot.operators.tallies import added_up, stacked, tally
 from earshot.sources.scratch import checkpoint
 
@@ -74,16 +77,19 @@ def customer_segments(reviews: DataFrame, keywords: Collection[str]) -> DataFram
 
 
 def tag_reviews(
-    reviews: DataFrame, keywords: Collection[str], aspects: AspectKeywords, patterns: Mapping[str, str]
+    reviews: DataFrame,
+    keywords: Collection[str],
+    aspects: AspectKeywords,
+    patterns: Mapping[str, str],
+    lexicon: Lexicon | None = None,
 ) -> DataFrame:
-    """Each review's segment, themes, aspects and pain points, to trace a summary figure to its reviews."""
-    return with_segment(reviews).select(
-        "id",
-        "product_name",
-        "segment_name",
-        keywords_in(keywords).alias("themes"),
-        groups_in(aspects).alias("aspects"),
-        reported_pains(patterns).alias("pain_points"),
+    """Each review's segment, themes, aspects and pain points, to trace a summary figure to its reviews.
+
+    Reviews that are not scored yet need a ``lexicon``.
+    """
+    found = tagged(reviews, {"themes": keywords_in(keywords), "aspects": groups_in(aspects)}, lexicon)
+    return with_segment(found).select(
+        "id", "product_name", "segment_name", "themes", "aspects", reported_pains(patterns).alias("pain_points")
     )
 
 
@@ -129,3 +135,52 @@ def segment_migration(reviews: DataFrame) -> DataFrame:
         )
         .withColumn("share_pct", percent("moves", F.sum("moves").over(Window.partitionBy("from_segment"))))
     )
+
+
+def winback_audience(reviews: DataFrame, patterns: Mapping[str, str], actions: Mapping[str, str]) -> DataFrame:
+    """The named customers whose latest dated review is a detractor's, with their history and main complaint.
+
+    ``detractor_streak`` counts the reviews since their last one of another segment, and ``top_pain_point`` is what
+    most of those report. Both come from aggregates, so no customer's reviews need to be sorted in one place.
+    """
+    history = checkpoint(
+        reviews.where(is_named() & F.isnotnull("review_date")).select(
+            "customer_name",
+            F.struct("review_date", "id", "product_name").alias("review"),
+            segment().alias("segment_name"),
+            reported_pains(patterns).alias("pains"),
+        )
+    )
+    audience = checkpoint(
+        history.groupBy("customer_name")
+        .agg(
+            F.max("review").alias("latest"),
+            F.expr("max(review) FILTER (WHERE segment_name != 'Detractor') AS last_content"),
+            F.count("*").alias("review_count"),
+            F.expr("bool_or(segment_name = 'Promoter') AS was_promoter"),
+        )
+        .where("NOT latest <=> last_content")
+    )
+    streaks = (
+        join_lookup(history.where("segment_name = 'Detractor'"), audience, ["customer_name"], ["review"], "inner")
+        .where("last_content IS NULL OR review > last_content")
+        .select("customer_name", each_and_null(F.col("pains")).alias("pain"))
+        .groupBy("customer_name", "pain")
+        .count()
+        .groupBy("customer_name")
+        .agg(
+            F.max("count").alias("detractor_streak"),
+            F.expr("min_by(pain, struct(-count, pain)) FILTER (WHERE pain IS NOT NULL) AS top_pain_point"),
+        )
+    )
+    return audience.join(streaks, "customer_name").select(
+        "customer_name",
+        "latest.id",
+        "latest.product_name",
+        "latest.review_date",
+        "review_count",
+        "was_promoter",
+        "detractor_streak",
+        "top_pain_point",
+        recommended_action(actions, "top_pain_point"),
+    )

@@ -36,11 +36,13 @@ def added_up(measures: Sequence[str] = MEASURES) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in measures]
 
 
-def difference(gained: DataFrame, lost: DataFrame, key: Sequence[str]) -> DataFrame:
+def difference(
+    gained: DataFrame, lost: DataFrame, key: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """``gained`` minus ``lost``, for the keys where that is not zero."""
-    negated = lost.withColumns({name: -F.col(name) for name in MEASURES})
-    net = gained.unionByName(negated).groupBy(*key).agg(*added_up())
-    return net.where(" OR ".join(f"{name} != 0" for name in MEASURES))
+    negated = lost.withColumns({name: -F.col(name) for name in measures})
+    net = gained.unionByName(negated).groupBy(*key).agg(*added_up(measures))
+    return net.where(" OR ".join(f"{name} != 0" for name in measures))
 
 
 def tally_each(reviews: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:

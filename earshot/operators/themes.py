@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import month_label, month_number
-from earshot.functions.literals import looked_up, small_table
+from earshot.functions.literals import small_table
 from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent
+from earshot.functions.valence import Lexicon
 from earshot.operators.joins import join_lookup
+from earshot.operators.scoring import tagged
 from earshot.operators.tallies import added_up, tally
 from earshot.sources.scratch import checkpoint
 
@@ -28,24 +30,24 @@ def leading_product() -> Column:
     return F.expr("min_by(product_name, struct(-reviews, product_name)) AS product_name")
 
 
-def theme_tallies(
-    reviews: DataFrame, keywords: Collection[str], by: Sequence[Column | str] = ("product_name",)
-) -> DataFrame:
-    """Tally the reviews that mention each keyword, as ``theme``. A null theme tallies all reviews."""
-    mentions = reviews.withColumn("theme", each_and_null(keywords_in(keywords)))
-    return mentions.groupBy("theme", *by).agg(*tally())
+def theme_tallies(reviews: DataFrame, keywords: Collection[str], lexicon: Lexicon | None = None) -> DataFrame:
+    """Tally each product's reviews that mention each keyword, as ``theme``. A null theme tallies all reviews."""
+    mentions = tagged(reviews, {"themes": keywords_in(keywords)}, lexicon)
+    return mentions.withColumn("theme", each_and_null(F.col("themes"))).groupBy("theme", "product_name").agg(*tally())
 
 
 def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """The theme table, from ``theme_tallies`` by product."""
+    categories = small_table(tallies.sparkSession, keywords.items(), "theme string, theme_category string")
     return (
         tallies.where("theme IS NOT NULL")
         .groupBy("theme")
         .agg(*added_up(), leading_product())
         .where(F.col("reviews") >= min_mentions)
+        .join(categories, "theme", "left")
         .select(
             "theme",
-            looked_up(keywords, "theme").alias("theme_category"),
+            "theme_category",
             F.col("reviews").alias("mention_count"),
             mean_score(digits=4).alias("avg_sentiment"),
             "product_name",
@@ -53,9 +55,14 @@ def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_men
     )
 
 
-def review_themes(reviews: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS) -> DataFrame:
-    """Mentions, mean sentiment and the leading product of each keyword; a review counts once."""
-    return themes_from_tallies(theme_tallies(reviews, keywords), keywords, min_mentions)
+def review_themes(
+    reviews: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS, lexicon: Lexicon | None = None
+) -> DataFrame:
+    """Mentions, mean sentiment and the leading product of each keyword; a review counts once.
+
+    Reviews that are not scored yet need a ``lexicon``.
+    """
+    return themes_from_tallies(theme_tallies(reviews, keywords, lexicon), keywords, min_mentions)
 
 
 def theme_category_trend(reviews: DataFrame, keywords: Mapping[str, str]) -> DataFrame:

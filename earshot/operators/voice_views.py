@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.labels import band, segment
+from earshot.functions.labels import SEGMENTS, band, segment
 from earshot.functions.literals import sql_strings
 from earshot.functions.mentions import keywords_in
 from earshot.functions.numbers import percent
@@ -31,6 +31,24 @@ def pain_order() -> list[Column]:
     return [F.desc("frequency"), F.asc("pain_point")]
 
 
+def segment_order() -> Column:
+    return F.expr(f"array_position(array({sql_strings(SEGMENTS)}), segment_name)")
+
+
+def segment_panel(segments: DataFrame) -> DataFrame:
+    """The card of each segment in display order, and where its share lies in the stacked bar."""
+    in_order, share = Window.orderBy(segment_order()), F.col("pct_of_total").cast("decimal(4,1)")
+    return segments.select(
+        "segment_name",
+        F.row_number().over(in_order).alias("position"),
+        F.expr("segment_name || 's' AS card_title"),
+        *segments.drop("segment_name").columns,
+        F.expr("double(round(cast(avg_rating AS decimal(12,2)), 1)) AS card_rating"),
+        (F.sum(share).over(in_order) - share).cast("double").alias("bar_start"),
+        F.sum(share).over(in_order).cast("double").alias("bar_end"),
+    )
+
+
 def theme_cloud(themes: DataFrame, count: int = 50) -> DataFrame:
     """The most mentioned themes, each with its weight relative to the first and a sentiment band."""
     return top(themes, count, theme_order()).select(

@@ -6,16 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.labels import SEGMENTS
-from earshot.functions.literals import sql_strings
 from earshot.operators.browsing import Filters, newest_first, with_season
 from earshot.operators.campaigns import campaign_performance
 from earshot.operators.dashboard import headline_figures
 from earshot.operators.tallies import stacked
-from earshot.operators.voice_views import pain_order, theme_order
+from earshot.operators.voice_views import pain_order, segment_order, theme_order
 from earshot.plans.reports import VOICE_TABLES
 from earshot.plans.totals import is_current
 from earshot.sources.editions import Edition, publish
@@ -93,7 +90,6 @@ def dashboard_bundle(store: Store, folder: str, theme_count: int = 50) -> Editio
         ["cleaned_reviews", "campaigns", "review_themes", "aspect_sentiment", "pain_points", "customer_segments"]
     )
     reviews, campaigns = tables["cleaned_reviews"], tables["campaigns"]
-    segment_order = F.expr(f"array_position(array({sql_strings(SEGMENTS)}), segment_name)")
     sections = {
         "all_reviews": with_season(_listed(reviews)),
         "kpis": headline_figures(reviews, campaigns),
@@ -101,7 +97,7 @@ def dashboard_bundle(store: Store, folder: str, theme_count: int = 50) -> Editio
         "themes": tables["review_themes"].orderBy(*theme_order()).limit(theme_count),
         "aspect_sentiment": tables["aspect_sentiment"].orderBy("product_name", "aspect"),
         "pain_points": tables["pain_points"].orderBy(*pain_order()),
-        "segments": tables["customer_segments"].orderBy(segment_order),
+        "segments": tables["customer_segments"].orderBy(segment_order()),
     }
     return publish(store.spark, folder, JSON, sections)
 

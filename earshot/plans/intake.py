@@ -11,13 +11,15 @@ from earshot import schemas
 from earshot.concurrency import concurrently
 from earshot.functions.dates import utc_day_number
 from earshot.operators.feed import parse_messages, rejected_messages
-from earshot.operators.joins import within_span
 from earshot.operators.quality import violation_counts, with_violations
 from earshot.sources.scratch import checkpoint
 from earshot.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Tables of messages are partitioned by this.
+DAY_RECEIVED = utc_day_number("received_at")
+
 
 def validate(store: Store, raw_reviews: DataFrame, campaigns: DataFrame) -> dict[str, int]:
     """Split raw rows into ``accepted_reviews`` and ``quarantined_reviews``; return the count per rule."""
@@ -46,7 +48,7 @@ def ingest_feed(store: Store, feed: DataFrame) -> None:
         accepted = parsed.where("status = 'ok'").selectExpr(
             "message_id AS id", *schemas.REVIEW_MESSAGE.names, "received_at"
         )
-        store.append("feed_reviews", accepted)
+        store.append("feed_reviews", accepted, DAY_RECEIVED)
 
 
 def claim(store: Store, job: str) -> None:
@@ -63,13 +65,13 @@ def new_messages(store: Store, feed: DataFrame) -> DataFrame:
 
     All of them are entered in ``seen_messages``, and those that break the schema in ``rejected_messages``.
     """
-    dated = feed.withColumn("day", utc_day_number("received_at"))
+    dated = feed.selectExpr("*", f"{DAY_RECEIVED} AS day")
     parsed = checkpoint(parse_messages(unseen(store, "seen_messages", dated, ["message_id"])))
     concurrently(
         store.spark,
         [
-            lambda: store.append("seen_messages", parsed.select("message_id", "day")),
-            lambda: store.append("rejected_messages", rejected_messages(parsed)),
+            lambda: store.append("seen_messages", parsed.select("message_id", "day"), "day"),
+            lambda: store.append("rejected_messages", rejected_messages(parsed), DAY_RECEIVED),
         ],
     )
     return parsed
@@ -78,10 +80,10 @@ def new_messages(store: Store, feed: DataFrame) -> DataFrame:
 def unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key`` that is in ``rows`` but not in ``table``.
 
-    Copies of a row share its ``day`` number, so only the days that the rows span are read from the table.
+    Copies of a row share its ``day`` number, so only the partitions of those days are read from the table.
     """
     distinct = rows.dropDuplicates(list(key))
     if not store.has(table):
         return distinct
-    seen = within_span(store.read(table), rows, "day")
+    seen = store.read(table, near=rows)
     return distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in key], "anti")

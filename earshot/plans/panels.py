@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from earshot import schemas
+from earshot.functions.literals import small_table
 from earshot.operators import browsing, campaigns, dashboard, voice_views
 from earshot.operators.browsing import Filters
 from earshot.sources.store import Store
@@ -13,13 +14,24 @@ from earshot.sources.store import Store
 class Panels:
     """One view of the dashboard. All its panels show the store as it was when the view was opened.
 
-    ``filters`` apply to the figures, charts and review list; ``term`` to the review list and explorer.
+    ``filters`` apply to the figures, charts and review list; ``term`` to the review list and explorer. The
+    monthly chart sets the products whose name contains ``focal`` against the others, and the product chart drops
+    the brands of the catalogue ``products`` from its labels.
     """
 
-    def __init__(self, store: Store, filters: Filters = Filters(), term: str = "", page: int = 0):
+    def __init__(
+        self,
+        store: Store,
+        filters: Filters = Filters(),
+        term: str = "",
+        page: int = 0,
+        focal: str = "",
+        products: DataFrame | None = None,
+    ):
         self._tables = store.read_all([name for name in store.tables() if name in schemas.STORED_TABLES])
         self._reviews = self._tables["cleaned_reviews"]
-        self._filters, self._term, self._page = filters, term, page
+        self._filters, self._term, self._page, self._focal = filters, term, page, focal
+        self._products = small_table(store.spark, [], "brand string") if products is None else products
 
     def headline(self) -> DataFrame:
         return dashboard.headline_figures(self._reviews, self._tables["campaigns"])
@@ -31,7 +43,7 @@ class Panels:
         return dashboard.filtered_figures(self._reviews, {"chosen": self._filters}).drop("selection")
 
     def charts(self) -> DataFrame:
-        return dashboard.chart_series(self._reviews.where(self._filters.condition()))
+        return dashboard.chart_series(self._reviews.where(self._filters.condition()), self._products, self._focal)
 
     def reviews(self) -> DataFrame:
         hits = self._reviews.where(self._filters.condition() & browsing.matches(self._term))
@@ -62,5 +74,8 @@ class Panels:
     def pain_insights(self) -> DataFrame:
         return voice_views.pain_insights(self._tables["pain_points"])
 
+    def segments(self) -> DataFrame:
+        return voice_views.segment_panel(self._tables["customer_segments"])
+
 
 PANELS = tuple(name for name in vars(Panels) if not name.startswith("_"))

@@ -1,88 +1,135 @@
-"""The five stages that lead from raw input to the stored tables: load, clean, score, voice, analytics."""
+"""The five stages that lead from raw input to the stored tables: load, clean, score, voice, analytics.
+
+Each returns its counts, most of which are taken while its tables are written.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.concurrency import concurrently
 from earshot.functions.valence import Lexicon
 from earshot.operators import aspects, campaigns, cleaning, keywords, pains, scoring, segments, themes
+from earshot.operators.quality import load_report
 from earshot.operators.tallies import added_up
 from earshot.plans.totals import mark_current
 from earshot.sources.inputs import Inputs, check_key
-from earshot.sources.scratch import checkpoint
 from earshot.sources.store import Store
 
+Counts = dict[str, Any]
+
+_SCORE_COUNTS = (
+    "count_if(sentiment_label = 'Positive') AS positive",
+    "count_if(sentiment_label = 'Negative') AS negative",
+    "count_if(sentiment_label = 'Neutral') AS neutral",
+    "round(avg(sentiment_compound), 4) AS avg_sentiment",
+)
+
 
-def load(store: Store, raw_reviews: DataFrame, campaign_rows: DataFrame) -> None:
-    """Start the store afresh from the two raw tables, once their schemas and keys have been checked."""
+def check_raw_tables(raw_reviews: DataFrame, campaign_rows: DataFrame) -> None:
+    """Fail unless both raw tables have their declared columns, and keys that are unique and never null."""
     tables = [("raw_reviews", raw_reviews, "id"), ("campaigns", campaign_rows, "campaign_id")]
     for name, rows, _ in tables:
         schemas.check_schema(name, rows.schema, schemas.STORED_TABLES[name])
-    concurrently(store.spark, [partial(check_key, *table) for table in tables])
+    concurrently(raw_reviews.sparkSession, [partial(check_key, *table) for table in tables])
+
+
+def load(store: Store, raw_reviews: DataFrame, campaign_rows: DataFrame, checked: bool = False) -> Counts:
+    """Start the store afresh from the two raw tables, checking them first unless they are ``checked`` already."""
+    if not checked:
+        check_raw_tables(raw_reviews, campaign_rows)
     with store.transaction():
         store.clear()
-        concurrently(store.spark, [partial(store.write, name, rows) for name, rows, _ in tables])
+        writes = [partial(store.write, "raw_reviews", raw_reviews), partial(store.write, "campaigns", campaign_rows)]
+        return concurrently(store.spark, [load_report(raw_reviews, campaign_rows).first, *writes])[0].asDict()
 
 
-def clean(store: Store, raw_reviews: DataFrame, run_date: date) -> None:
+def clean(store: Store, raw_reviews: DataFrame, run_date: date) -> Counts:
     """Write ``cleaned_reviews``, its sentiment columns still empty. Earlier deliveries are no longer in it."""
+
+    def write_reviews() -> Counts:
+        reviews = scoring.unscored(cleaning.clean_reviews(raw_reviews, run_date))
+        return _write(store, "cleaned_reviews", reviews, "cleaned_count")
+
+    arrivals = raw_reviews.selectExpr("count(*) AS raw_count", "count_if(customer_name IS NULL) AS null_names")
     with store.transaction():
-        store.write("cleaned_reviews", scoring.unscored(cleaning.clean_reviews(raw_reviews, run_date)))
+        raw, kept = concurrently(store.spark, [arrivals.first, write_reviews])
         store.record("deliveries", [])
+    return {**raw.asDict(), **kept, "duplicates_removed": raw.raw_count - kept["cleaned_count"]}
 
 
-def score(store: Store, lexicon: Lexicon) -> None:
-    """Score every stored review, whether or not it has been scored before."""
-    store.write("cleaned_reviews", scoring.score(store.read("cleaned_reviews"), lexicon))
+def score(store: Store, lexicon: Lexicon) -> Counts:
+    """Score every stored review, whether or not it has been scored before, and bucket them for later deliveries."""
+    store.write("cleaned_reviews", scoring.score(store.read("cleaned_reviews"), lexicon), bucket_by="review_id")
+    return store.read("cleaned_reviews").selectExpr(*_SCORE_COUNTS).first().asDict()
 
 
-def voice(store: Store, lists: Inputs) -> None:
+def voice(store: Store, lists: Inputs) -> Counts:
     """Rebuild the theme, aspect, pain point, keyword and segment tables from the stored scored reviews."""
     reviews = store.read("cleaned_reviews").where(cleaning.has_text())
 
-    def write_themes_and_segments() -> None:
-        tallies = checkpoint(segments.segment_tallies(reviews, lists.theme_keywords))
+    def write_themes_and_segments() -> Counts:
+        store.write("segment_tallies", segments.segment_tallies(reviews, lists.theme_keywords))
+        mark_current(store, "segment_tallies", lists.theme_keywords)
+        tallies = store.read("segment_tallies")
         by_product = tallies.groupBy("theme", "product_name").agg(*added_up())
-        concurrently(
-            store.spark,
-            [
-                lambda: write_themes(store, by_product, lists.theme_keywords),
-                lambda: store.write("customer_segments", segments.segments_from_tallies(tallies)),
-            ],
+        return _together(
+            store,
+            lambda: write_themes(store, by_product, lists.theme_keywords),
+            lambda: _write(store, "customer_segments", segments.segments_from_tallies(tallies)),
         )
 
-    def write_aspects() -> None:
-        store.write("aspect_sentiment", aspects.aspect_sentiment(reviews, lists.aspect_keywords))
-
-    def write_pain_points() -> None:
-        store.write("pain_points", pains.pain_points(reviews, lists.pain_patterns, lists.pain_actions))
-
-    def write_keywords() -> None:
-        store.write("keyword_frequency", keywords.keyword_frequency(reviews, lists.stop_words))
-
     with store.transaction():
-        concurrently(store.spark, [write_themes_and_segments, write_aspects, write_pain_points, write_keywords])
         mark_current(store, "voice_tables")
+        return _together(
+            store,
+            write_themes_and_segments,
+            lambda: write_quoting_tables(store, lists),
+            lambda: _write(store, "keyword_frequency", keywords.keyword_frequency(reviews, lists.stop_words)),
+        )
 
 
-def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str, str]) -> None:
+def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str, str]) -> Counts:
     """Write ``review_themes`` and the tallies behind it, from which later deliveries carry on."""
     with store.transaction():
         store.write("theme_tallies", tallies)
-        store.write("review_themes", themes.themes_from_tallies(store.read("theme_tallies"), theme_keywords))
         mark_current(store, "theme_tallies", theme_keywords)
+        return _write(store, "review_themes", themes.themes_from_tallies(store.read("theme_tallies"), theme_keywords))
 
 
-def analytics(store: Store) -> None:
+def write_quoting_tables(store: Store, lists: Inputs) -> Counts:
+    """Write ``aspect_sentiment`` and ``pain_points``, whose quotes no tally could give back once withdrawn."""
+    reviews = store.read("cleaned_reviews").where(cleaning.has_text())
+    with store.transaction():
+        return _together(
+            store,
+            lambda: _write(store, "aspect_sentiment", aspects.aspect_sentiment(reviews, lists.aspect_keywords)),
+            lambda: _write(store, "pain_points", pains.pain_points(reviews, lists.pain_patterns, lists.pain_actions)),
+        )
+
+
+def analytics(store: Store) -> Counts:
     """Write ``campaign_metrics`` and the tallies behind it, from which later deliveries carry on."""
     with store.transaction():
         store.write("campaign_tallies", campaigns.campaign_tallies(store.read("cleaned_reviews")))
-        metrics = campaigns.metrics_from_tallies(store.read("campaign_tallies"), store.read("campaigns"))
-        store.write("campaign_metrics", metrics)
         mark_current(store, "campaign_tallies")
+        metrics = campaigns.metrics_from_tallies(store.read("campaign_tallies"), store.read("campaigns"))
+        return _write(store, "campaign_metrics", metrics)
+
+
+def _write(store: Store, table: str, rows: DataFrame, count: str | None = None) -> Counts:
+    """Write a table and return its number of rows, under the name ``count`` or else its own."""
+    observed = Observation()
+    store.write(table, rows.observe(observed, F.count("*").alias(count or table)))
+    return observed.get
+
+
+def _together(store: Store, *writes: Callable[[], Counts]) -> Counts:
+    return {name: count for counts in concurrently(store.spark, writes) for name, count in counts.items()}

@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.joins import having_keys, within_span
+from earshot.operators.joins import having_keys
 from earshot.operators.tallies import MEASURES, added_up
 from earshot.sources.store import Store
 
@@ -16,21 +16,17 @@ from earshot.sources.store import Store
 def accumulated(
     store: Store, table: str, change: DataFrame, key: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The stored totals plus ``change``, for just the keys in ``change``, which is read several times.
-
-    If the key has a ``day`` number, only those days are read.
-    """
+    """The stored totals plus ``change``, for just the keys in ``change``, which is read several times."""
     change = change.select(*key, *measures)
     if not store.has(table):
         return change
-    stored = within_span(store.read(table), change, "day") if "day" in key else store.read(table)
-    earlier = having_keys(stored, change, key).select(*key, *measures)
+    earlier = having_keys(store.read(table, near=change), change, key).select(*key, *measures)
     return earlier.unionByName(change).groupBy(*key).agg(*added_up(measures))
 
 
-def merge_tallies(store: Store, table: str, tallies: DataFrame, key: Sequence[str]) -> None:
-    """Merge tallies into a table; one that has no reviews left is deleted."""
-    store.merge(table, tallies.where("reviews > 0"), key, gone=tallies.where("reviews = 0"))
+def merge_tallies(store: Store, table: str, tallies: DataFrame, key: Sequence[str], count: str = "reviews") -> None:
+    """Merge tallies into a table; one whose ``count`` has fallen to zero is deleted."""
+    store.merge(table, tallies.where(f"{count} > 0"), key, gone=tallies.where(f"{count} = 0"))
 
 
 def mark_current(store: Store, result: str, words: Collection[str] = ()) -> None:

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot import schemas
 from earshot.concurrency import concurrently
 from earshot.operators.cleaning import clean_reviews, kept_reviews
 from earshot.operators.scoring import score, unscored
@@ -37,13 +36,12 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def scored_store(inputs: Inputs, ranked: bool = True, with_campaigns: bool = False) -> Store:
-    """A new store with the reviews, cleaned and scored in one write; ``row_rank`` only if ``ranked``."""
+def scored_store(inputs: Inputs, with_campaigns: bool = False) -> Store:
+    """A new store with the reviews, cleaned and scored in one write."""
     store = new_store(inputs.spark)
 
     def write_reviews() -> None:
-        reviews = ranked_and_scored(inputs) if ranked else scored(inputs).select(schemas.SCORED_REVIEWS.names)
-        store.write("cleaned_reviews", reviews)
+        store.write("cleaned_reviews", ranked_and_scored(inputs), bucket_by="review_id")
 
     def write_campaigns() -> None:
         store.write("campaigns", inputs.campaigns)

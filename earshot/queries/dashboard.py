@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import browsing, dashboard, voice_views
+from earshot.operators import browsing, dashboard, segments, voice_views
 from earshot.operators.browsing import Filters
+from earshot.plans.panels import Panels
 from earshot.queries import voice
-from earshot.queries.common import cleaned, scored
+from earshot.queries.common import cleaned, scored, scored_store
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import checkpoint
 
+FOCAL_LINE = "Ski Boots"
 FOCAL_PRODUCT = "Velmorra Tarn Ski Boots"
 SELECTIONS = {
     "all": Filters(),
@@ -47,10 +49,11 @@ def filtered_kpis(
 
 
 def filtered_charts(
-    spark: SparkSession, data_dir: str, filters: Filters = Filters(source="Web Shop")
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(source="Web Shop"), focal: str = FOCAL_LINE
 ) -> DataFrame:
     """The product, month and season charts for one choice of the filters."""
-    return dashboard.chart_series(scored(Inputs(spark, data_dir)).where(filters.condition()))
+    inputs = Inputs(spark, data_dir)
+    return dashboard.chart_series(scored(inputs).where(filters.condition()), inputs.products, focal)
 
 
 def facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.product_sentiment(scored(inputs), inputs.products)
 
 
-def monthly_volume(spark: SparkSession, data_dir: str, focal: str = "Ski Boots") -> DataFrame:
+def monthly_volume(spark: SparkSession, data_dir: str, focal: str = FOCAL_LINE) -> DataFrame:
     """The monthly review volume of one product line against all other products."""
     return dashboard.monthly_volume(cleaned(Inputs(spark, data_dir)), focal)
 
@@ -126,3 +129,11 @@ def voice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voice tab's headline: top theme, top pain point, and the promoter and detractor shares."""
     inputs = Inputs(spark, data_dir)
     return voice_views.voice_headline_of_reviews(scored(inputs), inputs.theme_keywords, inputs.pain_patterns)
+
+
+def segment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promoter, passive and detractor cards and their stacked bar, served from the stored segments."""
+    inputs = Inputs(spark, data_dir)
+    store = scored_store(inputs)
+    store.write("customer_segments", segments.customer_segments(store.read("cleaned_reviews"), inputs.theme_keywords))
+    return Panels(store).segments()

@@ -9,7 +9,8 @@ from earshot.operators.browsing import Filters
 from earshot.operators.tallies import stacked
 from earshot.plans import exports, stages
 from earshot.plans.reports import VOICE_TABLES, control_totals
-from earshot.queries.common import scored, scored_store
+from earshot.plans.runs import FULL_RUN, run
+from earshot.queries.common import RUN_DATE, new_store, scored, scored_store
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import checkpoint, new_folder
 
@@ -43,7 +44,7 @@ def export_campaigns_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_voice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five voice tables as labelled CSV sections, and report on each."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, ranked=False)
+    store = scored_store(inputs)
     stages.voice(store, inputs)
     edition = exports.voice_csv(store, new_folder(spark, "export"))
     return control_totals({name: edition.read(name.upper()) for name in VOICE_TABLES}).selectExpr(
@@ -56,9 +57,8 @@ def export_voice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every table of a store that has no campaign metrics yet, and report what was skipped."""
-    inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, with_campaigns=True)
-    stages.voice(store, inputs)
+    store = new_store(spark)
+    run(Inputs(spark, data_dir), store, RUN_DATE, FULL_RUN[:-1])
     edition = exports.tables_csv(store, new_folder(spark, "export"))
     exported = [
         edition.read(name).selectExpr(f"'{name}' AS table_name", "'exported' AS status", "count(*) AS row_count")

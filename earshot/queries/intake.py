@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.operators import duplicates, quality
+from earshot.operators import catalogue, duplicates, quality
 from earshot.operators.tallies import stacked
 from earshot.plans import intake, stages
-from earshot.queries.common import RUN_DATE, new_store
+from earshot.queries.common import RUN_DATE, cleaned, new_store
 from earshot.sources.inputs import Inputs
 
 
@@ -63,3 +63,9 @@ def dedup_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace resent, edited and reposted copies of a review to its first row."""
     return duplicates.duplicate_groups(Inputs(spark, data_dir).raw_reviews)
+
+
+def resolve_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each review to its catalogue product despite stray spellings, and flag wrong categories."""
+    inputs = Inputs(spark, data_dir)
+    return catalogue.resolve_products(cleaned(inputs), inputs.products)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
 from earshot.functions.literals import small_table
+from earshot.operators.tallies import stacked
 from earshot.operators.themes import theme_tallies
 from earshot.plans import deliveries, reports, stages
 from earshot.plans.runs import ETL_RUN, FINAL_STAGE, run
@@ -18,6 +19,15 @@ from earshot.sources.store import Store
 
 DELIVERY = "review_updates"
 
+# The column that names the entries of each voice table.
+_ENTRIES = {
+    "review_themes": "theme",
+    "aspect_sentiment": "aspect",
+    "pain_points": "pain_point",
+    "keyword_frequency": "keyword",
+    "customer_segments": "segment_name",
+}
+
 
 def full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load, clean, score, build the voice tables and measure campaigns; report the nine stored tables."""
@@ -26,6 +36,13 @@ def full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> D
     return reports.store_summary(store)
 
 
+def starter_pack_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A full run from reviews and campaigns alone, with the starter pack for all six word lists."""
+    store = new_store(spark)
+    run(Inputs(spark, data_dir, starter_lists=schemas.WORD_LISTS), store, run_date)
+    return reports.store_summary(store)
+
+
 def etl_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The light run: clean the reviews and store campaign metrics without scoring any text."""
     store = new_store(spark)
@@ -36,7 +53,7 @@ def etl_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Da
 def voice_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five voice tables from stored scored reviews, and report on them."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, ranked=False)
+    store = scored_store(inputs)
     stages.voice(store, inputs)
     return reports.store_summary(store, reports.VOICE_TABLES)
 
@@ -71,17 +88,13 @@ def resume_full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def upsert_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a later delivery into the stored reviews: the new row wins and its scores are reset."""
-    inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs)
-    deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
-    return deliveries.reviews_with_origin(store)
+    return deliveries.reviews_with_origin(_merged_store(Inputs(spark, data_dir)))
 
 
 def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a merge, score only the reviews without scores and patch them into the stored table."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, ranked=False)
-    deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
+    store = _merged_store(inputs)
     deliveries.score_pending(store, inputs.lexicon)
     return deliveries.reviews_with_origin(store).select("origin", "id", "review_id", *schemas.SENTIMENT.names)
 
@@ -89,7 +102,7 @@ def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored campaign metrics up to date after a delivery of new, edited and late reviews."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, ranked=False, with_campaigns=True)
+    store = scored_store(inputs, with_campaigns=True)
     stages.analytics(store)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     return store.read("campaign_metrics")
@@ -98,8 +111,30 @@ def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored themes up to date after a delivery, without searching unchanged reviews again."""
     inputs = Inputs(spark, data_dir)
-    store, keywords = scored_store(inputs, ranked=False), inputs.theme_keywords
+    store, keywords = scored_store(inputs), inputs.theme_keywords
     stages.write_themes(store, theme_tallies(store.read("cleaned_reviews"), keywords), keywords)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     themes = store.read("review_themes").join(store.read("previous_mentions"), "theme", "left")
     return themes.fillna({"previous_count": 0})
+
+
+def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all five stored voice tables up to date together after a delivery, and list their rows."""
+    inputs = Inputs(spark, data_dir)
+    store = scored_store(inputs)
+    stages.voice(store, inputs)
+    deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
+    rows = stacked(
+        [
+            table.withColumnRenamed(_ENTRIES[name], "entry").selectExpr(f"'{name}' AS table_name", "*")
+            for name, table in store.read_all(list(_ENTRIES)).items()
+        ]
+    )
+    key = ["table_name", "entry", "product_name"]
+    return rows.select(*key, *rows.drop(*key).columns)
+
+
+def _merged_store(inputs: Inputs) -> Store:
+    store = scored_store(inputs)
+    deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
+    return store

@@ -9,7 +9,9 @@ SELECT product_category, season, count(campaign_id) AS campaigns,
     100 * coalesce(sum(spend) FILTER (spend > 0), 0) / sum(sum(spend) FILTER (spend > 0)) OVER category
         AS spend_share_pct,
     100 * count(id) / nullif(sum(count(id)) OVER category, 0) AS reviews_share_pct
-FROM (SELECT * FROM campaigns UNION ALL BY NAME SELECT id, product_category, season FROM review_facts)
-WHERE product_category IS NOT NULL AND season IS NOT NULL
+FROM (
+    SELECT * FROM campaigns
+    UNION ALL BY NAME
+    SELECT id, product_category, if(review_date IS NOT NULL, season, NULL) AS season FROM review_facts)
 GROUP BY product_category, season
 WINDOW category AS (PARTITION BY product_category)

@@ -12,7 +12,7 @@ from earshot.sources.inputs import Inputs
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions, mean sentiment and the leading product of each theme keyword."""
     inputs = Inputs(spark, data_dir)
-    return themes.review_themes(scored(inputs), inputs.theme_keywords)
+    return themes.review_themes(cleaned(inputs), inputs.theme_keywords, lexicon=inputs.lexicon)
 
 
 def theme_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def frequent_theme_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product fares on each aspect, with a quote for either side."""
     inputs = Inputs(spark, data_dir)
-    return aspects.aspect_sentiment(scored(inputs), inputs.aspect_keywords)
+    return aspects.aspect_sentiment(cleaned(inputs), inputs.aspect_keywords, lexicon=inputs.lexicon)
 
 
 def sentence_aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +121,17 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(scored(Inputs(spark, data_dir)))
 
 
+def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose latest review makes them detractors, with their main complaint and the action to take."""
+    inputs = Inputs(spark, data_dir)
+    return segments.winback_audience(scored(inputs), inputs.pain_patterns, inputs.pain_actions)
+
+
 def tag_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's themes, aspects, pain points and segment."""
     inputs = Inputs(spark, data_dir)
-    return segments.tag_reviews(
-        scored(inputs), inputs.theme_keywords, inputs.aspect_keywords, inputs.pain_patterns
-    )
+    lists = inputs.theme_keywords, inputs.aspect_keywords, inputs.pain_patterns
+    return segments.tag_reviews(cleaned(inputs), *lists, lexicon=inputs.lexicon)
 
 
 def word_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

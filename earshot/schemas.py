@@ -60,6 +60,16 @@ PAIN_PATTERNS = columns(pain_point=TEXT, pattern=TEXT)
 PAIN_ACTIONS = columns(pain_point=TEXT, recommended_action=TEXT)
 STOP_WORDS = columns(word=TEXT, list_name=TEXT)
 
+# Each word list's schema, and whether its first column is a key.
+WORD_LISTS = {
+    "lexicon": (LEXICON, True),
+    "theme_keywords": (THEME_KEYWORDS, True),
+    "aspect_keywords": (ASPECT_KEYWORDS, False),
+    "pain_patterns": (PAIN_PATTERNS, True),
+    "pain_actions": (PAIN_ACTIONS, True),
+    "stop_words": (STOP_WORDS, False),
+}
+
 # Results
 
 KEPT_REVIEWS = columns(

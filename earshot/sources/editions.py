@@ -54,7 +54,7 @@ def publish(
 def current_edition(spark: SparkSession, path: str, file_format: Format) -> Edition:
     """The newest finished edition in the folder ``path``."""
     folder = Folder(spark, path)
-    marker = folder.last(f"edition-*/{MARKER}")
+    marker = folder.last("edition-*", MARKER)
     if marker is None:
         raise FileNotFoundError(f"no finished export in {path}")
     declared = {k: StructType.fromJson(v) for k, v in json.loads(folder.read_text(marker)).items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +26,19 @@ class Folder:
         """The bytes in a file, or in all files of a folder."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
-    def last(self, pattern: str) -> str | None:
-        """The relative path that matches the glob ``pattern`` and sorts last, or None."""
-        matches = self._fs.globStatus(self._locate(pattern))
-        if not matches:
-            return None
-        parts = matches[len(matches) - 1].getPath().toString().split("/")
-        return "/".join(parts[-1 - pattern.count("/") :])
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match the glob ``pattern``, from the one that sorts last."""
+        matches = self._fs.globStatus(self._locate(pattern)) or []
+        for place in reversed(range(len(matches))):
+            parts = matches[place].getPath().toString().split("/")
+            yield "/".join(parts[-1 - pattern.count("/") :])
+
+    def last(self, pattern: str, inner: str | None = None) -> str | None:
+        """The last match of ``pattern``, or of ``inner`` in the last such folder that has one; else None."""
+        for match in self.matching(pattern):
+            if found := (self.last(f"{match}/{inner}") if inner else match):
+                return found
+        return None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))

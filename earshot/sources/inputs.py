@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
 from earshot.functions.sentiment import MODIFIERS
 from earshot.schemas import SchemaError, check_schema
+from earshot.sources import starter_pack
 from earshot.sources.files import Folder
 from earshot.sources.formats import CSV
 
-# Word lists are kept by hand and travel to every task inside the query plan, so their size is bounded.
-MAX_WORD_LIST_ROWS = 100_000
+log = logging.getLogger(__name__)
 
 
 class Inputs:
-    """A folder with one ``<table>.parquet`` or ``<table>.csv``, file or folder, per input table."""
+    """A folder with one ``<table>.parquet`` or ``<table>.csv``, file or folder, per input table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The starter pack stands in for any word list that the folder lacks or that ``starter_lists`` names.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, starter_lists: Collection[str] = ()):
         self.spark = spark
+        self._starter_lists = starter_lists
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -67,40 +74,40 @@ class Inputs:
         A ``lexicon.txt`` in the form in which lexicons are usually published, a token and its valence per
         line with tabs between, takes the place of the table and is given the common English modifiers.
         """
-        if self._folder.exists("lexicon.txt"):
+        if "lexicon" not in self._starter_lists and self._folder.exists("lexicon.txt"):
             reader = self.spark.read.schema("token string, weight double").options(sep="\t", quote="")
             lines = reader.csv(self._folder.child("lexicon.txt"))
             words = {token.lower(): ("word", weight) for token, weight in _collected("lexicon", lines)}
             return {**words, **MODIFIERS}
-        return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon", schemas.LEXICON)}
+        return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon")}
 
     @cached_property
     def theme_keywords(self) -> dict[str, str]:
         """Keyword to theme category."""
-        return dict(self._word_list("theme_keywords", schemas.THEME_KEYWORDS))
+        return dict(self._word_list("theme_keywords"))
 
     @cached_property
     def aspect_keywords(self) -> dict[str, list[str]]:
         """Aspect to its keywords."""
         aspects: dict[str, list[str]] = {}
-        for aspect, keyword in self._word_list("aspect_keywords", schemas.ASPECT_KEYWORDS):
+        for aspect, keyword in self._word_list("aspect_keywords"):
             aspects.setdefault(aspect, []).append(keyword)
         return aspects
 
     @cached_property
     def pain_patterns(self) -> dict[str, str]:
         """Pain point to the regular expression that finds it."""
-        return dict(self._word_list("pain_patterns", schemas.PAIN_PATTERNS))
+        return dict(self._word_list("pain_patterns"))
 
     @cached_property
     def pain_actions(self) -> dict[str, str]:
         """Pain point to recommended action."""
-        return dict(self._word_list("pain_actions", schemas.PAIN_ACTIONS))
+        return dict(self._word_list("pain_actions"))
 
     @cached_property
     def stop_words(self) -> set[str]:
         """The union of all stop word lists."""
-        return {word for word, _ in self._word_list("stop_words", schemas.STOP_WORDS)}
+        return {word for word, _ in self._word_list("stop_words")}
 
     def _check_files(self, name: str, schema: StructType) -> None:
         try:
@@ -115,15 +122,23 @@ class Inputs:
             return CSV.read(self.spark, self._folder.child(f"{name}.csv"), schema)
         return self.spark.read.schema(schema).parquet(self._folder.child(f"{name}.parquet"))
 
-    def _word_list(self, name: str, schema: StructType) -> list[Row]:
-        return _collected(name, self._read(name, schema))
-
-
-def _collected(name: str, word_list: DataFrame) -> list[Row]:
-    rows = word_list.take(MAX_WORD_LIST_ROWS + 1)
-    if len(rows) > MAX_WORD_LIST_ROWS:
-        raise SchemaError(f"{name}: a word list may hold at most {MAX_WORD_LIST_ROWS} rows")
-    if any(None in tuple(row) for row in rows):
+    def _word_list(self, name: str) -> list[tuple]:
+        """The rows of a word list, once its columns and its key have been checked."""
+        if name in self._starter_lists or not any(self._folder.exists(name + kind) for kind in (".parquet", ".csv")):
+            log.log(logging.INFO if name in self._starter_lists else logging.WARNING, "using the starter %s", name)
+            return starter_pack.WORD_LISTS[name]
+        schema, keyed = schemas.WORD_LISTS[name]
+        rows = _collected(name, self.table(name, schema))
+        for key, count in Counter(row[0] if keyed else row for row in rows).most_common(1):
+            if count > 1:
+                raise SchemaError(f"{name}: {key!r} must be unique, but is there {count} times")
+        return rows
+
+
+def _collected(name: str, word_list: DataFrame) -> list[tuple]:
+    """A hand-kept list, which does not grow with the reviews. Spark broadcasts it if it is too large for a task."""
+    rows = list(map(tuple, word_list.collect()))
+    if any(None in row for row in rows):
         raise SchemaError(f"{name}: every row needs a value in {', '.join(word_list.columns)}")
     return sorted(rows)
 

@@ -4,41 +4,58 @@ Spark cannot overwrite a Parquet table that it is reading, nor replace several t
 write goes to a new folder, and a small numbered manifest names the folders that make up each table.
 Adding the next manifest is the only step that changes what readers see: a job that fails leaves the
 store as it was. Nothing is ever deleted; a folder that the newest manifest omits is safe to expire.
+
+A read is a plain scan. A table that changes is partitioned, and a change rewrites only its partitions.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from earshot import schemas
 from earshot.sources.files import Folder
+from earshot.sources.scratch import written
+
+# A table that is kept by key has buckets of at most about this size.
+BUCKET_BYTES = 128 << 20
+MIN_BUCKETS = 8
 
-# When appends or merges have left this many folders in a table, the newest ones are combined.
+# An append rewrites a partition that has this many folders, instead of adding one more.
 MAX_FOLDERS = 16
 
-# A changed row carries the number of its merge, and whether that merge deleted it.
-_CHANGE_COLUMNS = schemas.columns(_merge=schemas.INT, _gone=BooleanType())
+_PARTITION = "stored_partition"
 
 
 @dataclass
 class _Table:
-    """Folders of ``rows``, overridden by ``key`` by the folders of ``changes``, oldest first."""
+    """``folders`` and their sizes, partitioned by the value of the expression ``by``, or by ``buckets`` of its hash."""
 
     schema: dict[str, Any]
-    rows: list[str]
-    revision: str
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    by: str | None = None
+    buckets: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
+    revision: str = ""
+
+    def partition(self) -> Column:
+        value = f"pmod(xxhash64(string({self.by})), {self.buckets})" if self.buckets else f"nvl({self.by}, 0)"
+        return F.expr(f"{value} AS {_PARTITION}")
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that ``rows`` belong in; the buckets or the calendar bound their number."""
+        if self.by is None or not self.folders:
+            return list(self.folders)
+        wanted = {f"{_PARTITION}={value}" for (value,) in rows.select(self.partition()).distinct().collect()}
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
 @dataclass
@@ -74,7 +91,9 @@ class Store:
         try:
             yield
             draft.number += 1
-            self._folder.create_text(f"_manifests/{draft.number:010d}.json", json.dumps(asdict(draft)))
+            # A thousand to a folder, so that the newest is found without listing them all.
+            name = f"_manifests/{draft.number // 1000:07d}/{draft.number % 1000:03d}.json"
+            self._folder.create_text(name, json.dumps(asdict(draft)))
         finally:
             self._draft = None
 
@@ -86,71 +105,64 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders, relative to the root, that hold a table now."""
-        table = self._manifest().table(name)
-        return table.rows + table.changes
+        return list(self._manifest().table(name).folders)
 
     def revision(self, name: str) -> str:
-        """A token that changes with every write, append and merge, but not with compaction."""
+        """A token that changes with every write, append and merge."""
         return self._manifest().table(name).revision
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Later writes do not affect the returned frame."""
-        return self._current_rows(self._manifest().table(name))
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table as it is now, or just the partitions that the rows ``near`` belong in.
+
+        Later writes do not affect the returned frame.
+        """
+        table = self._manifest().table(name)
+        return self._scan(table, table.folders if near is None else table.folders_for(near))
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables as of one moment, even while another job is writing."""
-        manifest = self._manifest()
-        return {name: self._current_rows(manifest.table(name)) for name in names}
+        tables = dict(zip(names, map(self._manifest().table, names)))
+        return {name: self._scan(table, table.folders) for name, table in tables.items()}
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Create or replace a table."""
+    def write(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
+        """Create or replace a table. Name the first column of its key as ``bucket_by`` if merges will follow."""
         with self.transaction():
-            folder = self._save(name, rows)
-            self._draft.tables[name] = _Table(rows.schema.jsonValue(), [folder], revision=folder)
+            size = sum(self._draft.table(name).folders.values()) if self.has(name) else 0
+            buckets = max(MIN_BUCKETS, 2 * size // BUCKET_BYTES) if bucket_by else 0
+            self._save(name, _Table(rows.schema.jsonValue(), bucket_by, buckets), rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never merged into, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, day: str) -> None:
+        """Add rows to a table that is partitioned by ``day``, a SQL expression for a day number."""
         with self.transaction():
-            if not self.has(name):
-                self.write(name, rows)
-                return
-            table = self._draft.table(name)
-            if table.key:
-                raise ValueError(f"{name} is kept by key; merge into it instead")
-            table.revision = self._save(name, rows)
-            table.rows.append(table.revision)
-            if len(table.rows) >= MAX_FOLDERS:
-                start = self._worth_combining(table.rows)
-                table.rows[start:] = [self._save(name, self._scan(table, table.rows[start:]))]
+            table = self._draft.tables.get(name) or _Table(rows.schema.jsonValue(), day)
+            sizes = Counter(map(_partition_of, table.folders))
+            crowded = [folder for folder in table.folders if sizes[_partition_of(folder)] >= MAX_FOLDERS]
+            self._save(name, table, rows.unionByName(self._scan(table, crowded)), replaced=crowded)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None) -> None:
-        """Replace or insert ``rows`` and delete the rows with a key in ``gone``, writing only those.
+        """Replace or insert ``rows`` and delete the rows with a key in ``gone``, rewriting only their buckets.
 
-        ``key`` holds column names or SQL expressions, and null equals null. A key may occur only once
-        in ``rows`` and ``gone`` together. Columns that only one side has are null on the other.
+        ``key`` holds column names or SQL expressions, and null equals null. A key may occur only once in ``rows``.
+        Columns that only one side has are null on the other. A table without buckets, or one that has outgrown
+        them, is rewritten whole.
         """
         with self.transaction():
             if not self.has(name):
-                self.write(name, rows)
+                self.write(name, rows, key[0])
                 return
-            table = self._draft.table(name)
-            if table.key not in ([], list(key)):
-                raise ValueError(f"{name} is kept by {table.key}, not by {list(key)}")
-            rows = self._scan(table, table.rows).limit(0).unionByName(rows, allowMissingColumns=True)
-            changes = rows.withColumn("_gone", F.lit(False))
-            if gone is not None:
-                changes = changes.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-            table.revision = self._save(name, changes.withColumn("_merge", F.lit(len(table.changes))))
-            table.changes.append(table.revision)
-            table.schema, table.key = rows.schema.jsonValue(), list(key)
-            if len(table.changes) >= MAX_FOLDERS:
-                self._combine_changes(name, table)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, which makes it cheaper to read."""
-        with self.transaction():
-            table = self._draft.table(name)
-            table.rows, table.changes = [self._save(name, self._current_rows(table))], []
+            table, changes = self._draft.table(name), rows.withColumn("_stays", F.lit(True))
+            changes = written(changes if gone is None else changes.unionByName(gone, allowMissingColumns=True))
+            fits = sum(table.folders.values()) < table.buckets * BUCKET_BYTES
+            touched = table.folders_for(changes) if fits else list(table.folders)
+
+            changed = changes.selectExpr(*[f"{part} AS _key{i}" for i, part in enumerate(key)])
+            same = F.expr(" AND ".join(f"{part} <=> _key{i}" for i, part in enumerate(key)))
+            merged = self._scan(table, touched, rows.schema).join(changed, same, "anti")
+            merged = merged.unionByName(changes.where("_stays").select(rows.columns), allowMissingColumns=True)
+            if fits:
+                self._save(name, table, merged, replaced=touched)
+            else:
+                self.write(name, merged, key[0])
 
     def clear(self) -> None:
         """Start again without tables or notes."""
@@ -168,48 +180,30 @@ class Store:
     def _manifest(self) -> _Manifest:
         if self._draft is not None:
             return self._draft
-        newest = self._folder.last("_manifests/*.json")
+        newest = self._folder.last("_manifests/*", "*.json")
         if newest is None:
             return _Manifest()
         saved = json.loads(self._manifest_text(newest))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
         return _Manifest(saved["number"], tables, saved["notes"])
 
-    def _current_rows(self, table: _Table) -> DataFrame:
-        rows = self._scan(table, table.rows)
-        if not table.changes:
-            return rows
-        keys = {f"_key{i}": F.expr(part) for i, part in enumerate(table.key)}
-        changed = self._scan(table, table.changes).withColumns(keys).select(*keys)
-        untouched = rows.join(changed, [part.eqNullSafe(F.col(alias)) for alias, part in keys.items()], "anti")
-        return untouched.unionByName(self._last_changes(table, table.changes).where("NOT _gone").drop("_gone"))
-
-    def _last_changes(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*map(F.expr, table.key)).orderBy(F.desc("_merge")))
-        changes = self._scan(table, folders, _CHANGE_COLUMNS)
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age", "_merge")
-
-    def _combine_changes(self, name: str, table: _Table) -> None:
-        start = self._worth_combining(table.rows + table.changes) - len(table.rows)
-        if start < 0:
-            self.compact(name)
-        else:
-            combined = self._last_changes(table, table.changes[start:]).withColumn("_merge", F.lit(start))
-            table.changes[start:] = [self._save(name, combined)]
-
-    def _worth_combining(self, folders: Sequence[str]) -> int:
-        """Where the newest folders of similar size begin, so that a large one is not rewritten for a few rows."""
-        sizes = [self._folder.size(folder) for folder in folders]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        return start
-
-    def _scan(self, table: _Table, folders: Sequence[str], *extra: StructType) -> DataFrame:
-        schema = schemas.columns(StructType.fromJson(table.schema), *extra)
+    def _scan(self, table: _Table, folders: Collection[str], more: StructType = StructType()) -> DataFrame:
+        stored = StructType.fromJson(table.schema)
+        schema = StructType([*stored, *[column for column in more if column.name not in stored.names]])
         return self.spark.read.schema(schema).parquet(*map(self._folder.child, folders))
 
-    def _save(self, name: str, rows: DataFrame) -> str:
+    def _save(self, name: str, table: _Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.child(folder))
-        return folder
+        if table.by is None:
+            rows.write.parquet(self._folder.child(folder))
+        else:
+            placed = rows.select("*", table.partition()).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(self._folder.child(folder))
+        added = [folder] if table.by is None else self._folder.matching(f"{folder}/{_PARTITION}=*")
+        kept = {one: table.folders[one] for one in sorted(table.folders.keys() - replaced)}
+        folders = kept | {one: self._folder.size(one) for one in added}
+        self._draft.tables[name] = _Table(rows.schema.jsonValue(), table.by, table.buckets, folders, folder)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/")[2]

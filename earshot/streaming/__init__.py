@@ -2,7 +2,7 @@
 
 No row may be dropped for coming late, so there is no watermark after which Spark could release the
 state of a streaming aggregation. The jobs therefore keep their state in the store instead: each batch
-is folded into the stored rows that it touches, in one transaction with the record of what has been
-seen. A batch that is replayed after a failure finds nothing new, so every row counts exactly once,
+reads and rewrites only the partitions that it touches, in one transaction with the record of what has
+been seen. A batch that is replayed after a failure finds nothing new, so every row counts exactly once,
 whatever the order and batching. Give each job a store of its own.
 """

@@ -40,7 +40,7 @@ def fold_pain_alerts(
         .withColumn("window_start", F.window("received_at", window, slide)["start"])
         .groupBy(*key)
         .agg(*tally())
-        .withColumn("day", utc_day_number("window_start"))
+        .withColumn("day", F.expr(utc_day_number("window_start")))
     )
     totals = checkpoint(accumulated(store, "pain_windows", change, ["day", *key]))
     alerts = totals.where(F.col("reviews") >= min_reports).select(
@@ -75,9 +75,9 @@ def fold_negative_bursts(
     )
     nearby = slots.limit(0)
     if store.has("negative_runs"):
-        nearby = checkpoint(_within_reach(store.read("negative_runs"), slots, gap))
+        nearby = checkpoint(_within_reach(store.read("negative_runs", near=slots), slots, gap))
 
-    runs = checkpoint(_joined_runs(slots.unionByName(nearby), gap).withColumn("last_day", utc_day_number("last_at")))
+    runs = checkpoint(_joined_runs(slots.unionByName(nearby), gap))
     superseded = nearby.select(*key).subtract(runs.select(*key))
     bursts = runs.where(F.col("messages") >= min_messages).select(
         *key, "last_at", "messages", mean_score(count="messages").alias("avg_sentiment")
@@ -92,13 +92,12 @@ def fold_negative_bursts(
 
 
 def _within_reach(runs: DataFrame, slots: DataFrame, gap: Column) -> DataFrame:
-    """The stored runs that new slots could extend. Runs that ended on earlier days are not even read."""
+    """The stored runs that new slots could extend."""
     reach = slots.groupBy(F.col("product_name").alias("product")).agg(
         (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
     )
-    recent = runs.where(F.col("last_day") >= F.lit(reach.agg(F.min(utc_day_number("since"))).first()[0]))
     overlapping = F.expr("product_name = product AND last_at >= since AND first_at <= until")
-    return recent.join(reach, overlapping, "semi").drop("last_day")
+    return runs.join(reach, overlapping, "semi")
 
 
 def _joined_runs(runs: DataFrame, gap: Column) -> DataFrame:

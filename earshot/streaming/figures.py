@@ -38,7 +38,7 @@ def fold_campaign_figures(store: Store, batch: DataFrame, lexicon: Lexicon, camp
         for reviews in fold_latest_versions(store, batch, lexicon)
     )
     figures = (
-        accumulated(store, "live_campaigns", difference(gained, lost, key), key)
+        accumulated(store, "live_campaigns", checkpoint(difference(gained, lost, key)), key)
         .join(campaigns.select("campaign_id", "campaign_name"), key)
         .withColumns(
             {
@@ -54,9 +54,11 @@ def fold_campaign_figures(store: Store, batch: DataFrame, lexicon: Lexicon, camp
 def fold_funnel_rates(store: Store, batch: DataFrame) -> None:
     """Keep weekly click-through and conversion rates in ``weekly_funnel``. Equal events count once."""
     usable = batch.where(F.isnotnull("ts") & F.col("event_type").isin(*FUNNEL_STEPS))
-    dated = usable.withColumn("day", F.unix_date(F.col("ts").cast("date")))
-    events = checkpoint(unseen(store, "funnel_events", dated, dated.columns))
-    store.append("funnel_events", events)
+    content = F.to_json(F.struct(*[F.col(name).cast("string").alias(name) for name in batch.columns]))
+    dated = usable.select("ts", "event_type", F.unhex(F.sha2(content, 256)).alias("digest"))
+    dated = dated.withColumn("day", F.unix_date(F.col("ts").cast("date")))
+    events = checkpoint(unseen(store, "funnel_events", dated, ["digest"]))
+    store.append("funnel_events", events.select("digest", "day"), "day")
 
     key = ["week_start"]
     counters = [F.count_if(F.col("event_type") == step).alias(name) for step, name in FUNNEL_STEPS.items()]

@@ -14,7 +14,7 @@ from earshot.operators.cleaning import first_copies, has_text, repaired
 from earshot.operators.feed import scored_messages
 from earshot.operators.joins import having_keys
 from earshot.operators.scoring import score
-from earshot.plans.intake import new_messages
+from earshot.plans.intake import DAY_RECEIVED, new_messages
 from earshot.sources.scratch import checkpoint
 from earshot.sources.store import Store
 
@@ -42,7 +42,7 @@ def fold_raw_reviews(store: Store, batch: DataFrame, lexicon: Lexicon, run_date:
     """
     leading = first_copies(batch)
     if store.has("first_ids"):
-        known = having_keys(store.read("first_ids"), batch, ["review_id"]).toDF("known_review", "known_id")
+        known = having_keys(store.read("first_ids", near=batch), batch, ["review_id"]).toDF("known_review", "known_id")
         leading = leading.join(known, F.expr("review_id <=> known_review AND known_id <= id"), "anti")
     leading = checkpoint(leading)
     kept = score(repaired(leading, run_date).select(*schemas.KEPT_REVIEWS.names), lexicon)
@@ -63,7 +63,7 @@ def new_scored_messages(store: Store, batch: DataFrame, lexicon: Lexicon) -> Dat
 
 def fold_scored_messages(store: Store, batch: DataFrame, lexicon: Lexicon) -> None:
     """Append each usable message to ``scored_messages`` exactly once."""
-    store.append("scored_messages", new_scored_messages(store, batch, lexicon))
+    store.append("scored_messages", new_scored_messages(store, batch, lexicon), DAY_RECEIVED)
 
 
 def fold_latest_versions(store: Store, batch: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +76,7 @@ def fold_latest_versions(store: Store, batch: DataFrame, lexicon: Lexicon) -> tu
     earlier = arrived.limit(0)
     if store.has("latest_reviews"):
         arrived = checkpoint(_latest(arrived))
-        earlier = checkpoint(having_keys(store.read("latest_reviews"), arrived, ["review_id"]))
+        earlier = checkpoint(having_keys(store.read("latest_reviews", near=arrived), arrived, ["review_id"]))
     current = checkpoint(_latest(arrived.unionByName(earlier)))
     store.merge("latest_reviews", current, ["review_id"])
     return current, earlier

@@ -1,6 +1,8 @@
 """Runs, deliveries and intake: what they store, and how they behave when repeated or interrupted."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +13,15 @@ from earshot.operators.campaigns import campaign_metrics
 from earshot.operators.themes import review_themes
 from earshot.plans import deliveries, intake, stages
 from earshot.plans.panels import Panels
+from earshot.plans.reports import VOICE_TABLES
 from earshot.plans.runs import ETL_RUN, run
 from earshot.queries.common import RUN_DATE
-from earshot.queries.runs import Outage, StoreWithOutage
+from earshot.queries.runs import Outage, StoreWithOutage, starter_pack_run
 from earshot.schemas import SchemaError
+from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests import odd_tables
+from tests.support import assert_same_rows, by_key, frame_of, rows_of, write_table
 
 
 def test_a_run_stores_each_table_as_defined(finished_store, odd):
@@ -49,10 +54,11 @@ def test_a_run_reports_each_stage(finished_store, odd):
         ("aspect_matrix", "aspect_matrix"),
         ("love_hate_lists", "love_hate_lists"),
         ("pain_insights", "pain_insights"),
+        ("segments", "segment_panel"),
     ],
 )
-def test_panels_from_the_store_equal_those_from_raw_input(finished_store, odd, panel, definition):
-    panels = Panels(finished_store, Filters(source="Web Shop"))
+def test_panels_from_the_store_equal_those_from_raw_input(finished_store, odd_inputs, odd, panel, definition):
+    panels = Panels(finished_store, Filters(source="Web Shop"), focal="Ski Boots", products=odd_inputs.products)
     assert_same_rows(getattr(panels, panel)(), odd.rows(definition))
 
 
@@ -67,6 +73,15 @@ def test_panels_follow_the_filters_the_term_and_the_page(finished_store, odd):
     assert [{"selection": "fall_negative", **figures}] == expected("filtered_kpis", "selection", "fall_negative")
 
 
+def test_charts_equal_the_full_ones_without_a_filter_and_keep_four_seasons_with_one(finished_store, odd_inputs, odd):
+    charts = rows_of(Panels(finished_store, focal="Ski Boots", products=odd_inputs.products).charts())
+    for chart, name in {"product": "product_sentiment", "month": "monthly_volume", "season": "seasonal_sentiment"}.items():
+        points = [{column: row[column] for column in odd.rows(name)[0]} for row in charts if row["chart"] == chart]
+        assert_same_rows(points, odd.rows(name))
+    winter = Panels(finished_store, Filters(season="Winter")).charts().where("chart = 'season'").collect()
+    assert {row.season for row in winter if not row.review_count} == {"Spring", "Summer", "Fall"} and len(winter) == 4
+
+
 def test_a_resumed_run_skips_finished_stages_and_ignores_half_written_ones(spark, odd_inputs, store):
     with pytest.raises(Outage):
         run(odd_inputs, StoreWithOutage(spark, store.root, "campaign_metrics"), RUN_DATE, ETL_RUN)
@@ -75,8 +90,8 @@ def test_a_resumed_run_skips_finished_stages_and_ignores_half_written_ones(spark
 
     with pytest.raises(ValueError, match="cannot resume"):
         run(odd_inputs, store, RUN_DATE.replace(day=1), ETL_RUN, resume=True)
-    finished = run(odd_inputs, store, RUN_DATE, ETL_RUN, resume=True)
-    assert [record["attempt"] for record in finished.values()] == [1, 1, 2]
+    cli.main(["run", "--etl", "--resume", "--input", odd_inputs.path, "--store", store.root])
+    assert [record["attempt"] for record in store.note("run")["finished"].values()] == [1, 1, 2]
     assert store.folders("cleaned_reviews") == written_first
 
 
@@ -96,6 +111,28 @@ def test_loading_refuses_null_and_repeated_keys(spark, store, ids, campaign_ids)
     assert store.tables() == []
 
 
+@pytest.mark.parametrize("fault", ["missing", "but is boolean", "must be unique"])
+@pytest.mark.parametrize("table", ["raw_reviews", "campaigns", *schemas.WORD_LISTS])
+def test_a_faulty_input_fails_the_run_before_anything_is_written(spark, copied_store, tmp_path, table, fault):
+    tables, schema = odd_tables.build(), odd_tables.SCHEMAS[table]
+    odd_tables.write(tmp_path / "input", {name: tables[name] for name in ("raw_reviews", "campaigns")})
+    faulty = {
+        "missing": (tables[table], schema[:-1]),
+        "but is boolean": ([], schemas.columns(schema[:-1]).add(schema.names[-1], "boolean")),
+        "must be unique": (tables[table] + tables[table][:1], schema),
+    }
+    write_table(tmp_path / "input" / f"{table}.parquet" / "part-0.parquet", *faulty[fault])
+    before = sorted(Path(copied_store.root).rglob("*"))
+    with pytest.raises(SchemaError, match=f"{table}: .*{fault}"):
+        run(Inputs(spark, str(tmp_path / "input")), copied_store, RUN_DATE)
+    assert sorted(Path(copied_store.root).rglob("*")) == before
+
+
+def test_the_starter_pack_fills_all_nine_tables(spark, sample_dir):
+    totals = by_key(starter_pack_run(spark, sample_dir), "table_name", "control_total")
+    assert totals.keys() == schemas.STORED_TABLES.keys() and min(totals.values()) > 100
+
+
 def assert_refreshed(store: Store, lists) -> None:
     reviews = store.read("cleaned_reviews").checkpoint()
     assert reviews.where("sentiment_label IS NULL").isEmpty()
@@ -103,7 +140,8 @@ def assert_refreshed(store: Store, lists) -> None:
     assert_same_rows(store.read("review_themes"), review_themes(reviews, lists.theme_keywords))
 
 
-def test_deliveries_apply_once_and_can_empty_or_fill_a_campaign(copied_store, odd_inputs):
+def test_deliveries_apply_once_and_can_empty_or_fill_a_campaign(copied_store, odd_inputs, monkeypatch):
+    monkeypatch.setattr(stages, "analytics", lambda _: pytest.fail("deliveries should be applied as changes"))
     store, updates = copied_store, odd_inputs.review_updates
     assert deliveries.take_in_delivery(store, updates, "first", RUN_DATE, odd_inputs)
     state = {table: store.folders(table) for table in store.tables()}
@@ -114,12 +152,41 @@ def test_deliveries_apply_once_and_can_empty_or_fill_a_campaign(copied_store, od
         {"campaign_id": F.lit("C4"), "review_date": F.lit("2026-01-05"), "is_verified_purchase": F.lit(1)}
     )
     deliveries.take_in_delivery(store, moved.select(*schemas.RAW_REVIEWS.names), "second", RUN_DATE, odd_inputs)
-    assert len(store.folders("campaign_tallies")) == 3, "both deliveries should have been applied as changes"
     assert_refreshed(store, odd_inputs)
     idle = {row.campaign_id for row in store.read("campaign_metrics").where("total_reviews = 0").collect()}
     assert "C2" in idle and "C4" not in idle
 
 
+def test_after_deliveries_all_voice_tables_equal_a_rebuild_or_none_has_changed(spark, copied_store, odd_inputs):
+    store, updates = copied_store, odd_inputs.review_updates
+    deliveries.take_in_delivery(store, updates.where("id % 2 = 0"), "first", RUN_DATE, odd_inputs)
+    second = (updates.where("id % 2 = 1"), "second", RUN_DATE, odd_inputs)
+    before = {table: store.folders(table) for table in store.tables()}
+    with pytest.raises(Outage):
+        deliveries.take_in_delivery(StoreWithOutage(spark, store.root, "pain_points"), *second)
+    assert {table: store.folders(table) for table in store.tables()} == before
+
+    deliveries.take_in_delivery(store, *second)
+    refreshed = store.read_all(VOICE_TABLES)
+    stages.voice(store, odd_inputs)
+    for table, rows in refreshed.items():
+        assert_same_rows(rows, store.read(table))
+
+
+def test_a_one_row_delivery_rewrites_one_bucket_and_scoring_it_changes_nothing_else(copied_store, odd_inputs):
+    store, one_row = copied_store, odd_inputs.review_updates.where(F.col("id") == -(2**63))
+    buckets = set(store.folders("cleaned_reviews"))
+    deliveries.merge_delivery(store, one_row, "one", RUN_DATE)
+    merged = deliveries.reviews_with_origin(store)
+    assert deliveries.score_pending(store, odd_inputs.lexicon) == 1
+    assert len(buckets) >= 8 and len(buckets - set(store.folders("cleaned_reviews"))) == 1
+
+    patched = deliveries.reviews_with_origin(store)
+    assert_same_rows(patched.drop(*schemas.SENTIMENT.names), merged.drop(*schemas.SENTIMENT.names))
+    assert_same_rows(patched.where("origin = 'stored'"), merged.where("origin = 'stored'"))
+    assert patched.where("row_rank IS NULL OR sentiment_label IS NULL").isEmpty()
+
+
 def test_tallies_that_missed_a_merge_are_rebuilt(copied_store, odd_inputs):
     updates = odd_inputs.review_updates
     deliveries.merge_delivery(copied_store, updates.where("id < 200"), "merged only", RUN_DATE)
@@ -150,11 +217,11 @@ def test_accepted_and_quarantined_rows_make_up_the_input(store, odd_inputs, odd)
     assert len(counts) == 7 and all(counts.values())
 
 
-def test_looking_for_redeliveries_reads_only_the_days_of_the_batch(store, odd_inputs, capsys):
-    intake.ingest_feed(store, odd_inputs.review_feed)
-    batch = odd_inputs.review_feed.withColumn("day", F.lit(7))
-    intake.unseen(store, "seen_messages", batch, ["message_id"]).explain("formatted")
-    assert "GreaterThanOrEqual(day,7), LessThanOrEqual(day,7)" in capsys.readouterr().out
+def test_looking_for_redeliveries_reads_only_the_days_of_the_batch(spark, store):
+    seen = spark.range(5).selectExpr("id AS message_id", "int(id) AS day")
+    store.append("seen_messages", seen, "day")
+    unseen = intake.unseen(store, "seen_messages", seen.where("day IN (0, 4)"), ["message_id"])
+    assert set(re.findall(r"=(\d+)/", " ".join(unseen.inputFiles()))) == {"0", "4"} and unseen.isEmpty()
 
 
 def test_ingesting_again_adds_no_message_twice(store, odd_inputs, odd):

@@ -62,6 +62,18 @@ def test_a_lookup_too_large_to_broadcast_is_salted(lopsided, monkeypatch, how):
     assert largest_task_share(joined) < 0.12
 
 
+def test_a_long_top_list_is_cut_in_parts_first(lopsided):
+    first = ordering.top(lopsided, 1_200, [F.desc("id")], ["key"])
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
+    assert_equal(first, lopsided.withColumn("position", place).where("position <= 1200"))
+    assert plan_of(first).count("row_number()") == 2
+
+
+@pytest.mark.parametrize("query", [voice.review_themes, voice.aspect_sentiment, voice.tag_reviews])
+def test_texts_go_to_python_once(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
 def plan_of(frame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
         frame.explain()

@@ -1,15 +1,20 @@
 """The store, and reading inputs under their declared schemas."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from earshot import cli, schemas
+from earshot import schemas
+from earshot.operators.keywords import keyword_frequency
+from earshot.operators.scoring import score
+from earshot.operators.themes import review_themes
 from earshot.schemas import SchemaError
-from earshot.sources import inputs as inputs_module
 from earshot.sources import store as store_module
+from earshot.sources.files import Folder
 from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
-from tests.support import write_table
+from tests.support import by_key, write_table
 
 
 def pairs(spark, **values):
@@ -31,42 +36,58 @@ def test_a_transaction_is_all_or_nothing(spark, store):
     assert (contents(store), store.tables(), store.note("done")) == ([("a", 1)], ["t"], None)
 
 
-def test_merges_replace_insert_and_delete_across_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+def test_merges_replace_insert_and_delete(spark, store):
     store.merge("t", pairs(spark, a=1, b=1, none=1), ["k"])
     first = store.read("t")
     store.merge("t", pairs(spark, c=2, none=2), ["k"], gone=pairs(spark, a=0))
     store.merge("t", pairs(spark, c=3), ["k"], gone=pairs(spark, z=0))
     assert contents(store) == [("b", 1), ("c", 3), (None, 2)]
     store.merge("t", pairs(spark, a=4), ["k"], gone=pairs(spark, none=0))
-    assert len(store.folders("t")) == 1
     assert contents(store) == [("a", 4), ("b", 1), ("c", 3)]
     assert first.count() == 3
 
 
-def test_compaction_keeps_the_revision(spark, store):
+def test_a_table_can_be_emptied_and_filled_again(spark, store):
     store.write("t", pairs(spark, a=1))
     written = store.revision("t")
-    store.merge("t", pairs(spark, a=2), ["k"])
-    merged = store.revision("t")
-    cli.main(["compact", "--store", store.root])
-    assert written != merged == store.revision("t")
-    assert len(store.folders("t")) == 1 and contents(store) == [("a", 2)]
-
-
-def test_small_writes_are_combined_without_rewriting_a_large_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    large = spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v")
-    store.write("merged", large)
-    store.write("appended", large)
-    first = store.folders("merged") + store.folders("appended")
-    for step in range(1, 5):
-        store.merge("merged", pairs(spark, k0=step), ["k"], gone=pairs(spark, **{f"k{step}": 0}))
-        store.append("appended", pairs(spark, new=step))
-    assert [store.folders(name)[0] for name in ("merged", "appended")] == first
-    assert len(store.folders("merged")) == 3 and len(store.folders("appended")) == 2
-    assert tuple(store.read("merged").selectExpr("count(*)", "sum(v)").first()) == (49_996, 4)
-    assert tuple(store.read("appended").selectExpr("count(*)", "sum(v)").first()) == (50_004, 10)
+    store.merge("t", pairs(spark), ["k"], gone=pairs(spark, a=0))
+    assert contents(store) == [] and store.revision("t") != written
+    store.merge("t", pairs(spark, b=2), ["k"])
+    assert contents(store) == [("b", 2)]
+
+
+def test_a_growing_table_gets_more_buckets_of_which_a_small_merge_rewrites_one(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 25_000)
+    store.write("t", spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v"), bucket_by="k")
+    store.merge("t", pairs(spark, k0=1), ["k"])
+    before = set(store.folders("t"))
+    store.merge("t", pairs(spark, k1=3), ["k"])
+    assert len(before) > 2 * store_module.MIN_BUCKETS and len(before - set(store.folders("t"))) == 1
+    assert tuple(store.read("t").selectExpr("count(*)", "sum(v)").first()) == (50_000, 4)
+    assert 0 < store.read("t", near=pairs(spark, k1=0)).count() < 50_000 / 10
+    store.read("t").explain()
+    assert not {"Exchange", "Union", "Window"} & set(re.findall("[A-Z][a-z]+", capsys.readouterr().out))
+
+
+def test_appends_rewrite_only_a_day_with_many_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store.append("t", pairs(spark, old=1), day="v")
+    (first_day,) = store.folders("t")
+    for _ in range(3):
+        store.append("t", pairs(spark, new=2), day="v")
+    assert first_day in store.folders("t") and len(store.folders("t")) == 2
+    assert contents(store) == [("new", 2)] * 3 + [("old", 1)]
+
+
+def test_the_newest_manifest_is_found_without_listing_the_old_ones(store, tmp_path, monkeypatch):
+    for folder in ("0000000", "0000001", "0000002", "0000003"):
+        (tmp_path / "store/_manifests" / folder).mkdir(parents=True)
+    (tmp_path / "store/_manifests/0000001/999.json").write_text('{"number": 1999, "tables": {}, "notes": {"a": 1}}')
+    listed, matching = [], Folder.matching
+    monkeypatch.setattr(Folder, "matching", lambda self, pattern: listed.append(pattern) or matching(self, pattern))
+    store.record("b", 2)
+    assert (store.note("a"), store.note("b")) == (1, 2)
+    assert set(listed) == {"_manifests/*", *(f"_manifests/000000{number}/*.json" for number in (1, 2, 3))}
 
 
 def test_a_second_writer_fails_instead_of_losing_changes(spark, store):
@@ -95,15 +116,32 @@ def test_a_folder_without_files_is_an_empty_table_but_a_missing_one_is_an_error(
         inputs.stream("events", schemas.EVENTS)
 
 
-def test_word_lists_can_be_csv_and_are_checked(spark, tmp_path, monkeypatch):
+def test_word_lists_can_be_csv_and_are_checked(spark, tmp_path):
     (tmp_path / "lexicon.csv").write_text('token,kind,weight\ngood,word,1.9\n""":)""",word,2\n')
     (tmp_path / "pain_actions.csv").write_text("pain_point,recommended_action\nleaks,\n")
     assert Inputs(spark, str(tmp_path)).lexicon == {"good": ("word", 1.9), '":)"': ("word", 2.0)}
     with pytest.raises(SchemaError, match="every row needs a value"):
         assert Inputs(spark, str(tmp_path)).pain_actions
-    monkeypatch.setattr(inputs_module, "MAX_WORD_LIST_ROWS", 1)
-    with pytest.raises(SchemaError, match="at most 1 rows"):
-        assert Inputs(spark, str(tmp_path)).lexicon
+
+
+def test_word_lists_of_150_000_rows_work(spark, tmp_path):
+    words = [f"x{number}x".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(150_000)]
+    for name, rest in {"lexicon": ("word", 2.0), "theme_keywords": ("Any",), "stop_words": ("base",)}.items():
+        schema, _ = schemas.WORD_LISTS[name]
+        write_table(tmp_path / f"{name}.parquet", [dict(zip(schema.names, (word, *rest))) for word in words], schema)
+    inputs = Inputs(spark, str(tmp_path))
+    reviews = score(spark.range(3).selectExpr(f"'{words[-1]} boots' AS review_text", "'P' AS product_name"), inputs.lexicon)
+    assert by_key(review_themes(reviews, inputs.theme_keywords), "theme", "avg_sentiment") == {words[-1]: 0.4588}
+    assert by_key(keyword_frequency(reviews, inputs.stop_words), "keyword", "frequency") == {"boots": 3}
+
+
+def test_the_starter_pack_stands_in_for_the_lists_that_are_missing_or_named(spark, tmp_path):
+    (tmp_path / "theme_keywords.csv").write_text("keyword,theme_category\nmine,Own\n")
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.theme_keywords == {"mine": "Own"}
+    assert [inputs.lexicon[token][0] for token in ("great", "very", "not")] == ["word", "booster", "negation"]
+    assert inputs.pain_patterns.keys() == inputs.pain_actions.keys()
+    assert "price" in Inputs(spark, str(tmp_path), starter_lists=["theme_keywords"]).theme_keywords
 
 
 def test_a_published_lexicon_gets_the_common_modifiers(spark, tmp_path):

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot.queries import streams
+from earshot.queries.common import RUN_DATE
 from earshot.sources.store import Store
+from earshot.streaming import reviews
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, write_table
 
@@ -57,3 +59,20 @@ def test_a_stream_resumes_without_loss_or_double_counting(outcomes, odd, name):
     after_first, final = outcomes[name].result()
     assert final and after_first != final
     assert_same_rows(final, odd.rows(name))
+
+
+def test_a_small_batch_reads_only_its_share_of_the_state(store, odd_inputs, odd, monkeypatch):
+    raw, feed = odd_inputs.raw_reviews, odd_inputs.review_feed
+    last_row, last_message = f"id = {odd.rows('clean_reviews')[0]['id']}", odd.rows("stream_review_upserts")[0]
+    scanned, scan = set(), Store._scan
+
+    def fold(rows, messages):
+        reviews.fold_raw_reviews(store, raw.where(rows), odd_inputs.lexicon, RUN_DATE)
+        reviews.fold_latest_versions(store, feed.where(messages), odd_inputs.lexicon)
+
+    with store.transaction():
+        fold(f"NOT {last_row}", f"message_id != {last_message['message_id']}")
+        monkeypatch.setattr(Store, "_scan", lambda *given: scanned.update(given[2]) or scan(*given))
+        fold(last_row, f"message_id = {last_message['message_id']}")
+    for table in ("first_ids", "live_reviews", "latest_reviews", "seen_messages"):
+        assert sum(folder.startswith(f"{table}/") for folder in scanned) == 1 < len(store.folders(table))
