@@ -66,6 +66,8 @@ def test_on_empty_tables(on_empty_tables, empty, name):
     rows = on_empty_tables[name].result()
     if name in DEFINED:
         assert_same_rows(rows, empty.rows(name))
+    elif name == "starter_pack_run":
+        assert_same_rows(rows, empty.rows("full_run"))
     else:
         assert not any(value for row in rows for value in row.values())
 
