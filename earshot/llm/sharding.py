@@ -70,7 +70,9 @@ def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFra
     This is the transform of Skilling, "Programming the Hilbert curve" (2004), as one projection per bit and axis.
     """
     first = axes[0]
-    rows = rows.withColumns({axis: F.col(axis).cast("long") for axis in axes})
+    # Between two generators, the optimiser cannot copy the steps into one another, which takes exponential time.
+    point = F.struct(*[F.col(axis).cast("long").alias(axis) for axis in axes])
+    rows = rows.select(*rows.drop(*axes).columns, F.inline(F.array(point)))
     for bit in reversed(range(1, bits)):
         lower = (1 << bit) - 1
         for axis in axes:
@@ -86,7 +88,6 @@ def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFra
     rows = rows.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {shift})"))
-    # The optimiser would copy all these steps into one another to trace a filter or join key back to the axes.
     return rows.withColumn("curve_index", once(F.col("curve_index")))
 
 
