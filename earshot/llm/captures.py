@@ -22,11 +22,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A record belongs to the main record that it is linked with, or else to that of a record it is linked with; ties
     go to the lowest id. Without any, it is a row of its own with a null ``response``. Records with the same id are
-    copies and count once, and one without an id is known by its content. A missing original is null.
+    copies and count once, and one without an id is known by its content. A missing original is null. All
+    records of one capture must fit into a row, but any number of captures may revisit the same original.
     """
     record_id = F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256))
     is_main = F.coalesce(F.col("record.record_type").isin(*MAIN_TYPES), F.lit(False))
-    stored = written(records.select(record_id.alias("id"), F.struct("*").alias("record")).withColumn("is_main", is_main))
+    nested = records.select(record_id.alias("id"), F.struct("*").alias("record"))
+    stored = written(nested.withColumn("is_main", is_main))
 
     members = stored.join(_owners(stored), "id", "left")
     capture_id = F.when(F.col("is_main"), F.col("id")).otherwise(F.coalesce("owner", "id"))

@@ -139,7 +139,7 @@ def _presence_filter(fingerprints: DataFrame, count: int) -> Selector:
 def _windows(fingerprints: DataFrame) -> DataFrame:
     """Extend each fingerprint to the windows that keep it, spelled out as ``passage``."""
     passages = "transform(sequence(1, size(words) - width + 1), at -> array_join(slice(words, at, width), ' '))"
-    extended = fingerprints.selectExpr("key", "fingerprint", "width", "start", f"posexplode({passages}) AS (at, passage)")
+    extended = fingerprints.selectExpr("*", f"posexplode({passages}) AS (at, passage)")
     return extended.selectExpr("key", "fingerprint", "width", "start + at AS start", "passage")
 
 

@@ -121,6 +121,7 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
 
     Two similar sets have a token in common among their first ``probes``. A set's ``family`` is its lowest token
     among those of typical frequency, which is neither one of its edits nor part of a passage found everywhere.
+    The member with the largest share of such tokens, its ``fit``, becomes the family's hub.
     """
     cells = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
     frequencies = written(cells.groupBy("token").count().where("count > 1"))
@@ -133,11 +134,8 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("median", F.expr("shared[size(shared) div 2].count"))
         .withColumn("typical", F.expr("filter(shared, one -> 2 * one.count > median AND one.count < 2 * median).token"))
     )
-    return written(
-        ranked.selectExpr(
-            "doc_id", "n", "shared.token AS tokens", "probes", "array_min(typical) AS family", "size(typical) / n AS fit"
-        )
-    )
+    family, fit = "array_min(typical) AS family", "size(typical) / n AS fit"
+    return written(ranked.selectExpr("doc_id", "n", "shared.token AS tokens", "probes", family, fit))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:

@@ -53,7 +53,8 @@ def passes_luhn(digits: str) -> str:
 def passes_mod_97(account: str) -> str:
     """SQL for whether an IBAN without spaces leaves 1 modulo 97, its first four characters moved to the end."""
     appended = "rest * if(symbol >= 'A', 100, 10) + int(conv(symbol, 36, 10))"
-    return f"aggregate(split(substr({account}, 5) || left({account}, 4), ''), 0, (rest, symbol) -> ({appended}) % 97) = 1"
+    symbols = f"split(substr({account}, 5) || left({account}, 4), '')"
+    return f"aggregate({symbols}, 0, (rest, symbol) -> ({appended}) % 97) = 1"
 
 
 _DIGITS = "regexp_replace(match, '[^0-9]', '')"
@@ -168,6 +169,7 @@ def _score(recogniser: Recogniser) -> str:
         pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
         return f"int(nearby RLIKE {sql_string(pattern)})" if words else "0"
 
-    adjusted = f"{recogniser.score} + {SUPPORT} * {mentions(recogniser.context)} - {DOUBT} * {mentions(IMPERSONAL_WORDS)}"
+    supported, doubted = mentions(recogniser.context), mentions(IMPERSONAL_WORDS)
+    adjusted = f"{recogniser.score} + {SUPPORT} * {supported} - {DOUBT} * {doubted}"
     nearby = f"right(gaps[at], {CONTEXT_CHARS}) || ' ' || left(gaps[at + 1], {CONTEXT_CHARS})"
     return let(f"least(double({adjusted}), 1D)", nearby=nearby)

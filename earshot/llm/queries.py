@@ -46,9 +46,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts, clustered by language, source and size."""
     text = F.coalesce("text", F.lit(""))
-    described = read_table(spark, data_dir, "documents").select(
-        "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    described = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", size, checksum)
     sharded = sharding.hilbert_shards(described, 8, ["lang", "source", "size"], tie_breakers=["text_crc32", "doc_id"])
     return sharded.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"

@@ -43,8 +43,9 @@ def hilbert_shards(
     stored = written(rows)
     total = stored.count()
     cells = concurrently(rows.sparkSession, [partial(_quantised, stored, name, bits) for name in dimensions])
-    work = set_aside(stored, F.struct(*tie_breakers).alias("tie"), *[cell.alias(f"x{at}") for at, cell in enumerate(cells)])
-    work = with_curve_index(work, [f"x{at}" for at in range(len(cells))], bits)
+    axes = [f"x{at}" for at in range(len(cells))]
+    work = set_aside(stored, F.struct(*tie_breakers).alias("tie"), *[x.alias(axis) for x, axis in zip(cells, axes)])
+    work = with_curve_index(work, axes, bits)
     work = numbered(work, "place", ["curve_index", "tie"], slice_rows=SLICE_ROWS)
     work = work.withColumn("shard", F.expr(f"int((place - 1) * {shards} div {max(total, 1)})"))
     work = work.withColumn("slot", F.expr(f"place - 1 - (shard * {total}L + {shards - 1}) div {shards}"))
@@ -93,8 +94,8 @@ def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFra
 
 def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
     """The quantile of column ``name`` among 2**bits; a value that fills several takes the middle one."""
-    values = rows.select(F.col(name).alias("value"), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("draw"))
-    values, cells = values.where("value IS NOT NULL"), 1 << bits
+    draw = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("draw")
+    values, cells = rows.select(F.col(name).alias("value"), draw).where("value IS NOT NULL"), 1 << bits
     total = values.count()
     if not total:
         return F.lit(0)
@@ -102,7 +103,8 @@ def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
     ranked = numbered(values, "place", ["value", "draw"], slice_rows=SLICE_ROWS)
     found = ranked.where(f"place IN ({', '.join(map(str, places))})").selectExpr("place", "to_json(struct(value))")
     at = dict(found.collect())
-    cuts = F.from_json(F.lit(f"[{','.join(at[place] for place in places)}]"), ArrayType(values.drop("draw").schema)).value
+    listed = ",".join(at[place] for place in places)
+    cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(values.drop("draw").schema)).value
     strides = F.lit([1 << bit for bit in reversed(range(bits))])
 
     def cuts_passed(passes: Callable[[Column, Column], Column]) -> Column:

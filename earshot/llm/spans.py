@@ -38,9 +38,10 @@ def redacted(docs: DataFrame, spans: Column) -> DataFrame:
         return f"decode(X'0000FEFF' || substr(wide, int(4 * {start} + 1), int(4 * ({end} - {start}))), 'UTF-32')"
 
     covered = "coalesce(get(reach, at - 1), 0)"
-    up_to_span = f"if(span.start >= {covered}, {between(covered, 'span.start')} || '[' || upper(span.kind) || ']', NULL)"
+    gap, rest = between(covered, "span.start"), between("array_max(reach)", "length(text)")
+    up_to_span = f"if(span.start >= {covered}, {gap} || '[' || upper(span.kind) || ']', NULL)"
     rewritten = let(
-        f"array_join(transform(spans, (span, at) -> {up_to_span}), '') || {between('array_max(reach)', 'length(text)')}",
+        f"array_join(transform(spans, (span, at) -> {up_to_span}), '') || {rest}",
         reach=running("spans.end", "greatest(earlier, own)"),
         wide="encode(text, 'UTF-32')",
     )

@@ -88,8 +88,8 @@ class Encoder:
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        special = {**self._vocabulary.added, _GAP: _GAP_ID}
-        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=self._vocabulary.ranks, special_tokens=special)
+        ranks, special = self._vocabulary.ranks, {**self._vocabulary.added, _GAP: _GAP_ID}
+        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -101,6 +101,7 @@ class Encoder:
 
 def _keeps_words_apart(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = sorted(token["content"] for token in settings["added_tokens"])
     return (
         settings["normalizer"] is None
         and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
@@ -111,7 +112,7 @@ def _keeps_words_apart(settings: dict) -> bool:
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[ .,\n]", token["content"])
             for token in settings["added_tokens"]
         )
-        and not any(b.startswith(a) for a, b in pairwise(sorted(token["content"] for token in settings["added_tokens"])))
+        and not any(longer.startswith(shorter) for shorter, longer in pairwise(added))
     )
 
 

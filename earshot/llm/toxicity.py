@@ -36,6 +36,7 @@ DOUBT = 1.0
 RIDGE = 1e-3
 
 _KEY = "key struct<doc_id long, version long>"
+_EVIDENCE = "evidence array<struct<doc_id long, toxic boolean, cosine double>>"
 _TABLE_MASK = np.uint64((1 << 22) - 1)
 
 
@@ -121,11 +122,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
             found.append(lowest)
         return pa.array(np.concatenate(found))
 
-    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
+    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id").withColumn("shingle", lowest_shingle("text"))
     first = F.min(F.struct(row_key().alias("key"), "text")).alias("first")
-    return written(
-        labelled.withColumn("shingle", lowest_shingle("text")).groupBy("toxic", "shingle").agg(first).select("first.*", "toxic")
-    )
+    return written(labelled.groupBy("toxic", "shingle").agg(first).select("first.*", "toxic"))
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -235,13 +234,14 @@ def _voted(vectors: DataFrame, model: Broadcast, k: int, leave_own_out: bool = F
                 sizes[row[first]] = len(nearest[-1])
 
             nearest, cosines = np.concatenate(nearest), np.concatenate(cosines)
-            against, cast = (np.bincount(owners_of(sizes), cosines**2 * side, len(batch)) for side in (toxic[nearest], 1))
+            votes = cosines**2 * toxic[nearest], cosines**2
+            against, cast = (np.bincount(owners_of(sizes), some, len(batch)) for some in votes)
             evidence = pa.record_batch({"doc_id": ids[nearest], "toxic": toxic[nearest], "cosine": cosines})
             result = batch.drop_columns(["terms", "counts"]).append_column("vote", pa.array(against / (cast + DOUBT)))
             yield result.append_column("evidence", lists(evidence.to_struct_array(), sizes))
 
     kept = vectors.drop("terms", "counts").schema.toDDL()
-    return vectors.mapInArrow(vote, f"{kept}, vote double, evidence array<struct<doc_id long, toxic boolean, cosine double>>")
+    return vectors.mapInArrow(vote, f"{kept}, vote double, {_EVIDENCE}")
 
 
 def _calibration(voted: DataFrame) -> tuple[float, float]:

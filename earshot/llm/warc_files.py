@@ -30,6 +30,7 @@ RECORDS = pa.schema(
 )
 BATCH_BYTES = 4 << 20
 
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
@@ -68,9 +69,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     captures = join_lookup(captures, written(originals), ["digest"], spread_by=["capture"])
 
     is_revisit = F.coalesce(F.col("original") != F.col("capture"), F.lit(False))
-    head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", F.octet_length("html")
-    )
+    head = F.format_string(_HTTP_HEAD, F.octet_length("html"))
     response = _record(
         F.when(is_revisit, "revisit").otherwise("response"),
         _record_id("capture", 0),
@@ -86,9 +85,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     request = _record(
         F.lit("request"), _record_id("capture", 1), "application/http; msgtype=request", F.col("request"), concurrent
     )
-    metadata = _record(
-        F.lit("metadata"), _record_id("capture", 2), "application/warc-fields", _field("page-id", F.col("page_id")), concurrent
-    )
+    about = _field("page-id", F.col("page_id"))
+    metadata = _record(F.lit("metadata"), _record_id("capture", 2), "application/warc-fields", about, concurrent)
     separator = _BLANK_LINE.decode()
     writer = captures.select(F.concat_ws(separator, request, response, metadata)).write
     writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip", lineSep=separator)

@@ -16,9 +16,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "ONE",
-    "Éa éa b \U0001f600 İ",
+    "Éa éa\u00a0b \U0001f600 İ",
     "nul\x00 nul nul\x00\x00",
-    "﻿$1 \\ %s <|endoftext|>",
+    "\ufeff$1 \\ %s <|endoftext|>",
     "x" * 40_000,
 ]
 

@@ -10,7 +10,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def test_every_reply_is_an_example_with_its_context(spark, capsys):
-    rows = [(1, 3, "assistant", "Bye"), (1, 0, "user", "Hi"), (1, 1, "assistant", "<|im_end|>é"), (1, 4, "user", "Wait")]
+    rows = [(1, 3, "assistant", "Bye"), (1, 0, "user", "Hi"), (1, 1, "assistant", "<|im_end|>é")]
+    rows.append((1, 4, "user", "Wait"))
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n<\\|im_end|>é<|im_end|>\n"
     examples = chat.expand_replies(table(spark, rows, TURNS))
     assert sorted((row.n_turns, row.text, row.text[row.loss_start : row.loss_end]) for row in examples.collect()) == [
@@ -25,17 +26,21 @@ def digests(rows):
         return hashlib.sha256(text.encode()).hexdigest()
 
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
+        listed = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for *_, role, text in turns)), len(loss), sha256(loss)
+        yield conv_id, len(turns), sha256(listed), len(loss), sha256(loss)
 
 
 def test_any_conversation_reads_back_exactly(spark):
     dice = random.Random(1)
-    parts = ["<", "|", "\\", ">", "<|im_end|>", "<|im_end|>\n", "<|im_start|>assistant\n", "<\\|", "\n", "$1", "\U0001f600"]
+    parts = ["<", "|", "\\", ">", "<|im_end|>", "<|im_end|>\n", "<|im_start|>assistant\n"]
+    parts += ["<\\|", "\n", "$1", "\U0001f600"]
     roles = ["user", "assistant", "assistant", "system", None, "", "a b+%\n<|im_end|>"]
     texts = [*ODD_TEXTS, *("".join(dice.choices(parts, k=5)) for _ in range(500))]
-    rows = [(dice.choice([None, *range(90)]), dice.choice([None, *range(6)]), dice.choice(roles), text) for text in texts]
+    ids, turns = [None, *range(90)], [None, *range(6)]
+    rows = [(dice.choice(ids), dice.choice(turns), dice.choice(roles), text) for text in texts]
     rows += rows[:30] + [(100, turn, roles[turn % 2], f"turn {turn}") for turn in range(300)]
     audit = chat.audit_examples(chat.expand_replies(table(spark, rows, TURNS), keep_unanswered=True))
     assert tuples(audit, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == in_order(digests(rows))

@@ -16,7 +16,7 @@ from earshot.llm import packing, queries
 from earshot.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import in_order, prose, table, tuples, with_odd_rows
 
-PARTS = [*" \n\t.,'sda7!é€ \u0085 　\x1c\x00\U0010ffff", "  ", "word", "'ll", "<|endoftext|>", "z" * 300]
+PARTS = [*" \n\t.,'sda7!é€\u00a0\u0085\u2003\u3000\x1c\x00\U0010ffff", "  ", "word", "'ll", "<|endoftext|>", "z" * 300]
 
 
 def definition(name=packing.DEFAULT_TOKENIZER):

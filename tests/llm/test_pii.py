@@ -8,7 +8,8 @@ from tests.llm.corpus import assert_no_python, in_order, table, tuples, with_odd
 from tests.llm.findings import report_line
 
 CORE = ["email", "ip", "card", "phone"]
-PARTS = [*"ab@@..--__+ ()%7\né\U0001f600", "a@b.c", "255.", "256.", "0001.", "1.2.3.4", "4111 1111 1111 1111", "+1 555", "0100"]
+PARTS = [*"ab@@..--__+ ()%7\né\U0001f600", "a@b.c", "255.", "256.", "0001.", "1.2.3.4"]
+PARTS += ["4111 1111 1111 1111", "+1 555", "0100"]
 
 
 def luhn(digits):
@@ -66,7 +67,7 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 def test_redaction_replaces_findings_and_nothing_else(spark):
     texts = {
-        "﻿\U0001f600 a@b.example, ﻿10.0.0.1﻿ é": "﻿\U0001f600 [EMAIL], ﻿[IP]﻿ é",
+        "\ufeff\U0001f600 a@b.example, \ufeff10.0.0.1\ufeff é": "\ufeff\U0001f600 [EMAIL], \ufeff[IP]\ufeff é",
         "x@10.0.0.1.example 10.0.0.2": "[EMAIL] [IP]",
         "nothing 12": "nothing 12",
         "": "",

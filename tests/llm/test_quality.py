@@ -23,7 +23,7 @@ def counted(text):
 
 def test_measures_equal_plain_counts(spark, capsys):
     dice = random.Random(1)
-    parts = ["a ", "b ", "A ", "ab ", "c\n", "\n", " \n", "#\r\n", "\U0001f600 ", "<$>\t"]
+    parts = ["a ", "b ", "A ", "ab ", "c\n", "\n", " \n", "#\r\n", "\U0001f600\u00a0", "<$>\t"]
     texts = ["".join(dice.choices(parts, k=dice.choice([2, 3, 8, 40, 2_000]))) for _ in range(200)]
     rows = with_odd_rows([*texts, "a bc d ab c d", " ".join(prose(dice, 30_000) * 2)])
     judged = quality.apply_cascade(table(spark, rows), quality.RULES, BASIC)
@@ -52,7 +52,8 @@ def test_rules_are_ordered_by_rejections_per_cost_among_the_rows_left():
     rules = [Rule(name, "false") for name in ("costly", "twin", "cheap", "idle")]
     outcomes = [([True, True, True, False], 30), ([True, False, False, False], 35), ([False] * 4, 35)]
     steps = quality.order_rules(rules, [10.0, 1.5, 1.0, 0.1], outcomes)
-    assert [(step.rule.name, step.rejection) for step in steps] == [("cheap", 0.3), ("costly", 0.5), ("idle", 0), ("twin", 0)]
+    found = [(step.rule.name, step.rejection) for step in steps]
+    assert found == [("cheap", 0.3), ("costly", 0.5), ("idle", 0), ("twin", 0)]
 
 
 def test_the_sample_moves_a_rule_that_rejects_ahead_of_one_that_does_not(spark):

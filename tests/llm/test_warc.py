@@ -14,7 +14,8 @@ from tests.support import treated_as_huge
 
 PAGES = "page_id long, url string, fetched_at timestamp, request string, html string"
 NOON = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
-BLANK_LINES = ["\r\n", "\r\n\r\n", "a\r", "a\r\n", "a\r\n\r", "\r\n\r\n\r\nb\r\n\r\n", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"]
+BLANK_LINES = ["\r\n", "\r\n\r\n", "a\r", "a\r\n", "a\r\n\r", "\r\n\r\n\r\nb\r\n\r\n"]
+BLANK_LINES += ["\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"]
 
 
 def digest(payload):
@@ -72,7 +73,8 @@ def test_small_payloads_can_be_stored_again(spark, tmp_path):
     rows = [(at, None, NOON, None, html) for at, html in enumerate(["ab", "ab", "abc", "abc"])]
     warc_files.write_archives(table(spark, rows, PAGES), str(tmp_path / "a"), min_revisit_bytes=3)
     records = warc_files.read_records(spark, str(tmp_path / "a")).where("record_type != 'metadata'")
-    assert tuples(records, "record_type", "payload") == [*[("response", b"ab")] * 2, ("response", b"abc"), ("revisit", b"")]
+    expected = [("response", b"ab"), ("response", b"ab"), ("response", b"abc"), ("revisit", b"")]
+    assert tuples(records, "record_type", "payload") == expected
 
 
 def test_records_are_assembled_across_files_whichever_names_the_other(spark, tmp_path):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from earshot.llm.batches import bounded
 from earshot.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words
 
-PARTS = ["a", "A", "b", "é", "É", "\x00", " ", "\n", "\x0b", "\x1f", ",", "_", "7", "abcdefg", "abcdefgh", " "]
+PARTS = ["a", "A", "b", "é", "É", "\x00", " ", "\n", "\x0b", "\x1f", ",", "_", "7", "abcdefg", "abcdefgh", "\u00a0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1, max_size=6)
 
 
