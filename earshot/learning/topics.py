@@ -43,8 +43,9 @@ def discover_topics(
         strongest = "if(size(tokens) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic_no"
         assigned = checkpoint(mixes.selectExpr(*texts.columns, strongest))
 
-    uses = assigned.selectExpr("topic_no", "explode(array_distinct(tokens)) AS word").groupBy("topic_no", "word").count()
-    uses = uses.withColumn("weight", F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word"))))
+    used = assigned.selectExpr("topic_no", "explode(array_distinct(tokens)) AS word")
+    exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    uses = used.groupBy("topic_no", "word").count().withColumn("weight", F.col("count") * exclusiveness)
     leading_words = (
         top(uses, words_shown, [F.desc("weight"), "word"], within=["topic_no"])
         .groupBy("topic_no")

@@ -83,9 +83,8 @@ def suggest_aspect_keywords(
         texts.select(words(stop_words, "sentence").alias("tokens"), groups_in(phrases, "sentence").alias("caught_by"))
     )
     counts = checkpoint(neighbour_counts(texts, reach))
-    vocabulary = checkpoint(
-        counts.groupBy("word").agg(F.sum("weight").alias("pairings")).withColumn("caught_by", groups_in(aspects, "word"))
-    )
+    totals = counts.groupBy("word").agg(F.sum("weight").alias("pairings"))
+    vocabulary = checkpoint(totals.withColumn("caught_by", groups_in(aspects, "word")))
     usage = join_lookup(counts, vocabulary, ["word"], ["other"], "inner")
     phrase_usage = texts.selectExpr("explode(tokens) AS other", "1L AS weight", "caught_by")
     candidates = usage.where(f"size(caught_by) = 0 AND pairings >= {min_pairings}")

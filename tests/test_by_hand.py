@@ -77,8 +77,9 @@ def test_segments_at_their_thresholds_and_their_panel(reviews):
         review("", 0.0, rating=1, product="Lamp"),
         review("", 0.0, rating=1, product="Axe"),
     )
+    by_name = ["Axe", "Lamp", "Stove"]
     assert values(segment_panel(segments.customer_segments(rows, ["warm", "fit"]))) == [
-        ("Detractor", 3, "Detractors", 4, 2.25, 0.2125, ["warm", "fit"], ["Axe", "Lamp", "Stove"], 66.7, 2.3, 33.4, 100.1),
+        ("Detractor", 3, "Detractors", 4, 2.25, 0.2125, ["warm", "fit"], by_name, 66.7, 2.3, 33.4, 100.1),
         ("Passive", 2, "Passives", 1, 5, 0.0499, [], ["Tent"], 16.7, 5, 16.7, 33.4),
         ("Promoter", 1, "Promoters", 1, 4, 0.05, ["fit", "warm"], ["Tent"], 16.7, 4, 0, 16.7),
     ]
@@ -124,7 +125,8 @@ def test_lift_includes_both_ends_of_both_periods(spark, reviews):
 
 
 def test_a_page_past_the_end_is_the_last_page(reviews):
-    rows = reviews(review("abcd", day=None), review(day=5), review("abc", day=5, product="Axe"), review(day=5), review(day=2))
+    same_day = review(day=5), review("abc", day=5, product="Axe"), review(day=5)
+    rows = reviews(review("abcd", day=None), *same_day, review(day=2))
     pages = browsing.review_pages(rows, [0, 1, 99], page_size=2, preview_length=3)
     assert values(pages.select("requested_page", "position", "page", "total_hits", "id", "preview")) == [
         (0, 1, 0, 5, 2, "abc"),

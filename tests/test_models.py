@@ -199,7 +199,8 @@ def test_a_rare_subject_is_found_among_thousands_of_commoner_words(spark):
     common = " ".join(f"x{number}x" for number in range(5_200)).translate(str.maketrans("0123456789", "abcdefghij"))
     rows = [(common, 0.5, "Positive")] * 6 + [(" ".join(SUBJECTS["weather"]), -0.5, "Negative")] * 4
     found = topics.discover_topics(small_table(spark, rows, SCORED_TEXTS).coalesce(2), set()).collect()
-    assert [(row.top_words, row.review_count) for row in found if row.avg_sentiment < 0] == [(sorted(SUBJECTS["weather"]), 4)]
+    negative = [(row.top_words, row.review_count) for row in found if row.avg_sentiment < 0]
+    assert negative == [(sorted(SUBJECTS["weather"]), 4)]
 
 
 @pytest.mark.parametrize("unrelated", [0, 300_000])

@@ -75,7 +75,8 @@ def test_panels_follow_the_filters_the_term_and_the_page(finished_store, odd):
 
 def test_charts_equal_the_full_ones_without_a_filter_and_keep_four_seasons_with_one(finished_store, odd_inputs, odd):
     charts = rows_of(Panels(finished_store, focal="Ski Boots", products=odd_inputs.products).charts())
-    for chart, name in {"product": "product_sentiment", "month": "monthly_volume", "season": "seasonal_sentiment"}.items():
+    queries = {"product": "product_sentiment", "month": "monthly_volume", "season": "seasonal_sentiment"}
+    for chart, name in queries.items():
         points = [{column: row[column] for column in odd.rows(name)[0]} for row in charts if row["chart"] == chart]
         assert_same_rows(points, odd.rows(name))
     winter = Panels(finished_store, Filters(season="Winter")).charts().where("chart = 'season'").collect()

@@ -130,7 +130,8 @@ def test_word_lists_of_150_000_rows_work(spark, tmp_path):
         schema, _ = schemas.WORD_LISTS[name]
         write_table(tmp_path / f"{name}.parquet", [dict(zip(schema.names, (word, *rest))) for word in words], schema)
     inputs = Inputs(spark, str(tmp_path))
-    reviews = score(spark.range(3).selectExpr(f"'{words[-1]} boots' AS review_text", "'P' AS product_name"), inputs.lexicon)
+    texts = spark.range(3).selectExpr(f"'{words[-1]} boots' AS review_text", "'P' AS product_name")
+    reviews = score(texts, inputs.lexicon)
     assert by_key(review_themes(reviews, inputs.theme_keywords), "theme", "avg_sentiment") == {words[-1]: 0.4588}
     assert by_key(keyword_frequency(reviews, inputs.stop_words), "keyword", "frequency") == {"boots": 3}
 
