@@ -36,12 +36,12 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def scored_store(inputs: Inputs, with_campaigns: bool = False) -> Store:
-    """A new store with the reviews, cleaned and scored in one write."""
+def scored_store(inputs: Inputs, with_campaigns: bool = False, bucket_by: str | None = None) -> Store:
+    """A new store with the reviews, cleaned and scored in one write; see ``Store.write`` for ``bucket_by``."""
     store = new_store(inputs.spark)
 
     def write_reviews() -> None:
-        store.write("cleaned_reviews", ranked_and_scored(inputs), bucket_by="review_id")
+        store.write("cleaned_reviews", ranked_and_scored(inputs), bucket_by)
 
     def write_campaigns() -> None:
         store.write("campaigns", inputs.campaigns)

@@ -102,7 +102,7 @@ def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored campaign metrics up to date after a delivery of new, edited and late reviews."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, with_campaigns=True)
+    store = scored_store(inputs, with_campaigns=True, bucket_by="review_id")
     stages.analytics(store)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     return store.read("campaign_metrics")
@@ -111,7 +111,7 @@ def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored themes up to date after a delivery, without searching unchanged reviews again."""
     inputs = Inputs(spark, data_dir)
-    store, keywords = scored_store(inputs), inputs.theme_keywords
+    store, keywords = scored_store(inputs, bucket_by="review_id"), inputs.theme_keywords
     stages.write_themes(store, theme_tallies(store.read("cleaned_reviews"), keywords), keywords)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     themes = store.read("review_themes").join(store.read("previous_mentions"), "theme", "left")
@@ -121,7 +121,7 @@ def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all five stored voice tables up to date together after a delivery, and list their rows."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs)
+    store = scored_store(inputs, bucket_by="review_id")
     stages.voice(store, inputs)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     rows = stacked(
@@ -135,6 +135,6 @@ def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_store(inputs: Inputs) -> Store:
-    store = scored_store(inputs)
+    store = scored_store(inputs, bucket_by="review_id")
     deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
     return store
