@@ -26,9 +26,9 @@ from pyspark.sql.types import StructType
 from earshot.sources.files import Folder
 from earshot.sources.scratch import written
 
-# A table that is kept by key has buckets of at most about this size.
+# A table that is kept by key has buckets of at most about this size, as far as their number allows.
 BUCKET_BYTES = 128 << 20
-MIN_BUCKETS = 8
+MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 
 # An append rewrites a partition that has this many folders, instead of adding one more.
 MAX_FOLDERS = 16
@@ -128,7 +128,7 @@ class Store:
         """Create or replace a table. Name the first column of its key as ``bucket_by`` if merges will follow."""
         with self.transaction():
             size = sum(self._draft.table(name).folders.values()) if self.has(name) else 0
-            buckets = max(MIN_BUCKETS, 2 * size // BUCKET_BYTES) if bucket_by else 0
+            buckets = min(max(MIN_BUCKETS, 2 * size // BUCKET_BYTES), MAX_BUCKETS) if bucket_by else 0
             self._save(name, _Table(rows.schema.jsonValue(), bucket_by, buckets), rows)
 
     def append(self, name: str, rows: DataFrame, day: str) -> None:
@@ -152,7 +152,7 @@ class Store:
                 return
             table, changes = self._draft.table(name), rows.withColumn("_stays", F.lit(True))
             changes = written(changes if gone is None else changes.unionByName(gone, allowMissingColumns=True))
-            fits = sum(table.folders.values()) < table.buckets * BUCKET_BYTES
+            fits = table.buckets == MAX_BUCKETS or sum(table.folders.values()) < table.buckets * BUCKET_BYTES
             touched = table.folders_for(changes) if fits else list(table.folders)
 
             changed = changes.selectExpr(*[f"{part} AS _key{i}" for i, part in enumerate(key)])
