@@ -69,10 +69,10 @@ class StoreWithOutage(Store):
         super().__init__(spark, root)
         self.failing_table = failing_table
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, table: str, rows: DataFrame, bucket_by: str | None = None) -> None:
         if table == self.failing_table:
             raise Outage(table)
-        super().write(table, rows)
+        super().write(table, rows, bucket_by)
 
 
 def resume_full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
