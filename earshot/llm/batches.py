@@ -8,17 +8,33 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send Python 4 MB at a time instead of 64, unless it has been given a size of its own.
+
+    Batches are held outside the heap on both sides, where a busy executor has little room to spare.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def bounded(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``slice_bytes`` of ``text``, so that working memory stays small."""
+    """The same rows in slices of about ``slice_bytes`` of ``text``, so that working memory stays small.
+
+    Python workers outlive their tasks, so what the allocators have kept is given back after the last slice.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def joined(values: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
