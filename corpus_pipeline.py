@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import decontamination, jaccard, packing, pii, toxicity
+from earshot.llm.batches import use_small_batches
 from earshot.llm.queries import read_table, training_labels
 from earshot.sources.scratch import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents whose nearest labelled examples vote them toxic."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that is linked by sharing 80% of its five-word shingles."""
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -37,6 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents into sequences of binary length, at most 1,024 tokens."""
+    use_small_batches(spark)
     return packing.pack(docs, max_length=1024, end_id=0)
 
 
