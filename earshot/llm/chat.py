@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import fits_broadcast, join_lookup
+from earshot.operators.ordering import numbered
+from earshot.sources.scratch import written
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+TURNS_PER_PART = 256
 
 
 def escaped(text: Column) -> Column:
@@ -23,37 +28,42 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def expand_replies(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame,
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
     """One example per turn of ``target_role``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    An example has ``conv_id``, ``n_turns``, the formatted ``text``, and its loss mask from ``loss_start`` to
-    ``loss_end`` (code points from 0, end exclusive). With ``keep_unanswered``, a conversation that does not end in
-    a reply gets one more example with an empty mask, so that no turn is lost.
+    An example is known by ``conv_id`` and ``n_turns``. It has the formatted ``text``, and its loss mask from
+    ``loss_start`` to ``loss_end`` (code points from 0, end exclusive). With ``keep_unanswered``, a conversation that
+    does not end in a reply gets one more example with an empty mask, so that no turn is lost.
+
+    Nothing is truncated, and no row holds more than ``turns_per_part`` turns. A longer conversation is marked
+    ``in_parts`` and expanded by many tasks. Each of its examples is the texts of its rows in the order of ``part``,
+    and only the last of these has a mask. The output of a conversation grows with the square of its length.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Turns are ordered by
-    ``turn``, nulls last, then by role and text; repeated rows are repeated turns. Other columns are ignored.
-    Nothing is truncated, so a conversation must fit into one row, as its last example has to.
+    ``turn``, nulls last, then by role and text; repeated rows are repeated turns. Other columns are ignored, and an
+    empty table has no examples.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1.")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    rows = turns.select("conv_id", _key(), "turn", role, text)
+    long = written(rows.groupBy("key").agg(F.count("*").alias("total")).where(F.col("total") > turns_per_part))
+    few = fits_broadcast(long)
 
-    def rendered(turn: Column) -> Column:
-        return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"), escaped(turn.text), F.lit(TURN_END))
-
-    def ending(turn: Column, at: Column) -> Column:
-        is_reply = turn.role == target_role
-        trained = F.when(is_reply, F.length(escaped(turn.text))).otherwise(0)
-        wanted = is_reply | (F.lit(keep_unanswered) & (at + 1 == F.size("turns")))
-        return F.when(wanted, F.struct((at + 1).alias("n_turns"), trained.alias("trained")))
+    short = join_lookup(rows, long, ["key"], ["turn", "text"], "anti", few).groupBy("conv_id").agg(_turns_in_order())
+    short = short.selectExpr("*", "0L AS part", "size(turns) AS total")
+    examples = _last_parts(short, target_role, keep_unanswered, turns_per_part).withColumn("in_parts", F.lit(False))
+    if long.isEmpty():
+        return examples
 
-    examples = (
-        conversations.select("*", F.transform("turns", rendered).alias("rendered"))
-        .select("conv_id", "rendered", F.inline(F.array_compact(F.transform("turns", ending))))
-        .select("conv_id", "n_turns", "trained", F.array_join(F.slice("rendered", 1, "n_turns"), "").alias("text"))
-        .withColumn("loss_end", F.length("text").cast("long") - len(TURN_END))
-    )
-    return examples.selectExpr("conv_id", "bigint(n_turns)", "text", "loss_end - trained AS loss_start", "loss_end")
+    parts = _cut(written(join_lookup(rows, long, ["key"], ["turn", "text"], "inner", few)), turns_per_part)
+    last = _last_parts(parts, target_role, keep_unanswered, turns_per_part)
+    return examples.unionByName(last.unionByName(_earlier_parts(last, parts)).withColumn("in_parts", F.lit(True)))
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -72,16 +82,23 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` describe the turns of the longest example, each as role, line feed, text and
     line feed. ``loss_chars`` and ``loss_sha256`` describe all trained text, unescaped and in order.
+
+    Examples in parts are reduced part by part. SHA-256 cannot be, so one copy of a conversation must fit in a row.
     """
     trained = unescaped(F.expr("substr(text, int(loss_start) + 1, int(loss_end - loss_start))"))
-    conversations = examples.groupBy("conv_id").agg(
+    reduced = [
         F.max_by("text", "n_turns").alias("longest"),
-        F.sort_array(F.collect_list(F.struct("n_turns", trained.alias("text")))).alias("trained"),
+        _concatenated(trained, by="n_turns").alias("loss"),
         F.sum(F.length("text")).alias("formatted_chars"),
+        F.count_if(F.col("part") == 0).alias("n_examples"),
+    ]
+    whole = examples.where("NOT in_parts").groupBy("conv_id").agg(*reduced)
+    parts = examples.where("in_parts").groupBy("conv_id", "part").agg(*reduced)
+    rejoined = parts.groupBy("conv_id").agg(
+        *[_concatenated(F.col(name), by="part").alias(name) for name in ("longest", "loss")],
+        *[F.sum(name).alias(name) for name in ("formatted_chars", "n_examples")],
     )
-    read = conversations.select(
-        "*", parsed_turns(F.col("longest")).alias("turns"), F.array_join("trained.text", "").alias("loss")
-    )
+    read = whole.unionByName(rejoined).withColumn("turns", parsed_turns(F.col("longest")))
     listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return read.select(
         "conv_id",
@@ -90,5 +107,64 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
-        F.size("trained").cast("long").alias("n_examples"),
+        "n_examples",
     )
+
+
+def _key() -> Column:
+    """A join key under which null ids are equal."""
+    return F.struct("conv_id").alias("key")
+
+
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn").alias("unnumbered"), *map(F.col, ("turn", "role", "text"))]
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_turn_order()))).alias("turns")
+
+
+def _rendered(turn: Column) -> Column:
+    return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"), escaped(turn.text), F.lit(TURN_END))
+
+
+def _concatenated(text: Column, by: str) -> Column:
+    """A group's texts as one, in the order of the column ``by``. Empty ones are not gathered."""
+    return F.array_join(F.sort_array(F.collect_list(F.when(text != "", F.struct(by, text.alias("text"))))).text, "")
+
+
+def _cut(rows: DataFrame, size: int) -> DataFrame:
+    """Conversations as runs of ``size`` consecutive ``turns``, numbered from 0 as ``part``."""
+    # The points at which a long conversation is sliced for numbering only balance the work, so they can be short.
+    beginnings = rows.withColumn("text", F.substring("text", 1, 32))
+    placed = numbered(rows, "place", _turn_order(), within=["conv_id"], like=beginnings)
+    return written(placed.groupBy("conv_id", "total", F.expr(f"(place - 1) div {size} AS part")).agg(_turns_in_order()))
+
+
+def _last_parts(parts: DataFrame, target_role: str, keep_unanswered: bool, size: int) -> DataFrame:
+    """The row in which each example ends, from ``parts`` of ``size`` turns of conversations that have ``total``."""
+
+    def ending(turn: Column, at: Column) -> Column:
+        is_reply, n_turns = turn.role == target_role, F.col("part") * size + at + 1
+        trained = F.when(is_reply, F.length(escaped(turn.text))).otherwise(0)
+        wanted = is_reply | (F.lit(keep_unanswered) & (n_turns == F.col("total")))
+        return F.when(wanted, F.struct(n_turns.alias("n_turns"), (at + 1).alias("held"), trained.alias("trained")))
+
+    return (
+        parts.select("*", F.transform("turns", _rendered).alias("rendered"))
+        .select("conv_id", "part", "rendered", F.inline(F.array_compact(F.transform("turns", ending))))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, "held"), ""))
+        .withColumn("loss_end", F.length("text").cast("long") - len(TURN_END))
+        .selectExpr("conv_id", "n_turns", "part", "text", "loss_end - trained AS loss_start", "loss_end")
+    )
+
+
+def _earlier_parts(last: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of context that come before the ``last`` row of each example."""
+    # These rows are tiny until they are expanded, so their number of tasks must not follow their size.
+    tasks = int(last.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = last.where("part > 0").select(_key(), "n_turns", "part").repartition(tasks, "key", "n_turns")
+    wanted = examples.withColumn("part", F.expr("explode(sequence(0, part - 1))"))
+    texts = parts.select(_key(), "part", F.array_join(F.transform("turns", _rendered), "").alias("text"))
+    context = join_lookup(wanted, written(texts), ["key", "part"], ["n_turns"], "inner")
+    return context.selectExpr("key.conv_id", "n_turns", "part", "text", "0L AS loss_start", "0L AS loss_end")

@@ -2,9 +2,13 @@
 
 import hashlib
 import random
+from itertools import groupby
+
+from pyspark.sql import functions as F
 
 from earshot.llm import chat
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, in_order, table, tuples
+from tests.support import treated_as_huge
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -46,5 +50,32 @@ def test_any_conversation_reads_back_exactly(spark):
     assert tuples(audit, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == in_order(digests(rows))
 
 
+def rejoined(examples):
+    """Each example's whole text and its trained text."""
+    rows = examples.orderBy("conv_id", "n_turns", "part").collect()
+    found = {}
+    for example, parts in groupby(rows, lambda row: (row.conv_id, row.n_turns)):
+        texts, trained = zip(*[(row.text, row.text[row.loss_start : row.loss_end]) for row in parts])
+        found[example] = "".join(texts), "".join(trained)
+    return found
+
+
+def test_a_hot_conversation_gives_the_same_examples_in_bounded_parts(spark, capsys):
+    roles = ["user", "assistant"]
+    rows = [(None, turn // 2, roles[turn % 2], f"<|im_end|> {turn}") for turn in range(120)]
+    rows += [(size, turn, roles[turn % 2], "again") for size in range(1, 11) for turn in range(size)]
+    rows += [rows[5], (None, None, None, None)]
+    turns = table(spark, rows, TURNS)
+    with treated_as_huge():
+        examples = chat.expand_replies(turns, keep_unanswered=True, turns_per_part=4)
+        assert rejoined(examples) == rejoined(chat.expand_replies(turns, keep_unanswered=True))
+        hot = examples.select("*", F.spark_partition_id().alias("task")).where("conv_id IS NULL").collect()
+        audit = tuples(chat.audit_examples(examples).drop("formatted_chars", "n_examples"))
+    assert max(row.text.count(chat.TURN_START) for row in hot) == 4
+    assert len({row.task for row in hot}) > 1
+    assert audit == in_order(digests(rows))
+    assert_no_python(examples, capsys)
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert chat.audit_examples(chat.expand_replies(table(spark, [], TURNS))).collect() == []
