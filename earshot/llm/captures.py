@@ -12,8 +12,10 @@ from earshot.sources.scratch import written
 # The record types that hold, or stand for, what was captured.
 MAIN_TYPES = ("response", "revisit", "resource")
 
+RECORDS_PER_ROW = 1_000
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+
+def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """Join records through their ``concurrent_to`` identifiers, whichever of two names the other, across files.
 
     A row has ``capture_id``, the main record as ``response``, the arrays ``requests``, ``metadata`` and ``others``
@@ -22,35 +24,43 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A record belongs to the main record that it is linked with, or else to that of a record it is linked with; ties
     go to the lowest id. Without any, it is a row of its own with a null ``response``. Records with the same id are
-    copies and count once, and one without an id is known by its content. A missing original is null. All
-    records of one capture must fit into a row, but any number of captures may revisit the same original.
+    copies and count once, and one without an id is known by its content. A missing original is null, and any
+    number of captures may revisit the same one.
+
+    A capture is one row, with ``part`` 0. If more than ``records_per_row`` records belong to it, they are dealt over
+    further parts of about that many, whose ``response`` and ``original`` are null.
     """
+    if records_per_row < 1:
+        raise ValueError("records_per_row must be at least 1.")
     record_id = F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256))
     is_main = F.coalesce(F.col("record.record_type").isin(*MAIN_TYPES), F.lit(False))
     nested = records.select(record_id.alias("id"), F.struct("*").alias("record"))
     stored = written(nested.withColumn("is_main", is_main))
 
-    members = stored.join(_owners(stored), "id", "left")
+    members = stored.join(_dealt(written(_owners(stored)), records_per_row), "id", "left")
     capture_id = F.when(F.col("is_main"), F.col("id")).otherwise(F.coalesce("owner", "id"))
-    gathered = members.groupBy(capture_id.alias("capture_id")).agg(
+    part = F.when(F.col("is_main"), 0).otherwise(F.zeroifnull("part"))
+    gathered = members.groupBy(capture_id.alias("capture_id"), part.alias("part")).agg(
         F.sort_array(F.collect_set(F.struct("id", "is_main", "record"))).alias("members")
     )
     distinct = F.expr("filter(members, (one, at) -> NOT one.id <=> get(members, at - 1).id)")
     captures = gathered.withColumn("members", distinct).selectExpr(
         "capture_id",
+        "part",
         "get(filter(members, one -> one.is_main), 0).record AS response",
         "filter(members.record, one -> one.record_type = 'request') AS requests",
         "filter(members.record, one -> one.record_type = 'metadata') AS metadata",
         "filter(members, one -> NOT one.is_main AND nvl(one.record.record_type, '') NOT IN ('request', 'metadata'))"
         ".record AS others",
     )
-    return captures.join(_originals(stored), "capture_id", "left")
+    originals = written(_originals(stored).withColumn("part", F.lit(0).cast("long")))
+    return captures.join(originals, ["capture_id", "part"], "left")
 
 
-def capture_report(records: DataFrame) -> DataFrame:
+def capture_report(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """Per archived page, the size and digest of its full payload as read back, and which page a revisit refers to.
 
-    Page ids come from the ``page-id`` field of the metadata records.
+    A page's id is the lowest ``page-id`` field among its metadata records.
     """
     page_id = F.regexp_extract(F.col("payload").cast("string"), r"(?m)^page-id: (\S+)", 1).try_cast("long")
     brief = records.select(
@@ -62,19 +72,16 @@ def capture_report(records: DataFrame) -> DataFrame:
         F.when(F.col("record_type") == "response", payload_digest("payload")).alias("payload_digest"),
         F.when(F.col("record_type") == "metadata", page_id).alias("page_id"),
     )
-    pages = written(
-        assemble_captures(brief)
-        .where("response IS NOT NULL")
-        .selectExpr(
-            "capture_id",
-            "get(metadata, 0).page_id AS page_id",
-            "nvl(original, response).payload_bytes AS payload_bytes",
-            "nvl(original, response).payload_digest AS payload_digest",
-            "response.record_type",
-            "response.refers_to AS original_id",
-            "size(requests) AS n_requests",
-        )
-    )
+    over_parts = [
+        "min(array_min(metadata.page_id)) AS page_id",
+        "max(nvl(original, response).payload_bytes) AS payload_bytes",
+        "max(nvl(original, response).payload_digest) AS payload_digest",
+        "max(response.record_type) AS record_type",
+        "max(response.refers_to) AS original_id",
+        "sum(size(requests)) AS n_requests",
+    ]
+    pages = assemble_captures(brief, records_per_row).groupBy("capture_id").agg(*map(F.expr, over_parts))
+    pages = written(pages.where("record_type IS NOT NULL"))
     revisited = pages.selectExpr("capture_id AS original_id", "page_id AS refers_to")
     revisited = written(revisited.join(pages.select("original_id").distinct(), "original_id", "semi"))
     return join_lookup(pages, revisited, ["original_id"], spread_by=["capture_id"]).select(
@@ -94,6 +101,13 @@ def _owners(records: DataFrame) -> DataFrame:
     return direct.union(indirect.groupBy("id").agg(F.min("owner")))
 
 
+def _dealt(owners: DataFrame, size: int) -> DataFrame:
+    """Add ``part``, which spreads the records of an owner that has more than ``size``; null for all others."""
+    crowded = written(owners.groupBy("owner").count().where(F.col("count") > size))
+    counted = join_lookup(owners, crowded, ["owner"], spread_by=["id"])
+    return counted.selectExpr("id", "owner", f"pmod(xxhash64(id), ceil(count / {size})) AS part")
+
+
 def _originals(records: DataFrame) -> DataFrame:
     """For each revisit, as ``capture_id``, the ``original`` record. One page may be revisited by most others."""
     revisits = records.where("is_main").selectExpr("id AS capture_id", "record.refers_to AS id").dropna().distinct()

@@ -99,6 +99,22 @@ def test_records_are_assembled_across_files_whichever_names_the_other(spark, tmp
     ]
 
 
+def test_a_crowded_capture_keeps_all_its_records_in_bounded_parts(spark, tmp_path):
+    notes = [record("metadata", f"m{at}", b"page-id: %d" % (7 + at), ["r1"]) for at in range(400)]
+    requests = [record("request", f"q{at}", concurrent=["r1"]) for at in range(100)]
+    mains = [record("response", "r0", b"page"), record("revisit", "r1", refers="r0")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*mains, *notes, *requests, *notes[:50]]))
+    records = warc_files.read_records(spark, str(tmp_path))
+
+    rows = captures.assemble_captures(records, records_per_row=50).where("capture_id = 'r1'").collect()
+    assert sorted(row.part for row in rows) == list(range(10))
+    assert [(row.part, row.original.payload) for row in rows if row.response or row.original] == [(0, b"page")]
+    assert sorted(one.record_id for row in rows for one in row.metadata) == sorted(f"m{at}" for at in range(400))
+    assert max(len(row.metadata) + len(row.requests) for row in rows) < 100
+    report = captures.capture_report(records, records_per_row=50)
+    assert tuples(report, "page_id", "payload_bytes", "n_requests") == [(7, 4, 100), (None, 4, 0)]
+
+
 @pytest.mark.parametrize("content", [b"not an archive", b"WARC/1.1\r\nContent-Length: 99\r\n\r\ncut off"])
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(content))
