@@ -150,9 +150,12 @@ def _last_parts(parts: DataFrame, target_role: str, keep_unanswered: bool, size:
         wanted = is_reply | (F.lit(keep_unanswered) & (n_turns == F.col("total")))
         return F.when(wanted, F.struct(n_turns.alias("n_turns"), (at + 1).alias("held"), trained.alias("trained")))
 
+    # The optimiser prunes an empty branch through explode but not through inline. Without that, a filter on
+    # ``in_parts`` would leave a union behind, and short conversations would lose their partitioning.
     return (
         parts.select("*", F.transform("turns", _rendered).alias("rendered"))
-        .select("conv_id", "part", "rendered", F.inline(F.array_compact(F.transform("turns", ending))))
+        .select("conv_id", "part", "rendered", F.explode(F.array_compact(F.transform("turns", ending))).alias("ending"))
+        .select("conv_id", "part", "rendered", "ending.*")
         .withColumn("text", F.array_join(F.slice("rendered", 1, "held"), ""))
         .withColumn("loss_end", F.length("text").cast("long") - len(TURN_END))
         .selectExpr("conv_id", "n_turns", "part", "text", "loss_end - trained AS loss_start", "loss_end")

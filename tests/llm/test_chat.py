@@ -77,5 +77,12 @@ def test_a_hot_conversation_gives_the_same_examples_in_bounded_parts(spark, caps
     assert_no_python(examples, capsys)
 
 
+def test_a_long_conversation_does_not_make_the_short_ones_shuffle_again(spark, capsys):
+    rows = [(size, turn, "assistant", "ok") for size in (2, 9) for turn in range(size)]
+    examples = chat.expand_replies(table(spark, rows, TURNS), turns_per_part=4)
+    examples.where("NOT in_parts").groupBy("conv_id").agg(F.max("text")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert chat.audit_examples(chat.expand_replies(table(spark, [], TURNS))).collect() == []
