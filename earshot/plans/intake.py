@@ -17,9 +17,6 @@ from earshot.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Tables of messages are partitioned by this.
-DAY_RECEIVED = utc_day_number("received_at")
-
 
 def validate(store: Store, raw_reviews: DataFrame, campaigns: DataFrame) -> dict[str, int]:
     """Split raw rows into ``accepted_reviews`` and ``quarantined_reviews``; return the count per rule."""
@@ -48,7 +45,7 @@ def ingest_feed(store: Store, feed: DataFrame) -> None:
         accepted = parsed.where("status = 'ok'").selectExpr(
             "message_id AS id", *schemas.REVIEW_MESSAGE.names, "received_at"
         )
-        store.append("feed_reviews", accepted, DAY_RECEIVED)
+        store.append("feed_reviews", accepted)
 
 
 def claim(store: Store, job: str) -> None:
@@ -65,13 +62,13 @@ def new_messages(store: Store, feed: DataFrame) -> DataFrame:
 
     All of them are entered in ``seen_messages``, and those that break the schema in ``rejected_messages``.
     """
-    dated = feed.selectExpr("*", f"{DAY_RECEIVED} AS day")
+    dated = feed.selectExpr("*", f"{utc_day_number('received_at')} AS day")
     parsed = checkpoint(parse_messages(unseen(store, "seen_messages", dated, ["message_id"])))
     concurrently(
         store.spark,
         [
             lambda: store.append("seen_messages", parsed.select("message_id", "day"), "day"),
-            lambda: store.append("rejected_messages", rejected_messages(parsed), DAY_RECEIVED),
+            lambda: store.append("rejected_messages", rejected_messages(parsed)),
         ],
     )
     return parsed

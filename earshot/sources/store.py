@@ -30,7 +30,7 @@ from earshot.sources.scratch import written
 BUCKET_BYTES = 128 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 
-# An append rewrites a partition that has this many folders, instead of adding one more.
+# An append takes along a partition's folders of less than BUCKET_BYTES once there are this many.
 MAX_FOLDERS = 16
 
 _PARTITION = "stored_partition"
@@ -54,7 +54,7 @@ class _Table:
         """The folders of the partitions that ``rows`` belong in; the buckets or the calendar bound their number."""
         if self.by is None or not self.folders:
             return list(self.folders)
-        wanted = {f"{_PARTITION}={value}" for (value,) in rows.select(self.partition()).distinct().collect()}
+        wanted = {str(value) for (value,) in rows.select(self.partition()).distinct().collect()}
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
@@ -131,12 +131,16 @@ class Store:
             buckets = min(max(MIN_BUCKETS, 2 * size // BUCKET_BYTES), MAX_BUCKETS) if bucket_by else 0
             self._save(name, _Table(rows.schema.jsonValue(), bucket_by, buckets), rows)
 
-    def append(self, name: str, rows: DataFrame, day: str) -> None:
-        """Add rows to a table that is partitioned by ``day``, a SQL expression for a day number."""
+    def append(self, name: str, rows: DataFrame, day: str | None = None) -> None:
+        """Add rows to a table. Only small folders are ever rewritten, so the cost does not grow with the table.
+
+        If it will be read by day, give ``day``, a SQL expression for a day number. Otherwise nothing is shuffled.
+        """
         with self.transaction():
             table = self._draft.tables.get(name) or _Table(rows.schema.jsonValue(), day)
-            sizes = Counter(map(_partition_of, table.folders))
-            crowded = [folder for folder in table.folders if sizes[_partition_of(folder)] >= MAX_FOLDERS]
+            small = [folder for folder, size in table.folders.items() if size < BUCKET_BYTES]
+            counts = Counter(map(_partition_of, small))
+            crowded = [folder for folder in small if counts[_partition_of(folder)] >= MAX_FOLDERS]
             self._save(name, table, rows.unionByName(self._scan(table, crowded)), replaced=crowded)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None) -> None:
@@ -206,4 +210,4 @@ class Store:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    return folder.partition(f"/{_PARTITION}=")[2]

@@ -79,6 +79,18 @@ def test_appends_rewrite_only_a_day_with_many_folders(spark, store, monkeypatch)
     assert contents(store) == [("new", 2)] * 3 + [("old", 1)]
 
 
+@pytest.mark.parametrize("day", ["v", None])
+def test_appends_gather_small_folders_and_never_rewrite_a_full_one(spark, store, monkeypatch, day):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 25_000)
+    store.append("t", spark.range(50_000).selectExpr("'k' || id AS k", "1 AS v"), day)
+    (full,) = store.folders("t")
+    for _ in range(3):
+        store.append("t", spark.range(1).selectExpr("'new' AS k", "1 AS v"), day)
+    assert full in store.folders("t") and len(store.folders("t")) == 2
+    assert tuple(store.read("t").selectExpr("count(*)", "count_if(k = 'new')").first()) == (50_003, 3)
+
+
 def test_the_newest_manifest_is_found_without_listing_the_old_ones(store, tmp_path, monkeypatch):
     for folder in ("0000000", "0000001", "0000002", "0000003"):
         (tmp_path / "store/_manifests" / folder).mkdir(parents=True)
