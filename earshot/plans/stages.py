@@ -19,7 +19,7 @@ from earshot.functions.valence import Lexicon
 from earshot.operators import aspects, campaigns, cleaning, keywords, pains, scoring, segments, themes
 from earshot.operators.quality import load_report
 from earshot.operators.tallies import added_up
-from earshot.plans.totals import mark_current
+from earshot.plans.totals import is_current, mark_current
 from earshot.sources.inputs import Inputs, check_key
 from earshot.sources.store import Store
 
@@ -115,11 +115,19 @@ def write_quoting_tables(store: Store, lists: Inputs) -> Counts:
         )
 
 
+def tally_campaigns(store: Store) -> None:
+    """Write ``campaign_tallies``, the one pass over the reviews that ``analytics`` needs, unless they are current."""
+    with store.transaction():
+        if not is_current(store, "campaign_tallies"):
+            store.write("campaign_tallies", campaigns.campaign_tallies(store.read("cleaned_reviews")))
+            mark_current(store, "campaign_tallies")
+
+
 def analytics(store: Store) -> Counts:
     """Write ``campaign_metrics`` and the tallies behind it, from which later deliveries carry on."""
     with store.transaction():
-        store.write("campaign_tallies", campaigns.campaign_tallies(store.read("cleaned_reviews")))
-        mark_current(store, "campaign_tallies")
+        tally_campaigns(store)
+        mark_current(store, "campaign_metrics")
         metrics = campaigns.metrics_from_tallies(store.read("campaign_tallies"), store.read("campaigns"))
         return _write(store, "campaign_metrics", metrics)
 

@@ -141,6 +141,20 @@ def assert_refreshed(store: Store, lists) -> None:
     assert_same_rows(store.read("review_themes"), review_themes(reviews, lists.theme_keywords))
 
 
+def test_a_delivery_after_a_run_that_stopped_before_its_metrics_rebuilds_them(copied_store, odd_inputs):
+    stages.score(copied_store, {})
+    stages.tally_campaigns(copied_store)
+    assert deliveries.take_in_delivery(copied_store, odd_inputs.review_updates.limit(1), "first", RUN_DATE, odd_inputs)
+    assert_refreshed(copied_store, odd_inputs)
+
+
+def test_metrics_are_rebuilt_from_current_tallies_without_another_pass(copied_store, odd):
+    tallies = copied_store.folders("campaign_tallies")
+    stages.analytics(copied_store)
+    assert copied_store.folders("campaign_tallies") == tallies
+    assert_same_rows(copied_store.read("campaign_metrics"), odd.rows("campaign_metrics"))
+
+
 def test_deliveries_apply_once_and_can_empty_or_fill_a_campaign(copied_store, odd_inputs, monkeypatch):
     monkeypatch.setattr(stages, "analytics", lambda _: pytest.fail("deliveries should be applied as changes"))
     store, updates = copied_store, odd_inputs.review_updates
