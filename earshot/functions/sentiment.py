@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.functions.valence import DENIAL, PLAIN, Lexicon, Phrases
+from earshot.functions.valence import DENIAL, PLAIN, Entry, Lexicon, Phrases
 
 # The published constants of the method.
 BOOST = 0.293
@@ -51,6 +51,20 @@ SET_PHRASES: Phrases = {
     "least": [DENIAL],
 }
 
+# The kinds of a listed phrase, and the kind of token that each acts as.
+PHRASE_KINDS = {"idiom": "word", "booster": "booster", "factor": "next_factor"}
+
+
+def phrase_entries(phrase: str, kind: str, weight: float) -> list[Entry]:
+    """The entries of a phrase that is scored as a whole; ``kind`` is one of ``PHRASE_KINDS``.
+
+    An idiom stands at its first token, within reach of the modifiers before it, and a modifier at its last.
+    """
+    words = phrase.split()
+    tokens = [at for at, word in enumerate(words) if len(word) > 1]
+    bearer = tokens[:1] if kind == "idiom" else tokens[-1:]
+    return [(PHRASE_KINDS[kind], weight) if at in bearer else PLAIN for at in range(len(words))]
+
 
 def emphasis(text: str) -> Column:
     """The strength that a text's exclamation and question marks add, in billionths."""

@@ -24,10 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Token to (kind, weight). A 'word' has the valence ``weight``. The other kinds act on the opinion words
 # among the next three tokens: a 'booster' adds its weight to their strength, a 'factor' multiplies them
-# by it, and a 'negation' multiplies them by NEGATION.
+# by it, and a 'negation' multiplies them by NEGATION. A 'next_factor' reaches only the very next token.
 Entry = tuple[str, float]
 Lexicon = Mapping[str, Entry]
-# Phrase to the entries that replace those of its tokens.
+# Phrase to the entries, one for each of its words, that replace those of its tokens.
 Phrases = Mapping[str, Sequence[Entry]]
 
 # The published constants of the method.
@@ -38,7 +38,7 @@ BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 
 PLAIN: Entry = ("plain", 0.0)
 DENIAL: Entry = ("negation", 0.0)
-_KINDS = {name: number for number, name in enumerate(["plain", "word", "booster", "factor", "negation"])}
+_KINDS = {name: at for at, name in enumerate(["plain", "word", "booster", "factor", "next_factor", "negation"])}
 
 
 def opinion_words(text: str, lexicon: Lexicon, phrases: Phrases | None = None) -> Column:
@@ -76,6 +76,28 @@ def valence_sums(text: str, lexicon: Lexicon, phrases: Phrases | None = None) ->
     return valence_sums(text)
 
 
+def phrases_in(text: str, phrases: Phrases) -> Column:
+    """The distinct set phrases that are scored in a text, sorted."""
+
+    @F.arrow_udf("array<string>")
+    def phrases_in(texts: pa.Array) -> pa.Array:
+        tokens, found = _tokenise(texts), [set() for _ in range(len(texts))]
+        for phrase, starts in _phrase_starts(tokens, phrases).items():
+            for row in tokens.words.row[starts]:
+                found[row].add(phrase)
+        return pa.array(map(sorted, found), pa.list_(pa.string()))
+
+    return phrases_in(text)
+
+
+class _Words(NamedTuple):
+    """The words of a batch of texts: its tokens, and the single characters between them."""
+
+    form: np.ndarray
+    row: np.ndarray
+    is_token: np.ndarray
+
+
 class _Tokens(NamedTuple):
     """The tokens of a batch of texts, end to end."""
 
@@ -84,6 +106,7 @@ class _Tokens(NamedTuple):
     row: np.ndarray  # per token: its text
     shouts: np.ndarray  # per token: whether it is in capitals while others of its text are not
     counts: np.ndarray  # per text: its number of tokens
+    words: _Words
 
     def place(self, at: np.ndarray) -> np.ndarray:
         """How many tokens of the same text come before each of the tokens ``at``."""
@@ -106,34 +129,59 @@ def _tokenise(texts: pa.Array) -> _Tokens:
     forms = pc.if_else(pc.greater_equal(pc.utf8_length(cores), 3), cores, pieces.dictionary)
 
     form = pieces.indices.to_numpy()
-    kept = (pc.utf8_length(forms).to_numpy() > 1)[form]
-    form, row = form[kept], pc.list_parent_indices(split).to_numpy()[kept]
+    words = _Words(form, pc.list_parent_indices(split).to_numpy(), (pc.utf8_length(forms).to_numpy() > 1)[form])
+    form, row = form[words.is_token], words.row[words.is_token]
     counts = np.bincount(row, minlength=len(texts))
     capitals = pc.utf8_is_upper(forms).to_numpy(zero_copy_only=False)[form]
     mixed_case = np.bincount(row[capitals], minlength=len(texts)) < counts
     lowered = np.array([word.lower() for word in forms.to_numpy(zero_copy_only=False)], dtype=object)
-    return _Tokens(lowered, form, row, capitals & mixed_case[row], counts)
+    return _Tokens(lowered, form, row, capitals & mixed_case[row], counts, words)
+
+
+def _bare(word: str) -> str:
+    return word.strip(string.punctuation) or word
+
+
+def _phrase_starts(tokens: _Tokens, phrases: Phrases) -> dict[str, np.ndarray]:
+    """The words at which each phrase begins. Of two that overlap, only the longer counts, or else the earlier."""
+    codes: dict[str, int] = {}
+    spelt = {phrase: [codes.setdefault(_bare(word), len(codes)) for word in phrase.split()] for phrase in phrases}
+    code = np.array([codes.get(_bare(form), -1) for form in tokens.forms], np.int32)[tokens.words.form]
+    candidates = np.flatnonzero(np.isin(code, [spelling[0] for spelling in spelt.values()]))
+    openings, matches = code[candidates], []
+    for phrase, (first, *rest) in spelt.items():
+        at = candidates[(openings == first) & (candidates + len(rest) < len(code))]
+        for step, wanted in enumerate(rest, 1):
+            at = at[(code[at + step] == wanted) & (tokens.words.row[at + step] == tokens.words.row[at])]
+        matches += [(-len(rest), start, phrase) for start in at.tolist()]
+
+    taken: set[int] = set()
+    starts: dict[str, list[int]] = {}
+    for _, start, phrase in sorted(matches):
+        if taken.isdisjoint(span := range(start, start + len(spelt[phrase]))):
+            taken.update(span)
+            starts.setdefault(phrase, []).append(start)
+    return {phrase: np.array(at) for phrase, at in starts.items()}
 
 
-def _entries(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The kind and the weight of every token. Of two overlapping phrases, the longer wins."""
+def _entries(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kind and the weight of every token, and whether it is part of a phrase."""
     listed = [lexicon.get(word) or (DENIAL if "n't" in word else PLAIN) for word in tokens.forms]
     kind = np.array([_KINDS.get(name, 0) for name, _ in listed], dtype=np.int8)[tokens.form]
     weight = np.array([value for _, value in listed], dtype=float)[tokens.form]
-    for phrase in sorted(phrases, key=lambda phrase: len(phrases[phrase])):
-        first, *rest = phrase.split()
-        at = np.flatnonzero((tokens.forms == first)[tokens.form])
-        at = at[tokens.place(at) + len(rest) < tokens.counts[tokens.row[at]]]
-        for step, word in enumerate(rest, 1):
-            at = at[tokens.forms[tokens.form[at + step]] == word]
-        for step, (name, value) in enumerate(phrases[phrase]):
-            kind[at + step], weight[at + step] = _KINDS[name], value
-    return kind, weight
+    in_phrase = np.zeros(len(kind), bool)
+    if phrases:
+        token_of = np.cumsum(tokens.words.is_token) - 1
+        for phrase, starts in _phrase_starts(tokens, phrases).items():
+            for step, (name, value) in enumerate(phrases[phrase]):
+                at = token_of[starts + step][tokens.words.is_token[starts + step]]
+                kind[at], weight[at], in_phrase[at] = _KINDS[name], value, True
+    return kind, weight, in_phrase
 
 
 def _valences(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     """Where the opinion words are, and their valences after capitals, modifiers and contrast."""
-    kind, weight = _entries(tokens, lexicon, phrases)
+    kind, weight, in_phrase = _entries(tokens, lexicon, phrases)
     at = np.flatnonzero(kind == _KINDS["word"])
     valence = weight[at] + np.sign(weight[at]) * SHOUT * tokens.shouts[at]
 
@@ -142,13 +190,14 @@ def _valences(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.n
         before = np.maximum(at - distance, 0)
         modifier = np.where(place >= distance, kind[before], _KINDS["plain"])
         boost = (weight[before] + SHOUT * tokens.shouts[before]) * fading
+        scales = (modifier == _KINDS["factor"]) | (modifier == _KINDS["next_factor"]) & (distance == 1)
         valence = np.select(
-            [modifier == _KINDS[name] for name in ("booster", "factor", "negation")],
+            [modifier == _KINDS["booster"], scales, modifier == _KINDS["negation"]],
             [valence + np.where(valence < 0, -boost, boost), valence * weight[before], valence * NEGATION],
             valence,
         )
 
-    buts = np.flatnonzero((tokens.forms == "but")[tokens.form])
+    buts = np.flatnonzero((tokens.forms == "but")[tokens.form] & ~in_phrase)
     contrasted, first = np.unique(tokens.row[buts], return_index=True)
     first_but = np.full(len(tokens.counts), np.nan)
     first_but[contrasted] = buts[first]

@@ -14,7 +14,7 @@ from earshot import schemas
 from earshot.functions import sentiment
 from earshot.functions.arrays import once
 from earshot.functions.labels import sentiment_label
-from earshot.functions.valence import Lexicon, Phrases, opinion_words, valence_sums
+from earshot.functions.valence import Lexicon, Phrases, opinion_words, phrases_in, valence_sums
 
 
 def score(
@@ -58,14 +58,16 @@ def token_valences(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases | None
     return reviews.select("id", F.inline(opinion_words("review_text", lexicon, phrases)))
 
 
-def phrase_effects(
-    reviews: DataFrame, lexicon: Lexicon, phrases: Phrases = sentiment.SET_PHRASES
-) -> DataFrame:
-    """The reviews scored with set phrases taken into account, beside their word-by-word score and label."""
-    by_word = score(reviews, lexicon).withColumns(
-        {"word_compound": F.col("sentiment_compound"), "word_label": F.col("sentiment_label")}
+def phrase_effects(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases = sentiment.SET_PHRASES) -> DataFrame:
+    """The reviews scored with set phrases, beside the ``phrases`` found and the word-by-word score and label."""
+    tags = {"_by_word": valence_sums("review_text", lexicon), "phrases": phrases_in("review_text", phrases)}
+    return (
+        score(reviews, lexicon, phrases=phrases, tags=tags)
+        .select("*", "_by_word._valence", sentiment.emphasis("review_text").alias("_emphasis"))
+        .withColumn("word_compound", once(sentiment.compound()))
+        .withColumn("word_label", sentiment_label("word_compound"))
+        .drop("_by_word", "_valence", "_emphasis")
     )
-    return score(by_word, lexicon, phrases=phrases)
 
 
 def label_changes(reviews: DataFrame, updates: DataFrame, lexicon: Lexicon) -> DataFrame:

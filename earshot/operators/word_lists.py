@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.literals import small_table
 from earshot.functions.mentions import keywords_in
-from earshot.functions.numbers import mean_score, percent
+from earshot.functions.numbers import mean_score, percent, score_units
 from earshot.functions.patterns import patterns_in
-from earshot.functions.valence import Lexicon
+from earshot.functions.valence import Lexicon, Phrases
 from earshot.operators.aspects import AspectKeywords
-from earshot.operators.scoring import token_valences
+from earshot.operators.scoring import phrase_effects, token_valences
 from earshot.operators.tallies import tally_tags
 
 
@@ -58,3 +58,22 @@ def opinion_word_impact(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.sum("valence").alias("total_valence"),
         )
     )
+
+
+def set_phrase_impact(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases) -> DataFrame:
+    """For each set phrase, the reviews in which it is scored, and how far phrases move their scores and labels.
+
+    A phrase without reviews is dead or always lies inside a longer one. A review with several counts for each.
+    """
+    effects = (
+        phrase_effects(reviews.select("review_text"), lexicon, phrases)
+        .withColumn("phrase", F.explode("phrases"))
+        .groupBy("phrase")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.expr("count_if(sentiment_label != word_label) AS changed_labels"),
+            mean_score(F.sum(score_units() - score_units("word_compound")), F.count("*")).alias("avg_shift"),
+        )
+    )
+    listed = small_table(reviews.sparkSession, [(phrase,) for phrase in phrases], "phrase string")
+    return listed.join(effects, "phrase", "left").fillna(0, ["review_count", "changed_labels"])

@@ -33,6 +33,19 @@ def score_reviews_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.phrase_effects(cleaned(inputs).select(*schemas.KEPT_REVIEWS.names), inputs.lexicon)
 
 
+def score_reviews_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score reviews with the team's own list of idioms and modifying phrases too, beside the plain score."""
+    inputs = Inputs(spark, data_dir)
+    reviews = cleaned(inputs).select(*schemas.KEPT_REVIEWS.names)
+    return scoring.phrase_effects(reviews, inputs.lexicon, inputs.set_phrases)
+
+
+def set_phrase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which set phrases are in use, and how far they move the scores and labels of their reviews."""
+    inputs = Inputs(spark, data_dir)
+    return word_lists.set_phrase_impact(cleaned(inputs), inputs.lexicon, inputs.set_phrases)
+
+
 def trailing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each product's sentiment over its last seven reviews."""
     needed = ["id", "review_id", "product_name", "review_date", "sentiment_compound"]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
-from earshot.functions.sentiment import MODIFIERS
+from earshot.functions.sentiment import MODIFIERS, PHRASE_KINDS, SET_PHRASES, phrase_entries
+from earshot.functions.valence import Phrases
 from earshot.schemas import SchemaError, check_schema
 from earshot.sources import starter_pack
 from earshot.sources.files import Folder
@@ -81,6 +82,15 @@ class Inputs:
             return {**words, **MODIFIERS}
         return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon")}
 
+    @cached_property
+    def set_phrases(self) -> Phrases:
+        """The scorer's own set phrases, added to or overruled by the optional table ``set_phrases``."""
+        listed = self._checked("set_phrases", schemas.SET_PHRASES, keyed=True) if self._has("set_phrases") else []
+        for phrase, kind, _ in listed:
+            if kind not in PHRASE_KINDS or not phrase.split():
+                raise SchemaError(f"set_phrases: {phrase!r} needs a word, and a kind among {', '.join(PHRASE_KINDS)}")
+        return {**SET_PHRASES, **{row[0].lower(): phrase_entries(*row) for row in listed}}
+
     @cached_property
     def theme_keywords(self) -> dict[str, str]:
         """Keyword to theme category."""
@@ -122,12 +132,17 @@ class Inputs:
             return CSV.read(self.spark, self._folder.child(f"{name}.csv"), schema)
         return self.spark.read.schema(schema).parquet(self._folder.child(f"{name}.parquet"))
 
+    def _has(self, name: str) -> bool:
+        return any(self._folder.exists(name + kind) for kind in (".parquet", ".csv"))
+
     def _word_list(self, name: str) -> list[tuple]:
-        """The rows of a word list, once its columns and its key have been checked."""
-        if name in self._starter_lists or not any(self._folder.exists(name + kind) for kind in (".parquet", ".csv")):
+        if name in self._starter_lists or not self._has(name):
             log.log(logging.INFO if name in self._starter_lists else logging.WARNING, "using the starter %s", name)
             return starter_pack.WORD_LISTS[name]
-        schema, keyed = schemas.WORD_LISTS[name]
+        return self._checked(name, *schemas.WORD_LISTS[name])
+
+    def _checked(self, name: str, schema: StructType, keyed: bool) -> list[tuple]:
+        """The rows of a word list, once its columns and its key have been checked."""
         rows = _collected(name, self.table(name, schema))
         for key, count in Counter(row[0] if keyed else row for row in rows).most_common(1):
             if count > 1:

@@ -8,7 +8,10 @@ import pytest
 from earshot.functions.labels import segment, sentiment_label
 from earshot.functions.sentiment import SET_PHRASES
 from earshot.operators.scoring import score, token_valences
+from earshot.operators.word_lists import set_phrase_impact
 from earshot.queries import sentiment
+from earshot.schemas import SchemaError
+from earshot.sources.inputs import Inputs
 from tests import odd_tables
 from tests.odd_tables import LEXICON
 from tests.support import Expected, assert_same_rows, by_key
@@ -55,10 +58,46 @@ PHRASE_RULES = {
     "they were kind": [2.4],
     "of good make": [GOOD],
 }
+LISTED_PHRASES = """phrase,kind,weight
+a touch,booster,-0.3
+anything but,factor,-0.5
+digs in,idiom,-1.4
+far from,factor,-0.74
+over the moon,idiom,3
+so far,factor,1
+très déçu,idiom,-2.6
+waste of,idiom,-1
+waste of cash,idiom,-2.7
+well over,booster,0.3
+yeah right,idiom,-0.5
+"""
+LISTED_RULES = {
+    "a touch good": [GOOD - 0.3],
+    "to touch good": [GOOD],
+    "it digs in.": [-1.4],
+    "it never digs in": [-1.4 * -0.74],
+    "Très déçu": [-2.6],
+    "waste of time": [-1],
+    "waste of cash": [-2.7],
+    "well over the moon good": [3, GOOD],
+    "far from good": [GOOD * -0.74],
+    "far from xx good": [GOOD],
+    "so far from good": [GOOD],
+    "bad, anything but good": [BAD, GOOD * -0.5],
+    "yeah right": [-0.5],
+    "never so good": [(GOOD + 0.293) * 1.25],
+    "it digs": [],
+    "in it digs": [],
+}
 
 
-@pytest.mark.parametrize(("cases", "phrases"), [(WORD_RULES, None), ({**WORD_RULES, **PHRASE_RULES}, SET_PHRASES)])
-def test_valences(spark, cases, phrases):
+@pytest.fixture
+def listed_phrases(spark, tmp_path):
+    (tmp_path / "set_phrases.csv").write_text(LISTED_PHRASES, encoding="utf-8")
+    return Inputs(spark, str(tmp_path)).set_phrases
+
+
+def assert_valences(spark, cases, phrases):
     # One partition puts all texts in one batch, where a text must not be affected by its neighbours.
     texts = spark.createDataFrame([(text, text) for text in cases], "id string, review_text string").coalesce(1)
     found = {text: [] for text in cases}
@@ -67,6 +106,37 @@ def test_valences(spark, cases, phrases):
     assert found == {text: pytest.approx(valences) for text, valences in cases.items()}
 
 
+@pytest.mark.parametrize(("cases", "phrases"), [(WORD_RULES, None), ({**WORD_RULES, **PHRASE_RULES}, SET_PHRASES)])
+def test_valences(spark, cases, phrases):
+    assert_valences(spark, cases, phrases)
+
+
+def test_listed_phrases_are_scored_as_a_whole(spark, listed_phrases):
+    assert_valences(spark, {**WORD_RULES, **LISTED_RULES}, listed_phrases)
+
+
+def test_the_list_of_phrases_is_optional(spark, tmp_path):
+    assert Inputs(spark, str(tmp_path)).set_phrases == SET_PHRASES
+
+
+@pytest.mark.parametrize(("line", "fault"), [("so far,idiom,1", "must be unique"), ("so so,word,1", "a kind among")])
+def test_the_list_of_phrases_is_checked(spark, tmp_path, line, fault):
+    (tmp_path / "set_phrases.csv").write_text(f"{LISTED_PHRASES}{line}\n", encoding="utf-8")
+    with pytest.raises(SchemaError, match=fault):
+        assert Inputs(spark, str(tmp_path)).set_phrases
+
+
+def test_the_impact_of_a_phrase_counts_each_review_in_which_it_is_scored_once(spark, listed_phrases):
+    texts = ["waste of cash", "digs in and digs in", "bad, digs in", "good", "", None]
+    reviews = spark.createDataFrame([(text,) for text in texts], "review_text string")
+    impact = {row[0]: tuple(row[1:]) for row in set_phrase_impact(reviews, LEXICON, listed_phrases).collect()}
+    assert impact == {
+        **dict.fromkeys(listed_phrases, (0, 0, None)),
+        "waste of cash": (1, 1, pytest.approx(-0.5719)),
+        "digs in": (2, 1, pytest.approx((-0.5859 - 0.6486 + 0.4404) / 2)),
+    }
+
+
 def test_scores(spark):
     def compound(total):
         return round(total / math.sqrt(total * total + 15), 4)
@@ -127,3 +197,14 @@ def test_set_phrases_change_only_reviews_that_hold_one(spark, sample_dir, sample
     changed = [row.review_text.lower() for row in result.where("word_compound != sentiment_compound").collect()]
     assert changed
     assert all(any(all(word in text for word in phrase.split()) for phrase in SET_PHRASES) for text in changed)
+
+
+def test_listed_phrases_are_scored_in_one_trip_to_python(spark, sample_dir, sample, capsys):
+    result = sentiment.score_reviews_phrases(spark, sample_dir)
+    result.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    rows = result.collect()
+    plain = {row["id"]: (row["sentiment_compound"], row["sentiment_label"]) for row in sample.rows("score_reviews")}
+    assert {row.id: (row.word_compound, row.word_label) for row in rows} == plain
+    changed = [row.phrases for row in rows if row.word_compound != row.sentiment_compound]
+    assert all(changed) and any(set(phrases) - set(SET_PHRASES) for phrases in changed)
