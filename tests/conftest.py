@@ -22,6 +22,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -48,6 +50,28 @@ def treated_as_huge() -> Iterator[None]:
         yield
 
 
+def despite_losses(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run ``jobs`` together while all shuffle output vanishes again and again, as that of a lost executor does.
+
+    The pauses between losses grow, so every job ends. Fails if Spark never had to run a stage again.
+    """
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+
+    def in_group(job: Callable[[], object]) -> object:
+        context.setJobGroup(group, "despite losses")
+        return job()
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        results, pause = {name: pool.submit(in_group, job) for name, job in jobs.items()}, 0.3
+        while wait(results.values(), pause).not_done:
+            outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+            pause *= 1.1
+    stages = [stage for job in map(status.getJobInfo, status.getJobIdsForGroup(group)) if job for stage in job.stageIds]
+    assert any(stage and stage.currentAttemptId for stage in map(status.getStageInfo, stages))
+    return results
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
