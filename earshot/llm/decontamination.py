@@ -41,8 +41,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     own text, also if its id is null or repeated. Items that share an id count as one, and one with a null id
     hits words but is not listed. Other columns are ignored.
     """
-    scanned, found = _search(docs, benchmark, window, gram)
-    return join_lookup(scanned, found, ["key"], spread_by=["n_words"]).select(
+    tests = _item_windows(benchmark, window, gram)
+    scanned, shared = _search(docs, tests, window, gram)
+    return join_lookup(scanned, _overlaps(shared, tests), ["key"], spread_by=["n_words"]).select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -53,12 +54,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_overlaps`` finds nothing."""
-    _, found = _search(docs, benchmark, window, gram)
-    return without_keys(docs, found)
+    _, shared = _search(docs, _item_windows(benchmark, window, gram), window, gram)
+    return without_keys(docs, written(shared.select("key").distinct()))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """The ``n_words`` of every document row, and the overlaps of those that have any, both by ``key``."""
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each ``item`` with its distinct windows, as ``passage`` and ``fingerprint``."""
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least 1.")
     items = _winnowed(
@@ -67,7 +68,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
         gram,
         lambda _, n_words, width: np.minimum(n_words, window) == width,
     )
-    tests = written(_windows(items.select("key", F.inline("kept"))).selectExpr("key AS item", "fingerprint", "passage"))
+    windows = _windows(items.select("key", F.inline("kept")))
+    return written(windows.selectExpr("key AS item", "fingerprint", "passage").distinct())
+
+
+def _search(docs: DataFrame, tests: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of every document row, and each of its windows that is among ``tests``, both by ``key``."""
     test_fingerprints = written(
         tests.select("fingerprint", F.size(F.split("passage", " ")).alias("width")).distinct()
     )
@@ -78,13 +84,22 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     hits = join_lookup(
         scanned.select("key", F.inline("kept")), test_fingerprints.drop("width"), ["fingerprint"], ["key"], "semi"
     )
-    shared = join_lookup(_windows(hits), tests, ["fingerprint", "passage"], ["key"], "inner")
-    words_hit = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("width") - 1)))
-    found = shared.groupBy("key").agg(
-        F.sort_array(F.array_distinct(words_hit)).alias("hit"), F.sort_array(F.collect_set("item")).alias("item_ids")
-    )
-    found = found.select("key", F.size("hit").cast("long").alias("n_hit"), _runs("hit").alias("spans"), "item_ids")
-    return scanned.drop("kept"), written(found)
+    passages = tests.select("passage").distinct()
+    return scanned.drop("kept"), join_lookup(_windows(hits), passages, ["passage"], ["key"], "semi")
+
+
+def _overlaps(shared: DataFrame, tests: DataFrame) -> DataFrame:
+    """``n_hit``, ``spans`` and ``item_ids`` of each ``key`` that has ``shared`` windows.
+
+    A passage may recur in a document and in many items, so its occurrences are folded before it meets its items.
+    """
+    passages = written(shared.groupBy("key", "passage", "width").agg(F.collect_set("start").alias("starts")))
+    covered = F.expr("flatten(transform(starts, start -> sequence(start, start + width - 1)))")
+    words = passages.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(covered)))).alias("hit"))
+    holders = join_lookup(passages.select("key", "passage"), tests.drop("fingerprint"), ["passage"], ["key"], "inner")
+    found = words.join(holders.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("item_ids")), "key")
+    n_hit = F.size("hit").cast("long").alias("n_hit")
+    return written(found.select("key", n_hit, _runs("hit").alias("spans"), "item_ids"))
 
 
 def _winnowed(texts: DataFrame, widths: Sequence[int], gram: int, wanted: Selector) -> DataFrame:

@@ -82,3 +82,12 @@ def test_the_query_returns_what_its_statement_says(spark, sample_dir, sample):
     expected = sample.sql(queries.statement("benchmark_overlap"))
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+
+
+def test_a_passage_that_recurs_in_a_document_and_in_many_items_is_not_paired_up(spark):
+    # Every occurrence against every window of every item would be over a billion rows.
+    docs = table(spark, [(1, "la " * 50_000), (2, "la " * 9)])
+    benchmark = table(spark, [(item, "la " * 60) for item in range(500)], ITEMS)
+    found = decontamination.find_overlaps(docs, benchmark).collect()
+    assert {row.doc_id: (row.n_hit, row.item_ids) for row in found} == {1: (50_000, list(range(500))), 2: (0, [])}
+    assert tuples(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(2,)]
