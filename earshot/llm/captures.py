@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.warc_files import payload_digest
-from earshot.operators.joins import join_lookup
+from earshot.operators.joins import Salting, join_lookup
 from earshot.sources.scratch import written
 
 # The record types that hold, or stand for, what was captured.
@@ -93,11 +93,18 @@ def _owners(records: DataFrame) -> DataFrame:
     """For each ``id`` within two links of a main record, the nearest one as ``owner``."""
     named = records.select("id", F.explode("record.concurrent_to").alias("other"))
     links = named.union(named.select("other", "id"))
-    mains = records.where("is_main").selectExpr("id AS other")
-    direct = written(links.join(mains, "other", "semi").groupBy("id").agg(F.min("other").alias("owner")))
+    # Most records may name the same one. Links run both ways, so one count finds the hot ids of either end.
+    salting = Salting(links, ["other"])
+
+    def leading_to(ends: DataFrame, some_links: DataFrame, how: str = "semi") -> DataFrame:
+        copies = salting.copy(ends.withColumnRenamed("id", "other"))
+        return salting.spread(some_links, ["id"]).join(copies, salting.key, how)
+
+    mains = records.where("is_main").select("id")
+    direct = written(leading_to(mains, links).groupBy("id").agg(F.min("other").alias("owner")))
 
     loose = records.where("NOT is_main").select("id").join(direct, "id", "anti")
-    indirect = links.join(loose, "id", "semi").join(direct.withColumnRenamed("id", "other"), "other")
+    indirect = leading_to(direct, leading_to(loose, links).selectExpr("other AS id", "id AS other"), "inner")
     return direct.union(indirect.groupBy("id").agg(F.min("owner")))
 
 
