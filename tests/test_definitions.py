@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from earshot.functions.sentiment import SET_PHRASES
 from earshot.queries import definitions
 from earshot.queries.catalog import all_queries
 from tests import odd_tables
@@ -68,6 +69,9 @@ def test_on_empty_tables(on_empty_tables, empty, name):
         assert_same_rows(rows, empty.rows(name))
     elif name == "starter_pack_run":
         assert_same_rows(rows, empty.rows("full_run"))
+    elif name == "set_phrase_impact":
+        unused = {"review_count": 0, "changed_labels": 0, "avg_shift": None}
+        assert_same_rows(rows, [{"phrase": phrase, **unused} for phrase in SET_PHRASES])
     else:
         assert not any(value for row in rows for value in row.values())
 
