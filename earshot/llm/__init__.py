@@ -1,8 +1,8 @@
 """Preparing a text corpus for language-model training.
 
 Each module is one step: ``toxicity``, ``quality``, ``jaccard``, ``decontamination``, ``pii``, ``secret_scan``,
-``chat``, ``packing``, ``sharding``, and ``warc_files`` with ``captures``. ``queries`` runs them straight from a
-folder of input tables. Nothing else in the library depends on this package.
+``chat``, ``pieces``, ``packing``, ``sharding``, ``collocations``, ``whitening``, and ``warc_files`` with ``captures``.
+``queries`` runs them straight from a folder of input tables. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -10,8 +10,21 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, jaccard, packing, pii, quality, secret_scan, sharding, toxicity
+from earshot.llm import (
+    collocations,
+    decontamination,
+    jaccard,
+    packing,
+    pieces,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    toxicity,
+    whitening,
+)
 from earshot.llm.spans import span_report
+from earshot.sources.scratch import written
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def statement(query: str) -> str:
-    """The SQL, in DuckDB's dialect, that says what ``near_duplicates`` or ``benchmark_overlap`` returns."""
+    """The SQL, in DuckDB's dialect, that says what a query returns, for those that have a file in ``sql``."""
     return (resources.files("earshot.llm") / "sql" / f"{query}.sql").read_text(encoding="utf-8").strip()
 
 
@@ -90,3 +103,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, their digest, and the digest of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    return pieces.decode(pieces.encode(docs)).selectExpr(
+        "doc_id",
+        f"octet_length(ids) div {pieces.ID.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 32 whitened components, with how much they explain and how white they turned out.
+
+    Entries are first put on a grid of whole, positive numbers, so that ``deviation``, which is n squared times a
+    vector's squared distance from the mean, is exact. It is null where it would pass 64 bits.
+    """
+    on_grid = "transform(embedding, entry -> floor(64 * double(entry)) + 1000000) AS x"
+    vectors = whitening.finite_vectors(read_table(spark, data_dir, "embeddings")).selectExpr("vec_id", on_grid)
+    model = whitening.fit(vectors, "x", components=32)
+    n, sums, _ = model.moments
+    gaps = F.zip_with("x", F.lit(sums).cast("array<long>"), lambda x, total: n * x - total)
+    squares = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    whitened = written(whitening.project(vectors, model, "x").select("vec_id", squares.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words, among those that occur ten times."""
+    mined = collocations.mine_collocations(read_table(spark, data_dir, "documents"), max_words=3, min_count=10)
+    return collocations.leading_collocations(mined, 2_000)
