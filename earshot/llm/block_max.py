@@ -1,4 +1,4 @@
-"""Exact top-k cosine search in a block-max inverted index (Ding and Suel, SIGIR 2011)."""
+"""Exact top-k cosine search in a block-max inverted index (Ding and Suel, SIGIR 2011), for a batch of queries."""
 
 from __future__ import annotations
 
@@ -8,62 +8,120 @@ import numpy as np
 
 from earshot.llm.batches import ranges, run_starts
 
-BLOCK_SIZE = 64
-FIRST_BLOCKS = 8
+BLOCK_SIZE = 256
+
+# The postings of a term that more than one in this many examples have are kept as a dense row.
+DENSE_SHARE = 24
+
+
+class Vectors(NamedTuple):
+    """A ``count`` of sparse vectors, as the ``row``, ``term`` and positive ``weight`` of each entry."""
+
+    count: int
+    row: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
+class Hits(NamedTuple):
+    """Pairs of a query's ``row`` and an ``example``, with their dot ``product``."""
+
+    row: np.ndarray
+    example: np.ndarray
+    product: np.ndarray
 
 
 class BlockMaxIndex(NamedTuple):
     """Postings by term and example. A cell is one term's postings within one block of consecutive examples."""
 
-    examples: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
     cell_offsets: np.ndarray
     cell_blocks: np.ndarray
     cell_maxima: np.ndarray
     term_offsets: np.ndarray
+    dense_rows: np.ndarray
+    dense_blocks: np.ndarray
+    dense_maxima: np.ndarray
 
     @staticmethod
-    def build(examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> BlockMaxIndex:
-        """Index vectors that are given as three parallel arrays. Weights must be positive."""
-        order = np.lexsort((examples, terms))
-        examples, terms, weights = examples[order], terms[order], weights[order]
-        cells = run_starts(terms, examples // BLOCK_SIZE)
+    def build(examples: Vectors, n_terms: int) -> BlockMaxIndex:
+        """Index ``examples``, whose entries are ordered by row. The more alike neighbours are, the more is pruned."""
+        n_blocks = -(-examples.count // BLOCK_SIZE)
+        block, place = np.divmod(examples.row.astype(np.int32), BLOCK_SIZE)
+        is_dense = np.bincount(examples.term, minlength=n_terms) * DENSE_SHARE > max(examples.count, BLOCK_SIZE)
+        dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
+        dense_blocks = np.zeros((n_blocks, is_dense.sum(), BLOCK_SIZE), examples.weight.dtype)
+        dense = is_dense[examples.term]
+        dense_blocks[block[dense], dense_rows[examples.term[dense]], place[dense]] = examples.weight[dense]
+
+        order = np.flatnonzero(~dense)[np.argsort(examples.term[~dense], kind="stable")]
+        block, terms, weights = block[order], examples.term[order], examples.weight[order]
+        cells = run_starts(terms, block)
         return BlockMaxIndex(
-            examples,
+            place[order].astype(np.min_scalar_type(BLOCK_SIZE)),
             weights,
-            np.append(cells, len(examples)),
-            examples[cells] // BLOCK_SIZE,
+            np.append(cells, len(order)),
+            block[cells].astype(np.min_scalar_type(n_blocks)),
             np.maximum.reduceat(weights, cells),
             terms[cells].searchsorted(np.arange(n_terms + 1)),
+            dense_rows,
+            dense_blocks,
+            dense_blocks.max(axis=2).T,
         )
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive dot product, and those products; ties go to the earlier.
+    def nearest(self, queries: Vectors, k: int) -> Hits:
+        """Each query's ``k`` examples with the highest positive product, best first; ties go to the earlier.
 
-        The cell maxima bound the product within each block. Blocks are opened best first, in growing waves, until
-        none is left whose bound reaches the k-th product found.
+        The cell maxima bound a query's product within each block. Every query first opens its most promising block.
+        Any other is opened only for the queries whose bound there still reaches the k-th product they have found.
         """
-        per_term = self.term_offsets[terms + 1] - self.term_offsets[terms]
-        cells, factors = ranges(self.term_offsets[terms], per_term), np.repeat(weights, per_term)
-        blocks = self.cell_blocks[cells]
-        bounds = np.bincount(blocks, factors * self.cell_maxima[cells])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        best, products, wave = np.empty(0, np.int64), np.empty(0), FIRST_BLOCKS
-        while len(waiting):
-            opened = np.zeros(len(bounds), bool)
-            opened[waiting[:wave]] = True
-            found, scores = self._products(cells[opened[blocks]], factors[opened[blocks]])
-            best, products = np.append(best, found), np.append(products, scores)
-            order = np.lexsort((best, -products))[:k]
-            best, products, waiting, wave = best[order], products[order], waiting[wave:], 4 * wave
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1]]
-        return best, products
-
-    def _products(self, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_blocks, is_dense = len(self.dense_blocks), self.dense_rows[queries.term] >= 0
+        dense = np.zeros((queries.count, len(self.dense_maxima)))
+        dense[queries.row[is_dense], self.dense_rows[queries.term[is_dense]]] = queries.weight[is_dense]
+        visits = self._visits(queries)
+        bounds = dense @ self.dense_maxima
+        for block, (cells, rows, factors) in enumerate(visits):
+            bounds[:, block] += np.bincount(rows, factors * self.cell_maxima[cells], queries.count)
+
+        found, needed = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), np.zeros(queries.count)
+        first = bounds.argmax(axis=1) if n_blocks else None
+        for is_first_wave in (True, False):
+            opened = [found]
+            for block in range(n_blocks):
+                due = (first == block) == is_first_wave
+                if (asking := due & (bounds[:, block] >= needed) & (bounds[:, block] > 0)).any():
+                    products = self._products(block, asking, dense, *visits[block])
+                    floor = np.partition(products, -min(k, BLOCK_SIZE), axis=1)[:, -min(k, BLOCK_SIZE)]
+                    needed[asking] = np.maximum(needed[asking], floor * (k <= BLOCK_SIZE))
+                    row, place = np.nonzero((products >= needed[asking, None]) & (products > 0))
+                    opened.append(Hits(np.flatnonzero(asking)[row], block * BLOCK_SIZE + place, products[row, place]))
+            found = _best(Hits(*map(np.concatenate, zip(*opened))), k)
+        return found
+
+    def _visits(self, queries: Vectors) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block, the cells of the queries' terms, each with its query's row and weight."""
+        per_term = self.term_offsets[queries.term + 1] - self.term_offsets[queries.term]
+        cells, entries = ranges(self.term_offsets[queries.term], per_term), np.repeat(np.arange(len(per_term)), per_term)
+        order = np.argsort(blocks := self.cell_blocks[cells], kind="stable")
+        ends = np.cumsum(np.bincount(blocks, minlength=len(self.dense_blocks)))
+        weights = queries.weight.astype(np.float64)
+        return [(cells[some], queries.row[entries[some]], weights[entries[some]]) for some in np.split(order, ends)[:-1]]
+
+    def _products(
+        self, block: int, asking: np.ndarray, dense: np.ndarray, cells: np.ndarray, rows: np.ndarray, factors: np.ndarray
+    ) -> np.ndarray:
+        """The products of the ``asking`` queries with all examples of a block."""
+        products = dense[asking] @ self.dense_blocks[block].astype(np.float64)
+        cells, rows, factors = (some[asking[rows]] for some in (cells, rows, factors))
         sizes = self.cell_offsets[cells + 1] - self.cell_offsets[cells]
         postings = ranges(self.cell_offsets[cells], sizes)
-        sums = np.bincount(self.examples[postings], np.repeat(factors, sizes) * self.weights[postings])
-        found = np.flatnonzero(sums)
-        return found, sums[found]
+        targets = np.repeat((np.cumsum(asking) - 1)[rows] * BLOCK_SIZE, sizes) + self.places[postings]
+        sums = np.bincount(targets, np.repeat(factors, sizes) * self.weights[postings], products.size)
+        return products + sums.reshape(products.shape)
+
+
+def _best(hits: Hits, k: int) -> Hits:
+    order = np.lexsort((hits.example, -hits.product, hits.row))
+    order = order[ranges(0, np.bincount(hits.row)) < k]
+    return Hits(*(column[order] for column in hits))

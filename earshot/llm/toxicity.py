@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents are TF-IDF vectors over the words and word beginnings that go with toxic labels. Without that choice of
-terms (Yang and Pedersen, ICML 1997) the nearest examples would be those on the same subject. The exact nearest
-examples by cosine vote with their squared similarity, and the vote is calibrated on the examples themselves,
-each left out in turn.
+Documents are TF-IDF vectors over all words of the examples. With those weights alone, the nearest examples would be
+the ones on the same subject. So a word that goes with toxic labels weighs more (supervised term weighting: Debole and
+Sebastiani, SAC 2003), and so does such a word beginning. The exact nearest examples by cosine vote with their squared
+similarity, and the vote is calibrated on the examples themselves, each left out in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,54 +18,63 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import bounded, lists, owners_of, run_starts
-from earshot.llm.block_max import BlockMaxIndex
+from earshot.llm.batches import bounded, lists, owners_of, ranges, use_small_batches
+from earshot.llm.block_max import BlockMaxIndex, Hits, Vectors
 from earshot.llm.columns import id_and_text, row_key, without_keys
-from earshot.llm.words import AT_PUNCTUATION, Words
+from earshot.llm.terms import Vocabulary, document_frequencies, label_counts, profiled, unit_vectors
+from earshot.operators.joins import join_lookup
 from earshot.sources.scratch import written
 
 THRESHOLD = 0.5
 
-# Word beginnings of these many bytes are terms too, so that one form of a word stands for its others.
-STEM_BYTES = (4, 5, 6, 7, 8)
+# A telling term is this many times as common in toxic texts as in clean ones, and one term in this many is telling.
+TELLING_LIFT, TELLING_RARITY = 400, 1_000
 
 # Every vote includes a clean one of this weight, so that a few distant examples decide nothing.
 DOUBT = 1.0
 
-# Keeps the calibration finite when all votes are equal.
-RIDGE = 1e-3
+# Keeps the calibration finite when all votes are equal, and rising however few examples there are.
+RIDGE, MIN_SLOPE = 1e-3, 1.0
 
-_KEY = "key struct<doc_id long, version long>"
 _EVIDENCE = "evidence array<struct<doc_id long, toxic boolean, cosine double>>"
-_TABLE_MASK = np.uint64((1 << 22) - 1)
 
 
 @dataclass(frozen=True)
 class Settings:
     """The size of the model, which alone is broadcast. Document frequencies always cover the whole corpus.
 
-    It is fitted on a repeatable sample of at most ``max_examples`` labelled documents that together hold at most
-    ``max_postings`` terms. Its vocabulary is the ``max_terms`` most significant terms that are ``min_lift`` times
-    as common in toxic examples as in clean ones and have a G statistic of ``min_significance``.
+    Term weights are fitted on a repeatable sample of at most ``max_examples`` labelled documents. The examples that
+    vote are as many of these as together hold ``max_postings`` distinct words. Each of their words weighs its IDF, and
+    a word or word beginning up to ``boost`` times that more, by the chance that it is telling.
     """
 
     neighbours: int = 15
     max_examples: int = 40_000
     max_postings: int = 2_000_000
-    max_terms: int = 50_000
-    min_lift: float = 20.0
-    min_significance: float = 20.0
+    boost: int = 30
+
+
+class _Model(NamedTuple):
+    """``weights`` has three rows: for an unseen text, and for a clean and a toxic example without its own label."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    index: tuple
+    ids: np.ndarray
+    toxic: np.ndarray
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``score`` from 0 to 1, and the nearest examples as ``evidence``.
+    """For each row of ``docs``: ``doc_id``, ``score`` from 0 to 1, and the ``vote`` of its ``evidence``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null or without a document are ignored, and an
-    id that is labelled both ways is toxic. A score depends on the row's text alone, also if its id is null or
-    repeated. A null or empty text has no neighbours and scores like the examples that have none. Equally near
-    examples are taken in a fixed order. Without any toxic example every score is 0. Other columns are ignored.
+    id that is labelled both ways is toxic. A score depends on the row's whole text alone, however long, also if the
+    row is repeated or its id is null. Every text that shares a word with an example has the nearest ones as evidence;
+    equally near ones are taken in a fixed order. A null or empty text has none, and gets the lowest score. Without
+    examples of both kinds nothing can be told apart, and every score is 0. An empty table gives no rows. Other
+    columns are ignored.
     """
-    return _scored(docs, labels, settings).select("key.doc_id", "score", "evidence")
+    return _scored(docs, labels, settings).select("key.doc_id", "score", "vote", "evidence")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -79,176 +88,113 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def _scored(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     texts = id_and_text(docs).select(row_key().alias("key"), "text")
-    examples = _examples(docs, labels, settings.max_examples)
-    vocabulary = _vocabulary(examples, settings)
-    vectors = written(_counted(texts, vocabulary))
-    idf = _inverse_frequencies(vectors, len(vocabulary))
-
-    in_order = Window.orderBy(F.xxhash64("key.version"), "key").rowsBetween(Window.unboundedPreceding, 0)
-    known = written(
-        _counted(examples.select("key", "text"), vocabulary)
-        .join(F.broadcast(examples.drop("text")), "key")
-        .withColumn("postings", F.sum(F.size("terms")).over(in_order))
-        .where(F.col("postings") <= settings.max_postings)
-    )
-    model = _model(known, idf)
-    slope, intercept = _calibration(_voted(known, model, settings.neighbours, leave_own_out=True))
+    examples = _examples(docs, labels, settings)
+    model = docs.sparkSession.sparkContext.broadcast(tuple(_fitted(texts, examples, settings.boost)))
+    voters = examples.where("indexed").select("key", "text", "toxic")
+    slope, intercept = _calibration(_voted(voters, model, settings.neighbours))
     score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    return _voted(vectors, model, settings.neighbours).withColumn("score", score)
+    return _voted(texts, model, settings.neighbours).withColumn("score", score)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``key``, ``text`` and ``toxic`` of up to ``limit`` labelled documents.
+def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    """The ``key``, ``text``, profile and ``toxic`` of the sampled documents, and whether each is ``indexed``.
 
     Those with the same label and lowest shingle count once, lest all words of a much-copied text seem telling.
     """
-    sample = (
-        labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.bool_or("toxic").alias("toxic"))
-        .join(id_and_text(docs).select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
+    known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    known = written(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
+    present = join_lookup(id_and_text(docs).select("doc_id"), known, ["doc_id"], ["doc_id"], "inner")
+    sample = present.distinct().orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
+
+    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
+    labelled = labelled.agg(F.max("text").alias("text")).select(row_key().alias("key"), "text", "toxic")
+    labelled = written(profiled(labelled))
+    in_order = Window.orderBy(F.xxhash64("key.version"), "key").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = (
+        labelled.groupBy("toxic", "lowest_shingle")
+        .agg(F.min("key").alias("key"), F.min_by("n_distinct", "key").alias("n_distinct"))
+        .select("key", (F.sum("n_distinct").over(in_order) <= settings.max_postings).alias("indexed"))
     )
+    return labelled.join(F.broadcast(written(chosen)), "key")
 
-    @F.arrow_udf("long")
-    def lowest_shingle(texts: pa.Array) -> pa.Array:
-        found = []
-        for some in bounded(pa.table({"text": texts}).to_batches()):
-            words, lowest = Words(some["text"], AT_PUNCTUATION), np.zeros(len(some), np.int64)
-            lowest[words.counts > 0] = np.minimum.reduceat(words.grams(5), run_starts(words.text))
-            found.append(lowest)
-        return pa.array(np.concatenate(found))
-
-    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id").withColumn("shingle", lowest_shingle("text"))
-    first = F.min(F.struct(row_key().alias("key"), "text")).alias("first")
-    return written(labelled.groupBy("toxic", "shingle").agg(first).select("first.*", "toxic"))
-
-
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all words, and then of their beginnings, each with the number of its text."""
-    yield words.hashes(), words.text
-    for size in STEM_BYTES:
-        long_enough, hashes = words.beginnings(size)
-        yield hashes, words.text[long_enough]
-
-
-def _vocabulary(examples: DataFrame, settings: Settings) -> np.ndarray:
-    """The sorted hashes of the terms that go with toxic labels."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 2 << 20):
-            hashes, text = map(np.concatenate, zip(*_terms(Words(batch["text"], AT_PUNCTUATION))))
-            coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            cells = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + text)
-            term, text = np.divmod(cells[run_starts(cells)], len(batch))
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-            bad, good = (np.bincount(term[side], minlength=len(coded.dictionary)) for side in (toxic, ~toxic))
-            yield pa.record_batch({"term": coded.dictionary, "bad": bad, "good": good})
 
+def _fitted(texts: DataFrame, examples: DataFrame, boost: int) -> _Model:
     n_bad, n_good = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_bad or not n_good:
-        return np.empty(0, np.uint64)
+    exposure = float(np.log(1 + (TELLING_LIFT - 1) * n_bad / max(n_bad + n_good, 1)))
 
-    def x_log_x(*counts: Column | int) -> Column:
-        return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
+    def emphasis(bad: Column, good: Column) -> Column:
+        log_odds = bad * np.log(TELLING_LIFT) - (bad + good) * exposure - np.log(TELLING_RARITY)
+        return F.col("is_word").cast("int") + F.floor(boost / (1 + F.exp(-log_odds)) + 0.5)
 
-    bad, good, total = F.col("bad"), F.col("good"), n_bad + n_good
-    cells, margins = (bad, good, n_bad - bad, n_good - good), (bad + good, total - bad - good, n_bad, n_good)
-    chosen = (
-        examples.mapInArrow(tally, "term long, bad long, good long")
-        .groupBy("term")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .where(bad * n_good >= settings.min_lift * good * n_bad)
-        .withColumn("significance", 2 * (x_log_x(*cells, total) - x_log_x(*margins)))
-        .where(F.col("significance") >= settings.min_significance)
-        .orderBy(F.desc("significance"), "term")
-        .limit(settings.max_terms)
-    )
-    return np.sort(chosen.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    bad, good = F.col("bad"), F.col("good")
+    views = {"unseen": emphasis(bad, good), "clean": emphasis(bad, good - 1), "toxic": emphasis(bad - 1, good)}
+    terms = label_counts(examples).withColumns(views).where("unseen > 0").select("term", *views).toArrow().sort_by("term")
+    hashes = terms["term"].to_numpy()
+    vocabulary = texts.sparkSession.sparkContext.broadcast(hashes)
+    idf = np.log((1 + texts.count()) / (1 + document_frequencies(texts, vocabulary))) + 1
+    weights = np.stack([terms[view].to_numpy() * idf for view in views])
+    return _Model(hashes, weights, *_indexed(examples.where("indexed"), vocabulary, weights[0]))
 
 
-def _counted(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Each text's ``terms``, as places in the vocabulary, and their ``counts``."""
+def _indexed(examples: DataFrame, vocabulary: Broadcast, weights: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
+    """The index, ids and labels of the examples. Ordered by label and commonest word, a block holds similar ones."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        possible = np.zeros(int(_TABLE_MASK) + 1, bool)
-        possible[vocabulary & _TABLE_MASK] = True
-        width = max(len(vocabulary), 1)
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Vocabulary(vocabulary.value)
         for batch in bounded(batches):
-            cells = []
-            for hashes, text in _terms(Words(batch["text"], AT_PUNCTUATION)):
-                at = np.flatnonzero(possible[(hashes & _TABLE_MASK).view(np.int64)])
-                term = vocabulary.searchsorted(hashes[at]) % width
-                cells.append((text[at] * width + term)[vocabulary[term] == hashes[at]])
-            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-            sizes = np.bincount(cells // width, minlength=len(batch))
-            yield pa.record_batch(
-                {"key": batch["key"], "terms": lists(cells % width, sizes), "counts": lists(counts, sizes)}
-            )
+            counts = known.counts(batch["text"])
+            vectors, sizes = unit_vectors(counts, weights[counts.term]), np.bincount(counts.row, minlength=len(batch))
+            entries = {"terms": lists(vectors.term.astype(np.int32), sizes), "weights": lists(vectors.weight, sizes)}
+            yield pa.record_batch({**{name: batch[name] for name in order}, **entries})
 
-    return texts.mapInArrow(count, f"{_KEY}, terms array<long>, counts array<long>")
+    order = ["toxic", "commonest", "doc_id"]
+    layout = "toxic boolean, commonest long, doc_id long, terms array<int>, weights array<float>"
+    table = examples.select("toxic", "commonest", "key.doc_id", "text").mapInArrow(vectorise, layout).toArrow()
+    table = table.sort_by([(name, "ascending") for name in order])
+    toxic, _, ids, terms, entries = (column.combine_chunks() for column in table.columns)
+    rows = owners_of(terms.value_lengths().to_numpy())
+    vectors = Vectors(len(table), rows, terms.flatten().to_numpy(), entries.flatten().to_numpy())
+    return tuple(BlockMaxIndex.build(vectors, len(weights))), ids.to_numpy(), toxic.to_numpy(zero_copy_only=False)
 
 
-def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    """The smoothed inverse document frequency of each term in the whole corpus."""
-    counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(n_terms)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return np.log((1 + vectors.count()) / (1 + frequencies)) + 1
+def _voted(texts: DataFrame, shipped: Broadcast, k: int) -> DataFrame:
+    """Replace each text by its ``evidence``, the ``k`` nearest examples, and their toxic share of the ``vote``.
 
+    Texts that come with ``toxic`` are examples. Each is judged as if it were none.
+    """
+    are_examples = "toxic" in texts.columns
 
-def _unit_vectors(rows: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of every entry, with logarithmic term frequencies and rows of length 1."""
-    row, terms = owners_of(rows["terms"].value_lengths().to_numpy()), rows["terms"].flatten().to_numpy()
-    weights = (1 + np.log(rows["counts"].flatten().to_numpy())) * idf[terms]
-    return row, terms, weights / np.sqrt(np.bincount(row, weights**2))[row]
-
-
-def _model(known: DataFrame, idf: np.ndarray) -> Broadcast:
-    """The index of the examples that have any terms, their ids and labels, and the term weights."""
-    indexed = known.where("size(terms) > 0").select("key.doc_id", "toxic", "terms", "counts", "postings").toArrow()
-    columns = {name: indexed.sort_by("postings")[name].combine_chunks() for name in indexed.column_names}
-    index = BlockMaxIndex.build(*_unit_vectors(pa.record_batch(columns), idf), len(idf))
-    ids, toxic = (columns[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "toxic"))
-    return known.sparkSession.sparkContext.broadcast((tuple(index), ids, toxic, idf))
-
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _Model(*shipped.value)
+        known, index = Vocabulary(model.hashes), BlockMaxIndex(*model.index)
+        for batch in bounded(batches):
+            counts = known.counts(batch["text"])
+            view = 1 + batch["toxic"].to_numpy(zero_copy_only=False)[counts.row] if are_examples else 0
+            hits = index.nearest(unit_vectors(counts, model.weights[view, counts.term]), k + are_examples)
+            if are_examples:
+                others = np.flatnonzero(model.ids[hits.example] != batch["key"].field("doc_id").to_numpy()[hits.row])
+                hits = Hits(*(column[others[ranges(0, np.bincount(hits.row[others])) < k]] for column in hits))
 
-def _voted(vectors: DataFrame, model: Broadcast, k: int, leave_own_out: bool = False) -> DataFrame:
-    """Replace each vector by its ``evidence``, the ``k`` nearest examples, and their toxic share of the ``vote``."""
+            toxic, cosine = model.toxic[hits.example], np.minimum(hits.product, 1)
+            against, cast = (np.bincount(hits.row, votes, len(batch)) for votes in (cosine**2 * toxic, cosine**2))
+            evidence = pa.record_batch({"doc_id": model.ids[hits.example], "toxic": toxic, "cosine": cosine})
+            evidence = lists(evidence.to_struct_array(), np.bincount(hits.row, minlength=len(batch)))
+            result = batch.drop_columns("text").append_column("vote", pa.array(against / (cast + DOUBT)))
+            yield result.append_column("evidence", evidence)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, ids, toxic, idf = model.value
-        index = BlockMaxIndex(*arrays)
-        for batch in batches:
-            row, terms, weights = _unit_vectors(batch, idf)
-            own_ids = batch["key"].field("doc_id").to_numpy(zero_copy_only=False)
-            sizes, nearest, cosines = np.zeros(len(batch), np.int64), [np.empty(0, np.int64)], [np.empty(0)]
-            for first, end in pairwise([*run_starts(row).tolist(), len(row)]):
-                found, cosine = index.nearest(terms[first:end], weights[first:end], k + leave_own_out)
-                others = ids[found] != own_ids[row[first]] if leave_own_out else slice(None)
-                nearest.append(found[others][:k])
-                cosines.append(cosine[others][:k])
-                sizes[row[first]] = len(nearest[-1])
-
-            nearest, cosines = np.concatenate(nearest), np.concatenate(cosines)
-            votes = cosines**2 * toxic[nearest], cosines**2
-            against, cast = (np.bincount(owners_of(sizes), some, len(batch)) for some in votes)
-            evidence = pa.record_batch({"doc_id": ids[nearest], "toxic": toxic[nearest], "cosine": cosines})
-            result = batch.drop_columns(["terms", "counts"]).append_column("vote", pa.array(against / (cast + DOUBT)))
-            yield result.append_column("evidence", lists(evidence.to_struct_array(), sizes))
-
-    kept = vectors.drop("terms", "counts").schema.toDDL()
-    return vectors.mapInArrow(vote, f"{kept}, vote double, {_EVIDENCE}")
+    return texts.mapInArrow(vote, f"{texts.drop('text').schema.toDDL()}, vote double, {_EVIDENCE}")
 
 
 def _calibration(voted: DataFrame) -> tuple[float, float]:
-    """The slope and intercept of Platt's sigmoid from vote to probability, fitted by Newton's method."""
+    """The slope and intercept of Platt's sigmoid from vote to probability, fitted by Newton's method.
+
+    A text without any toxic vote always stays below ``THRESHOLD``.
+    """
     table = voted.select("vote", "toxic").toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
     votes, toxic = table["vote"].to_numpy(), table["toxic"].to_numpy()
-    if not toxic.any():
+    if toxic.all() or not toxic.any():
         return 0.0, -np.inf
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     inputs, fitted = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
@@ -256,4 +202,4 @@ def _calibration(voted: DataFrame) -> tuple[float, float]:
         chance = 1 / (1 + np.exp(-inputs @ fitted))
         curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + RIDGE * np.eye(2)
         fitted -= np.linalg.solve(curvature, inputs.T @ (chance - targets) + RIDGE * fitted)
-    return float(fitted[0]), float(fitted[1])
+    return max(float(fitted[0]), MIN_SLOPE), min(float(fitted[1]), -RIDGE)

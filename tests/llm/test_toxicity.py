@@ -1,40 +1,47 @@
 """The index is exact, and the votes tell held-out documents apart. The insults here are made-up words."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from earshot.llm import queries, toxicity
-from earshot.llm.block_max import BLOCK_SIZE, FIRST_BLOCKS, BlockMaxIndex
+from earshot.llm.block_max import BLOCK_SIZE, BlockMaxIndex, Vectors
 from tests.llm.corpus import in_order, prose, table, tuples, with_odd_rows
 
 LABELS = "doc_id long, label int"
 INSULTS = ["grobnak", "snerdle", "vorpish"]
 
 
+def sparse(matrix):
+    return Vectors(len(matrix), *np.nonzero(matrix), matrix[matrix > 0])
+
+
 def indexed(matrix):
-    return BlockMaxIndex.build(*np.nonzero(matrix), matrix[matrix > 0], matrix.shape[1])
+    return BlockMaxIndex.build(sparse(matrix), matrix.shape[1])
 
 
-@pytest.mark.parametrize(("examples", "k"), [(0, 3), (5, 10), (3_000, 1), (3_000, 15)])
+@pytest.mark.parametrize(("examples", "k"), [(0, 3), (5, 10), (3_000, 1), (3_000, 15), (3_000, BLOCK_SIZE + 1)])
 def test_the_index_finds_the_nearest_examples_with_ties_in_order(examples, k):
-    dice = np.random.default_rng(1)
-    matrix, asked = (dice.integers(1, 5, (rows, 40)) * (dice.random((rows, 40)) < 0.1) / 4 for rows in (examples, 100))
-    index = indexed(matrix)
-    for query in asked:
-        products = matrix @ query
-        expected = [at for at in np.argsort(-products, kind="stable")[:k] if products[at] > 0]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert (found.tolist(), scores.tolist()) == (expected, products[expected].tolist())
+    dice, shares = np.random.default_rng(1), np.geomspace(0.005, 0.3, 40)
+    matrix, asked = (dice.integers(1, 5, (n, 40)) * (dice.random((n, 40)) < shares) / 4 for n in (examples, 100))
+    expected = [
+        (row, at, products[at])
+        for row, products in enumerate(asked @ matrix.T)
+        for at in np.argsort(-products, kind="stable")[:k]
+        if products[at] > 0
+    ]
+    assert list(zip(*indexed(matrix).nearest(sparse(asked), k))) == expected
 
 
 def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
     matrix, opened, products = np.full((100 * BLOCK_SIZE, 1), 0.1), [], BlockMaxIndex._products
     matrix[5_000] = 1
-    monkeypatch.setattr(BlockMaxIndex, "_products", lambda *given: opened.extend(given[1]) or products(*given))
-    assert indexed(matrix).nearest(np.array([0]), np.array([1.0]), 1)[0].tolist() == [5_000]
-    assert len(opened) == FIRST_BLOCKS
+    monkeypatch.setattr(BlockMaxIndex, "_products", lambda *given: opened.append(given[1]) or products(*given))
+    assert indexed(matrix).nearest(sparse(np.ones((1, 1))), 1).example.tolist() == [5_000]
+    assert opened == [5_000 // BLOCK_SIZE]
 
 
 def labels_of(spark, rows):
@@ -69,7 +76,7 @@ def test_scores_follow_the_nearest_labelled_examples(spark, planted):
 def test_only_toxic_rows_are_dropped_by_a_model_of_bounded_size(spark, planted):
     rows, labels = planted
     docs = table(spark, rows)
-    kept = toxicity.drop_toxic(docs, labels_of(spark, labels), toxicity.Settings(max_examples=200, max_postings=200))
+    kept = toxicity.drop_toxic(docs, labels_of(spark, labels), toxicity.Settings(max_examples=200, max_postings=6_000))
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == in_order(row for row in rows if not insulting(row[1]))
 
@@ -77,7 +84,47 @@ def test_only_toxic_rows_are_dropped_by_a_model_of_bounded_size(spark, planted):
 @pytest.mark.parametrize("rows", [[], [(1, "grobnak"), (2, None)]])
 def test_without_examples_nothing_is_toxic(spark, rows):
     scored = toxicity.score_toxicity(table(spark, rows), labels_of(spark, []))
-    assert tuples(scored) == [(doc_id, 0.0, []) for doc_id, _ in rows]
+    assert tuples(scored, "doc_id", "score", "evidence") == [(doc_id, 0.0, []) for doc_id, _ in rows]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_make_nothing_toxic(spark, label):
+    docs = table(spark, [(1, "you grobnak"), (2, "you there"), (3, "")])
+    scored = toxicity.score_toxicity(docs, labels_of(spark, [(1, label)]))
+    assert tuples(scored, "doc_id", "score", "evidence.doc_id") == [(1, 0.0, [1]), (2, 0.0, [1]), (3, 0.0, [])]
+
+
+def test_neighbours_and_votes_equal_those_of_dense_vectors(spark, planted):
+    texts, toxic = [text for _, text in planted[0][:400]], np.arange(300) % 5 == 0
+    bags = [
+        Counter((word[:size] if size else word, size) for word in text.split() for size in (0, 4, 5, 6, 7, 8)
+                if size <= len(word))
+        for text in texts
+    ]
+    terms = sorted(set().union(*bags[:300]))
+    counts = np.array([[bag[term] for term in terms] for bag in bags])
+    bad, seen = (counts[:300][toxic] > 0).sum(axis=0), (counts[:300] > 0).sum(axis=0)
+    odds = np.exp(bad * math.log(400) - seen * math.log(1 + 399 * toxic.mean())) / 1_000
+    emphasis = np.array([size == 0 for _, size in terms]) + np.floor(30 * odds / (1 + odds) + 0.5)
+    idf = np.log(401 / (1 + (counts > 0).sum(axis=0))) + 1
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf * emphasis
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    labels = labels_of(spark, enumerate(toxic.astype(int).tolist()))
+    scored = toxicity.score_toxicity(table(spark, enumerate(texts)), labels).orderBy("vote").collect()
+    assert len(scored) == 400 and [row.score for row in scored] == sorted(row.score for row in scored)
+    for row in scored:
+        cosines = vectors[:300] @ vectors[row.doc_id]
+        nearest, found = np.argsort(-cosines)[:15], [one.doc_id for one in row.evidence]
+        assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest], abs=1e-5)
+        assert cosines[found] == pytest.approx(cosines[nearest], abs=1e-5)
+        votes = cosines[nearest] ** 2
+        assert row.vote == pytest.approx(votes[toxic[nearest]].sum() / (votes.sum() + 1), abs=1e-5)
+
+
+def test_even_a_few_labels_give_evidence_and_different_scores(spark, data_root):
+    scored = queries.toxicity_scores(spark, str(data_root / "sf0.001")).collect()
+    assert sum(bool(row.evidence) for row in scored) > 0.95 * len(scored) and len({row.score for row in scored}) > 20
 
 
 def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, data_root):
