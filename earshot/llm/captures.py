@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.warc_files import payload_digest
+from earshot.operators.duplicates import lowest_connected
 from earshot.operators.joins import Salting, join_lookup
 from earshot.sources.scratch import written
 
@@ -22,10 +23,11 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     by record id, and for a revisit the ``original`` that it refers to. Records are nested with all the columns they
     come with, of which ``record_id``, ``record_type``, ``concurrent_to`` and ``refers_to`` are needed.
 
-    A record belongs to the main record that it is linked with, or else to that of a record it is linked with; ties
-    go to the lowest id. Without any, it is a row of its own with a null ``response``. Records with the same id are
-    copies and count once, and one without an id is known by its content. A missing original is null, and any
-    number of captures may revisit the same one.
+    A record belongs to the main record that it is linked with, or else to that of a record it is linked with, or else
+    to one that a chain of any length leads to; ties go to the lowest id. Linked records without any share a row with
+    a null ``response``. Records with the same id are copies and count once, and one without an id is known by its
+    content. A missing original is null, and any number of captures may revisit the same one. Payloads of any length
+    are kept whole, and no records give no rows.
 
     A capture is one row, with ``part`` 0. If more than ``records_per_row`` records belong to it, they are dealt over
     further parts of about that many, whose ``response`` and ``original`` are null.
@@ -90,7 +92,7 @@ def capture_report(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -
 
 
 def _owners(records: DataFrame) -> DataFrame:
-    """For each ``id`` within two links of a main record, the nearest one as ``owner``."""
+    """For each ``id`` that is linked with another record, the id of its capture as ``owner``."""
     named = records.select("id", F.explode("record.concurrent_to").alias("other"))
     links = named.union(named.select("other", "id"))
     # Most records may name the same one. Links run both ways, so one count finds the hot ids of either end.
@@ -103,9 +105,19 @@ def _owners(records: DataFrame) -> DataFrame:
     mains = records.where("is_main").select("id")
     direct = written(leading_to(mains, links).groupBy("id").agg(F.min("other").alias("owner")))
 
-    loose = records.where("NOT is_main").select("id").join(direct, "id", "anti")
-    indirect = leading_to(direct, leading_to(loose, links).selectExpr("other AS id", "id AS other"), "inner")
-    return direct.union(indirect.groupBy("id").agg(F.min("owner")))
+    loose = written(records.where("NOT is_main").select("id").join(direct, "id", "anti").distinct())
+    if loose.isEmpty():
+        return direct
+    from_loose = written(leading_to(loose, links).selectExpr("other AS id", "id AS other"))
+    adjacent = leading_to(direct, from_loose, "inner").groupBy("id").agg(F.min("owner").alias("owner"))
+
+    # The others form chains, which are halved from pass to pass and so may be of any length, or cycles.
+    chains = lowest_connected(leading_to(loose, from_loose).where("id > other").selectExpr("id node", "other parent"))
+    chained = loose.join(chains, F.expr("id = node"), "left").selectExpr("id", "coalesce(parent, id) AS chain")
+    chained = written(chained.join(adjacent, "id", "left"))
+    reached = written(chained.groupBy("chain").agg(F.min("owner").alias("reached")))
+    indirect = join_lookup(chained, reached, ["chain"], spread_by=["id"])
+    return direct.union(indirect.selectExpr("id", "coalesce(owner, reached, chain)"))
 
 
 def _dealt(owners: DataFrame, size: int) -> DataFrame:

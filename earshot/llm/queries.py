@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import (
+    captures,
+    chat,
     collocations,
     decontamination,
     jaccard,
@@ -21,10 +23,11 @@ from earshot.llm import (
     secret_scan,
     sharding,
     toxicity,
+    warc_files,
     whitening,
 )
 from earshot.llm.spans import span_report
-from earshot.sources.scratch import written
+from earshot.sources.scratch import new_folder, written
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +76,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.bucket(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def chat_audit(turns: DataFrame) -> DataFrame:
+    """Each conversation as it reads back from its training examples: its turns, and the text under the loss mask."""
+    return chat.audit_examples(chat.expand_replies(turns, keep_unanswered=True))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mail and IP addresses, card and phone numbers and other personal data in each document."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
@@ -105,6 +113,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "evidence")
 
 
+def archive_audit(pages: DataFrame) -> DataFrame:
+    """Each page as it reads back from new web archives: its payload's size and digest, and the page it revisits."""
+    folder = new_folder(pages.sparkSession, "archives")
+    warc_files.write_archives(pages, folder, min_revisit_bytes=0)
+    return captures.capture_report(warc_files.read_records(pages.sparkSession, folder))
+
+
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, their digest, and the digest of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")

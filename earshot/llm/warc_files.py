@@ -51,13 +51,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     null) and a metadata record with its id. Among equal payloads of at least ``min_revisit_bytes``, only the page
     with the lowest id, nulls last, stores the payload; the others give revisit records that refer to it.
 
-    A null ``html`` is empty. A null id, address or time leaves its field out, and line breaks in an address are
-    percent-encoded. Repeated rows give records with equal identifiers. Other columns are ignored.
+    A null ``html`` is empty, and one of any length is stored whole. A null id or address leaves its field out, and
+    line breaks in an address are percent-encoded. Every record needs a date, so a null time is the start of 1970.
+    Repeated rows give records with equal identifiers, and an empty table gives none. Other columns are ignored.
     """
+    fetched_at = F.convert_timezone(None, F.lit("UTC"), F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))))
     captures = pages.select(
         "page_id",
         F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
-        F.date_format(F.convert_timezone(None, F.lit("UTC"), "fetched_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(fetched_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.col("request").cast("string"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     ).withColumn("digest", payload_digest("html"))
@@ -97,8 +99,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Files may be compressed whole or record by record. Each is streamed by one task, which holds one record at a
     time. An HTTP message is split into ``http_head`` and ``payload``; any other block is all payload. A malformed
-    or truncated archive fails the job and is named.
+    or truncated archive fails the job and is named. So does a plain ``.warc``, which Spark would split mid-record.
     """
+    if plain := spark.read.text(path, pathGlobFilter="*.warc", recursiveFileLookup=True).inputFiles():
+        raise ValueError(f"{min(plain)} is not compressed; gzip all {len(plain)} such archives first.")
     parts = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

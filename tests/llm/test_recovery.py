@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from earshot.concurrency import concurrently
-from earshot.llm import captures, chat, queries, warc_files
-from earshot.sources.scratch import new_folder
+from earshot.llm import chat, queries
 from tests.support import assert_same_rows, despite_losses, rows_of
 
 
@@ -19,9 +18,7 @@ def chat_examples(spark, data_dir):
 def archived_captures(spark, data_dir):
     # The request and the time of capture are made up for the test.
     fetch = {"fetched_at": F.timestamp_seconds(F.lit(0)), "request": F.lit("GET / HTTP/1.1\r\n\r\n")}
-    folder = new_folder(spark, "archives")
-    warc_files.write_archives(queries.read_table(spark, data_dir, "pages").withColumns(fetch), folder)
-    return captures.capture_report(warc_files.read_records(spark, folder))
+    return queries.archive_audit(queries.read_table(spark, data_dir, "pages").withColumns(fetch))
 
 
 JOBS = (
@@ -33,6 +30,9 @@ JOBS = (
     queries.quality_verdicts,
     queries.leaked_secrets,
     queries.toxicity_scores,
+    queries.sentence_pieces,
+    queries.whitened_embeddings,
+    queries.frequent_phrases,
     chat_examples,
     archived_captures,
     corpus_pipeline.run,

@@ -7,8 +7,9 @@ import re
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from earshot.llm import captures, warc_files
+from earshot.llm import captures, queries, warc_files
 from tests.llm.corpus import ODD_TEXTS, in_order, table, tuples
 from tests.support import treated_as_huge
 
@@ -48,6 +49,7 @@ def test_written_files_follow_the_standard(archived):
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
         length = int(fields["Content-Length"])
+        assert "WARC-Date" in fields
         assert version == "WARC/1.1" and data[length : length + 4] == b"\r\n\r\n"
         assert re.fullmatch(r"<urn:uuid:\w{8}-\w{4}-3\w{3}-[89a]\w{3}-\w{12}>", fields["WARC-Record-ID"])
         if fields["WARC-Type"] == "response":
@@ -99,6 +101,34 @@ def test_records_are_assembled_across_files_whichever_names_the_other(spark, tmp
     ]
 
 
+def test_long_chains_and_cycles_of_links_give_one_capture_each(spark, tmp_path):
+    chain = [record("metadata", f"m{at}", concurrent=[f"m{at + 1}" if at < 9 else "r"]) for at in range(10)]
+    cycle = [record("metadata", f"c{at}", concurrent=[f"c{(at + 1) % 3}"]) for at in range(3)]
+    others = [record("response", "r"), record("metadata", "self", concurrent=["self"])]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(chain + cycle + others))
+    assembled = captures.assemble_captures(warc_files.read_records(spark, str(tmp_path)))
+    assert tuples(assembled, "capture_id", "response.record_id", "metadata.record_id") == [
+        ("c0", None, ["c0", "c1", "c2"]),
+        ("r", "r", [f"m{at}" for at in range(10)]),
+        ("self", None, ["self"]),
+    ]
+
+
+def test_a_plain_archive_is_refused_and_not_skipped(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(record("response", "r1"))
+    (tmp_path / "b.warc").write_bytes(gzip.decompress(record("response", "r2")))
+    with pytest.raises(ValueError, match="b.warc is not compressed"):
+        warc_files.read_records(spark, str(tmp_path))
+
+
+def test_the_sample_pages_read_back_with_their_digests(spark, sample_dir, sample):
+    unknown = {"fetched_at": F.lit(None).cast("timestamp"), "request": F.lit(None).cast("string")}
+    found = queries.archive_audit(queries.read_table(spark, sample_dir, "pages").withColumns(unknown))
+    pages = sample.sql("SELECT page_id, encode(html) AS payload FROM pages")
+    expected = [(page["page_id"], len(page["payload"]), digest(page["payload"])) for page in pages]
+    assert tuples(found, "page_id", "payload_bytes", "payload_digest") == in_order(expected)
+
+
 def test_a_crowded_capture_keeps_all_its_records_in_bounded_parts(spark, tmp_path):
     notes = [record("metadata", f"m{at}", b"page-id: %d" % (7 + at), ["r1"]) for at in range(400)]
     requests = [record("request", f"q{at}", concurrent=["r1"]) for at in range(100)]
