@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that
-the stage before it kept. Its result is written as Parquet before the next one starts. Nulls, empty and long texts,
-repeated rows and empty tables are treated as each operator states; extra columns are carried up to the packing.
+the stage before it kept. Its result is written as Parquet before the next one starts. Every stage reads texts of any
+length whole and passes an empty table on as an empty one. Extra columns are carried up to the packing.
 """
 
 from __future__ import annotations
@@ -10,37 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, jaccard, packing, pii, toxicity
+from earshot.llm import decontamination, jaccard, packing, pii, secret_scan, toxicity
 from earshot.llm.batches import use_small_batches
 from earshot.llm.queries import read_table, training_labels
+from earshot.llm.spans import redacted
 from earshot.sources.scratch import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents whose nearest labelled examples vote them toxic."""
+    """Remove the documents whose nearest labelled examples vote them toxic.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return toxicity.drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep the lowest id of each group that is linked by sharing 80% of its five-word shingles.
+
+    Null and empty texts and null ids link with nothing and stay. Of the rows with one id, one stays.
+    """
     use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and make ``n_chars`` the length of the text that is left."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and credentials by placeholders, and make ``n_chars`` the length of what is left.
+
+    Both are sought in the original text, so that neither hides the other. Every row stays, and so does a null text.
+    """
+    use_small_batches(spark)
+    cleared = redacted(docs, pii.personal_spans(), secret_scan.secret_spans("text"))
+    return cleared.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents into sequences of binary length, at most 1,024 tokens."""
+    """Tokenise the documents into sequences of binary length, at most 1,024 tokens.
+
+    A null or empty text gives just its end id. Repeated rows are each packed.
+    """
     use_small_batches(spark)
     return packing.pack(docs, max_length=1024, end_id=0)
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from earshot.functions.arrays import once
 from earshot.llm.batches import bounded, joined, lists, use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -51,7 +52,7 @@ def encode(docs: DataFrame, model_file: str | None = None, check: bool = True) -
     kept, repeated or not, and an empty table stays empty. Other columns are kept; one named ``ids`` is replaced.
     """
     to_ids = _batchwise(docs, model_file, PieceModel.encode, check, "binary")
-    return docs.withColumn("ids", to_ids(F.col("text").cast("string")))
+    return docs.withColumn("ids", once(to_ids(F.col("text").cast("string"))))
 
 
 def decode(rows: DataFrame, model_file: str | None = None, check: bool = True) -> DataFrame:
@@ -61,7 +62,8 @@ def decode(rows: DataFrame, model_file: str | None = None, check: bool = True) -
     ``ids`` give an empty text, and an id outside the vocabulary fails the job. Rows and columns are kept as by
     ``encode``.
     """
-    return rows.withColumn("decoded", _batchwise(rows, model_file, PieceModel.decode, check, "string")("ids"))
+    to_text = _batchwise(rows, model_file, PieceModel.decode, check, "string")
+    return rows.withColumn("decoded", once(to_text("ids")))
 
 
 def _batchwise(rows: DataFrame, model_file: str | None, step: Callable, check: bool, returns: str) -> Callable:

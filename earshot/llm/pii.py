@@ -119,7 +119,8 @@ def personal_spans(recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: f
     """The findings in ``text`` as an array of ``kind``, ``start``, ``end`` and ``score``, by start and then kind.
 
     Positions count code points from 0, the end exclusive. The matches of one kind are leftmost and do not
-    overlap, and one that fails its validator is not tried again in part. A null or empty text has none.
+    overlap, and one that fails its validator is not tried again in part. A null or empty text has none, and one
+    of any length is read whole.
     """
     triggered: dict[str, list[str]] = {}
     for rank, recogniser in enumerate(recognisers):
@@ -137,7 +138,10 @@ def personal_spans(recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: f
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Every row of ``docs`` with the ``personal_spans`` of its text as ``spans``, replacing a column of that name."""
+    """Every row of ``docs`` with the ``personal_spans`` of its text as ``spans``, replacing a column of that name.
+
+    Repeated rows are each scanned and kept, and an empty table stays empty.
+    """
     return docs.withColumn("spans", personal_spans(recognisers, min_score))
 
 

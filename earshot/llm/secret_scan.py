@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import once
 from earshot.llm.automaton import BOUNDARY, compile_patterns
 from earshot.llm.batches import bounded, joined, lists
 from earshot.llm.spans import redacted
@@ -64,8 +65,11 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every row of ``docs`` with the ``secret_spans`` of its text as ``spans``, replacing a column of that name."""
-    return docs.withColumn("spans", secret_spans("text", rules))
+    """Every row of ``docs`` with the ``secret_spans`` of its text as ``spans``, replacing a column of that name.
+
+    Repeated rows are each scanned and kept, and an empty table stays empty.
+    """
+    return docs.withColumn("spans", once(secret_spans("text", rules)))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import once
 from earshot.functions.literals import sql_strings
 from earshot.llm.columns import let, restored, running, set_aside
 
@@ -26,8 +27,8 @@ def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def redacted(docs: DataFrame, spans: Column) -> DataFrame:
-    """The same rows and columns, with each of the ``spans`` in ``text`` replaced by ``[KIND]``.
+def redacted(docs: DataFrame, *findings: Column) -> DataFrame:
+    """The same rows and columns, with each span of any of the ``findings`` in ``text`` replaced by ``[KIND]``.
 
     Spans that overlap go together, under the first one's kind. A text without spans, null included, stays as it is.
     """
@@ -45,7 +46,12 @@ def redacted(docs: DataFrame, spans: Column) -> DataFrame:
         reach=running("spans.end", "greatest(earlier, own)"),
         wide="encode(text, 'UTF-32')",
     )
-    found = set_aside(docs, "text", spans.alias("spans"))
+
+    def in_order(span: Column, at: Column) -> Column:
+        return F.struct(span.start.alias("start"), at.alias("at"), span.end.alias("end"), span.kind.alias("kind"))
+
+    spans = F.sort_array(F.concat(*[F.transform(some, in_order) for some in findings]))
+    found = set_aside(docs, "text", once(spans).alias("spans"))
     text = F.expr(f"if(size(spans) > 0, {rewritten}, text)")
     return restored(found.select(F.col("row").withField("text", text).alias("row")))
 

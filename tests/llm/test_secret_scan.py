@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.llm import queries, secret_scan
+from earshot.llm import pieces, pii, queries, secret_scan
 from earshot.llm.automaton import compile_patterns
 from tests.llm.corpus import in_order, table, tuples, with_odd_rows
 from tests.llm.findings import report_line
@@ -73,6 +73,14 @@ def test_overlapping_secrets_are_redacted_together(spark):
 
 def test_an_empty_table_has_no_secrets(spark):
     assert secret_scan.find_secrets(table(spark, [])).collect() == []
+    assert secret_scan.redact_secrets(pii.redact_personal_data(table(spark, []))).collect() == []
+
+
+def test_scans_and_redactions_can_be_chained_and_filtered_without_a_write(spark):
+    docs = pii.redact_personal_data(table(spark, [(1, "kim@mail.example AKIAABCDEFGHIJKLMN"), (2, "plain"), (3, None)]))
+    assert tuples(secret_scan.find_secrets(docs).where("size(spans) > 0"), "doc_id") == [(1,)]
+    back = pieces.decode(pieces.encode(secret_scan.redact_secrets(docs).where("text != 'plain'"))).where("decoded != ''")
+    assert tuples(back, "decoded") == [("[EMAIL] [ACCESS]",)]
 
 
 def test_the_query_reports_the_sample(spark, sample_dir):
