@@ -39,7 +39,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     Returns ``doc_id``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words (from 0, end exclusive) and the
     sorted ``item_ids``. Texts that are null or have no words match nothing. Each document row is judged by its
     own text, also if its id is null or repeated. Items that share an id count as one, and one with a null id
-    hits words but is not listed. Other columns are ignored.
+    hits words but is not listed. Texts of any length are searched whole. No documents give no rows, and an empty
+    benchmark hits nothing. Other columns are ignored.
     """
     tests = _item_windows(benchmark, window, gram)
     scanned, shared = _search(docs, tests, window, gram)

@@ -41,7 +41,8 @@ def decompose(
     numbers. ``tokenizer_file`` defaults to the byte-level vocabulary in the folder ``$TOKENIZER_DIR``.
 
     A null or empty text gives one piece that holds ``end_id``, and a long one as many of ``max_length`` as it
-    fills. Every row is packed, whether its ``doc_id`` is null or repeated. Other columns are ignored.
+    fills. Every row is packed, whether its ``doc_id`` is null or repeated, and an empty table gives no pieces.
+    Other columns are ignored.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}.")

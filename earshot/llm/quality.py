@@ -143,7 +143,7 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     """Every row of ``docs`` with the measures in ``report``, ``rejected_by`` (the first rule that does) and ``kept``.
 
     A null text is measured as an empty one, all zeros. Long texts are measured whole, and repeated rows each on
-    their own. The added columns replace any of the same name.
+    their own. An empty table stays empty. The added columns replace any of the same name.
     """
     verdicts = [f"if({rejection(rule, report)}, {sql_string(rule.name)}, NULL)" for rule in rules]
     first = F.expr(f"coalesce({', '.join([*verdicts, 'string(NULL)'])})")

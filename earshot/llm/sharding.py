@@ -36,7 +36,7 @@ def hilbert_shards(
     Each dimension is quantised to ``bits`` by its exact quantiles, nulls first. The rows are sorted by curve index
     and then by ``tie_breakers``, and cut into runs whose counts are at most one apart. A cell may span shards, so
     no value can overfill one. Repeated rows get a slot each, and with fewer rows than shards some stay empty.
-    The added columns replace any of the same name.
+    An empty table gives no rows. Texts are carried unread, and the added columns replace any of the same name.
     """
     if shards < 1 or not dimensions or not 1 <= bits <= min(12, 62 // len(dimensions)):
         raise ValueError("There must be a shard, a dimension, and 1 to 12 bits for each, 62 in all.")

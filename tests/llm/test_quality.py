@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 from earshot.llm import quality, queries
@@ -32,6 +33,23 @@ def test_measures_equal_plain_counts(spark, capsys):
     assert_no_python(judged, capsys)
 
 
+def passes(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = counted(text)
+    n_lines = sum(bool(line.encode().split()) for line in text.split("\n"))
+    letterless = sum(not any(map(str.isalpha, word.decode())) for word in text.encode().split())
+    return (
+        n_words >= max(50, 2 * n_repeat_words, 10 * n_symbols, 5 * letterless)
+        and 3 * n_words <= word_chars <= 12 * n_words
+        and (n_dup_lines <= 1 or 5 * n_dup_lines <= 2 * n_lines)
+        and 5 * sum(unicodedata.category(character) == "Lu" for character in text) <= 2 * word_chars
+    )
+
+
+def test_the_cascade_keeps_what_passes_every_rule(spark, sample_dir, sample):
+    expected = [(row["doc_id"], passes(row["text"])) for row in sample.sql("SELECT doc_id, text FROM documents")]
+    assert tuples(queries.quality_verdicts(spark, sample_dir), "doc_id", "kept") == in_order(expected)
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     words = prose(random.Random(2), 100)
     texts = {

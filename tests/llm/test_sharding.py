@@ -1,6 +1,9 @@
 """The curve is a Hilbert curve, and its runs are even, gapless and worth pruning by."""
 
+import math
 import random
+import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import pairwise, product
 
@@ -46,6 +49,25 @@ def test_hot_null_and_repeated_rows_are_cut_evenly(spark, monkeypatch, capsys):
     assert_no_python(sharded, capsys)
 
 
+def test_shards_and_slots_equal_those_of_a_plain_sort(spark):
+    dice, bits = random.Random(2), 3
+    rows = [(at, dice.choice([None, "de", "en", "en", "fr"]), None, dice.randrange(50) ** 2) for at in range(300)]
+
+    def cell(row, column):
+        values = sorted(other[column] for other in rows if other[column] is not None)
+        cuts = [values[math.ceil(step * len(values) / 2**bits) - 1] for step in range(1, 2**bits)]
+        return 0 if row[column] is None else (bisect_left(cuts, row[column]) + bisect_right(cuts, row[column])) // 2
+
+    curve = [(0, 0)]
+    for side in (2**level for level in range(bits)):
+        upper = [(x + shift, y + side) for shift in (0, side) for x, y in curve]
+        curve = [(y, x) for x, y in curve] + upper + [(2 * side - 1 - y, side - 1 - x) for x, y in curve]
+    ordered = sorted(rows, key=lambda row: (curve.index((cell(row, 1), cell(row, 3))), row[0]))
+    sharded = sharding.hilbert_shards(table(spark, rows, COLUMNS), 6, ["lang", "n_chars"], bits=bits)
+    expected = [(row[0], *divmod(place, 50)) for place, row in enumerate(ordered)]
+    assert tuples(sharded, "doc_id", "shard", "slot") == in_order(expected)
+
+
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id AS doc_id", "pow(2, id % 32) AS skewed", "lpad(id div 32, 2, '0') AS name")
     sharded = sharding.hilbert_shards(grid, 16, ["skewed", "name"], bits=5)
@@ -67,6 +89,7 @@ def test_there_may_be_fewer_rows_than_shards(spark, count):
 
 def test_the_query_places_every_document(spark, sample_dir, sample):
     found = queries.document_shards(spark, sample_dir).collect()
-    expected = sample.sql("SELECT doc_id, strlen(text) + 1 AS size FROM documents")
+    expected = sample.sql("SELECT doc_id, strlen(text) + 1 AS size, encode(text) AS utf8 FROM documents")
+    assert {row.doc_id: row.text_crc32 for row in found} == {row["doc_id"]: zlib.crc32(row["utf8"]) for row in expected}
     assert {row.doc_id: row.size for row in found} == {row["doc_id"]: row["size"] for row in expected}
     assert_even_runs([(row.shard, row.slot, row.curve_index) for row in found], 8)
