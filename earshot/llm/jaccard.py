@@ -5,25 +5,30 @@ be opened. The join applies that bound from coarse to fine, and no step can lose
 
 1. Equal sets are folded into one.
 2. Each set is held against the union of all others. Most have too many tokens of their own to link at all.
-3. The rest are partitioned into families of similar sets, and those into groups of bounded size, each stored
-   with its token union. Members that link with their family's hub are connected without meeting each other.
-4. The matrix columns of the rarest tokens say which groups can concern one another. There, each query's overlap
-   with the union is counted, and the group is opened only for the queries that qualify.
-
-The work for a family of near copies grows with its size, not with its pairs. Only members that miss their hub,
-yet have too few tokens of their own to be ruled out, meet every group of the family.
+3. The rest are partitioned into families of similar sets. Members that link with their family's hub are connected
+   without meeting each other. A family is sorted by what its members lack of the hub and cut into groups of bounded
+   size, each stored with its token union.
+4. The matrix columns of the rarest tokens say which groups can concern one another. Their unions are compared
+   before any member is fetched. Then each query's overlap with the union is counted, and the group is opened only
+   for the queries that qualify.
+5. A group first meets only those most like it. That connects most of a large family, which is then grouped again by
+   component, and only groups that are not yet connected meet.
+
+So the work for near copies and templated text grows with their number, not with their pairs. It stays quadratic, in
+groups, only among very many sets that are all nearly similar enough and yet remain unconnected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.concurrency import concurrently
+from earshot.llm.batches import use_small_batches
 from earshot.llm.columns import id_and_text, restored, set_aside
 from earshot.llm.token_groups import contracted, probe_groups, shingled, similar
 from earshot.operators.duplicates import lowest_connected
 from earshot.operators.joins import fits_broadcast, join_lookup
+from earshot.operators.ordering import numbered
 from earshot.sources.scratch import written
 
 # A group weighs about this many tokens, each member counting a few more so that small sets cannot crowd it.
@@ -32,6 +37,12 @@ MEMBER_WEIGHT = 128
 
 LINKS_PER_TASK = 1_000_000
 
+# A token that this many sets have, among one set in SAMPLE_STEP, is common. Its frequency is estimated, not counted.
+SAMPLE_STEP, MIN_SAMPLED, MAX_COMMON = 64, 4, 100_000
+
+# A family is sorted by this many of the hub's tokens that each member lacks.
+GAPS = 8
+
 # The tiers of a family. The core links with the hub. The fringe has so many tokens of its own that it can link
 # only with smaller sets, and so never with another fringe. The rim is the rest.
 CORE, RIM, FRINGE = range(3)
@@ -46,10 +57,12 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, min_percent:
     that chains of links reach.
 
     A text that is null or has no words links with nothing. An id on several rows (``n_rows``) is judged by one
-    of its texts, always the same. A null id links with nothing and has a null component. Other columns are ignored.
+    of its texts, always the same. A null id links with nothing and has a null component. A text of any length is
+    shingled whole, an empty table gives no rows, and other columns are ignored.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be at least 1, and min_percent from 1 to 100.")
+    use_small_batches(docs.sparkSession)
     texts = id_and_text(docs)
     documents = written(
         shingled(texts, shingle_words, share=0)
@@ -59,19 +72,24 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, min_percent:
     )
     sets = _sets_with_company(texts, documents, shingle_words, min_percent)
     small = fits_broadcast(sets)
-    undecided = sets.where("NOT alone").selectExpr("node AS doc_id", "high AS wanted")
+    undecided = sets.where("NOT alone").selectExpr("node AS doc_id", "high AS wanted", "n_rows > 1 AS repeated")
     whole = shingled(join_lookup(texts, undecided, ["doc_id"], ["text"], "inner", small), shingle_words)
-    whole = written(whole.where("high = wanted").select("doc_id", "n", "tokens").dropDuplicates(["doc_id"]))
-    lowest = _components(_links(_by_rarity(whole, min_percent), min_percent))
+    whole = written(whole.where("high = wanted").select("doc_id", "n", "tokens", "repeated"))
+    whole = whole.where("NOT repeated").union(whole.where("repeated").dropDuplicates(["doc_id"]))
+    lowest = _connected(_by_rarity(whole, min_percent), min_percent)
 
-    placed = join_lookup(documents, sets, ["n", "high", "low"], spread_by=["doc_id"], small=small)
+    placed = join_lookup(documents, sets.drop("n_rows"), ["n", "high", "low"], spread_by=["doc_id"], small=small)
     return join_lookup(placed, lowest, ["node"], spread_by=["doc_id"]).selectExpr(
         "doc_id", "n AS n_shingles", "nvl2(doc_id, coalesce(parent, node, doc_id), NULL) AS component_id", "n_rows"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """One row of ``docs`` per similarity component, that with the lowest id. Rows with a null id all stay."""
+    """One row of ``docs`` per similarity component, that with the lowest id, with all its columns.
+
+    Rows with a null id or without words all stay, except that an id on several rows keeps one of them. An empty table
+    stays empty.
+    """
     components = similarity_components(docs, shingle_words, min_percent)
     affected = written(components.where("doc_id != component_id OR (doc_id = component_id AND n_rows > 1)"))
     rows = set_aside(docs, F.col("doc_id").cast("long"))
@@ -108,7 +126,7 @@ def _sets_with_company(texts: DataFrame, documents: DataFrame, shingle_words: in
     return written(
         documents.where("n > 0 AND doc_id IS NOT NULL")
         .groupBy("n", "high", "low")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("node"), F.min_by("n_rows", "doc_id").alias("n_rows"), F.count("*").alias("copies"))
         .join(own_tokens, "high", "left")
         .withColumn("alone", F.zeroifnull("count") > _slack(percent))
         .where("copies > 1 OR NOT alone")
@@ -123,10 +141,8 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
     among those of typical frequency, which is neither one of its edits nor part of a passage found everywhere.
     The member with the largest share of such tokens, its ``fit``, becomes the family's hub.
     """
-    cells = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
-    frequencies = written(cells.groupBy("token").count().where("count > 1"))
     ranked = (
-        join_lookup(cells, frequencies, ["token"], ["doc_id"], "inner")
+        _shared_cells(sets)
         .groupBy("doc_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
         .withColumn("probes", _slack(percent) + 1 - (F.col("n") - F.size("shared")))
@@ -138,32 +154,63 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
     return written(ranked.selectExpr("doc_id", "n", "shared.token AS tokens", "probes", family, fit))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between a ``node`` and a ``parent`` that connect exactly what all similar pairs would."""
+def _shared_cells(sets: DataFrame) -> DataFrame:
+    """A row for each set and ``token`` that another set has too, with the ``count`` of sets that have it.
+
+    The cells of a rare token are shuffled once and counted where they meet. Those of a common token, which would
+    crowd a task, are not shuffled at all. Counts only put the tokens in order, and any order finds the same links.
+    """
+    cells = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
+    sampled = cells.where(F.xxhash64("doc_id") % SAMPLE_STEP == 0).groupBy("token").count()
+    common = sampled.where(F.col("count") >= MIN_SAMPLED).orderBy(F.desc("count"), "token").limit(MAX_COMMON)
+    common = F.broadcast(written(common.withColumn("count", F.col("count") * SAMPLE_STEP)))
+    rare = cells.join(common, "token", "anti").withColumn("count", F.count("*").over(Window.partitionBy("token")))
+    return rare.where("count > 1").unionByName(cells.join(common, "token"))
+
+
+def _connected(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``_components`` that all similar pairs of ``sets`` would give."""
     hub = F.max_by(F.struct("doc_id", "n", "tokens"), F.struct("fit", F.bitwise_not("doc_id")))
     hubs = written(sets.groupBy("family").agg(hub.alias("hub")))
-    tier = (
-        F.when(_similar_sets(F.struct("n", "tokens"), F.col("hub"), percent), CORE)
-        .when(similar(F.size("tokens").cast("long"), F.col("n"), F.col("n"), percent), RIM)
-        .otherwise(FRINGE)
-    )
-    kin = F.struct(F.col("hub.doc_id").alias("hub"), tier.alias("tier")).alias("kin")
-    members = written(join_lookup(sets, hubs, ["family"], ["doc_id"]).select("doc_id", "n", "tokens", "probes", kin))
+    members = written(_members(join_lookup(sets, hubs, ["family"], ["doc_id"]), percent))
 
     # No member of a tier is smaller than ``smallest``, and none can link with a set larger than ``reach``.
     tiers = members.groupBy("kin").agg(
-        F.sum(F.size("tokens") + MEMBER_WEIGHT).alias("weight"),
+        F.sum("load").alias("weight"),
         F.min("n").alias("smallest"),
         F.expr(f"max(size(tokens) * {100 + percent}L div {percent} - n) AS reach"),
     )
-    placed = join_lookup(members, written(tiers), ["kin"], spread_by=["doc_id"])
-    neighbours, groups = concurrently(
-        sets.sparkSession, [lambda: _neighbours(placed, hubs, percent), lambda: _groups(placed)]
-    )
+    probes = members.selectExpr("doc_id", "kin", "slice(tokens, 1, probes) AS probes")
+    neighbours = _neighbours(join_lookup(probes, written(tiers), ["kin"], spread_by=["doc_id"]), hubs, percent)
 
     cores = members.where(f"kin.tier = {CORE} AND doc_id != kin.hub").selectExpr("doc_id AS node", "kin.hub AS parent")
     bridges = neighbours.where("joined").selectExpr("asking.kin.hub AS node", "asked.kin.hub AS parent")
-    return written(cores.union(bridges).union(probe_groups(_tiles(neighbours.where("NOT joined"), groups), percent)))
+    pairs = neighbours.where("NOT joined")
+    unlabelled = _concerned(members, pairs).withColumn("label", F.lit(None).cast("long"))
+    nearest = probe_groups(_tiles(unlabelled, pairs, percent, nearest_only=True), percent)
+    lowest = _components(written(cores.union(bridges).union(nearest)))
+
+    crowded = pairs.where(F.col("asked.weight") > GROUP_WEIGHT)
+    if crowded.isEmpty():
+        return lowest
+    others = probe_groups(_tiles(_labelled(_concerned(members, crowded), lowest), crowded, percent), percent)
+    return _components(written(lowest.union(others)))
+
+
+def _members(sets: DataFrame, percent: int) -> DataFrame:
+    """Replace each set's ``hub`` by its ``kin``: those with that hub, the same tier and about the same ``load``.
+
+    Its ``gaps`` are the commonest of the hub's tokens that it lacks.
+    """
+    tier = (
+        F.when(_similar_sets(F.struct("n", "tokens"), F.col("hub"), percent), CORE)
+        .when(similar(F.size("tokens").cast("long"), F.col("n"), F.col("n"), percent), RIM)
+        .otherwise(FRINGE)
+    )
+    load = F.size("tokens") + MEMBER_WEIGHT
+    kin = F.struct(F.col("hub.doc_id").alias("hub"), tier.alias("tier"), F.floor(F.log2(load)).alias("scale"))
+    gaps = F.slice(F.array_except(F.reverse("hub.tokens"), "tokens"), 1, GAPS)
+    return sets.select("doc_id", "n", "tokens", "probes", kin.alias("kin"), load.alias("load"), gaps.alias("gaps"))
 
 
 def _similar_sets(one: Column, other: Column, percent: int) -> Column:
@@ -176,7 +223,7 @@ def _neighbours(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     Two cores whose hubs link are ``joined`` by that alone.
     """
     tier = F.struct("weight", "kin", "smallest", "reach").alias("tier")
-    matrix = members.select(tier, F.expr("explode(slice(tokens, 1, probes)) AS token")).distinct()
+    matrix = members.select(tier, F.explode("probes").alias("token")).distinct()
     pairs = (
         matrix.withColumnRenamed("tier", "asking")
         .join(matrix.withColumnRenamed("tier", "asked"), "token")
@@ -186,32 +233,73 @@ def _neighbours(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
         .select("asking", "asked")
         .distinct()
     )
+    pairs, both_cores = written(pairs), F.expr(f"asking.kin.tier = {CORE} AND asked.kin.tier = {CORE}")
+    cores = pairs.where(both_cores)
+    wanted = cores.selectExpr("explode(array(asking.kin.hub, asked.kin.hub)) AS doc_id").distinct()
+    hubs = join_lookup(hubs.select("hub.doc_id", "hub"), wanted, ["doc_id"], ["doc_id"], "semi")
     for side in ("asking", "asked"):
-        pairs = pairs.join(hubs.selectExpr(f"hub AS {side}_hub"), F.expr(f"{side}.kin.hub = {side}_hub.doc_id"))
-    both_cores = F.expr(f"asking.kin.tier = {CORE} AND asked.kin.tier = {CORE}")
-    joined = both_cores & _similar_sets(F.col("asking_hub"), F.col("asked_hub"), percent)
-    return written(pairs.select("asking", "asked", joined.alias("joined")))
+        cores = cores.join(hubs.selectExpr(f"hub AS {side}_hub"), F.expr(f"{side}.kin.hub = {side}_hub.doc_id"))
+    joined = _similar_sets(F.col("asking_hub"), F.col("asked_hub"), percent).alias("joined")
+    return written(cores.select("asking", "asked", joined).union(pairs.where(~both_cores).select("*", F.lit(False))))
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """Each tier as groups of bounded weight, numbered by ``part``, with their ``members`` and token ``union``."""
-    part = F.pmod(F.xxhash64("doc_id"), _parts("weight")).alias("part")
-    groups = members.groupBy("kin", part).agg(F.collect_list(F.struct("doc_id", "n", "tokens")).alias("members"))
-    return written(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens")))))
+def _concerned(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The members of the tiers that are on either side of ``pairs``, with their tier's ``weight``."""
+    tiers = pairs.selectExpr("inline(array(asking, asked))").select("kin", "weight").distinct()
+    return join_lookup(members, tiers, ["kin"], ["doc_id"], "inner")
 
 
-def _parts(weight: str) -> Column:
-    return F.ceil(F.col(weight) / GROUP_WEIGHT)
+def _labelled(members: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Add each member's component as ``label``, if that fills half a group or half the tier. The rest have null."""
+    known = join_lookup(members, lowest.withColumnRenamed("node", "doc_id"), ["doc_id"], spread_by=["doc_id"])
+    known = known.withColumn("component", F.coalesce("parent", "doc_id"))
+    loads = known.groupBy("kin", "component", "weight").agg(F.sum("load").alias("load"))
+    large = loads.where(f"2 * load >= least(weight, {GROUP_WEIGHT})").selectExpr("kin", "component", "component AS label")
+    return join_lookup(known, written(large), ["kin", "component"], spread_by=["doc_id"])
 
 
-def _tiles(neighbours: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per group of an asking tier, as ``queries``, and group of the asked tier."""
+def _groups(members: DataFrame) -> DataFrame:
+    """Each ``band``, the members with one kin and label, as groups of neighbours in the order of their gaps.
 
-    def each_group(side: str) -> list[Column]:
-        return [F.col(f"{side}.kin"), F.explode(F.sequence(F.lit(0), _parts(f"{side}.weight") - 1)).alias("part")]
+    A group has bounded weight, its number ``part`` of the band's ``parts``, its ``members`` and their token ``union``.
+    """
+    members = members.withColumn("band", F.struct("kin", "label"))
+    bands = members.groupBy("band").agg(F.count("*").alias("size"), F.ceil(F.sum("load") / GROUP_WEIGHT).alias("parts"))
+    members = join_lookup(members, written(bands), ["band"], spread_by=["doc_id"])
+    groups = (
+        numbered(members, "nth", ["gaps", "doc_id"], within=["band"])
+        .groupBy("band", "parts", F.expr("(nth - 1) * parts div size AS part"))
+        .agg(F.collect_list(F.struct("doc_id", "n", "tokens")).alias("members"), F.min("n").alias("smallest"))
+    )
+    return written(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens")))))
 
-    asking = neighbours.select("asked", *each_group("asking")).join(groups, ["kin", "part"])
-    return asking.select(F.col("members").alias("queries"), *each_group("asked")).join(groups, ["kin", "part"])
+
+def _tiles(members: DataFrame, pairs: DataFrame, percent: int, nearest_only: bool = False) -> DataFrame:
+    """The groups of an asking tier, as ``queries``, each with the groups of the asked tier that it could link with.
+
+    Groups with the same label are connected already. With ``nearest_only``, a group meets just the two at its own
+    place in the order.
+    """
+    groups = _groups(members)
+    outline = "struct(smallest AS n, union AS tokens)"
+    asking = groups.selectExpr("band.kin AS asking", "struct(band, part) AS own", "parts AS among", f"{outline} AS sought")
+    asked = groups.where("part = 0").selectExpr("band.kin AS asked", "band", "parts")
+    place = "own.part * parts div among"
+    first, last = (place, f"least({place} + 1, parts - 1)") if nearest_only else ("0", "parts - 1")
+    qualified = (
+        pairs.selectExpr("asking.kin AS asking", "asked.kin AS asked")
+        .join(asked, "asked")
+        .join(asking, "asking")
+        .where("(own.band.label = band.label) IS NOT TRUE")
+        .repartition("own", "band")
+        .selectExpr("own", "sought", "band", f"explode(sequence({first}, {last})) AS part")
+        .where("own.band.kin != band.kin OR own <= struct(band, part)")
+        .join(groups.selectExpr("band", "part", f"{outline} AS held"), ["band", "part"])
+        .where(_similar_sets(F.col("sought"), F.col("held"), percent))
+        .select("own", "band", "part")
+    )
+    queries = groups.selectExpr("struct(band, part) AS own", "members AS queries")
+    return qualified.join(groups, ["band", "part"]).join(queries, "own")
 
 
 def _components(links: DataFrame) -> DataFrame:

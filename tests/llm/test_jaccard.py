@@ -63,6 +63,7 @@ def test_components_equal_those_of_all_pairs(spark):
 def test_small_groups_salted_joins_and_spread_links_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP_WEIGHT", 2_000)
     monkeypatch.setattr(jaccard, "LINKS_PER_TASK", 150)
+    monkeypatch.setattr(jaccard, "SAMPLE_STEP", 4)
     rows = families(2)
     with treated_as_huge():
         assert components(spark, rows, 5, 80) == by_all_pairs(rows, 5, 80)
@@ -82,6 +83,38 @@ def test_a_large_family_is_connected_without_comparing_its_groups(spark, monkeyp
     assert tiles == [0]
 
 
+def templated(count, places):
+    """One template of 300 words, with words of its own at four of the ``places`` in each text."""
+    dice, template = random.Random(5), [f"t{at}" for at in range(300)]
+    for doc_id in range(count):
+        own = {at: f"v{doc_id}x{at}" for at in dice.sample(places, 4)}
+        yield doc_id, " ".join(own.get(at, word) for at, word in enumerate(template))
+
+
+def test_links_between_distant_groups_of_a_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_WEIGHT", 8_000)
+    rows = list(templated(500, range(300)))
+    expected = by_all_pairs(rows, 4, 85)
+    assert 10 < len({label for _, _, label in expected}) < 400
+    assert components(spark, rows, 4, 85) == expected
+
+
+def test_twice_the_templated_texts_take_about_twice_the_comparisons(spark, monkeypatch):
+    compared, probe = {}, jaccard.probe_groups
+
+    def counting(tiles, percent):
+        (pairs,) = tiles.selectExpr("coalesce(sum(size(queries) * size(members)), 0)").first()
+        compared[count] = compared.get(count, 0) + pairs
+        return probe(tiles, percent)
+
+    monkeypatch.setattr(jaccard, "probe_groups", counting)
+    # The places lie apart, so that no text is near enough to the template to link with all others.
+    for count in (4_000, 8_000):
+        assert {label for _, _, label in components(spark, templated(count, range(4, 296, 4)), 4, 85)} == {0}
+    print(compared)
+    assert compared[8_000] < 2.3 * compared[4_000]
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(4), 80))
     rows = [(5, text), (2, text + " more"), (2, text + " more"), (7, None), (8, None), (None, text), (9, "a"), (9, "b")]
@@ -93,6 +126,7 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert components(spark, [], 5, 80) == []
+    assert jaccard.drop_near_duplicates(table(spark, [])).collect() == []
 
 
 def test_a_threshold_of_zero_is_refused(spark):
