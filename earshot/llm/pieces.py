@@ -5,7 +5,7 @@ that piece's score; the best pair is merged, the leftmost of equals first, and i
 the agenda (Kudo and Richardson, EMNLP 2018). No merge can cross a point where two bytes meet that no piece has
 side by side, so texts are cut into runs there and a task merges each distinct run once.
 
-Neither direction shuffles. Both compare every Arrow batch with what the ``sentencepiece`` library makes of it.
+Neither direction shuffles. Both check every Arrow batch against the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ ID = np.dtype("<u4")
 # A task remembers the ids of this many runs of at most this length.
 CACHED_RUNS, CACHED_RUN_BYTES = 500_000, 64
 
+# Besides all the runs that it has merged, one text in this many of a batch is checked whole.
+CHECK_STEP = 16
+
 # What stands for a space in a piece.
 SPACE_MARK = "\u2581"
 
@@ -45,8 +48,9 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 def encode(docs: DataFrame, model_file: str | None = None, check: bool = True) -> DataFrame:
     """Add ``ids``: the begin id, the ids of the whole ``text`` and the end id, as little-endian 32-bit numbers.
 
-    ``model_file`` defaults to the 32k vocabulary in the folder ``$TOKENIZER_DIR``. With ``check``, a text for which
-    the library has other ids fails the job, as it does under a unigram model or one with user-defined pieces.
+    ``model_file`` defaults to the 32k vocabulary in the folder ``$TOKENIZER_DIR``. With ``check``, the library
+    encodes every merged run and some whole texts of each batch too. Any difference fails the job, as happens under a
+    unigram model or one with user-defined pieces.
 
     A null or empty text has just the begin and end ids, and a text of any length is encoded whole. Every row is
     kept, repeated or not, and an empty table stays empty. Other columns are kept; one named ``ids`` is replaced.
@@ -59,8 +63,8 @@ def decode(rows: DataFrame, model_file: str | None = None, check: bool = True) -
     """Add ``decoded``, the text that ``ids`` spell. It is the encoded text, except that U+2581 became a space.
 
     Control ids spell nothing, and each byte piece that is no part of a valid character spells U+FFFD. Null or empty
-    ``ids`` give an empty text, and an id outside the vocabulary fails the job. Rows and columns are kept as by
-    ``encode``.
+    ``ids`` give an empty text. An id outside the vocabulary fails the job, as does, with ``check``, any text that the
+    library decodes differently. Rows and columns are kept as by ``encode``.
     """
     to_text = _batchwise(rows, model_file, PieceModel.decode, check, "string")
     return rows.withColumn("decoded", once(to_text("ids")))
@@ -97,6 +101,7 @@ class PieceModel:
         self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
         self._may_merge = _adjacent_bytes(self._ids)
         self._remembered_ids = lru_cache(CACHED_RUNS)(self._ids_of_run)
+        self._newly_merged: list[bytes] = []
 
         spelling = {number: piece.replace(SPACE_MARK, " ").encode() for piece, number in self._ids.items()}
         spelling |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
@@ -110,17 +115,13 @@ class PieceModel:
 
     def encode(self, texts: pa.Array, check: bool = True) -> pa.Array:
         """The packed ids of each text."""
-        library, plain = self._library, texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
-        runs, counts = self._runs(pa.array(library.normalize(plain), pa.large_string()))
-        distinct = runs.dictionary_encode()
-        merged = [
-            self._remembered_ids(run) if len(run) <= CACHED_RUN_BYTES else self._ids_of_run(run)
-            for run in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        inner = pc.binary_join(lists(pa.array(merged, pa.binary()).take(distinct.indices), counts), b"")
-        ids = pc.binary_join_element_wise(_packed([library.bos_id()]), inner, _packed([library.eos_id()]), b"")
+        plain = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+        self._newly_merged.clear()
+        ids = self._encoded(plain)
         if check:
-            _compare(ids, list(map(_packed, library.encode(plain, add_bos=True, add_eos=True, num_threads=1))))
+            checked = [b"\n".join(self._newly_merged).decode(), *plain[::CHECK_STEP]]
+            expected = self._library.encode(checked, add_bos=True, add_eos=True, num_threads=1)
+            _compare(self._encoded(checked), list(map(_packed, expected)))
         return ids
 
     def decode(self, packed: pa.Array, check: bool = True) -> pa.Array:
@@ -144,6 +145,17 @@ class PieceModel:
             _compare(texts, [self._library.decode(row) for row in rows])
         return texts
 
+    def _encoded(self, texts: list[str]) -> pa.Array:
+        library = self._library
+        runs, counts = self._runs(pa.array(library.normalize(texts), pa.large_string()))
+        distinct = runs.dictionary_encode()
+        merged = [
+            self._remembered_ids(run) if len(run) <= CACHED_RUN_BYTES else self._ids_of_run(run)
+            for run in distinct.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        inner = pc.binary_join(lists(pa.array(merged, pa.binary()).take(distinct.indices), counts), b"")
+        return pc.binary_join_element_wise(_packed([library.bos_id()]), inner, _packed([library.eos_id()]), b"")
+
     def _runs(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut wherever no merge is possible, and each text's number of runs."""
         data, bounds = joined(normalised)
@@ -155,6 +167,7 @@ class PieceModel:
         return runs, np.diff(cuts.searchsorted(bounds))
 
     def _ids_of_run(self, run: bytes) -> bytes:
+        self._newly_merged.append(run)
         ids = []
         for symbol in self._merged(run.decode()):
             ids += [self._ids[symbol]] if symbol in self._ids else map(self._byte_ids.get, symbol.encode())
@@ -200,4 +213,4 @@ def _repaired(spelled: bytes) -> str:
 
 def _compare(found: pa.Array, expected: list) -> None:
     if differing := pc.sum(pc.not_equal(found, pa.array(expected, found.type))).as_py():
-        raise ValueError(f"{differing} of {len(found)} rows differ from the sentencepiece library's; is the model BPE?")
+        raise ValueError(f"{differing} of {len(found)} checked texts differ from the sentencepiece library's.")

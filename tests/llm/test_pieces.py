@@ -57,7 +57,7 @@ def test_any_ids_decode_as_in_the_library(model, library, data):
 def test_a_batch_that_differs_from_the_library_is_refused(proto):
     altered = pieces.PieceModel(proto)
     del altered._costs["▁the"]
-    with pytest.raises(ValueError, match="1 of 2 rows differ"):
+    with pytest.raises(ValueError, match="1 of 2 checked texts differ"):
         altered.encode(pa.array(["a", "the"]))
 
 
