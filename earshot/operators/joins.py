@@ -36,14 +36,9 @@ def join_lookup(
     return salting.spread(rows, spread_by).join(salting.copy(lookup), salting.key, how).drop("_salt")
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table, unique by ``key``, whose key occurs in ``wanted``; null equals null.
-
-    If the wanted keys are few enough to broadcast, the table is only scanned and not shuffled.
-    """
-    keys = wanted.selectExpr(*[f"{name} AS _wanted_{name}" for name in key]).distinct()
-    same = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in key))
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, same, "semi")
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A join side whose keys are not hot, marked for broadcast if it is measured to be small enough."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

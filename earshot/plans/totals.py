@@ -8,7 +8,6 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.joins import having_keys
 from earshot.operators.tallies import MEASURES, added_up
 from earshot.sources.store import Store
 
@@ -20,7 +19,7 @@ def accumulated(
     change = change.select(*key, *measures)
     if not store.has(table):
         return change
-    earlier = having_keys(store.read(table, near=change), change, key).select(*key, *measures)
+    earlier = store.lookup(table, change, key).select(*key, *measures)
     return earlier.unionByName(change).groupBy(*key).agg(*added_up(measures))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.concurrency import concurrently
 from earshot.operators.cleaning import clean_reviews, kept_reviews
 from earshot.operators.scoring import score, unscored
+from earshot.plans.stages import review_key
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import new_folder
 from earshot.sources.store import Store
@@ -36,12 +37,13 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def scored_store(inputs: Inputs, with_campaigns: bool = False, bucket_by: str | None = None) -> Store:
-    """A new store with the reviews, cleaned and scored in one write; see ``Store.write`` for ``bucket_by``."""
+def scored_store(inputs: Inputs, with_campaigns: bool = False, bucketed: bool = False) -> Store:
+    """A new store with the reviews, cleaned and scored in one write, and ``bucketed`` if a delivery follows."""
     store = new_store(inputs.spark)
 
     def write_reviews() -> None:
-        store.write("cleaned_reviews", ranked_and_scored(inputs), bucket_by)
+        reviews = ranked_and_scored(inputs)
+        store.write("cleaned_reviews", reviews, review_key(reviews) if bucketed else ())
 
     def write_campaigns() -> None:
         store.write("campaigns", inputs.campaigns)

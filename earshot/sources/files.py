@@ -19,6 +19,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def url(self, name: str) -> str:
+        """The same place as ``child``, also for those who resolve relative paths differently."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -58,5 +62,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def remove(self, name: str) -> bool:
+        """Remove a file, or a folder with all that is in it, and say whether that worked."""
+        return self._fs.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

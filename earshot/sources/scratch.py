@@ -33,9 +33,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, whose columns Spark can prune and whose size it knows."""
-    spark = frame.sparkSession
+def written(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose columns Spark can prune and whose size it knows.
+
+    It is read back by the frame's own session, or by ``reader``.
+    """
+    spark = reader or frame.sparkSession
     path = new_folder(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

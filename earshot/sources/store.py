@@ -1,85 +1,44 @@
-"""The folder of Parquet tables that the jobs read and write.
+"""The folder of Parquet tables that the jobs read and write. A job that fails leaves it as it was.
 
-Spark cannot overwrite a Parquet table that it is reading, nor replace several tables at once. So every
-write goes to a new folder, and a small numbered manifest names the folders that make up each table.
-Adding the next manifest is the only step that changes what readers see: a job that fails leaves the
-store as it was. Nothing is ever deleted; a folder that the newest manifest omits is safe to expire.
-
-A read is a plain scan. A table that changes is partitioned, and a change rewrites only its partitions.
+A read is a plain scan. A table that changes is bucketed by key or laid out by day, and a change rewrites only its parts.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import lru_cache
+from copy import copy
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earshot.operators.joins import broadcast_if_small
+from earshot.sources.buckets import KEY, bucket_number, gathered, read_buckets, with_key, write_buckets
 from earshot.sources.files import Folder
+from earshot.sources.manifests import Manifest, Manifests, Table
 from earshot.sources.scratch import written
 
 # A table that is kept by key has buckets of at most about this size, as far as their number allows.
 BUCKET_BYTES = 128 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 
-# An append takes along a partition's folders of less than BUCKET_BYTES once there are this many.
+# An append takes along a day's folders of less than BUCKET_BYTES once there are this many.
 MAX_FOLDERS = 16
 
-_PARTITION = "stored_partition"
-
-
-@dataclass
-class _Table:
-    """``folders`` and their sizes, partitioned by the value of the expression ``by``, or by ``buckets`` of its hash."""
-
-    schema: dict[str, Any]
-    by: str | None = None
-    buckets: int = 0
-    folders: dict[str, int] = field(default_factory=dict)
-    revision: str = ""
-
-    def partition(self) -> Column:
-        value = f"pmod(xxhash64(string({self.by})), {self.buckets})" if self.buckets else f"nvl({self.by}, 0)"
-        return F.expr(f"{value} AS {_PARTITION}")
-
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders of the partitions that ``rows`` belong in; the buckets or the calendar bound their number."""
-        if self.by is None or not self.folders:
-            return list(self.folders)
-        wanted = {str(value) for (value,) in rows.select(self.partition()).distinct().collect()}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
-
-
-@dataclass
-class _Manifest:
-    number: int = 0
-    tables: dict[str, _Table] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def table(self, name: str) -> _Table:
-        if name not in self.tables:
-            raise LookupError(f"the store has no table {name}")
-        return self.tables[name]
-
 
 class Store:
     """Tables and notes under one root folder, for one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._folder = Folder(spark, root)
-        self.root = self._folder.path
-        self._draft: _Manifest | None = None
-        # A manifest never changes once written, so only finding the newest one needs the file system.
-        self._manifest_text = lru_cache(maxsize=1)(self._folder.read_text)
+        self.spark, self._folder = spark, Folder(spark, root)
+        self.root, self._manifests = self._folder.path, Manifests(self._folder)
+        self.own_folders: set[str] = set()
+        self._draft: Manifest | None = None
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -87,86 +46,99 @@ class Store:
         if self._draft is not None:
             yield
             return
-        draft = self._draft = self._manifest()
+        self._draft = self._manifest()
         try:
             yield
-            draft.number += 1
-            # A thousand to a folder, so that the newest is found without listing them all.
-            name = f"_manifests/{draft.number // 1000:07d}/{draft.number % 1000:03d}.json"
-            self._folder.create_text(name, json.dumps(asdict(draft)))
+            self._manifests.publish(self._draft)
         finally:
             self._draft = None
 
+    def snapshot(self) -> Store:
+        """The store as of this moment, to read from even while another job is writing."""
+        frozen = copy(self)
+        frozen._draft = self._manifest()
+        return frozen
+
     def tables(self) -> list[str]:
         return sorted(self._manifest().tables)
 
     def has(self, name: str) -> bool:
         return name in self._manifest().tables
 
-    def folders(self, name: str) -> list[str]:
-        """The folders, relative to the root, that hold a table now."""
-        return list(self._manifest().table(name).folders)
+    def parts(self, name: str) -> list[str]:
+        """The folders or bucket files, relative to the root, that hold a table now."""
+        return list(self._manifest().table(name).parts)
 
     def revision(self, name: str) -> str:
         """A token that changes with every write, append and merge."""
         return self._manifest().table(name).revision
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table as it is now, or just the partitions that the rows ``near`` belong in.
-
-        Later writes do not affect the returned frame.
-        """
+        """A table as it is now, whatever is written later, or just the days that the rows ``near`` belong to."""
         table = self._manifest().table(name)
-        return self._scan(table, table.folders if near is None else table.folders_for(near))
+        return self._scan(table, _parts_for(table, near) if table.day and near is not None else table.parts).drop(KEY)
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Several tables as of one moment, even while another job is writing."""
-        tables = dict(zip(names, map(self._manifest().table, names)))
-        return {name: self._scan(table, table.folders) for name, table in tables.items()}
+        """Several tables as of one moment."""
+        return dict(zip(names, map(self.snapshot().read, names)))
 
-    def write(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
-        """Create or replace a table. Name the first column of its key as ``bucket_by`` if merges will follow."""
+    def lookup(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose ``key`` is in ``wanted``, read from just its buckets or days. Null equals null."""
+        table, wanted = self._manifest().table(name), with_key(wanted, key)
+        stored, keys = self._keyed(name, table, _parts_for(table, wanted), key), wanted.select(KEY).distinct()
+        return stored.join(keys if table.buckets else broadcast_if_small(keys), KEY, "semi").drop(KEY)
+
+    def write(self, name: str, rows: DataFrame, key: Sequence[str] = (), **parquet_options: object) -> None:
+        """Create or replace a table. If merges will follow, give their ``key`` to have it bucketed."""
         with self.transaction():
-            size = sum(self._draft.table(name).folders.values()) if self.has(name) else 0
-            buckets = min(max(MIN_BUCKETS, 2 * size // BUCKET_BYTES), MAX_BUCKETS) if bucket_by else 0
-            self._save(name, _Table(rows.schema.jsonValue(), bucket_by, buckets), rows)
+            size = sum(self._draft.table(name).parts.values()) if self.has(name) else 0
+            buckets = min(max(MIN_BUCKETS, 2 * size // BUCKET_BYTES), MAX_BUCKETS) if key else 0
+            rows = gathered(with_key(rows, key), buckets) if key else rows
+            self._save(name, Table({}, buckets=buckets), rows, **parquet_options)
 
-    def append(self, name: str, rows: DataFrame, day: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, day: str | None = None, replacing: Collection[str] = ()) -> None:
         """Add rows to a table. Only small folders are ever rewritten, so the cost does not grow with the table.
 
-        If it will be read by day, give ``day``, a SQL expression for a day number. Otherwise nothing is shuffled.
+        To lay it out by day, give ``day``, a SQL expression for a day number. Otherwise nothing is shuffled.
         """
         with self.transaction():
-            table = self._draft.tables.get(name) or _Table(rows.schema.jsonValue(), day)
-            small = [folder for folder, size in table.folders.items() if size < BUCKET_BYTES]
-            counts = Counter(map(_partition_of, small))
-            crowded = [folder for folder in small if counts[_partition_of(folder)] >= MAX_FOLDERS]
-            self._save(name, table, rows.unionByName(self._scan(table, crowded)), replaced=crowded)
-
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None) -> None:
-        """Replace or insert ``rows`` and delete the rows with a key in ``gone``, rewriting only their buckets.
+            table = self._draft.tables.get(name) or Table(rows.schema.jsonValue(), day and f"nvl({day}, 0)")
+            small = [part for part, size in table.parts.items() if size < BUCKET_BYTES and part not in replacing]
+            counts = Counter(map(_place_of, small))
+            crowded = [part for part in small if counts[_place_of(part)] >= MAX_FOLDERS]
+            rows = rows.unionByName(self._scan(table, crowded), allowMissingColumns=True)
+            self._save(name, table, rows, replaced=[*replacing, *crowded])
+
+    def merge(
+        self, name: str, rows: DataFrame, key: Sequence[str], gone: DataFrame | None = None, day: str | None = None
+    ) -> None:
+        """Replace or insert ``rows`` and delete the rows with a key in ``gone``.
 
         ``key`` holds column names or SQL expressions, and null equals null. A key may occur only once in ``rows``.
-        Columns that only one side has are null on the other. A table without buckets, or one that has outgrown
-        them, is rewritten whole.
+        Columns that only one side has are null on the other. The buckets concerned are rewritten without a shuffle;
+        a table without buckets, or one that has outgrown them, is rewritten whole. In a table by ``day``, keys are
+        sought on the days of ``rows`` and ``gone``, and only the folders that hold one are rewritten.
         """
         with self.transaction():
             if not self.has(name):
-                self.write(name, rows, key[0])
-                return
+                return self.append(name, rows, day) if day else self.write(name, rows, key)
             table, changes = self._draft.table(name), rows.withColumn("_stays", F.lit(True))
-            changes = written(changes if gone is None else changes.unionByName(gone, allowMissingColumns=True))
-            fits = table.buckets == MAX_BUCKETS or sum(table.folders.values()) < table.buckets * BUCKET_BYTES
-            touched = table.folders_for(changes) if fits else list(table.folders)
-
-            changed = changes.selectExpr(*[f"{part} AS _key{i}" for i, part in enumerate(key)])
-            same = F.expr(" AND ".join(f"{part} <=> _key{i}" for i, part in enumerate(key)))
-            merged = self._scan(table, touched, rows.schema).join(changed, same, "anti")
-            merged = merged.unionByName(changes.where("_stays").select(rows.columns), allowMissingColumns=True)
+            changes = written(with_key(changes if gone is None else changes.unionByName(gone, True), key))
+            added = changes.where("_stays").select(*rows.columns, KEY)
+            keys = changes.select(KEY).hint("merge") if table.buckets else broadcast_if_small(changes.select(KEY))
+
+            fits = table.buckets == MAX_BUCKETS or sum(table.parts.values()) < table.buckets * BUCKET_BYTES
+            touched = _parts_for(table, changes) if fits or table.day else list(table.parts)
+            if table.day:
+                part = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+/[^/]+)/[^/]+$')"
+                holding = self._keyed(name, table, touched, key).selectExpr(KEY, part).join(keys, KEY, "semi")
+                touched = [part for (part,) in holding.drop(KEY).distinct().collect()]
+            stored = self._keyed(name, table, touched, key, rows.schema)
+            kept = stored.join(keys, KEY, "anti").select(stored.columns)
             if fits:
-                self._save(name, table, merged, replaced=touched)
-            else:
-                self.write(name, merged, key[0])
+                return self._save(name, table, kept.unionByName(gathered(added, table.buckets), True), touched)
+            merged = kept.unionByName(added, allowMissingColumns=True).drop(KEY)
+            return self.append(name, merged, replacing=touched) if table.day else self.write(name, merged, key)
 
     def clear(self) -> None:
         """Start again without tables or notes."""
@@ -181,33 +153,44 @@ class Store:
         with self.transaction():
             self._draft.notes[name] = value
 
-    def _manifest(self) -> _Manifest:
-        if self._draft is not None:
-            return self._draft
-        newest = self._folder.last("_manifests/*", "*.json")
-        if newest is None:
-            return _Manifest()
-        saved = json.loads(self._manifest_text(newest))
-        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
-        return _Manifest(saved["number"], tables, saved["notes"])
-
-    def _scan(self, table: _Table, folders: Collection[str], more: StructType = StructType()) -> DataFrame:
+    def _manifest(self) -> Manifest:
+        return self._draft or self._manifests.newest()
+
+    def _scan(self, table: Table, parts: Collection[str], more: StructType = StructType()) -> DataFrame:
         stored = StructType.fromJson(table.schema)
         schema = StructType([*stored, *[column for column in more if column.name not in stored.names]])
-        return self.spark.read.schema(schema).parquet(*map(self._folder.child, folders))
-
-    def _save(self, name: str, table: _Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        if table.by is None:
-            rows.write.parquet(self._folder.child(folder))
+        return self.spark.read.schema(schema).parquet(*map(self._folder.child, parts))
+
+    def _keyed(self, name: str, table: Table, parts: Collection[str], key: Sequence[str], *more: StructType) -> DataFrame:
+        if not table.buckets:
+            return with_key(self._scan(table, parts, *more), key)
+        return read_buckets(self.spark, StructType.fromJson(table.schema), self._folder.url(name), parts, table.buckets)
+
+    def _save(self, name: str, table: Table, rows: DataFrame, replaced: Collection[str] = (), **options: object) -> None:
+        self.own_folders.add(folder := f"{name}/{uuid.uuid4().hex}")
+        if table.buckets:
+            write_buckets(rows, self._folder.url(folder), table.buckets)
+        elif table.day:
+            placed = rows.withColumn("stored_day", F.expr(table.day)).hint("rebalance", "stored_day")
+            placed.write.partitionBy("stored_day").parquet(self._folder.child(folder))
         else:
-            placed = rows.select("*", table.partition()).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(self._folder.child(folder))
-        added = [folder] if table.by is None else self._folder.matching(f"{folder}/{_PARTITION}=*")
-        kept = {one: table.folders[one] for one in sorted(table.folders.keys() - replaced)}
-        folders = kept | {one: self._folder.size(one) for one in added}
-        self._draft.tables[name] = _Table(rows.schema.jsonValue(), table.by, table.buckets, folders, folder)
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]
+            rows.write.options(**options).parquet(self._folder.child(folder))
+        added = self._folder.matching(f"{folder}/[!_.]*") if table.buckets or table.day else [folder]
+        parts = {part: table.parts[part] for part in sorted(table.parts.keys() - replaced)}
+        parts |= {part: self._folder.size(part) for part in added}
+        self._draft.tables[name] = Table(rows.schema.jsonValue(), table.day, table.buckets, parts, folder)
+
+
+def _parts_for(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of the buckets or days that ``rows`` belong in; their count or the calendar bounds what is collected."""
+    if not table.parts or not (table.buckets or table.day):
+        return list(table.parts)
+    places = rows.select(bucket_number(table.buckets) if table.buckets else F.expr(table.day)).distinct().collect()
+    wanted = {place for (place,) in places}
+    return [part for part in table.parts if _place_of(part) in wanted]
+
+
+def _place_of(part: str) -> int | None:
+    """The day in a folder's name, or the bucket in a file's."""
+    named = re.search(r"(?:=|_(?=\d+\.c))(-?\d+)[^/]*$", part)
+    return named and int(named[1])

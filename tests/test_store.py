@@ -1,6 +1,7 @@
 """The store, and reading inputs under their declared schemas."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -58,24 +59,56 @@ def test_a_table_can_be_emptied_and_filled_again(spark, store):
 
 def test_a_growing_table_gets_more_buckets_of_which_a_small_merge_rewrites_one(spark, store, monkeypatch, capsys):
     monkeypatch.setattr(store_module, "BUCKET_BYTES", 25_000)
-    store.write("t", spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v"), bucket_by="k")
+    store.write("t", spark.range(50_000).selectExpr("'k' || id AS k", "0 AS v"), ["k"])
     store.merge("t", pairs(spark, k0=1), ["k"])
-    before = set(store.folders("t"))
+    before = set(store.parts("t"))
     store.merge("t", pairs(spark, k1=3), ["k"])
-    assert len(before) > 2 * store_module.MIN_BUCKETS and len(before - set(store.folders("t"))) == 1
+    assert len(before) > 2 * store_module.MIN_BUCKETS and len(before - set(store.parts("t"))) == 1
     assert tuple(store.read("t").selectExpr("count(*)", "sum(v)").first()) == (50_000, 4)
-    assert 0 < store.read("t", near=pairs(spark, k1=0)).count() < 50_000 / 10
+    assert by_key(store.lookup("t", pairs(spark, k1=0, absent=0), ["k"]), "k", "v") == {"k1": 3}
+    assert sum(spark.read.parquet(f"{store.root}/{part}").count() for part in set(store.parts("t")) - before) < 5_000
     store.read("t").explain()
     assert not {"Exchange", "Union", "Window"} & set(re.findall("[A-Z][a-z]+", capsys.readouterr().out))
 
 
+def test_a_merge_reads_only_its_buckets_and_never_shuffles_them(spark, tmp_path, monkeypatch, capsys):
+    session, write = spark.newSession(), store_module.write_buckets
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = Store(session, str(tmp_path / "a store"))
+    store.write("t", session.range(1_000).selectExpr("nullif('k' || id, 'k0') AS k", "0 AS v"), ["k"])
+    before = set(store.parts("t"))
+    store.merge("t", pairs(session, none=1), ["k"])
+    # Spoilt for the test: had the next merge read an earlier version or another bucket, it would fail.
+    originals = {file: file.read_bytes() for file in map(Path(store.root).joinpath, before)}
+    for file in originals:
+        file.write_bytes(b"spoilt")
+
+    monkeypatch.setattr(store_module, "write_buckets", lambda rows, *rest: rows.explain() or write(rows, *rest))
+    store.merge("t", pairs(session, none=2), ["k"])
+    down_to_stored_rows, found, _ = capsys.readouterr().out.partition("Bucketed: true")
+    assert found and "SortMergeJoin" in down_to_stored_rows and "Exchange" not in down_to_stored_rows
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert tuple(store.read("t").selectExpr("count(*)", "sum(v)").first()) == (1_000, 2)
+    assert session.catalog.listTables() == []
+
+
+def test_a_merge_by_day_rewrites_only_the_folders_that_hold_its_keys(spark, store):
+    for rows in (pairs(spark, a=1, none=1), pairs(spark, b=1, c=-2)):
+        store.merge("t", rows, ["k"], day="v")
+    before = set(store.parts("t"))
+    store.merge("t", pairs(spark, d=1), ["k"], gone=pairs(spark, none=1))
+    assert len(before) == 3 and len(before - set(store.parts("t"))) == 1
+    assert contents(store) == [("a", 1), ("b", 1), ("c", -2), ("d", 1)]
+
+
 def test_appends_rewrite_only_a_day_with_many_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store.append("t", pairs(spark, old=1), day="v")
-    (first_day,) = store.folders("t")
+    (first_day,) = store.parts("t")
     for _ in range(3):
         store.append("t", pairs(spark, new=2), day="v")
-    assert first_day in store.folders("t") and len(store.folders("t")) == 2
+    assert first_day in store.parts("t") and len(store.parts("t")) == 2
     assert contents(store) == [("new", 2)] * 3 + [("old", 1)]
 
 
@@ -84,10 +117,10 @@ def test_appends_gather_small_folders_and_never_rewrite_a_full_one(spark, store,
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     monkeypatch.setattr(store_module, "BUCKET_BYTES", 25_000)
     store.append("t", spark.range(50_000).selectExpr("'k' || id AS k", "1 AS v"), day)
-    (full,) = store.folders("t")
+    (full,) = store.parts("t")
     for _ in range(3):
         store.append("t", spark.range(1).selectExpr("'new' AS k", "1 AS v"), day)
-    assert full in store.folders("t") and len(store.folders("t")) == 2
+    assert full in store.parts("t") and len(store.parts("t")) == 2
     assert tuple(store.read("t").selectExpr("count(*)", "count_if(k = 'new')").first()) == (50_003, 3)
 
 
@@ -148,9 +181,11 @@ def test_word_lists_of_150_000_rows_work(spark, tmp_path):
     assert by_key(keyword_frequency(reviews, inputs.stop_words), "keyword", "frequency") == {"boots": 3}
 
 
-def test_the_starter_pack_stands_in_for_the_lists_that_are_missing_or_named(spark, tmp_path):
+def test_the_starter_pack_stands_in_only_when_asked(spark, tmp_path):
     (tmp_path / "theme_keywords.csv").write_text("keyword,theme_category\nmine,Own\n")
-    inputs = Inputs(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="lexicon: the word list is missing"):
+        assert Inputs(spark, str(tmp_path)).lexicon
+    inputs = Inputs(spark, str(tmp_path), fill_gaps=True)
     assert inputs.theme_keywords == {"mine": "Own"}
     assert [inputs.lexicon[token][0] for token in ("great", "very", "not")] == ["word", "booster", "negation"]
     assert inputs.pain_patterns.keys() == inputs.pain_actions.keys()
