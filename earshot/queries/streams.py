@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.queries.common import RUN_DATE, new_store
 from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
+from earshot.streaming.directory import DAY
 from earshot.streaming.jobs import start_job
 
 
@@ -69,4 +70,4 @@ def _caught_up(job: str, spark: SparkSession, data_dir: str, store: Store | None
     """The job's table once all input is in. Given the ``store`` of an earlier call, the job resumes."""
     store = store or new_store(spark)
     start_job(job, Inputs(spark, data_dir), store, RUN_DATE).awaitTermination()
-    return store.read(job)
+    return store.read(job).drop(DAY)

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # Results do not depend on these settings; any session will do.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A run compiles several hundred plan fragments, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The directory that the streams keep grows with the reviews, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,7 @@
 """Streaming jobs that keep stored tables current.
 
-No row may be dropped for coming late, so there is no watermark after which Spark could release the
-state of a streaming aggregation. The jobs therefore keep their state in the store instead: each batch
-reads and rewrites only the partitions that it touches, in one transaction with the record of what has
-been seen. A batch that is replayed after a failure finds nothing new, so every row counts exactly once,
-whatever the order and batching. Give each job a store of its own.
+No row may be dropped for coming late, so there is no watermark after which state could be released. Spark's state
+store therefore holds only a narrow directory of reviews, and the rest is in the store, in tables laid out by day. A
+batch reads and rewrites only the days that it touches, in one transaction with the record of its number, so every row
+counts exactly once, whatever the order, batching and replays. Give each job a store of its own.
 """

@@ -18,6 +18,10 @@ from earshot.sources.scratch import checkpoint
 from earshot.sources.store import Store
 from earshot.streaming.reviews import new_scored_messages
 
+# A run is stored under the day on which it began. The few that pass two midnights are stored together, under null.
+_FIRST_DAY, _LAST_DAY = utc_day_number("first_at"), utc_day_number("last_at")
+_RUN_DAY = f"if({_LAST_DAY} - {_FIRST_DAY} > 1, NULL, {_FIRST_DAY})"
+
 
 def fold_pain_alerts(
     store: Store,
@@ -48,7 +52,10 @@ def fold_pain_alerts(
     )
     concurrently(
         store.spark,
-        [lambda: store.merge("pain_windows", totals, ["day", *key]), lambda: store.merge("pain_alerts", alerts, key)],
+        [
+            lambda: store.merge("pain_windows", totals, key, day="day"),
+            lambda: store.merge("pain_alerts", alerts, key, day=utc_day_number("window_start")),
+        ],
     )
 
 
@@ -75,22 +82,31 @@ def fold_negative_bursts(
     )
     nearby = slots.limit(0)
     if store.has("negative_runs"):
-        nearby = checkpoint(_within_reach(store.read("negative_runs", near=slots), slots, gap))
+        stored = store.read("negative_runs", near=_days_within_reach(slots, gap)).drop("day")
+        nearby = checkpoint(_within_reach(stored, slots, gap))
 
-    runs = checkpoint(_joined_runs(slots.unionByName(nearby), gap))
-    superseded = nearby.select(*key).subtract(runs.select(*key))
+    joined = checkpoint(_joined_runs(slots.unionByName(nearby), gap))
+    joined, nearby = (some.withColumn("day", F.expr(_RUN_DAY)) for some in (joined, nearby))
+    runs, superseded = joined.subtract(nearby), nearby.subtract(joined)
     bursts = runs.where(F.col("messages") >= min_messages).select(
         *key, "last_at", "messages", mean_score(count="messages").alias("avg_sentiment")
     )
     concurrently(
         store.spark,
         [
-            lambda: store.merge("negative_runs", runs, key, gone=superseded),
-            lambda: store.merge("negative_bursts", bursts, key, gone=superseded),
+            lambda: store.merge("negative_runs", runs, key, superseded, day="day"),
+            lambda: store.merge("negative_bursts", bursts, key, superseded, day=_RUN_DAY),
         ],
     )
 
 
+def _days_within_reach(slots: DataFrame, gap: Column) -> DataFrame:
+    """Each ``day`` under which a run could be stored that new slots extend, null included."""
+    reach = slots.select((F.col("first_at") - gap).alias("since"), (F.col("last_at") + gap).alias("until"))
+    days = f"sequence({utc_day_number('since')} - 1, {utc_day_number('until')})"
+    return reach.selectExpr(f"explode(array_append({days}, NULL)) AS day")
+
+
 def _within_reach(runs: DataFrame, slots: DataFrame, gap: Column) -> DataFrame:
     """The stored runs that new slots could extend."""
     reach = slots.groupBy(F.col("product_name").alias("product")).agg(

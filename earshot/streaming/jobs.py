@@ -26,6 +26,13 @@ JOBS = (
     "weekly_funnel",
 )
 
+# The jobs that replace stored reviews, and how each adds the directory of reviews to its input.
+_WITH_DIRECTORY = {
+    "live_reviews": reviews.raw_reviews_with_directory,
+    "latest_reviews": reviews.feed_with_directory,
+    "live_campaigns": reviews.feed_with_directory,
+}
+
 
 def start_job(
     job: str,
@@ -60,4 +67,5 @@ def start_job(
         case _:
             raise ValueError(f"unknown streaming job {job!r}; choose from {JOBS}")
     claim(store, job)
-    return start(inputs.stream(table, schema, files_per_batch), store, fold, interval)
+    source = inputs.stream(table, schema, files_per_batch)
+    return start(_WITH_DIRECTORY[job](source) if job in _WITH_DIRECTORY else source, store, fold, interval)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.concurrency import concurrently
+from earshot.functions.dates import utc_day_number
 from earshot.functions.valence import Lexicon
-from earshot.operators.cleaning import first_copies, has_text, repaired
-from earshot.operators.feed import scored_messages
-from earshot.operators.joins import having_keys
+from earshot.operators.cleaning import has_text, repaired
+from earshot.operators.feed import parse_messages, scored_messages
 from earshot.operators.scoring import score
 from earshot.plans.intake import new_messages
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import written
 from earshot.sources.store import Store
+from earshot.streaming.directory import DAY, replace_versions, rows_and_entries, stored_versions, with_directory
 
 MESSAGE_COLUMNS = (
     "message_id",
@@ -34,26 +34,24 @@ MESSAGE_COLUMNS = (
 VERSION_COLUMNS = tuple(name for name in MESSAGE_COLUMNS if name not in ("review_id", "review_date", "source"))
 
 
-def fold_raw_reviews(store: Store, batch: DataFrame, lexicon: Lexicon, run_date: date) -> None:
-    """Keep ``live_reviews`` equal to the cleaned and scored form of all raw rows so far.
+def raw_reviews_with_directory(raw: DataFrame) -> DataFrame:
+    """The stream for ``fold_raw_reviews``. A row arrives on the day that its file was written.
 
-    ``first_ids`` holds the lowest id seen for every review, also for one whose first copy was empty, so
-    that its later copies stay out.
+    The directory has the lowest id of every review, also of one whose first copy was empty, so that later ones stay out.
     """
-    leading = first_copies(batch)
-    if store.has("first_ids"):
-        known = having_keys(store.read("first_ids", near=batch), batch, ["review_id"]).toDF("known_review", "known_id")
-        leading = leading.join(known, F.expr("review_id <=> known_review AND known_id <= id"), "anti")
-    leading = checkpoint(leading)
-    kept = score(repaired(leading, run_date).select(*schemas.KEPT_REVIEWS.names), lexicon)
-    emptied = leading.where(~has_text()).select("review_id")
-    concurrently(
-        store.spark,
-        [
-            lambda: store.merge("first_ids", leading.select("review_id", "id"), ["review_id"]),
-            lambda: store.merge("live_reviews", kept, ["review_id"], gone=emptied),
-        ],
-    )
+    dated = raw.withColumn(DAY, F.expr(utc_day_number("_metadata.file_modification_time")))
+    return with_directory(dated, dated, F.min("id").alias("first_id"))
+
+
+def fold_raw_reviews(store: Store, batch: DataFrame, lexicon: Lexicon, run_date: date) -> None:
+    """Keep ``live_reviews`` equal to the cleaned and scored form of all raw rows so far."""
+    rows, entries = rows_and_entries(store, batch)
+    leading = rows.join(entries, F.expr("id = first_id"), "semi")
+    kept = score(repaired(leading, run_date).select(*schemas.KEPT_REVIEWS.names, DAY), lexicon)
+
+    arrived = rows.groupBy("review_id").agg(F.min("id").alias("id"), F.count("*").alias("count"))
+    winners = arrived.join(entries.select("first_id"), F.expr("id = first_id"), "semi")
+    replace_versions(store, "live_reviews", kept, stored_versions(store, "live_reviews", entries, winners))
 
 
 def new_scored_messages(store: Store, batch: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -66,23 +64,28 @@ def fold_scored_messages(store: Store, batch: DataFrame, lexicon: Lexicon) -> No
     store.append("scored_messages", new_scored_messages(store, batch, lexicon))
 
 
+def feed_with_directory(feed: DataFrame) -> DataFrame:
+    """The stream for ``fold_latest_versions``. A message arrives on the day that it was first received."""
+    versions = parse_messages(feed).where(F.isnotnull("review_id") & has_text())
+    return with_directory(feed, versions.withColumn(DAY, F.expr(utc_day_number("received_at"))))
+
+
 def fold_latest_versions(store: Store, batch: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, DataFrame]:
     """Keep the latest message of every review, and its number of versions, in ``latest_reviews``.
 
     Returns the rows of the reviews that the batch touched as they are now, and as they were before.
     """
-    messages = new_scored_messages(store, batch, lexicon).where("review_id IS NOT NULL")
-    arrived = messages.selectExpr("review_id", *VERSION_COLUMNS, "1L AS versions")
-    earlier = arrived.limit(0)
-    if store.has("latest_reviews"):
-        arrived = checkpoint(_latest(arrived))
-        earlier = checkpoint(having_keys(store.read("latest_reviews", near=arrived), arrived, ["review_id"]))
-    current = checkpoint(_latest(arrived.unionByName(earlier)))
-    store.merge("latest_reviews", current, ["review_id"])
-    return current, earlier
+    feed, entries = rows_and_entries(store, batch)
+    messages = new_scored_messages(store, feed, lexicon).where("review_id IS NOT NULL")
+    current = written(_latest(messages.selectExpr("review_id", *VERSION_COLUMNS, "1L AS versions")))
+    earlier = stored_versions(store, "latest_reviews", entries, current.selectExpr("review_id", "versions AS count"))
+    if earlier is not None:
+        current = written(_latest(current.unionByName(earlier)))
+    replace_versions(store, "latest_reviews", current, earlier)
+    return current, current.limit(0) if earlier is None else earlier
 
 
 def _latest(versions: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*VERSION_COLUMNS), F.struct("received_at", "message_id")).alias("newest")
     reviews = versions.groupBy("review_id").agg(newest, F.sum("versions").alias("versions"))
-    return reviews.select("review_id", "newest.*", "versions")
+    return reviews.selectExpr("review_id", "newest.*", "versions", f"{utc_day_number('newest.received_at')} AS {DAY}")

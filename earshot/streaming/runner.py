@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.sources.files import Folder
 from earshot.sources.store import Store
 
 Fold = Callable[[Store, DataFrame], object]
@@ -17,11 +18,18 @@ def start(source: DataFrame, store: Store, fold: Fold, interval: str | None = No
 
     With an ``interval`` such as '1 minute' the job keeps running; without, it ends once it has caught up.
     """
-
-    def commit(batch: DataFrame, _batch_id: int) -> None:
+    if store.note("last_batch") is not None and not Folder(store.spark, store.root).exists("_stream/offsets"):
+        raise ValueError(f"{store.root}/_stream is gone, and the store cannot be kept current without it")
+
+    def commit(batch: DataFrame, number: int) -> None:
+        if number <= store.note("last_batch", -1):
+            # The store has this batch, but Spark did not get to record that, and its state has yet to take it in.
+            batch.write.format("noop").mode("append").save()
+            return
         with store.transaction():
             fold(store, batch)
+            store.record("last_batch", number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = source.writeStream.option("checkpointLocation", f"{store.root}/_stream")
+    writer = source.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_stream")
     return writer.foreachBatch(commit).trigger(**trigger).start()

@@ -1,20 +1,26 @@
 """Streams give the batch result whatever the order, the batching, the restarts and the replays."""
 
+import json
+import os
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot.queries import streams
-from earshot.queries.common import RUN_DATE
 from earshot.sources.store import Store
-from earshot.streaming import reviews
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, write_table
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 STREAMED_TABLES = ("raw_reviews", "review_feed", "events")
+DAY = timedelta(days=1)
+MONDAY = datetime(2026, 1, 5, 12, tzinfo=timezone.utc)
 
 
 class CrashAfterCommit(Store):
@@ -61,18 +67,67 @@ def test_a_stream_resumes_without_loss_or_double_counting(outcomes, odd, name):
     assert_same_rows(final, odd.rows(name))
 
 
-def test_a_small_batch_reads_only_its_share_of_the_state(store, odd_inputs, odd, monkeypatch):
-    raw, feed = odd_inputs.raw_reviews, odd_inputs.review_feed
-    last_row, last_message = f"id = {odd.rows('clean_reviews')[0]['id']}", odd.rows("stream_review_upserts")[0]
-    scanned, scan = set(), Store._scan
-
-    def fold(rows, messages):
-        reviews.fold_raw_reviews(store, raw.where(rows), odd_inputs.lexicon, RUN_DATE)
-        reviews.fold_latest_versions(store, feed.where(messages), odd_inputs.lexicon)
-
-    with store.transaction():
-        fold(f"NOT {last_row}", f"message_id != {last_message['message_id']}")
-        monkeypatch.setattr(Store, "_scan", lambda *given: scanned.update(given[2]) or scan(*given))
-        fold(last_row, f"message_id = {last_message['message_id']}")
-    for table in ("first_ids", "live_reviews", "latest_reviews", "seen_messages"):
-        assert sum(folder.startswith(f"{table}/") for folder in scanned) == 1 < len(store.folders(table))
+class Channel:
+    """Delivers made-up reviews to a streaming query, as raw rows and as messages."""
+
+    def __init__(self, spark, query, folder):
+        self.store, self._numbers = Store(spark, str(folder / "store")), count(10**6, -1)
+        self._input = folder / "input"
+        self._catch_up = partial(query, spark, str(self._input), self.store)
+        odd_tables.write(self._input, {"lexicon": odd_tables.build()["lexicon"]})
+
+    def deliver(self, times_and_codes, text):
+        """One batch, whose raw rows have lower ids than all before. Returns the table after it."""
+        fields = [(next(self._numbers), at, {"review_id": code, "review_text": text}) for at, code in times_and_codes]
+        tables = {
+            "raw_reviews": [{"id": number, **review} for number, _, review in fields],
+            "review_feed": [{"message_id": n, "received_at": at, "payload": json.dumps(one)} for n, at, one in fields],
+        }
+        for table, rows in tables.items():
+            path = self._input / f"{table}.parquet" / f"part-{fields[0][0]}.parquet"
+            write_table(path, rows, odd_tables.SCHEMAS[table])
+            os.utime(path, (fields[0][1].timestamp(),) * 2)
+        return rows_of(self._catch_up())
+
+
+@pytest.mark.parametrize(
+    ("query", "table"), [(streams.stream_clean_reviews, "live_reviews"), (streams.stream_review_upserts, "latest_reviews")]
+)
+def test_new_reviews_touch_no_stored_row_and_edits_only_their_folder(spark, tmp_path, monkeypatch, query, table):
+    channel, sought, keyed = Channel(spark, query, tmp_path), set(), Store._keyed
+    monkeypatch.setattr(Store, "_keyed", lambda *given: sought.update(given[3]) or keyed(*given))
+
+    def deliver(at, prefix, text):
+        before = set(channel.store.parts(table)) if channel.store.has(table) else set()
+        rows = channel.deliver([(at, f"{prefix}{number}") for number in range(1_000)], text)
+        after = set(channel.store.parts(table))
+        return after - before, before - after, Counter(row["review_text"] for row in rows)
+
+    first, _, _ = deliver(MONDAY, "A", "good")
+    second, rewritten, _ = deliver(MONDAY, "B", "good")
+    assert not rewritten and not sought
+    _, rewritten, texts = deliver(MONDAY - 30 * DAY, "C", "good")
+    assert not rewritten and not sought and texts == {"good": 3_000}
+
+    _, rewritten, texts = deliver(MONDAY + DAY, "A", "bad")
+    assert rewritten == first and sought == first | second and texts == {"good": 2_000, "bad": 1_000}
+
+
+def test_a_burst_is_extended_and_joined_across_any_number_of_midnights(spark, tmp_path):
+    channel, step = Channel(spark, streams.stream_negative_bursts, tmp_path), timedelta(minutes=30)
+
+    def deliver(*steps):
+        bursts = channel.deliver([(MONDAY + number * step, None) for number in steps], "awful")
+        return sorted(((row["first_at"] - MONDAY) // step, row["messages"]) for row in bursts)
+
+    assert deliver(-999, -998, -997, *range(60), *range(61, 250)) == [(-999, 3), (0, 60), (61, 189)]
+    long_ago = min(part for part in channel.store.parts("negative_runs") if not part.endswith("=0"))
+    assert deliver(250, 252) == [(-999, 3), (0, 60), (61, 190)]
+    assert deliver(60, 251) == [(-999, 3), (0, 253)]
+    assert long_ago in channel.store.parts("negative_runs")
+
+
+def test_a_store_whose_stream_state_is_lost_is_not_fed_again(spark, store, odd_dir):
+    store.record("last_batch", 0)
+    with pytest.raises(ValueError, match="_stream is gone"):
+        streams.stream_clean_reviews(spark, odd_dir, store)
