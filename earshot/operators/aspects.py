@@ -20,6 +20,10 @@ from earshot.sources.scratch import checkpoint
 
 AspectKeywords = Mapping[str, Collection[str]]
 
+# A product's aspect with fewer mentions is not reported.
+MIN_MENTIONS = 2
+QUOTE_LENGTH = 200
+
 
 def aspect_mentions(reviews: DataFrame, aspects: AspectKeywords) -> DataFrame:
     """One row per review and ``aspect`` that it mentions."""
@@ -29,8 +33,8 @@ def aspect_mentions(reviews: DataFrame, aspects: AspectKeywords) -> DataFrame:
 def aspect_sentiment(
     reviews: DataFrame,
     aspects: AspectKeywords,
-    min_mentions: int = 2,
-    quote_length: int = 200,
+    min_mentions: int = MIN_MENTIONS,
+    quote_length: int = QUOTE_LENGTH,
     lexicon: Lexicon | None = None,
 ) -> DataFrame:
     """Mentions by polarity and mean sentiment per product and aspect, with the newest quote of each side.
@@ -41,7 +45,7 @@ def aspect_sentiment(
     def newest_quote(label: str) -> Column:
         return F.expr(f"min(quotable) FILTER (WHERE sentiment_label = '{label}')")["quote"]
 
-    return (
+    quoted = (
         tagged(reviews, {"aspects": groups_in(aspects)}, lexicon)
         .withColumn("quotable", quotable(reviews, quote_length))
         .withColumn("aspect", F.explode("aspects"))
@@ -51,15 +55,19 @@ def aspect_sentiment(
             newest_quote("Positive").alias("sample_positive"),
             newest_quote("Negative").alias("sample_negative"),
         )
-        .where(F.col("reviews") >= min_mentions)
-        .select(
-            "product_name",
-            "aspect",
-            *_by_polarity("mentions"),
-            mean_score(digits=4).alias("avg_compound"),
-            "sample_positive",
-            "sample_negative",
-        )
+    )
+    return aspects_from_tallies(quoted, min_mentions)
+
+
+def aspects_from_tallies(quoted: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
+    """The aspect table, from tallies by product and ``aspect`` that come with their two samples."""
+    return quoted.where(F.col("reviews") >= min_mentions).select(
+        "product_name",
+        "aspect",
+        *_by_polarity("mentions"),
+        mean_score(digits=4).alias("avg_compound"),
+        "sample_positive",
+        "sample_negative",
     )
 
 

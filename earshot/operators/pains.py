@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,21 +12,24 @@ from earshot.functions.dates import month_label, month_number
 from earshot.functions.literals import looked_up
 from earshot.functions.numbers import exact, mean_score, percent
 from earshot.functions.patterns import patterns_in
-from earshot.functions.text import bigrams, words
+from earshot.functions.text import bigrams
 from earshot.operators.cleaning import quotable
 from earshot.operators.ordering import top
 from earshot.operators.tallies import added_up, tally
 from earshot.operators.themes import leading_product
+from earshot.operators.word_joins import WordList, with_words
 
 # A complaint with fewer reports is not a pain point.
 MIN_REPORTS = 2
+QUOTE_LENGTH = 250
 # The advice for a pain point that has no action of its own.
 DEFAULT_ACTION = "Review and address in next campaign cycle"
 
 
 def reported_pains(patterns: Mapping[str, str]) -> Column:
     """The pain points that a scored review reports; none unless the review is negative."""
-    return F.when(F.col("sentiment_label") == "Negative", patterns_in(patterns)).otherwise(F.array())
+    negative = "sentiment_label = 'Negative'"
+    return F.when(F.expr(negative), patterns_in(patterns, f"if({negative}, review_text, NULL)")).otherwise(F.array())
 
 
 def recommended_action(actions: Mapping[str, str], pain_point: str = "pain_point") -> Column:
@@ -51,7 +54,7 @@ def pain_points(
     patterns: Mapping[str, str],
     actions: Mapping[str, str],
     min_reports: int = MIN_REPORTS,
-    quote_length: int = 250,
+    quote_length: int = QUOTE_LENGTH,
 ) -> DataFrame:
     """Each complaint's frequency, severity, most affected product, a quote and the action to take."""
     by_product = (
@@ -59,6 +62,11 @@ def pain_points(
         .groupBy("pain_point", "product_name")
         .agg(*tally(), F.min(quotable(reviews, quote_length))["quote"].alias("quote"))
     )
+    return pains_from_tallies(by_product, actions, min_reports)
+
+
+def pains_from_tallies(by_product: DataFrame, actions: Mapping[str, str], min_reports: int = MIN_REPORTS) -> DataFrame:
+    """The pain point table, from tallies by ``pain_point`` and product that come with a ``quote``."""
     return (
         by_product.groupBy("pain_point")
         .agg(*added_up(), leading_product(), F.min_by("quote", "product_name").alias("sample_verbatim"))
@@ -139,12 +147,12 @@ def emerging_pain_points(
 
 
 def uncovered_complaints(
-    reviews: DataFrame, patterns: Mapping[str, str], stop_words: Collection[str], count: int = 40
+    reviews: DataFrame, patterns: Mapping[str, str], stop_words: WordList, count: int = 40
 ) -> DataFrame:
     """Word pairs that occur mostly in negative reviews which no pattern catches: leads for new patterns."""
     uncovered = (F.col("sentiment_label") == "Negative") & (F.size(patterns_in(patterns)) == 0)
     typical = (
-        reviews.select(uncovered.alias("uncovered"), words(stop_words).alias("tokens"))
+        with_words(reviews.select(uncovered.alias("uncovered"), "review_text"), stop_words)
         .select("uncovered", F.explode(F.array_distinct(bigrams())).alias("bigram"))
         .groupBy("bigram")
         .agg(F.count_if("uncovered").alias("uncovered_reviews"), F.count("*").alias("all_reviews"))

@@ -5,6 +5,7 @@ Each returns its counts, most of which are taken while its tables are written.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.concurrency import concurrently
-from earshot.functions.valence import Lexicon
-from earshot.operators import aspects, campaigns, cleaning, keywords, pains, scoring, segments, themes
+from earshot.functions.literals import small_table
+from earshot.functions.valence import Lexicon, Phrases
+from earshot.operators import campaigns, cleaning, keywords, quotes, scoring, segments, themes
 from earshot.operators.quality import load_report
 from earshot.operators.tallies import added_up
 from earshot.plans.totals import is_current, mark_current
@@ -62,15 +64,37 @@ def clean(store: Store, raw_reviews: DataFrame, run_date: date) -> Counts:
     with store.transaction():
         raw, kept = concurrently(store.spark, [arrivals.first, write_reviews])
         store.record("deliveries", [])
+        store.record("scored_with_phrases", False)
     return {**raw.asDict(), **kept, "duplicates_removed": raw.raw_count - kept["cleaned_count"]}
 
 
-def score(store: Store, lexicon: Lexicon) -> Counts:
-    """Score every stored review, whether or not it has been scored before, and bucket them for later deliveries."""
-    store.write("cleaned_reviews", scoring.score(store.read("cleaned_reviews"), lexicon), bucket_by="review_id")
+def score(store: Store, lexicon: Lexicon, phrases: Phrases | None = None) -> Counts:
+    """Score every stored review, whether or not it has been scored before, and bucket them for later deliveries.
+
+    The store keeps the set ``phrases``, if any, so that all later reviews are scored with the same.
+    """
+    reviews = store.read("cleaned_reviews")
+    with store.transaction():
+        store.write("cleaned_reviews", scoring.score(reviews, lexicon, phrases=phrases), review_key(reviews))
+        store.record("scored_with_phrases", bool(phrases))
+        if phrases:
+            listed = [(at, phrase, json.dumps(phrases[phrase])) for at, phrase in enumerate(phrases)]
+            store.write("scoring_phrases", small_table(store.spark, listed, "place int, phrase string, entries string"))
     return store.read("cleaned_reviews").selectExpr(*_SCORE_COUNTS).first().asDict()
 
 
+def stored_phrases(store: Store) -> Phrases | None:
+    """The set phrases with which the stored reviews were scored, or None if that was word by word."""
+    if not store.note("scored_with_phrases"):
+        return None
+    return {phrase: json.loads(entries) for _, phrase, entries in sorted(store.read("scoring_phrases").collect())}
+
+
+def review_key(reviews: DataFrame) -> list[str]:
+    """What identifies a stored review. A null id never matches: the one that a delivery can keep is known by that."""
+    return ["review_id", "if(review_id IS NULL, delivery, NULL)" if "delivery" in reviews.columns else "string(NULL)"]
+
+
 def voice(store: Store, lists: Inputs) -> Counts:
     """Rebuild the theme, aspect, pain point, keyword and segment tables from the stored scored reviews."""
     reviews = store.read("cleaned_reviews").where(cleaning.has_text())
@@ -86,14 +110,19 @@ def voice(store: Store, lists: Inputs) -> Counts:
             lambda: _write(store, "customer_segments", segments.segments_from_tallies(tallies)),
         )
 
+    def write_aspects_and_pains() -> Counts:
+        found = quotes.mentions(reviews, lists.aspect_keywords, lists.pain_patterns)
+        store.write("quote_tallies", quotes.quote_tallies(found))
+        return write_quoting_tables(store, lists)
+
+    def write_keywords() -> Counts:
+        store.write("keyword_tallies", keywords.keyword_tallies(reviews, lists.stop_words))
+        mark_current(store, "keyword_tallies", lists.stop_words)
+        return _write(store, "keyword_frequency", keywords.keywords_from_tallies(store.read("keyword_tallies")))
+
     with store.transaction():
         mark_current(store, "voice_tables")
-        return _together(
-            store,
-            write_themes_and_segments,
-            lambda: write_quoting_tables(store, lists),
-            lambda: _write(store, "keyword_frequency", keywords.keyword_frequency(reviews, lists.stop_words)),
-        )
+        return _together(store, write_themes_and_segments, write_aspects_and_pains, write_keywords)
 
 
 def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str, str]) -> Counts:
@@ -105,16 +134,22 @@ def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str,
 
 
 def write_quoting_tables(store: Store, lists: Inputs) -> Counts:
-    """Write ``aspect_sentiment`` and ``pain_points``, whose quotes no tally could give back once withdrawn."""
-    reviews = store.read("cleaned_reviews").where(cleaning.has_text())
+    """Write ``aspect_sentiment`` and ``pain_points`` from ``quote_tallies``, which have just been brought up to date."""
+    tallies = store.read("quote_tallies")
     with store.transaction():
+        mark_current(store, "quote_tallies", quoted_words(lists))
         return _together(
             store,
-            lambda: _write(store, "aspect_sentiment", aspects.aspect_sentiment(reviews, lists.aspect_keywords)),
-            lambda: _write(store, "pain_points", pains.pain_points(reviews, lists.pain_patterns, lists.pain_actions)),
+            lambda: _write(store, "aspect_sentiment", quotes.aspect_sentiment(tallies)),
+            lambda: _write(store, "pain_points", quotes.pain_points(tallies, lists.pain_actions)),
         )
 
 
+def quoted_words(lists: Inputs) -> list[str]:
+    """The word lists that ``quote_tallies`` depend on."""
+    return [json.dumps([lists.aspect_keywords, lists.pain_patterns], sort_keys=True)]
+
+
 def tally_campaigns(store: Store) -> None:
     """Write ``campaign_tallies``, the one pass over the reviews that ``analytics`` needs, unless they are current."""
     with store.transaction():

@@ -26,6 +26,7 @@ SCHEMAS = {
     "pain_patterns": schemas.PAIN_PATTERNS,
     "pain_actions": schemas.PAIN_ACTIONS,
     "stop_words": schemas.STOP_WORDS,
+    "set_phrases": schemas.SET_PHRASES,
 }
 
 LEXICON = {

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from earshot import cli, schemas
 from earshot.operators.browsing import Filters
 from earshot.operators.campaigns import campaign_metrics
+from earshot.operators.scoring import score
 from earshot.operators.themes import review_themes
 from earshot.plans import deliveries, intake, stages
 from earshot.plans.panels import Panels
 from earshot.plans.reports import VOICE_TABLES
 from earshot.plans.runs import ETL_RUN, run
 from earshot.queries.common import RUN_DATE
-from earshot.queries.runs import Outage, StoreWithOutage, starter_pack_run
+from earshot.queries.runs import Outage, StoreWithOutage, full_run_phrases, starter_pack_run
 from earshot.schemas import SchemaError
 from earshot.sources.inputs import Inputs
 from earshot.sources.store import Store
@@ -87,13 +88,13 @@ def test_a_resumed_run_skips_finished_stages_and_ignores_half_written_ones(spark
     with pytest.raises(Outage):
         run(odd_inputs, StoreWithOutage(spark, store.root, "campaign_metrics"), RUN_DATE, ETL_RUN)
     assert store.tables() == ["campaigns", "cleaned_reviews", "raw_reviews"]
-    written_first = store.folders("cleaned_reviews")
+    written_first = store.parts("cleaned_reviews")
 
     with pytest.raises(ValueError, match="cannot resume"):
         run(odd_inputs, store, RUN_DATE.replace(day=1), ETL_RUN, resume=True)
     cli.main(["run", "--etl", "--resume", "--input", odd_inputs.path, "--store", store.root])
     assert [record["attempt"] for record in store.note("run")["finished"].values()] == [1, 1, 2]
-    assert store.folders("cleaned_reviews") == written_first
+    assert store.parts("cleaned_reviews") == written_first
 
 
 def test_a_new_run_leaves_nothing_of_the_earlier_one(copied_store, odd_dir, odd, capsys):
@@ -116,7 +117,7 @@ def test_loading_refuses_null_and_repeated_keys(spark, store, ids, campaign_ids)
 @pytest.mark.parametrize("table", ["raw_reviews", "campaigns", *schemas.WORD_LISTS])
 def test_a_faulty_input_fails_the_run_before_anything_is_written(spark, copied_store, tmp_path, table, fault):
     tables, schema = odd_tables.build(), odd_tables.SCHEMAS[table]
-    odd_tables.write(tmp_path / "input", {name: tables[name] for name in ("raw_reviews", "campaigns")})
+    odd_tables.write(tmp_path / "input", tables)
     faulty = {
         "missing": (tables[table], schema[:-1]),
         "but is boolean": ([], schemas.columns(schema[:-1]).add(schema.names[-1], "boolean")),
@@ -129,6 +130,38 @@ def test_a_faulty_input_fails_the_run_before_anything_is_written(spark, copied_s
     assert sorted(Path(copied_store.root).rglob("*")) == before
 
 
+@pytest.mark.parametrize("table", [*schemas.WORD_LISTS, "set_phrases"])
+def test_a_missing_word_list_fails_the_run_before_anything_is_written(spark, store, tmp_path, table):
+    tables = {name: rows for name, rows in (odd_tables.build() | {"set_phrases": []}).items() if name != table}
+    with pytest.raises(SchemaError, match=f"{table}: the word list is missing"):
+        run(Inputs(spark, odd_tables.write(tmp_path / "input", tables)), store, RUN_DATE, set_phrases=True)
+    assert not Path(store.root).exists()
+
+
+def test_deliveries_are_scored_with_the_phrases_of_their_store(spark, store, tmp_path, odd_inputs):
+    phrases = [{"phrase": "good fit", "kind": "idiom", "weight": -3.0}]
+    inputs = Inputs(spark, odd_tables.write(tmp_path / "input", odd_tables.build() | {"set_phrases": phrases}))
+    cli.main(["run", "--set-phrases", "--input", inputs.path, "--store", store.root, "--run-date", str(RUN_DATE)])
+    deliveries.merge_delivery(store, inputs.review_updates.where("id < 200"), "scored later", RUN_DATE)
+    deliveries.take_in_delivery(store, inputs.review_updates.where("id >= 200"), "taken in", RUN_DATE, odd_inputs)
+
+    reviews = store.read("cleaned_reviews")
+    assert_same_rows(reviews, score(reviews, inputs.lexicon, phrases=inputs.set_phrases))
+    assert {row.sentiment_label for row in reviews.where("review_text = 'Good fit.'").collect()} == {"Negative"}
+    assert_refreshed(store, inputs)
+
+
+def test_without_any_phrase_both_phases_follow_the_plain_scores(spark, tmp_path, odd):
+    found = rows_of(full_run_phrases(spark, odd_tables.write(tmp_path, odd_tables.build() | {"set_phrases": []})))
+    totals = {(row.pop("phase"), row["table_name"]): (row.pop("sentiment_total"), row) for row in found}
+    derived = [row for row in odd.rows("full_run") if row["table_name"] not in ("raw_reviews", "campaigns")]
+    assert len(totals) == 14 and [totals["run", row["table_name"]][1] for row in derived] == derived
+    for phase, definition in {"run": "score_reviews", "delivery": "score_pending_reviews"}.items():
+        scores = [row["sentiment_compound"] for row in odd.rows(definition)]
+        total, row = totals[phase, "cleaned_reviews"]
+        assert (total, row["row_count"]) == (pytest.approx(sum(scores)), len(scores))
+
+
 def test_the_starter_pack_fills_all_nine_tables(spark, sample_dir):
     totals = by_key(starter_pack_run(spark, sample_dir), "table_name", "control_total")
     assert totals.keys() == schemas.STORED_TABLES.keys() and min(totals.values()) > 100
@@ -149,9 +182,9 @@ def test_a_delivery_after_a_run_that_stopped_before_its_metrics_rebuilds_them(co
 
 
 def test_metrics_are_rebuilt_from_current_tallies_without_another_pass(copied_store, odd):
-    tallies = copied_store.folders("campaign_tallies")
+    tallies = copied_store.parts("campaign_tallies")
     stages.analytics(copied_store)
-    assert copied_store.folders("campaign_tallies") == tallies
+    assert copied_store.parts("campaign_tallies") == tallies
     assert_same_rows(copied_store.read("campaign_metrics"), odd.rows("campaign_metrics"))
 
 
@@ -159,9 +192,9 @@ def test_deliveries_apply_once_and_can_empty_or_fill_a_campaign(copied_store, od
     monkeypatch.setattr(stages, "analytics", lambda _: pytest.fail("deliveries should be applied as changes"))
     store, updates = copied_store, odd_inputs.review_updates
     assert deliveries.take_in_delivery(store, updates, "first", RUN_DATE, odd_inputs)
-    state = {table: store.folders(table) for table in store.tables()}
+    state = {table: store.parts(table) for table in store.tables()}
     assert not deliveries.take_in_delivery(store, updates, "first", RUN_DATE, odd_inputs)
-    assert {table: store.folders(table) for table in store.tables()} == state
+    assert {table: store.parts(table) for table in store.tables()} == state
 
     moved = store.read("cleaned_reviews").where("campaign_id = 'C2' AND review_id IS NOT NULL").withColumns(
         {"campaign_id": F.lit("C4"), "review_date": F.lit("2026-01-05"), "is_verified_purchase": F.lit(1)}
@@ -176,10 +209,10 @@ def test_after_deliveries_all_voice_tables_equal_a_rebuild_or_none_has_changed(s
     store, updates = copied_store, odd_inputs.review_updates
     deliveries.take_in_delivery(store, updates.where("id % 2 = 0"), "first", RUN_DATE, odd_inputs)
     second = (updates.where("id % 2 = 1"), "second", RUN_DATE, odd_inputs)
-    before = {table: store.folders(table) for table in store.tables()}
+    before = {table: store.parts(table) for table in store.tables()}
     with pytest.raises(Outage):
         deliveries.take_in_delivery(StoreWithOutage(spark, store.root, "pain_points"), *second)
-    assert {table: store.folders(table) for table in store.tables()} == before
+    assert {table: store.parts(table) for table in store.tables()} == before
 
     deliveries.take_in_delivery(store, *second)
     refreshed = store.read_all(VOICE_TABLES)
@@ -190,11 +223,11 @@ def test_after_deliveries_all_voice_tables_equal_a_rebuild_or_none_has_changed(s
 
 def test_a_one_row_delivery_rewrites_one_bucket_and_scoring_it_changes_nothing_else(copied_store, odd_inputs):
     store, one_row = copied_store, odd_inputs.review_updates.where(F.col("id") == -(2**63))
-    buckets = set(store.folders("cleaned_reviews"))
+    buckets = set(store.parts("cleaned_reviews"))
     deliveries.merge_delivery(store, one_row, "one", RUN_DATE)
     merged = deliveries.reviews_with_origin(store)
     assert deliveries.score_pending(store, odd_inputs.lexicon) == 1
-    assert len(buckets) >= 8 and len(buckets - set(store.folders("cleaned_reviews"))) == 1
+    assert len(buckets) >= 8 and len(buckets - set(store.parts("cleaned_reviews"))) == 1
 
     patched = deliveries.reviews_with_origin(store)
     assert_same_rows(patched.drop(*schemas.SENTIMENT.names), merged.drop(*schemas.SENTIMENT.names))
