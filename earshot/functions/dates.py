@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
-_OLDER_THAN_ANY_DATE = 2**31 - 1
+OLDER_THAN_ANY_DATE = 2**31 - 1
 
 
 def day_literal(day: datetime.date) -> Column:
@@ -35,7 +35,7 @@ def season(date: str = "review_date") -> Column:
 
 def age(date: str = "review_date") -> Column:
     """A key that sorts ascending from the newest date to the oldest, with undated rows last."""
-    return F.expr(f"coalesce(-unix_date({date}), {_OLDER_THAN_ANY_DATE})")
+    return F.expr(f"coalesce(-unix_date({date}), {OLDER_THAN_ANY_DATE})")
 
 
 def month_number(date: str = "review_date") -> Column:

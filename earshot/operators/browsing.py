@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -11,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.dates import age, season
+from earshot.functions.dates import OLDER_THAN_ANY_DATE, age, season
 from earshot.functions.literals import sql_string
 from earshot.functions.text import preview
 from earshot.operators.ordering import numbered, top
 from earshot.sources.scratch import checkpoint
 
+PAGE_SIZE, PREVIEW_LENGTH = 20, 140
+
+_SHOWN = ("id", "review_date", "product_name", "rating", "sentiment_compound")
+_PLACE = "struct<age int, product_name string, review_id string, id long>"
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -28,9 +34,11 @@ class Filters:
     source: str | None = None
     rating: int | None = None
 
-    def condition(self) -> Column:
+    def condition(self, stored_season: Column | None = None) -> Column:
+        """Whether a review passes. Parquet can skip by a ``stored_season``, but not by one worked out from the date."""
+        columns = {"season": season() if stored_season is None else stored_season}
         chosen = {name: value for name, value in asdict(self).items() if value is not None}
-        tests = [(season() if name == "season" else F.col(name)) == value for name, value in chosen.items()]
+        tests = [columns.get(name, F.col(name)) == value for name, value in chosen.items()]
         return reduce(and_, tests, F.lit(True))
 
 
@@ -54,14 +62,19 @@ def facet_options(reviews: DataFrame) -> DataFrame:
     return numbered(checkpoint(values.distinct()), "position", ["option_value"], within=["facet"])
 
 
+def searchable() -> Column:
+    """A review's text, product and source, run together and in lower case."""
+    return F.expr("lower(concat(review_text, product_name, source))")
+
+
 def matches(term: str) -> Column:
-    """Whether a review's text, product and source, run together, contain ``term`` in any case."""
-    return _searchable().contains(term.lower())
+    """Whether a review's ``searchable`` text contains ``term`` in any case. The empty term reads no text."""
+    return searchable().contains(term.lower()) if term else F.lit(True)
 
 
 def search_reviews(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per ``term`` and review that ``matches`` it, from a single pass."""
-    return _hits(reviews, _searchable(), terms)
+    return _hits(reviews, searchable(), terms)
 
 
 def explore(reviews: DataFrame, terms: Sequence[str], count: int = 100) -> DataFrame:
@@ -76,18 +89,15 @@ def explore(reviews: DataFrame, terms: Sequence[str], count: int = 100) -> DataF
 
 
 def review_pages(
-    reviews: DataFrame, requested: Sequence[int], page_size: int = 20, preview_length: int = 140
+    reviews: DataFrame, requested: Sequence[int], page_size: int = PAGE_SIZE, preview_length: int = PREVIEW_LENGTH
 ) -> DataFrame:
     """The requested pages of the review list, counted from 0. A request beyond the end gets the last page.
 
-    Counts per day tell which days a page falls on, so only the reviews of those days are sorted.
+    Counts per day tell which days a page falls on, so only the reviews of those days are set aside and sorted.
     """
     if not requested or min(requested) < 0:
         raise ValueError("request at least one page, counting from 0")
-    shown = ["id", "review_date", "product_name", "rating", "sentiment_compound"]
-    hits = checkpoint(
-        reviews.select(*shown, "review_id", age().alias("age"), preview("review_text", preview_length).alias("preview"))
-    )
+    hits = reviews.select(*_SHOWN, "review_id", age().alias("age"), _preview(preview_length))
     requests = ", ".join(f"{page}L" for page in dict.fromkeys(requested))
     # One row per calendar day goes through these windows, and one per day and page comes out.
     days = checkpoint(
@@ -99,17 +109,41 @@ def review_pages(
         .selectExpr("*", f"least(requested_page, (total_hits - 1) div {page_size}) AS page")
         .where(f"page BETWEEN earlier div {page_size} AND (through - 1) div {page_size}")
     )
-    nearby = hits.join(F.broadcast(days), "age", "semi")
+    nearby = checkpoint(hits.join(F.broadcast(days), "age", "semi"))
     return (
         numbered(nearby, "place", ["product_name", "review_id"], within=["age"])
         .join(F.broadcast(days), "age")
-        .selectExpr("requested_page", "earlier + place AS position", "page", "total_hits", *shown, "preview")
+        .selectExpr("requested_page", "earlier + place AS position", "page", "total_hits", *_SHOWN, "preview")
         .where(f"(position - 1) div {page_size} = page")
     )
 
 
-def _searchable() -> Column:
-    return F.expr("lower(concat(review_text, product_name, source))")
+def page_after(
+    reviews: DataFrame, cursor: str = "", page_size: int = PAGE_SIZE, backwards: bool = False
+) -> DataFrame:
+    """The page of the review list that follows the row with this ``cursor``, or with ``backwards`` that precedes it.
+
+    Every row comes with its own cursor. Without one, this is the first page, or the last. A page is one pass in which
+    each task keeps only its first few rows, however deep it lies, and reviews that arrive meanwhile shift nothing.
+    """
+    place = F.struct(*list_order(), "id").cast(_PLACE)
+    if cursor:
+        try:
+            passed = json.loads(bytes.fromhex(cursor))
+            day = F.date_from_unix_date(F.lit(None if passed["age"] == OLDER_THAN_ANY_DATE else -passed["age"]))
+        except (ValueError, KeyError, TypeError) as error:
+            raise ValueError(f"{cursor!r} is no cursor of the review list") from error
+        last, dated = F.from_json(F.lit(json.dumps(passed)), _PLACE), F.col("review_date")
+        # The test of the date alone adds nothing, but Parquet can apply it.
+        beyond = place < last if backwards else (place > last) & ((dated <= day) | dated.isNull())
+        reviews = reviews.where(beyond)
+    placed = reviews.withColumn("place", place)
+    page = placed.orderBy(F.desc("place") if backwards else "place").limit(page_size).orderBy("place")
+    return page.select(*_SHOWN, _preview(PREVIEW_LENGTH), F.hex(F.to_json("place")).alias("cursor"))
+
+
+def _preview(length: int) -> Column:
+    return preview("review_text", length).alias("preview")
 
 
 def _hits(reviews: DataFrame, lowered: Column, terms: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from earshot import schemas
 from earshot.functions.literals import small_table
 from earshot.operators import browsing, campaigns, dashboard, voice_views
 from earshot.operators.browsing import Filters
+from earshot.plans.listing import find_reviews
 from earshot.sources.store import Store
 
 
@@ -16,7 +17,8 @@ class Panels:
 
     ``filters`` apply to the figures, charts and review list; ``term`` to the review list and explorer. The
     monthly chart sets the products whose name contains ``focal`` against the others, and the product chart drops
-    the brands of the catalogue ``products`` from its labels.
+    the brands of the catalogue ``products`` from its labels. The review list is paged by ``page`` number, or from
+    the ``cursor`` of a row. Filters and terms go through the store's listing, if it has a current one.
     """
 
     def __init__(
@@ -27,10 +29,12 @@ class Panels:
         page: int = 0,
         focal: str = "",
         products: DataFrame | None = None,
+        cursor: str = "",
     ):
+        store = self._store = store.snapshot()
         self._tables = store.read_all([name for name in store.tables() if name in schemas.STORED_TABLES])
         self._reviews = self._tables["cleaned_reviews"]
-        self._filters, self._term, self._page, self._focal = filters, term, page, focal
+        self._filters, self._term, self._page, self._focal, self._cursor = filters, term, page, focal, cursor
         self._products = small_table(store.spark, [], "brand string") if products is None else products
 
     def headline(self) -> DataFrame:
@@ -40,14 +44,20 @@ class Panels:
         return browsing.facet_options(self._reviews).orderBy("facet", "position")
 
     def figures(self) -> DataFrame:
-        return dashboard.filtered_figures(self._reviews, {"chosen": self._filters}).drop("selection")
+        figures = dashboard.filtered_figures(find_reviews(self._store, self._filters), {"chosen": Filters()})
+        return figures.withColumn("total_reviews", F.lit(self._reviews.count()).cast("long")).drop("selection")
 
     def charts(self) -> DataFrame:
-        return dashboard.chart_series(self._reviews.where(self._filters.condition()), self._products, self._focal)
+        return dashboard.chart_series(find_reviews(self._store, self._filters), self._products, self._focal)
 
     def reviews(self) -> DataFrame:
-        hits = self._reviews.where(self._filters.condition() & browsing.matches(self._term))
-        return browsing.review_pages(hits, [self._page]).orderBy("position")
+        return browsing.review_pages(self._hits(), [self._page]).orderBy("position")
+
+    def next_reviews(self) -> DataFrame:
+        return browsing.page_after(self._hits(), self._cursor)
+
+    def previous_reviews(self) -> DataFrame:
+        return browsing.page_after(self._hits(), self._cursor, backwards=True)
 
     def explorer(self) -> DataFrame:
         return browsing.explore(self._reviews, [self._term]).orderBy("position")
@@ -77,5 +87,8 @@ class Panels:
     def segments(self) -> DataFrame:
         return voice_views.segment_panel(self._tables["customer_segments"])
 
+    def _hits(self) -> DataFrame:
+        return find_reviews(self._store, self._filters, self._term)
+
 
 PANELS = tuple(name for name in vars(Panels) if not name.startswith("_"))

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.operators import browsing, dashboard, segments, voice_views
 from earshot.operators.browsing import Filters
+from earshot.operators.tallies import stacked
+from earshot.plans.deliveries import take_in_delivery
+from earshot.plans.listing import build_listing, find_reviews
 from earshot.plans.panels import Panels
 from earshot.queries import voice
-from earshot.queries.common import cleaned, scored, scored_store
+from earshot.queries.common import RUN_DATE, cleaned, scored, scored_store
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import checkpoint
+from earshot.sources.store import Store
 
 FOCAL_LINE = "Ski Boots"
 FOCAL_PRODUCT = "Velmorra Tarn Ski Boots"
@@ -81,6 +86,40 @@ def review_page(
     return browsing.review_pages(hits, pages)
 
 
+def listed_kpis(spark: SparkSession, data_dir: str, selections: Mapping[str, Filters] = SELECTIONS) -> DataFrame:
+    """The figures for each choice of the filters, served from the sorted listing so that most of it is skipped."""
+    store = _listed_store(Inputs(spark, data_dir))
+    figures = {name: Panels(store, filters).figures() for name, filters in selections.items()}
+    return stacked([row.select(F.lit(name).alias("selection"), "*") for name, row in figures.items()])
+
+
+def indexed_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("Rip-Off", "CAFÉ", "bootsweb", ":)")
+) -> DataFrame:
+    """Search the stored reviews through their trigram index, after a delivery that came since it was built."""
+    inputs = Inputs(spark, data_dir)
+    store = _listed_store(inputs)
+    take_in_delivery(store, inputs.review_updates, "review_updates", RUN_DATE, inputs)
+    shown = ["id", "review_id", "review_date", "product_name", "source", "review_text"]
+    return stacked([find_reviews(store, term=term).select(F.lit(term).alias("term"), *shown) for term in terms])
+
+
+def review_cursor_pages(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Filters = Filters(sentiment_label="Negative"),
+    term: str = "price",
+    pages: int = 3,
+) -> DataFrame:
+    """Leaf through the filtered and searched review list, each page starting from the cursor that the last ended on."""
+    hits, served, cursor = find_reviews(scored_store(Inputs(spark, data_dir)), filters, term), [], ""
+    for number in range(pages):
+        page = browsing.page_after(hits, cursor)
+        served.append(page.select(F.lit(number).alias("page"), *page.drop("cursor").columns))
+        cursor = [cursor, *(row.cursor for row in page.collect())][-1]
+    return stacked(served)
+
+
 def explorer_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("CLUB", "winter", "2025-02-1", "sentiment_")
 ) -> DataFrame:
@@ -137,3 +176,9 @@ def segment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scored_store(inputs)
     store.write("customer_segments", segments.customer_segments(store.read("cleaned_reviews"), inputs.theme_keywords))
     return Panels(store).segments()
+
+
+def _listed_store(inputs: Inputs) -> Store:
+    store = scored_store(inputs)
+    build_listing(store)
+    return store
