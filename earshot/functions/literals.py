@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A word list of up to this many entries is written into the plan. A longer one travels with an Arrow function.
+FEW_ENTRIES = 500
+
 
 def sql_string(value: str) -> str:
     """``value`` as a SQL string literal; ``$`` is escaped to keep variable substitution out of it."""
@@ -23,8 +26,15 @@ def sql_strings(values: Iterable[str]) -> str:
 
 
 def looked_up(mapping: Mapping[str, str], key: str) -> Column:
-    """The text that ``mapping`` holds for the column ``key``, or null. The mapping is one constant of the plan."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), key)
+    """The text that ``mapping`` holds for the column ``key``, or null."""
+    if len(mapping) <= FEW_ENTRIES:
+        return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), key)
+
+    @F.arrow_udf("string")
+    def looked_up(keys: pa.Array) -> pa.Array:
+        return pa.array(map(mapping.get, keys.to_pylist()), pa.string())
+
+    return looked_up(key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

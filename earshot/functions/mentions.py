@@ -21,7 +21,7 @@ def keywords_in(keywords: Collection[str], text: str = "review_text") -> Column:
     return groups_in({keyword: [keyword] for keyword in keywords}, text)
 
 
-def groups_in(groups: Mapping[str, Collection[str]], text: str = "review_text") -> Column:
+def groups_in(groups: Mapping[str, Collection[str]], text: Column | str = "review_text") -> Column:
     """The groups, such as aspects, of whose keywords the text contains at least one."""
     names = sorted(groups)
     owners: dict[str, list[int]] = {}

@@ -1,4 +1,9 @@
-"""Which regular expressions of a list match a text, ignoring case."""
+"""Which regular expressions of a list match a text, ignoring case.
+
+A pattern is tried only on the texts that hold one of its required fragments. For a short list, each pattern looks for
+its own. For a long one, an index from fragments to patterns reads the text once and names the candidates, so neither
+the plan nor the work per text grows with the list. Either way it is Spark that runs the regular expressions.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import sql_string
+from earshot.functions.mentions import groups_in
+
+# Up to this many patterns are written into the plan.
+FEW_PATTERNS = 32
+
+_MARK = "\0"
 
 
 def patterns_in(patterns: Mapping[str, str], text: str = "review_text") -> Column:
     """The sorted names of the patterns found in the lower-cased text; ``\\s`` is any Unicode white space."""
+    if len(patterns) > FEW_PATTERNS:
+        return _through_index(patterns, F.expr(f"lower({text})"))
     tests = []
     for name, pattern in sorted(patterns.items()):
         # Byte searches rule out most texts at a fraction of the cost of the regular expression.
@@ -37,3 +50,18 @@ def required_fragments(pattern: str) -> list[str]:
     for _ in range(outline.count("(")):
         outline = re.sub(r"\([^()]*\)", gap, outline)
     return [max(re.split(rf"(?s).\?+|{gap}", option), key=len) for option in outline.split("|")]
+
+
+def _through_index(patterns: Mapping[str, str], lowered: Column) -> Column:
+    # A candidate brings its pattern along. Every text is given the mark, which calls up those without a fragment.
+    index = {
+        f"{name}{_MARK}(?U){pattern}": {fragment or _MARK for fragment in required_fragments(pattern)}
+        for name, pattern in patterns.items()
+    }
+    sought = F.struct(lowered.alias("text"), groups_in(index, F.concat(F.lit(_MARK), lowered)).alias("candidates"))
+
+    def confirmed(one: Column) -> Column:
+        found = F.filter(one.candidates, lambda candidate: F.rlike(one.text, F.substring_index(candidate, _MARK, -1)))
+        return F.transform(found, lambda candidate: F.substring_index(candidate, _MARK, 1))
+
+    return F.transform(F.array(sought), confirmed)[0]

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import sql_string, sql_strings
+from earshot.functions.literals import FEW_ENTRIES, sql_string, sql_strings
 
 SPACE = r"\p{IsWhite_Space}"
 
@@ -30,7 +33,19 @@ def words(stop_words: Collection[str], text: str = "review_text") -> Column:
              ELSE lower({text}) END"""
     spaced = f"regexp_replace({plain}, {sql_string(_CANNOT)}, 'can not')"
     pieces = f"regexp_extract_all({spaced}, {sql_string(_WORD)}, 1)"
-    return F.expr(f"filter({pieces}, word -> word NOT IN ({sql_strings(['', *sorted(stop_words)])}))")
+    unwanted = {"", *stop_words}
+    if len(unwanted) <= FEW_ENTRIES:
+        return F.expr(f"filter({pieces}, word -> word NOT IN ({sql_strings(sorted(unwanted))}))")
+
+    @F.arrow_udf("array<string>")
+    def without_stop_words(lists: pa.Array) -> pa.Array:
+        coded = lists.flatten().dictionary_encode()
+        is_wanted = np.array([word not in unwanted for word in coded.dictionary.to_pylist()], bool)
+        wanted = is_wanted[coded.indices.to_numpy()]
+        offsets = pc.list_parent_indices(lists).to_numpy()[wanted].searchsorted(np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), lists.flatten().filter(wanted), mask=lists.is_null())
+
+    return without_stop_words(F.expr(pieces))
 
 
 def bigrams(tokens: str = "tokens") -> Column:

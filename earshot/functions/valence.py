@@ -41,39 +41,56 @@ DENIAL: Entry = ("negation", 0.0)
 _KINDS = {name: at for at, name in enumerate(["plain", "word", "booster", "factor", "next_factor", "negation"])}
 
 
-def opinion_words(text: str, lexicon: Lexicon, phrases: Phrases | None = None) -> Column:
+def token_forms(text: str) -> Column:
+    """A text's tokens as the lexicon would list them.
+
+    In place of a lexicon, the functions below take a column with the ``token``, ``kind`` and ``weight`` of just these.
+    """
+
+    @F.arrow_udf("array<string>")
+    def token_forms(texts: pa.Array) -> pa.Array:
+        tokens = _tokenise(texts)
+        offsets = np.append(0, np.cumsum(tokens.counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(tokens.forms, pa.string()).take(tokens.form))
+
+    return token_forms(text)
+
+
+def opinion_words(text: str, lexicon: Lexicon | Column, phrases: Phrases | None = None) -> Column:
     """A text's opinion words, each with its position among the tokens, from 1, and its valence."""
+    shipped, joined = _either_way(lexicon)
 
     @F.arrow_udf("array<struct<position: int, token: string, valence: double>>")
-    def opinion_words(texts: pa.Array) -> pa.Array:
+    def opinion_words(texts: pa.Array, *entries: pa.Array) -> pa.Array:
         tokens = _tokenise(texts)
-        at, valence = _valences(tokens, lexicon, phrases or {})
+        at, valence = _valences(tokens, _for_batch(shipped, *entries), phrases or {})
         position = (tokens.place(at) + 1).astype(np.int32)
         fields = [position, pa.array(tokens.forms[tokens.form[at]], pa.string()), valence]
         offsets = np.searchsorted(tokens.row[at], np.arange(len(texts) + 1)).astype(np.int32)
         words = pa.StructArray.from_arrays(fields, ["position", "token", "valence"])
         return pa.ListArray.from_arrays(offsets, words)
 
-    return opinion_words(text)
+    return opinion_words(text, *joined)
 
 
-def valence_sums(text: str, lexicon: Lexicon, phrases: Phrases | None = None) -> Column:
+def valence_sums(text: str, lexicon: Lexicon | Column, phrases: Phrases | None = None) -> Column:
     """A text's summed valence, the weight of its positive and of its negative words, and its other tokens.
 
     Each word weighs one more than its strength. All four sums count whole billionths, so that valences
     which cancel out do so exactly.
     """
+    shipped, joined = _either_way(lexicon)
 
     @F.arrow_udf("struct<_valence: double, _positive: double, _negative: double, _neutral: double>")
-    def valence_sums(texts: pa.Array) -> pa.Array:
+    def valence_sums(texts: pa.Array, *entries: pa.Array) -> pa.Array:
         tokens = _tokenise(texts)
-        at, valence = _valences(tokens, lexicon, phrases or {})
+        at, valence = _valences(tokens, _for_batch(shipped, *entries), phrases or {})
         terms = [valence, (valence > 0) * (valence + 1), (valence < 0) * (1 - valence), valence != 0]
         total, positive, negative, charged = (np.bincount(tokens.row[at], term, len(texts)) for term in terms)
         sums = [np.rint(part * 1e9) for part in (total, positive, negative, tokens.counts - charged)]
         return pa.StructArray.from_arrays(sums, ["_valence", "_positive", "_negative", "_neutral"])
 
-    return valence_sums(text)
+    return valence_sums(text, *joined)
 
 
 def phrases_in(text: str, phrases: Phrases) -> Column:
@@ -90,6 +107,17 @@ def phrases_in(text: str, phrases: Phrases) -> Column:
     return phrases_in(text)
 
 
+def _either_way(lexicon: Lexicon | Column) -> tuple[Lexicon, list[Column]]:
+    return ({}, [lexicon]) if isinstance(lexicon, Column) else (lexicon, [])
+
+
+def _for_batch(shipped: Lexicon, entries: pa.Array | None = None) -> Lexicon:
+    if entries is None:
+        return shipped
+    tokens, kinds, weights = (field.to_numpy(zero_copy_only=False) for field in entries.flatten().flatten())
+    return dict(zip(tokens, zip(kinds, weights)))
+
+
 class _Words(NamedTuple):
     """The words of a batch of texts: its tokens, and the single characters between them."""
 

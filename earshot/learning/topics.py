@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,15 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import mean_score, percent
-from earshot.functions.text import words
 from earshot.operators.ordering import top
 from earshot.operators.tallies import tally
+from earshot.operators.word_joins import WordList, with_words
 from earshot.sources.scratch import checkpoint
 
 
 def discover_topics(
     reviews: DataFrame,
-    ignored_words: Collection[str],
+    ignored_words: WordList,
     count: int = 12,
     words_shown: int = 8,
     features: int = 1 << 15,
@@ -33,7 +31,7 @@ def discover_topics(
     a topic's reviews use and few others do. Pass the opinion words in ``ignored_words`` along with the stop words
     to get subjects rather than moods.
     """
-    texts = checkpoint(reviews.select(words(ignored_words).alias("tokens"), "sentiment_compound", "sentiment_label"))
+    texts = checkpoint(with_words(reviews, ignored_words).select("tokens", "sentiment_compound", "sentiment_label"))
     assigned = texts.withColumn("topic_no", F.lit(None).cast("int"))
     if not texts.where("size(tokens) > 0").isEmpty():
         documents = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features").transform(texts)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_element
 from earshot.functions.mentions import groups_in
-from earshot.functions.text import sentences, words
+from earshot.functions.text import sentences
 from earshot.learning.equations import solve
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import top
+from earshot.operators.word_joins import WordList, among, with_words
 from earshot.sources.scratch import checkpoint
 
 
@@ -33,14 +32,14 @@ def neighbour_counts(texts: DataFrame, reach: int = 1) -> DataFrame:
 
 
 def keyword_centrality(
-    reviews: DataFrame, stop_words: Collection[str], damping: float = 0.85, precision: float = 0.009
+    reviews: DataFrame, stop_words: WordList, damping: float = 0.85, precision: float = 0.009
 ) -> DataFrame:
     """Each word's weighted PageRank among neighbouring words (Mihalcea and Tarau, 2004); the mean is 1.
 
     Divided by the words' total weights, the ranks solve a symmetric system. Once no equation is off by
     more than ``precision`` of its right-hand side, no rank is off by more than that share of itself.
     """
-    links = checkpoint(neighbour_counts(reviews.select(words(stop_words).alias("tokens"))))
+    links = checkpoint(neighbour_counts(with_words(reviews.select("review_text"), stop_words).select("tokens")))
     totals = links.groupBy(F.col("word").alias("node")).agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")
     )
@@ -59,7 +58,7 @@ def keyword_centrality(
 def suggest_aspect_keywords(
     reviews: DataFrame,
     aspects: AspectKeywords,
-    stop_words: Collection[str],
+    stop_words: WordList,
     per_aspect: int = 10,
     reach: int = 4,
     min_pairings: int = 25,
@@ -74,14 +73,13 @@ def suggest_aspect_keywords(
     One that is not a single plain word has its whole sentence as neighbours. ``evidence`` is the neighbour that
     speaks most for a word.
     """
+    stopped = among(set().union(*aspects.values()), stop_words)
     phrases = {
-        aspect: [one for one in keywords if not one.isalpha() or len(one) < 3 or one in stop_words]
+        aspect: [one for one in keywords if not one.isalpha() or len(one) < 3 or one in stopped]
         for aspect, keywords in aspects.items()
     }
-    texts = reviews.select(F.explode(sentences()).alias("sentence"))
-    texts = checkpoint(
-        texts.select(words(stop_words, "sentence").alias("tokens"), groups_in(phrases, "sentence").alias("caught_by"))
-    )
+    texts = with_words(reviews.select(F.explode(sentences()).alias("sentence")), stop_words, "sentence")
+    texts = checkpoint(texts.select("tokens", groups_in(phrases, "sentence").alias("caught_by")))
     counts = checkpoint(neighbour_counts(texts, reach))
     totals = counts.groupBy("word").agg(F.sum("weight").alias("pairings"))
     vocabulary = checkpoint(totals.withColumn("caught_by", groups_in(aspects, "word")))

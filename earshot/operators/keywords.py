@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_and_null, each_element
-from earshot.functions.literals import small_table
 from earshot.functions.numbers import exact, mean_score, score_units
-from earshot.functions.text import bigrams, words
+from earshot.functions.text import bigrams
 from earshot.operators.ordering import top
 from earshot.operators.tallies import added_up
+from earshot.operators.word_joins import WordList, as_table, with_words
 from earshot.sources.scratch import checkpoint
 
 # Sketches are merged in two steps, this many tasks' at a time, so that no task receives them all.
@@ -23,18 +22,18 @@ KEYWORD_COUNTS = ("frequency", "reviews", "units")
 _AS_WORD_AND_PAIR = "stack(2, 0, word, 1, word || ' ' || following) AS (is_bigram, keyword)"
 
 
-def with_tokens(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def with_tokens(reviews: DataFrame, stop_words: WordList) -> DataFrame:
     """Add ``tokens``, the meaningful words in order, and ``bigrams``, each two neighbours among them."""
-    return reviews.withColumn("tokens", words(stop_words)).withColumn("bigrams", bigrams())
+    return with_words(reviews, stop_words).withColumn("bigrams", bigrams())
 
 
-def occurrences(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def occurrences(reviews: DataFrame, stop_words: WordList) -> DataFrame:
     """One row per meaningful ``word`` of each review, with the ``following`` one or null."""
-    tokenised = reviews.select(words(stop_words).alias("tokens"))
+    tokenised = with_words(reviews.select("review_text"), stop_words).select("tokens")
     return each_element(tokenised, "tokens", "word").selectExpr("word", "get(tokens, at + 1) AS following")
 
 
-def keyword_tallies(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def keyword_tallies(reviews: DataFrame, stop_words: WordList) -> DataFrame:
     """The additive ``KEYWORD_COUNTS`` of every ``keyword``, word or word pair."""
     following = F.expr("if(at + 1 < length, listed[at + 1], NULL) AS following")
     return (
@@ -47,7 +46,7 @@ def keyword_tallies(reviews: DataFrame, stop_words: Collection[str]) -> DataFram
 
 
 def keyword_frequency(
-    reviews: DataFrame, stop_words: Collection[str], top_words: int = 80, top_pairs: int = 40
+    reviews: DataFrame, stop_words: WordList, top_words: int = 80, top_pairs: int = 40
 ) -> DataFrame:
     """The most frequent words, with the mean sentiment of the reviews that hold them, and word pairs."""
     return keywords_from_tallies(keyword_tallies(reviews, stop_words), top_words, top_pairs)
@@ -65,7 +64,7 @@ def keywords_from_tallies(counts: DataFrame, top_words: int = 80, top_pairs: int
     )
 
 
-def product_keywords(reviews: DataFrame, stop_words: Collection[str], per_product: int = 10) -> DataFrame:
+def product_keywords(reviews: DataFrame, stop_words: WordList, per_product: int = 10) -> DataFrame:
     """Each product's most frequent words, with the mean sentiment of its reviews that hold them."""
     counts = _word_counts(reviews, stop_words, "product_name")
     return top(counts, per_product, [F.desc("frequency"), "word"], within=["product_name"]).select(
@@ -78,7 +77,7 @@ def product_keywords(reviews: DataFrame, stop_words: Collection[str], per_produc
     )
 
 
-def vocabulary_stats(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def vocabulary_stats(reviews: DataFrame, stop_words: WordList) -> DataFrame:
     """One row with the exact numbers of different words and word pairs, and of their occurrences."""
     pairs = occurrences(reviews, stop_words).groupBy("word", "following").count()
     return pairs.selectExpr(
@@ -89,7 +88,7 @@ def vocabulary_stats(reviews: DataFrame, stop_words: Collection[str]) -> DataFra
     ).fillna(0)
 
 
-def dominant_keywords(reviews: DataFrame, stop_words: Collection[str], error: float = 0.001) -> DataFrame:
+def dominant_keywords(reviews: DataFrame, stop_words: WordList, error: float = 0.001) -> DataFrame:
     """The dominant words and word pairs, counted in fixed memory however large the vocabulary is.
 
     A count is off by at most ``error`` times all occurrences of its kind. Every keyword with more than
@@ -117,8 +116,8 @@ def dominant_keywords(reviews: DataFrame, stop_words: Collection[str], error: fl
 
 def lexicon_candidates(
     reviews: DataFrame,
-    known_tokens: Collection[str],
-    stop_words: Collection[str],
+    known_tokens: WordList,
+    stop_words: WordList,
     min_reviews: int = 10,
     min_odds: int = 2,
 ) -> DataFrame:
@@ -127,8 +126,8 @@ def lexicon_candidates(
     ``polarity`` is the log of the ratio of the word's smoothed rates in the two kinds of review.
     """
     counts = checkpoint(
-        reviews.where("rating IN (1, 2, 4, 5)")
-        .select("rating", each_and_null(F.array_distinct(words(stop_words))).alias("token"))
+        with_words(reviews.where("rating IN (1, 2, 4, 5)"), stop_words)
+        .select("rating", each_and_null(F.array_distinct("tokens")).alias("token"))
         .groupBy("token")
         .agg(F.expr("count_if(rating > 3) AS high_reviews"), F.expr("count_if(rating < 3) AS low_reviews"))
         .where(f"high_reviews + low_reviews >= {min_reviews}")
@@ -138,19 +137,19 @@ def lexicon_candidates(
     for_low = exact(F.expr("low_reviews + 1")) * (all_high + 2)
     return (
         counts.where("token IS NOT NULL")
-        .join(small_table(reviews.sparkSession, zip(known_tokens), "token string"), "token", "anti")
+        .join(as_table(reviews.sparkSession, known_tokens).toDF("token"), "token", "anti")
         .where((for_high >= for_low * min_odds) | (for_low >= for_high * min_odds))
         .withColumn("polarity", F.log(for_high.cast("double") / for_low.cast("double")))
     )
 
 
-def _word_counts(reviews: DataFrame, stop_words: Collection[str], by: Column | str) -> DataFrame:
+def _word_counts(reviews: DataFrame, stop_words: WordList, by: Column | str) -> DataFrame:
     """Per ``word`` and ``by``: its ``frequency``, and the number and score units of the reviews that hold it.
 
     A review's distinct words are ``listed`` again after its ``length`` tokens, so one grouping makes both
     counts without a shuffle by review.
     """
-    listed = reviews.withColumn("tokens", words(stop_words)).withColumns(
+    listed = with_words(reviews, stop_words).withColumns(
         {
             "units": score_units(),
             "length": F.size("tokens"),

@@ -1,6 +1,7 @@
 """Sentiment scores for a text column.
 
-Scoring is a narrow transformation: it needs no join, shuffle or row key, and works on streams as well.
+Scoring is a narrow transformation: it needs no join, shuffle or row key, and works on streams as well. Only a
+lexicon that is given as a table, being too large to ship, is joined to the tokens.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from earshot import schemas
 from earshot.functions import sentiment
 from earshot.functions.arrays import once
 from earshot.functions.labels import sentiment_label
-from earshot.functions.valence import Lexicon, Phrases, opinion_words, phrases_in, valence_sums
+from earshot.functions.valence import Lexicon, Phrases, opinion_words, phrases_in, token_forms, valence_sums
+from earshot.operators.word_joins import with_entries
 
 
 def score(
     rows: DataFrame,
-    lexicon: Lexicon,
+    lexicon: Lexicon | DataFrame | Column,
     text: str = "review_text",
     phrases: Phrases | None = None,
     tags: Mapping[str, Column] | None = None,
@@ -31,10 +33,11 @@ def score(
     """
     tags = tags or {}
     added = [name for name in schemas.SENTIMENT.names if name not in rows.columns]
+    prepared, lexicon = _with_lexicon(rows, lexicon, text)
     found = F.struct(valence_sums(text, lexicon, phrases).alias("_sums"), *[tags[name].alias(name) for name in tags])
     # Behind generators, nothing is computed a second time for a filter on the result.
     return (
-        rows.select("*", F.inline(F.array(found)))
+        prepared.select("*", F.inline(F.array(found)))
         .select("*", "_sums.*", sentiment.emphasis(text).alias("_emphasis"))
         .withColumn("sentiment_compound", once(sentiment.compound()))
         .withColumns({**sentiment.shares(), "sentiment_label": sentiment_label()})
@@ -55,18 +58,20 @@ def unscored(cleaned: DataFrame) -> DataFrame:
 
 def token_valences(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases | None = None) -> DataFrame:
     """One row per opinion word of each review, with the valence that it contributes to the score."""
+    reviews, lexicon = _with_lexicon(reviews.select("id", "review_text"), lexicon)
     return reviews.select("id", F.inline(opinion_words("review_text", lexicon, phrases)))
 
 
 def phrase_effects(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases = sentiment.SET_PHRASES) -> DataFrame:
     """The reviews scored with set phrases, beside the ``phrases`` found and the word-by-word score and label."""
+    reviews, lexicon = _with_lexicon(reviews, lexicon)
     tags = {"_by_word": valence_sums("review_text", lexicon), "phrases": phrases_in("review_text", phrases)}
     return (
         score(reviews, lexicon, phrases=phrases, tags=tags)
         .select("*", "_by_word._valence", sentiment.emphasis("review_text").alias("_emphasis"))
         .withColumn("word_compound", once(sentiment.compound()))
         .withColumn("word_label", sentiment_label("word_compound"))
-        .drop("_by_word", "_valence", "_emphasis")
+        .drop("_by_word", "_valence", "_emphasis", "_entries")
     )
 
 
@@ -92,3 +97,13 @@ def label_changes(reviews: DataFrame, updates: DataFrame, lexicon: Lexicon) -> D
             F.expr("avg(sentiment_compound - old_compound) AS avg_shift"),
         )
     )
+
+
+def _with_lexicon(
+    rows: DataFrame, lexicon: Lexicon | DataFrame | Column, text: str = "review_text"
+) -> tuple[DataFrame, Lexicon | Column]:
+    """A lexicon table becomes a column with each row's share of it."""
+    if not isinstance(lexicon, DataFrame):
+        return rows, lexicon
+    entries = lexicon.select(*schemas.LEXICON.names)
+    return with_entries(rows, token_forms(text), entries).drop("_tokens"), F.col("_entries")

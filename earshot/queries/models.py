@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.learning import clusters, forecast, stars, text_models, topics, word_network
 from earshot.operators.aspects import aspect_sentiment
+from earshot.operators.word_joins import either
 from earshot.queries.common import cleaned, scored
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import checkpoint
@@ -74,4 +75,4 @@ def suggest_aspect_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics learned from the texts, with each one's leading words, share and sentiment."""
     inputs = Inputs(spark, data_dir)
-    return topics.discover_topics(scored(inputs), inputs.stop_words | set(inputs.lexicon))
+    return topics.discover_topics(scored(inputs), either(spark, inputs.stop_words, inputs.lexicon))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from earshot import schemas
 from earshot.functions.sentiment import MODIFIERS, PHRASE_KINDS, SET_PHRASES, phrase_entries
 from earshot.functions.valence import Phrases
+from earshot.operators.joins import fits_broadcast
 from earshot.schemas import SchemaError, check_schema
 from earshot.sources import starter_pack
 from earshot.sources.files import Folder
@@ -22,29 +23,40 @@ from earshot.sources.formats import CSV
 
 log = logging.getLogger(__name__)
 
+# A word list whose files take no more than this is not measured row by row.
+TINY_LIST_BYTES = 64 << 10
+
 
 class Inputs:
     """A folder with one ``<table>.parquet`` or ``<table>.csv``, file or folder, per input table.
 
-    The starter pack stands in for any word list that the folder lacks or that ``starter_lists`` names.
+    A missing word list is an error. The starter pack stands in only when asked: for the ``starter_lists``, and with
+    ``fill_gaps`` for any list that the folder lacks.
+
+    A list is measured before it is read into memory. A lexicon or stop words that are too large to ship to every
+    executor are handed over as tables, which the operators join. Any other list of that size is an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str, starter_lists: Collection[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, starter_lists: Collection[str] = (), fill_gaps: bool = False):
         self.spark = spark
-        self._starter_lists = starter_lists
+        self._starter_lists, self._fill_gaps = starter_lists, fill_gaps
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._opened: dict[tuple[str, StructType], DataFrame] = {}
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """Read the declared columns of a table; a missing or mistyped column is an error."""
-        if self._folder.exists(f"{name}.parquet"):
-            self._check_files(name, schema)
-        return self._read(name, schema)
+        if (name, schema) not in self._opened:
+            if self._folder.exists(f"{name}.parquet"):
+                self._check_files(name, schema)
+            self._opened[name, schema] = self._read(name, schema)
+        return self._opened[name, schema]
 
     def stream(self, name: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
         """Read a Parquet table as a stream that picks up files as they are added to it."""
         self._check_files(name, schema)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default, Spark would pass over a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # The braces make the path a glob, which the file source accepts for a single file too.
         return reader.parquet(self._folder.child(f"{{{name}.parquet}}"))
 
@@ -69,7 +81,7 @@ class Inputs:
         return self.table("products", schemas.PRODUCTS)
 
     @cached_property
-    def lexicon(self) -> dict[str, tuple[str, float]]:
+    def lexicon(self) -> dict[str, tuple[str, float]] | DataFrame:
         """Token to its kind and weight.
 
         A ``lexicon.txt`` in the form in which lexicons are usually published, a token and its valence per
@@ -78,18 +90,26 @@ class Inputs:
         if "lexicon" not in self._starter_lists and self._folder.exists("lexicon.txt"):
             reader = self.spark.read.schema("token string, weight double").options(sep="\t", quote="")
             lines = reader.csv(self._folder.child("lexicon.txt"))
+            self._require_shippable("lexicon", lines)
             words = {token.lower(): ("word", weight) for token, weight in _collected("lexicon", lines)}
             return {**words, **MODIFIERS}
+        if (table := self._too_large_to_ship("lexicon")) is not None:
+            return table
         return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon")}
 
     @cached_property
     def set_phrases(self) -> Phrases:
         """The scorer's own set phrases, added to or overruled by the optional table ``set_phrases``."""
-        listed = self._checked("set_phrases", schemas.SET_PHRASES, keyed=True) if self._has("set_phrases") else []
+        return self._has("set_phrases") and self.required_phrases or SET_PHRASES
+
+    @cached_property
+    def required_phrases(self) -> Phrases:
+        """Like ``set_phrases``, but the table must exist, and an empty one stands for no phrases at all."""
+        listed = self._checked("set_phrases", schemas.SET_PHRASES, keyed=True)
         for phrase, kind, _ in listed:
             if kind not in PHRASE_KINDS or not phrase.split():
                 raise SchemaError(f"set_phrases: {phrase!r} needs a word, and a kind among {', '.join(PHRASE_KINDS)}")
-        return {**SET_PHRASES, **{row[0].lower(): phrase_entries(*row) for row in listed}}
+        return {**SET_PHRASES, **{row[0].lower(): phrase_entries(*row) for row in listed}} if listed else {}
 
     @cached_property
     def theme_keywords(self) -> dict[str, str]:
@@ -115,8 +135,10 @@ class Inputs:
         return dict(self._word_list("pain_actions"))
 
     @cached_property
-    def stop_words(self) -> set[str]:
+    def stop_words(self) -> set[str] | DataFrame:
         """The union of all stop word lists."""
+        if (table := self._too_large_to_ship("stop_words")) is not None:
+            return table.select("word").distinct()
         return {word for word, _ in self._word_list("stop_words")}
 
     def _check_files(self, name: str, schema: StructType) -> None:
@@ -135,15 +157,36 @@ class Inputs:
     def _has(self, name: str) -> bool:
         return any(self._folder.exists(name + kind) for kind in (".parquet", ".csv"))
 
+    def _ships(self, name: str, word_list: DataFrame) -> bool:
+        size = sum(map(self._folder.size, self._folder.matching(f"{name}.{{parquet,csv,txt}}")))
+        return size <= TINY_LIST_BYTES or fits_broadcast(word_list)
+
+    def _require_shippable(self, name: str, word_list: DataFrame) -> None:
+        if not self._ships(name, word_list):
+            raise SchemaError(f"{name}: the word list is too large to ship to every executor")
+
+    def _too_large_to_ship(self, name: str) -> DataFrame | None:
+        """Such a list as a table, checked without being collected; None for any other."""
+        schema, keyed = schemas.WORD_LISTS[name]
+        if name in self._starter_lists or not self._has(name) or self._ships(name, table := self.table(name, schema)):
+            return None
+        if not table.where(" OR ".join(f"{column} IS NULL" for column in table.columns)).isEmpty():
+            raise SchemaError(f"{name}: every row needs a value in {', '.join(table.columns)}")
+        check_key(name, table.withColumn("row", F.struct("*")), table.columns[0] if keyed else "row")
+        return table
+
     def _word_list(self, name: str) -> list[tuple]:
-        if name in self._starter_lists or not self._has(name):
-            log.log(logging.INFO if name in self._starter_lists else logging.WARNING, "using the starter %s", name)
+        if name in self._starter_lists or self._fill_gaps and not self._has(name):
+            log.info("using the starter %s", name)
             return starter_pack.WORD_LISTS[name]
         return self._checked(name, *schemas.WORD_LISTS[name])
 
     def _checked(self, name: str, schema: StructType, keyed: bool) -> list[tuple]:
         """The rows of a word list, once its columns and its key have been checked."""
-        rows = _collected(name, self.table(name, schema))
+        if not self._has(name):
+            raise SchemaError(f"{name}: the word list is missing from {self.path}")
+        self._require_shippable(name, table := self.table(name, schema))
+        rows = _collected(name, table)
         for key, count in Counter(row[0] if keyed else row for row in rows).most_common(1):
             if count > 1:
                 raise SchemaError(f"{name}: {key!r} must be unique, but is there {count} times")
@@ -151,7 +194,7 @@ class Inputs:
 
 
 def _collected(name: str, word_list: DataFrame) -> list[tuple]:
-    """A hand-kept list, which does not grow with the reviews. Spark broadcasts it if it is too large for a task."""
+    """A list that has been measured. Spark broadcasts it if it is too large for a task."""
     rows = list(map(tuple, word_list.collect()))
     if any(None in row for row in rows):
         raise SchemaError(f"{name}: every row needs a value in {', '.join(word_list.columns)}")
