@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from earshot import schemas
 from earshot.operators.browsing import Filters
-from earshot.plans import deliveries, exports, intake, runs
+from earshot.plans import deliveries, erasure, exports, intake, listing, runs
 from earshot.plans.panels import PANELS, Panels
 from earshot.queries.catalog import all_queries
 from earshot.session import build_session
@@ -35,18 +35,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run all stages, or the named ones, from an input folder into a store."""
-    inputs, store = Inputs(spark, options.input), Store(spark, options.store)
+    inputs, store = _inputs_and_store(spark, options)
     run_date = options.run_date or (options.resume and runs.recorded_run_date(store)) or date.today()
-    return runs.run(inputs, store, run_date, options.stages, options.resume)
+    return runs.run(inputs, store, run_date, options.stages, options.resume, options.set_phrases)
 
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Merge a later delivery into a store, score it, and refresh campaign metrics and voice tables."""
-    inputs, store = Inputs(spark, options.input), Store(spark, options.store)
+    inputs, store = _inputs_and_store(spark, options)
     updates = inputs.table(options.table, schemas.RAW_REVIEWS)
     return {"applied": deliveries.take_in_delivery(store, updates, options.name, options.run_date, inputs)}
 
 
+def index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Sort and index a copy of the stored reviews, so that filters and searches read little of them."""
+    listing.build_listing(Store(spark, options.store))
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Erase customers from a store, and list the earlier versions that must be removed to finish that."""
+    inputs, store = _inputs_and_store(spark, options)
+    requests = inputs.table(options.table, schemas.ERASURE_REQUESTS)
+    return erasure.erase_customers(store, requests, runs.recorded_run_date(store) or date.today(), inputs)._asdict()
+
+
 def validate(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Split raw reviews into accepted and quarantined rows, and count the violations."""
     inputs = Inputs(spark, options.input)
@@ -60,7 +72,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current from a streaming input."""
-    inputs, store = Inputs(spark, options.input), Store(spark, options.store)
+    inputs, store = _inputs_and_store(spark, options)
     start_job(options.job, inputs, store, options.run_date, options.interval).awaitTermination()
 
 
@@ -88,8 +100,10 @@ def export(spark: SparkSession, options: argparse.Namespace) -> dict:
 def show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a panel of the dashboard from a store."""
     products = Inputs(spark, options.input).products if options.input else None
-    panels = Panels(Store(spark, options.store), _filters(options), options.term, options.page, options.focal, products)
-    getattr(panels, options.panel)().show(options.rows, truncate=60)
+    view = options.term, options.page, options.focal, products, options.cursor
+    panels = Panels(Store(spark, options.store), _filters(options), *view)
+    panel = getattr(panels, options.panel)()
+    panel.show(options.rows, truncate=False if "cursor" in panel.columns else 60)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +115,10 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _inputs_and_store(spark: SparkSession, options: argparse.Namespace) -> tuple[Inputs, Store]:
+    return Inputs(spark, options.input, fill_gaps=options.starter_pack), Store(spark, options.store)
+
+
 def _filters(options: argparse.Namespace) -> Filters:
     return Filters(**{field.name: getattr(options, field.name) for field in fields(Filters)})
 
@@ -117,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "input": {"required": True, "help": "folder of input tables and word lists"},
         "store": {"required": True, "help": "folder of stored tables"},
         "run-date": {"type": date.fromisoformat, "default": date.today(), "help": "given to undated reviews"},
+        "starter-pack": {"action": "store_true", "help": "use the built-in list for any word list that is missing"},
     }
 
     def add(command, *common: str) -> argparse.ArgumentParser:
@@ -126,20 +145,25 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **shared[name])
         return sub
 
-    sub = add(run, "input", "store", "run-date")
+    sub = add(run, "input", "store", "run-date", "starter-pack")
     sub.set_defaults(run_date=None)
     sub.add_argument("--stages", nargs="+", choices=runs.FULL_RUN, default=runs.FULL_RUN)
     sub.add_argument("--etl", dest="stages", action="store_const", const=runs.ETL_RUN, help="skip text work")
     sub.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    sub.add_argument("--set-phrases", action="store_true", help="score the phrases of set_phrases as a whole")
 
-    sub = add(deliver, "input", "store", "run-date")
+    sub = add(deliver, "input", "store", "run-date", "starter-pack")
     sub.add_argument("name", help="identifies the delivery, so that it is applied only once")
     sub.add_argument("--table", default="review_updates", help="the input table that holds it")
 
+    sub = add(erase, "input", "store", "starter-pack")
+    sub.add_argument("--table", default="erasure_requests", help="the input table with a customer_name per request")
+
+    add(index, "store")
     add(validate, "input", "store")
     add(ingest, "input", "store")
 
-    sub = add(stream, "input", "store", "run-date")
+    sub = add(stream, "input", "store", "run-date", "starter-pack")
     sub.add_argument("job", choices=JOBS)
     sub.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
 
@@ -152,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("panel", choices=PANELS)
     sub.add_argument("--term", default="", help="text to search for")
     sub.add_argument("--page", type=int, default=0)
+    sub.add_argument("--cursor", default="", help="of the row at which next_reviews or previous_reviews starts")
     sub.add_argument("--focal", default="", help="part of the names of the products that the monthly chart follows")
     sub.add_argument("--input", help="folder with the catalogue, whose brands the product chart leaves out")
     sub.add_argument("--rows", type=int, default=100, help="how many rows to print")

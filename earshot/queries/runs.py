@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -11,10 +12,11 @@ from earshot import schemas
 from earshot.functions.literals import small_table
 from earshot.operators.tallies import stacked
 from earshot.operators.themes import theme_tallies
-from earshot.plans import deliveries, reports, stages
+from earshot.plans import deliveries, erasure, reports, stages
 from earshot.plans.runs import ETL_RUN, FINAL_STAGE, run
 from earshot.queries.common import RUN_DATE, new_store, scored_store
 from earshot.sources.inputs import Inputs
+from earshot.sources.scratch import written
 from earshot.sources.store import Store
 
 DELIVERY = "review_updates"
@@ -36,6 +38,20 @@ def full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> D
     return reports.store_summary(store)
 
 
+def full_run_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full run and a later delivery that both score set phrases; report the derived tables after each."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+
+    def report(phase: str) -> DataFrame:
+        summary = reports.store_summary(store, list(reports.SCORES), sentiment_total=reports.SCORES)
+        return summary.selectExpr(f"'{phase}' AS phase", "*")
+
+    run(inputs, store, RUN_DATE, set_phrases=True)
+    after_run = report("run")
+    deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
+    return after_run.union(report("delivery"))
+
+
 def starter_pack_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A full run from reviews and campaigns alone, with the starter pack for all six word lists."""
     store = new_store(spark)
@@ -69,10 +85,10 @@ class StoreWithOutage(Store):
         super().__init__(spark, root)
         self.failing_table = failing_table
 
-    def write(self, table: str, rows: DataFrame, bucket_by: str | None = None) -> None:
+    def write(self, table: str, rows: DataFrame, key: Sequence[str] = (), **parquet_options: object) -> None:
         if table == self.failing_table:
             raise Outage(table)
-        super().write(table, rows, bucket_by)
+        super().write(table, rows, key, **parquet_options)
 
 
 def resume_full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -102,7 +118,7 @@ def score_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored campaign metrics up to date after a delivery of new, edited and late reviews."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, with_campaigns=True, bucket_by="review_id")
+    store = scored_store(inputs, with_campaigns=True, bucketed=True)
     stages.analytics(store)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     return store.read("campaign_metrics")
@@ -111,7 +127,7 @@ def refresh_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored themes up to date after a delivery, without searching unchanged reviews again."""
     inputs = Inputs(spark, data_dir)
-    store, keywords = scored_store(inputs, bucket_by="review_id"), inputs.theme_keywords
+    store, keywords = scored_store(inputs, bucketed=True), inputs.theme_keywords
     stages.write_themes(store, theme_tallies(store.read("cleaned_reviews"), keywords), keywords)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     themes = store.read("review_themes").join(store.read("previous_mentions"), "theme", "left")
@@ -121,7 +137,7 @@ def refresh_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all five stored voice tables up to date together after a delivery, and list their rows."""
     inputs = Inputs(spark, data_dir)
-    store = scored_store(inputs, bucket_by="review_id")
+    store = scored_store(inputs, bucketed=True)
     stages.voice(store, inputs)
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     rows = stacked(
@@ -134,7 +150,16 @@ def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*key, *rows.drop(*key).columns)
 
 
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from a full run's store everyone who gave one star in the later delivery; report what is left."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    run(inputs, store, RUN_DATE)
+    before = written(reports.store_summary(store).selectExpr("table_name", "row_count AS rows_before"))
+    erasure.erase_customers(store, inputs.review_updates.where("rating = 1"), RUN_DATE, inputs)
+    return before.join(reports.store_summary(store, text_length=reports.TEXT_LENGTHS), "table_name")
+
+
 def _merged_store(inputs: Inputs) -> Store:
-    store = scored_store(inputs, bucket_by="review_id")
+    store = scored_store(inputs, bucketed=True)
     deliveries.merge_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE)
     return store

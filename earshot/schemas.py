@@ -60,6 +60,7 @@ PAIN_PATTERNS = columns(pain_point=TEXT, pattern=TEXT)
 PAIN_ACTIONS = columns(pain_point=TEXT, recommended_action=TEXT)
 STOP_WORDS = columns(word=TEXT, list_name=TEXT)
 SET_PHRASES = columns(phrase=TEXT, kind=TEXT, weight=DOUBLE)
+ERASURE_REQUESTS = columns(customer_name=TEXT)
 
 # Each word list's schema, and whether its first column is a key.
 WORD_LISTS = {

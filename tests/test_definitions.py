@@ -69,6 +69,9 @@ def test_on_empty_tables(on_empty_tables, empty, name):
         assert_same_rows(rows, empty.rows(name))
     elif name == "starter_pack_run":
         assert_same_rows(rows, empty.rows("full_run"))
+    elif name in ("erase_customers", "full_run_phrases"):
+        assert len(rows) == {"erase_customers": 9, "full_run_phrases": 14}[name]
+        assert all(value == 0 for row in rows for value in row.values() if not isinstance(value, str))
     elif name == "set_phrase_impact":
         unused = {"review_count": 0, "changed_labels": 0, "avg_shift": None}
         assert_same_rows(rows, [{"phrase": phrase, **unused} for phrase in SET_PHRASES])
