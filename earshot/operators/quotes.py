@@ -22,6 +22,8 @@ from earshot.operators.ordering import top
 from earshot.operators.tallies import MEASURES, added_up, stacked, tally
 from earshot.sources.scratch import written
 
+Patterns = Mapping[str, str]
+
 KEY = ("kind", "tag", "product_name", "sentiment_label")
 CANDIDATES = 4
 
@@ -30,7 +32,7 @@ _IS_QUOTED = "sentiment_label != 'Neutral'"
 _HAS_RUN_OUT = f"({_IS_QUOTED} AND reviews > 0 AND size(candidates) = 0) IS TRUE"
 
 
-def mentions(reviews: DataFrame, keywords: AspectKeywords, patterns: Mapping[str, str], *carried: str) -> DataFrame:
+def mentions(reviews: DataFrame, keywords: AspectKeywords, patterns: Patterns, *carried: str) -> DataFrame:
     """One row per ranked, scored review and ``tag`` of the ``kind`` 'aspect' or 'pain'. Texts are searched once."""
     if "delivery" not in reviews.columns:
         reviews = reviews.withColumn("delivery", F.lit(None).cast("string"))
@@ -51,7 +53,7 @@ def quote_tallies(found: DataFrame, *by: str) -> DataFrame:
     return tallies.withColumn("candidates", F.coalesce("candidates", F.array()))
 
 
-def changes(arrived: DataFrame, withdrawn: DataFrame, keywords: AspectKeywords, patterns: Mapping[str, str]) -> DataFrame:
+def changes(arrived: DataFrame, withdrawn: DataFrame, keywords: AspectKeywords, patterns: Patterns) -> DataFrame:
     """The tallies of the arrived reviews, with ``sign`` 1, and those of the withdrawn ones, with -1."""
     signed = stacked([arrived.withColumn("sign", F.lit(1)), withdrawn.withColumn("sign", F.lit(-1))])
     return quote_tallies(mentions(signed, keywords, patterns, "sign"), "sign")
@@ -74,10 +76,11 @@ def carried_forward(earlier: DataFrame, change: DataFrame) -> DataFrame:
         .withColumn("still_listed", F.expr("filter(listed, one -> NOT array_contains(lost, one))"))
     )
     admitted = "filter(gained, one -> size(still_listed) = staying OR one <= array_max(listed))"
-    return combined.selectExpr(*KEY, *MEASURES, f"slice(sort_array(still_listed || {admitted}), 1, {CANDIDATES}) candidates")
+    first = f"slice(sort_array(still_listed || {admitted}), 1, {CANDIDATES})"
+    return combined.selectExpr(*KEY, *MEASURES, f"{first} AS candidates")
 
 
-def refilled(tallies: DataFrame, reviews: DataFrame, keywords: AspectKeywords, patterns: Mapping[str, str]) -> DataFrame:
+def refilled(tallies: DataFrame, reviews: DataFrame, keywords: AspectKeywords, patterns: Patterns) -> DataFrame:
     """The stored ``tallies``, with every list that has run out drawn anew from its product's ``reviews``."""
     empty, among = tallies.where(_HAS_RUN_OUT).select(*KEY), ["product_name", "sentiment_label"]
     if empty.isEmpty():

@@ -134,7 +134,7 @@ def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str,
 
 
 def write_quoting_tables(store: Store, lists: Inputs) -> Counts:
-    """Write ``aspect_sentiment`` and ``pain_points`` from ``quote_tallies``, which have just been brought up to date."""
+    """Write ``aspect_sentiment`` and ``pain_points`` from ``quote_tallies``, which have just been made current."""
     tallies = store.read("quote_tallies")
     with store.transaction():
         mark_current(store, "quote_tallies", quoted_words(lists))

@@ -16,7 +16,7 @@ from earshot.sources.files import Folder
 
 @dataclass
 class Table:
-    """The size of each of a table's ``parts``: files of its ``buckets``, or folders, by the expression ``day`` if any."""
+    """A table's ``parts`` and their sizes: files of its ``buckets``, or folders, by the expression ``day`` if any."""
 
     schema: dict[str, Any]
     day: str | None = None

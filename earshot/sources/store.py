@@ -1,6 +1,6 @@
 """The folder of Parquet tables that the jobs read and write. A job that fails leaves it as it was.
 
-A read is a plain scan. A table that changes is bucketed by key or laid out by day, and a change rewrites only its parts.
+A read is a plain scan. A table that changes is bucketed or laid out by day, and a change rewrites only its parts.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ class Store:
     def append(self, name: str, rows: DataFrame, day: str | None = None, replacing: Collection[str] = ()) -> None:
         """Add rows to a table. Only small folders are ever rewritten, so the cost does not grow with the table.
 
-        To lay it out by day, give ``day``, a SQL expression for a day number. Otherwise nothing is shuffled.
+        To lay it out by day, give ``day``, a SQL expression for a day number. Otherwise nothing is shuffled. The rows
+        take the place of the parts named as ``replacing``.
         """
         with self.transaction():
             table = self._draft.tables.get(name) or Table(rows.schema.jsonValue(), day and f"nvl({day}, 0)")
@@ -161,12 +162,12 @@ class Store:
         schema = StructType([*stored, *[column for column in more if column.name not in stored.names]])
         return self.spark.read.schema(schema).parquet(*map(self._folder.child, parts))
 
-    def _keyed(self, name: str, table: Table, parts: Collection[str], key: Sequence[str], *more: StructType) -> DataFrame:
+    def _keyed(self, name: str, table: Table, parts: list[str], key: Sequence[str], *more: StructType) -> DataFrame:
         if not table.buckets:
             return with_key(self._scan(table, parts, *more), key)
         return read_buckets(self.spark, StructType.fromJson(table.schema), self._folder.url(name), parts, table.buckets)
 
-    def _save(self, name: str, table: Table, rows: DataFrame, replaced: Collection[str] = (), **options: object) -> None:
+    def _save(self, name: str, table: Table, rows: DataFrame, replaced: Collection[str] = (), **options: Any) -> None:
         self.own_folders.add(folder := f"{name}/{uuid.uuid4().hex}")
         if table.buckets:
             write_buckets(rows, self._folder.url(folder), table.buckets)
@@ -182,7 +183,7 @@ class Store:
 
 
 def _parts_for(table: Table, rows: DataFrame) -> list[str]:
-    """The parts of the buckets or days that ``rows`` belong in; their count or the calendar bounds what is collected."""
+    """The parts of the buckets or days that ``rows`` belong in; the buckets or the calendar bound their number."""
     if not table.parts or not (table.buckets or table.day):
         return list(table.parts)
     places = rows.select(bucket_number(table.buckets) if table.buckets else F.expr(table.day)).distinct().collect()

@@ -37,7 +37,7 @@ VERSION_COLUMNS = tuple(name for name in MESSAGE_COLUMNS if name not in ("review
 def raw_reviews_with_directory(raw: DataFrame) -> DataFrame:
     """The stream for ``fold_raw_reviews``. A row arrives on the day that its file was written.
 
-    The directory has the lowest id of every review, also of one whose first copy was empty, so that later ones stay out.
+    The directory has the lowest id of every review, also of one whose first copy was empty, to keep later ones out.
     """
     dated = raw.withColumn(DAY, F.expr(utc_day_number("_metadata.file_modification_time")))
     return with_directory(dated, dated, F.min("id").alias("first_id"))
@@ -46,7 +46,7 @@ def raw_reviews_with_directory(raw: DataFrame) -> DataFrame:
 def fold_raw_reviews(store: Store, batch: DataFrame, lexicon: Lexicon, run_date: date) -> None:
     """Keep ``live_reviews`` equal to the cleaned and scored form of all raw rows so far."""
     rows, entries = rows_and_entries(store, batch)
-    leading = rows.join(entries, F.expr("id = first_id"), "semi")
+    leading = rows.join(entries, F.expr("id = first_id"), "semi").dropDuplicates(["id"])
     kept = score(repaired(leading, run_date).select(*schemas.KEPT_REVIEWS.names, DAY), lexicon)
 
     arrived = rows.groupBy("review_id").agg(F.min("id").alias("id"), F.count("*").alias("count"))

@@ -49,7 +49,8 @@ def test_nothing_of_an_erased_customer_is_left_in_any_file(spark, tmp_path):
     before, store.failing_table = {name: store.parts(name) for name in store.tables()}, "cleaned_reviews"
     with pytest.raises(runs.Outage):
         erase_customers(store, requests(spark, names), RUN_DATE, inputs)
-    assert {name: store.parts(name) for name in store.tables()} == before and store.read("raw_reviews").count() == len(raw)
+    assert {name: store.parts(name) for name in store.tables()} == before
+    assert store.read("raw_reviews").count() == len(raw)
 
     store.failing_table = None
     assert erase_customers(store, requests(spark, names), RUN_DATE, inputs) == (True, [])
@@ -65,7 +66,7 @@ def test_nothing_of_an_erased_customer_is_left_in_any_file(spark, tmp_path):
     assert {name: store.parts(name) for name in store.tables()} == after
 
 
-def test_deliveries_survive_and_the_files_of_earlier_jobs_are_named_not_removed(copied_store, odd_inputs, tmp_path, capsys):
+def test_deliveries_survive_and_older_files_are_named_not_removed(copied_store, odd_inputs, tmp_path, capsys):
     store, folder = copied_store, tmp_path / "input"
     deliveries.take_in_delivery(store, odd_inputs.review_updates, "later", RUN_DATE, odd_inputs)
     odd_tables.write(folder, odd_tables.build())
@@ -88,7 +89,8 @@ def test_deliveries_survive_and_the_files_of_earlier_jobs_are_named_not_removed(
 def test_the_query_counts_what_is_left(spark, tmp_path, odd):
     tables = odd_tables.build()
     tables["review_updates"] = [row for row in tables["review_updates"] if row["customer_name"] in ("Ann", "", None)]
-    rest = without(tables["raw_reviews"], [row["customer_name"] for row in tables["review_updates"] if row["rating"] == 1])
+    names = [row["customer_name"] for row in tables["review_updates"] if row["rating"] == 1]
+    rest = without(tables["raw_reviews"], names)
     expected = Expected(odd_tables.write(tmp_path / "rest", tables | {"raw_reviews": rest}))
     with treated_as_huge():
         found = rows_of(runs.erase_customers(spark, odd_tables.write(tmp_path / "all", tables)))

@@ -41,8 +41,8 @@ def assert_finds_what_a_scan_does(store, terms):
 def test_hits_equal_the_scan_before_and_after_deliveries_and_once_out_of_date(copied_store, odd_inputs, monkeypatch):
     store, updates = copied_store, odd_inputs.review_updates
     listing.build_listing(store)
-    odd_terms = ["", "é", ":)", "👍", "GRÖ", "İ", "c:\\", "${x}", "bootsweb", "fit.velmorra", "d\r\n", "tent tent", "qqq"]
-    assert_finds_what_a_scan_does(store, odd_terms)
+    odd_terms = ["", "é", ":)", "👍", "GRÖ", "İ", "c:\\", "${x}", "d\r\n", "tent tent", "qqq"]
+    assert_finds_what_a_scan_does(store, [*odd_terms, "bootsweb", "fit.velmorra"])
 
     deliveries.merge_delivery(store, updates.where("id < 200"), "first", RUN_DATE)
     deliveries.merge_delivery(store, updates, "second", RUN_DATE)
@@ -89,6 +89,7 @@ def test_a_panel_turns_pages_both_ways_without_setting_any_hit_aside(finished_st
     monkeypatch.setattr(browsing, "checkpoint", None)
     first = view().next_reviews().collect()
     second = view(cursor=first[-1].cursor).next_reviews().collect()
-    assert [row.id for row in second] == numbered and view(cursor=second[0].cursor).previous_reviews().collect() == first
+    assert [row.id for row in second] == numbered
+    assert view(cursor=second[0].cursor).previous_reviews().collect() == first
     with pytest.raises(ValueError, match="no cursor"):
         view(cursor="7B7D").next_reviews()

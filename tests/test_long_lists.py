@@ -18,7 +18,14 @@ from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, treated_as_huge
 
 JOINED = ("score_reviews", "token_valences", "review_tokens", "keyword_frequency", "learn_lexicon_candidates")
-SHIPPED = ("review_tokens", "pain_points", "uncovered_complaints", "winback_audience", "word_list_coverage", "voice_kpis")
+SHIPPED = (
+    "review_tokens",
+    "pain_points",
+    "uncovered_complaints",
+    "winback_audience",
+    "word_list_coverage",
+    "voice_kpis",
+)
 
 
 def results(spark, data_dir, names):
@@ -76,7 +83,8 @@ def test_a_huge_list_is_checked_without_being_collected(spark, tmp_path, monkeyp
 def test_five_thousand_patterns_give_the_plain_result_with_a_plan_of_the_same_size(spark):
     dice, shapes = random.Random(1), [r"{}\s+{}", "{}(ed|s)?|{}x", "({}|{})", "{} ?{}"]
     vocabulary = [f"w{number}" for number in range(3_000)]
-    listed = {f"p{at}": dice.choices(shapes, [20, 20, 1, 20])[0].format(*dice.sample(vocabulary, 2)) for at in range(5_000)}
+    drawn = dice.choices(shapes, [20, 20, 1, 20], k=5_000)
+    listed = {f"p{at}": shape.format(*dice.sample(vocabulary, 2)) for at, shape in enumerate(drawn)}
     spoken = [pattern.replace(r"\s+", "  ").replace("?", "").upper() for pattern in listed.values()]
     texts = [" ".join(dice.sample(spoken, dice.randrange(4))) for _ in range(60)]
     columns = "review_text string, sentiment_label string, sentiment_compound double, product_name string"

@@ -91,7 +91,8 @@ class Channel:
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(streams.stream_clean_reviews, "live_reviews"), (streams.stream_review_upserts, "latest_reviews")]
+    ("query", "table"),
+    [(streams.stream_clean_reviews, "live_reviews"), (streams.stream_review_upserts, "latest_reviews")],
 )
 def test_new_reviews_touch_no_stored_row_and_edits_only_their_folder(spark, tmp_path, monkeypatch, query, table):
     channel, sought, keyed = Channel(spark, query, tmp_path), set(), Store._keyed
