@@ -79,8 +79,8 @@ def test_an_empty_table_has_no_secrets(spark):
 def test_scans_and_redactions_can_be_chained_and_filtered_without_a_write(spark):
     docs = pii.redact_personal_data(table(spark, [(1, "kim@mail.example AKIAABCDEFGHIJKLMN"), (2, "plain"), (3, None)]))
     assert tuples(secret_scan.find_secrets(docs).where("size(spans) > 0"), "doc_id") == [(1,)]
-    back = pieces.decode(pieces.encode(secret_scan.redact_secrets(docs).where("text != 'plain'"))).where("decoded != ''")
-    assert tuples(back, "decoded") == [("[EMAIL] [ACCESS]",)]
+    back = pieces.decode(pieces.encode(secret_scan.redact_secrets(docs).where("text != 'plain'")))
+    assert tuples(back.where("decoded != ''"), "decoded") == [("[EMAIL] [ACCESS]",)]
 
 
 def test_the_query_reports_the_sample(spark, sample_dir):
