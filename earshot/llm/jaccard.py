@@ -40,8 +40,8 @@ LINKS_PER_TASK = 1_000_000
 # A token that this many sets have, among one set in SAMPLE_STEP, is common. Its frequency is estimated, not counted.
 SAMPLE_STEP, MIN_SAMPLED, MAX_COMMON = 64, 4, 100_000
 
-# A family is sorted by this many of the hub's tokens that each member lacks.
-GAPS = 8
+# A family is sorted by this many of the hub's tokens that each member lacks, in slices of at least so many rows.
+GAPS, SLICE_ROWS = 8, 128
 
 # The tiers of a family. The core links with the hub. The fringe has so many tokens of its own that it can link
 # only with smaller sets, and so never with another fringe. The rim is the rest.
@@ -157,15 +157,15 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
 def _shared_cells(sets: DataFrame) -> DataFrame:
     """A row for each set and ``token`` that another set has too, with the ``count`` of sets that have it.
 
-    The cells of a rare token are shuffled once and counted where they meet. Those of a common token, which would
-    crowd a task, are not shuffled at all. Counts only put the tokens in order, and any order finds the same links.
+    Cells are shuffled once, and counted where those of a token meet. Those of a common token, which would crowd a
+    task, are salted by their set instead. Counts only put the tokens in order, and any order finds the same links.
     """
     cells = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
     sampled = cells.where(F.xxhash64("doc_id") % SAMPLE_STEP == 0).groupBy("token").count()
     common = sampled.where(F.col("count") >= MIN_SAMPLED).orderBy(F.desc("count"), "token").limit(MAX_COMMON)
     common = F.broadcast(written(common.withColumn("count", F.col("count") * SAMPLE_STEP)))
-    rare = cells.join(common, "token", "anti").withColumn("count", F.count("*").over(Window.partitionBy("token")))
-    return rare.where("count > 1").unionByName(cells.join(common, "token"))
+    met = F.count("*").over(Window.partitionBy("token", F.when(F.isnotnull("count"), F.col("doc_id"))))
+    return cells.join(common, "token", "left").withColumn("count", F.coalesce("count", met)).where("count > 1")
 
 
 def _connected(sets: DataFrame, percent: int) -> DataFrame:
@@ -254,8 +254,9 @@ def _labelled(members: DataFrame, lowest: DataFrame) -> DataFrame:
     known = join_lookup(members, lowest.withColumnRenamed("node", "doc_id"), ["doc_id"], spread_by=["doc_id"])
     known = known.withColumn("component", F.coalesce("parent", "doc_id"))
     loads = known.groupBy("kin", "component", "weight").agg(F.sum("load").alias("load"))
-    large = loads.where(f"2 * load >= least(weight, {GROUP_WEIGHT})").selectExpr("kin", "component", "component AS label")
-    return join_lookup(known, written(large), ["kin", "component"], spread_by=["doc_id"])
+    large = loads.where(f"2 * load >= least(weight, {GROUP_WEIGHT})")
+    labels = written(large.selectExpr("kin", "component", "component AS label"))
+    return join_lookup(known, labels, ["kin", "component"], spread_by=["doc_id"])
 
 
 def _groups(members: DataFrame) -> DataFrame:
@@ -267,7 +268,7 @@ def _groups(members: DataFrame) -> DataFrame:
     bands = members.groupBy("band").agg(F.count("*").alias("size"), F.ceil(F.sum("load") / GROUP_WEIGHT).alias("parts"))
     members = join_lookup(members, written(bands), ["band"], spread_by=["doc_id"])
     groups = (
-        numbered(members, "nth", ["gaps", "doc_id"], within=["band"])
+        numbered(members, "nth", ["gaps", "doc_id"], within=["band"], slice_rows=SLICE_ROWS)
         .groupBy("band", "parts", F.expr("(nth - 1) * parts div size AS part"))
         .agg(F.collect_list(F.struct("doc_id", "n", "tokens")).alias("members"), F.min("n").alias("smallest"))
     )
@@ -280,9 +281,8 @@ def _tiles(members: DataFrame, pairs: DataFrame, percent: int, nearest_only: boo
     Groups with the same label are connected already. With ``nearest_only``, a group meets just the two at its own
     place in the order.
     """
-    groups = _groups(members)
-    outline = "struct(smallest AS n, union AS tokens)"
-    asking = groups.selectExpr("band.kin AS asking", "struct(band, part) AS own", "parts AS among", f"{outline} AS sought")
+    groups, own, outline = _groups(members), "struct(band, part) AS own", "struct(smallest AS n, union AS tokens)"
+    asking = groups.selectExpr("band.kin AS asking", own, "parts AS among", f"{outline} AS sought")
     asked = groups.where("part = 0").selectExpr("band.kin AS asked", "band", "parts")
     place = "own.part * parts div among"
     first, last = (place, f"least({place} + 1, parts - 1)") if nearest_only else ("0", "parts - 1")
@@ -298,8 +298,7 @@ def _tiles(members: DataFrame, pairs: DataFrame, percent: int, nearest_only: boo
         .where(_similar_sets(F.col("sought"), F.col("held"), percent))
         .select("own", "band", "part")
     )
-    queries = groups.selectExpr("struct(band, part) AS own", "members AS queries")
-    return qualified.join(groups, ["band", "part"]).join(queries, "own")
+    return qualified.join(groups, ["band", "part"]).join(groups.selectExpr(own, "members AS queries"), "own")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -111,7 +111,6 @@ def test_twice_the_templated_texts_take_about_twice_the_comparisons(spark, monke
     # The places lie apart, so that no text is near enough to the template to link with all others.
     for count in (4_000, 8_000):
         assert {label for _, _, label in components(spark, templated(count, range(4, 296, 4)), 4, 85)} == {0}
-    print(compared)
     assert compared[8_000] < 2.3 * compared[4_000]
 
 
