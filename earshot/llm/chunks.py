@@ -12,14 +12,16 @@ before the final window, and only that chunk counts it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import bounded, lists, ranges, run_starts, use_small_batches
+from earshot.llm.batches import bounded, lists, owners_of, ranges, run_starts, use_small_batches
 from earshot.llm.words import AT_WHITE_SPACE, Words
 
 # What no phrase crosses, and the symbol that stands for it in a chunk.
@@ -28,8 +30,7 @@ UNKNOWN_LANGUAGE = "und"
 
 MODULUS = 32
 
-# The phrases of a text outweigh it about this many times, so they get that many more shuffle partitions.
-PHRASE_GROWTH = 4
+# The phrases of about this much text are held in memory at a time, before the shuffle and after it.
 COUNTED_BYTES = 4 << 20
 
 
@@ -56,30 +57,38 @@ def chunk_dictionary(docs: DataFrame, max_words: int = 3, modulus: int = MODULUS
     return chunks.groupBy("lang", "chunk").agg(F.count("*").alias("frequency"))
 
 
-def phrase_counts(dictionary: DataFrame, max_words: int = 3, min_count: int = 1) -> DataFrame:
+def phrase_counts(dictionary: DataFrame, text_bytes: int, max_words: int = 3, min_count: int = 1) -> DataFrame:
     """The exact ``count`` of each ``phrase`` of up to ``max_words`` words that a ``lang`` has ``min_count`` times.
 
-    The empty phrase counts all words. ``dictionary`` must have been parsed for the same ``max_words``.
+    The empty phrase counts all words. ``dictionary`` is the parse, for the same ``max_words``, of ``text_bytes``.
 
     Most phrases occur once, and a shuffled row would weigh several times its phrase. So a task adds up its own
-    phrases and sends those with the same destination and count as one row. Phrases are dealt by their hash, so a
-    frequent word does not crowd any task, but they are added up by their text.
+    phrases and sends each hash bucket its share as one compressed row. There are as many buckets as keeps them
+    small, and the hash is that of the whole phrase, so a frequent word crowds none. Phrases are compared as text.
     """
-    partitions = PHRASE_GROWTH * int(dictionary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = text_bytes // COUNTED_BYTES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, COUNTED_BYTES):
-            yield from _bundles(batch, max_words, partitions)
+            firsts = run_starts(batch["lang"].dictionary_encode().indices.to_numpy())
+            for first, end in pairwise([*firsts, len(batch)]):
+                yield _bundles(batch[first:end], max_words, buckets)
+
+    def add_up(key: tuple[pa.Scalar, ...], bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in bundles:
+            held.append(_unbundled(batch))
+            if sum(table.nbytes for table in held) > 2 * held[0].nbytes + 16 * COUNTED_BYTES:
+                held = [_added_up(held)]
+        frequent = _added_up(held).filter(pc.field("count") >= min_count)
+        yield from frequent.add_column(0, "lang", pa.repeat(key[0], len(frequent))).to_batches()
 
     return (
         dictionary.selectExpr("lang", "chunk AS text", "frequency")
-        .mapInArrow(count, "destination int, lang string, count long, phrases string")
-        .repartitionById(partitions, "destination")
-        .selectExpr("destination", "lang", "count", "explode(split(phrases, ',')) AS phrase")
-        .groupBy("destination", "lang", "phrase")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-        .drop("destination")
+        .sortWithinPartitions("lang")
+        .mapInArrow(count, "lang string, bucket long, phrases binary, counts binary")
+        .groupBy("lang", "bucket")
+        .applyInArrow(add_up, "lang string, phrase string, count long")
     )
 
 
@@ -87,35 +96,54 @@ def _phrases(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pc.binary_join(lists(words.spelled(ranges(starts, lengths)), lengths), " ")
 
 
-def _bundles(chunks: pa.RecordBatch, max_words: int, partitions: int) -> Iterator[pa.RecordBatch]:
-    """For each phrase length in turn, the chunks' distinct phrases, joined by commas, with their weighted count."""
-    words, languages = Words(chunks["text"], AT_WHITE_SPACE), chunks["lang"].dictionary_encode()
+def _distinct_phrases(words: Words, frequencies: np.ndarray, max_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length in turn, the distinct phrases of some chunks: a start of each, its length, hash and count."""
     coded = words.spelled(np.arange(len(words.text))).dictionary_encode()
-    symbol, language = coded.indices.to_numpy(), languages.indices.to_numpy()[words.text]
+    symbol = coded.indices.to_numpy()
     is_word = symbol != coded.dictionary.index(BREAK).as_py()
 
-    # Equal phrases have equal numbers. The empty one is numbered by its language, and each word refines that.
+    # Equal phrases have equal numbers. All are empty at first, and each further word refines the numbering.
     starts = np.flatnonzero(is_word & (words.left >= max_words))
-    phrase = language[starts].astype(np.int64)
+    phrase = np.zeros_like(starts)
     for size in range(max_words + 1):
         if size:
-            starts, phrase = (some[is_word[starts + size - 1]] for some in (starts, phrase))
-            phrase = phrase * len(coded.dictionary) + symbol[starts + size - 1]
+            unbroken = is_word[starts + size - 1]
+            starts = starts[unbroken]
+            phrase = phrase[unbroken] * len(coded.dictionary) + symbol[starts + size - 1]
         order = np.argsort(phrase)
         starts, firsts = starts[order], run_starts(phrase[order])
-        phrase = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(starts)))
-        counts, at = np.add.reduceat(chunks["frequency"].to_numpy()[words.text[starts]], firsts), starts[firsts]
-        destination = words.grams(size)[at] % partitions if size else np.zeros_like(at)
-
-        order = np.lexsort((counts, destination * len(languages.dictionary) + language[at]))
-        counts, at, destination = counts[order], at[order], destination[order]
-        heads = run_starts(destination, language[at], counts)
-        listed = lists(_phrases(words, at, np.full(len(at), size)), np.diff(heads, append=len(at)))
-        yield pa.record_batch(
-            {
-                "destination": destination[heads].astype(np.int32),
-                "lang": languages.dictionary.take(language[at[heads]]),
-                "count": counts[heads],
-                "phrases": pc.binary_join(listed, ","),
-            }
-        )
+        phrase, at = owners_of(np.diff(firsts, append=len(starts))), starts[firsts]
+        hashes = words.grams(size)[at] if size else np.zeros_like(at)
+        yield at, np.full(len(at), size), hashes, np.add.reduceat(frequencies[words.text[starts]], firsts)
+
+
+def _bundles(chunks: pa.RecordBatch, max_words: int, buckets: int) -> pa.RecordBatch:
+    """The phrases of one language's chunks with their weighted counts, as a row per bucket."""
+    words = Words(chunks["text"], AT_WHITE_SPACE)
+    by_length = _distinct_phrases(words, chunks["frequency"].to_numpy(), max_words)
+    starts, lengths, hashes, counts = map(np.concatenate, zip(*by_length))
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    firsts = run_starts(bucket[order])
+    phrases = lists(_phrases(words, starts[order], lengths[order]), np.diff(firsts, append=len(order)))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.record_batch(
+        {
+            "lang": pa.repeat(chunks["lang"][0], len(firsts)),
+            "bucket": bucket[order[firsts]].astype(np.int64),
+            "phrases": pa.array([compress(some.as_buffer()) for some in pc.binary_join(phrases, BREAK)], pa.binary()),
+            "counts": pa.array(map(compress, np.split(counts[order], firsts)[1:]), pa.binary()),
+        }
+    )
+
+
+def _unbundled(bundles: pa.RecordBatch) -> pa.Table:
+    decompress = zstandard.ZstdDecompressor().decompress
+    phrases, counts = (list(map(decompress, bundles[name].to_pylist())) for name in ("phrases", "counts"))
+    phrases = pc.split_pattern(pa.array(phrases, pa.binary()).view(pa.string()), BREAK).flatten()
+    return pa.table({"phrase": phrases, "count": np.frombuffer(b"".join(counts), np.int64)})
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})

@@ -11,6 +11,7 @@ from earshot.operators.ordering import top
 from earshot.sources.scratch import written
 
 FULL_SCORE = 1_000_000
+BANDS_PER_DOUBLING = 16
 
 
 def mine_collocations(
@@ -27,15 +28,29 @@ def mine_collocations(
     A null language is 'und'. A null or empty text has no words, and one of any length is counted whole. Repeated
     rows count as often as they occur, an empty table gives no rows, and other columns are ignored.
     """
-    counts = written(phrase_counts(chunk_dictionary(docs, max_words, modulus), max_words, min_count))
+    (text_bytes,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    counts = written(phrase_counts(chunk_dictionary(docs, max_words, modulus), text_bytes, max_words, min_count))
     totals = counts.where("phrase = ''").selectExpr("lang", "count AS n")
     judged = _judged(_with_parts(counts, max_words), nested_percent)
     return join_lookup(judged, totals, ["lang"], ["phrase"]).select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def leading_collocations(collocations: DataFrame, count: int) -> DataFrame:
-    """Each language's first ``count`` phrases, with their ``rank``: by score, then count, then UTF-8 order."""
-    leading = top(collocations, count, [F.desc("score"), F.desc("a"), "phrase"], within=["lang"])
+    """Each language's first ``count`` phrases, with their ``rank``: by score, then count, then UTF-8 order.
+
+    A histogram of the scores shows how far down those reach, so that a language's other phrases are never sorted.
+    """
+    banded = written(collocations).withColumn("band", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    higher = "aggregate(filter(bands, other -> other.band > one.band), 0L, (total, other) -> total + other.count)"
+    reached = (
+        banded.groupBy("lang", "band")
+        .count()
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("band", "count")).alias("bands"))
+        .selectExpr("lang", f"array_min(filter(bands, one -> {higher} < {count}).band) AS lowest")
+    )
+    contenders = join_lookup(banded, written(reached), ["lang"], ["phrase"]).where("band >= lowest")
+    leading = top(contenders, count, [F.desc("score"), F.desc("a"), "phrase"], within=["lang"])
     return leading.select("lang", F.col("position").cast("long").alias("rank"), *collocations.drop("lang").columns)
 
 

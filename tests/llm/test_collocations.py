@@ -49,8 +49,10 @@ def rows():
 
 
 @pytest.mark.parametrize(("max_words", "modulus"), [(2, 2), (3, 1), (3, 4), (4, 10**9)])
-def test_every_occurrence_is_counted_once_wherever_the_triggers_fall(spark, rows, max_words, modulus):
-    found = chunks.phrase_counts(chunks.chunk_dictionary(table(spark, rows, DOCUMENTS), max_words, modulus), max_words)
+def test_every_occurrence_is_counted_once_wherever_the_triggers_fall(spark, rows, max_words, modulus, monkeypatch):
+    monkeypatch.setattr(chunks, "COUNTED_BYTES", 500)
+    dictionary = chunks.chunk_dictionary(table(spark, rows, DOCUMENTS), max_words, modulus)
+    found = chunks.phrase_counts(dictionary, 5_000, max_words)
     expected = [(lang, " ".join(words), count) for (lang, words), count in counted(rows, max_words).items()]
     assert tuples(found) == in_order(expected)
 
@@ -77,7 +79,8 @@ def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
     rows = [("en", "a b . .", many), ("en", "a . .", 1)]
     dictionary = small_table(spark, rows, "lang string, chunk string, frequency long")
     monkeypatch.setattr(collocations, "chunk_dictionary", lambda *_: dictionary)
-    assert tuples(collocations.mine_collocations(None)) == [("en", "a b", many, many + 1, many, 2 * many + 1, 999_999)]
+    found = collocations.mine_collocations(table(spark, [], DOCUMENTS))
+    assert tuples(found) == [("en", "a b", many, many + 1, many, 2 * many + 1, 999_999)]
 
 
 def test_ties_are_ranked_by_count_and_then_by_bytes(spark):
