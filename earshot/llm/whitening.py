@@ -12,15 +12,17 @@ squared and, as MLlib plans each product, the position of every block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from earshot.llm.batches import lists, use_small_batches
@@ -132,60 +134,63 @@ def _mean(n: int, sums: list) -> np.ndarray:
 
 
 class _RowBlocks:
-    """The column ``vector``, less its ``mean``, as a stored table of numbered blocks of ``height`` rows."""
+    """The column ``vector``, less its ``mean``, as a stored table of numbered blocks of ``height`` rows.
+
+    A short block is filled up with zeros, which add nothing to a product. Blocks pass between DataFrames and MLlib by
+    the calls that ``BlockMatrix`` itself makes, since a Python RDD in between would box and pickle every number.
+    """
 
     def __init__(self, rows: DataFrame, mean: np.ndarray, height: int):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _rebatched(batches, height):
-                centred = block["vector"].flatten().to_numpy().reshape(-1, len(mean)) - mean
-                yield pa.record_batch({"rows": lists(block["row"], [len(block)]), "values": [centred.tobytes()]})
+                centred = np.zeros((height, len(mean)))
+                centred[: len(block)] = block["vector"].flatten().to_numpy().reshape(len(block), -1) - mean
+                yield pa.record_batch({"rows": lists(block["row"], [len(block)]), "matrix": _matrix_column(centred)})
 
         self._spark, self._height, self._width = rows.sparkSession, height, len(mean)
         use_small_batches(self._spark)
         carried = F.col("row") if "row" in rows.columns else F.lit(True).alias("row")
         rows = rows.select(carried, F.col("vector").cast("array<double>"))
-        layout = StructType().add("rows", ArrayType(rows.schema["row"].dataType)).add("values", "binary")
+        layout = StructType().add("rows", ArrayType(rows.schema["row"].dataType)).add("matrix", MatrixUDT())
         # Serials are fixed by being written, so a block keeps its number when a lost task runs again.
         blocks = written(rows.mapInArrow(cut, layout).withColumn("serial", F.monotonically_increasing_id()))
         numbers = written(numbered(blocks.select("serial"), "nth", ["serial"]).selectExpr("serial", "nth - 1 AS block"))
-        self._blocks, self.count = join_lookup(blocks, numbers, ["serial"], spread_by=["serial"]), numbers.count()
-        self._values = self._blocks.select("block", "values").rdd
+        self._blocks = join_lookup(blocks, numbers, ["serial"], spread_by=["serial"])
+        self.count, self._partitions = numbers.count(), blocks.rdd.getNumPartitions()
 
     def scatter(self) -> np.ndarray:
         """The transpose times the matrix. Each cell of the product sums some of the blocks, and a tree the cells."""
-        side = math.isqrt(self._values.getNumPartitions() - 1) + 1
-        left = self._matrix(self.count, side, lambda block: (block, block // side % side))
-        right = self._matrix(self.count, side, lambda block: (block, block % side))
+        side = math.isqrt(self._partitions - 1) + 1
+        left = self._matrix(self.count, side, f"block, block div {side} % {side}")
+        right = self._matrix(self.count, side, f"block, block % {side}")
         cells = left.transpose().multiply(right).blocks
         return cells.map(lambda cell: cell[1].toArray()).treeReduce(np.add, depth=3)
 
     def times(self, factor: np.ndarray) -> DataFrame:
         """Each ``row`` with the ``product`` of its centred vector and ``factor``, which stands all down a diagonal."""
-        side, dense = math.isqrt(self.count - 1) + 1, _dense(factor)
+        side, dense = math.isqrt(self.count - 1) + 1, DenseMatrix(*factor.shape, factor.ravel(order="F"))
         copies = self._spark.sparkContext.range(side, numSlices=1 + side // 64).map(lambda at: ((at, at), dense))
         diagonal = BlockMatrix(copies, *factor.shape, *(side * length for length in factor.shape))
-        cells = self._matrix(side, side, lambda block: divmod(block, side)).multiply(diagonal).blocks
-        products = self._spark.createDataFrame(
-            cells.map(lambda cell: (cell[0][0] * side + cell[0][1], cell[1].toArray().tolist())),
-            "block long, products array<array<double>>",
-            verifySchema=False,
-        )
-        paired = "inline(arrays_zip(rows, slice(products, 1, size(rows)))) AS (row, product)"
-        return self._blocks.join(products, "block").selectExpr(paired)
-
-    def _matrix(self, grid_rows: int, grid_columns: int, place: Callable[[int], tuple[int, int]]) -> BlockMatrix:
-        """The blocks, each at its ``place`` in a grid. A short one is filled up with zeros, which add nothing."""
-        height, width = self._height, self._width
-
-        def placed(block: tuple[int, bytes]) -> tuple[tuple[int, int], DenseMatrix]:
-            values = np.frombuffer(block[1]).reshape(-1, width)
-            return place(block[0]), _dense(np.pad(values, [(0, height - len(values)), (0, 0)]))
-
-        return BlockMatrix(self._values.map(placed), height, width, grid_rows * height, grid_columns * width)
-
-
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(order="F"))
+        product = self._matrix(side, side, f"block div {side}, block % {side}").multiply(diagonal)
+
+        cells = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("place", "matrix")
+        cells = cells.select(F.expr(f"place._1 * {side} + place._2 AS block"), F.unwrap_udt("matrix").alias("cell"))
+        vector = f"transform(sequence(0, {factor.shape[1] - 1}), axis -> cell.values[axis * {self._height} + at])"
+        paired = f"inline(transform(rows, (row, at) -> struct(row, {vector}))) AS (row, product)"
+        return self._blocks.join(cells, "block").selectExpr(paired)
+
+    def _matrix(self, grid_rows: int, grid_columns: int, place: str) -> BlockMatrix:
+        """The blocks in a grid. ``place`` is SQL for the row and column of each."""
+        cells, shape = self._blocks.selectExpr(f"struct({place})", "matrix"), (self._height, self._width)
+        size = grid_rows * self._height, grid_columns * self._width
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", cells, *shape, *size), *shape)
+
+
+def _matrix_column(values: np.ndarray) -> pa.Array:
+    """One dense matrix, row by row, in the form in which DataFrames hold MLlib's."""
+    layout = to_arrow_type(MatrixUDT.sqlType())
+    shape = {"type": 1, "numRows": len(values), "numCols": values.shape[1], "isTransposed": True}
+    return pa.array([{**shape, "values": values.ravel()}], layout)
 
 
 def _rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
