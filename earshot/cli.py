@@ -37,7 +37,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run all stages, or the named ones, from an input folder into a store."""
     inputs, store = _inputs_and_store(spark, options)
     run_date = options.run_date or (options.resume and runs.recorded_run_date(store)) or date.today()
-    return runs.run(inputs, store, run_date, options.stages, options.resume, options.set_phrases)
+    return runs.run(inputs, store, run_date, options.stages, options.resume, options.set_phrases, options.allow_repeats)
 
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -151,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--etl", dest="stages", action="store_const", const=runs.ETL_RUN, help="skip text work")
     sub.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     sub.add_argument("--set-phrases", action="store_true", help="score the phrases of set_phrases as a whole")
+    sub.add_argument("--allow-repeats", action="store_true", help="go on if an aspect keyword or stop word is repeated")
 
     sub = add(deliver, "input", "store", "run-date", "starter-pack")
     sub.add_argument("name", help="identifies the delivery, so that it is applied only once")

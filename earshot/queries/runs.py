@@ -34,7 +34,7 @@ _ENTRIES = {
 def full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load, clean, score, build the voice tables and measure campaigns; report the nine stored tables."""
     store = new_store(spark)
-    run(Inputs(spark, data_dir), store, run_date)
+    run(Inputs(spark, data_dir), store, run_date, allow_repeats=True)
     return reports.store_summary(store)
 
 
@@ -46,7 +46,7 @@ def full_run_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = reports.store_summary(store, list(reports.SCORES), sentiment_total=reports.SCORES)
         return summary.selectExpr(f"'{phase}' AS phase", "*")
 
-    run(inputs, store, RUN_DATE, set_phrases=True)
+    run(inputs, store, RUN_DATE, set_phrases=True, allow_repeats=True)
     after_run = report("run")
     deliveries.take_in_delivery(store, inputs.review_updates, DELIVERY, RUN_DATE, inputs)
     return after_run.union(report("delivery"))
@@ -95,8 +95,8 @@ def resume_full_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """A recovery drill: stop a full run inside the voice stage, resume it, and report who wrote what."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     with suppress(Outage):
-        run(inputs, StoreWithOutage(spark, store.root, "keyword_frequency"), run_date)
-    finished = run(inputs, store, run_date, resume=True)
+        run(inputs, StoreWithOutage(spark, store.root, "keyword_frequency"), run_date, allow_repeats=True)
+    finished = run(inputs, store, run_date, resume=True, allow_repeats=True)
     writers = [(table, stage, finished[stage]["attempt"]) for table, stage in FINAL_STAGE.items()]
     record = small_table(spark, writers, "table_name string, stage string, attempt int")
     return record.join(reports.store_summary(store), "table_name")
@@ -153,7 +153,7 @@ def refresh_voice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase from a full run's store everyone who gave one star in the later delivery; report what is left."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    run(inputs, store, RUN_DATE)
+    run(inputs, store, RUN_DATE, allow_repeats=True)
     before = written(reports.store_summary(store).selectExpr("table_name", "row_count AS rows_before"))
     erasure.erase_customers(store, inputs.review_updates.where("rating = 1"), RUN_DATE, inputs)
     return before.join(reports.store_summary(store, text_length=reports.TEXT_LENGTHS), "table_name")

@@ -31,7 +31,8 @@ class Inputs:
     """A folder with one ``<table>.parquet`` or ``<table>.csv``, file or folder, per input table.
 
     A missing word list is an error. The starter pack stands in only when asked: for the ``starter_lists``, and with
-    ``fill_gaps`` for any list that the folder lacks.
+    ``fill_gaps`` for any list that the folder lacks. A repeated key is an error too. A repeated row in a list without
+    a key is harmless: it counts once, and is noted in ``repeats``.
 
     A list is measured before it is read into memory. A lexicon or stop words that are too large to ship to every
     executor are handed over as tables, which the operators join. Any other list of that size is an error.
@@ -42,6 +43,7 @@ class Inputs:
         self._starter_lists, self._fill_gaps = starter_lists, fill_gaps
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.repeats: list[str] = []
         self._opened: dict[tuple[str, StructType], DataFrame] = {}
 
     def table(self, name: str, schema: StructType) -> DataFrame:
@@ -172,7 +174,8 @@ class Inputs:
             return None
         if not table.where(" OR ".join(f"{column} IS NULL" for column in table.columns)).isEmpty():
             raise SchemaError(f"{name}: every row needs a value in {', '.join(table.columns)}")
-        check_key(name, table.withColumn("row", F.struct("*")), table.columns[0] if keyed else "row")
+        if keyed:
+            check_key(name, table, table.columns[0])
         return table
 
     def _word_list(self, name: str) -> list[tuple]:
@@ -189,8 +192,12 @@ class Inputs:
         rows = _collected(name, table)
         for key, count in Counter(row[0] if keyed else row for row in rows).most_common(1):
             if count > 1:
-                raise SchemaError(f"{name}: {key!r} must be unique, but is there {count} times")
-        return rows
+                complaint = f"{name}: {key!r} must be unique, but is there {count} times"
+                if keyed:
+                    raise SchemaError(complaint)
+                log.warning(complaint)
+                self.repeats.append(complaint)
+        return list(dict.fromkeys(rows))
 
 
 def _collected(name: str, word_list: DataFrame) -> list[tuple]:

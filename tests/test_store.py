@@ -169,6 +169,12 @@ def test_word_lists_can_be_csv_and_are_checked(spark, tmp_path):
         assert Inputs(spark, str(tmp_path)).pain_actions
 
 
+def test_a_repeated_row_of_a_list_without_a_key_counts_once_and_is_noted(spark, tmp_path):
+    (tmp_path / "aspect_keywords.csv").write_text("aspect,keyword\nsizing,fit\nsizing,fit\n")
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.aspect_keywords == {"sizing": ["fit"]} and "2 times" in inputs.repeats[0]
+
+
 def test_word_lists_of_150_000_rows_work(spark, tmp_path):
     words = [f"x{number}x".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(150_000)]
     for name, rest in {"lexicon": ("word", 2.0), "theme_keywords": ("Any",), "stop_words": ("base",)}.items():
