@@ -6,13 +6,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from earshot.llm.batches import ranges, run_starts
+from earshot.llm.batches import owners_of, ranges, run_starts
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
 # The postings of a term that more than one in this many examples have are kept as a dense row.
 DENSE_SHARE = 24
 
+# The cells of one block that queries have terms in, each with its query's row and weight.
+_Visit = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Vectors(NamedTuple):
     """A ``count`` of sparse vectors, as the ``row``, ``term`` and positive ``weight`` of each entry."""
@@ -91,7 +94,7 @@ class BlockMaxIndex(NamedTuple):
             for block in range(n_blocks):
                 due = (first == block) == is_first_wave
                 if (asking := due & (bounds[:, block] >= needed) & (bounds[:, block] > 0)).any():
-                    products = self._products(block, asking, dense, *visits[block])
+                    products = self._products(block, asking, dense, visits[block])
                     floor = np.partition(products, -min(k, BLOCK_SIZE), axis=1)[:, -min(k, BLOCK_SIZE)]
                     needed[asking] = np.maximum(needed[asking], floor * (k <= BLOCK_SIZE))
                     row, place = np.nonzero((products >= needed[asking, None]) & (products > 0))
@@ -99,21 +102,21 @@ class BlockMaxIndex(NamedTuple):
             found = _best(Hits(*map(np.concatenate, zip(*opened))), k)
         return found
 
-    def _visits(self, queries: Vectors) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each block, the cells of the queries' terms, each with its query's row and weight."""
+    def _visits(self, queries: Vectors) -> list[_Visit]:
         per_term = self.term_offsets[queries.term + 1] - self.term_offsets[queries.term]
-        cells, entries = ranges(self.term_offsets[queries.term], per_term), np.repeat(np.arange(len(per_term)), per_term)
+        cells, entries = ranges(self.term_offsets[queries.term], per_term), owners_of(per_term)
         order = np.argsort(blocks := self.cell_blocks[cells], kind="stable")
         ends = np.cumsum(np.bincount(blocks, minlength=len(self.dense_blocks)))
-        weights = queries.weight.astype(np.float64)
-        return [(cells[some], queries.row[entries[some]], weights[entries[some]]) for some in np.split(order, ends)[:-1]]
+        entries = entries[order]
+        columns = cells[order], queries.row[entries], queries.weight.astype(np.float64)[entries]
+        return list(zip(*(np.split(column, ends)[:-1] for column in columns)))
 
-    def _products(
-        self, block: int, asking: np.ndarray, dense: np.ndarray, cells: np.ndarray, rows: np.ndarray, factors: np.ndarray
-    ) -> np.ndarray:
+    def _products(self, block: int, asking: np.ndarray, dense: np.ndarray, visit: _Visit) -> np.ndarray:
         """The products of the ``asking`` queries with all examples of a block."""
-        products = dense[asking] @ self.dense_blocks[block].astype(np.float64)
-        cells, rows, factors = (some[asking[rows]] for some in (cells, rows, factors))
+        held = np.flatnonzero(self.dense_maxima[:, block])
+        products = dense[asking].take(held, axis=1) @ self.dense_blocks[block, held].astype(np.float64)
+        wanted = np.flatnonzero(asking[visit[1]])
+        cells, rows, factors = (some[wanted] for some in visit)
         sizes = self.cell_offsets[cells + 1] - self.cell_offsets[cells]
         postings = ranges(self.cell_offsets[cells], sizes)
         targets = np.repeat((np.cumsum(asking) - 1)[rows] * BLOCK_SIZE, sizes) + self.places[postings]

@@ -20,22 +20,26 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # The entries of a unit vector are multiples of this. Dot products are then exact, in whatever order they are added.
 GRAIN = 2.0**-24
 
-_TABLE_MASK = (1 << 22) - 1
+# A hash's low bits pick a slot, which holds its term. Only the hashes that share a slot need a search.
+_TABLE_MASK, _VACANT, _SHARED = (1 << 22) - 1, -1, -2
 
 
 class Vocabulary:
     """Finds the terms with the given sorted ``hashes`` in texts, and numbers them by their place."""
 
     def __init__(self, hashes: np.ndarray):
-        self._hashes, self._possible = hashes, np.zeros(_TABLE_MASK + 1, bool)
-        self._possible[hashes & _TABLE_MASK] = True
+        self._hashes, self._slots = hashes, np.full(_TABLE_MASK + 1, _VACANT, np.int32)
+        slots, first, sharing = np.unique(hashes & _TABLE_MASK, return_index=True, return_counts=True)
+        self._slots[slots] = np.where(sharing == 1, first, _SHARED)
 
     def counts(self, texts: pa.Array) -> Vectors:
         """How often each text has each term."""
         cells, width = [], max(len(self._hashes), 1)
         for hashes, text in _terms(Words(texts, AT_PUNCTUATION)):
-            at = np.flatnonzero(self._possible[hashes & _TABLE_MASK])
-            term = self._hashes.searchsorted(hashes[at]) % width
+            term = self._slots[hashes & _TABLE_MASK]
+            term = term[at := np.flatnonzero(term != _VACANT)]
+            shared = np.flatnonzero(term == _SHARED)
+            term[shared] = self._hashes.searchsorted(hashes[at[shared]]) % width
             cells.append((text[at] * width + term)[self._hashes[term] == hashes[at]])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         return Vectors(len(texts), *np.divmod(cells, width), counts)

@@ -130,7 +130,8 @@ def _fitted(texts: DataFrame, examples: DataFrame, boost: int) -> _Model:
 
     bad, good = F.col("bad"), F.col("good")
     views = {"unseen": emphasis(bad, good), "clean": emphasis(bad, good - 1), "toxic": emphasis(bad - 1, good)}
-    terms = label_counts(examples).withColumns(views).where("unseen > 0").select("term", *views).toArrow().sort_by("term")
+    weighted = label_counts(examples).withColumns(views).where("unseen > 0")
+    terms = weighted.select("term", *views).toArrow().sort_by("term")
     hashes = terms["term"].to_numpy()
     vocabulary = texts.sparkSession.sparkContext.broadcast(hashes)
     idf = np.log((1 + texts.count()) / (1 + document_frequencies(texts, vocabulary))) + 1
