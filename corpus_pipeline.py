@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, jaccard, packing, pii, secret_scan, toxicity
+from earshot.llm import decontamination, jaccard, packing, pii, toxicity
 from earshot.llm.batches import use_small_batches
 from earshot.llm.queries import read_table, training_labels
-from earshot.llm.spans import redacted
 from earshot.sources.scratch import written
 
 
@@ -49,8 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Both are sought in the original text, so that neither hides the other. Every row stays, and so does a null text.
     """
-    use_small_batches(spark)
-    cleared = redacted(docs, pii.personal_spans(), secret_scan.secret_spans("text"))
+    cleared = pii.redact_personal_data(docs, pii.RECOGNISERS + pii.CREDENTIALS)
     return cleared.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import sql_string
+from earshot.llm import secret_scan
 from earshot.llm.columns import let, running
 from earshot.llm.spans import redacted
 
@@ -114,6 +115,12 @@ FURTHER_RECOGNISERS = (
 
 RECOGNISERS = CORE_RECOGNISERS + FURTHER_RECOGNISERS
 
+# The rules of the secret scan, to find credentials in the same pass. No context makes one of them harmless.
+CREDENTIALS = tuple(
+    Recogniser(kind=rule.kind, trigger=rule.lead, pattern=rule.pattern, valid="true", score=1 + DOUBT, context=())
+    for rule in secret_scan.RULES
+)
+
 
 def personal_spans(recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE) -> Column:
     """The findings in ``text`` as an array of ``kind``, ``start``, ``end`` and ``score``, by start and then kind.

@@ -28,6 +28,10 @@ class Rule(NamedTuple):
     body: str
     min_body: int = 1
 
+    @property
+    def pattern(self) -> str:
+        return f"(?:{self.lead})(?:{self.body}){{{self.min_body},}}"
+
 
 CORE_RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", "[A-Za-z0-9+/_.=-]", 12),
@@ -80,7 +84,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 class _Scanner:
     def __init__(self, rules: Sequence[Rule]):
         proposed = [f"(?:{rule.lead})(?:{rule.body})+" for rule in rules]
-        confirmed = [f"(?:{rule.lead})(?:{rule.body}){{{rule.min_body},}}" for rule in rules]
+        confirmed = [rule.pattern for rule in rules]
         self._kinds = [rule.kind for rule in rules]
         self._starts = compile_patterns(proposed, find_starts=True)
         ends = compile_patterns(proposed + confirmed)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from earshot.llm import pieces, pii, queries, secret_scan
 from earshot.llm.automaton import compile_patterns
-from tests.llm.corpus import in_order, table, tuples, with_odd_rows
+from tests.llm.corpus import assert_no_python, in_order, table, tuples, with_odd_rows
 from tests.llm.findings import report_line
 
 PATTERNS = ["ab+c?", "(?i:a[b-c]){2,3}", "a[^a]*c|cb", "c *a"]
@@ -71,6 +71,17 @@ def test_overlapping_secrets_are_redacted_together(spark):
     assert redacted == [(1, "é [ASSIGN] and [ACCESS]."), *rows[1:]]
 
 
+def test_built_in_functions_leave_no_credential_and_change_no_other_text(spark, capsys):
+    dice = random.Random(2)
+    texts = ["f" * 200_000, "token=" * 20_000, *(" ".join(dice.choices(PARTS, k=25)) for _ in range(100))]
+    docs = table(spark, with_odd_rows(texts + ["".join(dice.choices(PARTS, k=6)) for _ in range(400)]))
+    natively = pii.redact_personal_data(docs.withColumn("original", docs.text), pii.CREDENTIALS)
+    for original, text, left in tuples(secret_scan.find_secrets(natively), "original", "text", "spans"):
+        assert not left
+        assert (text != original) == any(re.search(rule.pattern, original or "") for rule in secret_scan.RULES)
+    assert_no_python(natively, capsys)
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert secret_scan.find_secrets(table(spark, [])).collect() == []
     assert secret_scan.redact_secrets(pii.redact_personal_data(table(spark, []))).collect() == []
