@@ -33,6 +33,11 @@ def bounded(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -
         firsts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back to the system what Arrow's and NumPy's allocators have kept of freed arrays."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

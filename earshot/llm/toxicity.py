@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import bounded, lists, owners_of, ranges, use_small_batches
+from earshot.llm.batches import bounded, lists, owners_of, ranges, release_memory, use_small_batches
 from earshot.llm.block_max import BlockMaxIndex, Hits, Vectors
 from earshot.llm.columns import id_and_text, row_key, without_keys
 from earshot.llm.terms import Vocabulary, document_frequencies, label_counts, profiled, unit_vectors
@@ -92,6 +92,7 @@ def _scored(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame
     texts = id_and_text(docs).select(row_key().alias("key"), "text")
     examples = _examples(docs, labels, settings)
     model = docs.sparkSession.sparkContext.broadcast(tuple(_fitted(texts, examples, settings.boost)))
+    release_memory()
     voters = examples.where("indexed").select("key", "text", "toxic")
     slope, intercept = _calibration(_voted(voters, model, settings.neighbours))
     score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
@@ -155,7 +156,8 @@ def _indexed(examples: DataFrame, vocabulary: Broadcast, weights: np.ndarray) ->
     table = examples.select("toxic", "commonest", "key.doc_id", "text").mapInArrow(vectorise, layout).toArrow()
     table = table.sort_by([(name, "ascending") for name in order])
     toxic, _, ids, terms, entries = (column.combine_chunks() for column in table.columns)
-    rows = owners_of(terms.value_lengths().to_numpy())
+    rows = owners_of(terms.value_lengths().to_numpy()).astype(np.int32)
+    release_memory()
     vectors = Vectors(len(table), rows, terms.flatten().to_numpy(), entries.flatten().to_numpy())
     return tuple(BlockMaxIndex.build(vectors, len(weights))), ids.to_numpy(), toxic.to_numpy(zero_copy_only=False)
 
