@@ -5,4 +5,4 @@
 store up to date, and ``queries`` runs any of them straight from a folder of input tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
