@@ -77,8 +77,8 @@ def test_built_in_functions_leave_no_credential_and_change_no_other_text(spark,
     docs = table(spark, with_odd_rows(texts + ["".join(dice.choices(PARTS, k=6)) for _ in range(400)]))
     natively = pii.redact_personal_data(docs.withColumn("original", docs.text), pii.CREDENTIALS)
     for original, text, left in tuples(secret_scan.find_secrets(natively), "original", "text", "spans"):
-        assert not left
-        assert (text != original) == any(re.search(rule.pattern, original or "") for rule in secret_scan.RULES)
+        held_one = any(re.search(rule.pattern, original or "", re.ASCII) for rule in secret_scan.RULES)
+        assert not left and (text != original) == held_one
     assert_no_python(natively, capsys)
 
 
