@@ -67,9 +67,18 @@ def searchable() -> Column:
     return F.expr("lower(concat(review_text, product_name, source))")
 
 
-def matches(term: str) -> Column:
-    """Whether a review's ``searchable`` text contains ``term`` in any case. The empty term reads no text."""
-    return searchable().contains(term.lower()) if term else F.lit(True)
+def record() -> Column:
+    """A review's fields and their names as the explorer searches them: one JSON object, in lower case."""
+    fields = F.struct(*[name for name in schemas.SCORED_REVIEWS.names if name != "id"], season().alias("season"))
+    return F.lower(F.to_json(fields, {"ignoreNullFields": "false"}))
+
+
+def matches(term: str, all_fields: bool = False) -> Column:
+    """Whether ``term`` is in a review's ``searchable`` text, or with ``all_fields`` in its ``record``, in any case.
+
+    The empty term reads no text.
+    """
+    return (record() if all_fields else searchable()).contains(term.lower()) if term else F.lit(True)
 
 
 def search_reviews(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -79,10 +88,8 @@ def search_reviews(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 def explore(reviews: DataFrame, terms: Sequence[str], count: int = 100) -> DataFrame:
     """The first hits of each term in all fields and field names, in list order, with ``total_hits``."""
-    record = F.struct(*[name for name in schemas.SCORED_REVIEWS.names if name != "id"], "season")
-    as_json = F.lower(F.to_json(record, {"ignoreNullFields": "false"}))
     shown = ["id", "review_date", "customer_name", "product_name", "sentiment_label"]
-    hits = checkpoint(_hits(with_season(reviews), as_json, terms).select("term", "review_id", *shown))
+    hits = checkpoint(_hits(reviews, record(), terms).select("term", "review_id", *shown))
     totals = hits.groupBy("term").agg(F.count("*").alias("total_hits"))
     first_hits = top(hits, count, list_order(), within=["term"])
     return first_hits.join(totals, "term").select("term", "position", "total_hits", *shown)

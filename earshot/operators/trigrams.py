@@ -21,12 +21,11 @@ MAX_BLOCKS = 20_000
 def postings(rows: DataFrame, text: Column) -> DataFrame:
     """For each ``trigram`` and ``block`` of the rows, a ``mask`` with the ``bit`` of every row whose text has it."""
     # Cutting bytes takes constant time, whereas each substring of a text counts characters from its start.
-    trigrams = "array_distinct(transform(sequence(1, length(bytes) - 2), at -> substr(bytes, at, 3)))"
     return (
         rows.select("block", "bit", once(text.cast("binary")).alias("bytes"))
         .where("length(bytes) >= 3")
-        .selectExpr("block", "bit", f"explode({trigrams}) AS trigram")
-        .groupBy("trigram", "block")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - 2)) AS at")
+        .groupBy(F.expr("substr(bytes, at, 3) AS trigram"), "block")
         .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
     )
 

@@ -2,8 +2,8 @@
 
 ``cleaned_reviews`` is bucketed by review, so every file holds every product. ``listed_reviews`` is sorted by the
 filters, in small row groups whose ranges, dictionaries and Bloom filters let Parquet pass over the others. A trigram
-index names the blocks that can hold a search term. Deliveries leave both alone: their reviews wait in
-``unlisted_reviews``, which is scanned, until the listing is built again.
+index names the blocks that can hold a term of the review list or of the explorer. Deliveries leave both alone: their
+reviews wait in ``unlisted_reviews``, which is scanned, until the listing is built again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators import trigrams
-from earshot.operators.browsing import Filters, matches, searchable, with_season
+from earshot.operators.browsing import Filters, matches, record, searchable, with_season
 from earshot.operators.joins import broadcast_if_small
 from earshot.plans.totals import is_current, mark_current
 from earshot.sources.scratch import written
@@ -25,7 +25,7 @@ ROW_GROUP_ROWS = 4_096
 
 
 def build_listing(store: Store) -> None:
-    """Lay out the stored reviews as they are now, and index their texts."""
+    """Lay out the stored reviews as they are now, and index their texts and records."""
     reviews = with_season(store.read("cleaned_reviews").select(*schemas.CLEANED_REVIEWS.names))
     # The order is total, so that even one product's reviews are spread over many tasks.
     numbered = reviews.orderBy(*SORT_ORDER, "review_id").withColumn("number", F.monotonically_increasing_id())
@@ -40,23 +40,26 @@ def build_listing(store: Store) -> None:
     with store.transaction():
         listed = write("listed_reviews", placed, ROW_GROUP_ROWS, **bloom_filters)
         # Written before they are sorted, as a sort would compute its input twice.
-        index = written(trigrams.postings(listed, searchable()))
+        index = written(trigrams.postings(listed, F.concat(searchable(), record())))
         index = write("trigram_postings", index.orderBy("trigram", "block"), 16 * ROW_GROUP_ROWS)
         store.write("trigram_counts", trigrams.trigram_counts(index))
         store.write("unlisted_reviews", store.read("cleaned_reviews").limit(0))
         mark_current(store, "listed_reviews")
 
 
-def find_reviews(store: Store, filters: Filters = Filters(), term: str = "") -> DataFrame:
-    """The stored reviews that pass ``filters`` and match ``term``. Without a current listing, all are scanned."""
-    store = store.snapshot()
+def find_reviews(store: Store, filters: Filters = Filters(), term: str = "", all_fields: bool = False) -> DataFrame:
+    """The stored reviews that pass ``filters`` and match ``term``. Without a current listing, all are scanned.
+
+    The term is sought in text, product and source, or with ``all_fields`` in all fields and field names.
+    """
+    store, is_hit = store.snapshot(), matches(term, all_fields)
 
     def scanned(table: str) -> DataFrame:
-        return store.read(table).where(filters.condition() & matches(term)).select(*schemas.CLEANED_REVIEWS.names)
+        return store.read(table).where(filters.condition() & is_hit).select(*schemas.CLEANED_REVIEWS.names)
 
     if not is_current(store, "listed_reviews"):
         return scanned("cleaned_reviews")
-    listed = store.read("listed_reviews").where(filters.condition(F.col("season")) & matches(term))
+    listed = store.read("listed_reviews").where(filters.condition(F.col("season")) & is_hit)
     blocks = trigrams.candidate_blocks(store.read("trigram_postings"), store.read("trigram_counts"), term.lower())
     if blocks is not None:
         listed = listed.where(f"block IN ({', '.join(f'{block}L' for block in blocks) or 'NULL'})")

@@ -61,7 +61,8 @@ class Panels:
         return browsing.page_after(self._hits(), self._cursor, backwards=True)
 
     def explorer(self) -> DataFrame:
-        return browsing.explore(self._reviews, [self._term]).orderBy("position")
+        hits = find_reviews(self._store, term=self._term, all_fields=True)
+        return browsing.explore(hits, [self._term]).orderBy("position")
 
     def campaigns(self) -> DataFrame:
         return campaigns.campaign_performance(self._tables["campaigns"]).orderBy("position")

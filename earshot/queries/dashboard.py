@@ -127,6 +127,14 @@ def explorer_search(
     return browsing.explore(scored(Inputs(spark, data_dir)), terms)
 
 
+def indexed_explorer(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("2025-02-14", '"rating":1,', "Rip-Off")
+) -> DataFrame:
+    """The explorer's preview and hit count from the store, reading only the blocks that the trigram index names."""
+    store = _listed_store(Inputs(spark, data_dir))
+    return stacked([Panels(store, term=term).explorer() for term in terms])
+
+
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by their share of positive reviews."""
     inputs = Inputs(spark, data_dir)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.operators import browsing, trigrams
 from earshot.operators.browsing import Filters
@@ -56,6 +57,40 @@ def test_hits_equal_the_scan_before_and_after_deliveries_and_once_out_of_date(co
     assert_finds_what_a_scan_does(store, ["price"])
 
 
+def test_the_explorer_finds_what_a_scan_does_in_any_field_also_after_a_delivery(copied_store, odd_inputs):
+    store = copied_store
+    listing.build_listing(store)
+    deliveries.take_in_delivery(store, odd_inputs.review_updates, "later", RUN_DATE, odd_inputs)
+    terms = ["", "SENTIMENT_", 'id":null,"sent', '"rating":5', "2025-0", 'compound":-0.', "winter", "GRÖ", r"\r\n"]
+    assert "listed_reviews" in "".join(listing.find_reviews(store, term="winter", all_fields=True).inputFiles())
+    with ThreadPoolExecutor(4) as pool:
+        *found, absent = pool.map(lambda term: rows_of(Panels(store, term=term).explorer()), [*terms, "qqq"])
+    assert all(found) and not absent
+    assert_same_rows(sum(found, []), browsing.explore(store.read("cleaned_reviews"), terms))
+
+
+def test_the_explorer_reads_a_small_share_to_find_one_review_by_its_code(listed, sample):
+    code = max(row["review_id"] or "" for row in sample.rows("clean_reviews"))
+    found = listing.find_reviews(listed, term=f'"review_id":"{code}"', all_fields=True)
+    assert code in [row.review_id for row in found.select("review_id").collect()]
+    assert share_read(listed, found) < 0.05
+
+
+def test_bloom_filters_skip_a_row_group_whose_products_are_too_varied_for_a_dictionary(spark, listed, store):
+    store.write("cleaned_reviews", listed.read("cleaned_reviews").withColumn("product_name", F.expr("md5(string(id))")))
+    listing.build_listing(store)
+    names = sorted(name for (name,) in store.read("cleaned_reviews").select("product_name").collect())
+    assert listing.find_reviews(store, Filters(names[10])).count() == 1
+
+    unknown = Filters(f"{names[10]} II")
+    assert share_read(store, listing.find_reviews(store, unknown)) == 0
+    spark.conf.set("parquet.filter.bloom.enabled", "false")
+    try:
+        assert share_read(store, listing.find_reviews(store, unknown)) > 0
+    finally:
+        spark.conf.unset("parquet.filter.bloom.enabled")
+
+
 def test_a_rare_term_reads_a_small_share_of_the_texts(listed, sample):
     longest = max((row["review_text"] for row in sample.rows("clean_reviews")), key=len)
     found = listing.find_reviews(listed, term=longest[:200])
