@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_element
-from earshot.functions.mentions import groups_in
 from earshot.functions.text import sentences
 from earshot.learning.equations import solve
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.joins import join_lookup
+from earshot.operators.keyword_joins import all_keywords, find_groups
 from earshot.operators.ordering import top
-from earshot.operators.word_joins import WordList, among, with_words
+from earshot.operators.word_joins import WordList, among, as_table, with_words
 from earshot.sources.scratch import checkpoint
 
 
@@ -73,16 +73,12 @@ def suggest_aspect_keywords(
     One that is not a single plain word has its whole sentence as neighbours. ``evidence`` is the neighbour that
     speaks most for a word.
     """
-    stopped = among(set().union(*aspects.values()), stop_words)
-    phrases = {
-        aspect: [one for one in keywords if not one.isalpha() or len(one) < 3 or one in stopped]
-        for aspect, keywords in aspects.items()
-    }
     texts = with_words(reviews.select(F.explode(sentences()).alias("sentence")), stop_words, "sentence")
-    texts = checkpoint(texts.select("tokens", groups_in(phrases, "sentence").alias("caught_by")))
+    texts, caught_by = find_groups(texts, _phrases(aspects, stop_words), "sentence")
+    texts = checkpoint(texts.select("tokens", caught_by.alias("caught_by")))
     counts = checkpoint(neighbour_counts(texts, reach))
-    totals = counts.groupBy("word").agg(F.sum("weight").alias("pairings"))
-    vocabulary = checkpoint(totals.withColumn("caught_by", groups_in(aspects, "word")))
+    totals, caught_by = find_groups(counts.groupBy("word").agg(F.sum("weight").alias("pairings")), aspects, "word")
+    vocabulary = checkpoint(totals.withColumn("caught_by", caught_by))
     usage = join_lookup(counts, vocabulary, ["word"], ["other"], "inner")
     phrase_usage = texts.selectExpr("explode(tokens) AS other", "1L AS weight", "caught_by")
     candidates = usage.where(f"size(caught_by) = 0 AND pairings >= {min_pairings}")
@@ -109,3 +105,16 @@ def suggest_aspect_keywords(
     closest = top(similar, 1, [F.desc("similarity"), "aspect"], within=["keyword"])
     suggestions = top(closest, per_aspect, [F.desc("similarity"), "keyword"], within=["aspect"])
     return suggestions.select("aspect", "position", "keyword", "similarity", "evidence")
+
+
+def _phrases(aspects: AspectKeywords, stop_words: WordList) -> AspectKeywords:
+    """The keywords that can never be a token: stop words, and all that are not three or more letters."""
+    if isinstance(aspects, DataFrame):
+        listed = aspects.toDF("aspect", "word")
+        stopped = listed.join(as_table(aspects.sparkSession, stop_words), "word", "semi")
+        return listed.where(~F.col("word").rlike(r"\A\p{L}{3,}\z")).unionByName(stopped)
+    stopped = among(all_keywords(aspects), stop_words)
+    return {
+        aspect: [one for one in keywords if not one.isalpha() or len(one) < 3 or one in stopped]
+        for aspect, keywords in aspects.items()
+    }

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import once
-from earshot.functions.mentions import groups_in
 from earshot.functions.numbers import mean_score
 from earshot.functions.text import sentences
 from earshot.functions.valence import Lexicon
 from earshot.operators.cleaning import quotable
 from earshot.operators.joins import join_lookup
+from earshot.operators.keyword_joins import KeywordGroups, find_groups
 from earshot.operators.scoring import score, tagged
 from earshot.operators.tallies import added_up, tally
 from earshot.sources.scratch import checkpoint
 
-AspectKeywords = Mapping[str, Collection[str]]
+AspectKeywords = KeywordGroups
 
 # A product's aspect with fewer mentions is not reported.
 MIN_MENTIONS = 2
@@ -27,7 +25,8 @@ QUOTE_LENGTH = 200
 
 def aspect_mentions(reviews: DataFrame, aspects: AspectKeywords) -> DataFrame:
     """One row per review and ``aspect`` that it mentions."""
-    return reviews.withColumn("aspect", F.explode(groups_in(aspects)))
+    searched, mentioned = find_groups(reviews, aspects)
+    return searched.select(*reviews.columns, F.explode(mentioned).alias("aspect"))
 
 
 def aspect_sentiment(
@@ -45,8 +44,9 @@ def aspect_sentiment(
     def newest_quote(label: str) -> Column:
         return F.expr(f"min(quotable) FILTER (WHERE sentiment_label = '{label}')")["quote"]
 
+    reviews, mentioned = find_groups(reviews, aspects)
     quoted = (
-        tagged(reviews, {"aspects": groups_in(aspects)}, lexicon)
+        tagged(reviews, {"aspects": mentioned}, lexicon)
         .withColumn("quotable", quotable(reviews, quote_length))
         .withColumn("aspect", F.explode("aspects"))
         .groupBy("product_name", "aspect")
@@ -78,11 +78,9 @@ def sentence_aspect_sentiment(
 
     Only the sentences that mention an aspect are scored.
     """
-    relevant = (
-        reviews.select("id", "product_name", F.explode(sentences()).alias("sentence"))
-        .withColumn("aspects", once(groups_in(aspects, "sentence")))
-        .where("size(aspects) > 0")
-    )
+    said = reviews.select("id", "product_name", F.explode(sentences()).alias("sentence"))
+    said, mentioned = find_groups(said, aspects, "sentence")
+    relevant = said.withColumn("aspects", once(mentioned)).where("size(aspects) > 0")
     return (
         score(relevant, lexicon, "sentence")
         .withColumn("aspect", F.explode("aspects"))

@@ -13,11 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.mentions import groups_in
 from earshot.operators import aspects, pains
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.cleaning import quotable
 from earshot.operators.joins import join_lookup
+from earshot.operators.keyword_joins import find_groups
 from earshot.operators.ordering import top
 from earshot.operators.tallies import MEASURES, added_up, stacked, tally
 from earshot.sources.scratch import written
@@ -36,7 +36,8 @@ def mentions(reviews: DataFrame, keywords: AspectKeywords, patterns: Patterns, *
     """One row per ranked, scored review and ``tag`` of the ``kind`` 'aspect' or 'pain'. Texts are searched once."""
     if "delivery" not in reviews.columns:
         reviews = reviews.withColumn("delivery", F.lit(None).cast("string"))
-    found = F.struct(groups_in(keywords).alias("aspect"), pains.reported_pains(patterns).alias("pain"))
+    reviews, mentioned = find_groups(reviews, keywords)
+    found = F.struct(mentioned.alias("aspect"), pains.reported_pains(patterns).alias("pain"))
     candidate = quotable(reviews, max(aspects.QUOTE_LENGTH, pains.QUOTE_LENGTH)).cast(_CANDIDATE).alias("candidate")
     facts = ["product_name", "sentiment_label", "sentiment_compound", *carried]
     tagged = reviews.select(*facts, candidate, F.inline(F.array(found))).where("size(aspect) + size(pain) > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import month_label, month_number
 from earshot.functions.labels import segment
-from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent, ratio
 from earshot.functions.valence import Lexicon
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.cleaning import is_named
 from earshot.operators.joins import join_lookup
+from earshot.operators.keyword_joins import find_groups, find_keywords
 from earshot.operators.ordering import top, with_previous
 from earshot.operators.pains import recommended_action, reported_pains
 from earshot.operators.scoring import tagged
 from earshot.operators.tallies import added_up, stacked, tally
+from earshot.operators.word_joins import WordList
 from earshot.sources.scratch import checkpoint
 
 
@@ -27,11 +28,12 @@ def with_segment(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("segment_name", segment())
 
 
-def segment_tallies(reviews: DataFrame, keywords: Collection[str]) -> DataFrame:
+def segment_tallies(reviews: DataFrame, keywords: WordList) -> DataFrame:
     """Tallies and summed ``ratings`` by segment, product and theme. A null theme tallies all reviews."""
+    reviews, mentioned = find_keywords(reviews, keywords)
     return (
         with_segment(reviews)
-        .withColumn("theme", each_and_null(keywords_in(keywords)))
+        .withColumn("theme", each_and_null(mentioned))
         .groupBy("segment_name", "product_name", "theme")
         .agg(*tally(), F.sum("rating").alias("ratings"))
     )
@@ -71,14 +73,14 @@ def segments_from_tallies(tallies: DataFrame, top_themes: int = 5, top_products:
     )
 
 
-def customer_segments(reviews: DataFrame, keywords: Collection[str]) -> DataFrame:
+def customer_segments(reviews: DataFrame, keywords: WordList) -> DataFrame:
     """Each segment's size, mean rating and sentiment, and its leading themes and products."""
     return segments_from_tallies(checkpoint(segment_tallies(reviews, keywords)))
 
 
 def tag_reviews(
     reviews: DataFrame,
-    keywords: Collection[str],
+    keywords: WordList,
     aspects: AspectKeywords,
     patterns: Mapping[str, str],
     lexicon: Lexicon | None = None,
@@ -87,7 +89,9 @@ def tag_reviews(
 
     Reviews that are not scored yet need a ``lexicon``.
     """
-    found = tagged(reviews, {"themes": keywords_in(keywords), "aspects": groups_in(aspects)}, lexicon)
+    reviews, its_themes = find_keywords(reviews, keywords)
+    reviews, its_aspects = find_groups(reviews, aspects)
+    found = tagged(reviews, {"themes": its_themes, "aspects": its_aspects}, lexicon)
     return with_segment(found).select(
         "id", "product_name", "segment_name", "themes", "aspects", reported_pains(patterns).alias("pain_points")
     )

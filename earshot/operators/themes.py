@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import month_label, month_number
 from earshot.functions.literals import small_table
-from earshot.functions.mentions import groups_in, keywords_in
 from earshot.functions.numbers import mean_score, percent
 from earshot.functions.valence import Lexicon
 from earshot.operators.joins import join_lookup
+from earshot.operators.keyword_joins import KeywordGroups, find_groups, find_keywords
 from earshot.operators.scoring import tagged
 from earshot.operators.tallies import added_up, tally
+from earshot.operators.word_joins import WordList
 from earshot.sources.scratch import checkpoint
 
+# Each keyword's category in memory, or a table of two columns: the keyword and its category.
+ThemeKeywords = Mapping[str, str] | DataFrame
+
 # A keyword with fewer mentions is not a theme.
 MIN_MENTIONS = 3
 
@@ -30,21 +34,23 @@ def leading_product() -> Column:
     return F.expr("min_by(product_name, struct(-reviews, product_name)) AS product_name")
 
 
-def theme_tallies(reviews: DataFrame, keywords: Collection[str], lexicon: Lexicon | None = None) -> DataFrame:
+def theme_tallies(reviews: DataFrame, keywords: WordList, lexicon: Lexicon | None = None) -> DataFrame:
     """Tally each product's reviews that mention each keyword, as ``theme``. A null theme tallies all reviews."""
-    mentions = tagged(reviews, {"themes": keywords_in(keywords)}, lexicon)
+    reviews, mentioned = find_keywords(reviews, keywords)
+    mentions = tagged(reviews, {"themes": mentioned}, lexicon)
     return mentions.withColumn("theme", each_and_null(F.col("themes"))).groupBy("theme", "product_name").agg(*tally())
 
 
-def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS) -> DataFrame:
+def themes_from_tallies(tallies: DataFrame, keywords: ThemeKeywords, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """The theme table, from ``theme_tallies`` by product."""
-    categories = small_table(tallies.sparkSession, keywords.items(), "theme string, theme_category string")
+    if not isinstance(keywords, DataFrame):
+        keywords = small_table(tallies.sparkSession, keywords.items(), "keyword string, theme_category string")
     return (
         tallies.where("theme IS NOT NULL")
         .groupBy("theme")
         .agg(*added_up(), leading_product())
         .where(F.col("reviews") >= min_mentions)
-        .join(categories, "theme", "left")
+        .join(keywords.toDF("theme", "theme_category"), "theme", "left")
         .select(
             "theme",
             "theme_category",
@@ -56,7 +62,7 @@ def themes_from_tallies(tallies: DataFrame, keywords: Mapping[str, str], min_men
 
 
 def review_themes(
-    reviews: DataFrame, keywords: Mapping[str, str], min_mentions: int = MIN_MENTIONS, lexicon: Lexicon | None = None
+    reviews: DataFrame, keywords: ThemeKeywords, min_mentions: int = MIN_MENTIONS, lexicon: Lexicon | None = None
 ) -> DataFrame:
     """Mentions, mean sentiment and the leading product of each keyword; a review counts once.
 
@@ -65,14 +71,11 @@ def review_themes(
     return themes_from_tallies(theme_tallies(reviews, keywords, lexicon), keywords, min_mentions)
 
 
-def theme_category_trend(reviews: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
+def theme_category_trend(reviews: DataFrame, keywords: ThemeKeywords) -> DataFrame:
     """Each theme category's share of a month's reviews, and its sentiment."""
-    categories: dict[str, list[str]] = {}
-    for keyword, category in keywords.items():
-        categories.setdefault(category, []).append(keyword)
+    dated, categories = find_groups(reviews.where("review_date IS NOT NULL"), _by_category(keywords))
     return (
-        reviews.where("review_date IS NOT NULL")
-        .withColumn("theme_category", each_and_null(groups_in(categories)))
+        dated.withColumn("theme_category", each_and_null(categories))
         .groupBy(month_number().alias("month"), "theme_category")
         .agg(*tally())
         .withColumn("month_reviews", F.max("reviews").over(Window.partitionBy("month")))
@@ -88,14 +91,15 @@ def theme_category_trend(reviews: DataFrame, keywords: Mapping[str, str]) -> Dat
 
 
 def frequent_theme_sets(
-    reviews: DataFrame, keywords: Collection[str], min_share: float = 0.005, min_reviews: int = 5
+    reviews: DataFrame, keywords: WordList, min_share: float = 0.005, min_reviews: int = 5
 ) -> DataFrame:
     """Every set of two or more keywords that enough reviews mention together, with their sentiment.
 
     FP-growth finds the sets. Their sentiment is then summed over the distinct combinations of keywords
     that reviews have, and a set is only tested against those that hold its rarest keyword.
     """
-    baskets = checkpoint(reviews.select(keywords_in(keywords).alias("items"), "sentiment_compound", "sentiment_label"))
+    reviews, mentioned = find_keywords(reviews, keywords)
+    baskets = checkpoint(reviews.select(mentioned.alias("items"), "sentiment_compound", "sentiment_label"))
     total, plural = baskets.selectExpr("count(*)", "count_if(size(items) > 1)").first()
     needed = max(min_reviews, math.ceil(Fraction(str(min_share)) * total), 1)
     if plural < needed:
@@ -113,3 +117,12 @@ def frequent_theme_sets(
         .agg(*added_up())
         .select("themes", F.col("reviews").alias("review_count"), mean_score().alias("avg_sentiment"))
     )
+
+
+def _by_category(keywords: ThemeKeywords) -> KeywordGroups:
+    if isinstance(keywords, DataFrame):
+        return keywords.select(keywords[1], keywords[0])
+    categories: dict[str, list[str]] = {}
+    for keyword, category in keywords.items():
+        categories.setdefault(category, []).append(keyword)
+    return categories

@@ -17,14 +17,23 @@ WordList = Collection[str] | DataFrame
 
 
 def with_entries(rows: DataFrame, tokens: Column, word_list: DataFrame) -> DataFrame:
-    """Add ``_tokens``, and as ``_entries`` the rows of the list that they name.
+    """Add ``_tokens``, and as ``_entries`` the rows of the list that they name."""
+    return joined_entries(numbered_tokens(rows, tokens), word_list, small=False)
+
+
+def numbered_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
+    """The rows with their ``_tokens`` and a number, which is fixed by being written."""
+    return written(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
+
+
+def joined_entries(numbered: DataFrame, word_list: DataFrame, small: bool | None = None) -> DataFrame:
+    """Add to ``numbered_tokens`` the ``_entries`` of the list that they name. ``small`` is as for ``join_lookup``.
 
     Only a row's number travels with its tokens, and the commonest tokens are spread over many tasks.
     """
     key = word_list.columns[0]
-    numbered = written(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
     used = numbered.select("_row", F.explode(F.array_distinct("_tokens")).alias(key))
-    found = join_lookup(used, word_list, [key], ["_row"], "inner", small=False)
+    found = join_lookup(used, word_list, [key], ["_row"], "inner", small)
     by_row = found.groupBy("_row").agg(F.collect_list(F.struct(*word_list.columns)).alias("_entries"))
     return numbered.join(by_row, "_row", "left").withColumn("_entries", F.coalesce("_entries", F.array())).drop("_row")
 
@@ -45,6 +54,13 @@ def as_table(spark: SparkSession, word_list: WordList) -> DataFrame:
     return small_table(spark, zip(word_list), "word string")
 
 
+def fingerprint(word_list: WordList) -> list[str]:
+    """A value that changes when the list does, but not with its order: the words, or a table's size and checksum."""
+    if not isinstance(word_list, DataFrame):
+        return sorted(word_list)
+    return list(map(str, word_list.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(28)))").first()))
+
+
 def either(spark: SparkSession, one: WordList, other: WordList) -> WordList:
     """The words of two lists together, in memory if both are."""
     if isinstance(one, DataFrame) or isinstance(other, DataFrame):

@@ -2,39 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import small_table
-from earshot.functions.mentions import keywords_in
 from earshot.functions.numbers import mean_score, percent, score_units
 from earshot.functions.patterns import patterns_in
 from earshot.functions.valence import Lexicon, Phrases
 from earshot.operators.aspects import AspectKeywords
+from earshot.operators.keyword_joins import all_keywords, find_keywords
 from earshot.operators.scoring import phrase_effects, token_valences
-from earshot.operators.tallies import tally_tags
+from earshot.operators.tallies import stacked, tally_tags
+from earshot.operators.word_joins import WordList, as_table, either
 
 
 def word_list_coverage(
-    reviews: DataFrame, themes: Collection[str], aspects: AspectKeywords, patterns: Mapping[str, str]
+    reviews: DataFrame, themes: WordList, aspects: AspectKeywords, patterns: Mapping[str, str]
 ) -> DataFrame:
     """How many reviews each theme keyword, aspect keyword and pain pattern matches, whatever their mood.
 
     An entry without matches is dead, and a pain pattern with few negative matches is catching denials
     such as 'never leaked'.
     """
-    aspect_keywords = {keyword for keywords in aspects.values() for keyword in keywords}
-    found = {"keyword": keywords_in({*themes, *aspect_keywords}), "pattern": patterns_in(patterns)}
+    spark, aspect_keywords = reviews.sparkSession, all_keywords(aspects)
+    reviews, mentioned = find_keywords(reviews, either(spark, themes, aspect_keywords))
+    found = {"keyword": mentioned, "pattern": patterns_in(patterns)}
     matched = tally_tags(reviews, found).withColumnRenamed("tag", "entry")
-    entries = [
-        *(("theme_keywords", "keyword", entry) for entry in themes),
-        *(("aspect_keywords", "keyword", entry) for entry in aspect_keywords),
-        *(("pain_patterns", "pattern", entry) for entry in patterns),
+    lists = [
+        ("theme_keywords", "keyword", themes),
+        ("aspect_keywords", "keyword", aspect_keywords),
+        ("pain_patterns", "pattern", patterns),
     ]
-    listed = small_table(reviews.sparkSession, entries, "list_name string, kind string, entry string")
-    return listed.join(matched, ["kind", "entry"], "left").select(
+    listed = [
+        as_table(spark, entries).selectExpr(f"'{name}' AS list_name", f"'{kind}' AS kind", "word AS entry")
+        for name, kind, entries in lists
+    ]
+    return stacked(listed).join(matched, ["kind", "entry"], "left").select(
         "list_name",
         "entry",
         F.zeroifnull("reviews").alias("review_count"),

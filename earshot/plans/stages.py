@@ -6,7 +6,7 @@ Each returns its counts, most of which are taken while its tables are written.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from typing import Any
@@ -21,6 +21,7 @@ from earshot.functions.valence import Lexicon, Phrases
 from earshot.operators import campaigns, cleaning, keywords, quotes, scoring, segments, themes
 from earshot.operators.quality import load_report
 from earshot.operators.tallies import added_up
+from earshot.operators.word_joins import fingerprint
 from earshot.plans.totals import is_current, mark_current
 from earshot.sources.inputs import Inputs, check_key
 from earshot.sources.store import Store
@@ -125,7 +126,7 @@ def voice(store: Store, lists: Inputs) -> Counts:
         return _together(store, write_themes_and_segments, write_aspects_and_pains, write_keywords)
 
 
-def write_themes(store: Store, tallies: DataFrame, theme_keywords: Mapping[str, str]) -> Counts:
+def write_themes(store: Store, tallies: DataFrame, theme_keywords: themes.ThemeKeywords) -> Counts:
     """Write ``review_themes`` and the tallies behind it, from which later deliveries carry on."""
     with store.transaction():
         store.write("theme_tallies", tallies)
@@ -147,7 +148,7 @@ def write_quoting_tables(store: Store, lists: Inputs) -> Counts:
 
 def quoted_words(lists: Inputs) -> list[str]:
     """The word lists that ``quote_tallies`` depend on."""
-    return [json.dumps([lists.aspect_keywords, lists.pain_patterns], sort_keys=True)]
+    return [json.dumps([lists.aspect_keywords, lists.pain_patterns], sort_keys=True, default=fingerprint)]
 
 
 def tally_campaigns(store: Store) -> None:

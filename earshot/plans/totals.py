@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from earshot.operators.tallies import MEASURES, added_up
+from earshot.operators.word_joins import WordList, fingerprint
 from earshot.sources.store import Store
 
 
@@ -28,15 +29,15 @@ def merge_tallies(store: Store, table: str, tallies: DataFrame, key: Sequence[st
     store.merge(table, tallies.where(f"{count} > 0"), key, gone=tallies.where(f"{count} = 0"))
 
 
-def mark_current(store: Store, result: str, words: Collection[str] = ()) -> None:
+def mark_current(store: Store, result: str, words: WordList = ()) -> None:
     """Record that ``result`` reflects the reviews as they are stored now, and the word list ``words``."""
     store.record(f"{result}_basis", _basis(store, words))
 
 
-def is_current(store: Store, result: str, words: Collection[str] = ()) -> bool:
+def is_current(store: Store, result: str, words: WordList = ()) -> bool:
     """Whether neither the stored reviews nor the word list has changed since ``mark_current``."""
     return store.note(f"{result}_basis") == _basis(store, words)
 
 
-def _basis(store: Store, words: Collection[str]) -> str:
-    return hashlib.sha256(json.dumps([store.revision("cleaned_reviews"), sorted(words)]).encode()).hexdigest()
+def _basis(store: Store, words: WordList) -> str:
+    return hashlib.sha256(json.dumps([store.revision("cleaned_reviews"), fingerprint(words)]).encode()).hexdigest()

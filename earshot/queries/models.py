@@ -49,8 +49,7 @@ def learned_sentiment(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
 def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are praised and criticised for the same aspects."""
     inputs = Inputs(spark, data_dir)
-    aspects = inputs.aspect_keywords
-    return clusters.product_clusters(aspect_sentiment(scored(inputs), aspects), aspects)
+    return clusters.product_clusters(aspect_sentiment(scored(inputs), inputs.aspect_keywords), inputs.aspects)
 
 
 def forecast_review_volume(

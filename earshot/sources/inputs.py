@@ -34,8 +34,8 @@ class Inputs:
     ``fill_gaps`` for any list that the folder lacks. A repeated key is an error too. A repeated row in a list without
     a key is harmless: it counts once, and is noted in ``repeats``.
 
-    A list is measured before it is read into memory. A lexicon or stop words that are too large to ship to every
-    executor are handed over as tables, which the operators join. Any other list of that size is an error.
+    A list is measured before it is read into memory. A lexicon, stop words or keywords that are too large to ship to
+    every executor are handed over as tables, which the operators join. Any other list of that size is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, starter_lists: Collection[str] = (), fill_gaps: bool = False):
@@ -114,18 +114,30 @@ class Inputs:
         return {**SET_PHRASES, **{row[0].lower(): phrase_entries(*row) for row in listed}} if listed else {}
 
     @cached_property
-    def theme_keywords(self) -> dict[str, str]:
+    def theme_keywords(self) -> dict[str, str] | DataFrame:
         """Keyword to theme category."""
+        if (table := self._too_large_to_ship("theme_keywords")) is not None:
+            return table
         return dict(self._word_list("theme_keywords"))
 
     @cached_property
-    def aspect_keywords(self) -> dict[str, list[str]]:
+    def aspect_keywords(self) -> dict[str, list[str]] | DataFrame:
         """Aspect to its keywords."""
+        if (table := self._too_large_to_ship("aspect_keywords")) is not None:
+            return table
         aspects: dict[str, list[str]] = {}
         for aspect, keyword in self._word_list("aspect_keywords"):
             aspects.setdefault(aspect, []).append(keyword)
         return aspects
 
+    @cached_property
+    def aspects(self) -> list[str]:
+        """The names of the aspects, which must fit in memory however many keywords they have."""
+        if not isinstance(self.aspect_keywords, DataFrame):
+            return list(self.aspect_keywords)
+        self._require_shippable("aspect_keywords", names := self.aspect_keywords.select("aspect").distinct())
+        return [name for (name,) in _collected("aspect_keywords", names)]
+
     @cached_property
     def pain_patterns(self) -> dict[str, str]:
         """Pain point to the regular expression that finds it."""

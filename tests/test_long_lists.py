@@ -17,7 +17,19 @@ from earshot.sources.inputs import Inputs
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, treated_as_huge
 
-JOINED = ("score_reviews", "token_valences", "review_tokens", "keyword_frequency", "learn_lexicon_candidates")
+JOINED = (
+    "score_reviews",
+    "token_valences",
+    "review_tokens",
+    "keyword_frequency",
+    "learn_lexicon_candidates",
+    "review_themes",
+    "theme_category_trend",
+    "frequent_theme_sets",
+    "aspect_sentiment",
+    "sentence_aspect_sentiment",
+    "aspect_benchmark",
+)
 SHIPPED = (
     "review_tokens",
     "pain_points",
@@ -69,7 +81,8 @@ def test_lists_that_are_too_long_for_the_plan_are_shipped(shipped, odd, name):
     [
         ("lexicon", {"token": "good", "kind": "word", "weight": 1.0}, "token must be unique"),
         ("stop_words", {"word": "the"}, "every row needs a value"),
-        ("theme_keywords", {"keyword": "more", "theme_category": "Any"}, "too large to ship"),
+        ("theme_keywords", {"keyword": "more"}, "every row needs a value"),
+        ("pain_patterns", {"pain_point": "more", "pattern": "more"}, "too large to ship"),
     ],
 )
 def test_a_huge_list_is_checked_without_being_collected(spark, tmp_path, monkeypatch, name, extra, complaint):
