@@ -1,13 +1,13 @@
 """Heuristic quality rules as a short-circuit cascade, with built-in functions only.
 
 A document leaves the cascade at the first rule that rejects it, and what later rules would measure is never
-computed. Each rule is timed and tried on a sample, and the one with the most rejections per second goes first.
-The order changes the work, and never which documents are kept.
+computed; only its words are extracted beforehand, once for all rules. Each rule is timed and tried on a sample, and
+the one with the most rejections per second goes first. The order changes the work, and never which documents are kept.
 """
 
 from __future__ import annotations
 
-import time
+import timeit
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,7 +23,8 @@ SAMPLE_ROWS = 2_000
 REPEAT_WINDOW = 3
 FEW_REPEATS = 48
 
-# Timings below this are noise.
+# A rule's cost is the best of this many timings, of which the first also compiles it. Smaller costs are noise.
+TIMINGS = 2
 MIN_SECONDS = 0.01
 
 _SPACE = r"\x20\x09-\x0D"
@@ -50,7 +51,6 @@ def _repeat_words() -> str:
     fresh_words = f"transform(starts, (at, n) -> least(get(starts, n + 1) - at, {REPEAT_WINDOW}))"
     return let(
         f"aggregate({fresh_words}, 0, (total, fresh) -> total + fresh)",
-        words=_WORDS,
         hashes=f"transform(slice(words, {REPEAT_WINDOW}, size(words)), (last, at) -> xxhash64({window}))",
         ordered="sort_array(hashes)",
         repeats="array_distinct(filter(ordered, (hash, n) -> hash = get(ordered, n + 1)))",
@@ -59,10 +59,10 @@ def _repeat_words() -> str:
     )
 
 
-# What a rule can ask about a text, in SQL. Words are split at ASCII white space; only lines with a word count.
+# What a rule can ask about a text and its words, in SQL. Words end at ASCII white space; only lines with one count.
 MEASURES = {
-    "n_words": f"size({_WORDS})",
-    "word_chars": f"length(array_join({_WORDS}, ''))",
+    "n_words": "size(words)",
+    "word_chars": "length(array_join(words, ''))",
     "n_symbols": _matches("[#*$%&|<>]"),
     "n_dup_lines": let("size(lines) - size(array_distinct(lines))", lines=_LINES),
     "n_repeat_words": _repeat_words(),
@@ -113,11 +113,10 @@ def plan_cascade(
     outcomes = sample.groupBy(F.array(*map(F.expr, verdicts))).count().collect()
 
     def seconds(condition: str) -> float:
-        started = time.perf_counter()
-        sample.selectExpr(f"count_if({condition})", "max(octet_length(text))").collect()
-        return time.perf_counter() - started
+        tried = [f"count_if({condition})", "max(octet_length(text) + size(words))"]
+        return min(timeit.repeat(lambda: sample.selectExpr(*tried).collect(), repeat=TIMINGS, number=1))
 
-    reading = min(seconds("true") for _ in range(2))
+    reading = seconds("true")
     costs = [max(seconds(verdict) - reading, MIN_SECONDS) for verdict in verdicts]
     return order_rules(rules, costs, outcomes)
 
@@ -160,11 +159,11 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequen
 
 
 def rejection(rule: Rule, report: Sequence[str] = ()) -> str:
-    """SQL for whether ``rule`` rejects ``text``, given that the measures in ``report`` are columns beside it."""
+    """SQL for whether ``rule`` rejects ``text``, beside which stand its ``words`` and the measures in ``report``."""
     measures = {name: name if name in report else f"bigint({sql})" for name, sql in MEASURES.items()}
     return f"coalesce({rule.rejects.format(**measures)}, false)"
 
 
 def _measured(docs: DataFrame, report: Sequence[str]) -> DataFrame:
-    rows = set_aside(docs, F.expr("coalesce(string(text), '') AS text"))
+    rows = set_aside(docs, F.expr("coalesce(string(text), '') AS text")).withColumn("words", F.expr(_WORDS))
     return rows.selectExpr("*", *[f"bigint({MEASURES[name]}) AS {name}" for name in report])

@@ -86,6 +86,14 @@ def test_a_rejected_document_meets_no_later_rule(spark):
     assert tuples(judged, "rejected_by") == [("too_short",)] * 2
 
 
+def test_the_words_are_extracted_once_for_all_rules_and_measures(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    for report in ([], BASIC):
+        kept = quality.apply_cascade(docs, quality.RULES, report).where("kept")
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"regexp_extract_all\([^[]*" + re.escape(r", [^\x20\x09-\x0D]+"), plan)) == 1
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert quality.judge_quality(table(spark, []), quality.BASE_RULES).collect() == []
 
