@@ -6,6 +6,8 @@ trigrams, so intersecting a few postings leaves the blocks worth reading. Their
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ BLOCK_ROWS = 64
 # A term is sought by this many of its trigrams, the rarest. If more blocks than this remain, a scan serves better.
 SOUGHT_TRIGRAMS = 6
 MAX_BLOCKS = 20_000
+MAX_RANGES = 128
 
 
 def postings(rows: DataFrame, text: Column) -> DataFrame:
@@ -53,3 +56,17 @@ def candidate_blocks(index: DataFrame, counts: DataFrame, term: str) -> list[int
     )
     blocks = [block for (block,) in having_all.select("block").take(MAX_BLOCKS + 1)]
     return blocks if len(blocks) <= MAX_BLOCKS else None
+
+
+def in_blocks(blocks: list[int]) -> Column:
+    """Whether a row lies in one of ``blocks``, in a form by which Parquet can skip.
+
+    A long list rules out row groups but no pages, so the blocks are also given as ranges, cut at the widest gaps.
+    """
+    if not blocks:
+        return F.lit(False)
+    blocks = sorted(blocks)
+    by_gap = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1] - blocks[at])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(blocks)]
+    ranges = [f"block >= {blocks[first]}L AND block <= {blocks[end - 1]}L" for first, end in pairwise(cuts)]
+    return F.expr(f"block IN ({', '.join(f'{block}L' for block in blocks)}) AND ({' OR '.join(ranges)})")

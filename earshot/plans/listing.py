@@ -32,13 +32,14 @@ def build_listing(store: Store) -> None:
     block, bit = f"number div {trigrams.BLOCK_ROWS} AS block", f"int(number % {trigrams.BLOCK_ROWS}) AS bit"
     placed = numbered.selectExpr(*reviews.columns, block, bit)
     bloom_filters = {f"parquet.bloom.filter.expected.ndv#{name}": ROW_GROUP_ROWS for name in SORT_ORDER[:2]}
+    page_per_block = {"parquet.page.row.count.limit": trigrams.BLOCK_ROWS}
 
     def write(table: str, rows: DataFrame, group_rows: int, **options: int) -> DataFrame:
         store.write(table, rows, **{"parquet.block.row.count.limit": group_rows}, **options)
         return store.read(table)
 
     with store.transaction():
-        listed = write("listed_reviews", placed, ROW_GROUP_ROWS, **bloom_filters)
+        listed = write("listed_reviews", placed, ROW_GROUP_ROWS, **bloom_filters, **page_per_block)
         # Written before they are sorted, as a sort would compute its input twice.
         index = written(trigrams.postings(listed, F.concat(searchable(), record())))
         index = write("trigram_postings", index.orderBy("trigram", "block"), 16 * ROW_GROUP_ROWS)
@@ -59,10 +60,9 @@ def find_reviews(store: Store, filters: Filters = Filters(), term: str = "", all
 
     if not is_current(store, "listed_reviews"):
         return scanned("cleaned_reviews")
-    listed = store.read("listed_reviews").where(filters.condition(F.col("season")) & is_hit)
     blocks = trigrams.candidate_blocks(store.read("trigram_postings"), store.read("trigram_counts"), term.lower())
-    if blocks is not None:
-        listed = listed.where(f"block IN ({', '.join(f'{block}L' for block in blocks) or 'NULL'})")
+    is_candidate = F.lit(True) if blocks is None else trigrams.in_blocks(blocks)
+    listed = store.read("listed_reviews").where(is_candidate & filters.condition(F.col("season")) & is_hit)
     listed, replaced = listed.select(*schemas.CLEANED_REVIEWS.names), store.read("unlisted_reviews").select("review_id")
     if replaced.isEmpty():
         return listed

@@ -76,6 +76,19 @@ def test_the_explorer_reads_a_small_share_to_find_one_review_by_its_code(listed,
     assert share_read(listed, found) < 0.05
 
 
+def test_scattered_hits_read_only_their_own_pages_of_a_full_size_row_group(listed, store, monkeypatch):
+    store.write("cleaned_reviews", listed.read("cleaned_reviews"))
+    listing.build_listing(store)
+    on_the_day = {row.id for row in store.read("cleaned_reviews").where("review_date = '2025-02-14'").collect()}
+    shares = []
+    for ranges in (trigrams.MAX_RANGES, 2):
+        monkeypatch.setattr(trigrams, "MAX_RANGES", ranges)
+        found = listing.find_reviews(store, term="2025-02-14", all_fields=True)
+        shares.append(share_read(store, found))
+        assert {row.id for row in found.collect()} == on_the_day
+    assert 0 < shares[0] < 0.25 < shares[1]
+
+
 def test_bloom_filters_skip_a_row_group_whose_products_are_too_varied_for_a_dictionary(spark, listed, store):
     store.write("cleaned_reviews", listed.read("cleaned_reviews").withColumn("product_name", F.expr("md5(string(id))")))
     listing.build_listing(store)
