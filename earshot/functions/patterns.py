@@ -8,14 +8,20 @@ the plan nor the work per text grows with the list. Either way it is Spark that
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import sql_string
 from earshot.functions.mentions import groups_in
 
+# The code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Up to this many patterns are written into the plan.
 FEW_PATTERNS = 32
 
@@ -52,16 +58,36 @@ def required_fragments(pattern: str) -> list[str]:
     return [max(re.split(rf"(?s).\?+|{gap}", option), key=len) for option in outline.split("|")]
 
 
-def _through_index(patterns: Mapping[str, str], lowered: Column) -> Column:
-    # A candidate brings its pattern along. Every text is given the mark, which calls up those without a fragment.
-    index = {
-        f"{name}{_MARK}(?U){pattern}": {fragment or _MARK for fragment in required_fragments(pattern)}
-        for name, pattern in patterns.items()
-    }
-    sought = F.struct(lowered.alias("text"), groups_in(index, F.concat(F.lit(_MARK), lowered)).alias("candidates"))
-
-    def confirmed(one: Column) -> Column:
+def fragment_index(patterns: DataFrame) -> DataFrame:
+    """From a table of names and patterns, each ``candidate`` with every ``fragment`` that calls it up."""
+
+    @F.arrow_udf("array<string>")
+    def fragments(listed: pa.Array) -> pa.Array:
+        return pa.array(map(_index_keys, listed.to_pylist()), pa.list_(pa.string()))
+
+    candidate = F.concat(patterns[0], F.lit(f"{_MARK}(?U)"), patterns[1])
+    return patterns.select(candidate.alias("candidate"), F.explode(fragments(patterns[1])).alias("fragment"))
+
+
+def marked(text: Column) -> Column:
+    """A text as it is searched for fragments. The mark calls up the patterns that require none."""
+    return F.concat(F.lit(f"{_MARK} "), text)
+
+
+def confirmed(lowered: Column, candidates: Column) -> Column:
+    """The names of the ``candidates`` that match the text. Each brings its pattern along."""
+
+    def matching(one: Column) -> Column:
         found = F.filter(one.candidates, lambda candidate: F.rlike(one.text, F.substring_index(candidate, _MARK, -1)))
         return F.transform(found, lambda candidate: F.substring_index(candidate, _MARK, 1))
 
-    return F.transform(F.array(sought), confirmed)[0]
+    return F.transform(F.array(F.struct(lowered.alias("text"), candidates.alias("candidates"))), matching)[0]
+
+
+def _index_keys(pattern: str) -> list[str]:
+    return sorted({fragment or _MARK for fragment in required_fragments(pattern)})
+
+
+def _through_index(patterns: Mapping[str, str], lowered: Column) -> Column:
+    index = {f"{name}{_MARK}(?U){pattern}": _index_keys(pattern) for name, pattern in patterns.items()}
+    return confirmed(lowered, groups_in(index, marked(lowered)))

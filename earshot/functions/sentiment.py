@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earshot.functions.valence import DENIAL, PLAIN, Entry, Lexicon, Phrases
 
+# The code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The published constants of the method.
 BOOST = 0.293
 PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
@@ -66,6 +74,18 @@ def phrase_entries(phrase: str, kind: str, weight: float) -> list[Entry]:
     return [(PHRASE_KINDS[kind], weight) if at in bearer else PLAIN for at in range(len(words))]
 
 
+def listed_phrase() -> Column:
+    """From the columns phrase, kind and weight: the ``phrase`` in lower case, and its ``entries`` as JSON."""
+
+    @F.arrow_udf("struct<phrase: string, entries: string>")
+    def listed_phrase(phrases: pa.Array, kinds: pa.Array, weights: pa.Array) -> pa.Array:
+        rows = list(zip(phrases.to_pylist(), kinds.to_pylist(), weights.to_pylist()))
+        fields = [row[0].lower() for row in rows], [json.dumps(phrase_entries(*row)) for row in rows]
+        return pa.StructArray.from_arrays([pa.array(field, pa.string()) for field in fields], ["phrase", "entries"])
+
+    return listed_phrase("phrase", "kind", "weight")
+
+
 def emphasis(text: str) -> Column:
     """The strength that a text's exclamation and question marks add, in billionths."""
     exclamations, questions = (

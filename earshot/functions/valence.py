@@ -7,9 +7,10 @@ as an Arrow function over whole batches, without a loop over rows.
 
 from __future__ import annotations
 
+import json
 import string
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,14 +57,41 @@ def token_forms(text: str) -> Column:
     return token_forms(text)
 
 
-def opinion_words(text: str, lexicon: Lexicon | Column, phrases: Phrases | None = None) -> Column:
+def text_spelling(text: str) -> Column:
+    """A text's words as they are compared with the ``phrase_spelling`` of set phrases.
+
+    In place of all phrases, the functions below take a column with the ``phrase`` and, as JSON, the ``entries`` of
+    just those that are spelt like a run of these words.
+    """
+
+    @F.arrow_udf("array<string>")
+    def text_spelling(texts: pa.Array) -> pa.Array:
+        tokens = _tokenise(texts)
+        offsets = np.searchsorted(tokens.words.row, np.arange(len(texts) + 1)).astype(np.int32)
+        bare = pa.array(map(_bare, tokens.forms), pa.string())
+        return pa.ListArray.from_arrays(offsets, bare.take(tokens.words.form))
+
+    return text_spelling(text)
+
+
+def phrase_spelling(phrase: str) -> Column:
+    """The words by which a set phrase is found."""
+
+    @F.arrow_udf("array<string>")
+    def phrase_spelling(phrases: pa.Array) -> pa.Array:
+        return pa.array(map(_spelling, phrases.to_pylist()), pa.list_(pa.string()))
+
+    return phrase_spelling(phrase)
+
+
+def opinion_words(text: str, lexicon: Lexicon | Column, phrases: Phrases | Column | None = None) -> Column:
     """A text's opinion words, each with its position among the tokens, from 1, and its valence."""
-    shipped, joined = _either_way(lexicon)
+    joined, lists_for = _either_way(lexicon, phrases)
 
     @F.arrow_udf("array<struct<position: int, token: string, valence: double>>")
     def opinion_words(texts: pa.Array, *entries: pa.Array) -> pa.Array:
         tokens = _tokenise(texts)
-        at, valence = _valences(tokens, _for_batch(shipped, *entries), phrases or {})
+        at, valence = _valences(tokens, *lists_for(*entries))
         position = (tokens.place(at) + 1).astype(np.int32)
         fields = [position, pa.array(tokens.forms[tokens.form[at]], pa.string()), valence]
         offsets = np.searchsorted(tokens.row[at], np.arange(len(texts) + 1)).astype(np.int32)
@@ -73,18 +101,18 @@ def opinion_words(text: str, lexicon: Lexicon | Column, phrases: Phrases | None
     return opinion_words(text, *joined)
 
 
-def valence_sums(text: str, lexicon: Lexicon | Column, phrases: Phrases | None = None) -> Column:
+def valence_sums(text: str, lexicon: Lexicon | Column, phrases: Phrases | Column | None = None) -> Column:
     """A text's summed valence, the weight of its positive and of its negative words, and its other tokens.
 
     Each word weighs one more than its strength. All four sums count whole billionths, so that valences
     which cancel out do so exactly.
     """
-    shipped, joined = _either_way(lexicon)
+    joined, lists_for = _either_way(lexicon, phrases)
 
     @F.arrow_udf("struct<_valence: double, _positive: double, _negative: double, _neutral: double>")
     def valence_sums(texts: pa.Array, *entries: pa.Array) -> pa.Array:
         tokens = _tokenise(texts)
-        at, valence = _valences(tokens, _for_batch(shipped, *entries), phrases or {})
+        at, valence = _valences(tokens, *lists_for(*entries))
         terms = [valence, (valence > 0) * (valence + 1), (valence < 0) * (1 - valence), valence != 0]
         total, positive, negative, charged = (np.bincount(tokens.row[at], term, len(texts)) for term in terms)
         sums = [np.rint(part * 1e9) for part in (total, positive, negative, tokens.counts - charged)]
@@ -93,31 +121,44 @@ def valence_sums(text: str, lexicon: Lexicon | Column, phrases: Phrases | None =
     return valence_sums(text, *joined)
 
 
-def phrases_in(text: str, phrases: Phrases) -> Column:
+def phrases_in(text: str, phrases: Phrases | Column) -> Column:
     """The distinct set phrases that are scored in a text, sorted."""
+    joined, lists_for = _either_way({}, phrases)
 
     @F.arrow_udf("array<string>")
-    def phrases_in(texts: pa.Array) -> pa.Array:
+    def phrases_in(texts: pa.Array, *entries: pa.Array) -> pa.Array:
         tokens, found = _tokenise(texts), [set() for _ in range(len(texts))]
-        for phrase, starts in _phrase_starts(tokens, phrases).items():
+        _, trie = lists_for(*entries)
+        for phrase, starts in trie.starts(tokens).items():
             for row in tokens.words.row[starts]:
                 found[row].add(phrase)
         return pa.array(map(sorted, found), pa.list_(pa.string()))
 
-    return phrases_in(text)
+    return phrases_in(text, *joined)
 
 
-def _either_way(lexicon: Lexicon | Column) -> tuple[Lexicon, list[Column]]:
-    return ({}, [lexicon]) if isinstance(lexicon, Column) else (lexicon, [])
+def _either_way(lexicon: Lexicon | Column, phrases: Phrases | Column | None) -> tuple[list[Column], Callable]:
+    """Those of the two lists that are columns, and a function from a batch of these to its lexicon and its trie."""
+    shipped_lexicon = None if isinstance(lexicon, Column) else lexicon
+    shipped_trie = None if isinstance(phrases, Column) else _PhraseTrie(phrases or {})
 
+    def lists_for(*entries: pa.Array) -> tuple[Lexicon, _PhraseTrie]:
+        words = _joined_lexicon(entries[0]) if shipped_lexicon is None else shipped_lexicon
+        return words, shipped_trie or _PhraseTrie(_joined_phrases(entries[-1]))
 
-def _for_batch(shipped: Lexicon, entries: pa.Array | None = None) -> Lexicon:
-    if entries is None:
-        return shipped
+    return [one for one in (lexicon, phrases) if isinstance(one, Column)], lists_for
+
+
+def _joined_lexicon(entries: pa.Array) -> Lexicon:
     tokens, kinds, weights = (field.to_numpy(zero_copy_only=False) for field in entries.flatten().flatten())
     return dict(zip(tokens, zip(kinds, weights)))
 
 
+def _joined_phrases(rows: pa.Array) -> Phrases:
+    distinct = dict(zip(*(rows.flatten().field(name).to_pylist() for name in ("phrase", "entries"))))
+    return {phrase: json.loads(entries) for phrase, entries in distinct.items()}
+
+
 class _Words(NamedTuple):
     """The words of a batch of texts: its tokens, and the single characters between them."""
 
@@ -170,46 +211,73 @@ def _bare(word: str) -> str:
     return word.strip(string.punctuation) or word
 
 
-def _phrase_starts(tokens: _Tokens, phrases: Phrases) -> dict[str, np.ndarray]:
-    """The words at which each phrase begins. Of two that overlap, only the longer counts, or else the earlier."""
-    codes: dict[str, int] = {}
-    spelt = {phrase: [codes.setdefault(_bare(word), len(codes)) for word in phrase.split()] for phrase in phrases}
-    code = np.array([codes.get(_bare(form), -1) for form in tokens.forms], np.int32)[tokens.words.form]
-    candidates = np.flatnonzero(np.isin(code, [spelling[0] for spelling in spelt.values()]))
-    openings, matches = code[candidates], []
-    for phrase, (first, *rest) in spelt.items():
-        at = candidates[(openings == first) & (candidates + len(rest) < len(code))]
-        for step, wanted in enumerate(rest, 1):
-            at = at[(code[at + step] == wanted) & (tokens.words.row[at + step] == tokens.words.row[at])]
-        matches += [(-len(rest), start, phrase) for start in at.tolist()]
-
-    taken: set[int] = set()
-    starts: dict[str, list[int]] = {}
-    for _, start, phrase in sorted(matches):
-        if taken.isdisjoint(span := range(start, start + len(spelt[phrase]))):
-            taken.update(span)
-            starts.setdefault(phrase, []).append(start)
-    return {phrase: np.array(at) for phrase, at in starts.items()}
-
-
-def _entries(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spelling(phrase: str) -> list[str]:
+    return [_bare(word) for word in phrase.split()]
+
+
+class _PhraseTrie:
+    """Set phrases filed word by word. A batch walks all paths at once, so its cost does not follow their number."""
+
+    def __init__(self, phrases: Phrases):
+        self.phrases = phrases
+        self._codes: dict[str, int] = {}
+        # Of phrases that are spelt alike, a node holds the first.
+        self._phrase_at: dict[int, str] = {}
+        # An edge is a node and the code of a word, packed into one number. The root is node 0.
+        edges: dict[int, int] = {}
+        for phrase in sorted(phrases):
+            node = 0
+            for word in _spelling(phrase):
+                node = edges.setdefault(node << 32 | self._codes.setdefault(word, len(self._codes)), len(edges) + 1)
+            self._phrase_at.setdefault(node, phrase)
+        self._edges, self._targets = np.array(sorted(edges.items()), np.int64).reshape(-1, 2).T.copy()
+        self._is_end = np.isin(np.arange(len(edges) + 1), list(self._phrase_at))
+
+    def starts(self, tokens: _Tokens) -> dict[str, np.ndarray]:
+        """The words at which each phrase begins. Of two that overlap, only the longer counts, or else the earlier."""
+        taken: set[int] = set()
+        starts: dict[str, list[int]] = {}
+        for length, at, nodes in reversed(self._matches(tokens)):
+            for start, node in zip(at.tolist(), nodes.tolist()):
+                if taken.isdisjoint(span := range(start, start + length)):
+                    taken.update(span)
+                    starts.setdefault(self._phrase_at[node], []).append(start)
+        return {phrase: np.array(at) for phrase, at in starts.items()}
+
+    def _matches(self, tokens: _Tokens) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length in turn, the words at which a phrase of that length begins, and its node."""
+        by_form = np.array([self._codes.get(_bare(form), -1) for form in tokens.forms], np.int64)
+        code, row = np.append(by_form[tokens.words.form], -1), np.append(tokens.words.row, -1)
+        at, matches = np.flatnonzero(code >= 0), []
+        node = np.zeros_like(at)
+        while len(at):
+            last = at + len(matches)
+            edge = node << 32 | code[last]
+            slot = self._edges.searchsorted(edge) % len(self._edges)
+            goes_on = (self._edges[slot] == edge) & (row[last] == row[at])
+            at, node = at[goes_on], self._targets[slot[goes_on]]
+            matches.append((len(matches) + 1, at[self._is_end[node]], node[self._is_end[node]]))
+        return matches
+
+
+def _entries(tokens: _Tokens, lexicon: Lexicon, trie: _PhraseTrie) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The kind and the weight of every token, and whether it is part of a phrase."""
     listed = [lexicon.get(word) or (DENIAL if "n't" in word else PLAIN) for word in tokens.forms]
     kind = np.array([_KINDS.get(name, 0) for name, _ in listed], dtype=np.int8)[tokens.form]
     weight = np.array([value for _, value in listed], dtype=float)[tokens.form]
     in_phrase = np.zeros(len(kind), bool)
-    if phrases:
+    if trie.phrases:
         token_of = np.cumsum(tokens.words.is_token) - 1
-        for phrase, starts in _phrase_starts(tokens, phrases).items():
-            for step, (name, value) in enumerate(phrases[phrase]):
+        for phrase, starts in trie.starts(tokens).items():
+            for step, (name, value) in enumerate(trie.phrases[phrase]):
                 at = token_of[starts + step][tokens.words.is_token[starts + step]]
                 kind[at], weight[at], in_phrase[at] = _KINDS[name], value, True
     return kind, weight, in_phrase
 
 
-def _valences(tokens: _Tokens, lexicon: Lexicon, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+def _valences(tokens: _Tokens, lexicon: Lexicon, trie: _PhraseTrie) -> tuple[np.ndarray, np.ndarray]:
     """Where the opinion words are, and their valences after capitals, modifiers and contrast."""
-    kind, weight, in_phrase = _entries(tokens, lexicon, phrases)
+    kind, weight, in_phrase = _entries(tokens, lexicon, trie)
     at = np.flatnonzero(kind == _KINDS["word"])
     valence = weight[at] + np.sign(weight[at]) * SHOUT * tokens.shouts[at]
 

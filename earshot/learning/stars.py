@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import small_table, sql_string
-from earshot.functions.patterns import patterns_in
+from earshot.functions.literals import small_table
 from earshot.learning.equations import solve
 from earshot.operators.cleaning import is_named
-from earshot.sources.scratch import checkpoint
+from earshot.operators.pattern_joins import Patterns, find_patterns
+from earshot.operators.tallies import added_up
+from earshot.operators.word_joins import as_table
+from earshot.sources.scratch import checkpoint, written
+
+# The equations of up to this many patterns are solved as one dense matrix.
+DENSE_PATTERNS = 1_000
+# Those of a longer list are solved until the mean rating of each pattern's reviews is met to this many stars.
+MEAN_PRECISION = 1e-10
 
 
 def adjusted_product_ratings(reviews: DataFrame, shrinkage: float = 5.0, precision: float = 9e-4) -> DataFrame:
@@ -57,34 +62,51 @@ def adjusted_product_ratings(reviews: DataFrame, shrinkage: float = 5.0, precisi
     )
 
 
-def complaint_costs(reviews: DataFrame, patterns: Mapping[str, str], penalty: float = 1.0) -> DataFrame:
+def complaint_costs(reviews: DataFrame, patterns: Patterns, penalty: float = 1.0) -> DataFrame:
     """How many stars each pain point adds or costs with the others held equal, by ridge regression.
 
-    The row with a null pain point holds the intercept, which is not penalised. Spark sums up the normal
-    equations, one per pattern, and only those are collected and solved.
+    The row with a null pain point holds the intercept, which is not penalised. Spark sums up the normal equations,
+    with a coefficient only for patterns that match a review together. Those of a short list are collected and solved,
+    and those of a long one stay distributed. Without any rated review there are no rows.
     """
-    names = sorted(patterns)
-    features = ["1", *(f"int(array_contains(found, {sql_string(name)}))" for name in names)]
-    equations = (
-        reviews.where("stars IS NOT NULL")
-        .groupBy(patterns_in(patterns).alias("found"))
-        .agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars"))
-        .selectExpr("*", "explode(array_prepend(found, string(NULL))) AS pain_point")
-        .groupBy("pain_point")
-        .agg(
-            F.expr(f"array({', '.join(f'sum(reviews * {feature})' for feature in features)}) AS together"),
-            F.sum("stars").alias("stars"),
-        )
-        .collect()
+    spark = reviews.sparkSession
+    rated, found = find_patterns(reviews.where("stars IS NOT NULL").select("review_text", "stars"), patterns)
+    # An unknown is named by 'p' and its pain point, or 'i' for the intercept.
+    together = (
+        rated.groupBy(found.alias("found"))
+        .agg(F.count("*").alias("weight"), F.sum("stars").alias("target"))
+        .selectExpr("weight", "target", "array_prepend(transform(found, name -> 'p' || name), 'i') AS nodes")
+        .selectExpr("*", "explode(nodes) AS node")
+        .selectExpr("*", "explode(nodes) AS other")
+        .groupBy("node", "other")
+        .agg(*added_up(["weight", "target"]))
     )
-    terms = [None, *names]
-    together, stars = np.zeros((len(terms), len(terms))), np.zeros(len(terms))
-    for equation in equations:
-        place = terms.index(equation.pain_point)
-        together[place], stars[place] = equation.together, equation.stars
+    is_short = not isinstance(patterns, DataFrame) and len(patterns) <= DENSE_PATTERNS
+    fitted = _solved_densely(together, penalty) if is_short else _solved_sparsely(written(together), penalty)
+    listed = as_table(spark, () if fitted.isEmpty() else patterns).selectExpr("'p' || word AS node")
+    return fitted.join(listed, "node", "full").selectExpr(
+        "if(node = 'i', NULL, substring(node, 2)) AS pain_point",
+        "zeroifnull(weight) AS review_count",
+        "zeroifnull(solution) AS stars",
+    )
+
+
+def _solved_densely(together: DataFrame, penalty: float) -> DataFrame:
+    """Each ``node`` of the normal equations with its ``weight``, the number of its reviews, and its ``solution``."""
+    cells = together.toArrow()
+    nodes, row = np.unique(cells["node"].to_numpy(), return_inverse=True)
+    column = nodes.searchsorted(cells["other"].to_numpy())
+    weights, targets = np.zeros((2, len(nodes), len(nodes)), np.int64)
+    weights[row, column], targets[row, column] = cells["weight"].to_numpy(), cells["target"].to_numpy()
+    solution = np.linalg.solve(weights + np.diag(penalty * (nodes != "i")), targets.diagonal())
+    fitted = zip(nodes, weights.diagonal().tolist(), solution.tolist())
+    return small_table(together.sparkSession, fitted, "node string, weight bigint, solution double")
+
 
-    fitted = []
-    if equations:
-        coefficients = np.linalg.solve(together + np.diag([0.0] + [penalty] * len(names)), stars)
-        fitted = list(zip(terms, map(int, together[0]), coefficients))
-    return small_table(reviews.sparkSession, fitted, "pain_point string, review_count bigint, stars double")
+def _solved_sparsely(together: DataFrame, penalty: float) -> DataFrame:
+    """Like ``_solved_densely``, for any number of nodes."""
+    own = together.where("node = other")
+    diagonal, tolerance = f"weight + if(node = 'i', 0D, {penalty}D)", f"weight * {MEAN_PRECISION}D"
+    equations = own.selectExpr("node", f"{diagonal} AS diagonal", "double(target)", f"{tolerance} AS tolerance")
+    links = together.where("node != other").select("node", "other", "weight")
+    return own.select("node", "weight").join(solve(equations, links), "node")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from earshot.functions.numbers import mean_score, percent
 from earshot.functions.text import without_years
 from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import numbered, top, with_previous
-from earshot.operators.pains import pain_tallies, recommended_action
+from earshot.operators.pains import Actions, pain_tallies, with_action
+from earshot.operators.pattern_joins import Patterns
 from earshot.operators.tallies import added_up, stacked, tally
 from earshot.sources.scratch import checkpoint
 
@@ -118,9 +119,7 @@ def conversion_trend(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def campaign_scorecard(
-    reviews: DataFrame, campaigns: DataFrame, patterns: Mapping[str, str], actions: Mapping[str, str]
-) -> DataFrame:
+def campaign_scorecard(reviews: DataFrame, campaigns: DataFrame, patterns: Patterns, actions: Actions) -> DataFrame:
     """One line per campaign: cost per conversion, customer opinion, and the complaint to address."""
     credited = reviews.where("campaign_id IS NOT NULL")
     lead = "CASE segment WHEN 'Promoter' THEN reviews WHEN 'Detractor' THEN -reviews ELSE 0 END"
@@ -135,15 +134,15 @@ def campaign_scorecard(
             F.expr("min_by(pain_point, struct(pain_point IS NULL, -reviews, pain_point)) AS top_pain_point"),
         )
     )
-    return campaigns.join(opinion, "campaign_id", "left").select(
+    lines = campaigns.join(opinion, "campaign_id", "left").select(
         "campaign_id",
         F.try_divide("spend", "conversions").alias("cost_per_conversion"),
         F.zeroifnull("reviews").alias("total_reviews"),
         mean_score().alias("avg_sentiment"),
         percent("lead", "reviews").alias("net_promoter"),
         "top_pain_point",
-        recommended_action(actions, "top_pain_point"),
     )
+    return with_action(lines, actions, "top_pain_point")
 
 
 def campaign_lift(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import each_and_null
 from earshot.functions.dates import month_label, month_number
-from earshot.functions.literals import looked_up
+from earshot.functions.literals import small_table
 from earshot.functions.numbers import exact, mean_score, percent
-from earshot.functions.patterns import patterns_in
 from earshot.functions.text import bigrams
 from earshot.operators.cleaning import quotable
+from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import top
+from earshot.operators.pattern_joins import Patterns, find_patterns
 from earshot.operators.tallies import added_up, tally
 from earshot.operators.themes import leading_product
 from earshot.operators.word_joins import WordList, with_words
+from earshot.sources.scratch import written
+
+# Each pain point's action in memory, or a table of two columns: a pain point that is there once, and its action.
+Actions = Mapping[str, str] | DataFrame
 
 # A complaint with fewer reports is not a pain point.
 MIN_REPORTS = 2
@@ -26,16 +31,29 @@ QUOTE_LENGTH = 250
 DEFAULT_ACTION = "Review and address in next campaign cycle"
 
 
-def reported_pains(patterns: Mapping[str, str]) -> Column:
-    """The pain points that a scored review reports; none unless the review is negative."""
+def find_pains(reviews: DataFrame, patterns: Patterns) -> tuple[DataFrame, Column]:
+    """The scored reviews to go on with, and the pain points that each reports; none unless it is negative."""
     negative = "sentiment_label = 'Negative'"
-    return F.when(F.expr(negative), patterns_in(patterns, f"if({negative}, review_text, NULL)")).otherwise(F.array())
+    reviews, matched = find_patterns(reviews, patterns, f"if({negative}, review_text, NULL)")
+    return reviews, F.when(F.expr(negative), matched).otherwise(F.array())
+
+
+def pain_reports(reviews: DataFrame, patterns: Patterns) -> DataFrame:
+    """One row per scored review and ``pain_point`` that it reports."""
+    reviews, reported = find_pains(reviews, patterns)
+    return reviews.withColumn("pain_point", F.explode(reported))
 
 
-def recommended_action(actions: Mapping[str, str], pain_point: str = "pain_point") -> Column:
-    """The action for a pain point; null only if the pain point is."""
-    action = F.coalesce(looked_up(actions, pain_point), F.lit(DEFAULT_ACTION))
-    return F.when(F.isnotnull(pain_point), action).alias("recommended_action")
+def with_action(rows: DataFrame, actions: Actions, pain_point: str = "pain_point") -> DataFrame:
+    """Add the ``recommended_action`` for each row's pain point; it is null only if the pain point is."""
+    in_memory = not isinstance(actions, DataFrame)
+    if in_memory:
+        actions = small_table(rows.sparkSession, actions.items(), "pain_point string, action string")
+    else:
+        rows = written(rows)
+    found = join_lookup(rows, actions.toDF(pain_point, "_action"), [pain_point], rows.columns, small=in_memory)
+    action = F.when(F.isnotnull(pain_point), F.coalesce("_action", F.lit(DEFAULT_ACTION)))
+    return found.select(*rows.columns, action.alias("recommended_action"))
 
 
 def severity(digits: int | None = None) -> Column:
@@ -43,49 +61,43 @@ def severity(digits: int | None = None) -> Column:
     return mean_score(F.abs("units"), digits=digits).alias("severity_score")
 
 
-def pain_tallies(reviews: DataFrame, patterns: Mapping[str, str], by: Sequence[Column | str]) -> DataFrame:
+def pain_tallies(reviews: DataFrame, patterns: Patterns, by: Sequence[Column | str]) -> DataFrame:
     """Tally the reviews that report each ``pain_point``. A null pain point tallies all reviews."""
-    reports = reviews.withColumn("pain_point", each_and_null(reported_pains(patterns)))
-    return reports.groupBy("pain_point", *by).agg(*tally())
+    reviews, reported = find_pains(reviews, patterns)
+    return reviews.withColumn("pain_point", each_and_null(reported)).groupBy("pain_point", *by).agg(*tally())
 
 
 def pain_points(
     reviews: DataFrame,
-    patterns: Mapping[str, str],
-    actions: Mapping[str, str],
+    patterns: Patterns,
+    actions: Actions,
     min_reports: int = MIN_REPORTS,
     quote_length: int = QUOTE_LENGTH,
 ) -> DataFrame:
     """Each complaint's frequency, severity, most affected product, a quote and the action to take."""
     by_product = (
-        reviews.withColumn("pain_point", F.explode(reported_pains(patterns)))
+        pain_reports(reviews, patterns)
         .groupBy("pain_point", "product_name")
         .agg(*tally(), F.min(quotable(reviews, quote_length))["quote"].alias("quote"))
     )
     return pains_from_tallies(by_product, actions, min_reports)
 
 
-def pains_from_tallies(by_product: DataFrame, actions: Mapping[str, str], min_reports: int = MIN_REPORTS) -> DataFrame:
+def pains_from_tallies(by_product: DataFrame, actions: Actions, min_reports: int = MIN_REPORTS) -> DataFrame:
     """The pain point table, from tallies by ``pain_point`` and product that come with a ``quote``."""
-    return (
+    frequent = (
         by_product.groupBy("pain_point")
         .agg(*added_up(), leading_product(), F.min_by("quote", "product_name").alias("sample_verbatim"))
         .where(F.col("reviews") >= min_reports)
-        .select(
-            "pain_point",
-            "product_name",
-            F.col("reviews").alias("frequency"),
-            severity(digits=4),
-            "sample_verbatim",
-            recommended_action(actions),
-        )
+        .select("pain_point", "product_name", F.expr("reviews AS frequency"), severity(digits=4), "sample_verbatim")
     )
+    return with_action(frequent, actions)
 
 
 def product_pain_points(
     reviews: DataFrame,
-    patterns: Mapping[str, str],
-    actions: Mapping[str, str],
+    patterns: Patterns,
+    actions: Actions,
     per_product: int = 3,
     min_reports: int = MIN_REPORTS,
 ) -> DataFrame:
@@ -95,20 +107,20 @@ def product_pain_points(
         .withColumn("product_reviews", F.max("reviews").over(Window.partitionBy("product_name")))
         .where(F.isnotnull("pain_point") & (F.col("reviews") >= min_reports))
     )
-    return top(frequent, per_product, [F.desc("reviews"), "pain_point"], within=["product_name"]).select(
+    leading = top(frequent, per_product, [F.desc("reviews"), "pain_point"], within=["product_name"]).select(
         "product_name",
         "pain_point",
         "position",
         F.col("reviews").alias("frequency"),
         severity(),
         percent("reviews", "product_reviews").alias("share_pct"),
-        recommended_action(actions),
     )
+    return with_action(leading, actions)
 
 
 def emerging_pain_points(
     reviews: DataFrame,
-    patterns: Mapping[str, str],
+    patterns: Patterns,
     baseline_months: int = 3,
     growth: int = 2,
     min_reports: int = 3,
@@ -147,10 +159,11 @@ def emerging_pain_points(
 
 
 def uncovered_complaints(
-    reviews: DataFrame, patterns: Mapping[str, str], stop_words: WordList, count: int = 40
+    reviews: DataFrame, patterns: Patterns, stop_words: WordList, count: int = 40
 ) -> DataFrame:
     """Word pairs that occur mostly in negative reviews which no pattern catches: leads for new patterns."""
-    uncovered = (F.col("sentiment_label") == "Negative") & (F.size(patterns_in(patterns)) == 0)
+    reviews, reported = find_pains(reviews, patterns)
+    uncovered = (F.col("sentiment_label") == "Negative") & (F.size(reported) == 0)
     typical = (
         with_words(reviews.select(uncovered.alias("uncovered"), "review_text"), stop_words)
         .select("uncovered", F.explode(F.array_distinct(bigrams())).alias("bigram"))

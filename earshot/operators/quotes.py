@@ -8,8 +8,6 @@ product's texts searched again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +17,10 @@ from earshot.operators.cleaning import quotable
 from earshot.operators.joins import join_lookup
 from earshot.operators.keyword_joins import find_groups
 from earshot.operators.ordering import top
+from earshot.operators.pattern_joins import Patterns
 from earshot.operators.tallies import MEASURES, added_up, stacked, tally
 from earshot.sources.scratch import written
 
-Patterns = Mapping[str, str]
-
 KEY = ("kind", "tag", "product_name", "sentiment_label")
 CANDIDATES = 4
 
@@ -37,7 +34,8 @@ def mentions(reviews: DataFrame, keywords: AspectKeywords, patterns: Patterns, *
     if "delivery" not in reviews.columns:
         reviews = reviews.withColumn("delivery", F.lit(None).cast("string"))
     reviews, mentioned = find_groups(reviews, keywords)
-    found = F.struct(mentioned.alias("aspect"), pains.reported_pains(patterns).alias("pain"))
+    reviews, reported = pains.find_pains(reviews, patterns)
+    found = F.struct(mentioned.alias("aspect"), reported.alias("pain"))
     candidate = quotable(reviews, max(aspects.QUOTE_LENGTH, pains.QUOTE_LENGTH)).cast(_CANDIDATE).alias("candidate")
     facts = ["product_name", "sentiment_label", "sentiment_compound", *carried]
     tagged = reviews.select(*facts, candidate, F.inline(F.array(found))).where("size(aspect) + size(pain) > 0")
@@ -102,7 +100,7 @@ def aspect_sentiment(tallies: DataFrame) -> DataFrame:
     return aspects.aspects_from_tallies(by_aspect.agg(*added_up(), *samples))
 
 
-def pain_points(tallies: DataFrame, actions: Mapping[str, str]) -> DataFrame:
+def pain_points(tallies: DataFrame, actions: pains.Actions) -> DataFrame:
     """The pain point table, from ``quote_tallies``."""
     quoted = tallies.where("kind = 'pain'").selectExpr("*", "tag AS pain_point", "candidates[0].quote AS quote")
     return pains.pains_from_tallies(quoted, actions)

@@ -1,7 +1,7 @@
 """Sentiment scores for a text column.
 
 Scoring is a narrow transformation: it needs no join, shuffle or row key, and works on streams as well. Only a
-lexicon that is given as a table, being too large to ship, is joined to the tokens.
+lexicon or a list of phrases that is given as a table, being too large to ship, is joined to the texts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from earshot.functions import sentiment
 from earshot.functions.arrays import once
 from earshot.functions.labels import sentiment_label
 from earshot.functions.valence import Lexicon, Phrases, opinion_words, phrases_in, token_forms, valence_sums
+from earshot.operators.phrase_joins import PhraseList, with_phrases
 from earshot.operators.word_joins import with_entries
 
 
@@ -23,7 +24,7 @@ def score(
     rows: DataFrame,
     lexicon: Lexicon | DataFrame | Column,
     text: str = "review_text",
-    phrases: Phrases | None = None,
+    phrases: PhraseList | Column | None = None,
     tags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the five sentiment columns, or fill them in place if ``rows`` already has them.
@@ -33,7 +34,7 @@ def score(
     """
     tags = tags or {}
     added = [name for name in schemas.SENTIMENT.names if name not in rows.columns]
-    prepared, lexicon = _with_lexicon(rows, lexicon, text)
+    prepared, lexicon, phrases = _with_lists(rows, lexicon, phrases, text)
     found = F.struct(valence_sums(text, lexicon, phrases).alias("_sums"), *[tags[name].alias(name) for name in tags])
     # Behind generators, nothing is computed a second time for a filter on the result.
     return (
@@ -56,22 +57,22 @@ def unscored(cleaned: DataFrame) -> DataFrame:
     return blank.selectExpr(*[name for name in schemas.CLEANED_REVIEWS.names if name in blank.columns])
 
 
-def token_valences(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases | None = None) -> DataFrame:
+def token_valences(reviews: DataFrame, lexicon: Lexicon, phrases: PhraseList | None = None) -> DataFrame:
     """One row per opinion word of each review, with the valence that it contributes to the score."""
-    reviews, lexicon = _with_lexicon(reviews.select("id", "review_text"), lexicon)
+    reviews, lexicon, phrases = _with_lists(reviews.select("id", "review_text"), lexicon, phrases)
     return reviews.select("id", F.inline(opinion_words("review_text", lexicon, phrases)))
 
 
-def phrase_effects(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases = sentiment.SET_PHRASES) -> DataFrame:
+def phrase_effects(reviews: DataFrame, lexicon: Lexicon, phrases: PhraseList = sentiment.SET_PHRASES) -> DataFrame:
     """The reviews scored with set phrases, beside the ``phrases`` found and the word-by-word score and label."""
-    reviews, lexicon = _with_lexicon(reviews, lexicon)
+    reviews, lexicon, phrases = _with_lists(reviews, lexicon, phrases)
     tags = {"_by_word": valence_sums("review_text", lexicon), "phrases": phrases_in("review_text", phrases)}
     return (
         score(reviews, lexicon, phrases=phrases, tags=tags)
         .select("*", "_by_word._valence", sentiment.emphasis("review_text").alias("_emphasis"))
         .withColumn("word_compound", once(sentiment.compound()))
         .withColumn("word_label", sentiment_label("word_compound"))
-        .drop("_by_word", "_valence", "_emphasis", "_entries")
+        .drop("_by_word", "_valence", "_emphasis", "_entries", "_phrases")
     )
 
 
@@ -99,11 +100,16 @@ def label_changes(reviews: DataFrame, updates: DataFrame, lexicon: Lexicon) -> D
     )
 
 
-def _with_lexicon(
-    rows: DataFrame, lexicon: Lexicon | DataFrame | Column, text: str = "review_text"
-) -> tuple[DataFrame, Lexicon | Column]:
-    """A lexicon table becomes a column with each row's share of it."""
-    if not isinstance(lexicon, DataFrame):
-        return rows, lexicon
-    entries = lexicon.select(*schemas.LEXICON.names)
-    return with_entries(rows, token_forms(text), entries).drop("_tokens"), F.col("_entries")
+def _with_lists(
+    rows: DataFrame,
+    lexicon: Lexicon | DataFrame | Column,
+    phrases: PhraseList | Column | None,
+    text: str = "review_text",
+) -> tuple[DataFrame, Lexicon | Column, Phrases | Column | None]:
+    """A list that is a table becomes a column with each row's share of it."""
+    if isinstance(phrases, DataFrame):
+        rows, phrases = with_phrases(rows, phrases, text), F.col("_phrases")
+    if isinstance(lexicon, DataFrame):
+        entries = lexicon.select(*schemas.LEXICON.names)
+        rows, lexicon = with_entries(rows, token_forms(text), entries).drop("_tokens"), F.col("_entries")
+    return rows, lexicon, phrases

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,8 @@ from earshot.operators.cleaning import is_named
 from earshot.operators.joins import join_lookup
 from earshot.operators.keyword_joins import find_groups, find_keywords
 from earshot.operators.ordering import top, with_previous
-from earshot.operators.pains import recommended_action, reported_pains
+from earshot.operators.pains import Actions, find_pains, with_action
+from earshot.operators.pattern_joins import Patterns
 from earshot.operators.scoring import tagged
 from earshot.operators.tallies import added_up, stacked, tally
 from earshot.operators.word_joins import WordList
@@ -82,7 +81,7 @@ def tag_reviews(
     reviews: DataFrame,
     keywords: WordList,
     aspects: AspectKeywords,
-    patterns: Mapping[str, str],
+    patterns: Patterns,
     lexicon: Lexicon | None = None,
 ) -> DataFrame:
     """Each review's segment, themes, aspects and pain points, to trace a summary figure to its reviews.
@@ -92,8 +91,9 @@ def tag_reviews(
     reviews, its_themes = find_keywords(reviews, keywords)
     reviews, its_aspects = find_groups(reviews, aspects)
     found = tagged(reviews, {"themes": its_themes, "aspects": its_aspects}, lexicon)
+    found, reported = find_pains(found, patterns)
     return with_segment(found).select(
-        "id", "product_name", "segment_name", "themes", "aspects", reported_pains(patterns).alias("pain_points")
+        "id", "product_name", "segment_name", "themes", "aspects", reported.alias("pain_points")
     )
 
 
@@ -141,18 +141,19 @@ def segment_migration(reviews: DataFrame) -> DataFrame:
     )
 
 
-def winback_audience(reviews: DataFrame, patterns: Mapping[str, str], actions: Mapping[str, str]) -> DataFrame:
+def winback_audience(reviews: DataFrame, patterns: Patterns, actions: Actions) -> DataFrame:
     """The named customers whose latest dated review is a detractor's, with their history and main complaint.
 
     ``detractor_streak`` counts the reviews since their last one of another segment, and ``top_pain_point`` is what
     most of those report. Both come from aggregates, so no customer's reviews need to be sorted in one place.
     """
+    dated, reported = find_pains(reviews.where(is_named() & F.isnotnull("review_date")), patterns)
     history = checkpoint(
-        reviews.where(is_named() & F.isnotnull("review_date")).select(
+        dated.select(
             "customer_name",
             F.struct("review_date", "id", "product_name").alias("review"),
             segment().alias("segment_name"),
-            reported_pains(patterns).alias("pains"),
+            reported.alias("pains"),
         )
     )
     audience = checkpoint(
@@ -177,7 +178,7 @@ def winback_audience(reviews: DataFrame, patterns: Mapping[str, str], actions: M
             F.expr("min_by(pain, struct(-count, pain)) FILTER (WHERE pain IS NOT NULL) AS top_pain_point"),
         )
     )
-    return audience.join(streaks, "customer_name").select(
+    customers = audience.join(streaks, "customer_name").select(
         "customer_name",
         "latest.id",
         "latest.product_name",
@@ -186,5 +187,5 @@ def winback_audience(reviews: DataFrame, patterns: Mapping[str, str], actions: M
         "was_promoter",
         "detractor_streak",
         "top_pain_point",
-        recommended_action(actions, "top_pain_point"),
     )
+    return with_action(customers, actions, "top_pain_point")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,8 @@ from earshot.functions.numbers import percent
 from earshot.functions.text import capitalised
 from earshot.operators.keyword_joins import find_keywords
 from earshot.operators.ordering import top
-from earshot.operators.pains import MIN_REPORTS, reported_pains
+from earshot.operators.pains import MIN_REPORTS, find_pains
+from earshot.operators.pattern_joins import Patterns
 from earshot.operators.tallies import side_by_side, tally_tags
 from earshot.operators.themes import MIN_MENTIONS
 from earshot.operators.word_joins import WordList
@@ -129,10 +128,11 @@ def voice_headline(themes: DataFrame, pains: DataFrame, segments: DataFrame) ->
     return side_by_side(top_theme, top_pain, *shares).fillna("-").fillna(0)
 
 
-def voice_headline_of_reviews(reviews: DataFrame, keywords: WordList, patterns: Mapping[str, str]) -> DataFrame:
+def voice_headline_of_reviews(reviews: DataFrame, keywords: WordList, patterns: Patterns) -> DataFrame:
     """``voice_headline`` without stored voice tables: one pass counts just the tags that it needs."""
     reviews, mentioned = find_keywords(reviews, keywords)
-    tags = {"theme": mentioned, "pain": reported_pains(patterns), "segment": F.array(segment())}
+    reviews, reported = find_pains(reviews, patterns)
+    tags = {"theme": mentioned, "pain": reported, "segment": F.array(segment())}
     counts = checkpoint(tally_tags(reviews, tags).select("kind", "tag", "reviews"))
 
     def of_kind(kind: str, at_least: int, *names: str) -> DataFrame:

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.literals import small_table
 from earshot.functions.numbers import mean_score, percent, score_units
-from earshot.functions.patterns import patterns_in
-from earshot.functions.valence import Lexicon, Phrases
+from earshot.functions.valence import Lexicon
 from earshot.operators.aspects import AspectKeywords
 from earshot.operators.keyword_joins import all_keywords, find_keywords
+from earshot.operators.pattern_joins import Patterns, find_patterns
+from earshot.operators.phrase_joins import PhraseList
 from earshot.operators.scoring import phrase_effects, token_valences
 from earshot.operators.tallies import stacked, tally_tags
 from earshot.operators.word_joins import WordList, as_table, either
 
 
-def word_list_coverage(
-    reviews: DataFrame, themes: WordList, aspects: AspectKeywords, patterns: Mapping[str, str]
-) -> DataFrame:
+def word_list_coverage(reviews: DataFrame, themes: WordList, aspects: AspectKeywords, patterns: Patterns) -> DataFrame:
     """How many reviews each theme keyword, aspect keyword and pain pattern matches, whatever their mood.
 
     An entry without matches is dead, and a pain pattern with few negative matches is catching denials
@@ -28,8 +24,8 @@ def word_list_coverage(
     """
     spark, aspect_keywords = reviews.sparkSession, all_keywords(aspects)
     reviews, mentioned = find_keywords(reviews, either(spark, themes, aspect_keywords))
-    found = {"keyword": mentioned, "pattern": patterns_in(patterns)}
-    matched = tally_tags(reviews, found).withColumnRenamed("tag", "entry")
+    reviews, found = find_patterns(reviews, patterns)
+    matched = tally_tags(reviews, {"keyword": mentioned, "pattern": found}).withColumnRenamed("tag", "entry")
     lists = [
         ("theme_keywords", "keyword", themes),
         ("aspect_keywords", "keyword", aspect_keywords),
@@ -65,7 +61,7 @@ def opinion_word_impact(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def set_phrase_impact(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases) -> DataFrame:
+def set_phrase_impact(reviews: DataFrame, lexicon: Lexicon, phrases: PhraseList) -> DataFrame:
     """For each set phrase, the reviews in which it is scored, and how far phrases move their scores and labels.
 
     A phrase without reviews is dead or always lies inside a longer one. A review with several counts for each.
@@ -80,5 +76,5 @@ def set_phrase_impact(reviews: DataFrame, lexicon: Lexicon, phrases: Phrases) ->
             mean_score(F.sum(score_units() - score_units("word_compound")), F.count("*")).alias("avg_shift"),
         )
     )
-    listed = small_table(reviews.sparkSession, [(phrase,) for phrase in phrases], "phrase string")
+    listed = as_table(reviews.sparkSession, phrases).toDF("phrase")
     return listed.join(effects, "phrase", "left").fillna(0, ["review_count", "changed_labels"])

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.concurrency import concurrently
-from earshot.functions.literals import small_table
-from earshot.functions.valence import Lexicon, Phrases
+from earshot.functions.valence import Lexicon
 from earshot.operators import campaigns, cleaning, keywords, quotes, scoring, segments, themes
+from earshot.operators.phrase_joins import PhraseList, in_memory_if_small, phrase_table
 from earshot.operators.quality import load_report
 from earshot.operators.tallies import added_up
 from earshot.operators.word_joins import fingerprint
@@ -69,7 +69,7 @@ def clean(store: Store, raw_reviews: DataFrame, run_date: date) -> Counts:
     return {**raw.asDict(), **kept, "duplicates_removed": raw.raw_count - kept["cleaned_count"]}
 
 
-def score(store: Store, lexicon: Lexicon, phrases: Phrases | None = None) -> Counts:
+def score(store: Store, lexicon: Lexicon, phrases: PhraseList | None = None) -> Counts:
     """Score every stored review, whether or not it has been scored before, and bucket them for later deliveries.
 
     The store keeps the set ``phrases``, if any, so that all later reviews are scored with the same.
@@ -79,16 +79,13 @@ def score(store: Store, lexicon: Lexicon, phrases: Phrases | None = None) -> Cou
         store.write("cleaned_reviews", scoring.score(reviews, lexicon, phrases=phrases), review_key(reviews))
         store.record("scored_with_phrases", bool(phrases))
         if phrases:
-            listed = [(at, phrase, json.dumps(phrases[phrase])) for at, phrase in enumerate(phrases)]
-            store.write("scoring_phrases", small_table(store.spark, listed, "place int, phrase string, entries string"))
+            store.write("scoring_phrases", phrase_table(store.spark, phrases))
     return store.read("cleaned_reviews").selectExpr(*_SCORE_COUNTS).first().asDict()
 
 
-def stored_phrases(store: Store) -> Phrases | None:
+def stored_phrases(store: Store) -> PhraseList | None:
     """The set phrases with which the stored reviews were scored, or None if that was word by word."""
-    if not store.note("scored_with_phrases"):
-        return None
-    return {phrase: json.loads(entries) for _, phrase, entries in sorted(store.read("scoring_phrases").collect())}
+    return in_memory_if_small(store.read("scoring_phrases")) if store.note("scored_with_phrases") else None
 
 
 def review_key(reviews: DataFrame) -> list[str]:

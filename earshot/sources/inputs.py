@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.literals import small_table
 from earshot.functions.sentiment import MODIFIERS, PHRASE_KINDS, SET_PHRASES, phrase_entries
-from earshot.functions.valence import Phrases
+from earshot.functions.valence import phrase_spelling
 from earshot.operators.joins import fits_broadcast
+from earshot.operators.phrase_joins import PhraseList, with_own_phrases
 from earshot.schemas import SchemaError, check_schema
 from earshot.sources import starter_pack
 from earshot.sources.files import Folder
@@ -34,8 +36,8 @@ class Inputs:
     ``fill_gaps`` for any list that the folder lacks. A repeated key is an error too. A repeated row in a list without
     a key is harmless: it counts once, and is noted in ``repeats``.
 
-    A list is measured before it is read into memory. A lexicon, stop words or keywords that are too large to ship to
-    every executor are handed over as tables, which the operators join. Any other list of that size is an error.
+    A list is measured before it is read into memory. One that is too large to ship to every executor is handed over
+    as a table, which the operators join, with the same results.
     """
 
     def __init__(self, spark: SparkSession, path: str, starter_lists: Collection[str] = (), fill_gaps: bool = False):
@@ -92,7 +94,8 @@ class Inputs:
         if "lexicon" not in self._starter_lists and self._folder.exists("lexicon.txt"):
             reader = self.spark.read.schema("token string, weight double").options(sep="\t", quote="")
             lines = reader.csv(self._folder.child("lexicon.txt"))
-            self._require_shippable("lexicon", lines)
+            if not self._ships("lexicon", lines):
+                return _published_lexicon(lines)
             words = {token.lower(): ("word", weight) for token, weight in _collected("lexicon", lines)}
             return {**words, **MODIFIERS}
         if (table := self._too_large_to_ship("lexicon")) is not None:
@@ -100,17 +103,18 @@ class Inputs:
         return {token: (kind, weight) for token, kind, weight in self._word_list("lexicon")}
 
     @cached_property
-    def set_phrases(self) -> Phrases:
+    def set_phrases(self) -> PhraseList:
         """The scorer's own set phrases, added to or overruled by the optional table ``set_phrases``."""
         return self._has("set_phrases") and self.required_phrases or SET_PHRASES
 
     @cached_property
-    def required_phrases(self) -> Phrases:
+    def required_phrases(self) -> PhraseList:
         """Like ``set_phrases``, but the table must exist, and an empty one stands for no phrases at all."""
-        listed = self._checked("set_phrases", schemas.SET_PHRASES, keyed=True)
-        for phrase, kind, _ in listed:
-            if kind not in PHRASE_KINDS or not phrase.split():
-                raise SchemaError(f"set_phrases: {phrase!r} needs a word, and a kind among {', '.join(PHRASE_KINDS)}")
+        if (table := self._too_large_to_ship("set_phrases", (schemas.SET_PHRASES, True))) is not None:
+            is_sound = F.col("kind").isin(*PHRASE_KINDS) & (F.size(phrase_spelling("phrase")) > 0)
+            _check_phrases(table.where(~is_sound).take(1))
+            return with_own_phrases(table)
+        _check_phrases(listed := self._checked("set_phrases", schemas.SET_PHRASES, keyed=True))
         return {**SET_PHRASES, **{row[0].lower(): phrase_entries(*row) for row in listed}} if listed else {}
 
     @cached_property
@@ -139,13 +143,17 @@ class Inputs:
         return [name for (name,) in _collected("aspect_keywords", names)]
 
     @cached_property
-    def pain_patterns(self) -> dict[str, str]:
+    def pain_patterns(self) -> dict[str, str] | DataFrame:
         """Pain point to the regular expression that finds it."""
+        if (table := self._too_large_to_ship("pain_patterns")) is not None:
+            return table
         return dict(self._word_list("pain_patterns"))
 
     @cached_property
-    def pain_actions(self) -> dict[str, str]:
+    def pain_actions(self) -> dict[str, str] | DataFrame:
         """Pain point to recommended action."""
+        if (table := self._too_large_to_ship("pain_actions")) is not None:
+            return table
         return dict(self._word_list("pain_actions"))
 
     @cached_property
@@ -179,13 +187,12 @@ class Inputs:
         if not self._ships(name, word_list):
             raise SchemaError(f"{name}: the word list is too large to ship to every executor")
 
-    def _too_large_to_ship(self, name: str) -> DataFrame | None:
+    def _too_large_to_ship(self, name: str, declared: tuple[StructType, bool] | None = None) -> DataFrame | None:
         """Such a list as a table, checked without being collected; None for any other."""
-        schema, keyed = schemas.WORD_LISTS[name]
+        schema, keyed = declared or schemas.WORD_LISTS[name]
         if name in self._starter_lists or not self._has(name) or self._ships(name, table := self.table(name, schema)):
             return None
-        if not table.where(" OR ".join(f"{column} IS NULL" for column in table.columns)).isEmpty():
-            raise SchemaError(f"{name}: every row needs a value in {', '.join(table.columns)}")
+        _check_complete(name, table)
         if keyed:
             check_key(name, table, table.columns[0])
         return table
@@ -220,6 +227,26 @@ def _collected(name: str, word_list: DataFrame) -> list[tuple]:
     return sorted(rows)
 
 
+def _check_complete(name: str, word_list: DataFrame) -> None:
+    if not word_list.where(" OR ".join(f"{column} IS NULL" for column in word_list.columns)).isEmpty():
+        raise SchemaError(f"{name}: every row needs a value in {', '.join(word_list.columns)}")
+
+
+def _check_phrases(listed: Iterable[tuple]) -> None:
+    for phrase, kind, _ in listed:
+        if kind not in PHRASE_KINDS or not phrase.split():
+            raise SchemaError(f"set_phrases: {phrase!r} needs a word, and a kind among {', '.join(PHRASE_KINDS)}")
+
+
+def _published_lexicon(lines: DataFrame) -> DataFrame:
+    """Lines of a token and its valence as a lexicon table. Of tokens that differ only in case, the last counts."""
+    _check_complete("lexicon", lines)
+    words = lines.groupBy(F.lower("token").alias("lowered")).agg(F.max(F.struct("token", "weight")).alias("last"))
+    words = words.where(~F.col("lowered").isin(*MODIFIERS)).selectExpr("lowered", "'word'", "last.weight")
+    modifiers = [(token, *entry) for token, entry in MODIFIERS.items()]
+    return small_table(lines.sparkSession, modifiers, "token string, kind string, weight double").union(words)
+
+
 def check_key(table: str, frame: DataFrame, key: str) -> None:
     """Fail if ``key`` is null in any row or has the same value in two."""
     offender = frame.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).orderBy(key).first()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from earshot.concurrency import concurrently
 from earshot.functions.dates import utc_day_number
 from earshot.functions.numbers import mean_score, score_units
 from earshot.functions.valence import Lexicon
-from earshot.operators.pains import recommended_action, reported_pains, severity
+from earshot.operators.pains import Actions, pain_reports, severity, with_action
+from earshot.operators.pattern_joins import Patterns
 from earshot.operators.tallies import added_up, tally
 from earshot.plans.totals import accumulated
 from earshot.sources.scratch import checkpoint
@@ -27,8 +26,8 @@ def fold_pain_alerts(
     store: Store,
     batch: DataFrame,
     lexicon: Lexicon,
-    patterns: Mapping[str, str],
-    actions: Mapping[str, str],
+    patterns: Patterns,
+    actions: Actions,
     window: str = "24 hours",
     slide: str = "6 hours",
     min_reports: int = 3,
@@ -39,17 +38,15 @@ def fold_pain_alerts(
     """
     key = ["window_start", "product_name", "pain_point"]
     change = checkpoint(
-        new_scored_messages(store, batch, lexicon)
-        .withColumn("pain_point", F.explode(reported_pains(patterns)))
+        pain_reports(new_scored_messages(store, batch, lexicon), patterns)
         .withColumn("window_start", F.window("received_at", window, slide)["start"])
         .groupBy(*key)
         .agg(*tally())
         .withColumn("day", F.expr(utc_day_number("window_start")))
     )
     totals = checkpoint(accumulated(store, "pain_windows", change, ["day", *key]))
-    alerts = totals.where(F.col("reviews") >= min_reports).select(
-        *key, F.col("reviews").alias("frequency"), severity(), recommended_action(actions)
-    )
+    repeated = totals.where(F.col("reviews") >= min_reports)
+    alerts = with_action(repeated.select(*key, F.col("reviews").alias("frequency"), severity()), actions)
     concurrently(
         store.spark,
         [

@@ -82,7 +82,8 @@ def test_lists_that_are_too_long_for_the_plan_are_shipped(shipped, odd, name):
         ("lexicon", {"token": "good", "kind": "word", "weight": 1.0}, "token must be unique"),
         ("stop_words", {"word": "the"}, "every row needs a value"),
         ("theme_keywords", {"keyword": "more"}, "every row needs a value"),
-        ("pain_patterns", {"pain_point": "more", "pattern": "more"}, "too large to ship"),
+        ("pain_patterns", {"pain_point": "more"}, "every row needs a value"),
+        ("pain_actions", {"recommended_action": "more"}, "every row needs a value"),
     ],
 )
 def test_a_huge_list_is_checked_without_being_collected(spark, tmp_path, monkeypatch, name, extra, complaint):
