@@ -10,6 +10,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import once
 from earshot.llm import (
     captures,
     chat,
@@ -137,13 +138,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are first put on a grid of whole, positive numbers, so that ``deviation``, which is n squared times a
     vector's squared distance from the mean, is exact. It is null where it would pass 64 bits.
     """
-    on_grid = "transform(embedding, entry -> floor(64 * double(entry)) + 1000000) AS x"
-    vectors = whitening.finite_vectors(read_table(spark, data_dir, "embeddings")).selectExpr("vec_id", on_grid)
-    model = whitening.fit(vectors, "x", components=32)
+    on_grid = once(F.expr("transform(embedding, entry -> floor(64 * double(entry)) + 1000000)")).alias("x")
+    vectors = whitening.finite_vectors(read_table(spark, data_dir, "embeddings")).select("vec_id", on_grid)
+    projected, model = whitening.whiten(vectors, "x", components=32)
     n, sums, _ = model.moments
     gaps = F.zip_with("x", F.lit(sums).cast("array<long>"), lambda x, total: n * x - total)
     squares = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
-    whitened = written(whitening.project(vectors, model, "x").select("vec_id", squares.alias("deviation"), "whitened"))
+    whitened = written(projected.select("vec_id", squares.alias("deviation"), "whitened"))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

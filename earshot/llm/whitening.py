@@ -74,17 +74,7 @@ def moments(rows: DataFrame, vector: str = "embedding", block_rows: int = ROWS_P
 
     Vectors are centred before they are multiplied, so a large mean costs no precision.
     """
-    lengths = finite_vectors(rows, vector).groupBy(F.size(vector).alias("length")).count()
-    dimensions, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-    if not n:
-        return Moments(0, [], np.empty((0, 0)))
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions, not {dimensions}.")
-
-    vectors = _of_length(rows, vector, dimensions).select(F.col(vector).alias("vector"))
-    by_dimension = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"))
-    sums = [total for _, total in sorted(by_dimension.collect())]
-    return Moments(n, sums, _RowBlocks(vectors, _mean(n, sums), block_rows).scatter() / n)
+    return _measured(rows.select(vector), vector, block_rows, carry_rows=False)[0]
 
 
 def fit(
@@ -95,12 +85,7 @@ def fit(
     Repeated rows count as often as they occur. A direction without variance cannot be scaled and is no component,
     so an empty table, or one of equal vectors, has none. Each component's largest entry is positive.
     """
-    found = moments(rows, vector, block_rows)
-    variances, axes = np.linalg.eigh(found.covariance)
-    noise = ROUNDING * variances.max(initial=0) + (ROUNDING * np.linalg.norm(found.mean)) ** 2
-    kept = np.flatnonzero(variances > noise)[::-1][:components]
-    signs = [np.sign(max(axis, key=abs)) for axis in axes.T[kept]]
-    return Whitening(found, axes[:, kept] * signs / np.sqrt(variances[kept]), variances[kept])
+    return _whitening_of(moments(rows, vector, block_rows), components)
 
 
 def project(
@@ -111,18 +96,79 @@ def project(
     Rows that are not ``finite_vectors`` of the fitted length are left out. All others are kept, repeated or not,
     with all their columns; one named ``whitened`` is replaced. An empty table stays empty.
     """
-    usable = _of_length(rows, vector, len(whitening.matrix))
+    usable, blocks = _of_length(rows, vector, len(whitening.matrix)), None
     if whitening.matrix.size:
         blocks = _RowBlocks(set_aside(usable, F.col(vector).alias("vector")), whitening.moments.mean, block_rows)
-        if blocks.count:
-            return restored(blocks.times(whitening.matrix).withColumnRenamed("product", "whitened"), "whitened")
-    return restored(set_aside(usable, F.array().cast("array<double>").alias("whitened")), "whitened")
+    return _projected(usable, blocks, whitening)
+
+
+def whiten(
+    rows: DataFrame, vector: str = "embedding", components: int | None = None, block_rows: int = ROWS_PER_BLOCK
+) -> tuple[DataFrame, Whitening]:
+    """What ``project`` gives for the rows' own ``fit``, and that fit. Both products read the same stored blocks."""
+    found, blocks = _measured(rows, vector, block_rows, carry_rows=True)
+    whitening = _whitening_of(found, components)
+    return _projected(_of_length(rows, vector, len(found.sums)), blocks, whitening), whitening
 
 
 def identity_error(rows: DataFrame, vector: str = "whitened") -> float:
-    """The largest absolute entry of the vectors' covariance minus the identity; 0 without any."""
-    covariance = moments(rows, vector).covariance
-    return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    """The largest absolute entry of the vectors' covariance minus the identity; 0 without any.
+
+    It counts the vectors that ``moments`` does. Each task adds up its own, so this check shuffles no vector and does
+    not rest on the block products whose outcome it measures.
+    """
+    n, sums = _sums(rows, vector)
+    if not n:
+        return 0.0
+    mean = _mean(n, sums)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            centred = batch[0].flatten().to_numpy().reshape(len(batch), len(mean)) - mean
+            total += centred.T @ centred
+        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
+
+    use_small_batches(rows.sparkSession)
+    vectors = _of_length(rows, vector, len(mean)).select(F.col(vector).cast("array<double>"))
+    error = F.expr(f"abs(sum(total) / {n} - int(cell % {len(mean) + 1} = 0)) AS error")
+    errors = vectors.mapInArrow(scatter, "cell long, total double").groupBy("cell").agg(error)
+    return errors.agg(F.max("error")).first()[0]
+
+
+def _sums(rows: DataFrame, vector: str) -> tuple[int, list]:
+    """The number of the vectors that ``moments`` counts, and their sums by dimension, from one pass."""
+    entries = finite_vectors(rows, vector).select(F.size(vector).alias("length"), F.posexplode(vector))
+    totals = entries.groupBy("length", "pos").agg(F.count("*").alias("n"), F.sum("col").alias("total"))
+    leading = totals.orderBy(F.desc("n"), F.desc("length"), "pos").take(MAX_DIMENSIONS)
+    n, dimensions = (leading[0].n, leading[0].length) if leading else (0, 0)
+    if dimensions > MAX_DIMENSIONS:
+        raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions, not {dimensions}.")
+    return n, [row.total for row in leading[:dimensions]]
+
+
+def _measured(rows: DataFrame, vector: str, block_rows: int, carry_rows: bool) -> tuple[Moments, _RowBlocks | None]:
+    """The ``moments``, and the blocks that they were taken from, if there is any vector."""
+    n, sums = _sums(rows, vector)
+    if not n:
+        return Moments(0, [], np.empty((0, 0))), None
+    vectors = set_aside(_of_length(rows, vector, len(sums)), F.col(vector).alias("vector"))
+    blocks = _RowBlocks(vectors if carry_rows else vectors.select("vector"), _mean(n, sums), block_rows)
+    return Moments(n, sums, blocks.scatter() / n), blocks
+
+
+def _whitening_of(found: Moments, components: int | None) -> Whitening:
+    variances, axes = np.linalg.eigh(found.covariance)
+    noise = ROUNDING * variances.max(initial=0) + (ROUNDING * np.linalg.norm(found.mean)) ** 2
+    kept = np.flatnonzero(variances > noise)[::-1][:components]
+    signs = [np.sign(max(axis, key=abs)) for axis in axes.T[kept]]
+    return Whitening(found, axes[:, kept] * signs / np.sqrt(variances[kept]), variances[kept])
+
+
+def _projected(usable: DataFrame, blocks: _RowBlocks | None, whitening: Whitening) -> DataFrame:
+    if whitening.matrix.size and blocks.count:
+        return restored(blocks.times(whitening.matrix).withColumnRenamed("product", "whitened"), "whitened")
+    return restored(set_aside(usable, F.array().cast("array<double>").alias("whitened")), "whitened")
 
 
 def _of_length(rows: DataFrame, vector: str, length: int) -> DataFrame:

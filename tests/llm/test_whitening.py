@@ -42,6 +42,27 @@ def test_a_large_mean_many_blocks_and_odd_rows_change_nothing(spark, monkeypatch
         assert sum(map(bool, product.blocks.glom().collect())) >= 4
 
 
+def test_fitting_and_projecting_at_once_cuts_the_blocks_once(spark, monkeypatch):
+    matrix = np.random.default_rng(2).normal(size=(50, 3)) * [1, 2, 3] + 1e6
+    vectors = table(spark, [*enumerate(matrix.tolist()), *[(-1, vector) for vector in UNUSABLE]], VECTORS)
+    cuts, row_blocks = [], whitening._RowBlocks
+    monkeypatch.setattr(whitening, "_RowBlocks", lambda *given: cuts.append(given) or row_blocks(*given))
+
+    found, model = whitening.whiten(vectors, block_rows=7)
+    expected, explained = densely(matrix, 3)
+    assert found.columns == [*vectors.columns, "whitened"] and len(cuts) == 1
+    np.testing.assert_allclose([row.whitened for row in found.orderBy("vec_id").collect()], expected, atol=1e-6)
+    np.testing.assert_allclose(model.explained, explained)
+
+
+@pytest.mark.parametrize(
+    ("vectors", "error"),
+    [([], 0), ([[4.0, 8.0], [6.0, 10.0], None], 1), ([[2.0, 7.0], [8.0, 7.0], [5.0, 6.0], [5.0, 8.0]], 3.5)],
+)
+def test_the_identity_error_sees_both_correlation_and_scale(spark, vectors, error):
+    assert whitening.identity_error(table(spark, enumerate(vectors), VECTORS), "embedding") == pytest.approx(error)
+
+
 def test_other_rows_are_projected_by_the_fitted_mean_and_axes(spark):
     fitted = table(spark, enumerate([[3.0, 0.0], [-1.0, 0.0], [1.0, 1.0], [1.0, -1.0]]), VECTORS)
     model = whitening.fit(fitted)
@@ -63,6 +84,8 @@ def test_directions_without_variance_are_no_components(spark, vectors, expected)
     rows = table(spark, enumerate(vectors), VECTORS)
     found = whitening.project(rows, whitening.fit(rows)).orderBy("vec_id").collect()
     assert [row.whitened for row in found] == list(map(pytest.approx, expected))
+    at_once, _ = whitening.whiten(rows)
+    assert [row.whitened for row in at_once.orderBy("vec_id").collect()] == list(map(pytest.approx, expected))
 
 
 def test_the_query_equals_a_dense_computation(spark, sample_dir, sample):
