@@ -94,6 +94,13 @@ def test_a_huge_list_is_checked_without_being_collected(spark, tmp_path, monkeyp
         getattr(Inputs(spark, folder), name)
 
 
+def test_the_names_of_the_aspects_are_not_collected_if_they_are_too_many(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "TINY_LIST_BYTES", -1)
+    monkeypatch.setattr(inputs, "_collected", None)
+    with treated_as_huge(), pytest.raises(SchemaError, match="too large to ship"):
+        len(Inputs(spark, odd_dir).aspects)
+
+
 def test_five_thousand_patterns_give_the_plain_result_with_a_plan_of_the_same_size(spark):
     dice, shapes = random.Random(1), [r"{}\s+{}", "{}(ed|s)?|{}x", "({}|{})", "{} ?{}"]
     vocabulary = [f"w{number}" for number in range(3_000)]
