@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import once
 from earshot.functions.numbers import mean_score, percent
+from earshot.learning import allocation
 from earshot.operators.ordering import top
 from earshot.operators.tallies import tally
 from earshot.operators.word_joins import WordList, with_words
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import written
 
 
 def discover_topics(
@@ -31,15 +31,14 @@ def discover_topics(
     a topic's reviews use and few others do. Pass the opinion words in ``ignored_words`` along with the stop words
     to get subjects rather than moods.
     """
-    texts = checkpoint(with_words(reviews, ignored_words).select("tokens", "sentiment_compound", "sentiment_label"))
-    assigned = texts.withColumn("topic_no", F.lit(None).cast("int"))
-    if not texts.where("size(tokens) > 0").isEmpty():
-        documents = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features").transform(texts)
-        # With the whole corpus in each pass there is no noise to average out, so the step size hardly decays.
-        learner = LDA(k=count, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=seed)
-        mixes = learner.fit(documents).transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-        strongest = "if(size(tokens) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic_no"
-        assigned = checkpoint(mixes.selectExpr(*texts.columns, strongest))
+    texts = with_words(reviews, ignored_words).select("tokens", "sentiment_compound", "sentiment_label")
+    hashed = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features").transform(
+        texts.withColumn("tokens", once(F.col("tokens")))
+    )
+    bags = hashed.withColumn("bag", once(F.unwrap_udt("features")))
+    documents = written(bags.selectExpr(*texts.columns, "bag.indices AS words", "bag.values AS counts"))
+    model = allocation.learn(documents, count, features, passes, seed)
+    assigned = written(allocation.with_strongest_topic(documents, model))
 
     used = assigned.selectExpr("topic_no", "explode(array_distinct(tokens)) AS word")
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
