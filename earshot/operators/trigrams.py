@@ -2,18 +2,30 @@
 
 Rows are numbered, and a posting is a bit mask over a block of 64. A text can hold a term only if it has all the term's
 trigrams, so intersecting a few postings leaves the blocks worth reading. Their texts then confirm the hits.
+
+The index is built where the rows lie, without a shuffle. Each task cuts it into segments that have one row per trigram,
+in order, so that Parquet can pass over the pages of all other trigrams.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import once
 
+# The code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK_ROWS = 64
+SEGMENT_POSTINGS = 1 << 21
 
 # A term is sought by this many of its trigrams, the rarest. If more blocks than this remain, a scan serves better.
 SOUGHT_TRIGRAMS = 6
@@ -22,20 +34,18 @@ MAX_RANGES = 128
 
 
 def postings(rows: DataFrame, text: Column) -> DataFrame:
-    """For each ``trigram`` and ``block`` of the rows, a ``mask`` with the ``bit`` of every row whose text has it."""
-    # Cutting bytes takes constant time, whereas each substring of a text counts characters from its start.
-    return (
-        rows.select("block", "bit", once(text.cast("binary")).alias("bytes"))
-        .where("length(bytes) >= 3")
-        .selectExpr("*", "explode(sequence(1, length(bytes) - 2)) AS at")
-        .groupBy(F.expr("substr(bytes, at, 3) AS trigram"), "block")
-        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-    )
+    """For each ``trigram`` of a segment, the number of ``rows`` whose text has it, and their blocks' ``masks``.
+
+    A mask has the ``bit`` of every such row. Its ``block`` is the running total of the ``gaps``. The index is smallest
+    if the rows come in order; otherwise a block has several masks, which add up.
+    """
+    texts = rows.select("block", "bit", once(text.cast("binary")).alias("bytes")).where("length(bytes) >= 3")
+    return texts.mapInArrow(_segments, "trigram binary, rows long, gaps array<long>, masks array<long>")
 
 
 def trigram_counts(index: DataFrame) -> DataFrame:
     """How many ``rows`` have each trigram. There are at most 2 ** 24 trigrams, whatever the texts."""
-    return index.groupBy("trigram").agg(F.sum(F.bit_count("mask")).alias("rows"))
+    return index.groupBy("trigram").agg(F.sum("rows").alias("rows"))
 
 
 def candidate_blocks(index: DataFrame, counts: DataFrame, term: str) -> list[int] | None:
@@ -48,11 +58,12 @@ def candidate_blocks(index: DataFrame, counts: DataFrame, term: str) -> list[int
     if len(known) < len(trigrams):
         return []
     rarest = [trigram for _, trigram in sorted(known)[:SOUGHT_TRIGRAMS]]
+    masks = [f"bit_or(if(trigram = X'{trigram.hex()}', mask, 0))" for trigram in rarest]
     having_all = (
-        index.where(F.col("trigram").isin(rarest))
+        _by_block(index.where(F.col("trigram").isin(rarest)))
         .groupBy("block")
-        .agg(F.count("*").alias("trigrams"), F.bit_and("mask").alias("mask"))
-        .where(f"trigrams = {len(rarest)} AND mask != 0")
+        .agg(F.expr(f"{' & '.join(masks)} AS mask"))
+        .where("mask != 0")
     )
     blocks = [block for (block,) in having_all.select("block").take(MAX_BLOCKS + 1)]
     return blocks if len(blocks) <= MAX_BLOCKS else None
@@ -70,3 +81,65 @@ def in_blocks(blocks: list[int]) -> Column:
     cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(blocks)]
     ranges = [f"block >= {blocks[first]}L AND block <= {blocks[end - 1]}L" for first, end in pairwise(cuts)]
     return F.expr(f"block IN ({', '.join(f'{block}L' for block in blocks)}) AND ({' OR '.join(ranges)})")
+
+
+def _by_block(index: DataFrame) -> DataFrame:
+    """One row per ``trigram``, ``block`` and ``mask``, which is how earlier versions stored the index."""
+    if "block" in index.columns:
+        return index
+
+    @F.arrow_udf("array<long>")
+    def running_totals(lists: pa.Array) -> pa.Array:
+        return pa.array([np.cumsum(gaps) for gaps in lists.to_numpy(zero_copy_only=False)], pa.list_(pa.int64()))
+
+    listed = index.withColumn("blocks", running_totals("gaps"))
+    return listed.selectExpr("trigram", "inline(arrays_zip(blocks, masks)) AS (block, mask)")
+
+
+def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for found in _block_postings(batch):
+            held.append(found)
+            size += len(found[0])
+            if size >= SEGMENT_POSTINGS:
+                yield _segment(held)
+                held, size = [], 0
+    if held:
+        yield _segment(held)
+
+
+def _block_postings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each run of rows of one block: its trigrams as numbers, and for each the block, its rows and their mask."""
+    blocks, bits = batch["block"].to_numpy(), batch["bit"].to_numpy().astype(np.uint8)
+    for first, end in pairwise([*_run_starts(blocks), len(batch)]):
+        texts = batch["bytes"][first:end].to_numpy(zero_copy_only=False)
+        spelled = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint32)
+        bit = np.repeat(bits[first:end], [len(text) for text in texts])
+        uses = (spelled[:-2] << 22 | spelled[1:-1] << 14 | spelled[2:] << 6 | bit[2:])[bit[:-2] == bit[2:]]
+        uses.sort()
+        uses = uses[_run_starts(uses)]
+        starts = _run_starts(uses >> 6)
+        masks = np.bitwise_or.reduceat(1 << (uses & 63).astype(np.int64), starts)
+        rows = np.diff(starts, append=len(uses)).astype(np.uint8)
+        yield uses[starts] >> 6, np.full(len(starts), blocks[first], np.int64), rows, masks
+
+
+def _segment(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    order = np.concatenate([found[0] for found in held]).argsort(kind="stable")
+    trigrams, blocks, rows, masks = (np.concatenate(column)[order] for column in zip(*held))
+    starts, gaps = _run_starts(trigrams), np.diff(blocks, prepend=0)
+    gaps[starts] = blocks[starts]
+    offsets = np.append(starts, len(order)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "trigram": [number.to_bytes(3) for number in trigrams[starts].tolist()],
+            "rows": np.add.reduceat(rows, starts, dtype=np.int64),
+            "gaps": pa.ListArray.from_arrays(offsets, gaps),
+            "masks": pa.ListArray.from_arrays(offsets, masks),
+        }
+    )
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))

@@ -16,13 +16,15 @@ from earshot.operators import trigrams
 from earshot.operators.browsing import Filters, matches, record, searchable, with_season
 from earshot.operators.joins import broadcast_if_small
 from earshot.plans.totals import is_current, mark_current
-from earshot.sources.scratch import written
 from earshot.sources.store import Store
 
 # The filters, from the one that rules out the most.
 SORT_ORDER = ("product_name", "source", "rating", "season", "sentiment_label")
 ROW_GROUP_ROWS = 4_096
 
+# A search reads one page of each segment per trigram. Masks are too varied for a dictionary.
+_INDEX_LAYOUT = {"parquet.page.row.count.limit": 128, "parquet.enable.dictionary#masks.list.element": False}
+
 
 def build_listing(store: Store) -> None:
     """Lay out the stored reviews as they are now, and index their texts and records."""
@@ -34,15 +36,14 @@ def build_listing(store: Store) -> None:
     bloom_filters = {f"parquet.bloom.filter.expected.ndv#{name}": ROW_GROUP_ROWS for name in SORT_ORDER[:2]}
     page_per_block = {"parquet.page.row.count.limit": trigrams.BLOCK_ROWS}
 
-    def write(table: str, rows: DataFrame, group_rows: int, **options: int) -> DataFrame:
+    def write(table: str, rows: DataFrame, group_rows: int, **options: object) -> DataFrame:
         store.write(table, rows, **{"parquet.block.row.count.limit": group_rows}, **options)
         return store.read(table)
 
     with store.transaction():
         listed = write("listed_reviews", placed, ROW_GROUP_ROWS, **bloom_filters, **page_per_block)
-        # Written before they are sorted, as a sort would compute its input twice.
-        index = written(trigrams.postings(listed, F.concat(searchable(), record())))
-        index = write("trigram_postings", index.orderBy("trigram", "block"), 16 * ROW_GROUP_ROWS)
+        index = trigrams.postings(listed, F.concat(searchable(), record()))
+        index = write("trigram_postings", index, 16 * ROW_GROUP_ROWS, **_INDEX_LAYOUT)
         store.write("trigram_counts", trigrams.trigram_counts(index))
         store.write("unlisted_reviews", store.read("cleaned_reviews").limit(0))
         mark_current(store, "listed_reviews")
