@@ -98,7 +98,7 @@ def indexed_search(
 ) -> DataFrame:
     """Search the stored reviews through their trigram index, after a delivery that came since it was built."""
     inputs = Inputs(spark, data_dir)
-    store = _listed_store(inputs)
+    store = _listed_store(inputs, bucketed=True)
     take_in_delivery(store, inputs.review_updates, "review_updates", RUN_DATE, inputs)
     shown = ["id", "review_id", "review_date", "product_name", "source", "review_text"]
     return stacked([find_reviews(store, term=term).select(F.lit(term).alias("term"), *shown) for term in terms])
@@ -186,7 +186,7 @@ def segment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Panels(store).segments()
 
 
-def _listed_store(inputs: Inputs) -> Store:
-    store = scored_store(inputs)
+def _listed_store(inputs: Inputs, bucketed: bool = False) -> Store:
+    store = scored_store(inputs, bucketed=bucketed)
     build_listing(store)
     return store

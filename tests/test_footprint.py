@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from earshot.operators.cleaning import clean_reviews
+from earshot.queries.common import RUN_DATE
 from earshot.sources.scratch import written
+from tests.support import assert_same_rows
 
 
 def test_stored_and_intermediate_tables_are_tightly_compressed(spark, store):
@@ -15,3 +18,15 @@ def test_stored_and_intermediate_tables_are_tightly_compressed(spark, store):
     files = [*Path(store.root).rglob("*.parquet"), *(file.removeprefix("file:") for file in written(rows).inputFiles())]
     footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def shuffles_with(column: str, formatted_plan: str) -> int:
+    nodes = [node.partition(") ")[2] for node in formatted_plan.split("\n\n")]
+    return sum(node.startswith("Exchange") and column in node for node in nodes)
+
+
+def test_cleaning_shuffles_whole_reviews_once_also_if_rows_come_twice(odd_inputs, odd, capsys):
+    cleaned = clean_reviews(odd_inputs.raw_reviews.union(odd_inputs.raw_reviews), RUN_DATE)
+    cleaned.explain("formatted")
+    assert shuffles_with("customer_name", capsys.readouterr().out) == 1
+    assert_same_rows(cleaned, odd.rows("clean_reviews"))
