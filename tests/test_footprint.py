@@ -3,11 +3,15 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from earshot.operators.cleaning import clean_reviews
+from earshot.plans import stages
 from earshot.queries.common import RUN_DATE
+from earshot.sources import store as store_module
 from earshot.sources.scratch import written
 from tests.support import assert_same_rows
+from tests.test_scale import plan_of
 
 
 def test_stored_and_intermediate_tables_are_tightly_compressed(spark, store):
@@ -30,3 +34,25 @@ def test_cleaning_shuffles_whole_reviews_once_also_if_rows_come_twice(odd_inputs
     cleaned.explain("formatted")
     assert shuffles_with("customer_name", capsys.readouterr().out) == 1
     assert_same_rows(cleaned, odd.rows("clean_reviews"))
+
+
+@pytest.fixture
+def review_writes(monkeypatch):
+    """The plan of each write of bucketed reviews."""
+    plans, write = [], store_module.write_buckets
+
+    def noted(rows, path, buckets):
+        if "/cleaned_reviews/" in path:
+            plans.append(plan_of(rows))
+        write(rows, path, buckets)
+
+    monkeypatch.setattr(store_module, "write_buckets", noted)
+    return plans
+
+
+def test_reviews_are_bucketed_by_cleaning_and_scored_in_place(store, odd_inputs, review_writes):
+    stages.clean(store, odd_inputs.raw_reviews, RUN_DATE)
+    stages.score(store, odd_inputs.lexicon)
+    cleaning, scoring = review_writes
+    assert "REBALANCE" not in cleaning and "Exchange" not in scoring
+    assert len(store.parts("cleaned_reviews")) == store.buckets("cleaned_reviews")
