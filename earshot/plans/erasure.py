@@ -17,6 +17,7 @@ from earshot.operators.tallies import stacked
 from earshot.plans import stages
 from earshot.plans.listing import build_listing
 from earshot.plans.refreshing import current_tallies, refresh_results
+from earshot.sources.buckets import KEY, with_key
 from earshot.sources.inputs import Inputs
 from earshot.sources.retention import remove_own_superseded
 from earshot.sources.scratch import written
@@ -54,11 +55,10 @@ def erase_customers(store: Store, requests: DataFrame, run_date: date, lists: In
         if found := not codes.isEmpty():
             for name, rows in tables.items():
                 marked = _marked(rows, names, codes.where("review_id != ''"))
-                remaining, erased = (marked.where(side).select(rows.columns) for side in ("NOT erased", "erased"))
                 if name in RAW_TABLES:
-                    store.write(name, remaining)
+                    store.write(name, marked.where("NOT erased").select(rows.columns))
                 else:
-                    _replace_reviews(store, remaining, erased, run_date, lists)
+                    _replace_reviews(store, marked, run_date, lists)
     return Erasure(found, remove_own_superseded(store))
 
 
@@ -68,17 +68,24 @@ def _marked(rows: DataFrame, names: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.withColumn("erased", F.expr("coalesce(by_customer_name, by_review_id, false)"))
 
 
-def _replace_reviews(store: Store, remaining: DataFrame, erased: DataFrame, run_date: date, lists: Inputs) -> None:
+def _replace_reviews(store: Store, marked: DataFrame, run_date: date, lists: Inputs) -> None:
+    """Keep the reviews that are not ``marked`` as erased, and rank them anew. Only keys and ranks are shuffled."""
     # Quote candidates are ordered by ranks that are about to change, so they cannot be carried forward.
-    current = current_tallies(store, lists) - {"quote_tallies"}
-    remaining = written(remaining)
-    promoted = remaining.limit(0)
+    current, key = current_tallies(store, lists) - {"quote_tallies"}, stages.review_key(marked)
+    ranked_within = [name for name in ("product_name", "delivery") if name in marked.columns]
+    outlines = written(marked.select("review_id", "review_date", *ranked_within, "erased"))
+    erased = written(store.lookup("cleaned_reviews", outlines.where("erased"), key))
+    remaining, promoted = outlines.where("NOT erased").drop("erased"), erased.limit(0)
     if store.has("raw_reviews"):
         promoted = written(stacked([promoted, _promoted(store, remaining, run_date, lists)]))
 
-    ranked_within = [name for name in ("product_name", "delivery") if name in remaining.columns]
-    reviews = numbered(remaining.union(promoted), "row_rank", recency(), within=ranked_within)
-    store.write("cleaned_reviews", reviews, stages.review_key(reviews))
+    both = stacked([remaining, promoted.selectExpr(*remaining.columns, "true AS promoted")])
+    ranks = written(numbered(both, "row_rank", recency(), within=ranked_within))
+    new_ranks = with_key(ranks.where("promoted"), key).select(KEY, "row_rank")
+    newcomers = with_key(promoted.drop("row_rank"), key).join(new_ranks, KEY).drop(KEY)
+    # A promoted row has the key of an erased one, which must not stay on account of it.
+    reviews = store.patched("cleaned_reviews", ranks.where("promoted IS NULL"), key, "row_rank").unionByName(newcomers)
+    store.write("cleaned_reviews", reviews, key, hashed_into=store.buckets("cleaned_reviews"))
     refresh_results(store, lists, current, promoted, erased)
     if store.has("listed_reviews"):
         build_listing(store)

@@ -7,6 +7,7 @@ import pytest
 
 from earshot.operators.cleaning import clean_reviews
 from earshot.plans import stages
+from earshot.plans.erasure import erase_customers
 from earshot.queries.common import RUN_DATE
 from earshot.sources import store as store_module
 from earshot.sources.scratch import written
@@ -56,3 +57,10 @@ def test_reviews_are_bucketed_by_cleaning_and_scored_in_place(store, odd_inputs,
     cleaning, scoring = review_writes
     assert "REBALANCE" not in cleaning and "Exchange" not in scoring
     assert len(store.parts("cleaned_reviews")) == store.buckets("cleaned_reviews")
+
+
+def test_an_erasure_leaves_the_remaining_reviews_in_their_buckets(copied_store, odd_inputs, review_writes):
+    requests = odd_inputs.raw_reviews.where("customer_name = 'Ann'")
+    assert erase_customers(copied_store, requests, RUN_DATE, odd_inputs).found
+    down_to_stored_rows, found, _ = review_writes[0].partition("Bucketed: true")
+    assert found and "Exchange" not in down_to_stored_rows
