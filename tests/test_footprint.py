@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from earshot.operators import quotes
 from earshot.operators.cleaning import clean_reviews
 from earshot.plans import stages
 from earshot.plans.erasure import erase_customers
@@ -64,3 +65,20 @@ def test_an_erasure_leaves_the_remaining_reviews_in_their_buckets(copied_store,
     assert erase_customers(copied_store, requests, RUN_DATE, odd_inputs).found
     down_to_stored_rows, found, _ = review_writes[0].partition("Bucketed: true")
     assert found and "Exchange" not in down_to_stored_rows
+
+
+@pytest.mark.parametrize("table", ["segment_tallies", "keyword_tallies"])
+def test_tallies_are_bucketed_before_the_first_delivery(finished_store, table):
+    assert 1 < len(finished_store.parts(table)) <= finished_store.buckets(table)
+
+
+def test_quotes_travel_by_product_unless_it_is_popular(finished_store, odd_inputs, monkeypatch):
+    sought = odd_inputs.aspect_keywords, odd_inputs.pain_patterns
+    found = quotes.mentions(finished_store.read("cleaned_reviews"), *sought)
+    monkeypatch.setattr(quotes, "MENTIONS_PER_TASK", found.count() // 3)
+    by_product = quotes.quote_tallies(found)
+    assert "hashpartitioning(product_name" in plan_of(by_product)
+    monkeypatch.setattr(quotes, "POPULAR_MENTIONS", 0)
+    for popular in (quotes.MAX_POPULAR, 1):
+        monkeypatch.setattr(quotes, "MAX_POPULAR", popular)
+        assert_same_rows(quotes.quote_tallies(found), by_product)
