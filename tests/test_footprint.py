@@ -67,7 +67,7 @@ def test_an_erasure_leaves_the_remaining_reviews_in_their_buckets(copied_store,
     assert found and "Exchange" not in down_to_stored_rows
 
 
-@pytest.mark.parametrize("table", ["segment_tallies", "keyword_tallies", "campaign_tallies"])
+@pytest.mark.parametrize("table", ["theme_tallies", "segment_tallies", "keyword_tallies", "campaign_tallies"])
 def test_tallies_are_bucketed_before_the_first_delivery(finished_store, table):
     assert 1 < len(finished_store.parts(table)) <= finished_store.buckets(table)
 
