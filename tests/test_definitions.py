@@ -18,7 +18,8 @@ DEFINED = [name for name in QUERIES if name in definitions.names()]
 
 def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
     """Run the queries of the selected tests that use a fixture, several at a time to fill the cores."""
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
 
