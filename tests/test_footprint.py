@@ -9,8 +9,9 @@ from earshot.operators import quotes
 from earshot.operators.cleaning import clean_reviews
 from earshot.plans import stages
 from earshot.plans.erasure import erase_customers
-from earshot.queries.common import RUN_DATE
+from earshot.queries.common import RUN_DATE, scored_store
 from earshot.sources import store as store_module
+from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import written
 from tests.support import assert_same_rows
 from tests.test_scale import plan_of
@@ -82,3 +83,14 @@ def test_quotes_travel_by_product_unless_it_is_popular(finished_store, odd_input
     for popular in (quotes.MAX_POPULAR, 1):
         monkeypatch.setattr(quotes, "MAX_POPULAR", popular)
         assert_same_rows(quotes.quote_tallies(found), by_product)
+
+
+def test_a_new_table_gets_as_many_buckets_as_its_input_calls_for(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 250_000)
+    store = scored_store(Inputs(spark, sample_dir), bucketed=True)
+    largest = max(pq.ParquetFile(file.removeprefix("file:")).read().nbytes for file in files_of(store))
+    assert largest < store_module.BUCKET_BYTES
+
+
+def files_of(store) -> list[str]:
+    return store.read("cleaned_reviews").inputFiles()
