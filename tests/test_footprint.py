@@ -7,7 +7,7 @@ import pytest
 
 from earshot.operators import quotes
 from earshot.operators.cleaning import clean_reviews
-from earshot.plans import stages
+from earshot.plans import deliveries, stages
 from earshot.plans.erasure import erase_customers
 from earshot.queries.common import RUN_DATE, scored_store
 from earshot.sources import store as store_module
@@ -94,3 +94,11 @@ def test_a_new_table_gets_as_many_buckets_as_its_input_calls_for(spark, sample_d
 
 def files_of(store) -> list[str]:
     return store.read("cleaned_reviews").inputFiles()
+
+
+def test_scoring_pending_reviews_splits_buckets_that_are_too_large_once_unpacked(copied_store, odd_inputs, monkeypatch):
+    deliveries.merge_delivery(copied_store, odd_inputs.review_updates, "later", RUN_DATE)
+    sizes = [Path(copied_store.root, part).stat().st_size for part in copied_store.parts("cleaned_reviews")]
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2 * sum(sizes) // store_module.MIN_BUCKETS)
+    assert deliveries.score_pending(copied_store, odd_inputs.lexicon)
+    assert len(files_of(copied_store)) > 2 * store_module.MIN_BUCKETS
