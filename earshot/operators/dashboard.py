@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import fields
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +17,14 @@ from earshot.operators.campaigns import click_through_rate, conversion_rate
 from earshot.operators.joins import join_lookup
 from earshot.operators.ordering import numbered
 from earshot.operators.tallies import added_up, side_by_side, stacked, tally, tally_each
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import checkpoint, written
 
 # A season is good above this mean sentiment, and bad at or below zero.
 GOOD_SEASON = 0.3
 
+# A task of the facet cube multiplies about this many tallies.
+TALLIES_PER_TASK = 25_000
+
 
 def headline_figures(reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row: review count, mean sentiment (unscored reviews count as 0), and the best campaign rates."""
@@ -81,19 +83,21 @@ def facet_cube(reviews: DataFrame) -> DataFrame:
     """The figures for every combination of the five filters, null standing for any value.
 
     Reviews are tallied per product and over all products first. Only those tallies are multiplied by
-    the 16 subsets of the other filters.
+    the 16 subsets of the other filters, a few products to a task, so the multiplied rows are never shuffled.
     """
     facets = [field.name for field in fields(Filters)]
     others = [name for name in facets if name != "product_name"]
-    subsets = [["product_name", *chosen] for size in range(len(facets)) for chosen in combinations(others, size)]
-    finest = (
+    finest = written(
         with_season(reviews)
         .withColumn("product_name", each_and_null(F.array("product_name")))
         .groupBy(*facets)
         .agg(*tally())
     )
     return (
-        finest.groupingSets(subsets, *facets)
+        finest.repartition(finest.count() // TALLIES_PER_TASK + 1, "product_name")
+        .withColumn("subset", F.expr(f"explode(sequence(0, {2 ** len(others) - 1}))"))
+        .withColumns({name: F.expr(f"if(bit_get(subset, {at}) = 1, {name}, NULL)") for at, name in enumerate(others)})
+        .groupBy(*facets, "subset")
         .agg(*added_up())
         .select(
             *facets,

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from earshot.operators import quotes
+from earshot.operators import dashboard, quotes
 from earshot.operators.cleaning import clean_reviews
 from earshot.plans import deliveries, stages
 from earshot.plans.erasure import erase_customers
@@ -102,3 +102,11 @@ def test_scoring_pending_reviews_splits_buckets_that_are_too_large_once_unpacked
     monkeypatch.setattr(store_module, "BUCKET_BYTES", 2 * sum(sizes) // store_module.MIN_BUCKETS)
     assert deliveries.score_pending(copied_store, odd_inputs.lexicon)
     assert len(files_of(copied_store)) > 2 * store_module.MIN_BUCKETS
+
+
+def test_the_facet_cube_is_multiplied_in_small_tasks_and_then_not_shuffled(finished_store, odd, monkeypatch):
+    monkeypatch.setattr(dashboard, "TALLIES_PER_TASK", 20)
+    cube = dashboard.facet_cube(finished_store.read("cleaned_reviews"))
+    after_multiplying, found, _ = plan_of(cube).partition("Generate")
+    assert found and "Exchange" not in after_multiplying and cube.rdd.getNumPartitions() > 8
+    assert_same_rows(cube, odd.rows("facet_cube"))
