@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import quotes
+from earshot.operators.cleaning import clean_reviews
 from earshot.plans import stages
+from earshot.queries.catalog import all_queries
+from earshot.queries.common import RUN_DATE
 from earshot.sources import staging
 from earshot.sources.store import Store
 from tests.support import assert_same_rows
@@ -60,3 +63,17 @@ def test_staged_quotes_equal_shuffled_ones(finished_store, odd_inputs, monkeypat
         found = quotes.mentions(reviews, *sought, staging=place)
         assert found.where(staging.is_split()).isEmpty() == (crowded_rows > 5)
         assert_same_rows(quotes.quote_tallies(found), quotes.quote_tallies(quotes.mentions(reviews, *sought)))
+
+
+def test_exporting_all_tables_cleans_without_shuffling_whole_reviews(spark, odd_dir, odd, plans):
+    assert_same_rows(all_queries()["export_all_tables"](spark, odd_dir), odd.rows("export_all_tables"))
+    assert shuffles_with("customer_name", plans["cleaned_reviews"]) == 0
+
+
+def test_crowds_of_copies_are_thinned_before_they_are_staged(odd_inputs, odd, monkeypatch):
+    monkeypatch.setattr(staging, "CROWDED_ROWS", 2)
+    twice = odd_inputs.raw_reviews.union(odd_inputs.raw_reviews)
+    with staging.staging_for(twice) as place:
+        assert_same_rows(clean_reviews(twice, RUN_DATE, place), odd.rows("clean_reviews"))
+        copies = twice.sparkSession.read.parquet(f"{place.path}/*").groupBy(staging.KEY).count()
+        assert {row["count"] for row in copies.collect()} == {1, 2}
