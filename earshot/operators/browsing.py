@@ -15,7 +15,7 @@ from earshot import schemas
 from earshot.functions.dates import OLDER_THAN_ANY_DATE, age, season
 from earshot.functions.literals import sql_string
 from earshot.functions.text import preview
-from earshot.operators.ordering import numbered, top
+from earshot.operators.ordering import in_order, numbered, top
 from earshot.sources.scratch import checkpoint
 
 PAGE_SIZE, PREVIEW_LENGTH = 20, 140
@@ -53,7 +53,7 @@ def list_order() -> list[Column]:
 
 def newest_first(reviews: DataFrame) -> DataFrame:
     """All reviews in list order. The key is total, so even the busiest day is spread over many tasks."""
-    return reviews.orderBy(*list_order())
+    return in_order(reviews, list_order())
 
 
 def facet_options(reviews: DataFrame) -> DataFrame:

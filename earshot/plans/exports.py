@@ -11,6 +11,7 @@ from earshot import schemas
 from earshot.operators.browsing import Filters, newest_first, with_season
 from earshot.operators.campaigns import campaign_performance
 from earshot.operators.dashboard import headline_figures
+from earshot.operators.ordering import in_order
 from earshot.operators.tallies import stacked
 from earshot.operators.voice_views import pain_order, segment_order, theme_order
 from earshot.plans.reports import VOICE_TABLES
@@ -95,7 +96,7 @@ def dashboard_bundle(store: Store, folder: str, theme_count: int = 50) -> Editio
         "kpis": headline_figures(reviews, campaigns),
         "campaign_performance": campaign_performance(campaigns).orderBy("position"),
         "themes": tables["review_themes"].orderBy(*theme_order()).limit(theme_count),
-        "aspect_sentiment": tables["aspect_sentiment"].orderBy("product_name", "aspect"),
+        "aspect_sentiment": in_order(tables["aspect_sentiment"], ["product_name", "aspect"]),
         "pain_points": tables["pain_points"].orderBy(*pain_order()),
         "segments": tables["customer_segments"].orderBy(segment_order()),
     }
