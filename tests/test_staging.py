@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import quotes
 from earshot.operators.cleaning import clean_reviews
+from earshot.operators.segments import segment_tallies
 from earshot.plans import stages
 from earshot.queries.catalog import all_queries
 from earshot.queries.common import RUN_DATE
@@ -77,3 +78,11 @@ def test_crowds_of_copies_are_thinned_before_they_are_staged(odd_inputs, odd, mo
         assert_same_rows(clean_reviews(twice, RUN_DATE, place), odd.rows("clean_reviews"))
         copies = twice.sparkSession.read.parquet(f"{place.path}/*").groupBy(staging.KEY).count()
         assert {row["count"] for row in copies.collect()} == {1, 2}
+
+
+def test_segments_are_tallied_by_product_before_their_shuffle(copied_store, odd_inputs, plans, monkeypatch):
+    monkeypatch.setattr(staging, "CROWDED_ROWS", 5)
+    stages.voice(copied_store, odd_inputs)
+    assert "Bucketed: true" in plans["segment_tallies"]
+    shuffled = segment_tallies(copied_store.read("cleaned_reviews"), odd_inputs.theme_keywords)
+    assert_same_rows(copied_store.read("segment_tallies"), shuffled)
