@@ -86,3 +86,8 @@ def test_segments_are_tallied_by_product_before_their_shuffle(copied_store, odd_
     assert "Bucketed: true" in plans["segment_tallies"]
     shuffled = segment_tallies(copied_store.read("cleaned_reviews"), odd_inputs.theme_keywords)
     assert_same_rows(copied_store.read("segment_tallies"), shuffled)
+
+
+def test_the_json_export_cleans_without_shuffling_whole_reviews(spark, odd_dir, odd, plans):
+    assert_same_rows(all_queries()["export_reviews_json"](spark, odd_dir), odd.rows("export_reviews_json"))
+    assert shuffles_with("customer_name", plans["cleaned_reviews"]) == 0
