@@ -91,3 +91,9 @@ def test_segments_are_tallied_by_product_before_their_shuffle(copied_store, odd_
 def test_the_json_export_cleans_without_shuffling_whole_reviews(spark, odd_dir, odd, plans):
     assert_same_rows(all_queries()["export_reviews_json"](spark, odd_dir), odd.rows("export_reviews_json"))
     assert shuffles_with("customer_name", plans["cleaned_reviews"]) == 0
+
+
+def test_a_run_with_the_starter_pack_shuffles_neither_reviews_nor_their_quotes(spark, odd_dir, plans):
+    assert all_queries()["starter_pack_run"](spark, odd_dir).count() == 9
+    assert shuffles_with("customer_name", plans["cleaned_reviews"]) == 0
+    assert shuffles_with("candidate", plans["quote_tallies"]) == 0
