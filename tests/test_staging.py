@@ -12,6 +12,7 @@ from earshot.plans import stages
 from earshot.queries.catalog import all_queries
 from earshot.queries.common import RUN_DATE
 from earshot.sources import staging
+from earshot.sources.files import input_bytes
 from earshot.sources.store import Store
 from tests.support import assert_same_rows
 from tests.test_footprint import shuffles_with
@@ -97,3 +98,15 @@ def test_a_run_with_the_starter_pack_shuffles_neither_reviews_nor_their_quotes(s
     assert all_queries()["starter_pack_run"](spark, odd_dir).count() == 9
     assert shuffles_with("customer_name", plans["cleaned_reviews"]) == 0
     assert shuffles_with("candidate", plans["quote_tallies"]) == 0
+
+
+@pytest.mark.parametrize("times_too_large, tasks", [(1, 1), (2, 2), (100, 4)])
+def test_several_tasks_sort_a_large_split_into_no_more_files(odd_inputs, odd, monkeypatch, times_too_large, tasks):
+    raw = odd_inputs.raw_reviews
+    monkeypatch.setattr(staging, "SORTED_BYTES", input_bytes(raw) / times_too_large, raising=False)
+    with staging.staging_for(raw) as place:
+        assert_same_rows(clean_reviews(raw, RUN_DATE, place), odd.rows("clean_reviews"))
+        staged = raw.sparkSession.read.parquet(f"{place.path}/*")
+        sorted_rows = dict(staged.groupBy(F.split("_metadata.file_name", "-")[1]).count().collect()).values()
+        assert len(sorted_rows) == tasks and len(staged.inputFiles()) == place.buckets
+        assert sum(sorted_rows) == raw.count() and max(sorted_rows) < 1.5 * raw.count() / tasks
